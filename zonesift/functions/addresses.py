@@ -1,0 +1,57 @@
+"""IPv4 addresses as text and as unsigned 32-bit numbers."""
+
+from ipaddress import IPv4Network
+
+from zonesift.functions.sql import matches
+
+# Address space that the public internet does not route: the three private blocks, loopback and link-local.
+PRIVATE_RANGES = ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16", "127.0.0.0/8", "169.254.0.0/16")
+
+_BYTE = "(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+
+
+def is_dotted_quad(text: str) -> str:
+    """Whether the text is four decimal bytes without leading zeros or blanks."""
+    return matches(text, rf"{_BYTE}(?:\.{_BYTE}){{3}}")
+
+
+def dotted_quad_number(text: str) -> str:
+    """The number of an address in the strict form of :func:`is_dotted_quad`; null for any other text."""
+    terms = (f"shiftleft(try_cast(split_part({text}, '.', {n + 1}) AS bigint), {24 - 8 * n})" for n in range(4))
+    return f"if({is_dotted_quad(text)}, {' | '.join(terms)}, NULL)"
+
+
+def address_number(text: str) -> str:
+    """The number of an address in any form that resolvers accept; null for any other text.
+
+    There are one to four parts, each decimal, octal (``017``) or hexadecimal (``0xf``). Every part is one byte but
+    the last, which fills the bytes that remain: ``127.1`` is ``127.0.0.1``.
+    """
+    part_value = f"""CASE
+        WHEN {matches("part", "[1-9][0-9]{0,9}")} THEN bigint(part)
+        WHEN {matches("part", "0+[0-7]{0,11}")} THEN bigint(conv(right(part, 11), 8, 10))
+        WHEN {matches("part", "0[xX]0*[0-9a-fA-F]{1,8}")} THEN bigint(conv(right(substr(part, 3), 8), 16, 10))
+    END"""
+    parts = f"split({text}, '[.]')"
+    placed = f"""CASE
+        WHEN n > 3 THEN NULL
+        WHEN n = size({parts}) - 1 THEN if(value < shiftleft(1L, 32 - 8 * n), value, NULL)
+        WHEN value < 256 THEN shiftleft(value, 24 - 8 * n)
+    END"""
+    terms = f"transform(transform({parts}, part -> {part_value}), (value, n) -> {placed})"
+    return f"aggregate({terms}, 0L, (total, term) -> total + term)"
+
+
+def private_range(number: str) -> str:
+    """The one of :data:`PRIVATE_RANGES` that holds an address; null for a public address."""
+    branches = (
+        f"WHEN {number} BETWEEN {int(block[0])} AND {int(block[-1])} THEN '{block}'"
+        for block in map(IPv4Network, PRIVATE_RANGES)
+    )
+    return f"CASE {' '.join(branches)} END"
+
+
+def reverse_name(number: str) -> str:
+    """The name under which an address's PTR record is published."""
+    low_byte_first = ", ".join(f"string(shiftright({number}, {shift}) & 255), '.'" for shift in (0, 8, 16, 24))
+    return f"concat({low_byte_first}, 'in-addr.arpa')"

@@ -1,0 +1,41 @@
+"""Domain names: normal forms and the split by the last two labels."""
+
+
+def without_root(name: str) -> str:
+    """The name without its trailing dots."""
+    return f"trim(TRAILING '.' FROM {name})"
+
+
+def canonical(name: str) -> str:
+    """The form in which tables join: lower case, no trailing dots, and null if nothing is left."""
+    return f"nullif({without_root(f'lower({name})')}, '')"
+
+
+def label_count(name: str) -> str:
+    """The number of dot-separated labels, empty ones included."""
+    return f"(octet_length({name}) - octet_length(replace({name}, '.', '')) + 1)"
+
+
+def last_labels(name: str, count: int | str) -> str:
+    """The last ``count`` labels, or the whole name if it has fewer."""
+    return f"substring_index({name}, '.', -({count}))"
+
+
+def first_label(name: str) -> str:
+    """The text before the first dot."""
+    return f"substring_index({name}, '.', 1)"
+
+
+def base(name: str) -> str:
+    """The last two labels: ``shop.test`` in ``www.shop.test``."""
+    return last_labels(name, 2)
+
+
+def main_label(name: str) -> str:
+    """The second-last label, or the only one: ``shop`` in ``www.shop.test``."""
+    return first_label(base(name))
+
+
+def leading_labels(name: str) -> str:
+    """What precedes the last two labels: ``www`` in ``www.shop.test``."""
+    return f"left({name}, length({name}) - length({base(name)}) - 1)"

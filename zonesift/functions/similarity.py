@@ -1,0 +1,79 @@
+"""Comparing two short texts by their code points."""
+
+
+def letter_set(text: str) -> str:
+    """The characters of a text folded into 64 bits, for :func:`letters_missing`."""
+    return f"aggregate(sequence(1, length({text})), 0L, (bits, i) -> bits | shiftleft(1L, ascii(substr({text}, i, 1))))"
+
+
+def letters_missing(letters: str, other_letters: str) -> str:
+    """A lower bound on the characters of one text that the other lacks.
+
+    It costs two machine instructions, so rules use it to dismiss most candidates before comparing any text.
+    """
+    return f"bit_count({letters} & ~{other_letters})"
+
+
+def _same_by_position(left: str, right: str) -> str:
+    positions = f"sequence(1, least(length({left}), length({right})))"
+    return f"transform({positions}, i -> substr({left}, i, 1) = substr({right}, i, 1))"
+
+
+def equal_positions(left: str, right: str) -> str:
+    """At how many positions two non-empty texts have the same character."""
+    return f"size(array_remove({_same_by_position(left, right)}, false))"
+
+
+def first_difference(left: str, right: str) -> str:
+    """The first position, from 1, at which two equally long texts differ; 0 if they are equal."""
+    return f"int(array_position({_same_by_position(left, right)}, false))"
+
+
+def replaced(text: str, position: str, replacement: str) -> str:
+    """The text with the character at ``position`` replaced."""
+    return f"concat(left({text}, {position} - 1), {replacement}, substr({text}, {position} + 1))"
+
+
+def omitted(text: str, position: str) -> str:
+    """The text without the character at ``position``."""
+    return replaced(text, position, "''")
+
+
+def swapped(text: str, position: str) -> str:
+    """The text with the character at ``position`` and the next one exchanged."""
+    pair = f"reverse(substr({text}, {position}, 2))"
+    return f"concat(left({text}, {position} - 1), {pair}, substr({text}, {position} + 2))"
+
+
+def _longest_shared_run(left: str, right: str) -> str:
+    """The longest substring of ``left`` that occurs in ``right``; of several, the first in ``left``.
+
+    One pass suffices: a shared run that ends at a position is at most one longer than the best one before it.
+    """
+    longer = f"substr({left}, stop - length(run), length(run) + 1)"
+    return f"aggregate(sequence(1, length({left})), '', (run, stop) -> if(contains({right}, {longer}), {longer}, run))"
+
+
+def match_ratio(left: str, right: str) -> str:
+    """Ratcliff-Obershelp similarity of two non-empty texts, between 0 and 1. It is not symmetric.
+
+    The longest shared run is matched, then the same is done on either side of it. ``open`` holds the pairs of
+    stretches still to compare. Each step uses up a character of both texts, which bounds the number of steps.
+    """
+    a, b = "get(state.open, 0).a", "get(state.open, 0).b"
+    before = f"struct(left({a}, instr({a}, hit) - 1) AS a, left({b}, instr({b}, hit) - 1) AS b)"
+    after = (
+        f"struct(substr({a}, instr({a}, hit) + length(hit)) AS a, substr({b}, instr({b}, hit) + length(hit)) AS b)"
+    )
+    step = f"""get(transform(array({_longest_shared_run(a, b)}), hit -> struct(
+        state.matched + length(hit) AS matched,
+        concat(
+            slice(state.open, 2, size(state.open)),
+            filter(array({before}, {after}), side -> hit <> '' AND side.a <> '' AND side.b <> '')
+        ) AS open)), 0)"""
+    matched = f"""aggregate(
+        sequence(1, least(length({left}), length({right}))),
+        struct(0 AS matched, array(struct({left} AS a, {right} AS b)) AS open),
+        (state, unused) -> if(size(state.open) = 0, state, {step}),
+        state -> state.matched)"""
+    return f"if({left} = {right}, 1D, 2D * {matched} / (length({left}) + length({right})))"

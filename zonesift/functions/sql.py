@@ -1,0 +1,57 @@
+"""Safe pieces for composing SQL expressions."""
+
+from collections.abc import Iterable, Mapping
+
+
+def literal(text: str) -> str:
+    """A string literal. The dollar sign is escaped too, or Spark would expand ``${...}`` inside it."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024")
+    return f"'{escaped}'"
+
+
+def quoted(column: str) -> str:
+    """A column name that may be a keyword or hold any character."""
+    return "`" + column.replace("`", "``") + "`"
+
+
+def string_array(texts: Iterable[str]) -> str:
+    """An ``array<string>`` literal, possibly empty."""
+    return f"cast(array({', '.join(map(literal, texts))}) AS array<string>)"
+
+
+def one_of(value: str, texts: Iterable[str]) -> str:
+    """Whether ``value`` is one of ``texts``, of which there may be none."""
+    options = ", ".join(map(literal, texts))
+    return f"({value} IN ({options}))" if options else "false"
+
+
+def matches(value: str, pattern: str) -> str:
+    """Whether the whole of ``value`` matches a regular expression."""
+    whole = rf"\A(?:{pattern})\z"
+    return f"({value} RLIKE {literal(whole)})"
+
+
+def tags(conditions: Mapping[str, str]) -> str:
+    """The names of the conditions that hold, in the order given."""
+    slots = ", ".join(f"if({condition}, {literal(name)}, '')" for name, condition in conditions.items())
+    return f"array_remove(array({slots}), '')"
+
+
+def once(**columns: str) -> str:
+    """Select-list entry that adds ``columns`` and has each computed once per row.
+
+    Catalyst copies the definition of an ordinary column into every filter that uses it. It cannot see through a
+    generator, so this one-row generator keeps a costly expression from being repeated.
+    """
+    fields = ", ".join(f"{literal(name)}, {value}" for name, value in columns.items())
+    return f"inline(array(named_struct({fields})))"
+
+
+def floor_div(number: str, divisor: int) -> str:
+    """Integer division that goes down for negative numbers as well."""
+    return f"((({number}) - pmod({number}, {divisor})) div {divisor})"
+
+
+def sorted_set(value: str) -> str:
+    """Aggregate: the distinct non-null values, texts in code-point order."""
+    return f"sort_array(collect_set({value}))"

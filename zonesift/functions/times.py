@@ -1,0 +1,42 @@
+"""Dates and durations in UTC, whatever the session's time zone."""
+
+from datetime import datetime, timedelta, timezone
+
+from zonesift.functions.sql import floor_div
+
+MILLIS_PER_HOUR = 3_600_000
+MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
+MICROS_PER_DAY = 1000 * MILLIS_PER_DAY
+EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def in_utc(moment: datetime | None) -> datetime:
+    """``moment`` in UTC. One without a zone is taken to be in UTC already, and ``None`` means now."""
+    if moment is None:
+        return datetime.now(timezone.utc)
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
+
+
+def instant(moment: datetime | None) -> str:
+    """A timestamp literal."""
+    return f"timestamp_micros({(in_utc(moment) - EPOCH) // timedelta(microseconds=1)})"
+
+
+def time_text(moment: datetime | None) -> str:
+    """A string literal of the form in which reports and manifests state their time."""
+    return f"'{in_utc(moment):%Y-%m-%d %H:%M:%S}'"
+
+
+def utc_date(epoch_millis: str) -> str:
+    """The calendar date of a time in epoch milliseconds."""
+    return f"date_from_unix_date(int({floor_div(epoch_millis, MILLIS_PER_DAY)}))"
+
+
+def utc_hour(epoch_millis: str) -> str:
+    """The start of the clock hour of a time in epoch milliseconds."""
+    return f"timestamp_millis({epoch_millis} - pmod({epoch_millis}, {MILLIS_PER_HOUR}))"
+
+
+def whole_days(start: str, end: str) -> str:
+    """Completed 24-hour periods between two timestamps; -1 as soon as ``end`` lies before ``start``."""
+    return f"int({floor_div(f'unix_micros({end}) - unix_micros({start})', MICROS_PER_DAY)})"

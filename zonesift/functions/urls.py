@@ -1,0 +1,81 @@
+"""URLs of listing pages, measurement files and web responses."""
+
+from zonesift.functions.names import without_root
+from zonesift.functions.sql import literal
+
+FOLDER_LEVELS = ("source", "year", "month", "day")
+
+_DATE_FOLDERS = "/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/"
+_SOURCE_AND_DATE_FOLDERS = "/source=([^/]+)" + _DATE_FOLDERS
+# Scheme, authority, path and the rest, each with its punctuation (after RFC 3986, appendix B).
+_URL_PARTS = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(.*)"
+
+
+def file_name(url: str) -> str:
+    """The text after the last slash."""
+    return f"substring_index({url}, '/', -1)"
+
+
+def base_name(url: str) -> str:
+    """The file name with every ``.parquet`` taken out."""
+    return f"replace({file_name(url)}, '.parquet', '')"
+
+
+def storage_name(url: str) -> str:
+    """A name for a file's folder: readable, safe on any file system and different for every URL."""
+    readable = f"left(regexp_replace({base_name(url)}, '[^A-Za-z0-9]+', '-'), 80)"
+    return f"concat({readable}, '-', md5({url}))"
+
+
+def folder_value(url: str, level: str) -> str:
+    """The value of one of the ``source=/year=/month=/day=`` folders; empty unless the URL has all four."""
+    return f"regexp_extract({url}, {literal(_SOURCE_AND_DATE_FOLDERS)}, {FOLDER_LEVELS.index(level) + 1})"
+
+
+def folder_date(url: str) -> str:
+    """The date that the ``year=/month=/day=`` folders name; null if there are none or it is no real date."""
+    pattern = literal(_DATE_FOLDERS)
+    return f"try_cast(regexp_replace(regexp_extract({url}, {pattern}, 0), {pattern}, '$1-$2-$3') AS date)"
+
+
+def site_root(url: str) -> str:
+    """The URL up to the first slash after ``://``."""
+    return f"regexp_extract({url}, '(?s)^.*?://[^/]*', 0)"
+
+
+def appended_to_root(page_url: str, href: str) -> str:
+    """A link's URL by plain concatenation with the site root, unless it is absolute already."""
+    return f"if(startswith({href}, 'http'), {href}, concat({site_root(page_url)}, {href}))"
+
+
+def _without_dot_segments(path: str) -> str:
+    segments = f"split(regexp_replace({path}, '^/', ''), '/')"
+    kept = f"""aggregate({segments}, cast(array() AS array<string>), (kept, segment) -> CASE segment
+        WHEN '.' THEN kept
+        WHEN '..' THEN slice(kept, 1, greatest(size(kept) - 1, 0))
+        ELSE array_append(kept, segment)
+    END, kept -> if({file_name(path)} IN ('.', '..'), array_append(kept, ''), kept))"""
+    return f"concat('/', array_join({kept}, '/'))"
+
+
+def resolved_against_root(page_url: str, href: str) -> str:
+    """A link's URL by RFC 3986, with the page's scheme and host as the base. The page's path plays no part."""
+    scheme, authority, path, rest = (f"regexp_extract({href}, {literal(_URL_PARTS)}, {n})" for n in (1, 2, 3, 4))
+    page_scheme, page_authority = (f"regexp_extract({page_url}, {literal(_URL_PARTS)}, {n})" for n in (1, 2))
+    return f"""CASE
+        WHEN startswith({href}, '/') AND NOT startswith({href}, '//') AND NOT contains({href}, '/.')
+            THEN concat({page_scheme}, {page_authority}, {href})
+        WHEN {scheme} <> '' AND {authority} = '' AND NOT startswith({path}, '/') THEN {href}
+        ELSE concat(
+            if({scheme} = '', {page_scheme}, {scheme}),
+            if({scheme} = '' AND {authority} = '', {page_authority}, {authority}),
+            if({path} = '', '', {_without_dot_segments(path)}),
+            {rest})
+    END"""
+
+
+def host(url: str) -> str:
+    """The lower-case host of a URL, without user name, port or trailing dots; empty if there is no ``://``."""
+    host_and_port = f"substring_index(regexp_extract({url}, '://([^/?#]*)', 1), '@', -1)"
+    port = literal(r":[0-9]*\z")
+    return without_root(f"lower(regexp_replace({host_and_port}, {port}, ''))")

@@ -1,0 +1,36 @@
+"""Fields of web responses and TLS certificates."""
+
+from zonesift.functions.sql import literal, string_array
+
+_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+_CERTIFICATE_TIME = r"\A([A-Za-z]{3}) {1,2}([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9]) ([0-9]{4}) GMT\z"
+
+
+def page_title(body: str) -> str:
+    """The raw text after the first bare ``<title>``, up to the next title tag or the end; null without that tag."""
+    return f"if(contains({body}, '<title>'), substring_index(split_part({body}, '<title>', 2), '</title>', 1), NULL)"
+
+
+def any_header_mentions(headers: str, word: str) -> str:
+    """Whether some header value contains a lower-case word, ignoring case."""
+    return f"coalesce(exists({headers}, header -> contains(lower(header.val), {literal(word)})), false)"
+
+
+def last_value_map(pairs: str) -> str:
+    """A map from a list of ``(attr, val)``. Pairs holding a null are skipped, and the last of an attr wins."""
+    usable = f"filter(coalesce({pairs}, array()), pair -> pair.attr IS NOT NULL AND pair.val IS NOT NULL)"
+    put = "map_concat(map_filter(known, (attr, val) -> attr <> pair.attr), map(pair.attr, pair.val))"
+    return f"aggregate({usable}, cast(map() AS map<string, string>), (known, pair) -> {put})"
+
+
+def distinguished_name(components: str) -> str:
+    """A certificate's subject or issuer as a map, from the first pair of each of its components."""
+    return last_value_map(f"transform({components}, component -> get(component, 0))")
+
+
+def certificate_time(text: str) -> str:
+    """The instant in a text like ``Feb  3 01:28:20 2025 GMT``; null for anything else."""
+    month, *numbers = (f"regexp_extract({text}, {literal(_CERTIFICATE_TIME)}, {n})" for n in range(1, 7))
+    day, hour, minute, second, year = (f"try_cast({number} AS int)" for number in numbers)
+    month_no = f"int(array_position({string_array(_MONTHS)}, {month}))"
+    return f"try_make_timestamp({year}, {month_no}, {day}, {hour}, {minute}, {second}, 'UTC')"

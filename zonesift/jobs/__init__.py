@@ -1,0 +1 @@
+"""Batch jobs that leave something behind: chunk stores, reports, lasting tables and models."""

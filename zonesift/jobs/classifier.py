@@ -1,0 +1,127 @@
+"""Learning from analysts' verdicts which names are phishing."""
+
+from datetime import datetime
+
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+
+from zonesift.functions.times import instant
+from zonesift.functions.urls import host
+from zonesift.operators.domain_reports import Evidence
+from zonesift.operators.found_names import by_domain
+from zonesift.operators.observations import current_certificates, current_registrations, current_responses
+from zonesift.operators.relational import aggregate, counted, merge_join
+from zonesift.operators.rule_weights import RULES
+from zonesift.operators.scoring import Detector
+from zonesift.runtime import checkpoint
+
+# Words by which a page title asks for credentials.
+TITLE_LURES = ("sign in", "log in", "login", "account", "verify", "confirm", "password")
+
+# Numbers are of about unit size and zero where unknown. Texts are categories.
+_NUMBERS = {
+    **{rule: f"int({rule})" for rule in RULES},
+    "best_pair_score": "best_pair_score / 8",
+    "name_length": "ln(length(domain))",
+    "digits": "log1p(regexp_count(domain, '[0-9]'))",
+    "hyphens": "log1p(regexp_count(domain, '-'))",
+    "vowel_share": "4 * regexp_count(domain, '[aeiouy]') / length(domain)",
+    "internationalised": "int(contains(domain, 'xn--') OR octet_length(domain) > length(domain))",
+    "resolves": "int(shortest_ttl IS NOT NULL)",
+    "shortest_ttl": "log10(1 + shortest_ttl) - 3",
+    "several_networks": "int(network <> last_network)",
+    "takes_mail": "int(takes_mail)",
+    "registration_known": "int(age_days IS NOT NULL)",
+    "age": "log10(1 + greatest(age_days, 0 * age_days)) - 2",
+    "is_newly_registered": "int(is_newly_registered)",
+    "has_ssl": "int(has_ssl)",
+    "serves_page": "int(protocol IS NOT NULL)",
+    "redirects_away": f"int(NOT endswith({host('final_url')}, domain))",
+    "luring_title": f"int(lower(title) RLIKE '{'|'.join(TITLE_LURES)}')",
+}
+_CATEGORIES = {
+    "ending": "substring_index(domain, '.', -1)",
+    "network": "network",
+    "registrar": "trim(lower(registrar))",
+    "name_service": "lower(substring_index(get(name_servers, 0), '.', -2))",
+    "issuer": "issuer_name",
+}
+_HASHED_FEATURES = 4096
+
+
+def name_features(names: DataFrame, evidence: Evidence, detector: Detector, now: datetime | None = None) -> DataFrame:
+    """``names``, distinct and canonical, with a ``features`` vector on spelling, DNS, registration and web presence.
+
+    Nothing in it is fitted or taken from verdicts, so training and later scoring compute it alike.
+    """
+    answers = by_domain(evidence.dns_records, "query_name", "ip4_address", "response_ttl", "asn", "mx_address")
+    dns = aggregate(
+        answers,
+        ["domain"],
+        "min(response_ttl) FILTER (WHERE ip4_address IS NOT NULL AND response_ttl >= 0) AS shortest_ttl",
+        "min(asn) AS network",
+        "max(asn) AS last_network",
+        "count(mx_address) > 0 AS takes_mail",
+    )
+    facts = merge_join(
+        names,
+        checkpoint(detector.rule_features(names)),
+        dns,
+        current_registrations(evidence.whois_lookups, now),
+        current_certificates(evidence.tls_probes),
+        current_responses(evidence.http_probes),
+        on=["domain"],
+    )
+    inputs = {name: f"coalesce(double({value}), 0D)" for name, value in _NUMBERS.items()} | _CATEGORIES
+    described = facts.selectExpr(*names.columns, *(f"{value} AS {name}" for name, value in inputs.items()))
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=_HASHED_FEATURES)
+    return hasher.transform(described).selectExpr(*names.columns, "features")
+
+
+def predict(features: DataFrame, model_folder: str) -> DataFrame:
+    """Replace the ``features`` of each row by the ``probability`` of phishing under the stored model."""
+    scored = LogisticRegressionModel.load(f"{model_folder}/model").transform(features)
+    kept = [column for column in features.columns if column != "features"]
+    return scored.select(*kept, vector_to_array(scored.probability)[1].alias("probability"))
+
+
+def train_and_evaluate(
+    verdicts: DataFrame,
+    evidence: Evidence,
+    detector: Detector,
+    model_folder: str,
+    cutoff: datetime,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Train on the names decided before ``cutoff``, store the model, and score the other names with the stored copy.
+
+    Their area under the ROC curve is written to ``quality``. Unless the earlier names hold both classes there is
+    nothing to learn: no model is stored and every probability is their smoothed share of phishing.
+    """
+    names, name_count = counted(verdicts.selectExpr("domain", "is_phishing", f"decided_at < {instant(cutoff)} AS is_early"))
+    examples = checkpoint(name_features(names, evidence.about(names, name_count), detector, now))
+    examples = examples.selectExpr("*", "double(is_phishing) AS label")
+    sizes = names.selectExpr(
+        "count_if(is_early) AS training_names",
+        "count_if(is_early AND is_phishing) AS training_phishing",
+        "count_if(NOT is_early) AS held_out_names",
+        "count_if(NOT is_early AND is_phishing) AS held_out_phishing",
+    ).first()
+
+    held_out = examples.where("NOT is_early")
+    if 0 < sizes.training_phishing < sizes.training_names:
+        learner = LogisticRegression(regParam=0.005, standardization=False, maxIter=30, tol=1e-3)
+        learner.fit(examples.where("is_early")).save(f"{model_folder}/model")
+        scored = predict(held_out, model_folder)
+    else:
+        scored = held_out.selectExpr("*", f"{(sizes.training_phishing + 1) / (sizes.training_names + 2)}D AS probability")
+
+    quality = {name: f"{size}L" for name, size in sizes.asDict().items()}
+    if 0 < sizes.held_out_phishing < sizes.held_out_names:
+        quality["area_under_roc"] = f"{BinaryClassificationEvaluator(rawPredictionCol='probability').evaluate(scored)}D"
+    figures = ", ".join(f"{value} AS {name}" for name, value in quality.items())
+    names.sparkSession.sql(f"SELECT {figures}").write.json(f"{model_folder}/quality")
+    return scored.selectExpr("domain", "is_phishing", "probability")

@@ -1,0 +1,71 @@
+"""Tables that are brought up to date one folder date at a time. Running a date again changes nothing."""
+
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+
+from zonesift.operators.found_names import found_names
+from zonesift.operators.history import RECORD_KEY, name_sightings, of_folder_date, record_sightings
+from zonesift.operators.relational import aggregate, merge_join
+from zonesift.operators.scoring import PAIR_SCHEMA, Detector
+from zonesift.sources.batch_log import BatchLog, UpsertTable
+
+_SPAN = ("min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
+
+
+class DailyAlerts:
+    """High-risk pairs among the names that appear for the first time on each date."""
+
+    def __init__(self, spark: SparkSession, folder: str, detector: Detector):
+        self.seen = BatchLog(spark, f"{folder}/seen", "domain string")
+        self.alerts = BatchLog(spark, f"{folder}/alerts", f"{PAIR_SCHEMA}, alert_date date")
+        self._detector = detector
+
+    def process(self, records: DataFrame, day: date) -> None:
+        """Record the date's new names, then raise the alerts of every date whose names are recorded but not scored.
+
+        So if a run stops between its two writes, the next run makes up for it, whichever date that one is for.
+        """
+        names = found_names(of_folder_date(records, day))
+        self.seen.append(day.isoformat(), merge_join(names, self.seen.read(), on=["domain"], how="left_anti"))
+        for unscored in sorted(set(self.seen.batches()) - set(self.alerts.batches())):
+            pairs = self._detector.high_risk_pairs(self.seen.read([unscored]))
+            self.alerts.append(unscored, pairs.selectExpr("*", f"DATE '{unscored}' AS alert_date"))
+
+
+class DomainInventory:
+    """Every name ever queried, with its first and last sighting and how often it was seen."""
+
+    SCHEMA = "domain string, first_seen timestamp, last_seen timestamp, days_seen bigint, record_count bigint"
+
+    def __init__(self, spark: SparkSession, folder: str, rewrite_every: int = 1):
+        self.table = UpsertTable(spark, folder, self.SCHEMA, self._merge, rewrite_every)
+
+    def process(self, records: DataFrame, day: date) -> None:
+        """Merge in the records of one folder date."""
+        sightings = name_sightings(of_folder_date(records, day))
+        self.table.upsert(day.isoformat(), sightings.selectExpr("*", "1L AS days_seen"))
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, ["domain"], *_SPAN, "sum(days_seen) AS days_seen", "sum(record_count) AS record_count")
+
+
+class RecordHistory:
+    """Which name had which address, alias, mail host or name server, from when to when, and how often."""
+
+    SCHEMA = (
+        "owner_name string, response_type string, record_value string, "
+        "first_seen timestamp, last_seen timestamp, sightings bigint"
+    )
+
+    def __init__(self, spark: SparkSession, folder: str, rewrite_every: int = 1):
+        self.table = UpsertTable(spark, folder, self.SCHEMA, self._merge, rewrite_every)
+
+    def process(self, records: DataFrame, day: date) -> None:
+        """Merge in the records of one folder date."""
+        self.table.upsert(day.isoformat(), record_sightings(of_folder_date(records, day)))
+
+    @staticmethod
+    def _merge(rows: DataFrame) -> DataFrame:
+        return aggregate(rows, RECORD_KEY, *_SPAN, "sum(sightings) AS sightings")

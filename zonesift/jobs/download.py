@@ -1,0 +1,111 @@
+"""Downloading listed files into a landing folder, many at a time."""
+
+import time
+import uuid
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from functools import partial
+from http.client import HTTPException
+from typing import BinaryIO
+from urllib.error import HTTPError
+from urllib.parse import urlsplit
+from urllib.request import Request, urlopen
+
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame
+
+from zonesift.functions.urls import storage_name
+from zonesift.operators.relational import spread
+from zonesift.runtime import checkpoint
+from zonesift.sources import files, task_files
+
+# While a file of this name is in the landing folder, transfers break off and no new ones start.
+STOP_FILE = "_STOP"
+BLOCK_BYTES = 8 * 1024 * 1024
+
+_OUTCOME = pa.schema({"file_url": pa.utf8(), "status": pa.utf8(), "bytes": pa.int64(), "error": pa.utf8()})
+
+
+@dataclass(frozen=True)
+class WebAccess:
+    """Opens http and https URLs. ``headers`` can carry whatever cookie an archive wants for its terms of use."""
+
+    headers: Mapping[str, str] = field(default_factory=dict)
+    timeout: float = 30
+
+    def __call__(self, url: str) -> BinaryIO:
+        if urlsplit(url).scheme not in ("http", "https"):
+            raise ValueError(f"Not a web URL: {url}")
+        return urlopen(Request(url, headers=dict(self.headers)), timeout=self.timeout)
+
+
+@dataclass(frozen=True)
+class Downloader:
+    """Fetches files with ``open_url``, making up to ``attempts`` tries with a pause that doubles between them."""
+
+    open_url: Callable[[str], BinaryIO] = field(default_factory=WebAccess)
+    attempts: int = 3
+    first_pause: float = 1
+    connections: int | None = None
+
+    def download(self, listed: DataFrame, landing: str) -> DataFrame:
+        """Fetch each distinct ``file_url``, at most ``connections`` at a time, and say how it went.
+
+        ``status`` is ``downloaded``, ``present`` (from an earlier run), ``failed`` or ``stopped``. A file appears
+        under its ``file_name`` only when it is complete, so running again fetches just what is still missing.
+        """
+        name = f"concat({storage_name('file_url')}, '.parquet') AS file_name"
+        wanted = listed.selectExpr("file_url").distinct().selectExpr("*", name)
+        wanted = wanted.repartition(self.connections, "file_name") if self.connections else spread(wanted, "file_name")
+        fetch = partial(self._fetch_all, files.qualified(listed.sparkSession, landing), uuid.uuid4().hex)
+        outcomes = wanted.mapInArrow(fetch, "file_url string, status string, bytes bigint, error string")
+        return checkpoint(outcomes).selectExpr("*", name)
+
+    def _fetch_all(self, landing: str, token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, folder = task_files.locate(landing)
+        for batch in batches:
+            outcomes = [file | self._fetch(file_system, folder, token, **file) for file in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(outcomes, _OUTCOME)
+
+    def _fetch(self, file_system: fs.FileSystem, folder: str, token: str, file_url: str, file_name: str) -> dict:
+        path = f"{folder}/{file_name}"
+        if (landed := file_system.get_file_info(path)).is_file:
+            return {"status": "present", "bytes": landed.size}
+
+        def heed_stop() -> None:
+            if file_system.get_file_info(f"{folder}/{STOP_FILE}").is_file:
+                raise InterruptedError
+
+        failure = None
+        for attempt in range(self.attempts):
+            time.sleep(self.first_pause * 2 ** (attempt - 1) if attempt else 0)
+            try:
+                heed_stop()
+                with self.open_url(file_url) as source, task_files.atomic_output(file_system, path, token) as target:
+                    return {"status": "downloaded", "bytes": _copy(source, target, heed_stop)}
+            except InterruptedError:
+                return {"status": "stopped"}
+            except (OSError, HTTPException, ValueError) as error:
+                failure = f"{type(error).__name__}: {error}"
+                if _is_final(error):
+                    break
+        return {"status": "failed", "error": failure}
+
+
+def _copy(source: BinaryIO, target: pa.NativeFile, between_blocks: Callable[[], None]) -> int:
+    size = 0
+    while block := source.read(BLOCK_BYTES):
+        size += target.write(block)
+        between_blocks()
+    announced = getattr(source, "headers", {}).get("Content-Length")
+    if announced is not None and int(announced) != size:
+        raise ConnectionError(f"received {size} of {announced} bytes")
+    return size
+
+
+def _is_final(error: Exception) -> bool:
+    """Whether trying again is pointless: a bad URL, or a refusal other than a time-out or a request to slow down."""
+    if isinstance(error, HTTPError):
+        return error.code < 500 and error.code not in (408, 429)
+    return isinstance(error, ValueError | FileNotFoundError)

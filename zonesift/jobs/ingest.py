@@ -1,0 +1,83 @@
+"""Bringing measurement files into a chunk store: from an archive, from a table of their rows, or from disk."""
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.sql import literal
+from zonesift.jobs.download import Downloader
+from zonesift.operators.listing import Selection, catalogue
+from zonesift.operators.relational import aggregate, merge_join, union_all
+from zonesift.runtime import checkpoint
+from zonesift.sources import files
+from zonesift.sources.chunk_store import ChunkStore, Layout
+from zonesift.sources.measurements import inspect_files, list_files, read_by_schema
+
+
+def ingest_from_table(
+    pages: DataFrame,
+    records: DataFrame,
+    store: ChunkStore,
+    selection: Selection = Selection(),
+    layout: Layout = Layout(),
+) -> DataFrame:
+    """Store the selected files of a listing, taking their rows from ``records``. Returns :func:`outcomes`."""
+    listed = checkpoint(catalogue(pages, selection).selectExpr("file_url").distinct())
+    store.add(records, layout, wanted=listed)
+    return outcomes(listed, store, layout)
+
+
+def ingest_from_archive(
+    pages: DataFrame,
+    landing: str,
+    store: ChunkStore,
+    selection: Selection = Selection(),
+    layout: Layout = Layout(),
+    downloader: Downloader = Downloader(),
+) -> DataFrame:
+    """Download the selected files of a listing that the store lacks, and store them. Returns :func:`outcomes`."""
+    listed = checkpoint(catalogue(pages, selection).selectExpr("file_url").distinct())
+    transfers = downloader.download(store.pending(listed, layout.formats), landing)
+    failures = transfers.selectExpr("file_url", "error")
+    if files.exists(store.spark, landing):
+        urls = transfers.selectExpr("file_url", "file_name")
+        landed = merge_join(list_files(store.spark, landing), urls, on=["file_name"], how="inner")
+        failures = union_all([failures, _store_files(landed, store, layout, "source_url")])
+    return outcomes(listed, store, layout, failures)
+
+
+def ingest_from_disk(path: str, store: ChunkStore, layout: Layout = Layout()) -> DataFrame:
+    """Split or convert the Parquet files at or under ``path`` that the store lacks. Returns :func:`outcomes`."""
+    outside_store = f"NOT startswith(path, {literal(store.root + '/')})"
+    found = checkpoint(list_files(store.spark, path).where(outside_store).selectExpr("*", "path AS file_url"))
+    pending = merge_join(found, store.pending(found, layout.formats), on=["file_url"], how="left_semi")
+    return outcomes(found.selectExpr("file_url"), store, layout, _store_files(pending, store, layout, "original_file"))
+
+
+def _store_files(found: DataFrame, store: ChunkStore, layout: Layout, origin: str) -> DataFrame:
+    """Store files, each with its own schema. Returns what to report for a ``file_url`` if it gets no manifest."""
+    inspected = inspect_files(found)
+    for records in read_by_schema(inspected):
+        chunks = store.write_chunks(records, layout)
+        if chunks is not None:
+            written = aggregate(chunks, ["file_url"], "sum(row_count) AS expected_rows")
+            whole = merge_join(written, inspected, on=["file_url", "expected_rows"], how="left_semi")
+            store.write_manifests(merge_join(chunks, whole, on=["file_url"], how="left_semi"), layout, origin=origin)
+    return inspected.selectExpr("file_url", "if(expected_rows > 0, 'The file cannot be read to its end', error) AS error")
+
+
+def outcomes(offered: DataFrame, store: ChunkStore, layout: Layout, failures: DataFrame | None = None) -> DataFrame:
+    """Each offered ``file_url`` with its ``status`` and the figures of its manifest, zero without one.
+
+    A file is ``ingested`` if it has a manifest, else ``failed`` with an ``error``, or ``missing`` if it gave no rows.
+    """
+    manifests = store.manifests().where(f"format = {literal(layout.formats[0])}")
+    known = merge_join(offered, manifests, on=["file_url"])
+    if failures is None:
+        known = known.selectExpr("*", "string(NULL) AS error")
+    else:
+        known = merge_join(known, failures.where("error IS NOT NULL"), on=["file_url"])
+    return known.selectExpr(
+        "file_url",
+        "CASE WHEN format IS NOT NULL THEN 'ingested' WHEN error IS NULL THEN 'missing' ELSE 'failed' END AS status",
+        *(f"coalesce({figure}, 0) AS {figure}" for figure in ("total_rows", "chunk_count", "chunksize")),
+        "if(format IS NULL, error, NULL) AS error",
+    )

@@ -1,0 +1,42 @@
+"""Stored pair scores that follow changes to the watch-list."""
+
+from dataclasses import replace
+
+from pyspark.sql import DataFrame, SparkSession
+
+from zonesift.operators.relational import merge_join, union_all
+from zonesift.operators.scoring import PAIR_SCHEMA, Detector
+from zonesift.sources.batch_log import BatchLog
+
+
+class PairStore:
+    """The scored pairs of a fixed set of names.
+
+    Each watched entry also has a row without a suspect. The list is thus committed together with its pairs, and an
+    entry that matches nothing is still known to be scored.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._log = BatchLog(spark, folder, f"{PAIR_SCHEMA}, version int")
+
+    def pairs(self) -> DataFrame:
+        """The stored pairs, each with the ``version`` of the store in which it was scored."""
+        return self._log.read().where("suspect IS NOT NULL")
+
+    def update(self, names: DataFrame, detector: Detector) -> DataFrame:
+        """Score the entries that are new on the detector's watch-list and delete the pairs of those no longer on it.
+
+        Returns every pair stored before or after, with ``change`` set to ``kept``, ``added`` or ``removed``.
+        """
+        before, version = self._log.read(), len(self._log.batches()) + 1
+        watched = detector.config.holds("domains", "target")
+        added = merge_join(
+            detector.config.entries("domains", "target"), before.where("suspect IS NULL"), on=["target"], how="left_anti"
+        )
+        scored = replace(detector, config=detector.config.replacing("domains", added)).score_pairs(names)
+        inserted = scored.unionByName(added, allowMissingColumns=True).selectExpr("*", f"{version} AS version")
+        self._log.restate(str(version), union_all([before.where(watched), inserted]))
+
+        current = self.pairs().selectExpr("*", f"if(version = {version}, 'added', 'kept') AS change")
+        removed = before.where(f"suspect IS NOT NULL AND NOT {watched}").selectExpr("*", "'removed' AS change")
+        return union_all([current, removed])

@@ -1,0 +1,118 @@
+"""The detection job: compare all measured names with the watch-list and write reports.
+
+A report is a folder of JSON Lines files, so that no part of it has to pass through one task.
+"""
+
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from zonesift.functions.names import canonical
+from zonesift.functions.sql import sorted_set
+from zonesift.functions.times import time_text
+from zonesift.operators.domain_reports import Evidence, dossiers
+from zonesift.operators.found_names import QUERY_NAME_ONLY, by_domain, found_names
+from zonesift.operators.lookalikes import Roles
+from zonesift.operators.relational import aggregate, counted, merge_join
+from zonesift.operators.scoring import IS_HIGH_RISK, Detector
+from zonesift.operators.suffixes import SuffixRules
+from zonesift.runtime import checkpoint
+from zonesift.sources.measurements import read_measurements
+
+_RESULT = ("domain", "is_suspicious", "score", "detected_patterns", "matched_targets", "high_risk_targets")
+
+
+@dataclass(frozen=True)
+class Scan:
+    """What a scan found: a row of ``results`` per suspect, and the scored ``pairs`` behind them."""
+
+    results: DataFrame
+    pairs: DataFrame
+    total_domains: int
+
+
+def scan_measurements(
+    spark: SparkSession,
+    path: str,
+    detector: Detector,
+    report_folder: str,
+    *,
+    roles: Roles = Roles.WATCH_AS_SUSPECT,
+    strip_dots: Collection[str] = QUERY_NAME_ONLY,
+    now: datetime | None = None,
+) -> Scan:
+    """Scan the measurement files at ``path``. If there are none, raise ``FileNotFoundError`` and write nothing.
+
+    The report's ``summary`` has the analysis date, the number of found names and the watch-list.
+
+    With the watch-list as suspects, the summary also has each entry's result. An entry may match a large share of all
+    names, so its matches are not nested in it but written to ``matches``, one per line.
+
+    With the found names as suspects, ``results`` has a line per name with its matches as ``target_similarity``.
+    """
+    names, total = counted(found_names(read_measurements(spark, path), strip_dots))
+    pairs = detector.pairs_of_every_suspect(names, roles)
+    heading = (f"{time_text(now)} AS analysis_date", f"{total}L AS total_domains", f"{sorted_set('domain')} AS target_domains")
+
+    if roles is Roles.WATCH_AS_SUSPECT:
+        pairs = checkpoint(pairs)
+        results = checkpoint(detector.score_suspects(pairs))
+        pairs = pairs.where("target IS NOT NULL")
+        pairs.withColumnRenamed("suspect", "domain").write.json(f"{report_folder}/matches")
+        by_entry = f"map_from_entries(sort_array(collect_list(struct(domain, struct({', '.join(_RESULT)})))))"
+        summary = results.selectExpr(*heading, f"{by_entry} AS suspicious_domains")
+    else:
+        match = "if(target IS NULL, NULL, struct(target, patterns, similarity_score))"
+        results = checkpoint(detector.score_suspects(pairs, f"sort_array(collect_list({match})) AS matches"))
+        results = results.selectExpr("*", "map_from_arrays(matches.target, matches) AS target_similarity")
+        pairs = results.selectExpr("domain AS suspect", "inline(matches)").selectExpr(*pairs.columns)
+        results.selectExpr(*_RESULT, "target_similarity").write.json(f"{report_folder}/results")
+        summary = detector.config.entries("domains", "domain").selectExpr(*heading)
+
+    summary.write.json(f"{report_folder}/summary")
+    return Scan(results, pairs, total)
+
+
+def report_high_risk(
+    pairs: DataFrame,
+    evidence: Evidence,
+    suffixes: SuffixRules,
+    report_folder: str,
+    *,
+    roles: Roles = Roles.WATCH_AS_SUSPECT,
+    now: datetime | None = None,
+) -> DataFrame:
+    """Write each high-risk pair with the dossier of its found name; if there is no such pair, write nothing.
+
+    Returns the pairs as ``watch_entry`` and ``domain``, with all the columns of the domain report.
+    """
+    watched, found = ("suspect", "target") if roles is Roles.WATCH_AS_SUSPECT else ("target", "suspect")
+    risky, risky_count = counted(
+        pairs.where(IS_HIGH_RISK).selectExpr(f"{watched} AS watch_entry", f"{found} AS spelled", "patterns", "similarity_score")
+    )
+    names = by_domain(risky, "spelled").distinct()
+    reports = dossiers(names, evidence.about(names, risky_count), suffixes, now)
+    detailed = merge_join(risky.selectExpr("*", f"{canonical('spelled')} AS domain"), reports, on=["domain"])
+    detailed = checkpoint(detailed.selectExpr("watch_entry", "spelled AS domain", "* EXCEPT (watch_entry, spelled, domain)"))
+    if risky_count:
+        detailed.selectExpr(
+            f"{time_text(now)} AS analysis_date",
+            "watch_entry",
+            "domain",
+            "patterns",
+            "similarity_score",
+            "dossier AS detailed_analysis",
+        ).write.json(report_folder, ignoreNullFields=False)
+    return detailed
+
+
+def write_dossiers(
+    names: DataFrame, evidence: Evidence, suffixes: SuffixRules, folder: str, now: datetime | None = None
+) -> DataFrame:
+    """Write one JSON document per line for each name in the ``domain`` column of any table; return them as read back."""
+    wanted = by_domain(names.selectExpr("domain AS spelled"), "spelled").distinct()
+    documents = dossiers(wanted, evidence, suffixes, now).selectExpr("dossier.*")
+    documents.write.json(folder, ignoreNullFields=False)
+    return names.sparkSession.read.schema(documents.schema).json(folder)

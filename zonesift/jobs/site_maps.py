@@ -1,0 +1,20 @@
+"""Crawling archives and saving their URL trees."""
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.urls import storage_name
+from zonesift.operators.crawl import START_PAGE, nested_json_lines, site_tree, start_pages
+from zonesift.runtime import checkpoint
+
+
+def save_site_trees(pages: DataFrame, folder: str, start: str = START_PAGE, max_depth: int | None = None) -> DataFrame:
+    """Crawl from each page whose URL is or ends in ``start``, and return the links of all visited pages.
+
+    Each start's tree is written as one nested JSON document, the only file in ``folder/start=NAME``.
+    """
+    starts = checkpoint(start_pages(pages, start))
+    tree = checkpoint(site_tree(pages, starts, max_depth))
+    lines = nested_json_lines(tree, starts).selectExpr(f"{storage_name('start_url')} AS start", "path", "line")
+    in_order = lines.repartition("start").sortWithinPartitions("start", "path").drop("path")
+    in_order.write.option("maxRecordsPerFile", 0).partitionBy("start").text(folder)
+    return tree.drop("position")

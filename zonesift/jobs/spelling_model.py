@@ -1,0 +1,49 @@
+"""A model of which characters follow each other in registered labels, to spot names made by a machine."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from zonesift.operators.relational import aggregate, lookup, spread
+
+# Characters are code points; these two marks stand before and after every label.
+START, END = -1, -2
+
+
+def _steps(labels: DataFrame) -> DataFrame:
+    return labels.selectExpr("label", "explode(sequence(0, length(label))) AS place").selectExpr(
+        "label",
+        f"if(place = 0, {START}, ascii(substr(label, place, 1))) AS previous",
+        f"if(place = length(label), {END}, ascii(substr(label, place + 1, 1))) AS following",
+    )
+
+
+@dataclass(frozen=True)
+class SpellingModel:
+    """How many ``times`` each ``following`` character came directly after each ``previous`` one."""
+
+    counts: DataFrame
+
+    @classmethod
+    def fit(cls, labels: DataFrame) -> "SpellingModel":
+        """Learn from a table of distinct ``label`` values."""
+        return cls(aggregate(_steps(labels), ["previous", "following"], "count(*) AS times"))
+
+    def save(self, path: str) -> None:
+        """Store the model as Parquet."""
+        self.counts.write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "SpellingModel":
+        """Read a stored model."""
+        return cls(spark.read.schema("previous int, following int, times bigint").parquet(path))
+
+    def score(self, labels: DataFrame) -> DataFrame:
+        """Each distinct ``label`` with its mean ``surprise_bits`` per step. Unseen steps count as seen once."""
+        step_count, outcomes = self.counts.selectExpr("count(*)", "count(DISTINCT following)").first()
+        totals = aggregate(self.counts, ["previous"], "sum(times) AS total")
+        steps = _steps(spread(labels, "label"))
+        for table, keys in ((self.counts, ["previous", "following"]), (totals, ["previous"])):
+            steps = lookup(steps, table, keys, how="left", spread_by="label", table_rows=step_count)
+        chance = f"(coalesce(times, 0) + 1) / (coalesce(total, 0) + {max(outcomes, 1)})"
+        return aggregate(steps, ["label"], f"avg(-log2({chance})) AS surprise_bits")

@@ -1,0 +1,33 @@
+"""Separating usable measurements from those that analyses should not see."""
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.addresses import is_dotted_quad
+from zonesift.functions.names import without_root
+from zonesift.functions.sql import tags
+from zonesift.operators.chunking import MeasuredFiles
+from zonesift.runtime import wide_rows
+
+REQUIRED_COLUMNS = ("file_url", "row_no", "query_name", "query_type", "timestamp_ms", "response_type", "ip4_address")
+FAULTS = {
+    "no_name": f"coalesce({without_root('query_name')}, '') = ''",
+    "no_type": "query_type IS NULL",
+    "no_time": "timestamp_ms IS NULL",
+    "bad_address": f"(response_type <=> 'A' AND NOT coalesce({is_dotted_quad('ip4_address')}, false))",
+}
+
+
+def quarantine(records: DataFrame, folder: str) -> DataFrame:
+    """Write each distinct record to ``accepted`` as it is, or to ``quarantined`` with its ``reasons``.
+
+    Returns the quarantined table.
+    """
+    if missing := [column for column in REQUIRED_COLUMNS if column not in records.columns]:
+        raise ValueError(f"The measurements lack columns that validation needs: {', '.join(missing)}")
+    measured = MeasuredFiles.of(records)
+    faulty = " OR ".join(FAULTS.values())
+    rejected = measured.without_copies(faulty).selectExpr("*", f"{tags(FAULTS)} AS reasons")
+    with wide_rows(records.sparkSession):
+        measured.without_copies(f"NOT ({faulty})").write.parquet(f"{folder}/accepted")
+        rejected.write.parquet(f"{folder}/quarantined")
+    return records.sparkSession.read.schema(rejected.schema).parquet(f"{folder}/quarantined")

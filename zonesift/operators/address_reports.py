@@ -1,0 +1,119 @@
+"""Facts about addresses: validity, location and reverse names."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.addresses import address_number, dotted_quad_number, private_range, reverse_name
+from zonesift.functions.names import canonical
+from zonesift.functions.sql import once
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join
+
+LOCATION_COLUMNS = (
+    "country",
+    "country_code",
+    "region_name",
+    "city",
+    "latitude",
+    "longitude",
+    "time_zone",
+    "org",
+    "asn",
+)
+INVALID_ADDRESS = "Invalid IP address format"
+
+# Ranges are filed in grids whose cells hold 2**8, 2**16, 2**24 or all addresses: each in the finest grid in which
+# it covers few cells. That bounds both the copies of a wide range and the disjoint ranges that share a cell.
+_CELL_BITS = (8, 16, 24, 32)
+_MAX_CELLS = 16
+_LAST_ADDRESS = 2**32 - 1
+
+
+def with_location(addresses: DataFrame, ranges: DataFrame, columns: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:
+    """Add ``columns`` of the narrowest range that holds the ``ip_number`` of each distinct row; null if none does.
+
+    The range join is an equi-join on grid cells. Among equally narrow ranges the smallest ``range_id`` wins.
+    """
+    fits = (f"WHEN shiftright(high, {bits}) - shiftright(low, {bits}) < {_MAX_CELLS} THEN {bits}" for bits in _CELL_BITS)
+    width = "cast(range_end AS decimal(20, 0)) - range_start"
+    cells = (
+        ranges.where(f"range_start <= range_end AND range_end >= 0 AND range_start <= {_LAST_ADDRESS}")
+        .selectExpr(
+            "greatest(range_start, 0) AS low",
+            f"least(range_end, {_LAST_ADDRESS}) AS high",
+            f"CASE {' '.join(fits)} END AS bits",
+            f"struct({width} AS width, range_id, {', '.join(columns)}) AS place",
+        )
+        .selectExpr("*", "explode(sequence(shiftright(low, bits), shiftright(high, bits))) AS cell")
+    )
+    keys = addresses.columns
+    probes = addresses.selectExpr("*", f"explode(array{_CELL_BITS}) AS bits").selectExpr(
+        "*", "shiftright(ip_number, bits) AS cell"
+    )
+    candidates = lookup(
+        probes, cells, ["bits", "cell"], how="left", spread_by=", ".join(keys), table_rows=ranges.count() * _MAX_CELLS
+    )
+    narrowest = aggregate(candidates, keys, "min(if(ip_number BETWEEN low AND high, place, NULL)) AS place")
+    return narrowest.selectExpr(*keys, *(f"place.{column} AS {column}" for column in columns))
+
+
+def _pointers(records: DataFrame) -> DataFrame:
+    """``(reverse_name, hostname)`` of every PTR answer."""
+    return (
+        records.where("ptr_name IS NOT NULL")
+        .selectExpr(once(reverse_name=canonical("query_name"), hostname=canonical("ptr_name")))
+        .where("reverse_name IS NOT NULL AND hostname IS NOT NULL")
+    )
+
+
+def measured_addresses(records: DataFrame) -> DataFrame:
+    """Every IPv4 and IPv6 address text in the records, as ``ip``."""
+    return records.selectExpr("explode(array(ip4_address, ip6_address)) AS ip")
+
+
+def address_report(addresses: DataFrame, ranges: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per distinct non-empty ``ip`` of any table: what kind of address it is, where, and its reverse name.
+
+    Text that is no IPv4 address, IPv6 included, gets an ``error`` and nothing else.
+    """
+    numbered = addresses.selectExpr("ip").where("ip <> ''").distinct().selectExpr("ip", once(ip_number=address_number("ip")))
+    # An invalid text joins under a key of its own that no canonical name equals, so nulls do not pile up in one task.
+    located = with_location(numbered, ranges).selectExpr(
+        "*", f"coalesce({reverse_name('ip_number')}, concat(ip, '.')) AS reverse_name"
+    )
+    hostnames = aggregate(_pointers(records), ["reverse_name"], "min(hostname) AS hostname")
+    return merge_join(located, hostnames, on=["reverse_name"]).selectExpr(
+        "ip",
+        "ip_number IS NOT NULL AS is_valid",
+        f"if(is_valid, NULL, '{INVALID_ADDRESS}') AS error",
+        "if(is_valid, 'IPv4', NULL) AS ip_type",
+        "ip_number",
+        f"if(is_valid, {private_range('ip_number')} IS NOT NULL, NULL) AS is_private",
+        *LOCATION_COLUMNS,
+        "hostname",
+    )
+
+
+def reverse_confirmations(records: DataFrame) -> DataFrame:
+    """Per measured address and reverse name: whether that name leads back to it, elsewhere, or was never resolved."""
+    forward, forward_count = counted(
+        records.where("ip4_address IS NOT NULL")
+        .selectExpr(f"{canonical('query_name')} AS hostname", "ip4_address AS ip")
+        .distinct()
+    )
+    addresses = (
+        forward.selectExpr("ip")
+        .distinct()
+        .selectExpr("ip", once(ip_number=dotted_quad_number("ip")))
+        .selectExpr("ip", f"{reverse_name('ip_number')} AS reverse_name")
+    )
+    claims = lookup(
+        _pointers(records).distinct(), addresses, ["reverse_name"], spread_by="hostname", table_rows=forward_count
+    )
+    resolved = forward.selectExpr("hostname", "true AS resolved").distinct()
+    claims = lookup(claims, resolved, ["hostname"], how="left", spread_by="ip", table_rows=forward_count)
+    return merge_join(claims, forward.selectExpr("*", "true AS confirmed"), on=["hostname", "ip"]).selectExpr(
+        "ip",
+        "hostname",
+        "CASE WHEN confirmed THEN 'confirmed' WHEN resolved THEN 'mismatch' ELSE 'unmeasured' END AS outcome",
+    )

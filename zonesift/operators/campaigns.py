@@ -1,0 +1,92 @@
+"""Grouping suspicious names into likely campaigns, without labels."""
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.times import utc_date
+from zonesift.operators.components import connected_components
+from zonesift.operators.domain_reports import Evidence
+from zonesift.operators.found_names import by_domain
+from zonesift.operators.hosting import routed_hosting
+from zonesift.operators.observations import current_certificates, current_registrations, current_responses
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join
+from zonesift.runtime import checkpoint
+
+# One rule alone fires for a large share of all names, so a name counts as suspicious from two rules on.
+MIN_PAIR_SCORE = 6
+# Two traits link the names that have both only if those are this many times more than chance would give.
+MIN_LIFT = 4
+
+_TRAITS = {
+    "spelling": "imitates",
+    "registration": f"concat(trim(lower(registrar)), ' on ', string({utc_date('unix_millis(created_at)')}))",
+    "hosting": "ip",
+    "certificate": "serial_number",
+    "title": "if(status_code = 200, nullif(trim(lower(title)), ''), NULL)",
+}
+
+
+def discover_campaigns(pairs: DataFrame, evidence: Evidence, min_lift: float = MIN_LIFT) -> DataFrame:
+    """Each suspicious name of the scored ``pairs`` with its ``campaign``, named after the campaign's smallest name.
+
+    One shared trait proves little, since many names share a brand or a cheap host. Names are linked when they share
+    two traits of different kinds that seldom meet by chance, and a campaign is what such links connect.
+    ``linked_by`` says which kinds of traits tie a name to others; a name without links is a campaign of one.
+    """
+    suspects, suspect_count = counted(
+        aggregate(
+            by_domain(pairs.where(f"similarity_score >= {MIN_PAIR_SCORE}"), "suspect", "target", "similarity_score"),
+            ["domain"],
+            "min_by(target, struct(-similarity_score, target)) AS imitates",
+            "max(similarity_score) AS best_score",
+        )
+    )
+    links = checkpoint(_links(suspects, suspect_count, evidence.about(suspects, suspect_count), min_lift))
+    edges = links.selectExpr("concat('l', string(one), ' ', string(other)) AS a", "concat('n', domain) AS b")
+    components = connected_components(edges).where("startswith(node, 'n')").selectExpr("substr(node, 2) AS domain", "component")
+    reasons = aggregate(links, ["domain"], "sort_array(collect_set(kinds)) AS linked_by")
+    members = checkpoint(
+        merge_join(suspects, components, reasons, on=["domain"]).selectExpr(
+            *suspects.columns,
+            "coalesce(component, concat('n', domain)) AS component",
+            "coalesce(linked_by, array()) AS linked_by",
+        )
+    )
+    campaigns = aggregate(members, ["component"], "min(domain) AS campaign", "count(*) AS campaign_size")
+    return lookup(members, campaigns, ["component"], spread_by="domain", table_rows=suspect_count).selectExpr(
+        "domain", "campaign", "campaign_size", "imitates", "best_score", "linked_by"
+    )
+
+
+def _links(suspects: DataFrame, suspect_count: int, evidence: Evidence, min_lift: float) -> DataFrame:
+    """Each ``domain`` with the telling pairs of traits, ``one`` and ``other``, that it shares with another name."""
+    facts = merge_join(
+        suspects,
+        current_registrations(evidence.whois_lookups, None),
+        current_certificates(evidence.tls_probes),
+        current_responses(evidence.http_probes),
+        on=["domain"],
+    )
+    homes = routed_hosting(evidence.dns_records).unionByName(suspects.selectExpr("domain", "string(NULL) AS ip"))
+    traits = ", ".join(
+        f"if({value} IS NULL, NULL, struct('{kind}' AS kind, xxhash64('{kind}', {value}) AS id))"
+        for kind, value in _TRAITS.items()
+    )
+    profiles, profile_count = counted(
+        lookup(homes, facts, ["domain"], spread_by="ip", table_rows=suspect_count).selectExpr(
+            "domain", f"array_compact(array({traits})) AS traits"
+        )
+    )
+    usage = aggregate(profiles.selectExpr("domain", "explode(traits.id) AS id"), ["id"], "count(DISTINCT domain) AS names")
+    held = (
+        profiles.selectExpr("*", "explode(traits) AS one")
+        .selectExpr("*", "explode(traits) AS other")
+        .where("one.kind < other.kind")
+        .selectExpr("domain", "one.id AS one", "other.id AS other", "concat(one.kind, '+', other.kind) AS kinds")
+        .distinct()
+    )
+    shared = aggregate(held, ["one", "other"], "count(*) AS together").where("together > 1")
+    bound = profile_count * len(_TRAITS)
+    for trait in ("one", "other"):
+        shared = lookup(shared, usage.toDF(trait, f"with_{trait}"), [trait], spread_by="one, other", table_rows=bound)
+    telling = shared.where(f"together >= {min_lift}D * with_one * with_other / {max(suspect_count, 1)}")
+    return lookup(held, telling, ["one", "other"], how="left_semi", spread_by="domain", table_rows=bound)

@@ -1,0 +1,125 @@
+"""Breadth-first crawls over stored pages. Every start has its own crawl, and all advance together."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.sql import literal
+from zonesift.operators.links import entry_links
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, sized, spread, union_all
+from zonesift.runtime import checkpoint, parallelism
+
+START_PAGE = "/archive"
+# Levels are kept as separate checkpoints and merged now and then, so that a long path does not grow the plan.
+_LEVELS_PER_MERGE = 16
+_AFTER_ALL_CHILDREN = 2**31 - 1
+
+
+def start_pages(pages: DataFrame, start: str = START_PAGE) -> DataFrame:
+    """As ``start_url``, the stored pages whose URL is ``start`` or ends in it."""
+    return pages.where(f"endswith(url, {literal(start)})").selectExpr("url AS start_url")
+
+
+def _edges(pages: DataFrame) -> DataFrame:
+    """Each page's distinct links as ``(url, child_url)``, with the ``position`` at which each first appears."""
+    return aggregate(entry_links(spread(pages, "url")), ["url", "link_url AS child_url"], "min(position) AS position")
+
+
+def _explore(
+    starts: DataFrame, edges_from: Callable[[DataFrame], DataFrame], max_depth: int | None
+) -> tuple[DataFrame, int]:
+    """``(start_url, url, depth)`` of all that lies within ``max_depth``, and the number of those rows."""
+    frontier, frontier_count = counted(starts.selectExpr("start_url", "start_url AS url", "1 AS depth"))
+    visited, visited_count, depth = frontier, frontier_count, 1
+    while frontier_count and depth != max_depth:
+        depth += 1
+        parents = sized(frontier, frontier_count)
+        reached = edges_from(parents).join(parents, "url").selectExpr("start_url", "child_url AS url", "depth + 1 AS depth")
+        nearest = aggregate(union_all([visited, reached]), ["start_url", "url"], "min(depth) AS depth")
+        frontier, frontier_count = counted(nearest.where(f"depth = {depth}"))
+        visited, visited_count = union_all([visited, frontier]), visited_count + frontier_count
+        if depth % _LEVELS_PER_MERGE == 0:
+            visited = checkpoint(visited.coalesce(parallelism(starts.sparkSession)))
+    return visited, visited_count
+
+
+def reachable(pages: DataFrame, starts: DataFrame) -> DataFrame:
+    """Every URL that links lead to from each start: its shortest ``depth``, its page's status and its children."""
+    edges = checkpoint(_edges(pages).drop("position"))
+    visited, _ = _explore(starts, lambda parents: edges, None)
+    stored = pages.selectExpr("url", "true AS is_stored", "status_code")
+    return merge_join(visited, stored, aggregate(edges, ["url"], "count(*) AS child_count"), on=["url"]).selectExpr(
+        *visited.columns,
+        "coalesce(is_stored, false) AS is_stored",
+        "status_code",
+        "coalesce(child_count, 0) AS child_count",
+    )
+
+
+def site_tree(pages: DataFrame, starts: DataFrame, max_depth: int | None = None) -> DataFrame:
+    """The links of every page within ``max_depth`` of a start, with the shortest depth of both their ends.
+
+    A start has depth 1. Only the visited pages are parsed, and one that failed or is not stored has no links.
+    """
+    if max_depth is not None and max_depth < 1:
+        raise ValueError(f"max_depth must be at least 1, not {max_depth}")
+
+    def edges_from(parents: DataFrame) -> DataFrame:
+        return _edges(pages.join(parents, "url", "left_semi"))
+
+    visited, visited_count = _explore(starts, edges_from, max_depth)
+    parents = sized(visited, visited_count)
+    links = checkpoint(
+        edges_from(parents)
+        .join(parents, "url")
+        .selectExpr("start_url", "url AS parent_url", "child_url", "position", "depth AS parent_depth")
+    )
+    children = visited.toDF("start_url", "child_url", "child_depth")
+    totals = aggregate(visited, ["start_url"], "count(*) AS visited_count")
+    for table, keys in ((children, ["start_url", "child_url"]), (totals, ["start_url"])):
+        links = lookup(links, table, keys, how="left", spread_by="parent_url", table_rows=visited_count)
+    return links.selectExpr(
+        "start_url",
+        "parent_url",
+        "child_url",
+        "parent_depth",
+        "coalesce(child_depth, parent_depth + 1) AS child_depth",
+        "visited_count",
+        "position",
+    )
+
+
+def nested_json_lines(tree: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each start's :func:`site_tree` as the ``line`` texts of one nested JSON document, to be ordered by ``path``.
+
+    A URL's children appear once, under the first of its nearest parents; elsewhere it is an empty object. Building
+    lines instead of nested values means that no tree ever has to fit into a row.
+    """
+    entries = tree.selectExpr(
+        "*", "row_number() OVER (PARTITION BY start_url, parent_url ORDER BY position) AS place"
+    )
+    expansions = checkpoint(
+        aggregate(
+            entries.where("child_depth = parent_depth + 1"),
+            ["start_url", "child_url", "child_depth"],
+            "min(parent_url) AS parent_url",
+            "min_by(place, parent_url) AS place",
+        )
+    )
+    levels = [starts.selectExpr("start_url", "start_url AS parent_url", "array(1) AS path")]
+    for depth in range(2, (tree.selectExpr("max(parent_depth)").first()[0] or 0) + 1):
+        step = merge_join(expansions.where(f"child_depth = {depth}"), levels[-1], on=["start_url", "parent_url"])
+        levels.append(checkpoint(step.selectExpr("start_url", "child_url AS parent_url", "array_append(path, place) AS path")))
+
+    members = merge_join(entries, union_all(levels), on=["start_url", "parent_url"]).selectExpr(
+        "start_url", "child_url AS url", "array_append(path, place) AS path"
+    )
+    roots = starts.selectExpr("start_url", "start_url AS url", "array(1) AS path")
+    indent = "repeat('  ', size(path) - 1)"
+    before = "CASE WHEN size(path) = 1 THEN '{' WHEN element_at(path, -1) > 1 THEN ',' ELSE '' END"
+    key = "regexp_extract(to_json(array(url)), '(?s)^.(.*).', 1)"
+    opening = f"concat({indent}, {before}, {key}, ': {{')"
+    closing = f"concat({indent}, if(size(path) = 1, '}}}}', '}}'))"
+    return union_all([roots, members]).selectExpr(
+        "start_url", f"stack(2, path, {opening}, array_append(path, {_AFTER_ALL_CHILDREN}), {closing}) AS (path, line)"
+    )

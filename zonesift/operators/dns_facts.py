@@ -1,0 +1,175 @@
+"""What the DNS measurements say about each name: its records, mail set-up, signatures and loose ends."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.names import canonical
+from zonesift.functions.sql import floor_div, literal, once, quoted, sorted_set
+from zonesift.functions.times import utc_date
+from zonesift.operators.found_names import by_domain
+from zonesift.operators.observations import latest
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join
+from zonesift.operators.suffixes import SuffixRules
+
+NO_ERROR = 0
+NO_SUCH_NAME = 3
+
+# Prefixes of the columns that describe a measurement; any other prefix is the record type that a column belongs to.
+_GENERAL_PREFIXES = frozenset("file row query response timestamp worker status ad section ip ip4 ip6 as".split())
+
+
+def _answer_fields(columns: Sequence[str]) -> str:
+    """SQL array of the fields, as text, that a record of type ``query_type`` has."""
+    fields: dict[str, list[str]] = {}
+    for column in columns:
+        prefix, separator, _ = column.partition("_")
+        if separator and prefix not in _GENERAL_PREFIXES:
+            fields.setdefault(prefix, []).append(f"string({quoted(column)})")
+    by_prefix = " ".join(
+        f"WHEN lower_type = {literal(prefix)} THEN array({', '.join(texts)})" for prefix, texts in fields.items()
+    )
+    return f"""CASE
+        WHEN NOT (response_type <=> query_type) THEN array()
+        WHEN query_type = 'A' THEN array(ip4_address)
+        WHEN query_type = 'AAAA' THEN array(ip6_address)
+        {by_prefix}
+        ELSE array()
+    END"""
+
+
+def record_profiles(records: DataFrame) -> DataFrame:
+    """Per name and record type asked: the distinct answers as text, or else the worst status as ``failure_code``."""
+    asked = records.where("query_type IS NOT NULL").selectExpr("*", "lower(query_type) AS lower_type")
+    fields = f"array_compact({_answer_fields(records.columns)}) AS fields"
+    answers = by_domain(asked.selectExpr("query_name", "query_type", "status_code", fields), "query_name", "*")
+    profiles = aggregate(
+        answers,
+        ["domain", "query_type AS record_type"],
+        sorted_set("if(size(fields) > 0, array_join(fields, ' '), NULL)") + " AS record_values",
+        "max(status_code) AS worst_status",
+    )
+    return profiles.selectExpr(
+        "* EXCEPT (worst_status)", "if(size(record_values) = 0, worst_status, NULL) AS failure_code"
+    )
+
+
+def answered_names(records: DataFrame) -> DataFrame:
+    """Per queried name that got an answer: its ``record_types`` and its IPv4 ``ip_addresses``."""
+    answers = records.where("response_type = query_type OR ip4_address IS NOT NULL")
+    answered_type = "if(response_type = query_type, response_type, NULL) AS record_type"
+    return aggregate(
+        by_domain(answers, "query_name", answered_type, "ip4_address"),
+        ["domain"],
+        f"{sorted_set('record_type')} AS record_types",
+        f"{sorted_set('ip4_address')} AS ip_addresses",
+    )
+
+
+def services(records: DataFrame) -> DataFrame:
+    """Per queried name: whether it ever resolved (``has_address``) and ever named a mail host (``has_mail``)."""
+    facts = by_domain(
+        records.where("ip4_address <> '' OR ip6_address <> '' OR mx_address IS NOT NULL"),
+        "query_name",
+        "coalesce(ip4_address <> '' OR ip6_address <> '', false) AS has_address",
+        f"{canonical('mx_address')} IS NOT NULL AS has_mail",
+    )
+    return aggregate(facts, ["domain"], "bool_or(has_address) AS has_address", "bool_or(has_mail) AS has_mail")
+
+
+def mail_policies(records: DataFrame) -> DataFrame:
+    """Per name asked for mail hosts: how many it has, the preferred one, and whether it publishes SPF and DMARC."""
+    relevant = by_domain(
+        records.where("query_type = 'MX' OR mx_address IS NOT NULL OR txt_text IS NOT NULL"),
+        "query_name",
+        "query_type = 'MX' AS asked",
+        f"{canonical('mx_address')} AS host",
+        "mx_preference",
+        """replace(lower(txt_text), '"', '') AS policy""",
+    )
+    # A DMARC record is published one label below the name that it speaks for, so its row counts for both names.
+    spoken_for = "if(startswith(domain, '_dmarc.') AND startswith(policy, 'v=dmarc1'), substr(domain, 8), NULL)"
+    facts = relevant.selectExpr(
+        f"""stack(2,
+            domain, asked, host, mx_preference, policy = 'v=spf1' OR startswith(policy, 'v=spf1 '), false,
+            {spoken_for}, false, NULL, NULL, false, true
+        ) AS (domain, asked, host, preference, spf, dmarc)"""
+    ).where("domain IS NOT NULL")
+    flags = [f"bool_or({flag}) AS {flag}" for flag in ("asked", "spf", "dmarc")]
+    hosts = aggregate(facts, ["domain", "host"], "min(preference) AS preference", *flags)
+    ranking = "if(host IS NULL, NULL, struct(preference IS NULL, preference, host))"
+    names = aggregate(hosts, ["domain"], "count(host) AS mail_hosts", f"min_by(host, {ranking}) AS primary_host", *flags)
+    return names.where("asked").selectExpr(
+        "domain", "mail_hosts", "primary_host", "coalesce(spf, false) AS has_spf", "dmarc AS has_dmarc"
+    )
+
+
+def dnssec_by_suffix(records: DataFrame, suffixes: SuffixRules) -> DataFrame:
+    """Per suffix: how many registered domains have a key, a secure delegation, both, or an expired signature."""
+    expired = f"rrsig_signature_expiration <= {floor_div('timestamp_ms - 1', 1000)} AS expired"
+    names = aggregate(
+        by_domain(records, "query_name", "response_type", expired),
+        ["domain"],
+        "bool_or(response_type = 'DNSKEY') AS has_key",
+        "bool_or(response_type = 'DS') AS has_ds",
+        "bool_or(expired) AS expired",
+    )
+    return aggregate(
+        suffixes.split(names, "domain").where("domain = registered_domain"),
+        ["suffix"],
+        "count(*) AS domain_count",
+        "count_if(has_key) AS with_key",
+        "count_if(has_ds) AS with_ds",
+        "count_if(has_key AND has_ds) AS with_both",
+        "count_if(expired) AS with_expired_signature",
+    ).selectExpr("*", "with_both / domain_count AS secured_share")
+
+
+def dangling_links(records: DataFrame) -> DataFrame:
+    """Aliases, mail hosts and name servers whose ``target`` was asked for but was only ever reported not to exist."""
+    outcomes = by_domain(records.where(f"status_code IN ({NO_ERROR}, {NO_SUCH_NAME})"), "query_name", "status_code")
+    dead, dead_count = counted(
+        aggregate(outcomes, ["domain AS target"], f"bool_and(status_code = {NO_SUCH_NAME}) AS dead")
+        .where("dead")
+        .selectExpr("target")
+    )
+    links = (
+        records.selectExpr(
+            "response_name",
+            "timestamp_ms",
+            "stack(3, 'cname', cname_name, 'mx', mx_address, 'ns', ns_address) AS (role, spelled)",
+        )
+        .where("spelled IS NOT NULL")
+        .selectExpr("role", "timestamp_ms", once(owner_name=canonical("response_name"), target=canonical("spelled")))
+        .where("owner_name IS NOT NULL AND target IS NOT NULL")
+    )
+    seen = aggregate(links, ["owner_name", "role", "target"], "timestamp_millis(max(timestamp_ms)) AS last_seen")
+    return lookup(seen, dead, ["target"], spread_by="owner_name", table_rows=dead_count).selectExpr(*seen.columns)
+
+
+def daily_name_servers(records: DataFrame) -> DataFrame:
+    """Per name and UTC ``day``: the sorted set of ``name_servers`` that NS queries returned."""
+    answers = by_domain(
+        records.where("query_type = 'NS' AND timestamp_ms IS NOT NULL AND ns_address IS NOT NULL"),
+        "query_name",
+        f"{utc_date('timestamp_ms')} AS day",
+        f"{canonical('ns_address')} AS server",
+    )
+    return aggregate(answers.where("server IS NOT NULL"), ["domain", "day"], f"{sorted_set('server')} AS name_servers")
+
+
+def name_server_mismatches(records: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Names whose registered name servers are not those that DNS gave on the last day on which it was asked."""
+    servers = f"sort_array(array_distinct(array_compact(transform(name_servers, server -> {canonical('server')}))))"
+    registered = latest(lookups, "lookup_id", registered=f"if(error_text IS NULL, {servers}, NULL)")
+    measured = aggregate(daily_name_servers(records), ["domain"], "max_by(name_servers, day) AS measured")
+    return (
+        merge_join(registered.where("size(registered) > 0"), measured, on=["domain"], how="inner")
+        .where("registered <> measured")
+        .selectExpr(
+            "domain",
+            "array_except(registered, measured) AS only_registered",
+            "array_except(measured, registered) AS only_measured",
+            "size(array_intersect(registered, measured)) AS shared_count",
+        )
+    )

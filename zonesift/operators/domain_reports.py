@@ -1,0 +1,136 @@
+"""Everything known about a name, joined from the measurements and the observation logs."""
+
+from dataclasses import dataclass
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonesift.functions.names import canonical
+from zonesift.functions.sql import literal, one_of, string_array
+from zonesift.functions.times import in_utc
+from zonesift.functions.web import last_value_map
+from zonesift.operators.dns_facts import answered_names, record_profiles
+from zonesift.operators.observations import PROTOCOLS, current_certificates, current_registrations, current_responses
+from zonesift.operators.relational import aggregate, merge_join
+from zonesift.operators.suffixes import SuffixRules
+from zonesift.runtime import broadcast_limit
+
+# Suffixes whose names are free or nearly so, and therefore much abused.
+ABUSED_SUFFIXES = ("tk", "ml", "ga", "cf", "gq", "top", "xyz")
+
+# The DNS record types that a dossier lists.
+RECORD_TYPES = """
+    A AAAA AFSDB APL CAA CDNSKEY CDS CERT CNAME CSYNC DHCID DNAME DNSKEY DS EUI48 EUI64 HINFO HIP HTTPS IPSECKEY KX
+    LOC MX NAPTR NS NSEC NSEC3 NSEC3PARAM OPENPGPKEY PTR RP RRSIG SIG SMIMEA SOA SRV SSHFP SVCB TLSA TXT URI
+""".split()
+
+SECURITY_FLAGS = ("is_newly_registered", "has_ssl", "uses_cloudflare", "suspicious_tld")
+REPORT_COLUMNS = (
+    *("domain", "registered_domain", "record_types", "ip_addresses"),
+    *("registrar", "age_days", "whois_error", "issuer_name", "tls_error"),
+    *("protocol", "status_code", "final_url", "title"),
+    *SECURITY_FLAGS,
+)
+
+_FAILURES = {0: "no record", 2: "server failure", 3: "no such name", 5: "refused"}
+
+
+@dataclass(frozen=True)
+class Evidence:
+    """The four tables that a report draws on."""
+
+    dns_records: DataFrame
+    whois_lookups: DataFrame
+    tls_probes: DataFrame
+    http_probes: DataFrame
+
+    def about(self, names: DataFrame, name_count: int) -> "Evidence":
+        """Drop the rows of other names at the scan, if ``names`` are few enough to broadcast."""
+        if name_count > broadcast_limit(names.sparkSession):
+            return self
+        wanted = names.selectExpr("domain AS _wanted").hint("broadcast")
+
+        def narrowed(rows: DataFrame, name: str) -> DataFrame:
+            return rows.join(wanted, F.expr(f"{canonical(name)} = _wanted"), "left_semi")
+
+        logs = (narrowed(log, "domain_name") for log in (self.whois_lookups, self.tls_probes, self.http_probes))
+        return Evidence(narrowed(self.dns_records, "query_name"), *logs)
+
+
+def domain_facts(names: DataFrame, evidence: Evidence, suffixes: SuffixRules, now: datetime | None = None) -> DataFrame:
+    """One wide row for each of ``names`` (distinct and canonical, in ``domain``), as of ``now``.
+
+    A source that failed or knows nothing leaves its own columns null and touches no others. Select the columns
+    needed: Spark then neither reads nor joins the rest.
+    """
+    joined = merge_join(
+        names,
+        answered_names(evidence.dns_records),
+        current_registrations(evidence.whois_lookups, now),
+        current_certificates(evidence.tls_probes),
+        current_responses(evidence.http_probes),
+        on=["domain"],
+    )
+    defaults = {"record_types": "array()", "ip_addresses": "array()"}
+    defaults |= {"is_newly_registered": "false", "has_ssl": "false", "uses_cloudflare": "false"}
+    return suffixes.split(joined, "domain").selectExpr(
+        f"* EXCEPT ({', '.join(defaults)})",
+        *(f"coalesce({column}, {default}) AS {column}" for column, default in defaults.items()),
+        f"{one_of('suffix', ABUSED_SUFFIXES)} AS suspicious_tld",
+    )
+
+
+def _records_by_type(records: DataFrame) -> DataFrame:
+    """Per name: a map of the types asked to their answers, and one of the types without answers to the reason."""
+    reasons = " ".join(f"WHEN {code} THEN '{reason}'" for code, reason in _FAILURES.items())
+    reason = f"coalesce(CASE failure_code {reasons} ELSE concat('status ', string(failure_code)) END, 'timed out')"
+    profiles = record_profiles(records.where(one_of("query_type", RECORD_TYPES)))
+    asked = f"sort_array(collect_list(struct(record_type, record_values, {reason} AS reason))) AS asked"
+    failed = "filter(asked, type -> size(type.record_values) = 0)"
+    return aggregate(profiles, ["domain"], asked).selectExpr(
+        "domain",
+        "map_from_arrays(asked.record_type, asked.record_values) AS answers",
+        f"map_from_entries(transform({failed}, type -> struct(type.record_type, type.reason))) AS dns_errors",
+    )
+
+
+def _response_document(protocol: str) -> str:
+    response = {
+        "status_code": f"{protocol}_status_code",
+        "headers": last_value_map(f"{protocol}_headers"),
+        "redirect_history": f"{protocol}_redirects",
+        "final_url": f"{protocol}_final_url",
+        "content_length": f"{protocol}_content_length",
+        "title": f"{protocol}_title",
+    }
+    fields = ", ".join(f"if({protocol}_answered, {value}, NULL) AS {name}" for name, value in response.items())
+    return f"if({protocol}_answered OR {protocol}_error IS NOT NULL, struct({fields}, {protocol}_error AS error), NULL)"
+
+
+def dossiers(names: DataFrame, evidence: Evidence, suffixes: SuffixRules, now: datetime | None = None) -> DataFrame:
+    """:func:`domain_facts` with one more column, ``dossier``: the whole report on the name as a nested document."""
+    now = in_utc(now)
+    facts = merge_join(domain_facts(names, evidence, suffixes, now), _records_by_type(evidence.dns_records), on=["domain"])
+    types = string_array(RECORD_TYPES)
+    dossier = f"""struct(
+        domain,
+        {literal(now.isoformat())} AS analysis_timestamp,
+        struct(subdomain, label AS domain, suffix, registered_domain) AS domain_parts,
+        map_from_arrays({types}, transform({types}, type -> coalesce(try_element_at(answers, type), array())))
+            AS dns_records,
+        dns_errors,
+        ip_addresses,
+        struct(
+            registrar, created_at AS creation_date, expiration_date, updated_date AS last_updated, name_servers, age_days
+        ) AS whois_info,
+        whois_error AS whois_info_error,
+        struct(
+            subject, issuer, cert_version AS version, serial_number AS serialNumber, not_before AS notBefore,
+            not_after AS notAfter, alt_names AS subjectAltName
+        ) AS ssl_info,
+        tls_error AS ssl_info_error,
+        struct({", ".join(f"{_response_document(protocol)} AS {protocol}" for protocol in PROTOCOLS)}) AS http_info,
+        struct({", ".join(SECURITY_FLAGS)}) AS security_checks
+    )"""
+    return facts.selectExpr("*", f"{dossier} AS dossier")

@@ -1,0 +1,57 @@
+"""Collecting the names that occur in DNS measurements."""
+
+from collections.abc import Collection, Mapping
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.names import base, canonical, leading_labels, main_label, without_root
+from zonesift.functions.sql import literal, once, sorted_set
+from zonesift.operators.relational import aggregate, union_all
+
+# Queried names, alias targets, mail hosts and name servers.
+NAME_COLUMNS = ("query_name", "cname_name", "mx_address", "ns_address")
+QUERY_NAME_ONLY = ("query_name",)
+
+
+def names_of_row(records: DataFrame, strip_dots: Collection[str] = QUERY_NAME_ONLY) -> str:
+    """SQL array of a row's names, nulls included, from whichever name columns ``records`` has."""
+    present = [column for column in NAME_COLUMNS if column in records.columns]
+    names = [without_root(column) if column in strip_dots else column for column in present]
+    return f"cast(array({', '.join(names)}) AS array<string>)"
+
+
+def name_occurrences(records: DataFrame, *keep: str, strip_dots: Collection[str] = QUERY_NAME_ONLY) -> DataFrame:
+    """One row per name in each record, as ``domain``, beside the expressions ``keep``."""
+    names = names_of_row(records, strip_dots)
+    return records.selectExpr(*keep, f"explode({names}) AS domain").where("domain IS NOT NULL")
+
+
+def found_names(records: DataFrame, strip_dots: Collection[str] = QUERY_NAME_ONLY) -> DataFrame:
+    """The distinct names as spelled in the records. Only the columns ``strip_dots`` lose their trailing dots."""
+    return name_occurrences(records, strip_dots=strip_dots).distinct()
+
+
+def found_names_by_set(record_sets: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct names of several sets of records whose schemas may differ, with the ``file_sets`` of each."""
+    labelled = union_all(
+        name_occurrences(records, f"{literal(name)} AS file_set") for name, records in record_sets.items()
+    )
+    return aggregate(labelled.distinct(), ["domain"], f"{sorted_set('file_set')} AS file_sets")
+
+
+def by_domain(rows: DataFrame, name: str, *keep: str) -> DataFrame:
+    """The canonical form of ``name`` as ``domain``, beside the expressions ``keep``; rows without one are dropped."""
+    return rows.selectExpr(once(domain=canonical(name)), *keep).where("domain IS NOT NULL")
+
+
+def canonical_names(records: DataFrame) -> DataFrame:
+    """The distinct canonical forms of all names in the records."""
+    return by_domain(name_occurrences(records, strip_dots=()).toDF("spelled"), "spelled").distinct()
+
+
+def with_label_parts(names: DataFrame) -> DataFrame:
+    """Add the lower-case ``subdomain``, ``main_label`` and ``base`` of ``domain``, split by its last two labels."""
+    name = "lower(domain)"
+    return names.selectExpr(
+        "*", f"{leading_labels(name)} AS subdomain", f"{main_label(name)} AS main_label", f"{base(name)} AS base"
+    )

@@ -1,0 +1,118 @@
+"""How names and their records change from day to day."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.names import canonical
+from zonesift.functions.sql import once, one_of
+from zonesift.functions.times import utc_date
+from zonesift.functions.urls import folder_date
+from zonesift.operators.chunking import ROW_BIT, ROW_WORD
+from zonesift.operators.dns_facts import NO_ERROR, NO_SUCH_NAME, daily_name_servers
+from zonesift.operators.found_names import by_domain
+from zonesift.operators.relational import aggregate
+
+RECORD_KEY = ("owner_name", "response_type", "record_value")
+
+_RECORD_VALUES = {
+    "A": "ip4_address",
+    "AAAA": "ip6_address",
+    "CNAME": canonical("cname_name"),
+    "MX": canonical("mx_address"),
+    "NS": canonical("ns_address"),
+}
+# Rows are reduced to one per name and day first, so this window is no longer than the calendar.
+_BY_DAY = "PARTITION BY domain ORDER BY day"
+
+
+def folder_dates(records: DataFrame) -> list[date]:
+    """The dates of the folders that the records came from, oldest first."""
+    files = records.selectExpr("file_url").distinct()
+    return sorted(files.selectExpr(f"collect_set({folder_date('file_url')})").first()[0])
+
+
+def of_folder_date(records: DataFrame, day: date) -> DataFrame:
+    """The records of one date's folders. The plain substring test lets Parquet skip other dates' row groups."""
+    folders = f"/year={day.year:04}/month={day.month:02}/day={day.day:02}/"
+    return records.where(f"contains(file_url, '{folders}') AND {folder_date('file_url')} = DATE '{day.isoformat()}'")
+
+
+def _sightings(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
+    """Per key: the first and last time, and the number of rows with exact copies counted once."""
+    words = aggregate(
+        rows,
+        [*keys, "file_url", ROW_WORD],
+        f"bit_count(bit_or({ROW_BIT})) AS distinct_rows",
+        "min(timestamp_ms) AS first_ms",
+        "max(timestamp_ms) AS last_ms",
+    )
+    return aggregate(
+        words,
+        keys,
+        "timestamp_millis(min(first_ms)) AS first_seen",
+        "timestamp_millis(max(last_ms)) AS last_seen",
+        f"sum(distinct_rows) AS {count_name}",
+    )
+
+
+def name_sightings(records: DataFrame) -> DataFrame:
+    """Per queried name: ``first_seen``, ``last_seen`` and ``record_count``."""
+    return _sightings(by_domain(records, "query_name", "file_url", "row_no", "timestamp_ms"), ["domain"], "record_count")
+
+
+def record_sightings(records: DataFrame) -> DataFrame:
+    """Per address, alias, mail host or name server of an owner: ``first_seen``, ``last_seen`` and ``sightings``."""
+    branches = " ".join(f"WHEN '{record_type}' THEN {value}" for record_type, value in _RECORD_VALUES.items())
+    values = (
+        records.where(one_of("response_type", _RECORD_VALUES))
+        .selectExpr(
+            "file_url",
+            "row_no",
+            "timestamp_ms",
+            "response_type",
+            once(owner_name=canonical("response_name"), record_value=f"CASE response_type {branches} END"),
+        )
+        .where("owner_name IS NOT NULL AND record_value <> ''")
+    )
+    return _sightings(values, RECORD_KEY, "sightings")
+
+
+def presence_changes(records: DataFrame) -> DataFrame:
+    """The days on which a name was ``new``, ``dropped`` or ``returned``. Days with only failures say nothing."""
+    decisive = records.where(f"timestamp_ms IS NOT NULL AND status_code IN ({NO_ERROR}, {NO_SUCH_NAME})")
+    days = aggregate(
+        by_domain(decisive, "query_name", f"{utc_date('timestamp_ms')} AS day", "status_code"),
+        ["domain", "day"],
+        f"bool_or(status_code = {NO_ERROR}) AS live",
+    ).selectExpr(
+        "*",
+        f"lag(live) OVER ({_BY_DAY}) AS was_live",
+        f"lag(day) OVER ({_BY_DAY}) AS previous_day",
+        f"sum(int(live)) OVER ({_BY_DAY}) AS live_days",
+    )
+    change = """CASE
+        WHEN live AND live_days = 1 THEN 'new'
+        WHEN live AND NOT was_live THEN 'returned'
+        WHEN was_live AND NOT live THEN 'dropped'
+    END"""
+    return days.selectExpr("domain", "day", f"{change} AS change", "previous_day").where("change IS NOT NULL")
+
+
+def name_server_versions(records: DataFrame) -> DataFrame:
+    """One row per stretch of days in which a name kept the same set of name servers."""
+    days = daily_name_servers(records).selectExpr(
+        "*", f"NOT (name_servers <=> lag(name_servers) OVER ({_BY_DAY})) AS changed"
+    )
+    versions = aggregate(
+        days.selectExpr("*", f"int(sum(int(changed)) OVER ({_BY_DAY})) AS version_no"),
+        ["domain", "version_no", "name_servers"],
+        "min(day) AS valid_from",
+        "count(*) AS days_observed",
+    )
+    return versions.selectExpr(
+        "* EXCEPT (days_observed)",
+        "lead(valid_from) OVER (PARTITION BY domain ORDER BY version_no) AS valid_to",
+        "days_observed",
+    )

@@ -1,0 +1,76 @@
+"""Internationalised names that look like a watched name."""
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonesift.functions.sql import once
+from zonesift.operators.relational import aggregate, lookup, sized, union_all
+from zonesift.operators.suffixes import SuffixRules
+from zonesift.sources.lists import Lists
+
+ENCODED_PREFIX = "xn--"
+# What a watched name is reckoned to have in spellings of single characters when their table is sized for broadcast.
+SPELLINGS_PER_WATCHED_NAME = 500
+
+
+def decode_label(label: str) -> str | None:
+    """The Unicode form of a label; ``None`` if it claims to be Punycode (RFC 3492) and is not."""
+    if not label.startswith(ENCODED_PREFIX):
+        return label
+    encoded = label.removeprefix(ENCODED_PREFIX)
+    if encoded.rfind("-") == 0:
+        return None
+    try:
+        # Passing through UTF-8 rejects the lone surrogates that the Punycode codec lets through.
+        return encoded.encode("ascii").decode("punycode").encode().decode()
+    except UnicodeError:
+        return None
+
+
+def _decode_labels(labels: pa.Array) -> pa.Array:
+    return pa.array(map(decode_label, labels.to_pylist()), pa.string())
+
+
+def homographs(names: DataFrame, config: Lists, char_pairs: Lists, suffixes: SuffixRules) -> DataFrame:
+    """Pairs of a watched ``target`` and one of the distinct canonical ``names`` whose label is not plain ASCII.
+
+    At every position the decoded label has the target's character or one that looks like it; ``replaced`` counts the
+    latter. Only internationalised labels reach Python, to be decoded.
+    """
+    not_ascii = "octet_length({0}) > length({0})"
+    suspects = (
+        suffixes.split(names.where(f"contains(domain, '{ENCODED_PREFIX}') OR {not_ascii.format('domain')}"), "domain")
+        .select(F.expr("domain AS suspect"), F.arrow_udf(_decode_labels, "string")("label").alias("decoded"))
+        .selectExpr("suspect", once(decoded_label="decoded"))
+        .where(not_ascii.format("decoded_label"))
+    )
+    targets = suffixes.split(config.entries("domains", "target"), "lower(target)").selectExpr("target", "label")
+    own = _characters(targets.where("label <> ''"), "label").drop("label")
+    confusable = char_pairs.entries("confusable").selectExpr("left(entry, 1) AS character", "right(entry, 1) AS other")
+    disguised = own.join(sized(confusable, char_pairs.size("confusable")), "character")
+    spellings = union_all(
+        [
+            own.selectExpr("*", "false AS replaced"),
+            disguised.selectExpr("* EXCEPT (character, other)", "other AS character", "true AS replaced"),
+        ]
+    )
+    fitting = lookup(
+        _characters(suspects, "decoded_label"),
+        spellings,
+        ["length", "position", "character"],
+        spread_by="suspect",
+        table_rows=config.size("domains") * SPELLINGS_PER_WATCHED_NAME,
+    )
+    keys = ["target", "suspect", "decoded_label"]
+    return (
+        aggregate(fitting, keys, "count(*) AS fitting", "int(count_if(replaced)) AS replaced")
+        .where("fitting = length(decoded_label) AND replaced > 0")
+        .drop("fitting")
+    )
+
+
+def _characters(rows: DataFrame, text: str) -> DataFrame:
+    return rows.selectExpr("*", f"explode(sequence(1, length({text}))) AS position").selectExpr(
+        "*", f"length({text}) AS length", f"substr({text}, position, 1) AS character"
+    )

@@ -1,0 +1,122 @@
+"""Where names are hosted, and which names share their hosting."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonesift.functions.addresses import dotted_quad_number, private_range
+from zonesift.functions.sql import once
+from zonesift.functions.times import utc_date
+from zonesift.operators.address_reports import with_location
+from zonesift.operators.found_names import by_domain
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, with_group_count
+from zonesift.runtime import checkpoint
+
+
+def routed_hosting(records: DataFrame) -> DataFrame:
+    """The distinct ``(domain, ip)`` of IPv4 addresses that lie in a routed prefix."""
+    routed = records.where("ip4_address IS NOT NULL AND ip_prefix IS NOT NULL")
+    return by_domain(routed, "query_name", "ip4_address AS ip").distinct()
+
+
+def _well_formed_hosting(records: DataFrame) -> DataFrame:
+    """The distinct ``(domain, ip, ip_number)`` of addresses in strict dotted form."""
+    pairs = by_domain(records.where("ip4_address IS NOT NULL"), "query_name", "ip4_address AS ip").distinct()
+    return pairs.selectExpr("*", once(ip_number=dotted_quad_number("ip"))).where("ip_number IS NOT NULL")
+
+
+def private_exposures(records: DataFrame) -> DataFrame:
+    """Names with an address in private space, and whether the same name has a public address too."""
+    pairs = _well_formed_hosting(records).selectExpr("domain", "ip", f"{private_range('ip_number')} AS private_range")
+    return (
+        with_group_count(checkpoint(pairs), "domain", "public", spread_by="ip", where="private_range IS NULL")
+        .where("private_range IS NOT NULL")
+        .selectExpr("domain", "ip", "private_range", "public > 0 AS also_public")
+    )
+
+
+def names_by_address(records: DataFrame) -> DataFrame:
+    """The reverse index: each address with each name that it served, when, and how many names it has."""
+    served = (
+        by_domain(records.where("ip4_address <> '' OR ip6_address <> ''"), "query_name", "*")
+        .selectExpr("domain", "timestamp_ms", "explode(array(ip4_address, ip6_address)) AS ip")
+        .where("ip <> ''")
+    )
+    pairs = aggregate(
+        served,
+        ["ip", "domain"],
+        "timestamp_millis(min(timestamp_ms)) AS first_seen",
+        "timestamp_millis(max(timestamp_ms)) AS last_seen",
+    )
+    return with_group_count(checkpoint(pairs), "ip", "names_on_ip", spread_by="domain")
+
+
+def geography(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Distinct addresses and names per network, per country and overall."""
+    located = with_location(_well_formed_hosting(records).drop("ip"), ranges, ["country_code", "asn"]).selectExpr(
+        "domain", "ip_number", "coalesce(country_code, 'unknown') AS country_code", "coalesce(asn, 'unknown') AS asn"
+    )
+    return (
+        located.rollup("country_code", "asn")
+        .agg(F.expr("count(DISTINCT ip_number) AS address_count"), F.expr("count(DISTINCT domain) AS domain_count"))
+        .selectExpr(
+            "CASE WHEN country_code IS NULL THEN 'all' WHEN asn IS NULL THEN 'country' ELSE 'network' END AS level", "*"
+        )
+    )
+
+
+def churn(records: DataFrame) -> DataFrame:
+    """Per name with several addresses: how widely they are scattered, and on how many days their set changed.
+
+    The daily sets are never collected. A day repeats the one before if it has as many addresses and each of them
+    was last seen on that very day.
+    """
+    answers = by_domain(
+        records.where("ip4_address <> '' AND timestamp_ms IS NOT NULL"),
+        "query_name",
+        "ip4_address AS ip",
+        f"{utc_date('timestamp_ms')} AS day",
+        "asn",
+        "country",
+        "if(response_ttl >= 0, response_ttl, NULL) AS ttl",
+    )
+    seen = checkpoint(aggregate(answers, ["domain", "ip", "day", "asn", "country"], "min(ttl) AS ttl"))
+    reach = aggregate(
+        seen,
+        ["domain"],
+        "count(DISTINCT asn) AS network_count",
+        "count(DISTINCT country) AS country_count",
+        "min(ttl) AS min_ttl",
+    )
+    visits = (
+        aggregate(seen, ["domain", "ip"], "sort_array(collect_set(day)) AS days")
+        .selectExpr("domain", "days", "posexplode(days) AS (visit, day)")
+        .selectExpr("domain", "day", "get(days, visit - 1) AS last_visit")
+    )
+    days = aggregate(
+        visits,
+        ["domain", "day"],
+        "count(*) AS addresses",
+        "count_if(last_visit IS NULL) AS new_addresses",
+        "min(last_visit) AS oldest_visit",
+    ).selectExpr("*", "lag(struct(day, addresses)) OVER (PARTITION BY domain ORDER BY day) AS before")
+    changed = "before IS NOT NULL AND (new_addresses > 0 OR addresses <> before.addresses OR oldest_visit < before.day)"
+    moves = aggregate(
+        days,
+        ["domain"],
+        "sum(new_addresses) AS address_count",
+        "count(*) AS days_seen",
+        f"count_if({changed}) AS change_days",
+    )
+    return merge_join(moves.where("address_count >= 2"), reach, on=["domain"], how="inner").selectExpr(
+        "domain", "address_count", "network_count", "country_count", "min_ttl", "days_seen", "change_days"
+    )
+
+
+def risk_by_network(records: DataFrame, high_risk_pairs: DataFrame) -> DataFrame:
+    """Per network: how many names it hosts, and how many of those are suspects of ``high_risk_pairs``."""
+    risky, risky_count = counted(by_domain(high_risk_pairs, "suspect", "true AS risky").distinct())
+    hosted = by_domain(records.where("asn IS NOT NULL"), "query_name", "asn").distinct()
+    marked = lookup(hosted, risky, ["domain"], how="left", spread_by="asn", table_rows=risky_count)
+    return aggregate(marked, ["asn"], "count(*) AS domain_count", "count(risky) AS high_risk_count").selectExpr(
+        "*", "high_risk_count / domain_count AS high_risk_share"
+    )

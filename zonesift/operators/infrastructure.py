@@ -1,0 +1,108 @@
+"""Graph analyses over shared addresses and over aliases."""
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.names import canonical
+from zonesift.functions.sql import once, sorted_set
+from zonesift.operators.components import connected_components
+from zonesift.operators.found_names import by_domain
+from zonesift.operators.relational import aggregate, counted, lookup, union_all
+from zonesift.runtime import checkpoint, stage
+
+PROPAGATION_STEPS = 10
+RISK_DAMPING = 0.85
+
+
+def shared_address_clusters(hosting: DataFrame) -> DataFrame:
+    """Each name of the distinct ``(domain, ip)`` with the cluster that shared addresses connect it to."""
+    edges = hosting.selectExpr("concat('a', ip) AS a", "concat('n', domain) AS b")
+    nodes, node_count = counted(
+        connected_components(edges).selectExpr("component", "if(startswith(node, 'n'), substr(node, 2), NULL) AS domain")
+    )
+    clusters = aggregate(
+        nodes,
+        ["component"],
+        "min(domain) AS cluster",
+        "count(domain) AS cluster_names",
+        "count_if(domain IS NULL) AS cluster_addresses",
+    )
+    names = nodes.where("domain IS NOT NULL")
+    return lookup(names, clusters, ["component"], spread_by="domain", table_rows=node_count).drop("component")
+
+
+def propagated_risk(
+    hosting: DataFrame, verdicts: DataFrame, steps: int = PROPAGATION_STEPS, damping: float = RISK_DAMPING
+) -> DataFrame:
+    """Spread risk from confirmed phishing names over the distinct ``(domain, ip)`` of ``hosting``.
+
+    In each step an address takes the mean risk of its names, so that one bad name among thousands counts for little.
+    Then an unconfirmed name takes ``damping`` times the mean of its addresses, while a confirmed one keeps 1.
+    """
+    confirmed, confirmed_count = counted(verdicts.where("is_phishing").selectExpr("domain", "is_phishing"))
+    edges, edge_count = counted(
+        lookup(hosting, confirmed, ["domain"], how="left", spread_by="ip", table_rows=confirmed_count).selectExpr(
+            "domain", "ip", "is_phishing IS NOT NULL AS is_confirmed"
+        )
+    )
+
+    def names_from(addresses: DataFrame) -> DataFrame:
+        seen = lookup(edges, addresses, ["ip"], spread_by="domain", table_rows=edge_count)
+        return aggregate(seen, ["domain", "is_confirmed"], f"if(is_confirmed, 1D, {damping}D * avg(value)) AS risk")
+
+    addresses = aggregate(edges, ["ip"], "avg(if(is_confirmed, 1D, 0D)) AS value")
+    for _ in range(steps - 1):
+        names = names_from(addresses).drop("is_confirmed")
+        risks = lookup(edges, names, ["domain"], spread_by="ip", table_rows=edge_count)
+        addresses = checkpoint(aggregate(risks, ["ip"], "avg(risk) AS value"))
+    return names_from(addresses)
+
+
+def current_aliases(records: DataFrame) -> DataFrame:
+    """``(alias, target)`` from each alias's latest CNAME record; of equally late ones, the smallest target."""
+    links = (
+        records.where("cname_name IS NOT NULL")
+        .selectExpr("timestamp_ms", once(alias=canonical("response_name"), target=canonical("cname_name")))
+        .where("alias IS NOT NULL AND target IS NOT NULL")
+    )
+    return aggregate(links, ["alias"], "min_by(target, struct(timestamp_ms IS NULL, ~timestamp_ms, target)) AS target")
+
+
+def follow_aliases(aliases: DataFrame) -> DataFrame:
+    """Each ``alias`` with the ``final_name`` that it leads to and the ``hops`` to it, both null if it meets a loop.
+
+    Every step makes each open alias point to where its target points, which doubles the distance covered. While any
+    chain is open, its alias nearest to the end closes in the next step; so once a step closes nothing, the rest loop.
+    """
+    walks = stage(aliases.selectExpr("alias", "target", "1L AS hops", "false AS closed"))
+    alias_count = open_count = walks.count()
+    while open_count:
+        ahead = walks.toDF("target", "next_target", "next_hops", "next_closed")
+        advanced = lookup(
+            walks.where("NOT closed"), ahead, ["target"], how="left", spread_by="alias", table_rows=alias_count
+        ).selectExpr(
+            "alias",
+            "coalesce(next_target, target) AS target",
+            "hops + coalesce(next_hops, 0) AS hops",
+            "coalesce(next_closed, true) AS closed",
+        )
+        walks = stage(union_all([walks.where("closed"), advanced]))
+        before, open_count = open_count, walks.where("NOT closed").count()
+        if open_count == before:
+            break
+    return walks.selectExpr("alias", "if(closed, target, NULL) AS final_name", "if(closed, int(hops), NULL) AS hops")
+
+
+def alias_resolutions(records: DataFrame) -> DataFrame:
+    """Every alias with its final name and that name's addresses, or ``is_loop``."""
+    ends = follow_aliases(current_aliases(records))
+    finals = ends.selectExpr("final_name").distinct()
+    addresses = by_domain(records.where("ip4_address IS NOT NULL"), "response_name", "ip4_address").distinct()
+    needed = lookup(addresses.toDF("final_name", "ip"), finals, ["final_name"], spread_by="ip", table_rows=ends.count())
+    lists = aggregate(needed, ["final_name"], f"{sorted_set('ip')} AS ip_addresses")
+    return lookup(ends, lists, ["final_name"], how="left", spread_by="alias").selectExpr(
+        "alias",
+        "final_name",
+        "hops",
+        "if(final_name IS NULL, NULL, coalesce(ip_addresses, array())) AS ip_addresses",
+        "final_name IS NULL AS is_loop",
+    )

@@ -1,0 +1,103 @@
+"""Similarity among large sets of labels."""
+
+from fractions import Fraction
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.similarity import omitted, swapped
+from zonesift.functions.sql import once
+from zonesift.operators.components import connected_components
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread, union_all
+from zonesift.runtime import checkpoint
+
+MIN_TRIGRAM_SIMILARITY = Fraction(3, 5)
+
+
+def _single_error_links(labels: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` that connect the distinct labels one typing error apart, and the links each end is credited.
+
+    Labels that differ in just one position form a clique. It is connected as a star and its links are only counted,
+    so it costs rows in proportion to its size, which the alphabet bounds.
+    """
+    places = labels.selectExpr("label", "explode(sequence(1, length(label))) AS place")
+    clique = "PARTITION BY place, remainder"
+    replacements = (
+        places.selectExpr("label", "place", f"{omitted('label', 'place')} AS remainder")
+        .selectExpr(
+            "label AS a",
+            f"min(label) OVER ({clique}) AS b",
+            f"count(*) OVER ({clique}) - 1 AS a_links",
+            "0L AS b_links",
+        )
+        .where("a_links > 0")
+    )
+    # A swap is found from both of its ends, so only the end that sorts first keeps it.
+    variants = places.selectExpr(
+        "label AS a", f"explode(array({omitted('label', 'place')}, {swapped('label', 'place')})) AS b"
+    ).where("length(b) < length(a) OR a < b")
+    others = merge_join(variants, labels.selectExpr("label AS b"), on=["b"], how="left_semi").distinct()
+    return union_all([replacements, others.selectExpr("a", "b", "1L AS a_links", "1L AS b_links")])
+
+
+def single_error_families(registrations: DataFrame) -> DataFrame:
+    """Group the labels of ``(label, registered_domain)`` into families connected by single typing errors.
+
+    An error adds, drops or replaces one character or swaps two adjacent ones. Labels without a link are left out.
+    """
+    counts = aggregate(registrations, ["label"], "count(DISTINCT registered_domain) AS registrations")
+    labels = checkpoint(spread(counts, "xxhash64(label)"))
+    links = checkpoint(_single_error_links(labels))
+    ends = links.selectExpr("stack(2, a, a_links, b, b_links) AS (label, links)")
+    neighbours = aggregate(ends, ["label"], "sum(links) AS neighbours")
+    members, member_count = counted(connected_components(links.selectExpr("a", "b")).toDF("label", "component"))
+    families = aggregate(members, ["component"], "min(label) AS family", "count(*) AS family_size")
+    placed = lookup(members, families, ["component"], spread_by="label", table_rows=member_count)
+    return merge_join(placed, neighbours, labels, on=["label"], how="inner").drop("component")
+
+
+def _trigrams(label: str) -> str:
+    return f"array_distinct(transform(sequence(1, length({label}) - 2), i -> substr({label}, i, 3)))"
+
+
+def similar_by_trigrams(
+    protected: DataFrame, suspects: DataFrame, threshold: Fraction = MIN_TRIGRAM_SIMILARITY
+) -> DataFrame:
+    """Pairs of different labels, one from each table of distinct ``label``, whose trigram sets are similar (Jaccard).
+
+    With trigrams ordered from rare to common, the first two that a similar pair shares lie near the front of both
+    labels. So labels are keyed by pairs of their rarest trigrams. Common endings never become keys, and no pair is
+    missed (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
+    """
+
+    def occurrences(labels: DataFrame) -> DataFrame:
+        long_enough = spread(labels.where("length(label) >= 3").selectExpr(once(label="label")), "label")
+        return long_enough.selectExpr("label", f"explode({_trigrams('label')}) AS trigram")
+
+    protected = checkpoint(protected)
+    usage, trigram_count = counted(aggregate(occurrences(protected), ["trigram"], "count(*) AS uses"))
+
+    def keyed(labels: DataFrame, role: str) -> DataFrame:
+        ranked = lookup(occurrences(labels), usage, ["trigram"], how="left", spread_by="label", table_rows=trigram_count)
+        ordered = aggregate(ranked, ["label"], "sort_array(collect_list(struct(uses, trigram))) AS rarest_first")
+        spare = f"int(size(rarest_first) * {(1 - threshold).numerator} div {(1 - threshold).denominator})"
+        front = f"filter(slice(rarest_first, 1, {spare} + 2), entry -> entry.uses IS NOT NULL).trigram"
+        return (
+            ordered.selectExpr("label", once(trigrams="rarest_first.trigram", front=front))
+            .selectExpr("*", "explode(front) AS one")
+            .selectExpr("*", "explode(front) AS other")
+            # A label so short that one shared trigram suffices is also keyed by single trigrams.
+            .where(f"one < other OR (one = other AND size(trigrams) <= {1 // threshold})")
+            .selectExpr(f"label AS {role}_label", f"trigrams AS {role}_trigrams", "xxhash64(one, other) AS key")
+        )
+
+    protected_keys, key_count = counted(keyed(protected, "protected"))
+    candidates = lookup(keyed(suspects, "suspect"), protected_keys, ["key"], spread_by="suspect_label", table_rows=key_count)
+    shared = once(shared="size(array_intersect(protected_trigrams, suspect_trigrams))")
+    either = "(size(protected_trigrams) + size(suspect_trigrams) - shared)"
+    return (
+        candidates.where("protected_label <> suspect_label")
+        .selectExpr("*", shared)
+        .where(f"shared * {threshold.denominator} >= {either} * {threshold.numerator}")
+        .selectExpr("protected_label", "suspect_label", f"shared / {either} AS similarity")
+        .distinct()
+    )

@@ -1,0 +1,122 @@
+"""The links in the listing table of stored archive pages.
+
+Pages are a table of ``url``, ``status_code`` and ``html``.
+"""
+
+from collections.abc import Iterator
+from contextlib import suppress
+from html.parser import HTMLParser
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
+
+from zonesift.functions.urls import appended_to_root, resolved_against_root
+
+# The id of a page's listing table, and the class of the cells in it that name an entry.
+LISTING_TABLE_ID = "index_table"
+NAME_CELL_CLASS = "ellipsis"
+
+_ANCHOR = pa.schema({"position": pa.int32(), "cell_position": pa.int32(), "link_text": pa.utf8(), "href": pa.utf8()})
+
+
+class _ListingParser(HTMLParser):
+    """Collects the anchors that have an ``href`` in the first listing table of a page.
+
+    ``position`` numbers them all. ``cell_position`` numbers those that are the first anchor of a name cell.
+    ``_depth`` counts the open tables from the listing table inwards, and ``_empty_cell_depth`` is the depth of an open
+    name cell that has had no anchor yet.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.anchors: list[dict] = []
+        self._depth = 0
+        self._finished = False
+        self._empty_cell_depth = 0
+        self._cells = 0
+        self._open_anchor: dict | None = None
+        self._text = ""
+
+    def handle_starttag(self, tag, attrs):
+        self._on_tag(tag)
+        attributes = {name: value or "" for name, value in reversed(attrs)}
+        if not self._depth:
+            self._depth = int(tag == "table" and not self._finished and attributes.get("id") == LISTING_TABLE_ID)
+        elif tag == "table":
+            self._depth += 1
+        elif tag == "td" and NAME_CELL_CLASS in attributes.get("class", "").split():
+            self._empty_cell_depth = self._depth
+        elif tag == "a":
+            leads_cell, self._empty_cell_depth = bool(self._empty_cell_depth), 0
+            if "href" in attributes:
+                self._cells += leads_cell
+                self._open_anchor = {
+                    "position": len(self.anchors) + 1,
+                    "cell_position": self._cells if leads_cell else None,
+                    "link_text": "",
+                    "href": attributes["href"],
+                }
+                self.anchors.append(self._open_anchor)
+
+    def handle_endtag(self, tag):
+        self._on_tag(tag)
+        if tag == "table" and self._depth:
+            self._depth -= 1
+            self._finished = not self._depth
+
+    def handle_data(self, data):
+        if self._open_anchor:
+            self._text += data
+
+    def handle_comment(self, data):
+        self._on_tag("")
+
+    def _on_tag(self, tag: str) -> None:
+        """Any markup ends a piece of text; cells and anchors also end without their end tags."""
+        if self._open_anchor:
+            self._open_anchor["link_text"] += self._text.strip()
+            self._text = ""
+            if tag in ("a", "td", "th", "tr", "table"):
+                self._open_anchor = None
+        if tag in ("td", "th", "tr") and self._empty_cell_depth >= self._depth:
+            self._empty_cell_depth = 0
+
+
+def _parse_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        page_numbers, anchors = [], []
+        for page_number, html in enumerate(batch["html"].to_pylist()):
+            parser = _ListingParser()
+            # The parser gives up on a malformed declaration; the links before it still stand.
+            with suppress(AssertionError):
+                parser.feed(html)
+                parser.close()
+            parser.handle_endtag("a")
+            page_numbers += [page_number] * len(parser.anchors)
+            anchors += parser.anchors
+        pages = batch.drop_columns(["html"]).take(pa.array(page_numbers, pa.int64()))
+        found = pa.RecordBatch.from_pylist(anchors, _ANCHOR)
+        yield pa.RecordBatch.from_arrays(pages.columns + found.columns, pages.schema.names + found.schema.names)
+
+
+def _anchors(pages: DataFrame, readable: str, keep: tuple[str, ...]) -> DataFrame:
+    bodies = pages.where(f"{readable} AND html IS NOT NULL").selectExpr(*keep, "url", "html")
+    return bodies.mapInArrow(_parse_pages, StructType(bodies.schema.fields[:-1] + from_arrow_schema(_ANCHOR).fields))
+
+
+def table_links(pages: DataFrame, *keep: str) -> DataFrame:
+    """Every link in the listing table of each page that loaded, in page order, beside the columns ``keep``."""
+    return _anchors(pages, "status_code < 400", keep).selectExpr(
+        *keep, "url", "position", "link_text", "href", f"{appended_to_root('url', 'href')} AS link_url"
+    )
+
+
+def entry_links(pages: DataFrame) -> DataFrame:
+    """The leading link of each name cell on pages with status 200, resolved against the site root."""
+    return (
+        _anchors(pages, "status_code = 200", ())
+        .where("cell_position IS NOT NULL")
+        .selectExpr("url", "cell_position AS position", f"{resolved_against_root('url', 'href')} AS link_url")
+    )

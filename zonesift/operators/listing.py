@@ -1,0 +1,95 @@
+"""Walking an archive's listing from its zone page through source, year, month and day to the measurement files."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.sql import literal, one_of
+from zonesift.functions.urls import FOLDER_LEVELS, base_name, file_name
+from zonesift.operators.chunking import file_sizes
+from zonesift.operators.links import table_links
+from zonesift.operators.relational import merge_join, with_group_count
+from zonesift.runtime import checkpoint
+
+ZONE_PAGE = "/archive/dns/zones"
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Which listed days to take. The defaults take all.
+
+    ``date`` is a text like ``2025-01-02``; year and month folders need only end in their part of it, while the day
+    must be spelled as listed. ``sources`` are whole folder names like ``source=com``. ``max_days`` keeps the first
+    day links of each month page, in page order; zero is no limit. ``start`` is how the URL of a zone page ends.
+    """
+
+    date: str | None = None
+    sources: Sequence[str] = ()
+    max_days: int | None = None
+    start: str = ZONE_PAGE
+
+    def __post_init__(self):
+        if isinstance(self.sources, str):
+            raise TypeError("sources must be a list of folder names, not one text")
+        if self.date and self.date.count("-") != 2:
+            raise ValueError(f"A date looks like 2025-01-02, not {self.date!r}")
+        if self.max_days and self.max_days < 0:
+            raise ValueError(f"max_days must not be negative, but is {self.max_days}")
+
+    def condition(self, level: str) -> str:
+        """SQL condition for the links to follow at one of the folder levels, whose text is in that column."""
+        conditions = [f"startswith({level}, '{level}=')"]
+        if level == "source" and self.sources:
+            conditions.append(one_of("source", self.sources))
+        elif level != "source" and self.date:
+            part = self.date.split("-")[FOLDER_LEVELS.index(level) - 1]
+            conditions.append(f"day = {literal('day=' + part)}" if level == "day" else f"endswith({level}, {literal(part)})")
+        return " AND ".join(conditions)
+
+    def apply(self, day_links: DataFrame) -> DataFrame:
+        """The distinct selected days among :func:`day_links`: the four folder names and ``day_url``."""
+        days = day_links.where(" AND ".join(map(self.condition, FOLDER_LEVELS)))
+        if self.max_days:
+            place = "row_number() OVER (PARTITION BY source, year, month, month_url ORDER BY position) AS place"
+            days = days.selectExpr("*", place).where(f"place <= {int(self.max_days)}")
+        return days.selectExpr(*FOLDER_LEVELS, "day_url").distinct()
+
+
+def _links_behind(links: DataFrame, url: str, pages: DataFrame, path: Sequence[str]) -> DataFrame:
+    """The links on the pages that ``url`` leads to, with the columns ``path``. Only those pages are parsed."""
+    visits = links.selectExpr(*path, f"{url} AS url").repartition("url").distinct()
+    return table_links(merge_join(visits, pages, on=["url"], how="inner"), *path)
+
+
+def day_links(pages: DataFrame, selection: Selection = Selection()) -> DataFrame:
+    """The day links under the selected sources and date, with their ``month_url`` and ``position`` on that page."""
+    links = table_links(pages.where(f"endswith(url, {literal(selection.start)})"))
+    for depth, level in enumerate(FOLDER_LEVELS):
+        if depth:
+            links = _links_behind(links, "link_url", pages, FOLDER_LEVELS[:depth])
+        links = links.withColumnRenamed("link_text", level).where(selection.condition(level))
+    return links.selectExpr(*FOLDER_LEVELS, "url AS month_url", "position", "link_url AS day_url")
+
+
+def catalogue(pages: DataFrame, selection: Selection = Selection()) -> DataFrame:
+    """The measurement files of the selected days: their folders, ``file_url``, ``file_name`` and ``base_name``."""
+    days = day_links(pages, selection)
+    links = _links_behind(selection.apply(days) if selection.max_days else days, "day_url", pages, FOLDER_LEVELS)
+    files = links.where("endswith(href, '.parquet')").selectExpr(*FOLDER_LEVELS, "link_url AS file_url").distinct()
+    return files.selectExpr("*", f"{file_name('file_url')} AS file_name", f"{base_name('file_url')} AS base_name")
+
+
+def audit_store(listed: DataFrame, records: DataFrame) -> DataFrame:
+    """Every file that is listed or stored, which of the two it is, and whether another file has the same name."""
+    offered = listed.selectExpr("file_url").distinct().selectExpr("*", "true AS listed")
+    files = merge_join(offered, file_sizes(records), on=["file_url"], how="full").selectExpr(
+        "file_url",
+        "CASE WHEN stored_rows IS NULL THEN 'pending' WHEN listed THEN 'stored' ELSE 'unlisted' END AS state",
+        "coalesce(stored_rows, 0) AS stored_rows",
+        "coalesce(extra_copies, 0) AS extra_copies",
+        f"{file_name('file_url')} AS file_name",
+    )
+    return with_group_count(checkpoint(files), "file_name", "namesakes", spread_by="file_url").selectExpr(
+        "* EXCEPT (file_name, namesakes)", "namesakes > 1 AS name_shared"
+    )

@@ -1,0 +1,221 @@
+"""The five rules that compare a suspect name with a target name.
+
+No rule looks at every pair. Each derives keys from both sides such that a matching pair must share one, joins on
+the key, and tests the pairs that come out. A rule may return a pair more than once.
+"""
+
+from collections.abc import Sequence
+from enum import Enum
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.names import base, first_label, leading_labels, main_label
+from zonesift.functions.similarity import equal_positions, letter_set, letters_missing, match_ratio
+from zonesift.functions.sql import once
+from zonesift.operators import typos
+from zonesift.operators.relational import lookup, sized, spread
+from zonesift.operators.suffixes import SuffixRules
+from zonesift.operators.text_keys import SHORT_ANCHORS, with_anchor_key, with_bigram_keys, with_substring_keys
+from zonesift.sources.lists import Lists
+
+# Limits of the rules: how much longer a label with a look-alike character may be, the share of equal positions
+# above which a pair of characters also counts backwards, and the match ratio from which a piece imitates a brand.
+SUBSTITUTION_LENGTH_DIFFERENCE = 10
+MOSTLY_EQUAL_SHARE = 0.6
+BRAND_RATIO = 0.7
+
+# What a watched name is reckoned to contribute to a key table when that table is sized for broadcast.
+KEYS_PER_WATCHED_NAME = 100
+
+
+class Roles(Enum):
+    """Which side of a comparison is under suspicion."""
+
+    FOUND_AS_SUSPECT = "found_as_suspect"
+    WATCH_AS_SUSPECT = "watch_as_suspect"
+
+
+class Pairing:
+    """The watch-list and a table of distinct names (``domain``), cast as targets and suspects."""
+
+    def __init__(self, names: DataFrame, config: Lists, roles: Roles = Roles.FOUND_AS_SUSPECT):
+        self.watched, self.found = ("target", "suspect") if roles is Roles.FOUND_AS_SUSPECT else ("suspect", "target")
+        self._watched_keys = config.size("domains") * KEYS_PER_WATCHED_NAME
+        self.names = {
+            self.watched: config.entries("domains", self.watched),
+            self.found: spread(names.selectExpr(once(**{self.found: "domain"})), self.found),
+        }
+        self.sides = {role: _described(rows, role) for role, rows in self.names.items()}
+        self.targets, self.suspects = self.sides["target"], self.sides["suspect"]
+
+    def join(self, *, target: DataFrame, suspect: DataFrame, on: Sequence[str] = ("key",)) -> DataFrame:
+        """Join keys derived from both sides. The found names stay where they are if the watch-list is small."""
+        watched, found = (target, suspect) if self.watched == "target" else (suspect, target)
+        return lookup(found, watched, on, spread_by=self.found, table_rows=self._watched_keys)
+
+
+def _described(names: DataFrame, role: str) -> DataFrame:
+    """The lower-case parts of each name. Empty names match nothing and are left out."""
+    name = f"lower({role})"
+    parts = {"name": name, "label": main_label(name), "base": base(name), "leading": leading_labels(name)}
+    columns = {f"{role}_{part}": value for part, value in parts.items()}
+    return names.selectExpr(role, once(**columns)).where(f"{role}_name <> ''")
+
+
+def _with_letters(rows: DataFrame, role: str, text: str) -> DataFrame:
+    return rows.selectExpr("*", once(**{f"{role}_letters": letter_set(text), f"{role}_length": f"length({text})"}))
+
+
+def _matchable_characters() -> str:
+    """An upper bound on how many characters the two texts have in common."""
+    return (
+        f"least(target_length - {letters_missing('target_letters', 'suspect_letters')}, "
+        f"suspect_length - {letters_missing('suspect_letters', 'target_letters')})"
+    )
+
+
+def char_substitutions(pairing: Pairing, char_pairs: Lists) -> DataFrame:
+    """Pairs where the suspect's main label has, at some position, a character that looks like the target's.
+
+    ``rn`` passes for ``m``. A listed pair also counts backwards when the labels are mostly equal.
+    """
+    sides = {
+        role: _with_letters(rows, role, f"{role}_label")
+        .selectExpr("*", f"explode(sequence(1, {role}_length)) AS position")
+        .selectExpr("*", f"ascii(substr({role}_label, position, 1)) AS {role}_char")
+        for role, rows in pairing.sides.items()
+    }
+    original, substitute = "ascii(entry)", "ascii(substr(entry, 2))"
+    listed = char_pairs.entries("confusable").selectExpr(
+        f"stack(2, {original}, {substitute}, 'forward', {substitute}, {original}, 'backward') "
+        "AS (target_char, suspect_char, reading)"
+    )
+    readings = listed.union(listed.sparkSession.sql("SELECT ascii('m'), ascii('r'), 'rn'"))
+    sides[pairing.watched] = sides[pairing.watched].join(
+        sized(readings, 2 * char_pairs.size("confusable") + 1), f"{pairing.watched}_char"
+    )
+    longer = "greatest(target_length, suspect_length, 1)"
+    looks_alike = f"""CASE reading
+        WHEN 'forward' THEN true
+        WHEN 'rn' THEN substr(suspect_label, position, 2) = 'rn'
+        ELSE {_matchable_characters()} / {longer} > {MOSTLY_EQUAL_SHARE}D
+            AND {equal_positions("target_label", "suspect_label")} / {longer} > {MOSTLY_EQUAL_SHARE}D
+    END"""
+    return (
+        pairing.join(**sides, on=["position", f"{pairing.found}_char"])
+        .where(
+            "least(target_length, suspect_length) > 0 "
+            f"AND abs(target_length - suspect_length) <= {SUBSTITUTION_LENGTH_DIFFERENCE} AND {looks_alike}"
+        )
+        .selectExpr("target", "suspect")
+    )
+
+
+def typosquats(pairing: Pairing, char_pairs: Lists) -> DataFrame:
+    """Pairs of different names whose main labels are a typing error apart, or that differ in the last label only."""
+    candidates = pairing.join(
+        target=typos.target_keys(_with_letters(pairing.targets, "target", "target_label")),
+        suspect=typos.without_budgets(typos.suspect_keys(_with_letters(pairing.suspects, "suspect", "suspect_label"))),
+    )
+    stems = [f"regexp_extract({name}, '(?s)^.*[.]', 0)" for name in ("target_name", "suspect_name")]
+    other_ending = f"edit_distance = 0 AND {stems[0]} = {stems[1]}"
+    return (
+        typos.with_typo_verdict(candidates, char_pairs)
+        .where(f"target_name <> suspect_name AND (is_typo OR ({other_ending}))")
+        .selectExpr("target", "suspect", "edit_distance")
+    )
+
+
+def beside_keyword(config: Lists, label: str, brand: str) -> str:
+    """SQL condition: all that precedes or all that follows the first ``brand`` in ``label`` is a lure word."""
+    before = f"left({label}, instr({label}, {brand}) - 1)"
+    after = f"substr({label}, instr({label}, {brand}) + length({brand}))"
+    lure_before = config.holds("keywords", f"trim(TRAILING '-' FROM {before})")
+    lure_after = config.holds("keywords", f"trim(LEADING '-' FROM {after})")
+    return f"(contains({label}, {brand}) AND (({before} <> '' AND {lure_before}) OR ({after} <> '' AND {lure_after})))"
+
+
+def tokens(label: str) -> str:
+    """SQL array of the pieces of a label between hyphens, and between underscores; empty if it has neither."""
+    pieces = (f"if(contains({label}, '{mark}'), split({label}, '{mark}'), array())" for mark in "-_")
+    return f"concat({', '.join(pieces)})"
+
+
+def _joined_to_keyword(config: Lists, label: str, brand: str) -> str:
+    """SQL condition: ``label`` is ``brand`` and a lure word, in either order, with one hyphen or underscore between."""
+    cut = f"length({label}) - length({brand})"
+    brand_first = (
+        f"left({label}, length({brand}) + 1) IN (concat({brand}, '-'), concat({brand}, '_')) "
+        f"AND {config.holds('keywords', f'substr({label}, length({brand}) + 2)')}"
+    )
+    brand_last = (
+        f"right({label}, length({brand}) + 1) IN (concat('-', {brand}), concat('_', {brand})) "
+        f"AND {config.holds('keywords', f'left({label}, {cut} - 1)')}"
+    )
+    return f"(({brand_first}) OR ({brand_last}))"
+
+
+def embeddings(pairing: Pairing, config: Lists) -> DataFrame:
+    """Pairs of different names where the suspect contains the target's main label, with a flag for two rules.
+
+    ``combo_squatting``: the label stands beside a lure word, in a subdomain, or under another last label.
+    ``subdomain_impersonation``: it stands in a subdomain, as a token of its own, or behind a luring subdomain.
+    """
+    containing = pairing.join(
+        target=with_anchor_key(pairing.targets, "target_label", SHORT_ANCHORS),
+        suspect=with_substring_keys(pairing.suspects, "suspect_name", SHORT_ANCHORS),
+    ).where("contains(suspect_name, target_label) AND target_name <> suspect_name")
+    words = ", ".join(f"split(suspect_leading, '[{mark}]')" for mark in "._-")
+    in_subdomain = "(suspect_leading <> '' AND contains(suspect_leading, target_label))"
+    combo = [
+        in_subdomain,
+        beside_keyword(config, "suspect_label", "target_label"),
+        "(suspect_label = target_label AND suspect_base <> target_base)",
+    ]
+    impersonation = [
+        in_subdomain,
+        _joined_to_keyword(config, "suspect_label", "target_label"),
+        f"array_contains({tokens('suspect_label')}, target_label)",
+        f"(suspect_leading <> '' AND contains(suspect_label, target_label) AND {config.holds('keywords', 'word')})",
+    ]
+    return containing.selectExpr("*", f"explode(array_distinct(concat({words}))) AS word").selectExpr(
+        "target",
+        "suspect",
+        f"{' OR '.join(combo)} AS combo_squatting",
+        f"{' OR '.join(impersonation)} AS subdomain_impersonation",
+    )
+
+
+def brand_imitations(pairing: Pairing, suffixes: SuffixRules) -> DataFrame:
+    """Pairs where a piece of the suspect resembles the target's first label, with the ``ratio`` of each such piece.
+
+    The pieces are the whole subdomain and the hyphen-separated parts of the registered label. Names under the
+    brand's own label are exempt, whatever their suffix.
+    """
+    brands = pairing.targets.selectExpr("target", once(brand=f"lower({first_label('target')})")).where("brand <> ''")
+    pieces = (
+        suffixes.split(pairing.names["suspect"], "suspect")
+        .selectExpr(
+            "suspect",
+            "if(registered_domain = '', '', label) AS own_label",
+            "explode(array_append(split(label, '-'), subdomain)) AS spelled",
+        )
+        .where("spelled <> ''")
+        .selectExpr("suspect", "own_label", "lower(spelled) AS piece")
+    )
+    candidates = pairing.join(
+        target=with_bigram_keys(_with_letters(brands, "target", "brand"), "brand"),
+        suspect=with_bigram_keys(_with_letters(pieces, "suspect", "piece"), "piece"),
+    )
+    total = "(target_length + suspect_length)"
+    # Both bounds are at least the ratio: unmatched characters number no fewer than the edit distance.
+    plausible = candidates.where(
+        f"2 * {_matchable_characters()} / {total} >= {BRAND_RATIO}D AND own_label <> brand "
+        f"AND ({total} - levenshtein(piece, brand)) / {total} >= {BRAND_RATIO}D"
+    )
+    return (
+        plausible.selectExpr("target", "suspect", "piece", "brand")
+        .distinct()
+        .selectExpr("target", "suspect", once(ratio=match_ratio("piece", "brand")))
+        .where(f"ratio >= {BRAND_RATIO}D")
+    )

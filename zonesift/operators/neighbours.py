@@ -1,0 +1,98 @@
+"""Counting the names that share an address with a confirmed phishing name, without listing them.
+
+A crowded address may hold a third of all names, so the pairs cannot be enumerated. Instead the head counts of a
+name's addresses are added up, and the neighbours that this counts more than once are taken off again.
+"""
+
+from pyspark.sql import DataFrame
+
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, union_all, with_group_count
+from zonesift.runtime import checkpoint
+
+# A name's addresses are gathered into a list only up to this length. Longer ones are joined address by address.
+MAX_LISTED_ADDRESSES = 64
+
+_TALLIES = {"names": "true", "phishing": "is_phishing", "unreviewed": "is_phishing IS NULL"}
+_COUNTS = [f"count_if({condition}) AS {name}" for name, condition in _TALLIES.items()]
+_SUMS = [f"sum({name}) AS {name}" for name in _TALLIES]
+
+
+def phishing_neighbours(hosting: DataFrame, verdicts: DataFrame, max_listed: int = MAX_LISTED_ADDRESSES) -> DataFrame:
+    """Per confirmed name: its addresses, the other names on them, and how many of those are confirmed or unreviewed.
+
+    ``hosting`` holds distinct ``(domain, ip)`` and ``verdicts`` one ``is_phishing`` per ``domain``.
+    """
+    verdicts, verdict_count = counted(verdicts.selectExpr("domain", "is_phishing"))
+    with_degree = with_group_count(hosting, "domain", "address_count", spread_by="ip")
+    tenants = checkpoint(
+        lookup(with_degree, verdicts, ["domain"], how="left", spread_by="ip", table_rows=verdict_count)
+    )
+    tenant_count, most_addresses, address_pairs = tenants.selectExpr(
+        "count(*)",
+        "coalesce(max(address_count), 0)",
+        f"coalesce(sum(if(address_count <= {max_listed}, address_count - 1, 0)), 0) div 2",
+    ).first()
+    parts = [_among_listed(tenants.where(f"address_count <= {max_listed}"), tenant_count, address_pairs)]
+    if most_addresses > max_listed:
+        parts.append(_involving_widespread(tenants, tenants.where(f"address_count > {max_listed}"), tenant_count))
+    # The tallies include the name itself, once.
+    totals = aggregate(union_all(parts), ["domain", "address_count"], *_SUMS)
+    return merge_join(verdicts.where("is_phishing"), totals, on=["domain"]).selectExpr(
+        "domain",
+        "coalesce(address_count, 0) AS address_count",
+        "coalesce(names - 1, 0) AS related_count",
+        "coalesce(phishing - 1, 0) AS related_phishing",
+        "coalesce(unreviewed, 0) AS related_unreviewed",
+    )
+
+
+def _among_listed(tenants: DataFrame, tenant_count: int, address_pairs: int) -> DataFrame:
+    """Tallies per confirmed name and address, crediting each neighbour to the most crowded address the two share.
+
+    At an address, all that matters about a name is which of its other addresses are more crowded (``busier``). Names
+    that agree on that form one group. The more crowded an address, the fewer addresses are busier and so the fewer
+    groups it has; and only groups that share a second address are ever paired.
+    """
+    crowds = aggregate(tenants, ["ip"], *_COUNTS)
+    sized_tenants = lookup(tenants, crowds, ["ip"], spread_by="domain", table_rows=tenant_count)
+    stays = checkpoint(
+        aggregate(
+            sized_tenants,
+            ["domain", "is_phishing", "address_count"],
+            "sort_array(collect_list(struct(names, ip, phishing, unreviewed)), false) AS homes",
+        )
+        .selectExpr("*", "posexplode(homes) AS (place, home)")
+        .selectExpr("domain", "is_phishing", "address_count", "home.*", "slice(homes.ip, 1, place) AS busier")
+    )
+    groups = aggregate(stays.where("size(busier) > 0"), ["ip", "busier"], *_COUNTS).selectExpr(
+        "*", "explode(busier) AS also"
+    )
+    confirmed_groups = groups.where("phishing > 0").selectExpr("ip", "also", "busier AS own")
+    overlaps = lookup(groups, confirmed_groups, ["ip", "also"], spread_by="busier", table_rows=address_pairs)
+    repeats = aggregate(
+        overlaps.where("also = get(array_intersect(own, busier), 0)"),
+        ["ip", "own AS busier"],
+        *(f"sum({name}) AS repeated_{name}" for name in _TALLIES),
+    )
+    credited = lookup(
+        stays.where("is_phishing"), repeats, ["ip", "busier"], how="left", spread_by="domain", table_rows=address_pairs
+    )
+    return credited.selectExpr(
+        "domain", "address_count", *(f"{name} - coalesce(repeated_{name}, 0) AS {name}" for name in _TALLIES)
+    )
+
+
+def _involving_widespread(tenants: DataFrame, widespread: DataFrame, tenant_count: int) -> DataFrame:
+    """Tallies per confirmed name where it or the neighbour is one of the rare names with very many addresses."""
+
+    def confirmed(rows: DataFrame) -> DataFrame:
+        return rows.where("is_phishing").selectExpr("domain", "address_count", "ip")
+
+    def neighbours(rows: DataFrame) -> DataFrame:
+        return rows.selectExpr("domain AS neighbour", "is_phishing", "ip")
+
+    pairs = [
+        lookup(neighbours(tenants), confirmed(widespread), ["ip"], spread_by="neighbour", table_rows=tenant_count),
+        lookup(confirmed(tenants), neighbours(widespread), ["ip"], spread_by="domain", table_rows=tenant_count),
+    ]
+    return aggregate(union_all(pairs).drop("ip").distinct(), ["domain", "address_count"], *_COUNTS)

@@ -1,0 +1,108 @@
+"""The current state of each name in the logs of registration lookups, certificate probes, web probes and verdicts."""
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.times import instant, whole_days
+from zonesift.functions.web import any_header_mentions, distinguished_name, page_title
+from zonesift.operators.found_names import by_domain
+from zonesift.operators.relational import aggregate
+
+NEW_DOMAIN_DAYS = 30
+PROTOCOLS = ("https", "http")
+CREATED_AT = "get(creation_date, 0)"
+
+_RESPONSE_FIELDS = {
+    "status_code": "status_code",
+    "final_url": "final_url",
+    "redirects": "history",
+    "headers": "headers",
+    "content_length": "length(body)",
+    "title": page_title("body"),
+}
+
+
+def latest(log: DataFrame, id_column: str, **columns: str) -> DataFrame:
+    """One row per canonical name with ``columns`` from its latest observation; the greater id breaks a tie.
+
+    This is an aggregate and not a window, so each task reduces a much-observed name to one row before the shuffle.
+    """
+    values = (f"{value} AS {name}" for name, value in columns.items())
+    observations = by_domain(log, "domain_name", f"struct(observed_at, {id_column}) AS recency", *values)
+    return aggregate(observations, ["domain"], *(f"max_by({name}, recency) AS {name}" for name in columns))
+
+
+def _on_success(*columns: str) -> dict[str, str]:
+    return {column: f"if(error_text IS NULL, {column}, NULL)" for column in columns}
+
+
+def current_registrations(lookups: DataFrame, now: datetime | None) -> DataFrame:
+    """Each name's latest lookup, with its age at ``now``. A failed lookup gives only its ``whois_error``."""
+    facts = latest(
+        lookups,
+        "lookup_id",
+        **_on_success("registrar"),
+        created_at=f"if(error_text IS NULL, {CREATED_AT}, NULL)",
+        **_on_success("expiration_date", "updated_date", "name_servers"),
+        whois_error="error_text",
+    )
+    return facts.selectExpr(
+        "* EXCEPT (whois_error)",
+        f"{whole_days('created_at', instant(now))} AS age_days",
+        f"coalesce(age_days < {NEW_DOMAIN_DAYS}, false) AS is_newly_registered",
+        "whois_error",
+    )
+
+
+def current_certificates(probes: DataFrame) -> DataFrame:
+    """Each name's latest certificate, its subject and issuer as maps. A failed probe gives only its ``tls_error``."""
+    facts = latest(
+        probes,
+        "probe_id",
+        **_on_success("subject", "issuer", "cert_version", "serial_number", "not_before", "not_after", "san"),
+        probed_at="observed_at",
+        tls_error="error_text",
+    )
+    names = (f"if(tls_error IS NULL, {distinguished_name(name)}, NULL) AS {name}" for name in ("subject", "issuer"))
+    return facts.selectExpr("* EXCEPT (subject, issuer)", *names).selectExpr(
+        "*",
+        "try_element_at(issuer, 'commonName') AS issuer_name",
+        "san.val AS alt_names",
+        "tls_error IS NULL AS has_ssl",
+    )
+
+
+def current_responses(probes: DataFrame) -> DataFrame:
+    """Each name's latest web response, by https if that works and else by http.
+
+    The fields of the chosen response have plain names; those of either protocol are also there under its prefix.
+    Bodies are reduced to their length and title before the shuffle.
+    """
+    fields = {**_RESPONSE_FIELDS, "answered": "error_text IS NULL", "error": "error_text"}
+    observations = by_domain(
+        probes,
+        "domain_name",
+        *(f"if(protocol = '{protocol}', struct(observed_at, probe_id), NULL) AS {protocol}" for protocol in PROTOCOLS),
+        *(f"{value} AS {name}" for name, value in fields.items()),
+        f"error_text IS NULL AND {any_header_mentions('headers', 'cloudflare')} AS proxied",
+    )
+    per_protocol = aggregate(
+        observations,
+        ["domain"],
+        *(f"max_by({name}, {protocol}) AS {protocol}_{name}" for protocol in PROTOCOLS for name in fields),
+        "max_by(proxied, https) AS uses_cloudflare",
+    )
+    choice = "CASE WHEN https_answered THEN {} WHEN http_answered THEN {} END AS {}"
+    return per_protocol.selectExpr(
+        "* EXCEPT (http_error)",
+        "if(https_answered, NULL, http_error) AS http_error",
+        choice.format("'https'", "'http'", "protocol"),
+        *(choice.format(f"https_{name}", f"http_{name}", name) for name in _RESPONSE_FIELDS),
+    )
+
+
+def current_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Each name's latest decided verdict: ``is_phishing`` and ``decided_at``."""
+    decided = verdicts.where("is_phishing IS NOT NULL")
+    return latest(decided, "verdict_id", is_phishing="is_phishing", decided_at="observed_at")

@@ -1,0 +1,141 @@
+"""Look-alike searches for a portfolio: a watch-list that is itself large and grows.
+
+A portfolio is a table of ``(owner_id, domain_name)``. Names on both sides are split by public-suffix rules.
+"""
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.similarity import letter_set, omitted, replaced, swapped
+from zonesift.functions.sql import once, tags
+from zonesift.operators import typos
+from zonesift.operators.dns_facts import NO_ERROR
+from zonesift.operators.lookalikes import beside_keyword, tokens
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread, union_all
+from zonesift.operators.suffixes import SuffixRules
+from zonesift.operators.text_keys import with_anchor_key, with_segment_keys, with_substring_keys, with_window_keys
+from zonesift.runtime import checkpoint
+from zonesift.sources.lists import Lists
+
+# A key that more protected names share than this, such as a common ending, is made more specific before the join.
+CROWDED_KEY = 256
+MAX_REFINEMENTS = 3
+LONGEST_LABEL = 63
+
+CHANGE_KINDS = ("confusable", "keyboard", "omission", "swap")
+
+
+def _registered(rows: DataFrame, name: str, suffixes: SuffixRules, role: str) -> DataFrame:
+    """The distinct registered domains of ``name``, as ``role`` and ``role_label``."""
+    parts = suffixes.registrations(rows, name)
+    return parts.selectExpr(f"registered_domain AS {role}", f"label AS {role}_label").distinct()
+
+
+def _typo_candidates(targets: DataFrame, suspects: DataFrame, crowded_key: int) -> Iterator[DataFrame]:
+    """Join the typo keys of both sides, first splitting crowded keys by what the labels hold besides the key."""
+    for refinements_left in reversed(range(MAX_REFINEMENTS + 1)):
+        targets, key_count = counted(targets)
+        crowded = aggregate(targets, ["key"], "count(*) AS names").where(f"names > {crowded_key}").drop("names")
+        refine = refinements_left and not crowded.isEmpty()
+
+        def by_crowding(keys: DataFrame, role: str, how: str) -> DataFrame:
+            return lookup(keys, crowded, ["key"], how=how, spread_by=role, table_rows=key_count // crowded_key)
+
+        settled = by_crowding(targets, "target", "left_anti") if refine else targets
+        yield lookup(typos.without_budgets(suspects), settled, ["key"], spread_by="suspect", table_rows=key_count)
+        if not refine:
+            return
+        targets = with_segment_keys(by_crowding(targets, "target", "left_semi"))
+        suspects = with_window_keys(by_crowding(suspects, "suspect", "left_semi"))
+
+
+def typosquats(
+    portfolio: DataFrame, records: DataFrame, suffixes: SuffixRules, char_pairs: Lists, crowded_key: int = CROWDED_KEY
+) -> DataFrame:
+    """Every queried registration whose label is a typing error away from a protected one's, or equal to it."""
+    holdings, holding_count = counted(
+        suffixes.registrations(portfolio, "domain_name", "owner_id")
+        .selectExpr("owner_id", "registered_domain AS target", "label AS target_label")
+        .distinct()
+    )
+    targets = holdings.drop("owner_id").distinct().selectExpr("*", once(target_letters=letter_set("target_label")))
+    queried = checkpoint(_registered(records, "query_name", suffixes, "suspect"))
+    suspects = spread(queried, "suspect").selectExpr("*", once(suspect_letters=letter_set("suspect_label")))
+    candidates = union_all(_typo_candidates(typos.target_keys(targets), typos.suspect_keys(suspects), crowded_key))
+    pairs = checkpoint(
+        typos.with_typo_verdict(candidates, char_pairs)
+        .where("is_typo AND target <> suspect")
+        .selectExpr("target", "suspect", "edit_distance")
+        .distinct()
+    )
+    suspect_owners = holdings.selectExpr("target AS suspect", "owner_id")
+    held = lookup(pairs, suspect_owners, ["suspect"], spread_by="target", table_rows=holding_count)
+    both_held = merge_join(held, holdings, on=["target", "owner_id"], how="left_semi")
+    shared = both_held.selectExpr("target", "suspect", "true AS same_owner").distinct()
+    return merge_join(pairs, shared, on=["target", "suspect"]).selectExpr(
+        "target AS protected", "suspect", "edit_distance", "coalesce(same_owner, false) AS same_owner"
+    )
+
+
+def combo_squats(portfolio: DataFrame, records: DataFrame, suffixes: SuffixRules, config: Lists) -> DataFrame:
+    """Queried names of other registrations that hold a protected label: by a lure word, in a subdomain or as a token.
+
+    Names are cut into substrings of just the lengths that protected labels have, so the join yields no false pairs.
+    """
+    protected, protected_count = counted(_registered(portfolio, "domain_name", suffixes, "protected"))
+    lengths = protected.selectExpr(f"collect_set(least(length(protected_label), {LONGEST_LABEL}))").first()[0]
+    widths = lengths or [LONGEST_LABEL]
+    suspects = spread(suffixes.registrations(records, "query_name"), "domain").selectExpr(
+        "*", once(stem="concat(subdomain, '.', label)")
+    )
+    containing = lookup(
+        with_substring_keys(suspects, "stem", widths),
+        with_anchor_key(protected, "protected_label", widths),
+        ["key"],
+        spread_by="domain",
+        table_rows=protected_count,
+    )
+    flags = once(
+        with_keyword=beside_keyword(config, "label", "protected_label"),
+        in_subdomain="contains(subdomain, protected_label)",
+        as_token=f"array_contains({tokens('label')}, protected_label)",
+    )
+    return (
+        containing.where("registered_domain <> protected")
+        .selectExpr("protected", "domain AS suspect", flags)
+        .where("with_keyword OR in_subdomain OR as_token")
+        .distinct()
+    )
+
+
+def one_error_variants(
+    portfolio: DataFrame, records: DataFrame, suffixes: SuffixRules, char_pairs: DataFrame
+) -> DataFrame:
+    """Each protected domain's variants by one of :data:`CHANGE_KINDS`, and whether a variant already resolves."""
+    protected = suffixes.registrations(portfolio, "domain_name").selectExpr(
+        "registered_domain AS protected", "label", "suffix"
+    )
+    positions = spread(protected.distinct(), "protected").selectExpr("*", "explode(sequence(1, length(label))) AS place")
+    substitutes = char_pairs.where("kind IN ('confusable', 'keyboard')")
+    replacements = lookup(
+        positions.selectExpr("*", "substr(label, place, 1) AS original"),
+        substitutes,
+        ["original"],
+        spread_by="protected",
+        table_rows=substitutes.count(),
+    ).selectExpr(*protected.columns, "kind", f"{replaced('label', 'place', 'lower(substitute)')} AS changed")
+    slips = positions.selectExpr(
+        *protected.columns,
+        f"stack(2, 'omission', {omitted('label', 'place')}, 'swap', {swapped('label', 'place')}) AS (kind, changed)",
+    )
+    variants = aggregate(
+        replacements.unionByName(slips).where("changed NOT IN ('', label)"),
+        ["protected", "concat(changed, '.', suffix) AS candidate"],
+        tags({kind: f"bool_or(kind = '{kind}')" for kind in CHANGE_KINDS}) + " AS kinds",
+    )
+    resolving = suffixes.registrations(records.where(f"status_code = {NO_ERROR}"), "query_name")
+    in_use = resolving.selectExpr("registered_domain AS candidate").distinct().selectExpr("*", "true AS in_use")
+    return merge_join(variants, in_use, on=["candidate"]).selectExpr(
+        *variants.columns, "coalesce(in_use, false) AS in_use"
+    )

@@ -1,0 +1,104 @@
+"""Grouping and joining in ways that hold up when one key owns a large share of the rows."""
+
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from zonesift.runtime import broadcast_limit, checkpoint, parallelism
+
+# More lanes than tasks, so that the lanes of a hot key spread evenly however they hash.
+LANES_PER_TASK = 4
+
+
+def aggregate(rows: DataFrame, keys: Sequence[str], *measures: str) -> DataFrame:
+    """Group by SQL expressions and compute SQL aggregates."""
+    return rows.groupBy(*map(F.expr, keys)).agg(*map(F.expr, measures))
+
+
+def empty_table(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows, known to the optimizer as such."""
+    return spark.sql(f"SELECT inline(cast(array() AS array<struct<{schema}>>)) LIMIT 0")
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of tables that have the same columns."""
+    return reduce(DataFrame.unionByName, tables)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Distribute rows over all cores before work that costs far more than their size suggests."""
+    return rows.repartition(parallelism(rows.sparkSession), *map(F.expr, keys))
+
+
+def counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint ``rows`` and count them, so that later joins can be planned by their real size."""
+    kept = checkpoint(rows)
+    return kept, kept.count()
+
+
+def sized(table: DataFrame, row_count: int) -> DataFrame:
+    """Mark one side of a join for broadcast if its counted size allows that, else for a sort-merge join."""
+    return table.hint("broadcast" if row_count <= broadcast_limit(table.sparkSession) else "merge")
+
+
+def lane(rows: DataFrame, spread_by: str) -> str:
+    """A salt that splits a group by the values of ``spread_by``. A retried task computes the same one."""
+    lanes = 1 << (LANES_PER_TASK * parallelism(rows.sparkSession) - 1).bit_length()
+    return f"(xxhash64({spread_by}) & {lanes - 1})"
+
+
+def merge_join(rows: DataFrame, *others: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Join tables that all grow with the data and have few rows per key. None of them is broadcast."""
+    return reduce(lambda joined, other: joined.join(other.hint("merge"), list(on), how), others, rows)
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "inner",
+    table_rows: int | None = None,
+) -> DataFrame:
+    """Join ``rows``, where any number may share a key, with ``table``.
+
+    ``table_rows`` is a counted upper bound on the size of ``table``; if it is small the table is broadcast. Otherwise
+    the rows of each key are split into lanes by ``spread_by``, and a row of ``table`` is copied to just those lanes
+    that ask for it. A hot key then occupies many tasks, while a rare key costs no copies.
+    """
+    if table_rows is not None and table_rows <= broadcast_limit(rows.sparkSession):
+        return rows.join(table.hint("broadcast"), list(on), how)
+    laned = rows.selectExpr("*", f"{lane(rows, spread_by)} AS _lane")
+    copies = merge_join(laned.selectExpr(*on, "_lane").distinct(), table, on=on, how="inner")
+    return merge_join(laned, copies, on=[*on, "_lane"], how=how).drop("_lane")
+
+
+def with_group_count(rows: DataFrame, key: str, name: str, *, spread_by: str, where: str = "true") -> DataFrame:
+    """Add how many rows with each row's ``key`` satisfy ``where``, null for a null key, without gathering a group."""
+    laned = rows.selectExpr("*", f"{lane(rows, spread_by)} AS _lane")
+    sizes = aggregate(laned, [key, "_lane"], f"count_if({where}) AS _rows").selectExpr(
+        key, "_lane", f"sum(_rows) OVER (PARTITION BY {key}) AS {name}"
+    )
+    return merge_join(laned, sizes, on=[key, "_lane"]).selectExpr(*rows.columns, name)
+
+
+def top_per_group(rows: DataFrame, key: str, order: str, limit: int, *, spread_by: str) -> DataFrame:
+    """The first ``limit`` rows of each group with their ``rank``, and the group's full size as ``candidates``.
+
+    Each lane of a group keeps its own best rows, so at most ``limit`` rows per lane meet in one task.
+    """
+    laned = rows.selectExpr("*", f"{lane(rows, spread_by)} AS _lane")
+    in_lane = f"PARTITION BY {key}, _lane ORDER BY {order}"
+    finalists = laned.selectExpr(
+        "*",
+        f"row_number() OVER ({in_lane}) AS _place",
+        f"count(*) OVER ({in_lane} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS _rows",
+    ).where(f"_place <= {limit}")
+    return finalists.selectExpr(
+        *rows.columns,
+        f"row_number() OVER (PARTITION BY {key} ORDER BY {order}) AS rank",
+        f"sum(if(_place = 1, _rows, 0)) OVER (PARTITION BY {key}) AS candidates",
+    ).where(f"rank <= {limit}")

@@ -1,0 +1,53 @@
+"""Fitting the weights of the seven rules to analysts' verdicts."""
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from zonesift.operators.relational import aggregate, empty_table, merge_join
+from zonesift.operators.scoring import NAME_POINTS, PAIR_POINTS, Detector
+
+RULES = (*NAME_POINTS, *PAIR_POINTS)
+# The loss is the mean log loss plus this times the sum of the squared weights.
+PENALTY = 0.005
+
+_SCHEMA = "feature string, odds_ratio double, example_count bigint"
+
+
+def fit_rule_weights(verdicts: DataFrame, detector: Detector, penalty: float = PENALTY) -> DataFrame:
+    """The odds ratio of each rule, and of the intercept, in a logistic regression; no rows unless both classes occur.
+
+    Seven flags have 128 combinations, so Spark reduces any number of names to a table of at most 128 rows, on which
+    the fit is exact.
+    """
+    examples = merge_join(detector.rule_features(verdicts), verdicts, on=["domain"], how="inner")
+    cells = aggregate(examples, RULES, "count_if(is_phishing) AS phishing", "count(*) AS names").collect()
+    table = np.array(cells, dtype=float).reshape(-1, len(RULES) + 2)
+    features = np.column_stack([table[:, :-2], np.ones(len(table))])
+    phishing, names = table[:, -2], table[:, -1]
+    if not 0 < phishing.sum() < names.sum():
+        return empty_table(verdicts.sparkSession, _SCHEMA)
+    weights = _newton_fit(features, phishing / names.sum(), names / names.sum(), penalty)
+    rows = zip((*RULES, "intercept"), np.exp(weights).tolist(), (names @ features).astype(int).tolist())
+    return verdicts.sparkSession.createDataFrame(list(rows), _SCHEMA)
+
+
+def _newton_fit(features: np.ndarray, positive: np.ndarray, mass: np.ndarray, penalty: float) -> np.ndarray:
+    """Minimise the penalised loss. The last feature is the intercept, which is free."""
+    penalties = np.append(np.full(features.shape[1] - 1, penalty), 0)
+
+    def loss(weights: np.ndarray) -> float:
+        logits = features @ weights
+        return mass @ np.logaddexp(0, logits) - positive @ logits + penalties @ weights**2
+
+    weights = np.zeros(features.shape[1])
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-features @ weights))
+        gradient = features.T @ (mass * chance - positive) + 2 * penalties * weights
+        curvature = (features.T * (mass * chance * (1 - chance))) @ features + np.diag(2 * penalties)
+        step = np.linalg.solve(curvature, gradient)
+        while loss(weights - step) > loss(weights) + 1e-14:
+            step /= 2
+        weights -= step
+        if np.abs(step).max() < 1e-12:
+            break
+    return weights

@@ -1,0 +1,116 @@
+"""Turning rule matches into scores for pairs and for suspects."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.sql import tags
+from zonesift.operators.lookalikes import Pairing, Roles, brand_imitations, char_substitutions, embeddings, typosquats
+from zonesift.operators.relational import aggregate, union_all
+from zonesift.operators.suffixes import PART_COLUMNS, SuffixRules
+from zonesift.sources.lists import Lists
+
+# Points of each rule, in the order in which results list them, and the limits at which a score or length counts.
+PAIR_POINTS = {
+    "char_substitution": 4,
+    "typosquatting": 3,
+    "combo_squatting": 3,
+    "subdomain_impersonation": 4,
+    "brand_impersonation": 3,
+}
+NAME_POINTS = {"suspicious_length": 1, "suspicious_tld": 2}
+SUSPICIOUS_SCORE = 3
+HIGH_RISK_SCORE = 8
+LONGEST_ORDINARY_NAME = 30
+
+PAIR_SCHEMA = "target string, suspect string, patterns array<string>, similarity_score int"
+IS_HIGH_RISK = f"similarity_score >= {HIGH_RISK_SCORE}"
+
+_BITS = {rule: 1 << place for place, rule in enumerate(PAIR_POINTS)}
+
+
+@dataclass(frozen=True)
+class Detector:
+    """The look-alike rules with the lists that they consult.
+
+    ``config`` holds the watch-list (``domains``), the lure words (``keywords``) and the risky suffixes (``tlds``).
+    Every method takes names as a table with distinct values in a ``domain`` column.
+    """
+
+    config: Lists
+    char_pairs: Lists
+    suffixes: SuffixRules
+
+    def score_pairs(self, names: DataFrame, roles: Roles = Roles.FOUND_AS_SUSPECT) -> DataFrame:
+        """``target``, ``suspect``, ``patterns`` and ``similarity_score`` of each pair that matches some rule."""
+        return _scored(self._hits(Pairing(names, self.config, roles)))
+
+    def high_risk_pairs(self, names: DataFrame, roles: Roles = Roles.FOUND_AS_SUSPECT) -> DataFrame:
+        """The pairs that score at least :data:`HIGH_RISK_SCORE`."""
+        return self.score_pairs(names, roles).where(IS_HIGH_RISK)
+
+    def pairs_of_every_suspect(self, names: DataFrame, roles: Roles = Roles.FOUND_AS_SUSPECT) -> DataFrame:
+        """:meth:`score_pairs` plus a row with no target and no points for each suspect.
+
+        Grouping this by suspect keeps the suspects that match nothing, without a second pass or a join.
+        """
+        pairing = Pairing(names, self.config, roles)
+        everyone = pairing.names["suspect"].selectExpr("string(NULL) AS target", "suspect", "0 AS rules")
+        return _scored(self._hits(pairing).unionByName(everyone))
+
+    def score_suspects(self, pairs: DataFrame, *measures: str) -> DataFrame:
+        """One row per suspect of :meth:`pairs_of_every_suspect`, as ``domain``, with any further SQL ``measures``.
+
+        Its ``score`` is the points for the name itself plus the scores of all its pairs.
+        """
+        totals = aggregate(
+            pairs,
+            ["suspect AS domain"],
+            "sum(similarity_score) AS pair_points",
+            "max(similarity_score) AS best_pair_score",
+            "count(target) AS matched_targets",
+            f"count_if({IS_HIGH_RISK}) AS high_risk_targets",
+            *measures,
+        )
+        return with_name_flags(totals, self.config, self.suffixes).selectExpr(
+            "*",
+            f"{tags({rule: rule for rule in NAME_POINTS})} AS detected_patterns",
+            "name_score + pair_points AS score",
+            f"score >= {SUSPICIOUS_SCORE} AS is_suspicious",
+        )
+
+    def rule_features(self, names: DataFrame) -> DataFrame:
+        """:meth:`score_suspects` with a flag per rule: whether the name matches any watched name by it."""
+        fired = (f"bool_or(array_contains(patterns, '{rule}')) AS {rule}" for rule in PAIR_POINTS)
+        return self.score_suspects(self.pairs_of_every_suspect(names), *fired)
+
+    def _hits(self, pairing: Pairing) -> DataFrame:
+        embedded = " | ".join(f"if({rule}, {_BITS[rule]}, 0)" for rule in ("combo_squatting", "subdomain_impersonation"))
+        found = [
+            (char_substitutions(pairing, self.char_pairs), _BITS["char_substitution"]),
+            (typosquats(pairing, self.char_pairs), _BITS["typosquatting"]),
+            (embeddings(pairing, self.config), embedded),
+            (brand_imitations(pairing, self.suffixes), _BITS["brand_impersonation"]),
+        ]
+        return union_all(pairs.selectExpr("target", "suspect", f"{bits} AS rules") for pairs, bits in found)
+
+
+def _scored(hits: DataFrame) -> DataFrame:
+    fired = {rule: f"(rules & {bit}) <> 0" for rule, bit in _BITS.items()}
+    points = " + ".join(f"if({fired[rule]}, {value}, 0)" for rule, value in PAIR_POINTS.items())
+    return (
+        aggregate(hits, ["target", "suspect"], "bit_or(rules) AS rules")
+        .where("rules <> 0 OR target IS NULL")
+        .selectExpr("target", "suspect", f"{tags(fired)} AS patterns", f"{points} AS similarity_score")
+    )
+
+
+def with_name_flags(names: DataFrame, config: Lists, suffixes: SuffixRules) -> DataFrame:
+    """Add the two rules that look at ``domain`` alone, and their points as ``name_score``."""
+    risky_suffix = config.holds("tlds", "concat('.', suffix)")
+    return suffixes.split(names, "domain").selectExpr(
+        f"* EXCEPT ({', '.join(PART_COLUMNS)})",
+        f"length(domain) > {LONGEST_ORDINARY_NAME} AS suspicious_length",
+        f"{risky_suffix} AS suspicious_tld",
+        " + ".join(f"if({rule}, {points}, 0)" for rule, points in NAME_POINTS.items()) + " AS name_score",
+    )

@@ -1,0 +1,66 @@
+"""Estimates from small mergeable summaries, for questions that would otherwise shuffle every distinct value."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonesift.functions.sql import once
+from zonesift.functions.urls import folder_value
+from zonesift.operators.found_names import by_domain, name_occurrences
+from zonesift.operators.relational import aggregate
+
+# 2**14 registers give a standard error of 0.8% in at most 16 KB.
+SKETCH_PRECISION = 14
+# Quantiles are off by at most one part in this many, measured in ranks.
+QUANTILE_ACCURACY = 2000
+
+HOST_COLUMNS = ("query_name", "ns_address", "mx_address", "ip4_address")
+HEAVY_SHARE = 0.0075
+# With this many counters a host's count is off by less than 0.1% of its column.
+TRACKED_HOSTS = 4000
+
+
+def daily_name_sketches(records: DataFrame) -> DataFrame:
+    """One HyperLogLog ``sketch`` of the found names per ``source`` and folder ``day``."""
+    # Names are hashed first because the sketch would skip the empty one. Each URL is parsed once, after grouping.
+    per_file = aggregate(
+        name_occurrences(records, "file_url"),
+        ["file_url"],
+        f"hll_sketch_agg(xxhash64(domain), {SKETCH_PRECISION}) AS sketch",
+    )
+    date_text = ", ".join(folder_value("file_url", level) for level in ("year", "month", "day"))
+    folders = once(source=folder_value("file_url", "source"), day=f"try_cast(concat_ws('-', {date_text}) AS date)")
+    dated = per_file.selectExpr(folders, "sketch").where("day IS NOT NULL")
+    return aggregate(dated, ["source", "day"], "hll_union_agg(sketch) AS sketch")
+
+
+def name_estimates(sketches: DataFrame) -> DataFrame:
+    """Estimated distinct names per source and day, per source, per day and overall, from the daily sketches alone."""
+    level = """CASE
+        WHEN source IS NULL THEN if(day IS NULL, 'all', 'day')
+        ELSE if(day IS NULL, 'source', 'source_day')
+    END"""
+    totals = sketches.cube("source", "day").agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS domain_estimate"))
+    return totals.selectExpr(f"{level} AS level", "*")
+
+
+def response_time_quantiles(records: DataFrame) -> DataFrame:
+    """Per measuring worker: its usable response times counted exactly, and their estimated median and tails."""
+    usable = records.where("worker_id IS NOT NULL AND rtt >= 0 AND rtt < float('Infinity')")
+    quantiles = f"percentile_approx(rtt, array(0.5, 0.95, 0.99), {QUANTILE_ACCURACY}) AS quantiles"
+    return aggregate(usable, ["worker_id"], "count(*) AS sample_count", quantiles).selectExpr(
+        "worker_id", "sample_count", "quantiles[0] AS p50", "quantiles[1] AS p95", "quantiles[2] AS p99"
+    )
+
+
+def heavy_hosts(records: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
+    """The values that hold at least about ``share`` of the rows of each of :data:`HOST_COLUMNS`, in one pass."""
+    pairs = ", ".join(f"'{column}', {column}" for column in HOST_COLUMNS)
+    values = records.selectExpr(f"stack({len(HOST_COLUMNS)}, {pairs}) AS (column_name, spelled)")
+    summaries = aggregate(
+        by_domain(values.where("spelled IS NOT NULL"), "spelled", "column_name"),
+        ["column_name"],
+        f"approx_top_k(domain, {min(int(2 / share), TRACKED_HOSTS)}, {TRACKED_HOSTS}) AS leaders",
+        "count(*) AS column_total",
+    )
+    leaders = summaries.selectExpr("column_name", "inline(leaders) AS (host, row_estimate)", "column_total")
+    return leaders.where(f"row_estimate >= {share}D * column_total")

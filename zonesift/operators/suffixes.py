@@ -1,0 +1,66 @@
+"""Splitting names by public-suffix rules."""
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.names import canonical, first_label, label_count, last_labels, without_root
+from zonesift.functions.sql import once
+from zonesift.sources.lists import Lists
+
+PART_COLUMNS = ("subdomain", "label", "suffix", "registered_domain")
+
+
+class SuffixRules:
+    """Public-suffix rules, from a table with a ``rule_text`` column: ``co.uk``, ``*.ck`` or ``!www.ck``."""
+
+    def __init__(self, rules: DataFrame):
+        kind = (
+            "CASE WHEN startswith(rule_text, '!') THEN 'exception' "
+            "WHEN startswith(rule_text, '*.') THEN 'wildcard' ELSE 'exact' END"
+        )
+        self._tails = Lists(
+            rules.selectExpr(
+                "regexp_replace(lower(rule_text), '^(!|[*][.])', '') AS entry",
+                f"concat({kind}, ' ', string({label_count('entry')})) AS list_name",
+            )
+        )
+
+    def _suffix_labels(self, name: str, labels: str) -> str:
+        """How many labels of a lower-case name are its suffix: an exception decides, else the longest match."""
+        branches = []
+        for list_name in self._tails.names():
+            kind, depth = list_name.split()
+            length = int(depth) + {"exception": -1, "exact": 0, "wildcard": 1}[kind]
+            listed = self._tails.holds(list_name, last_labels(name, depth))
+            branches.append((kind == "exception", length, f"WHEN {labels} >= {length} AND {listed} THEN {length}"))
+        cases = " ".join(branch for *_, branch in sorted(branches, reverse=True))
+        return f"CASE {cases} ELSE 0 END" if cases else "0"
+
+    def split(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add ``subdomain``, ``label``, ``suffix`` and ``registered_domain`` of the SQL expression ``name``.
+
+        The parts keep the name's case and are empty where there is none; a name under no known suffix has no
+        registered domain.
+        """
+        measured = rows.selectExpr(
+            "*", f"{without_root(name)} AS _name", "lower(_name) AS _lower", f"{label_count('_name')} AS _labels"
+        ).selectExpr("*", once(_taken=self._suffix_labels("_lower", "_labels")))
+        parts = once(
+            subdomain="substring_index(_name, '.', greatest(_labels - _taken - 1, 0))",
+            label=f"if(_labels > _taken, {first_label(last_labels('_name', '_taken + 1'))}, '')",
+            suffix=last_labels("_name", "_taken"),
+        )
+        return measured.selectExpr("* EXCEPT (_name, _lower, _labels, _taken)", parts).selectExpr(
+            "*", "if(label = '' OR suffix = '', '', concat(label, '.', suffix)) AS registered_domain"
+        )
+
+    def registrations(self, rows: DataFrame, name: str, *keep: str) -> DataFrame:
+        """The distinct canonical values of ``name`` that lie under a registered domain, as ``domain`` with its parts.
+
+        The columns ``keep`` are carried along.
+        """
+        names = rows.selectExpr(f"{canonical(name)} AS domain", *keep).distinct()
+        return self.split(names, "domain").where("label <> '' AND suffix <> ''")
+
+    def labels(self, rows: DataFrame, name: str) -> DataFrame:
+        """The distinct lower-case labels of the registered domains that the values of ``name`` lie under."""
+        return self.registrations(rows, name).selectExpr("label").distinct()

@@ -1,0 +1,108 @@
+"""Reports that help analysts decide which look-alikes to act on."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from zonesift.functions.names import without_root
+from zonesift.operators.dns_facts import services
+from zonesift.operators.found_names import by_domain
+from zonesift.operators.relational import aggregate, merge_join, top_per_group
+from zonesift.operators.scoring import IS_HIGH_RISK, PAIR_POINTS, Detector
+
+QUEUE_LENGTH = 20
+
+
+def strongest_lookalikes(pairs: DataFrame, limit: int = QUEUE_LENGTH) -> DataFrame:
+    """The best-scoring suspects of each target, leaving out the target itself and the names under it."""
+    suspect, target = (f"concat('.', {without_root(f'lower({name})')})" for name in ("suspect", "target"))
+    foreign = pairs.where(f"NOT endswith({suspect}, {target})")
+    best = top_per_group(foreign, "target", "similarity_score DESC, suspect", limit, spread_by="suspect")
+    return best.selectExpr("target", "rank", "suspect", "patterns", "similarity_score", "candidates")
+
+
+def exposure_by_rule(pairs: DataFrame) -> DataFrame:
+    """Distinct suspects per target and rule, per target, per rule and overall."""
+    cells = pairs.selectExpr("*", "explode(array_append(patterns, string(NULL))) AS pattern").selectExpr(
+        "suspect", "similarity_score", "pattern", "explode(array(target, NULL)) AS target"
+    )
+    # Scored pairs arrive partitioned by suspect, so each suspect is reduced to one row per cell without a shuffle.
+    suspects = aggregate(cells, ["target", "pattern", "suspect"], "max(similarity_score) AS similarity_score")
+    totals = aggregate(
+        suspects,
+        ["target", "pattern"],
+        "count(*) AS suspect_count",
+        f"count_if({IS_HIGH_RISK}) AS high_risk_count",
+        "max(similarity_score) AS max_score",
+    )
+    level = """CASE
+        WHEN target IS NULL THEN if(pattern IS NULL, 'all', 'pattern')
+        ELSE if(pattern IS NULL, 'target', 'target_pattern')
+    END"""
+    return totals.selectExpr(f"{level} AS level", "*")
+
+
+def threshold_quality(verdicts: DataFrame, detector: Detector) -> DataFrame:
+    """Precision and recall against ``verdicts`` if names are flagged from each possible best pair score upwards."""
+    best = aggregate(detector.score_pairs(verdicts), ["suspect AS domain"], "max(similarity_score) AS score")
+    outcomes = merge_join(verdicts, best, on=["domain"]).selectExpr("coalesce(score, 0) AS threshold", "is_phishing")
+    every_threshold = verdicts.sparkSession.sql(
+        f"SELECT explode(sequence(0, {sum(PAIR_POINTS.values())})) AS threshold, boolean(NULL) AS is_phishing"
+    )
+    histogram = aggregate(
+        outcomes.unionByName(every_threshold),
+        ["threshold"],
+        "count_if(is_phishing) AS phishing",
+        "count_if(NOT is_phishing) AS harmless",
+    )
+    # The histogram has one row per possible score, so these windows need no partitioning.
+    counts = histogram.selectExpr(
+        "threshold",
+        "sum(phishing) OVER (ORDER BY threshold DESC) AS true_positives",
+        "sum(harmless) OVER (ORDER BY threshold DESC) AS false_positives",
+        "sum(phishing) OVER (ORDER BY threshold DESC ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING)"
+        " AS false_negatives",
+    )
+    return counts.where("threshold > 0").selectExpr(
+        "*",
+        "try_divide(true_positives, true_positives + false_positives) AS precision",
+        "try_divide(true_positives, true_positives + false_negatives) AS recall",
+    )
+
+
+def takedown_list(
+    high_risk_pairs: DataFrame, registrations: DataFrame, responses: DataFrame, records: DataFrame
+) -> DataFrame:
+    """Newly registered high-risk suspects with their best target, and whether they resolve, take mail or serve a page."""
+    suspects = aggregate(
+        by_domain(high_risk_pairs, "suspect", "target", "similarity_score"),
+        ["domain"],
+        "min_by(target, struct(-similarity_score, target)) AS best_target",
+        "max(similarity_score) AS best_score",
+    )
+    fresh = merge_join(suspects, registrations.where("is_newly_registered"), on=["domain"], how="inner")
+    return merge_join(fresh, services(records), responses, on=["domain"]).selectExpr(
+        *suspects.columns,
+        "registrar",
+        "age_days",
+        "coalesce(has_address, false) AS has_address",
+        "coalesce(has_mail, false) AS has_mail",
+        "status_code <=> 200 AS serves_page",
+    )
+
+
+def abuse_by_registrar(registrations: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per registrar: its names, how many are new, reviewed and confirmed as phishing, and their median age.
+
+    The exact median keeps one counter per distinct age in days, so its state stays small for any number of names.
+    """
+    names = merge_join(registrations.where("whois_error IS NULL"), verdicts, on=["domain"])
+    return aggregate(
+        names,
+        ["coalesce(nullif(trim(lower(registrar)), ''), 'unknown') AS registrar"],
+        "count(*) AS domain_count",
+        "count_if(is_newly_registered) AS new_count",
+        "count(is_phishing) AS reviewed_count",
+        "count_if(is_phishing) AS phishing_count",
+        "try_divide(count_if(is_phishing), count(is_phishing)) AS phishing_share",
+        "median(age_days) AS median_age_days",
+    )

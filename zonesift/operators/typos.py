@@ -1,0 +1,67 @@
+"""What counts as a typing error between a ``target_label`` and a ``suspect_label``."""
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.similarity import first_difference, letters_missing, swapped
+from zonesift.functions.sql import once
+from zonesift.operators.text_keys import with_segment_keys, with_window_keys
+from zonesift.sources.lists import Lists
+
+MAX_LENGTH_DIFFERENCE = 2
+# Any edits are a typing error while they number less than a fifth of the longer label.
+CHARACTERS_PER_EDIT = 5
+
+
+def _with_edit_budgets(rows: DataFrame, label: str, target_length: str) -> DataFrame:
+    """One row per length that a partner may have, with the most edits that a pair of those lengths may differ by."""
+    growths = f"sequence({-MAX_LENGTH_DIFFERENCE}, {MAX_LENGTH_DIFFERENCE})"
+    in_proportion = f"int(({target_length} + greatest(growth, 0) - 1) div {CHARACTERS_PER_EDIT})"
+    # However short the label, a swap (two edits) or one added or dropped character is a typing error.
+    single_slip = "2 - abs(growth)"
+    return (
+        rows.selectExpr("*", f"explode({growths}) AS growth")
+        .selectExpr(
+            "*",
+            f"greatest({in_proportion}, {single_slip}) AS edits",
+            f"xxhash64({target_length}, growth) AS key",
+            f"{label} AS rest",
+        )
+        .where(f"edits >= abs(growth) AND {target_length} >= 0")
+    )
+
+
+def target_keys(targets: DataFrame) -> DataFrame:
+    """Join keys of ``target_label``. Every mistyped form of it has one of them among its :func:`suspect_keys`."""
+    return with_segment_keys(_with_edit_budgets(targets, "target_label", "length(target_label)"))
+
+
+def suspect_keys(suspects: DataFrame) -> DataFrame:
+    """Join keys of ``suspect_label``, to be joined with :func:`target_keys`."""
+    return with_window_keys(_with_edit_budgets(suspects, "suspect_label", "(length(suspect_label) - growth)"))
+
+
+def without_budgets(keys: DataFrame) -> DataFrame:
+    """Keyed rows without the columns that the other side of the join has too."""
+    return keys.drop("growth", "edits", "rest")
+
+
+def with_typo_verdict(candidates: DataFrame, char_pairs: Lists) -> DataFrame:
+    """Add ``edit_distance`` and ``is_typo`` to joined keys, which also carry the letter sets of both labels.
+
+    A typing error is a neighbouring key, a swap of adjacent characters, one character more or less, or few edits for
+    the length; equal labels count as well. Rows that plainly exceed their edit budget are dropped.
+    """
+    plausible = candidates.where(
+        f"{letters_missing('target_letters', 'suspect_letters')} <= edits "
+        f"AND {letters_missing('suspect_letters', 'target_letters')} <= edits"
+    )
+    measured = plausible.selectExpr("*", once(edit_distance="levenshtein(target_label, suspect_label)"))
+    close = measured.where("edit_distance <= edits").selectExpr(
+        "*", once(slip=first_difference("target_label", "suspect_label"))
+    )
+    keys_hit = "concat(substr(target_label, slip, 1), substr(suspect_label, slip, 1))"
+    is_typo = f"""
+        edit_distance * {CHARACTERS_PER_EDIT} < greatest(length(target_label), length(suspect_label))
+        OR (edit_distance = 1 AND (growth <> 0 OR {char_pairs.holds("keyboard", keys_hit)}))
+        OR (edit_distance = 2 AND growth = 0 AND suspect_label = {swapped("target_label", "slip")})"""
+    return close.selectExpr("*", f"{is_typo} AS is_typo")

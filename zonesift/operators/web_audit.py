@@ -1,0 +1,75 @@
+"""Checks on the certificates and pages that names serve."""
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.names import canonical
+from zonesift.functions.sql import once
+from zonesift.functions.urls import host
+from zonesift.functions.web import certificate_time
+from zonesift.operators.found_names import by_domain
+from zonesift.operators.relational import aggregate, lookup, merge_join, with_group_count
+from zonesift.operators.scoring import Detector
+from zonesift.operators.suffixes import SuffixRules
+from zonesift.operators.text_keys import SHORT_ANCHORS, with_anchor_key, with_distinct_substring_keys
+from zonesift.runtime import checkpoint
+from zonesift.sources.lists import Lists
+
+
+def audit_certificates(certificates: DataFrame) -> DataFrame:
+    """For each name's current certificate: when it expires, whether it covers the name, and how many names use it."""
+    wildcard = "if(contains(domain, '.'), concat('*', substr(domain, instr(domain, '.'))), domain)"
+    covers = f"exists(san, name -> name.kind = 'DNS' AND {canonical('name.val')} IN (domain, {wildcard}))"
+    audited = certificates.where("has_ssl").selectExpr(
+        "domain",
+        f"{certificate_time('not_after')} AS expires_at",
+        "expires_at < probed_at AS is_expired",
+        f"coalesce({covers}, false) AS covers_name",
+        "serial_number",
+    )
+    shared = with_group_count(checkpoint(audited), "serial_number", "names_on_serial", spread_by="domain")
+    return shared.drop("serial_number")
+
+
+def certified_lookalikes(probes: DataFrame, records: DataFrame, detector: Detector) -> DataFrame:
+    """High-risk pairs among the names in certificates, with how often each was seen and whether DNS was asked for it."""
+    entries = probes.where("error_text IS NULL").selectExpr("probe_id", "inline(san)").where("kind = 'DNS'")
+    listed = by_domain(entries, "if(startswith(val, '*.'), substr(val, 3), val)", "probe_id")
+    names = checkpoint(aggregate(listed, ["domain"], "count(DISTINCT probe_id) AS probe_count"))
+    queried = by_domain(records, "query_name").distinct().selectExpr("domain AS suspect", "true AS in_dns")
+    pairs = detector.high_risk_pairs(names)
+    return merge_join(pairs, names.toDF("suspect", "probe_count"), queried, on=["suspect"]).selectExpr(
+        *pairs.columns, "probe_count", "coalesce(in_dns, false) AS in_dns"
+    )
+
+
+def offsite_redirects(responses: DataFrame, suffixes: SuffixRules) -> DataFrame:
+    """Names whose current page redirects to another registered domain, with how many names end up there."""
+    redirected = responses.where("size(redirects) > 0 AND contains(final_url, '://')").selectExpr(
+        "domain", f"{host('final_url')} AS final_host", "size(redirects) AS hops"
+    )
+    origins = suffixes.split(redirected, "domain").selectExpr(*redirected.columns, "registered_domain AS origin")
+    offsite = (
+        suffixes.split(origins, "final_host")
+        .where("registered_domain NOT IN ('', origin)")
+        .selectExpr("domain", "final_host", "registered_domain AS destination", "hops")
+    )
+    return with_group_count(checkpoint(offsite), "destination", "names_to_destination", spread_by="domain")
+
+
+def brands_in_titles(responses: DataFrame, config: Lists, suffixes: SuffixRules) -> DataFrame:
+    """Pages whose title shows the label of a watched name although they are under none of its watched domains."""
+    watched = suffixes.split(config.entries("domains"), "lower(entry)").where("label <> ''")
+    brands = aggregate(watched, ["label AS brand"], "collect_set(registered_domain) AS own_domains")
+    titles = responses.where("title <> ''").selectExpr("domain", "title", once(shown="lower(title)"))
+    shown = lookup(
+        with_distinct_substring_keys(titles, "shown", SHORT_ANCHORS),
+        with_anchor_key(brands, "brand", SHORT_ANCHORS),
+        ["key"],
+        spread_by="domain",
+        table_rows=config.size("domains"),
+    ).where("contains(shown, brand)")
+    return (
+        suffixes.split(shown, "domain")
+        .where("NOT array_contains(own_domains, registered_domain)")
+        .selectExpr("domain", "brand", "title", "contains(domain, brand) AS brand_in_name")
+    )

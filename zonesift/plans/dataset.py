@@ -1,0 +1,105 @@
+"""A folder of input tables, each stored as ``NAME.parquet``."""
+
+from datetime import datetime, timezone
+from functools import cached_property
+
+from pyspark.sql import DataFrame, SparkSession
+
+from zonesift.operators import observations
+from zonesift.operators.domain_reports import Evidence
+from zonesift.operators.found_names import found_names
+from zonesift.operators.scoring import Detector
+from zonesift.operators.suffixes import SuffixRules
+from zonesift.sources.lists import Lists, single_character_pairs
+from zonesift.sources.schemas import TABLES
+from zonesift.streaming.runner import arrivals
+
+# The named queries take registration ages at this fixed moment, so that their results can be reproduced.
+ANALYSIS_TIME = datetime(2025, 1, 5, tzinfo=timezone.utc)
+
+
+def _table(name: str) -> cached_property:
+    return cached_property(lambda dataset: dataset.spark.read.schema(TABLES[name]).parquet(dataset.path(name)))
+
+
+class Dataset:
+    """The tables of one folder and what many queries derive from them. Each is opened when it is first used."""
+
+    dns_records = _table("dns_records")
+    index_pages = _table("index_pages")
+    whois_lookups = _table("whois_lookups")
+    tls_probes = _table("tls_probes")
+    http_probes = _table("http_probes")
+    domain_verdicts = _table("domain_verdicts")
+    brand_portfolio = _table("brand_portfolio")
+    config_lists = _table("config_lists")
+    suffix_rules = _table("suffix_rules")
+    char_pairs = _table("char_pairs")
+    geo_ranges = _table("geo_ranges")
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self._folder = str(data_dir).rstrip("/")
+
+    def path(self, table: str) -> str:
+        """Where a table is stored."""
+        return f"{self._folder}/{table}.parquet"
+
+    def stream(self, table: str) -> DataFrame:
+        """The files of a table as a stream."""
+        return arrivals(self.spark, self.path(table), TABLES[table])
+
+    @cached_property
+    def records_as_stored(self) -> DataFrame:
+        """The measurements with the schema of their files, for jobs that must pass on every column unchanged."""
+        return self.spark.read.parquet(self.path("dns_records"))
+
+    @cached_property
+    def found_names(self) -> DataFrame:
+        """The distinct names in the measurements."""
+        return found_names(self.dns_records)
+
+    @cached_property
+    def config(self) -> Lists:
+        """The watch-list, the lure words and the risky suffixes."""
+        return Lists(self.config_lists)
+
+    @cached_property
+    def characters(self) -> Lists:
+        """The pairs of characters that look alike or lie side by side on a keyboard."""
+        return single_character_pairs(self.char_pairs)
+
+    @cached_property
+    def suffixes(self) -> SuffixRules:
+        """The public-suffix rules."""
+        return SuffixRules(self.suffix_rules)
+
+    @cached_property
+    def detector(self) -> Detector:
+        """The look-alike rules over this folder's lists."""
+        return Detector(self.config, self.characters, self.suffixes)
+
+    @cached_property
+    def evidence(self) -> Evidence:
+        """The tables that reports on names draw on."""
+        return Evidence(self.dns_records, self.whois_lookups, self.tls_probes, self.http_probes)
+
+    @cached_property
+    def registrations(self) -> DataFrame:
+        """The current registration of each name."""
+        return observations.current_registrations(self.whois_lookups, ANALYSIS_TIME)
+
+    @cached_property
+    def certificates(self) -> DataFrame:
+        """The current certificate of each name."""
+        return observations.current_certificates(self.tls_probes)
+
+    @cached_property
+    def responses(self) -> DataFrame:
+        """The current web response of each name."""
+        return observations.current_responses(self.http_probes)
+
+    @cached_property
+    def verdicts(self) -> DataFrame:
+        """The current verdict on each name."""
+        return observations.current_verdicts(self.domain_verdicts)

@@ -1,0 +1,46 @@
+"""The streaming jobs, each run over all files of its input tables until it has caught up."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from zonesift.plans.dataset import Dataset
+from zonesift.runtime import work_folder
+from zonesift.streaming.measurements import HourlyActivity
+from zonesift.streaming.names import AlertFeed, NameFeed
+from zonesift.streaming.registrations import LiveNewDomains, RegistrationTable
+
+
+def stream_found_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of names never seen before."""
+    feed = NameFeed(spark, work_folder(spark, "name-feed"))
+    feed.start(Dataset(spark, data_dir).stream("dns_records")).awaitTermination()
+    return feed.read()
+
+
+def stream_lookalike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The high-risk alerts raised on names as they first arrive."""
+    data = Dataset(spark, data_dir)
+    feed = AlertFeed(spark, work_folder(spark, "alert-feed"), data.detector)
+    feed.start(data.stream("dns_records")).awaitTermination()
+    return feed.read()
+
+
+def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, missing names and failures per hour and query type."""
+    hours = HourlyActivity(spark, work_folder(spark, "hourly-activity"))
+    hours.start(Dataset(spark, data_dir).stream("dns_records")).awaitTermination()
+    return hours.read()
+
+
+def stream_whois_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each name's last successful registration lookup."""
+    table = RegistrationTable(spark, work_folder(spark, "registrations"))
+    table.start(Dataset(spark, data_dir).stream("whois_lookups")).awaitTermination()
+    return table.read()
+
+
+def stream_new_domains_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookups of newly registered names, paired with probes that got a page from them within a day."""
+    data = Dataset(spark, data_dir)
+    matches = LiveNewDomains(spark, work_folder(spark, "live-new-domains"))
+    matches.start(data.stream("whois_lookups"), data.stream("http_probes")).awaitTermination()
+    return matches.read()

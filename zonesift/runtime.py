@@ -1,0 +1,97 @@
+"""What jobs need from their Spark session: settings, parallelism and a shared place for intermediate results."""
+
+import tempfile
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_DIR = "spark.checkpoint.dir"
+BROADCAST_ROWS = "spark.zonesift.broadcastRows"
+DEFAULT_BROADCAST_ROWS = 500_000
+
+SESSION_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # Estimates for a few columns of a wide, sparse table are far too low, so only measured sizes may broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.checkpoint.compress": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
+def build_session(name: str = "zonesift", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the settings the jobs run best with. The library also works in any other session."""
+    return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply SQL settings for the length of a block, then put the previous ones back."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
+    """Settings for actions on all hundred measurement columns.
+
+    Generated code for such rows can exceed the 8000 bytes up to which the JVM compiles a method.
+    """
+    return session_settings(spark, {"spark.sql.codegen.maxFields": 64})
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks to split work into: one per core, or the configured shuffle partitions if those are more."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most rows that a table may have and still be sent to every executor."""
+    return int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a single-machine session may leave it unset."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can read and write")
+        folder = tempfile.mkdtemp(prefix="zonesift-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/zonesift/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them in the shared folder, where losing an executor cannot harm them."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like :func:`checkpoint`, but as a Parquet table.
+
+    A checkpoint inherits the size estimate of its plan, and in a loop of self-joins that number grows until planning
+    stalls. A written table starts again from its real size.
+    """
+    path = work_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

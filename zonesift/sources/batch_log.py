@@ -1,0 +1,108 @@
+"""Lasting Parquet tables that take each named batch exactly once, wherever a run stops.
+
+Rows go to a new folder under ``data``; then an empty file of the same name under ``commits`` makes them count. Nothing
+is ever overwritten or deleted, so readers always find a whole table. Only one run may write to a table at a time.
+"""
+
+import uuid
+from collections.abc import Callable, Collection
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame, SparkSession
+
+from zonesift.operators.relational import empty_table
+from zonesift.sources import files
+
+
+class _Commit(NamedTuple):
+    sequence: str
+    kind: str
+    attempt: str
+    batch: str
+
+    @property
+    def name(self) -> str:
+        return "_".join(self)
+
+
+class BatchLog:
+    """A table to which batches are appended. A batch can also restate the whole table."""
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._spark, self._folder, self._schema = spark, folder, schema
+
+    def batches(self) -> list[str]:
+        """The names of the batches taken so far, oldest first."""
+        return [commit.batch for commit in self._commits()]
+
+    def append(self, batch: str, rows: DataFrame, **write_options: str) -> None:
+        """Add ``rows``, unless a batch of this name was taken before."""
+        self._commit(batch, "rows", rows, write_options)
+
+    def restate(self, batch: str, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table, unless a batch of this name was taken before."""
+        self._commit(batch, "table", rows, {})
+
+    def read(self, batches: Collection[str] | None = None) -> DataFrame:
+        """The table as it is now, or only the rows that some of its batches added."""
+        chosen = [commit for commit in self._current() if batches is None or commit.batch in batches]
+        if not chosen:
+            return empty_table(self._spark, self._schema)
+        paths = (files.glob_escaped(f"{self._folder}/data/{commit.name}") for commit in chosen)
+        return self._spark.read.schema(self._schema).parquet(*paths)
+
+    def part_count(self) -> int:
+        """How many folders the table now consists of."""
+        return len(self._current())
+
+    def unused_folders(self) -> list[str]:
+        """Folders of stopped writes and of superseded states, which a retention policy may clear between runs."""
+        used = {commit.name for commit in self._current()}
+        data = f"{self._folder}/data"
+        return [f"{data}/{name}" for name in files.names_in(self._spark, data) if name not in used]
+
+    def _commits(self) -> list[_Commit]:
+        return [_Commit(*name.split("_", 3)) for name in files.names_in(self._spark, f"{self._folder}/commits")]
+
+    def _current(self) -> list[_Commit]:
+        commits = self._commits()
+        return commits[max((place for place, commit in enumerate(commits) if commit.kind == "table"), default=0) :]
+
+    def _commit(self, batch: str, kind: str, rows: DataFrame, write_options: dict[str, str]) -> None:
+        taken = self.batches()
+        if batch in taken:
+            return
+        commit = _Commit(f"{len(taken):010}", kind, uuid.uuid4().hex, batch)
+        rows.write.options(**write_options).parquet(f"{self._folder}/data/{commit.name}")
+        files.create_marker(self._spark, f"{self._folder}/commits/{commit.name}")
+
+
+class UpsertTable:
+    """A table with one row per key. ``merge`` reduces old and new rows to that, and must not depend on their order.
+
+    By default each batch is merged into the stored table at once. With ``rewrite_every`` above 1, the batches in
+    between are stored as they come and merged when read, which suits frequent small batches into a large table.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        rewrite_every: int = 1,
+    ):
+        self.log = BatchLog(spark, folder, schema)
+        self._merge, self._rewrite_every = merge, rewrite_every
+
+    def upsert(self, batch: str, rows: DataFrame) -> None:
+        """Insert the new keys of ``rows`` and update the known ones, unless this batch was taken before."""
+        if 0 < self.log.part_count() < self._rewrite_every:
+            self.log.append(batch, self._merge(rows))
+        else:
+            self.log.restate(batch, self._merge(rows.unionByName(self.log.read())))
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        rows = self.log.read()
+        return self._merge(rows) if self.log.part_count() > 1 else rows

@@ -1,0 +1,202 @@
+"""A store with one folder per measurement file, holding numbered chunks and a manifest for each format.
+
+    ROOT/zone-1-gz-<hash of the URL>/1.parquet, 2.parquet, ..., manifest.json
+                                     1.csv, 2.csv, ..., manifest-csv.json
+
+A file counts as stored once its manifest exists, and manifests are written last. A run that stops earlier leaves
+chunks without a manifest, which the next run writes anew under the same names.
+"""
+
+import json
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial
+from itertools import chain, groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv, parquet
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from zonesift.functions.sql import literal, string_array
+from zonesift.functions.times import time_text
+from zonesift.functions.urls import storage_name
+from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, MeasuredFiles
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread, union_all
+from zonesift.runtime import checkpoint, parallelism, session_settings, wide_rows
+from zonesift.sources import files, task_files
+
+MANIFEST_NAMES = {"parquet": "manifest.json", "csv": "manifest-csv.json"}
+MANIFEST_SCHEMA = (
+    "source_url string, original_file string, format string, total_rows bigint, chunk_count bigint, "
+    "chunk_paths array<string>, created_at string, chunksize bigint, run_id string"
+)
+# RFC 4180 with a header. Texts are always quoted, which tells an empty text from a null.
+CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+
+_CHUNK = pa.schema(
+    {"file_url": pa.utf8(), "folder": pa.utf8(), "format": pa.utf8(), "chunk_no": pa.int64(), "row_count": pa.int64()}
+)
+_CHUNK_SCHEMA = "file_url string, folder string, format string, chunk_no bigint, row_count bigint"
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How files are to be stored: in which of ``parquet`` and ``csv``, and how many rows to a chunk."""
+
+    formats: Sequence[str] = ("parquet",)
+    chunk_size: int = DEFAULT_CHUNK_SIZE
+
+    def __post_init__(self):
+        if not self.formats or not set(self.formats) <= set(MANIFEST_NAMES):
+            raise ValueError(f"formats must be some of {list(MANIFEST_NAMES)}, not {self.formats!r}")
+        if self.chunk_size < 1:
+            raise ValueError(f"A chunk must hold at least one row, not {self.chunk_size}")
+
+
+class ChunkStore:
+    """The store at ``root``. Only one run may write to it at a time."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = files.qualified(spark, root)
+        self._token = uuid.uuid4().hex
+
+    def add(
+        self,
+        records: DataFrame,
+        layout: Layout = Layout(),
+        *,
+        wanted: DataFrame | None = None,
+        origin: str = "source_url",
+        run_id: str | None = None,
+    ) -> None:
+        """Store the files of ``records`` that have no manifest yet; with ``wanted``, only those of its ``file_url``."""
+        chunks = self.write_chunks(records, layout, wanted)
+        if chunks is not None:
+            self.write_manifests(chunks, layout, origin=origin, run_id=run_id)
+
+    def pending(self, offered: DataFrame, formats: Sequence[str]) -> DataFrame:
+        """Each ``file_url`` of ``offered`` that lacks a manifest, with the ``formats`` that it lacks."""
+        done = aggregate(self.manifests(), ["file_url"], "collect_set(format) AS done")
+        lacking = f"array_except({string_array(formats)}, coalesce(done, array())) AS formats"
+        known = merge_join(offered.selectExpr("file_url").distinct(), done, on=["file_url"])
+        return known.selectExpr("file_url", lacking).where("size(formats) > 0")
+
+    def write_chunks(self, records: DataFrame, layout: Layout, wanted: DataFrame | None = None) -> DataFrame | None:
+        """First half of :meth:`add`. Returns a row per chunk written, or ``None`` if no file was pending.
+
+        The rows are shuffled once, by chunk, so a large file is written by many tasks.
+        """
+        pending, pending_count = counted(self.pending(records if wanted is None else wanted, layout.formats))
+        if not pending_count:
+            return None
+        measured = MeasuredFiles.of(records, pending, pending_count)
+        placed = measured.with_chunk_no(
+            layout.chunk_size, f"{storage_name('file_url')} AS _folder", "array_join(formats, ' ') AS _formats"
+        )
+        in_order = measured.gathered(placed, ["_folder", "chunk_no"])
+        with wide_rows(self.spark):
+            return checkpoint(in_order.mapInArrow(partial(_write_chunks, self.root, self._token), _CHUNK_SCHEMA))
+
+    def write_manifests(
+        self, chunks: DataFrame, layout: Layout, *, origin: str = "source_url", run_id: str | None = None
+    ) -> None:
+        """Second half of :meth:`add`. ``origin`` names the field for the URL: ``source_url`` or ``original_file``."""
+        path = f"concat({literal(self.root)}, '/', folder, '/', string(number), '.', format)"
+        manifests = aggregate(
+            chunks,
+            ["folder", f"file_url AS {origin}", "format"],
+            "sum(row_count) AS total_rows",
+            "count(*) AS chunk_count",
+        ).selectExpr(
+            "*",
+            f"transform(sequence(1, chunk_count), number -> {path}) AS chunk_paths",
+            f"{time_text(None)} AS created_at",
+            f"{layout.chunk_size}L AS chunksize",
+            f"{literal(run_id or self._token)} AS run_id",
+        )
+        written = spread(manifests, "folder").mapInArrow(partial(_write_manifests, self.root, self._token), "folder string")
+        written.write.format("noop").mode("append").save()
+
+    def manifests(self) -> DataFrame:
+        """All manifests, with the URL or path of the file that each describes as ``file_url``."""
+        found = self._load("json", "manifest*.json", MANIFEST_SCHEMA, multiLine="true", mode="FAILFAST")
+        return found.selectExpr("coalesce(source_url, original_file) AS file_url", "*")
+
+    def read(self, schema: StructType | str, *formats: str) -> DataFrame:
+        """The rows of all completely stored files, with ``format``, ``chunk_no`` and their manifest's two counts."""
+        manifests, manifest_count = counted(self.manifests().selectExpr("file_url", "format", "total_rows", "chunk_count"))
+        rows = union_all(self.read_folders(schema, file_format) for file_format in formats)
+        described = lookup(rows, manifests, ["file_url", "format"], spread_by="row_no", table_rows=manifest_count)
+        return described.where("chunk_no <= chunk_count")
+
+    def read_folders(self, schema: StructType | str, file_format: str) -> DataFrame:
+        """The rows of every chunk in the store's folders, whether a manifest covers it or not."""
+        rows = self._load(file_format, f"*.{file_format}", schema, **(CSV_OPTIONS if file_format == "csv" else {}))
+        chunk_no = "bigint(substring_index(_metadata.file_name, '.', 1)) AS chunk_no"
+        return rows.selectExpr("*", f"{literal(file_format)} AS format", chunk_no)
+
+    def _load(self, file_format: str, pattern: str, schema: StructType | str, **options: str) -> DataFrame:
+        paths = [files.glob_escaped(self.root)] if files.exists(self.spark, self.root) else []
+        # Left alone, Spark would start one listing task for every folder.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(self.spark)}
+        with session_settings(self.spark, listing):
+            return self.spark.read.load(
+                paths, file_format, schema, recursiveFileLookup="true", pathGlobFilter=pattern, **options
+            )
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches wherever a new chunk begins."""
+    for batch in batches:
+        changes = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("_folder", "chunk_no"))
+        starts = np.flatnonzero(pc.or_(*changes).to_numpy(zero_copy_only=False)) + 1
+        for start, stop in pairwise([0, *starts, batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
+def _measured_columns(run: pa.RecordBatch, file_format: str) -> pa.RecordBatch:
+    """The columns to store. CSV has no nested types, so there such values become JSON texts."""
+    rows = run.drop_columns(["_folder", "_formats", "chunk_no"])
+    for place, field in enumerate(rows.schema if file_format == "csv" else ()):
+        if pa.types.is_nested(field.type):
+            texts = [None if value is None else json.dumps(value, default=str) for value in rows[place].to_pylist()]
+            rows = rows.set_column(place, field.name, pa.array(texts, pa.utf8()))
+    return rows
+
+
+def _write_chunks(root: str, token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = task_files.locate(root)
+    open_writer = {"parquet": partial(parquet.ParquetWriter, store_schema=False), "csv": csv.CSVWriter}
+    chunks = groupby(_runs(batches), lambda run: (run["_folder"][0].as_py(), run["chunk_no"][0].as_py()))
+    for (folder, chunk_no), runs in chunks:
+        first = next(runs)
+        chunk = {"file_url": first["file_url"][0].as_py(), "folder": folder, "chunk_no": chunk_no, "row_count": 0}
+        with ExitStack() as stack:
+            writers = {}
+            for file_format in first["_formats"][0].as_py().split():
+                path = f"{base}/{folder}/{chunk_no}.{file_format}"
+                stream = stack.enter_context(task_files.atomic_output(file_system, path, token))
+                schema = _measured_columns(first[:0], file_format).schema
+                writers[file_format] = stack.enter_context(open_writer[file_format](stream, schema))
+            for run in chain([first], runs):
+                chunk["row_count"] += run.num_rows
+                for file_format, writer in writers.items():
+                    writer.write_batch(_measured_columns(run, file_format))
+        yield pa.RecordBatch.from_pylist([{**chunk, "format": file_format} for file_format in writers], _CHUNK)
+
+
+def _write_manifests(root: str, token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    file_system, base = task_files.locate(root)
+    for batch in batches:
+        for manifest in batch.to_pylist():
+            folder = f"{base}/{manifest.pop('folder')}"
+            with task_files.atomic_output(file_system, f"{folder}/{MANIFEST_NAMES[manifest['format']]}", token) as stream:
+                stream.write(json.dumps(manifest, indent=2).encode())
+            task_files.discard_drafts(file_system, folder, token)
+        yield batch.select(["folder"])

@@ -1,0 +1,42 @@
+"""File access from inside tasks, for files that need names of their own, which Spark's writers cannot give."""
+
+import posixpath
+import re
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow import fs
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow's file system and path for a path as qualified by Hadoop: a shared mount, HDFS or an object store."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@="))
+
+
+@contextmanager
+def atomic_output(file_system: fs.FileSystem, path: str, run_token: str) -> Iterator[pa.NativeFile]:
+    """A stream to a hidden draft that becomes ``path`` only when complete, so that any task can safely run twice."""
+    folder = posixpath.dirname(path)
+    file_system.create_dir(folder)
+    draft = f"{folder}/.draft-{run_token}-{uuid.uuid4().hex}"
+    try:
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        file_system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
+
+
+def discard_drafts(file_system: fs.FileSystem, folder: str, run_token: str) -> None:
+    """Remove the drafts that lost executors left during this run. Nothing of any other run is touched."""
+    for entry in file_system.get_file_info(fs.FileSelector(folder)):
+        if entry.base_name.startswith(f".draft-{run_token}-"):
+            with suppress(FileNotFoundError):
+                file_system.delete_file(entry.path)

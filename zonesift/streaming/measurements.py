@@ -1,0 +1,93 @@
+"""Storing and monitoring a stream of measurements."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from zonesift.functions.times import utc_hour
+from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, MeasuredFiles
+from zonesift.operators.dns_facts import NO_ERROR, NO_SUCH_NAME
+from zonesift.operators.relational import aggregate, merge_join
+from zonesift.runtime import wide_rows
+from zonesift.sources import schemas
+from zonesift.sources.batch_log import BatchLog, UpsertTable
+from zonesift.streaming import runner
+
+
+class ContinuousIngest:
+    """A Parquet store that takes each ``(file_url, row_no)`` once, and a manifest table with a row per file.
+
+    Remembering every row in stream state would make the state as large as the store. Instead the manifest notes which
+    batches hold rows of each file, and a batch is checked against just those; for new files that is none.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str = schemas.DNS_RECORDS, chunk_size: int = DEFAULT_CHUNK_SIZE
+    ):
+        self._spark, self._folder, self._chunk_size = spark, folder, chunk_size
+        self.rows = BatchLog(spark, f"{folder}/rows", schema)
+        self.manifest = UpsertTable(
+            spark,
+            f"{folder}/manifest",
+            "file_url string, total_rows bigint, batches array<string>",
+            lambda rows: aggregate(
+                rows, ["file_url"], "sum(total_rows) AS total_rows", "sort_array(flatten(collect_list(batches))) AS batches"
+            ),
+            runner.BATCHES_PER_REWRITE,
+        )
+
+    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Store a stream of records."""
+        return runner.start(self._spark, records.writeStream.foreachBatch(self.store_batch), self._folder, every)
+
+    def store_batch(self, records: DataFrame, batch_id: int) -> None:
+        """Store the unseen rows of a batch, then count them in the manifest. A repeat does only what is left to do."""
+        batch = str(batch_id)
+        if batch not in self.rows.batches():
+            with wide_rows(records.sparkSession):
+                self.rows.append(batch, self._unseen(records), maxRecordsPerFile=str(self._chunk_size))
+        counts = aggregate(self.rows.read([batch]), ["file_url"], "count(*) AS total_rows", f"array('{batch}') AS batches")
+        self.manifest.upsert(batch, counts)
+
+    def _unseen(self, records: DataFrame) -> DataFrame:
+        measured = MeasuredFiles.of(records)
+        known = merge_join(self.manifest.read(), measured.files, on=["file_url"], how="left_semi")
+        earlier = known.selectExpr("explode(batches) AS batch").selectExpr("collect_set(batch)").first()[0]
+        return measured.without_copies(stored=self.rows.read(earlier) if earlier else None)
+
+
+class HourlyActivity:
+    """A stored table of how many records, missing names and failures each hour of event time had, per query type.
+
+    The table itself is the state: each batch's counts are added to it once, so a row corrects its hour however late.
+    """
+
+    _KEY = ("hour_start", "query_type")
+    _COUNTS = {
+        "record_count": "true",
+        "no_such_name": f"status_code <=> {NO_SUCH_NAME}",
+        "failed": f"status_code IS NULL OR status_code NOT IN ({NO_ERROR}, {NO_SUCH_NAME})",
+    }
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._table = UpsertTable(
+            spark,
+            f"{folder}/hours",
+            "hour_start timestamp, query_type string, record_count bigint, no_such_name bigint, failed bigint",
+            lambda rows: aggregate(rows, self._KEY, *(f"sum({name}) AS {name}" for name in self._COUNTS)),
+            runner.BATCHES_PER_REWRITE,
+        )
+
+    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Count a stream of records."""
+        counted = records.where("timestamp_ms IS NOT NULL AND query_type IS NOT NULL").selectExpr(
+            f"{utc_hour('timestamp_ms')} AS hour_start",
+            "query_type",
+            *(f"bigint({condition}) AS {name}" for name, condition in self._COUNTS.items()),
+        )
+        writer = counted.writeStream.foreachBatch(lambda rows, batch_id: self._table.upsert(str(batch_id), rows))
+        return runner.start(self._spark, writer, self._folder, every)
+
+    def read(self) -> DataFrame:
+        """The figures so far."""
+        return self._table.read()

@@ -1,0 +1,64 @@
+"""Streams of names that were never seen before, and of the alerts that they raise."""
+
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from zonesift.operators.found_names import name_occurrences
+from zonesift.operators.scoring import PAIR_SCHEMA, Detector
+from zonesift.runtime import checkpoint
+from zonesift.sources.batch_log import BatchLog
+from zonesift.streaming import runner
+
+
+def _unique_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield pa.RecordBatch.from_pydict({"domain": batch["domain"].unique()})
+
+
+def first_sightings(records: DataFrame) -> DataFrame:
+    """Each found name of a stream of records, the first time it occurs.
+
+    There is no watermark, since a name must not count as new however late it recurs. Streaming deduplication has no
+    step before its shuffle, so repeats are thinned out first; else a much-queried name would flood one task.
+    """
+    return name_occurrences(records).mapInArrow(_unique_per_batch, "domain string").dropDuplicates(["domain"])
+
+
+class NameFeed:
+    """A stored feed to which each name is appended exactly once."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+
+    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Feed the new names of a stream of records."""
+        writer = first_sightings(records).writeStream.format("parquet").option("path", f"{self._folder}/names")
+        return runner.start(self._spark, writer, self._folder, every, runner.LARGE_STATE)
+
+    def read(self) -> DataFrame:
+        """All names emitted so far."""
+        return self._spark.read.schema("domain string").parquet(f"{self._folder}/names")
+
+
+class AlertFeed:
+    """A stored table to which each high-risk pair is appended exactly once, when its suspect first appears."""
+
+    def __init__(self, spark: SparkSession, folder: str, detector: Detector):
+        self._spark, self._folder, self._detector = spark, folder, detector
+        self._alerts = BatchLog(spark, f"{folder}/alerts", PAIR_SCHEMA)
+
+    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Score the new names of a stream of records."""
+        writer = first_sightings(records).writeStream.foreachBatch(self._score)
+        return runner.start(self._spark, writer, self._folder, every, runner.LARGE_STATE)
+
+    def read(self) -> DataFrame:
+        """All alerts raised so far."""
+        return self._alerts.read()
+
+    def _score(self, names: DataFrame, batch_id: int) -> None:
+        # The checkpoint runs the deduplication exactly once, which a replayed batch needs too for its state.
+        self._alerts.append(str(batch_id), self._detector.high_risk_pairs(checkpoint(names)))

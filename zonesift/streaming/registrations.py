@@ -1,0 +1,103 @@
+"""Following registrations as their lookups arrive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
+
+from zonesift.functions.sql import floor_div
+from zonesift.functions.times import MICROS_PER_DAY, whole_days
+from zonesift.operators.found_names import by_domain
+from zonesift.operators.observations import CREATED_AT, NEW_DOMAIN_DAYS
+from zonesift.operators.relational import aggregate, lookup, merge_join, union_all
+from zonesift.runtime import checkpoint
+from zonesift.sources.batch_log import BatchLog, UpsertTable
+from zonesift.streaming import runner
+
+
+class RegistrationTable:
+    """A stored table of each name's latest successful lookup."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        schema = "domain string, lookup_id bigint, observed_at timestamp, registrar string, created_at timestamp"
+        self._table = UpsertTable(spark, f"{folder}/names", schema, self._latest, runner.BATCHES_PER_REWRITE)
+
+    def start(self, lookups: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Apply a stream of lookups."""
+        good = lookups.where("error_text IS NULL")
+        rows = by_domain(good, "domain_name", "lookup_id", "observed_at", "registrar", f"{CREATED_AT} AS created_at")
+        writer = rows.writeStream.foreachBatch(lambda batch, batch_id: self._table.upsert(str(batch_id), batch))
+        return runner.start(self._spark, writer, self._folder, every)
+
+    def read(self) -> DataFrame:
+        """The current row of every name."""
+        return self._table.read()
+
+    @staticmethod
+    def _latest(rows: DataFrame) -> DataFrame:
+        newest = "max_by(struct(lookup_id, observed_at, registrar, created_at), struct(observed_at, lookup_id))"
+        return aggregate(rows, ["domain"], f"{newest} AS newest").selectExpr("domain", "newest.*")
+
+
+class LiveNewDomains:
+    """Matches lookups of newly registered names with probes that got a page from them within 24 hours.
+
+    Either side may arrive arbitrarily late, so nothing could ever leave the state of a stream-stream join. The
+    qualifying events are kept in Parquet instead, and each batch is joined with just the days around its own.
+    """
+
+    _EVENT = "domain string, observed_us bigint, day bigint, lookup_id bigint, age_days int, probe_id bigint, protocol string"
+    _MATCH = "lookup_id bigint, probe_id bigint, domain string, age_days int, protocol string"
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder = spark, folder
+        self._events = BatchLog(spark, f"{folder}/events", f"{self._EVENT}, event string")
+        self._matches = BatchLog(spark, f"{folder}/matches", self._MATCH)
+
+    def start(self, lookups: DataFrame, probes: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Match a stream of registration lookups with a stream of web probes."""
+        when = ("unix_micros(observed_at) AS observed_us", f"{floor_div('unix_micros(observed_at)', MICROS_PER_DAY)} AS day")
+        young = by_domain(
+            lookups.where("error_text IS NULL"),
+            "domain_name",
+            *when,
+            "lookup_id",
+            f"{whole_days(CREATED_AT, 'observed_at')} AS age_days",
+            "concat('lookup ', string(lookup_id)) AS event",
+        ).where(f"age_days < {NEW_DOMAIN_DAYS}")
+        serving = by_domain(
+            probes.where("error_text IS NULL AND status_code = 200"),
+            "domain_name",
+            *when,
+            "probe_id",
+            "protocol",
+            "concat('probe ', string(probe_id)) AS event",
+        )
+        writer = young.unionByName(serving, allowMissingColumns=True).writeStream.foreachBatch(self._match_batch)
+        return runner.start(self._spark, writer, self._folder, every)
+
+    def read(self) -> DataFrame:
+        """All matches so far."""
+        return self._matches.read()
+
+    def _match_batch(self, events: DataFrame, batch_id: int) -> None:
+        batch, events = str(batch_id), checkpoint(events.distinct())
+        first_day, last_day = events.selectExpr("min(day)", "max(day)").first()
+        if first_day is None:
+            return
+        earlier = self._events.read(set(self._events.batches()) - {batch})
+        old = earlier.where(f"day BETWEEN {first_day - 1} AND {last_day + 1}")
+        self._events.append(batch, merge_join(events, old, on=["event"], how="left_anti"))
+        new = self._events.read([batch])
+        self._matches.append(batch, union_all([_within_a_day(new, union_all([old, new])), _within_a_day(old, new)]))
+
+
+def _within_a_day(with_lookups: DataFrame, with_probes: DataFrame) -> DataFrame:
+    lookups = with_lookups.where("lookup_id IS NOT NULL").selectExpr(
+        "domain", "lookup_id", "age_days", "observed_us AS looked_up_us", "explode(sequence(day - 1, day + 1)) AS day"
+    )
+    probes = with_probes.where("probe_id IS NOT NULL").selectExpr("domain", "day", "probe_id", "protocol", "observed_us")
+    return (
+        lookup(probes, lookups, ["domain", "day"], spread_by="probe_id")
+        .where(f"abs(observed_us - looked_up_us) <= {MICROS_PER_DAY}")
+        .selectExpr("lookup_id", "probe_id", "domain", "age_days", "protocol")
+    )

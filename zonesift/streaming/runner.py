@@ -1,0 +1,44 @@
+"""Opening file streams and starting streaming queries."""
+
+import posixpath
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+
+from zonesift.runtime import parallelism, session_settings
+from zonesift.sources import files
+
+# Streams upsert small batches into large tables, so a table is rewritten only after this many of them.
+BATCHES_PER_REWRITE = 16
+
+# For state with a key per name: it is kept on local disk, and only its changes go to the checkpoint.
+LARGE_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+def arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+    """The Parquet files that appear in the folder ``path``, or the single file ``path``, as a stream."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if not files.is_file(spark, path):
+        return reader.parquet(path)
+    # The file source takes only folders and patterns, so a single file is named by a pattern.
+    folder, name = posixpath.split(files.glob_escaped(path))
+    return reader.parquet(posixpath.join(folder, f"{{{name}}}"))
+
+
+def start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None, settings: dict[str, str] | None = None
+) -> StreamingQuery:
+    """Start a query that keeps its progress in ``folder``.
+
+    With ``every``, such as ``"5 minutes"``, it runs until stopped. Without, it handles what has arrived and ends.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    with session_settings(spark, {"spark.sql.shuffle.partitions": parallelism(spark), **(settings or {})}):
+        return writer.option("checkpointLocation", f"{folder}/progress").trigger(**trigger).start()
