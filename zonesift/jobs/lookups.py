@@ -1,0 +1,122 @@
+"""Collecting fresh observations about a table of names."""
+
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, fields
+from datetime import datetime, timezone
+from functools import partial
+from http.client import HTTPException
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from zonesift.operators.address_reports import LOCATION_COLUMNS
+from zonesift.operators.found_names import by_domain
+from zonesift.operators.relational import lookup, merge_join, spread, union_all
+from zonesift.operators.suffixes import SuffixRules
+from zonesift.runtime import checkpoint
+from zonesift.sources.network import Network
+from zonesift.sources.schemas import TABLES
+
+# Lookups mostly wait, so each task keeps several going at a time.
+LOOKUPS_PER_TASK = 16
+
+_LOG_COLUMNS = ("domain_name", "observed_at", "error_text")
+
+
+@dataclass(frozen=True)
+class Observations:
+    """One table per source. A failure is a row with ``error_text`` in that source's table and affects no other."""
+
+    dns_answers: DataFrame
+    whois_lookups: DataFrame
+    tls_probes: DataFrame
+    http_probes: DataFrame
+    locations: DataFrame
+
+    def append_to(self, folder: str) -> None:
+        """Add the rows to the tables ``NAME.parquet`` in a folder, where reports find the three observation logs."""
+        for source in fields(self):
+            getattr(self, source.name).write.parquet(f"{folder}/{source.name}.parquet", mode="append")
+
+    def outcomes(self) -> DataFrame:
+        """Each ``domain`` and ``source`` with what was asked there, and the ``error_text`` if it failed."""
+        asked = {"http_probes": "concat(protocol, '://', domain_name)", "locations": "ip"}
+        return union_all(
+            getattr(self, source.name).selectExpr(
+                "domain_name AS domain",
+                f"'{source.name}' AS source",
+                f"{asked.get(source.name, 'domain_name')} AS asked",
+                "error_text",
+            )
+            for source in fields(self)
+        )
+
+
+def look_up(names: DataFrame, suffixes: SuffixRules, network: Network = Network()) -> Observations:
+    """Observe the names in the ``domain`` column of any table.
+
+    Each question is put once: a registration per registered domain, a location per address, and http only where
+    https failed. The answers are checkpointed, so using them again asks nothing again.
+    """
+    names = checkpoint(by_domain(names, "domain").distinct().toDF("domain_name"))
+
+    answers = _ask(names, lambda name: {"ips": network.addresses(name)}, StructType.fromDDL("ips array<string>"))
+    certificates = _ask(names, network.certificate, _answer_columns("tls_probes"))
+
+    owners = suffixes.split(names, "domain_name").selectExpr(
+        "domain_name", "if(registered_domain = '', domain_name, registered_domain) AS registration"
+    )
+    records = _ask(owners.selectExpr("registration").distinct(), network.registration, _answer_columns("whois_lookups"))
+
+    def pages(wanted: DataFrame, protocol: str) -> DataFrame:
+        found = _ask(wanted, lambda name: network.page(f"{protocol}://{name}/"), _answer_columns("http_probes"))
+        return found.selectExpr("* EXCEPT (protocol)", f"'{protocol}' AS protocol")
+
+    secure = pages(names, "https")
+    plain = pages(merge_join(names, secure.where("error_text IS NULL"), on=["domain_name"], how="left_anti"), "http")
+
+    hosted = answers.selectExpr("domain_name", "explode(ips) AS ip")
+    place_columns = StructType([field for field in _answer_columns("geo_ranges") if field.name in LOCATION_COLUMNS])
+    places = _ask(hosted.selectExpr("ip").distinct(), network.location, place_columns)
+
+    return Observations(
+        dns_answers=answers,
+        whois_lookups=_as_log(lookup(owners, records, ["registration"], spread_by="domain_name"), "whois_lookups"),
+        tls_probes=_as_log(certificates, "tls_probes"),
+        http_probes=_as_log(union_all([secure, plain]), "http_probes"),
+        locations=lookup(hosted, places, ["ip"], spread_by="domain_name"),
+    )
+
+
+def _answer_columns(table: str) -> StructType:
+    return StructType([field for field in StructType.fromDDL(TABLES[table])[1:] if field.name not in _LOG_COLUMNS])
+
+
+def _as_log(rows: DataFrame, table: str) -> DataFrame:
+    id_column, *columns = StructType.fromDDL(TABLES[table]).names
+    return rows.selectExpr(f"xxhash64(domain_name, observed_at) AS {id_column}", *columns)
+
+
+def _ask(subjects: DataFrame, question: Callable[[str], dict], answer: StructType) -> DataFrame:
+    """A one-column table with the columns ``answer`` that ``question`` gives for each value, or its ``error_text``."""
+    schema = StructType(subjects.schema.fields + answer.fields).add("observed_at", "timestamp").add("error_text", "string")
+    asked = spread(subjects, *subjects.columns).mapInArrow(partial(_answers, question, to_arrow_schema(schema)), schema)
+    return checkpoint(asked)
+
+
+def _answers(
+    question: Callable[[str], dict], schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def observe(subject: str) -> pa.RecordBatch:
+        row = {schema.names[0]: subject, "observed_at": datetime.now(timezone.utc)}
+        try:
+            return pa.RecordBatch.from_pylist([row | question(subject)], schema)
+        except (OSError, HTTPException, ValueError, LookupError, pa.ArrowException) as error:
+            return pa.RecordBatch.from_pylist([row | {"error_text": str(error) or type(error).__name__}], schema)
+
+    with ThreadPoolExecutor(LOOKUPS_PER_TASK) as pool:
+        for batch in batches:
+            yield from pool.map(observe, batch[0].to_pylist())

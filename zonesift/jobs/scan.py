@@ -112,7 +112,7 @@ def write_dossiers(
     names: DataFrame, evidence: Evidence, suffixes: SuffixRules, folder: str, now: datetime | None = None
 ) -> DataFrame:
     """Write one JSON document per line for each name in the ``domain`` column of any table; return them as read back."""
-    wanted = by_domain(names.selectExpr("domain AS spelled"), "spelled").distinct()
+    wanted = by_domain(names, "domain").distinct()
     documents = dossiers(wanted, evidence, suffixes, now).selectExpr("dossier.*")
     documents.write.json(folder, ignoreNullFields=False)
     return names.sparkSession.read.schema(documents.schema).json(folder)

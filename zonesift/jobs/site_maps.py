@@ -1,11 +1,71 @@
-"""Crawling archives and saving their URL trees."""
+"""Storing an archive's listing pages, and saving the URL trees of stored ones."""
 
-from pyspark.sql import DataFrame
+import time
+from collections.abc import Callable, Iterator
+from functools import partial
+from http.client import HTTPException
+from typing import BinaryIO
+from urllib.error import HTTPError
 
-from zonesift.functions.urls import storage_name
-from zonesift.operators.crawl import START_PAGE, nested_json_lines, site_tree, start_pages
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+
+from zonesift.functions.sql import literal
+from zonesift.functions.urls import file_name, storage_name
+from zonesift.jobs.download import WebAccess
+from zonesift.operators.crawl import START_PAGE, explore, nested_json_lines, page_edges, site_tree, start_pages
+from zonesift.operators.relational import union_all
 from zonesift.runtime import checkpoint
 
+_PAGE = pa.schema({"url": pa.utf8(), "status_code": pa.int32(), "html": pa.utf8()})
+
+
+def snapshot_listing(
+    spark: SparkSession,
+    start_url: str,
+    path: str,
+    *,
+    max_depth: int | None = None,
+    open_url: Callable[[str], BinaryIO] = WebAccess(),
+    connections: int = 10,
+    delay: float = 0,
+) -> None:
+    """Fetch the listing pages under ``start_url`` level by level, and write them as a table of pages.
+
+    Links to files, that is to names with a dot, are not followed. A page that fails is stored with its status, or
+    with nulls if there was no answer. Each of the ``connections`` waits ``delay`` seconds between pages.
+    """
+    levels = []
+
+    def edges_from(parents: DataFrame) -> DataFrame:
+        urls = parents.selectExpr("url").repartition(connections, "url")
+        fetched = urls.mapInArrow(partial(_fetch_pages, open_url, delay), "url string, status_code int, html string")
+        levels.append(checkpoint(fetched.selectExpr("url", "current_timestamp() AS fetched_at", "status_code", "html")))
+        below = literal(start_url.rstrip("/") + "/")
+        return page_edges(levels[-1]).where(
+            f"startswith(child_url, {below}) AND NOT contains({file_name('child_url')}, '.')"
+        )
+
+    explore(spark.sql(f"SELECT {literal(start_url)} AS start_url"), edges_from, max_depth and max_depth + 1)
+    union_all(levels).write.parquet(path)
+
+
+def _fetch_pages(
+    open_url: Callable[[str], BinaryIO], delay: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def fetch(url: str) -> dict:
+        time.sleep(delay)
+        try:
+            with open_url(url) as response:
+                return {"url": url, "status_code": response.status, "html": response.read().decode(errors="replace")}
+        except HTTPError as refusal:
+            return {"url": url, "status_code": refusal.code}
+        except (OSError, HTTPException, ValueError):
+            return {"url": url}
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist(list(map(fetch, batch["url"].to_pylist())), _PAGE)
+
 
 def save_site_trees(pages: DataFrame, folder: str, start: str = START_PAGE, max_depth: int | None = None) -> DataFrame:
     """Crawl from each page whose URL is or ends in ``start``, and return the links of all visited pages.

@@ -20,15 +20,18 @@ def start_pages(pages: DataFrame, start: str = START_PAGE) -> DataFrame:
     return pages.where(f"endswith(url, {literal(start)})").selectExpr("url AS start_url")
 
 
-def _edges(pages: DataFrame) -> DataFrame:
+def page_edges(pages: DataFrame) -> DataFrame:
     """Each page's distinct links as ``(url, child_url)``, with the ``position`` at which each first appears."""
     return aggregate(entry_links(spread(pages, "url")), ["url", "link_url AS child_url"], "min(position) AS position")
 
 
-def _explore(
+def explore(
     starts: DataFrame, edges_from: Callable[[DataFrame], DataFrame], max_depth: int | None
 ) -> tuple[DataFrame, int]:
-    """``(start_url, url, depth)`` of all that lies within ``max_depth``, and the number of those rows."""
+    """``(start_url, url, depth)`` of all that lies within ``max_depth``, and the number of those rows.
+
+    ``edges_from`` is given each level in turn and returns at least the :func:`page_edges` of its URLs.
+    """
     frontier, frontier_count = counted(starts.selectExpr("start_url", "start_url AS url", "1 AS depth"))
     visited, visited_count, depth = frontier, frontier_count, 1
     while frontier_count and depth != max_depth:
@@ -45,8 +48,8 @@ def _explore(
 
 def reachable(pages: DataFrame, starts: DataFrame) -> DataFrame:
     """Every URL that links lead to from each start: its shortest ``depth``, its page's status and its children."""
-    edges = checkpoint(_edges(pages).drop("position"))
-    visited, _ = _explore(starts, lambda parents: edges, None)
+    edges = checkpoint(page_edges(pages).drop("position"))
+    visited, _ = explore(starts, lambda parents: edges, None)
     stored = pages.selectExpr("url", "true AS is_stored", "status_code")
     return merge_join(visited, stored, aggregate(edges, ["url"], "count(*) AS child_count"), on=["url"]).selectExpr(
         *visited.columns,
@@ -65,9 +68,9 @@ def site_tree(pages: DataFrame, starts: DataFrame, max_depth: int | None = None)
         raise ValueError(f"max_depth must be at least 1, not {max_depth}")
 
     def edges_from(parents: DataFrame) -> DataFrame:
-        return _edges(pages.join(parents, "url", "left_semi"))
+        return page_edges(pages.join(parents, "url", "left_semi"))
 
-    visited, visited_count = _explore(starts, edges_from, max_depth)
+    visited, visited_count = explore(starts, edges_from, max_depth)
     parents = sized(visited, visited_count)
     links = checkpoint(
         edges_from(parents)

@@ -46,7 +46,7 @@ def by_domain(rows: DataFrame, name: str, *keep: str) -> DataFrame:
 
 def canonical_names(records: DataFrame) -> DataFrame:
     """The distinct canonical forms of all names in the records."""
-    return by_domain(name_occurrences(records, strip_dots=()).toDF("spelled"), "spelled").distinct()
+    return by_domain(name_occurrences(records, strip_dots=()), "domain").distinct()
 
 
 def with_label_parts(names: DataFrame) -> DataFrame:

@@ -4,6 +4,11 @@ HTML is taken apart with regular expressions here, which is enough for listings
 no nested tables and only the most common entities.
 """
 
+
+def _decoded(text: str) -> str:
+    return f"replace(regexp_replace({text}, '&#(61|x3D);', '=', 'g'), '&amp;', '&')"
+
+
 _TABLES = r"""
 SELECT url, status_code, regexp_extract(url, '^.*?://[^/]*') AS root, regexp_extract(
     regexp_replace(html, '(?s)<!--.*?-->', '', 'g'), '(?is)<table[^>]* id="index_table".*?</table>') AS listing
@@ -11,13 +16,12 @@ FROM index_pages
 """
 _ANCHOR = """'(?is)<a (?:"[^"]*"|[^>"])*>.*?</a>'"""
 _HAS_HREF = "regexp_matches(anchor, '(?i) href=')"
-_HREF = """replace(replace(regexp_extract(anchor, '(?i) href=["'']([^"'']*)', 1), '&#x3D;', '='), '&amp;', '&')"""
+_HREF = _decoded("""regexp_extract(anchor, '(?i) href=["'']([^"'']*)', 1)""")
+_TEXT = _decoded(r"""regexp_replace(anchor, '\s*<(?:"[^"]*"|[^>"])*>\s*', '', 'g')""")
 
 TABLE_LINKS = rf"""
 SELECT url, (row_number() OVER (PARTITION BY url ORDER BY place))::INT AS position,
-       replace(replace(regexp_replace(anchor, '\s*<(?:"[^"]*"|[^>"])*>\s*', '', 'g'), '&#x3D;', '='), '&amp;', '&')
-           AS link_text,
-       {_HREF} AS href, if(starts_with(href, 'http'), href, root || href) AS link_url
+       {_TEXT} AS link_text, {_HREF} AS href, if(starts_with(href, 'http'), href, root || href) AS link_url
 FROM (SELECT url, root, unnest(anchors) AS anchor, generate_subscripts(anchors, 1) AS place
       FROM (SELECT *, regexp_extract_all(listing, {_ANCHOR}) AS anchors FROM ({_TABLES}) WHERE status_code < 400))
 WHERE {_HAS_HREF}

@@ -77,6 +77,15 @@ def read_json_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, lists)
 
 
+def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
+    """``rule_text`` from a file in the format of the Public Suffix List, without its section of private domains."""
+    public_section = "substring_index(value, '===BEGIN PRIVATE DOMAINS===', 1)"
+    rule = literal(r"(?m)^([^\s/]+)")
+    return spark.read.text(path, wholetext=True).selectExpr(
+        f"explode(regexp_extract_all({public_section}, {rule})) AS rule_text"
+    )
+
+
 def single_character_pairs(char_pairs: DataFrame) -> Lists:
     """The ``confusable`` and ``keyboard`` lists, each entry being an original character and its substitute."""
     usable = char_pairs.where("length(original) = 1 AND length(substitute) = 1 AND original <> substitute")

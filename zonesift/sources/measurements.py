@@ -13,9 +13,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 from zonesift.functions.sql import one_of
 from zonesift.functions.urls import FOLDER_LEVELS, folder_value
 from zonesift.operators.chunking import MeasuredFiles
-from zonesift.operators.relational import lookup, spread
+from zonesift.operators.relational import empty_table, lookup, spread
 from zonesift.runtime import checkpoint, wide_rows
 from zonesift.sources import files, task_files
+from zonesift.sources.schemas import DNS_RECORDS
 
 # Three columns of raw measurement files are SQL keywords; the library knows them by these names.
 RENAMED_COLUMNS = {"timestamp": "timestamp_ms", "section": "section_code", "as": "asn"}
@@ -37,6 +38,11 @@ def read_measurements(spark: SparkSession, path: str) -> DataFrame:
     return records.selectExpr(*missing, "*").withColumnsRenamed(RENAMED_COLUMNS)
 
 
+def with_all_columns(records: DataFrame) -> DataFrame:
+    """The records with nulls in whichever of the usual measurement columns they lack."""
+    return records.unionByName(empty_table(records.sparkSession, DNS_RECORDS), allowMissingColumns=True)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet files at or under ``path``: ``path``, ``file_name``, and the ``uri`` by which Spark reports them."""
     _require(spark, path)
