@@ -72,7 +72,9 @@ def _layout(options: argparse.Namespace, formats: Sequence[str]) -> Layout:
 def _web_access(options: argparse.Namespace) -> WebAccess:
     if not options.accept_terms:
         raise ValueError("Fetching from an archive needs --accept-terms, to confirm that you accept its terms of use")
-    return WebAccess({name.strip(): value.strip() for name, _, value in (text.partition(":") for text in options.header)})
+    return WebAccess(
+        {name.strip(): value.strip() for name, _, value in (text.partition(":") for text in options.header)}
+    )
 
 
 def _log_tally(rows: DataFrame, column: str) -> dict:
@@ -84,13 +86,16 @@ def _log_tally(rows: DataFrame, column: str) -> dict:
 def _finish_ingest(outcomes: DataFrame) -> None:
     if _log_tally(outcomes, "status").get("failed"):
         example = outcomes.where("status = 'failed'").first()
-        raise OSError(f"Some files failed and will be tried again next time, such as {example.file_url}: {example.error}")
+        raise OSError(
+            f"Some files failed and will be tried again next time, such as {example.file_url}: {example.error}"
+        )
 
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch an archive's listing pages into a table."""
+    open_url = _web_access(options)
     site_maps.snapshot_listing(
-        spark, options.url, options.pages, max_depth=options.max_depth, open_url=_web_access(options), delay=options.delay
+        spark, options.url, options.pages, max_depth=options.max_depth, open_url=open_url, delay=options.delay
     )
 
 
@@ -136,7 +141,7 @@ def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
     _log_tally(found.results, "is_suspicious")
     if options.high_risk:
         data, records = Dataset(spark, options.tables), with_all_columns(read_measurements(spark, options.measurements))
-        evidence = Evidence(records, data.whois_lookups, data.tls_probes, data.http_probes)
+        evidence = Evidence(records, *map(data.optional, ("whois_lookups", "tls_probes", "http_probes")))
         folder = f"{options.out}/high_risk"
         report = scan.report_high_risk(found.pairs, evidence, detector.suffixes, folder, roles=roles, now=options.now)
         log.info("%d high-risk pairs", report.count())
@@ -144,7 +149,9 @@ def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring stored pair scores up to date with a changed watch-list."""
-    changes = PairStore(spark, options.state).update(Dataset(spark, options.tables).found_names, _detector(spark, options))
+    changes = PairStore(spark, options.state).update(
+        Dataset(spark, options.tables).found_names, _detector(spark, options)
+    )
     _log_tally(changes, "change")
 
 
@@ -221,7 +228,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="zonesift", description="Domain-abuse analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(name: str, run: Callable, *shared: argparse.ArgumentParser, **positional: str) -> argparse.ArgumentParser:
+    def command(
+        name: str, run: Callable, *shared: argparse.ArgumentParser, **positional: str
+    ) -> argparse.ArgumentParser:
         options = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         options.set_defaults(run=run)
         for argument, meaning in positional.items():

@@ -1,5 +1,7 @@
 """Comparing two short texts by their code points."""
 
+CODE_POINT_BITS = 21
+
 
 def letter_set(text: str) -> str:
     """The characters of a text folded into 64 bits, for :func:`letters_missing`."""
@@ -14,19 +16,16 @@ def letters_missing(letters: str, other_letters: str) -> str:
     return f"bit_count({letters} & ~{other_letters})"
 
 
-def _same_by_position(left: str, right: str) -> str:
-    positions = f"sequence(1, least(length({left}), length({right})))"
-    return f"transform({positions}, i -> substr({left}, i, 1) = substr({right}, i, 1))"
-
-
-def equal_positions(left: str, right: str) -> str:
-    """At how many positions two non-empty texts have the same character."""
-    return f"size(array_remove({_same_by_position(left, right)}, false))"
+def placed_characters(text: str) -> str:
+    """One number per character: its code point in the low :data:`CODE_POINT_BITS` and its position above them."""
+    placed = f"shiftleft(bigint(i), {CODE_POINT_BITS}) + ascii(substr({text}, i, 1))"
+    return f"if({text} = '', array(), transform(sequence(1, length({text})), i -> {placed}))"
 
 
 def first_difference(left: str, right: str) -> str:
     """The first position, from 1, at which two equally long texts differ; 0 if they are equal."""
-    return f"int(array_position({_same_by_position(left, right)}, false))"
+    same = f"transform(sequence(1, length({left})), i -> substr({left}, i, 1) = substr({right}, i, 1))"
+    return f"int(array_position({same}, false))"
 
 
 def replaced(text: str, position: str, replacement: str) -> str:

@@ -101,7 +101,9 @@ def train_and_evaluate(
     Their area under the ROC curve is written to ``quality``. Unless the earlier names hold both classes there is
     nothing to learn: no model is stored and every probability is their smoothed share of phishing.
     """
-    names, name_count = counted(verdicts.selectExpr("domain", "is_phishing", f"decided_at < {instant(cutoff)} AS is_early"))
+    names, name_count = counted(
+        verdicts.selectExpr("domain", "is_phishing", f"decided_at < {instant(cutoff)} AS is_early")
+    )
     examples = checkpoint(name_features(names, evidence.about(names, name_count), detector, now))
     examples = examples.selectExpr("*", "double(is_phishing) AS label")
     sizes = names.selectExpr(
@@ -117,7 +119,9 @@ def train_and_evaluate(
         learner.fit(examples.where("is_early")).save(f"{model_folder}/model")
         scored = predict(held_out, model_folder)
     else:
-        scored = held_out.selectExpr("*", f"{(sizes.training_phishing + 1) / (sizes.training_names + 2)}D AS probability")
+        scored = held_out.selectExpr(
+            "*", f"{(sizes.training_phishing + 1) / (sizes.training_names + 2)}D AS probability"
+        )
 
     quality = {name: f"{size}L" for name, size in sizes.asDict().items()}
     if 0 < sizes.held_out_phishing < sizes.held_out_names:

@@ -1,5 +1,6 @@
 """Tables that are brought up to date one folder date at a time. Running a date again changes nothing."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from zonesift.operators.found_names import found_names
 from zonesift.operators.history import RECORD_KEY, name_sightings, of_folder_date, record_sightings
 from zonesift.operators.relational import aggregate, merge_join
 from zonesift.operators.scoring import PAIR_SCHEMA, Detector
+from zonesift.runtime import checkpoint
 from zonesift.sources.batch_log import BatchLog, UpsertTable
 
 _SPAN = ("min(first_seen) AS first_seen", "max(last_seen) AS last_seen")
@@ -17,20 +19,30 @@ class DailyAlerts:
     """High-risk pairs among the names that appear for the first time on each date."""
 
     def __init__(self, spark: SparkSession, folder: str, detector: Detector):
-        self.seen = BatchLog(spark, f"{folder}/seen", "domain string")
+        self.seen = BatchLog(spark, f"{folder}/seen", "domain string, first_date date")
         self.alerts = BatchLog(spark, f"{folder}/alerts", f"{PAIR_SCHEMA}, alert_date date")
         self._detector = detector
 
     def process(self, records: DataFrame, day: date) -> None:
-        """Record the date's new names, then raise the alerts of every date whose names are recorded but not scored.
+        """Raise the alerts of one folder date."""
+        self.catch_up(records, [day])
+
+    def catch_up(self, records: DataFrame, days: Iterable[date]) -> None:
+        """Record the new names of each date, oldest first; then score all recorded dates that have no alerts yet.
 
         So if a run stops between its two writes, the next run makes up for it, whichever date that one is for.
         """
-        names = found_names(of_folder_date(records, day))
-        self.seen.append(day.isoformat(), merge_join(names, self.seen.read(), on=["domain"], how="left_anti"))
-        for unscored in sorted(set(self.seen.batches()) - set(self.alerts.batches())):
-            pairs = self._detector.high_risk_pairs(self.seen.read([unscored]))
-            self.alerts.append(unscored, pairs.selectExpr("*", f"DATE '{unscored}' AS alert_date"))
+        for day in sorted(days):
+            names = found_names(of_folder_date(records, day))
+            new_names = merge_join(names, self.seen.read(), on=["domain"], how="left_anti")
+            self.seen.append(day.isoformat(), new_names.selectExpr("domain", f"DATE '{day}' AS first_date"))
+
+        if unscored := sorted(set(self.seen.batches()) - set(self.alerts.batches())):
+            names = self.seen.read(unscored)
+            pairs = self._detector.high_risk_pairs(names)
+            alerts = checkpoint(merge_join(pairs, names.toDF("suspect", "alert_date"), on=["suspect"]))
+            for batch in unscored:
+                self.alerts.append(batch, alerts.where(f"alert_date = DATE '{batch}'"))
 
 
 class DomainInventory:
@@ -52,14 +64,17 @@ class DomainInventory:
 
 
 class RecordHistory:
-    """Which name had which address, alias, mail host or name server, from when to when, and how often."""
+    """Which name had which address, alias, mail host or name server, from when to when, and how often.
+
+    The history soon dwarfs a single date, so the stored table is rewritten only with every few dates.
+    """
 
     SCHEMA = (
         "owner_name string, response_type string, record_value string, "
         "first_seen timestamp, last_seen timestamp, sightings bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, rewrite_every: int = 1):
+    def __init__(self, spark: SparkSession, folder: str, rewrite_every: int = 4):
         self.table = UpsertTable(spark, folder, self.SCHEMA, self._merge, rewrite_every)
 
     def process(self, records: DataFrame, day: date) -> None:

@@ -58,10 +58,12 @@ def _store_files(found: DataFrame, store: ChunkStore, layout: Layout, origin: st
     for records in read_by_schema(inspected):
         chunks = store.write_chunks(records, layout)
         if chunks is not None:
-            written = aggregate(chunks, ["file_url"], "sum(row_count) AS expected_rows")
+            manifest_key = ["file_url", "format"]
+            written = aggregate(chunks, manifest_key, "sum(row_count) AS expected_rows")
             whole = merge_join(written, inspected, on=["file_url", "expected_rows"], how="left_semi")
-            store.write_manifests(merge_join(chunks, whole, on=["file_url"], how="left_semi"), layout, origin=origin)
-    return inspected.selectExpr("file_url", "if(expected_rows > 0, 'The file cannot be read to its end', error) AS error")
+            store.write_manifests(merge_join(chunks, whole, on=manifest_key, how="left_semi"), layout, origin=origin)
+    broke_off = "if(expected_rows > 0, 'The file cannot be read to its end', error) AS error"
+    return inspected.selectExpr("file_url", broke_off)
 
 
 def outcomes(offered: DataFrame, store: ChunkStore, layout: Layout, failures: DataFrame | None = None) -> DataFrame:

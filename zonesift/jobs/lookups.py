@@ -102,7 +102,9 @@ def _as_log(rows: DataFrame, table: str) -> DataFrame:
 
 def _ask(subjects: DataFrame, question: Callable[[str], dict], answer: StructType) -> DataFrame:
     """A one-column table with the columns ``answer`` that ``question`` gives for each value, or its ``error_text``."""
-    schema = StructType(subjects.schema.fields + answer.fields).add("observed_at", "timestamp").add("error_text", "string")
+    schema = StructType(subjects.schema.fields + answer.fields).add("observed_at", "timestamp").add(
+        "error_text", "string"
+    )
     asked = spread(subjects, *subjects.columns).mapInArrow(partial(_answers, question, to_arrow_schema(schema)), schema)
     return checkpoint(asked)
 

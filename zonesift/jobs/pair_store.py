@@ -31,7 +31,9 @@ class PairStore:
         before, version = self._log.read(), len(self._log.batches()) + 1
         watched = detector.config.holds("domains", "target")
         added = merge_join(
-            detector.config.entries("domains", "target"), before.where("suspect IS NULL"), on=["target"], how="left_anti"
+            detector.config.entries("domains", "target"), before.where(
+                "suspect IS NULL"
+            ), on=["target"], how="left_anti"
         )
         scored = replace(detector, config=detector.config.replacing("domains", added)).score_pairs(names)
         inserted = scored.unionByName(added, allowMissingColumns=True).selectExpr("*", f"{version} AS version")

@@ -15,7 +15,7 @@ from zonesift.functions.times import time_text
 from zonesift.operators.domain_reports import Evidence, dossiers
 from zonesift.operators.found_names import QUERY_NAME_ONLY, by_domain, found_names
 from zonesift.operators.lookalikes import Roles
-from zonesift.operators.relational import aggregate, counted, merge_join
+from zonesift.operators.relational import counted, merge_join
 from zonesift.operators.scoring import IS_HIGH_RISK, Detector
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.runtime import checkpoint
@@ -54,7 +54,11 @@ def scan_measurements(
     """
     names, total = counted(found_names(read_measurements(spark, path), strip_dots))
     pairs = detector.pairs_of_every_suspect(names, roles)
-    heading = (f"{time_text(now)} AS analysis_date", f"{total}L AS total_domains", f"{sorted_set('domain')} AS target_domains")
+    heading = (
+        f"{time_text(now)} AS analysis_date",
+        f"{total}L AS total_domains",
+        f"{sorted_set('domain')} AS target_domains",
+    )
 
     if roles is Roles.WATCH_AS_SUSPECT:
         pairs = checkpoint(pairs)
@@ -90,12 +94,16 @@ def report_high_risk(
     """
     watched, found = ("suspect", "target") if roles is Roles.WATCH_AS_SUSPECT else ("target", "suspect")
     risky, risky_count = counted(
-        pairs.where(IS_HIGH_RISK).selectExpr(f"{watched} AS watch_entry", f"{found} AS spelled", "patterns", "similarity_score")
+        pairs.where(IS_HIGH_RISK).selectExpr(
+            f"{watched} AS watch_entry", f"{found} AS spelled", "patterns", "similarity_score"
+        )
     )
     names = by_domain(risky, "spelled").distinct()
     reports = dossiers(names, evidence.about(names, risky_count), suffixes, now)
     detailed = merge_join(risky.selectExpr("*", f"{canonical('spelled')} AS domain"), reports, on=["domain"])
-    detailed = checkpoint(detailed.selectExpr("watch_entry", "spelled AS domain", "* EXCEPT (watch_entry, spelled, domain)"))
+    detailed = checkpoint(
+        detailed.selectExpr("watch_entry", "spelled AS domain", "* EXCEPT (watch_entry, spelled, domain)")
+    )
     if risky_count:
         detailed.selectExpr(
             f"{time_text(now)} AS analysis_date",
@@ -111,7 +119,7 @@ def report_high_risk(
 def write_dossiers(
     names: DataFrame, evidence: Evidence, suffixes: SuffixRules, folder: str, now: datetime | None = None
 ) -> DataFrame:
-    """Write one JSON document per line for each name in the ``domain`` column of any table; return them as read back."""
+    """Write a JSON document for each name in the ``domain`` column of any table; return them as read back."""
     wanted = by_domain(names, "domain").distinct()
     documents = dossiers(wanted, evidence, suffixes, now).selectExpr("dossier.*")
     documents.write.json(folder, ignoreNullFields=False)

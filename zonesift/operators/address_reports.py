@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from zonesift.functions.addresses import address_number, dotted_quad_number, private_range, reverse_name
 from zonesift.functions.names import canonical
 from zonesift.functions.sql import once
-from zonesift.operators.relational import aggregate, counted, lookup, merge_join
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread
 
 LOCATION_COLUMNS = (
     "country",
@@ -34,7 +34,9 @@ def with_location(addresses: DataFrame, ranges: DataFrame, columns: Sequence[str
 
     The range join is an equi-join on grid cells. Among equally narrow ranges the smallest ``range_id`` wins.
     """
-    fits = (f"WHEN shiftright(high, {bits}) - shiftright(low, {bits}) < {_MAX_CELLS} THEN {bits}" for bits in _CELL_BITS)
+    fits = (
+        f"WHEN shiftright(high, {bits}) - shiftright(low, {bits}) < {_MAX_CELLS} THEN {bits}" for bits in _CELL_BITS
+    )
     width = "cast(range_end AS decimal(20, 0)) - range_start"
     cells = (
         ranges.where(f"range_start <= range_end AND range_end >= 0 AND range_start <= {_LAST_ADDRESS}")
@@ -76,7 +78,8 @@ def address_report(addresses: DataFrame, ranges: DataFrame, records: DataFrame)
 
     Text that is no IPv4 address, IPv6 included, gets an ``error`` and nothing else.
     """
-    numbered = addresses.selectExpr("ip").where("ip <> ''").distinct().selectExpr("ip", once(ip_number=address_number("ip")))
+    texts = spread(addresses.where("ip <> ''").selectExpr("ip").distinct().selectExpr(once(ip="ip")), "ip")
+    numbered = texts.selectExpr("ip", once(ip_number=address_number("ip")))
     # An invalid text joins under a key of its own that no canonical name equals, so nulls do not pile up in one task.
     located = with_location(numbered, ranges).selectExpr(
         "*", f"coalesce({reverse_name('ip_number')}, concat(ip, '.')) AS reverse_name"

@@ -42,7 +42,9 @@ def discover_campaigns(pairs: DataFrame, evidence: Evidence, min_lift: float = M
     )
     links = checkpoint(_links(suspects, suspect_count, evidence.about(suspects, suspect_count), min_lift))
     edges = links.selectExpr("concat('l', string(one), ' ', string(other)) AS a", "concat('n', domain) AS b")
-    components = connected_components(edges).where("startswith(node, 'n')").selectExpr("substr(node, 2) AS domain", "component")
+    components = connected_components(edges).where("startswith(node, 'n')").selectExpr(
+        "substr(node, 2) AS domain", "component"
+    )
     reasons = aggregate(links, ["domain"], "sort_array(collect_set(kinds)) AS linked_by")
     members = checkpoint(
         merge_join(suspects, components, reasons, on=["domain"]).selectExpr(
@@ -76,7 +78,9 @@ def _links(suspects: DataFrame, suspect_count: int, evidence: Evidence, min_lift
             "domain", f"array_compact(array({traits})) AS traits"
         )
     )
-    usage = aggregate(profiles.selectExpr("domain", "explode(traits.id) AS id"), ["id"], "count(DISTINCT domain) AS names")
+    usage = aggregate(
+        profiles.selectExpr("domain", "explode(traits.id) AS id"), ["id"], "count(DISTINCT domain) AS names"
+    )
     held = (
         profiles.selectExpr("*", "explode(traits) AS one")
         .selectExpr("*", "explode(traits) AS other")

@@ -5,13 +5,13 @@ file may hold a large share of all rows, so nothing here sorts or numbers a whol
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.operators.found_names import names_of_row
-from zonesift.operators.relational import aggregate, lookup, merge_join, sized
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, sized
 from zonesift.runtime import broadcast_limit, checkpoint, parallelism
 
 DEFAULT_CHUNK_SIZE = 8192
@@ -19,13 +19,13 @@ WHOLE_FILE = 2**63 - 1
 DEFAULT_BATCH_SIZE = 1000
 
 # Row numbers as bits of 64-bit words: or-ing them drops copies and shrinks the rows before any shuffle.
-ROW_WORD = "shiftright(row_no, 6) AS word"
+ROW_WORD = "shiftright(row_no, 6) AS _word"
 ROW_BIT = "shiftleft(1L, int(row_no & 63))"
 
 ROWS_PER_TASK = 1_000_000
 # A block is 2**14 consecutive row numbers, that is 2**8 words.
-_BLOCK_OF_ROW = "shiftright(row_no, 14) AS _block"
-_BLOCK_OF_WORD = "shiftright(word, 8) AS _block"
+ROW_BLOCK = "shiftright(row_no, 14) AS _block"
+_BLOCK_OF_WORD = "shiftright(_word, 8) AS _block"
 # With more rows than this in one word, copies are dropped before the rows are shuffled and not after.
 _FLOOD_OF_COPIES = 1024
 
@@ -38,6 +38,7 @@ class MeasuredFiles:
     files: DataFrame
     file_count: int
     row_count: int
+    largest_file: int
     has_gaps: bool
     is_flooded: bool
 
@@ -59,24 +60,33 @@ class MeasuredFiles:
             f"max(delivered_rows) > {_FLOOD_OF_COPIES} AS is_flooded",
         )
         files = checkpoint(files if chosen is None else merge_join(files, chosen, on=["file_url"], how="inner"))
-        file_count, row_count, has_gaps, is_flooded = files.selectExpr(
-            "count(*)", "coalesce(sum(total_rows), 0)", "count_if(has_gaps) > 0", "count_if(is_flooded) > 0"
+        figures = files.selectExpr(
+            "count(*) AS file_count",
+            "coalesce(sum(total_rows), 0) AS row_count",
+            "coalesce(max(total_rows), 0) AS largest_file",
+            "count_if(has_gaps) > 0 AS has_gaps",
+            "count_if(is_flooded) > 0 AS is_flooded",
         ).first()
-        return cls(records, files.drop("has_gaps", "is_flooded"), file_count, row_count, has_gaps, is_flooded)
+        return cls(records, files.drop("has_gaps", "is_flooded"), **figures.asDict())
+
+    def with_file_columns(self, *per_file: str) -> "MeasuredFiles":
+        """Add the SQL expressions ``per_file`` to the records; they are computed once per row of ``files``."""
+        facts = self.files.selectExpr("file_url", *per_file)
+        records = lookup(self._thinned(), facts, ["file_url"], spread_by="row_no", table_rows=self.file_count)
+        return replace(self, records=records, is_flooded=False)
 
     def with_chunk_no(self, chunk_size: int, *per_file: str) -> DataFrame:
-        """The records, some copies still among them, with ``chunk_no`` and the expressions ``per_file`` of ``files``."""
+        """The records, some copies still among them, with ``chunk_no`` and the columns ``per_file``."""
         if chunk_size < 1:
             raise ValueError(f"A chunk must hold at least one row, not {chunk_size}")
-        facts = self.files.selectExpr("file_url", "first_row_no AS _before", *per_file)
-        rows = lookup(self._thinned(), facts, ["file_url"], spread_by="row_no", table_rows=self.file_count)
+        rows = self.with_file_columns("first_row_no AS _before", *per_file).records
         position = "row_no - _before"
         if self.has_gaps:
             blocks = aggregate(_words(self.records), ["file_url", _BLOCK_OF_WORD], "sum(distinct_rows) AS size")
             offsets = blocks.selectExpr(
                 "file_url", "_block", "sum(size) OVER (PARTITION BY file_url ORDER BY _block) - size AS _before"
             )
-            rows = merge_join(rows.selectExpr("* EXCEPT (_before)", _BLOCK_OF_ROW), offsets, on=["file_url", "_block"])
+            rows = merge_join(rows.selectExpr("* EXCEPT (_before)", ROW_BLOCK), offsets, on=["file_url", "_block"])
             position = "_before + dense_rank() OVER (PARTITION BY file_url, _block ORDER BY row_no) - 1"
         return rows.selectExpr("*", f"({position}) div {chunk_size} + 1 AS chunk_no").drop("_before", "_block")
 
@@ -99,8 +109,11 @@ class MeasuredFiles:
         """
         rows = self._thinned().where(condition)
         if stored is not None:
-            rows = merge_join(rows, stored, on=["file_url", "row_no"], how="left_anti")
-        return self.gathered(rows.selectExpr("*", _BLOCK_OF_ROW), ["file_url", "_block"]).drop("_block")
+            words, count = counted(aggregate(stored, ["file_url", ROW_WORD], f"bit_or({ROW_BIT}) AS _stored"))
+            keyed, keys = rows.selectExpr("*", ROW_WORD), ["file_url", "_word"]
+            marked = lookup(keyed, words, keys, how="left", spread_by="_word", table_rows=count)
+            rows = marked.where(f"(coalesce(_stored, 0) & {ROW_BIT}) = 0").drop("_word", "_stored")
+        return self.gathered(rows.selectExpr("*", ROW_BLOCK), ["file_url", "_block"]).drop("_block")
 
     def _thinned(self) -> DataFrame:
         return self.records.dropDuplicates(["file_url", "row_no"]) if self.is_flooded else self.records

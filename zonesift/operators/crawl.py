@@ -37,7 +37,9 @@ def explore(
     while frontier_count and depth != max_depth:
         depth += 1
         parents = sized(frontier, frontier_count)
-        reached = edges_from(parents).join(parents, "url").selectExpr("start_url", "child_url AS url", "depth + 1 AS depth")
+        reached = edges_from(parents).join(parents, "url").selectExpr(
+            "start_url", "child_url AS url", "depth + 1 AS depth"
+        )
         nearest = aggregate(union_all([visited, reached]), ["start_url", "url"], "min(depth) AS depth")
         frontier, frontier_count = counted(nearest.where(f"depth = {depth}"))
         visited, visited_count = union_all([visited, frontier]), visited_count + frontier_count
@@ -112,7 +114,9 @@ def nested_json_lines(tree: DataFrame, starts: DataFrame) -> DataFrame:
     levels = [starts.selectExpr("start_url", "start_url AS parent_url", "array(1) AS path")]
     for depth in range(2, (tree.selectExpr("max(parent_depth)").first()[0] or 0) + 1):
         step = merge_join(expansions.where(f"child_depth = {depth}"), levels[-1], on=["start_url", "parent_url"])
-        levels.append(checkpoint(step.selectExpr("start_url", "child_url AS parent_url", "array_append(path, place) AS path")))
+        levels.append(
+            checkpoint(step.selectExpr("start_url", "child_url AS parent_url", "array_append(path, place) AS path"))
+        )
 
     members = merge_join(entries, union_all(levels), on=["start_url", "parent_url"]).selectExpr(
         "start_url", "child_url AS url", "array_append(path, place) AS path"

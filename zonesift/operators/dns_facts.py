@@ -98,7 +98,9 @@ def mail_policies(records: DataFrame) -> DataFrame:
     flags = [f"bool_or({flag}) AS {flag}" for flag in ("asked", "spf", "dmarc")]
     hosts = aggregate(facts, ["domain", "host"], "min(preference) AS preference", *flags)
     ranking = "if(host IS NULL, NULL, struct(preference IS NULL, preference, host))"
-    names = aggregate(hosts, ["domain"], "count(host) AS mail_hosts", f"min_by(host, {ranking}) AS primary_host", *flags)
+    names = aggregate(
+        hosts, ["domain"], "count(host) AS mail_hosts", f"min_by(host, {ranking}) AS primary_host", *flags
+    )
     return names.where("asked").selectExpr(
         "domain", "mail_hosts", "primary_host", "coalesce(spf, false) AS has_spf", "dmarc AS has_dmarc"
     )

@@ -111,7 +111,9 @@ def _response_document(protocol: str) -> str:
 def dossiers(names: DataFrame, evidence: Evidence, suffixes: SuffixRules, now: datetime | None = None) -> DataFrame:
     """:func:`domain_facts` with one more column, ``dossier``: the whole report on the name as a nested document."""
     now = in_utc(now)
-    facts = merge_join(domain_facts(names, evidence, suffixes, now), _records_by_type(evidence.dns_records), on=["domain"])
+    facts = merge_join(
+        domain_facts(names, evidence, suffixes, now), _records_by_type(evidence.dns_records), on=["domain"]
+    )
     types = string_array(RECORD_TYPES)
     dossier = f"""struct(
         domain,
@@ -122,7 +124,8 @@ def dossiers(names: DataFrame, evidence: Evidence, suffixes: SuffixRules, now: d
         dns_errors,
         ip_addresses,
         struct(
-            registrar, created_at AS creation_date, expiration_date, updated_date AS last_updated, name_servers, age_days
+            registrar, created_at AS creation_date, expiration_date, updated_date AS last_updated,
+            name_servers, age_days
         ) AS whois_info,
         whois_error AS whois_info_error,
         struct(

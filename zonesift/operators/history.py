@@ -36,7 +36,8 @@ def folder_dates(records: DataFrame) -> list[date]:
 def of_folder_date(records: DataFrame, day: date) -> DataFrame:
     """The records of one date's folders. The plain substring test lets Parquet skip other dates' row groups."""
     folders = f"/year={day.year:04}/month={day.month:02}/day={day.day:02}/"
-    return records.where(f"contains(file_url, '{folders}') AND {folder_date('file_url')} = DATE '{day.isoformat()}'")
+    are_first = f"instr(file_url, '{folders}') = instr(file_url, '/year=') OR {folder_date('file_url')} = DATE '{day}'"
+    return records.where(f"contains(file_url, '{folders}') AND ({are_first})")
 
 
 def _sightings(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
@@ -59,7 +60,9 @@ def _sightings(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFra
 
 def name_sightings(records: DataFrame) -> DataFrame:
     """Per queried name: ``first_seen``, ``last_seen`` and ``record_count``."""
-    return _sightings(by_domain(records, "query_name", "file_url", "row_no", "timestamp_ms"), ["domain"], "record_count")
+    return _sightings(
+        by_domain(records, "query_name", "file_url", "row_no", "timestamp_ms"), ["domain"], "record_count"
+    )
 
 
 def record_sightings(records: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ def shared_address_clusters(hosting: DataFrame) -> DataFrame:
     """Each name of the distinct ``(domain, ip)`` with the cluster that shared addresses connect it to."""
     edges = hosting.selectExpr("concat('a', ip) AS a", "concat('n', domain) AS b")
     nodes, node_count = counted(
-        connected_components(edges).selectExpr("component", "if(startswith(node, 'n'), substr(node, 2), NULL) AS domain")
+        connected_components(edges).selectExpr(
+            "component", "if(startswith(node, 'n'), substr(node, 2), NULL) AS domain"
+        )
     )
     clusters = aggregate(
         nodes,

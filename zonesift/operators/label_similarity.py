@@ -77,7 +77,9 @@ def similar_by_trigrams(
     usage, trigram_count = counted(aggregate(occurrences(protected), ["trigram"], "count(*) AS uses"))
 
     def keyed(labels: DataFrame, role: str) -> DataFrame:
-        ranked = lookup(occurrences(labels), usage, ["trigram"], how="left", spread_by="label", table_rows=trigram_count)
+        ranked = lookup(
+            occurrences(labels), usage, ["trigram"], how="left", spread_by="label", table_rows=trigram_count
+        )
         ordered = aggregate(ranked, ["label"], "sort_array(collect_list(struct(uses, trigram))) AS rarest_first")
         spare = f"int(size(rarest_first) * {(1 - threshold).numerator} div {(1 - threshold).denominator})"
         front = f"filter(slice(rarest_first, 1, {spare} + 2), entry -> entry.uses IS NOT NULL).trigram"
@@ -91,7 +93,9 @@ def similar_by_trigrams(
         )
 
     protected_keys, key_count = counted(keyed(protected, "protected"))
-    candidates = lookup(keyed(suspects, "suspect"), protected_keys, ["key"], spread_by="suspect_label", table_rows=key_count)
+    candidates = lookup(
+        keyed(suspects, "suspect"), protected_keys, ["key"], spread_by="suspect_label", table_rows=key_count
+    )
     shared = once(shared="size(array_intersect(protected_trigrams, suspect_trigrams))")
     either = "(size(protected_trigrams) + size(suspect_trigrams) - shared)"
     return (

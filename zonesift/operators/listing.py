@@ -44,7 +44,9 @@ class Selection:
             conditions.append(one_of("source", self.sources))
         elif level != "source" and self.date:
             part = self.date.split("-")[FOLDER_LEVELS.index(level) - 1]
-            conditions.append(f"day = {literal('day=' + part)}" if level == "day" else f"endswith({level}, {literal(part)})")
+            conditions.append(
+                f"day = {literal('day=' + part)}" if level == "day" else f"endswith({level}, {literal(part)})"
+            )
         return " AND ".join(conditions)
 
     def apply(self, day_links: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from enum import Enum
 from pyspark.sql import DataFrame
 
 from zonesift.functions.names import base, first_label, leading_labels, main_label
-from zonesift.functions.similarity import equal_positions, letter_set, letters_missing, match_ratio
+from zonesift.functions.similarity import CODE_POINT_BITS, letter_set, letters_missing, match_ratio, placed_characters
 from zonesift.functions.sql import once
 from zonesift.operators import typos
 from zonesift.operators.relational import lookup, sized, spread
@@ -62,8 +62,9 @@ def _described(names: DataFrame, role: str) -> DataFrame:
     return names.selectExpr(role, once(**columns)).where(f"{role}_name <> ''")
 
 
-def _with_letters(rows: DataFrame, role: str, text: str) -> DataFrame:
-    return rows.selectExpr("*", once(**{f"{role}_letters": letter_set(text), f"{role}_length": f"length({text})"}))
+def _with_letters(rows: DataFrame, role: str, text: str, **more: str) -> DataFrame:
+    facts = {"letters": letter_set(text), "length": f"length({text})", **more}
+    return rows.selectExpr("*", once(**{f"{role}_{name}": value for name, value in facts.items()}))
 
 
 def _matchable_characters() -> str:
@@ -80,9 +81,9 @@ def char_substitutions(pairing: Pairing, char_pairs: Lists) -> DataFrame:
     ``rn`` passes for ``m``. A listed pair also counts backwards when the labels are mostly equal.
     """
     sides = {
-        role: _with_letters(rows, role, f"{role}_label")
-        .selectExpr("*", f"explode(sequence(1, {role}_length)) AS position")
-        .selectExpr("*", f"ascii(substr({role}_label, position, 1)) AS {role}_char")
+        role: _with_letters(rows, role, f"{role}_label", places=placed_characters(f"{role}_label")).selectExpr(
+            "*", f"explode_outer({role}_places) AS key"
+        )
         for role, rows in pairing.sides.items()
     }
     original, substitute = "ascii(entry)", "ascii(substr(entry, 2))"
@@ -91,22 +92,24 @@ def char_substitutions(pairing: Pairing, char_pairs: Lists) -> DataFrame:
         "AS (target_char, suspect_char, reading)"
     )
     readings = listed.union(listed.sparkSession.sql("SELECT ascii('m'), ascii('r'), 'rn'"))
-    sides[pairing.watched] = sides[pairing.watched].join(
-        sized(readings, 2 * char_pairs.size("confusable") + 1), f"{pairing.watched}_char"
+    # Whichever role the watch-list plays, it is the side whose characters are exchanged for their counterparts.
+    watched_char, found_char = f"{pairing.watched}_char", f"{pairing.found}_char"
+    sides[pairing.watched] = (
+        sides[pairing.watched]
+        .selectExpr("*", f"int(key % {2**CODE_POINT_BITS}) AS {watched_char}")
+        .join(sized(readings, 2 * char_pairs.size("confusable") + 1), watched_char)
+        .selectExpr("* EXCEPT (key)", f"key - {watched_char} + {found_char} AS key")
     )
-    longer = "greatest(target_length, suspect_length, 1)"
+    longer = "greatest(target_length, suspect_length)"
     looks_alike = f"""CASE reading
         WHEN 'forward' THEN true
-        WHEN 'rn' THEN substr(suspect_label, position, 2) = 'rn'
+        WHEN 'rn' THEN substr(suspect_label, int(shiftright(key, {CODE_POINT_BITS})), 2) = 'rn'
         ELSE {_matchable_characters()} / {longer} > {MOSTLY_EQUAL_SHARE}D
-            AND {equal_positions("target_label", "suspect_label")} / {longer} > {MOSTLY_EQUAL_SHARE}D
+            AND size(array_intersect(target_places, suspect_places)) / {longer} > {MOSTLY_EQUAL_SHARE}D
     END"""
     return (
-        pairing.join(**sides, on=["position", f"{pairing.found}_char"])
-        .where(
-            "least(target_length, suspect_length) > 0 "
-            f"AND abs(target_length - suspect_length) <= {SUBSTITUTION_LENGTH_DIFFERENCE} AND {looks_alike}"
-        )
+        pairing.join(**sides)
+        .where(f"abs(target_length - suspect_length) <= {SUBSTITUTION_LENGTH_DIFFERENCE} AND {looks_alike}")
         .selectExpr("target", "suspect")
     )
 
@@ -208,10 +211,10 @@ def brand_imitations(pairing: Pairing, suffixes: SuffixRules) -> DataFrame:
         suspect=with_bigram_keys(_with_letters(pieces, "suspect", "piece"), "piece"),
     )
     total = "(target_length + suspect_length)"
-    # Both bounds are at least the ratio: unmatched characters number no fewer than the edit distance.
+    # Two cheap tests spare most candidates the ratio. Unmatched characters number no fewer than the edit distance.
     plausible = candidates.where(
         f"2 * {_matchable_characters()} / {total} >= {BRAND_RATIO}D AND own_label <> brand "
-        f"AND ({total} - levenshtein(piece, brand)) / {total} >= {BRAND_RATIO}D"
+        f"AND levenshtein(piece, brand, int({total} * (1 - {BRAND_RATIO}BD))) >= 0"
     )
     return (
         plausible.selectExpr("target", "suspect", "piece", "brand")

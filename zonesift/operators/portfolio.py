@@ -96,14 +96,15 @@ def combo_squats(portfolio: DataFrame, records: DataFrame, suffixes: SuffixRules
         spread_by="domain",
         table_rows=protected_count,
     )
-    flags = once(
-        with_keyword=beside_keyword(config, "label", "protected_label"),
-        in_subdomain="contains(subdomain, protected_label)",
-        as_token=f"array_contains({tokens('label')}, protected_label)",
-    )
     return (
         containing.where("registered_domain <> protected")
-        .selectExpr("protected", "domain AS suspect", flags)
+        .selectExpr(
+            "protected",
+            "domain AS suspect",
+            f"{beside_keyword(config, 'label', 'protected_label')} AS with_keyword",
+            "contains(subdomain, protected_label) AS in_subdomain",
+            f"array_contains({tokens('label')}, protected_label) AS as_token",
+        )
         .where("with_keyword OR in_subdomain OR as_token")
         .distinct()
     )
@@ -116,7 +117,9 @@ def one_error_variants(
     protected = suffixes.registrations(portfolio, "domain_name").selectExpr(
         "registered_domain AS protected", "label", "suffix"
     )
-    positions = spread(protected.distinct(), "protected").selectExpr("*", "explode(sequence(1, length(label))) AS place")
+    positions = spread(protected.distinct(), "protected").selectExpr(
+        "*", "explode(sequence(1, length(label))) AS place"
+    )
     substitutes = char_pairs.where("kind IN ('confusable', 'keyboard')")
     replacements = lookup(
         positions.selectExpr("*", "substr(label, place, 1) AS original"),

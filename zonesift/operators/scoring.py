@@ -8,6 +8,7 @@ from zonesift.functions.sql import tags
 from zonesift.operators.lookalikes import Pairing, Roles, brand_imitations, char_substitutions, embeddings, typosquats
 from zonesift.operators.relational import aggregate, union_all
 from zonesift.operators.suffixes import PART_COLUMNS, SuffixRules
+from zonesift.runtime import checkpoint
 from zonesift.sources.lists import Lists
 
 # Points of each rule, in the order in which results list them, and the limits at which a score or length counts.
@@ -43,11 +44,19 @@ class Detector:
 
     def score_pairs(self, names: DataFrame, roles: Roles = Roles.FOUND_AS_SUSPECT) -> DataFrame:
         """``target``, ``suspect``, ``patterns`` and ``similarity_score`` of each pair that matches some rule."""
-        return _scored(self._hits(Pairing(names, self.config, roles)))
+        pairing = Pairing(names, self.config, roles)
+        return _scored(*self._narrow_hits(pairing), *self._broad_hits(pairing))
 
     def high_risk_pairs(self, names: DataFrame, roles: Roles = Roles.FOUND_AS_SUSPECT) -> DataFrame:
-        """The pairs that score at least :data:`HIGH_RISK_SCORE`."""
-        return self.score_pairs(names, roles).where(IS_HIGH_RISK)
+        """The pairs that score at least :data:`HIGH_RISK_SCORE`.
+
+        The two broad rules do most of the work but cannot reach that score by themselves, so they are applied only
+        to the few names that match one of the others.
+        """
+        pairing = Pairing(names, self.config, roles)
+        leads = checkpoint(union_all(self._narrow_hits(pairing)).where("rules <> 0").distinct())
+        shortlist = Pairing(leads.selectExpr(f"{pairing.found} AS domain").distinct(), self.config, roles)
+        return _scored(leads, *self._broad_hits(shortlist)).where(IS_HIGH_RISK)
 
     def pairs_of_every_suspect(self, names: DataFrame, roles: Roles = Roles.FOUND_AS_SUSPECT) -> DataFrame:
         """:meth:`score_pairs` plus a row with no target and no points for each suspect.
@@ -56,7 +65,7 @@ class Detector:
         """
         pairing = Pairing(names, self.config, roles)
         everyone = pairing.names["suspect"].selectExpr("string(NULL) AS target", "suspect", "0 AS rules")
-        return _scored(self._hits(pairing).unionByName(everyone))
+        return _scored(*self._narrow_hits(pairing), *self._broad_hits(pairing), everyone)
 
     def score_suspects(self, pairs: DataFrame, *measures: str) -> DataFrame:
         """One row per suspect of :meth:`pairs_of_every_suspect`, as ``domain``, with any further SQL ``measures``.
@@ -84,22 +93,34 @@ class Detector:
         fired = (f"bool_or(array_contains(patterns, '{rule}')) AS {rule}" for rule in PAIR_POINTS)
         return self.score_suspects(self.pairs_of_every_suspect(names), *fired)
 
-    def _hits(self, pairing: Pairing) -> DataFrame:
-        embedded = " | ".join(f"if({rule}, {_BITS[rule]}, 0)" for rule in ("combo_squatting", "subdomain_impersonation"))
-        found = [
-            (char_substitutions(pairing, self.char_pairs), _BITS["char_substitution"]),
-            (typosquats(pairing, self.char_pairs), _BITS["typosquatting"]),
-            (embeddings(pairing, self.config), embedded),
-            (brand_imitations(pairing, self.suffixes), _BITS["brand_impersonation"]),
+    def _narrow_hits(self, pairing: Pairing) -> list[DataFrame]:
+        return [
+            _hits(typosquats(pairing, self.char_pairs), typosquatting="true"),
+            _hits(
+                embeddings(pairing, self.config),
+                combo_squatting="combo_squatting",
+                subdomain_impersonation="subdomain_impersonation",
+            ),
         ]
-        return union_all(pairs.selectExpr("target", "suspect", f"{bits} AS rules") for pairs, bits in found)
+
+    def _broad_hits(self, pairing: Pairing) -> list[DataFrame]:
+        return [
+            _hits(char_substitutions(pairing, self.char_pairs), char_substitution="true"),
+            _hits(brand_imitations(pairing, self.suffixes), brand_impersonation="true"),
+        ]
+
+
+def _hits(pairs: DataFrame, **conditions: str) -> DataFrame:
+    """The pairs with ``rules``: the bits of those rules whose condition holds."""
+    bits = " | ".join(f"if({condition}, {_BITS[rule]}, 0)" for rule, condition in conditions.items())
+    return pairs.selectExpr("target", "suspect", f"{bits} AS rules")
 
 
-def _scored(hits: DataFrame) -> DataFrame:
+def _scored(*hits: DataFrame) -> DataFrame:
     fired = {rule: f"(rules & {bit}) <> 0" for rule, bit in _BITS.items()}
     points = " + ".join(f"if({fired[rule]}, {value}, 0)" for rule, value in PAIR_POINTS.items())
     return (
-        aggregate(hits, ["target", "suspect"], "bit_or(rules) AS rules")
+        aggregate(union_all(hits), ["target", "suspect"], "bit_or(rules) AS rules")
         .where("rules <> 0 OR target IS NULL")
         .selectExpr("target", "suspect", f"{tags(fired)} AS patterns", f"{points} AS similarity_score")
     )

@@ -42,8 +42,12 @@ class SuffixRules:
         registered domain.
         """
         measured = rows.selectExpr(
-            "*", f"{without_root(name)} AS _name", "lower(_name) AS _lower", f"{label_count('_name')} AS _labels"
-        ).selectExpr("*", once(_taken=self._suffix_labels("_lower", "_labels")))
+            "*",
+            f"{without_root(name)} AS _name",
+            "lower(_name) AS _lower",
+            f"{label_count('_name')} AS _labels",
+            f"{self._suffix_labels('_lower', '_labels')} AS _taken",
+        )
         parts = once(
             subdomain="substring_index(_name, '.', greatest(_labels - _taken - 1, 0))",
             label=f"if(_labels > _taken, {first_label(last_labels('_name', '_taken + 1'))}, '')",

@@ -20,7 +20,7 @@ def with_anchor_key(needles: DataFrame, text: str, widths: Collection[int]) -> D
 
 def with_substring_keys(haystacks: DataFrame, text: str, widths: Collection[int]) -> DataFrame:
     """Containment, outer side: key a text by all its substrings of the given ``widths``."""
-    starts = f"CASE WHEN _width = 0 THEN array(1) WHEN _width <= _length THEN sequence(1, _length - _width + 1) END"
+    starts = "CASE WHEN _width = 0 THEN array(1) WHEN _width <= _length THEN sequence(1, _length - _width + 1) END"
     return (
         haystacks.selectExpr("*", f"length({text}) AS _length")
         .selectExpr("*", f"explode(array({', '.join(map(str, widths))})) AS _width")

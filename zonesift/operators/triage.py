@@ -1,7 +1,6 @@
 """Reports that help analysts decide which look-alikes to act on."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonesift.functions.names import without_root
 from zonesift.operators.dns_facts import services
@@ -72,7 +71,7 @@ def threshold_quality(verdicts: DataFrame, detector: Detector) -> DataFrame:
 def takedown_list(
     high_risk_pairs: DataFrame, registrations: DataFrame, responses: DataFrame, records: DataFrame
 ) -> DataFrame:
-    """Newly registered high-risk suspects with their best target, and whether they resolve, take mail or serve a page."""
+    """Newly registered high-risk suspects with their best target, and which services they run."""
     suspects = aggregate(
         by_domain(high_risk_pairs, "suspect", "target", "similarity_score"),
         ["domain"],

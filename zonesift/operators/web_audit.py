@@ -31,7 +31,7 @@ def audit_certificates(certificates: DataFrame) -> DataFrame:
 
 
 def certified_lookalikes(probes: DataFrame, records: DataFrame, detector: Detector) -> DataFrame:
-    """High-risk pairs among the names in certificates, with how often each was seen and whether DNS was asked for it."""
+    """High-risk pairs among the names in certificates, with how often each was seen and whether DNS knows it."""
     entries = probes.where("error_text IS NULL").selectExpr("probe_id", "inline(san)").where("kind = 'DNS'")
     listed = by_domain(entries, "if(startswith(val, '*.'), substr(val, 3), val)", "probe_id")
     names = checkpoint(aggregate(listed, ["domain"], "count(DISTINCT probe_id) AS probe_count"))

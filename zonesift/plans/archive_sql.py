@@ -95,6 +95,7 @@ FROM depths p JOIN edges USING (url) JOIN depths c ON c.start_url = p.start_url
 """
 
 REACHABLE_URLS = f"""{_CRAWL}
-SELECT d.*, p.url IS NOT NULL AS is_stored, status_code, (SELECT count(*) FROM edges e WHERE e.url = d.url) AS child_count
+SELECT d.*, p.url IS NOT NULL AS is_stored, status_code,
+       (SELECT count(*) FROM edges e WHERE e.url = d.url) AS child_count
 FROM depths d LEFT JOIN index_pages p ON p.url = d.url
 """

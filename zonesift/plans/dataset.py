@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from zonesift.operators import observations
 from zonesift.operators.domain_reports import Evidence
 from zonesift.operators.found_names import found_names
+from zonesift.operators.relational import empty_table
 from zonesift.operators.scoring import Detector
 from zonesift.operators.suffixes import SuffixRules
+from zonesift.sources import files
 from zonesift.sources.lists import Lists, single_character_pairs
 from zonesift.sources.schemas import TABLES
 from zonesift.streaming.runner import arrivals
@@ -45,6 +47,12 @@ class Dataset:
         """Where a table is stored."""
         return f"{self._folder}/{table}.parquet"
 
+    def optional(self, table: str) -> DataFrame:
+        """A table, taken to be empty if the folder does not have it."""
+        if files.exists(self.spark, self.path(table)):
+            return getattr(self, table)
+        return empty_table(self.spark, TABLES[table])
+
     def stream(self, table: str) -> DataFrame:
         """The files of a table as a stream."""
         return arrivals(self.spark, self.path(table), TABLES[table])

@@ -114,7 +114,7 @@ def lookalike_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def high_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-risk pairs of :func:`phishing_scan` with the report on each found name; writes them with dossiers."""
     data = Dataset(spark, data_dir)
-    pairs = data.detector.score_pairs(data.found_names, Roles.WATCH_AS_SUSPECT)
+    pairs = data.detector.high_risk_pairs(data.found_names, Roles.WATCH_AS_SUSPECT)
     report = report_high_risk(pairs, data.evidence, data.suffixes, work_folder(spark, "high-risk"), now=ANALYSIS_TIME)
     pair = ("watch_entry", "domain", "patterns", "similarity_score")
     return report.selectExpr(*pair, "ip_addresses", "registrar", "age_days", "issuer_name", "title", *SECURITY_FLAGS)

@@ -15,7 +15,7 @@ from zonesift.plans.shared_sql import (
 )
 
 FOUND_NAMES = f"SELECT DISTINCT * FROM (SELECT unnest({ROW_NAMES}) AS domain FROM dns_records) WHERE domain IS NOT NULL"
-_WATCHED = "SELECT DISTINCT entry AS domain FROM config_lists WHERE list_name = 'domains' AND entry IS NOT NULL"
+WATCHED_NAMES = "SELECT DISTINCT entry AS domain FROM config_lists WHERE list_name = 'domains' AND entry IS NOT NULL"
 
 
 def _label_parts(names: str) -> str:
@@ -25,7 +25,7 @@ def _label_parts(names: str) -> str:
     FROM (SELECT domain, string_split(lower(domain), '.') AS labels FROM ({names}))"""
 
 
-def _name_flags(names: str) -> str:
+def name_flags(names: str) -> str:
     return f"""
     SELECT name AS domain, length(name) > 30 AS suspicious_length,
            EXISTS (FROM config_lists WHERE list_name = 'tlds' AND entry = '.' || suffix) AS suspicious_tld
@@ -79,7 +79,8 @@ def _rule_flags(targets: str, suspects: str) -> str:
                       WHEN strlen(m || q) = length(m || q) THEN levenshtein(m, q)
                       ELSE {edit_distance("m", "q")} END::INT AS edit_distance
           FROM (SELECT t.domain AS target, s.domain AS suspect, t.main_label AS m, s.main_label AS q,
-                       s.subdomain AS sub, t.base <> s.base AS other_base, lower(t.domain) <> lower(s.domain) AS different
+                       s.subdomain AS sub, t.base <> s.base AS other_base,
+                       lower(t.domain) <> lower(s.domain) AS different
                 FROM ({_label_parts(targets)}) t, ({_label_parts(suspects)}) s
                 WHERE t.domain <> '' AND s.domain <> '')), ({RULE_LISTS})"""
 
@@ -100,45 +101,48 @@ def scored_pairs(targets: str, suspects: str) -> str:
 
 def _scan(targets: str, suspects: str) -> str:
     return f"""
-    SELECT domain, (suspicious_length::INT + 2 * suspicious_tld::INT + coalesce(sum(similarity_score), 0))::BIGINT AS score,
+    SELECT domain,
+           (suspicious_length::INT + 2 * suspicious_tld::INT + coalesce(sum(similarity_score), 0))::BIGINT AS score,
            score >= 3 AS is_suspicious,
            if(suspicious_length, ['suspicious_length'], []) || if(suspicious_tld, ['suspicious_tld'], [])
                AS detected_patterns,
            count(target) AS matched_targets, count(*) FILTER (similarity_score >= 8) AS high_risk_targets,
            coalesce(list(target ORDER BY target) FILTER (target IS NOT NULL), []) AS targets,
            coalesce(max(similarity_score), 0) AS best_pair_score
-    FROM ({_name_flags(suspects)}) LEFT JOIN ({scored_pairs(targets, suspects)}) ON suspect = domain
+    FROM ({name_flags(suspects)}) LEFT JOIN ({scored_pairs(targets, suspects)}) ON suspect = domain
     GROUP BY domain, suspicious_length, suspicious_tld"""
 
 
 LABEL_PARTS = _label_parts(FOUND_NAMES)
 SUFFIX_PARTS = f"SELECT * RENAME (name AS domain) FROM ({suffix_parts(f'SELECT domain AS name FROM ({FOUND_NAMES})')})"
-NAME_FLAGS = f"SELECT *, suspicious_length::INT + 2 * suspicious_tld::INT AS name_score FROM ({_name_flags(FOUND_NAMES)})"
+NAME_FLAGS = f"""
+SELECT *, suspicious_length::INT + 2 * suspicious_tld::INT AS name_score FROM ({name_flags(FOUND_NAMES)})
+"""
 
-_FLAGGED = _rule_flags(_WATCHED, FOUND_NAMES)
+_FLAGGED = _rule_flags(WATCHED_NAMES, FOUND_NAMES)
 CHAR_SUBSTITUTIONS = f"SELECT target, suspect FROM ({_FLAGGED}) WHERE char_substitution"
 TYPOSQUATS = f"SELECT target, suspect, edit_distance FROM ({_FLAGGED}) WHERE typosquatting"
 COMBO_SQUATS = f"SELECT target, suspect FROM ({_FLAGGED}) WHERE combo_squatting"
 SUBDOMAIN_IMPERSONATIONS = f"SELECT target, suspect FROM ({_FLAGGED}) WHERE subdomain_impersonation"
-BRAND_IMPERSONATIONS = _brand_matches(_WATCHED, FOUND_NAMES)
+BRAND_IMPERSONATIONS = _brand_matches(WATCHED_NAMES, FOUND_NAMES)
 
-SCORED_PAIRS = scored_pairs(_WATCHED, FOUND_NAMES)
+SCORED_PAIRS = scored_pairs(WATCHED_NAMES, FOUND_NAMES)
 HIGH_RISK_PAIRS = f"SELECT * FROM ({SCORED_PAIRS}) WHERE similarity_score >= 8"
 
 WATCH_LIST_RESULTS = f"""
 SELECT * EXCLUDE (targets, best_pair_score), (SELECT count(*) FROM ({FOUND_NAMES})) AS total_domains
-FROM ({_scan(FOUND_NAMES, _WATCHED)})
+FROM ({_scan(FOUND_NAMES, WATCHED_NAMES)})
 """
 
 FOUND_NAME_RESULTS = f"""
 SELECT * EXCLUDE (matched_targets, high_risk_targets)
-FROM ({_scan(_WATCHED, f"SELECT DISTINCT rtrim(domain, '.') AS domain FROM ({FOUND_NAMES})")})
+FROM ({_scan(WATCHED_NAMES, f"SELECT DISTINCT rtrim(domain, '.') AS domain FROM ({FOUND_NAMES})")})
 """
 
 HIGH_RISK_REPORTS = f"""
 SELECT suspect AS watch_entry, target AS domain, patterns, similarity_score, ip_addresses, registrar, age_days,
        issuer_name, title, is_newly_registered, has_ssl, uses_cloudflare, suspicious_tld
-FROM ({scored_pairs(FOUND_NAMES, _WATCHED)}) LEFT JOIN ({DOMAIN_REPORTS}) r ON r.domain = {canonical("target")}
+FROM ({scored_pairs(FOUND_NAMES, WATCHED_NAMES)}) LEFT JOIN ({DOMAIN_REPORTS}) r ON r.domain = {canonical("target")}
 WHERE similarity_score >= 8
 """
 
@@ -166,7 +170,8 @@ SELECT threshold::INT AS threshold, count(*) FILTER (is_phishing AND score >= th
        true_positives / nullif(true_positives + false_negatives, 0) AS recall
 FROM generate_series(1, 17) t(threshold) LEFT JOIN (
     SELECT is_phishing, coalesce(max(similarity_score), 0) AS score
-    FROM ({VERDICTS}) LEFT JOIN ({scored_pairs(_WATCHED, VERDICTS)}) ON suspect = domain GROUP BY domain, is_phishing
+    FROM ({VERDICTS}) LEFT JOIN ({scored_pairs(WATCHED_NAMES, VERDICTS)}) ON suspect = domain
+    GROUP BY domain, is_phishing
 ) ON true GROUP BY threshold
 """
 
@@ -188,5 +193,5 @@ WHERE name.kind = 'DNS' AND domain IS NOT NULL GROUP BY 1
 
 CERTIFIED_LOOKALIKES = f"""
 SELECT * EXCLUDE (domain), suspect IN (SELECT domain FROM ({NAMED_RECORDS})) AS in_dns
-FROM ({scored_pairs(_WATCHED, _CERTIFIED)}) JOIN ({_CERTIFIED}) ON domain = suspect WHERE similarity_score >= 8
+FROM ({scored_pairs(WATCHED_NAMES, _CERTIFIED)}) JOIN ({_CERTIFIED}) ON domain = suspect WHERE similarity_score >= 8
 """

@@ -19,12 +19,12 @@ def name_server_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_new_domain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The alert table after a daily run for each folder date, and a rerun of the newest that adds nothing."""
+    """The alert table after catching up on all folder dates, and a rerun of the newest that adds nothing."""
     data = Dataset(spark, data_dir)
     job = DailyAlerts(spark, work_folder(spark, "daily-alerts"), data.detector)
     dates = history.folder_dates(data.dns_records)
-    for day in dates + dates[-1:]:
-        job.process(data.dns_records, day)
+    job.catch_up(data.dns_records, dates)
+    job.catch_up(data.dns_records, dates[-1:])
     return job.alerts.read()
 
 

@@ -12,7 +12,8 @@ LEFT JOIN geo_ranges ON ip_number BETWEEN range_start AND range_end
 QUALIFY rank() OVER (PARTITION BY ip ORDER BY range_end::HUGEINT - range_start, range_id) = 1
 """
 _POINTERS = f"""
-SELECT DISTINCT domain AS reverse_name, {canonical("ptr_name")} AS hostname FROM ({NAMED_RECORDS}) WHERE hostname NOT NULL
+SELECT DISTINCT domain AS reverse_name, {canonical("ptr_name")} AS hostname
+FROM ({NAMED_RECORDS}) WHERE hostname NOT NULL
 """
 _WELL_FORMED = f"""
 SELECT DISTINCT domain, ip4_address AS ip,
@@ -32,8 +33,8 @@ WITH parts AS (
 numbered AS (
     SELECT ip, len(v) <= 4 AND list_count(v) = len(v) AND coalesce(list_max(v[:-2]), 0) < 256
                AND v[-1] < 256 ** (5 - len(v)) AS is_valid,
-           if(is_valid, v[-1] + coalesce(list_sum(list_transform(v[:-2], lambda x, i: x * 256 ** (4 - i))), 0), NULL)::BIGINT
-               AS ip_number
+           if(is_valid, v[-1] + coalesce(list_sum(list_transform(v[:-2], lambda x, i: x * 256 ** (4 - i))), 0),
+              NULL)::BIGINT AS ip_number
     FROM parts)
 SELECT ip, is_valid, if(is_valid, NULL, 'Invalid IP address format') AS error, if(is_valid, 'IPv4', NULL) AS ip_type,
        ip_number, if(is_valid, {_PRIVATE_RANGE} IS NOT NULL, NULL) AS is_private,
@@ -98,13 +99,15 @@ SELECT * FROM (
     SELECT domain, count(DISTINCT ip4_address) AS address_count, count(DISTINCT asn) AS network_count,
            count(DISTINCT country) AS country_count, min(response_ttl) FILTER (response_ttl >= 0) AS min_ttl
     FROM answers GROUP BY domain HAVING address_count >= 2)
-JOIN (SELECT domain, count(*) AS days_seen, count(*) FILTER (moved) AS change_days FROM moves GROUP BY domain) USING (domain)
+JOIN (SELECT domain, count(*) AS days_seen, count(*) FILTER (moved) AS change_days FROM moves GROUP BY domain)
+USING (domain)
 """
 
 ALIAS_RESOLUTIONS = f"""
 WITH RECURSIVE links AS (
     SELECT alias, first(target ORDER BY timestamp_ms DESC NULLS LAST, target) AS target
-    FROM (SELECT {canonical("response_name")} AS alias, {canonical("cname_name")} AS target, timestamp_ms FROM dns_records)
+    FROM (SELECT {canonical("response_name")} AS alias, {canonical("cname_name")} AS target, timestamp_ms
+          FROM dns_records)
     WHERE alias IS NOT NULL AND target IS NOT NULL GROUP BY alias),
 walks AS (
     SELECT alias, target AS name, [alias] AS passed FROM links

@@ -1,6 +1,18 @@
 """The results of :mod:`zonesift.plans.learning` in DuckDB SQL, where SQL can state them."""
 
+from zonesift.plans.detection_sql import WATCHED_NAMES, name_flags, scored_pairs
 from zonesift.plans.portfolio_sql import QUERIED_REGISTRATIONS
+from zonesift.plans.shared_sql import VERDICTS
+
+RULE_EXAMPLES = f"""
+SELECT is_phishing, suspicious_length, suspicious_tld, 'char_substitution' IN fired AS char_substitution,
+       'typosquatting' IN fired AS typosquatting, 'combo_squatting' IN fired AS combo_squatting,
+       'subdomain_impersonation' IN fired AS subdomain_impersonation,
+       'brand_impersonation' IN fired AS brand_impersonation
+FROM (SELECT domain, is_phishing, flatten(list(coalesce(patterns, []))) AS fired
+      FROM ({VERDICTS}) LEFT JOIN ({scored_pairs(WATCHED_NAMES, VERDICTS)}) ON suspect = domain GROUP BY ALL)
+JOIN ({name_flags(VERDICTS)}) USING (domain)
+"""
 
 LABEL_SURPRISE = f"""
 WITH steps AS (

@@ -48,7 +48,8 @@ changes AS (
 live AS (SELECT registered_domain FROM ({QUERIED_REGISTRATIONS})
          WHERE name IN (SELECT lower(query_name) FROM dns_records WHERE status_code = 0))
 SELECT *, candidate IN (FROM live) AS in_use
-FROM (SELECT registered_domain AS protected, changed || '.' || suffix AS candidate, list_sort(list(DISTINCT kind)) AS kinds
+FROM (SELECT registered_domain AS protected, changed || '.' || suffix AS candidate,
+             list_sort(list(DISTINCT kind)) AS kinds
       FROM changes WHERE changed NOT IN ('', label) GROUP BY ALL)
 """
 
@@ -69,7 +70,8 @@ places AS (SELECT label, i, label[:i - 1] AS head, label[i + 1:] AS tail
 one_way AS (
     SELECT p.label AS a, o.label AS b FROM places p JOIN places o USING (head, tail)
     UNION SELECT p.label, o.label FROM places p JOIN spellings o ON o.label = head || tail
-    UNION SELECT p.label, o.label FROM places p JOIN spellings o ON o.label = head || tail[1] || p.label[i] || tail[2:]),
+    UNION SELECT p.label, o.label FROM places p JOIN spellings o
+    ON o.label = head || tail[1] || p.label[i] || tail[2:]),
 links AS (SELECT a, b FROM one_way WHERE a <> b UNION SELECT b, a FROM one_way WHERE a <> b),
 reach AS (SELECT a AS label, a AS other FROM links UNION SELECT label, b FROM reach JOIN links ON a = other)
 SELECT * FROM (SELECT label, min(other) AS family, count(*) AS family_size FROM reach GROUP BY label)

@@ -97,7 +97,8 @@ FROM ({latest("tls_probes", "probe_id")}) WHERE error_text IS NULL
 OFFSITE_REDIRECTS = rf"""
 WITH redirected AS (
     SELECT domain, len(redirect_urls)::INT AS hops, rtrim(lower(regexp_replace(
-               regexp_replace(regexp_extract(final_url, '://([^/?#]*)', 1), '.*@', ''), ':\d*$', '')), '.') AS final_host
+               regexp_replace(regexp_extract(final_url, '://([^/?#]*)', 1), '.*@', ''), ':\d*$', '')), '.')
+               AS final_host
     FROM ({CURRENT_RESPONSES}) WHERE len(redirect_urls) > 0 AND contains(final_url, '://')),
 parts AS ({suffix_parts("SELECT unnest([domain, final_host]) AS name FROM redirected")})
 SELECT domain, final_host, d.registered_domain AS destination, hops,
@@ -140,7 +141,8 @@ WITH registered AS (
     FROM ({latest("whois_lookups", "lookup_id")}) WHERE error_text IS NULL),
 measured AS (
     SELECT domain, {canonical("ns_address")} AS server, true AS in_dns FROM ({NAMED_RECORDS})
-    WHERE query_type = 'NS' AND server IS NOT NULL AND day IS NOT NULL QUALIFY day = max(day) OVER (PARTITION BY domain))
+    WHERE query_type = 'NS' AND server IS NOT NULL AND day IS NOT NULL
+    QUALIFY day = max(day) OVER (PARTITION BY domain))
 SELECT domain, coalesce(list(server ORDER BY server) FILTER (in_dns IS NULL), []) AS only_registered,
        coalesce(list(server ORDER BY server) FILTER (in_whois IS NULL), []) AS only_measured,
        (count(*) FILTER (in_dns AND in_whois))::INT AS shared_count

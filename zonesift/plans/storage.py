@@ -93,7 +93,7 @@ def export_csv_whole(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partitioned_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lays all records out by source and date; the record counts of two sources on one date, from just their folders."""
+    """Lays all records out by source and date; the record counts of two sources' folders for one date."""
     records, root = Dataset(spark, data_dir).records_as_stored, work_folder(spark, "by-date")
     write_by_date(records, root)
     chosen = read_by_date(spark, root, date(2025, 1, 2), ("test", "xa"), records.schema)

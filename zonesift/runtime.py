@@ -47,9 +47,12 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
 def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     """Settings for actions on all hundred measurement columns.
 
-    Generated code for such rows can exceed the 8000 bytes up to which the JVM compiles a method.
+    Generated code for such rows can exceed the size up to which the JVM compiles a method. And keeping Arrow batches
+    under a limit in bytes means measuring every column after every row; their limit in rows stays in force.
     """
-    return session_settings(spark, {"spark.sql.codegen.maxFields": 64})
+    return session_settings(
+        spark, {"spark.sql.codegen.maxFields": 64, "spark.sql.execution.arrow.maxBytesPerBatch": 2**31 - 1}
+    )
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -83,7 +86,10 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them in the shared folder, where losing an executor cannot harm them."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # A checkpoint would inherit the constraints of its plan. In a loop they pile up, and Spark 4.1 fails on them when
+    # the checkpoint later occurs twice under a union.
+    with session_settings(rows.sparkSession, {"spark.sql.constraintPropagation.enabled": "false"}):
+        return rows.checkpoint()
 
 
 def stage(rows: DataFrame) -> DataFrame:

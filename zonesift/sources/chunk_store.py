@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from itertools import chain, groupby, pairwise
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 from zonesift.functions.sql import literal, string_array
 from zonesift.functions.times import time_text
 from zonesift.functions.urls import storage_name
-from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, MeasuredFiles
+from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, ROW_BLOCK, MeasuredFiles
 from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread, union_all
 from zonesift.runtime import checkpoint, parallelism, session_settings, wide_rows
 from zonesift.sources import files, task_files
@@ -35,9 +35,23 @@ MANIFEST_SCHEMA = (
     "source_url string, original_file string, format string, total_rows bigint, chunk_count bigint, "
     "chunk_paths array<string>, created_at string, chunksize bigint, run_id string"
 )
-# RFC 4180 with a header. Texts are always quoted, which tells an empty text from a null.
-CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
-
+# RFC 4180 with a header. Texts are always quoted, so an empty text differs from a null; to keep them apart when
+# reading, the marker for nulls is one that no data holds.
+CSV_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "escape": '"',
+    "lineSep": "\n",
+    "encoding": "UTF-8",
+    "nullValue": uuid.uuid4().hex,
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
+}
+LARGE_CHUNK = 100_000
+
+_CHUNK_KEY = ("_folder", "chunk_no")
+_PACKED_SCHEMA = "_folder string, chunk_no bigint, row_no bigint, rows binary"
 _CHUNK = pa.schema(
     {"file_url": pa.utf8(), "folder": pa.utf8(), "format": pa.utf8(), "chunk_no": pa.int64(), "row_count": pa.int64()}
 )
@@ -90,7 +104,9 @@ class ChunkStore:
     def write_chunks(self, records: DataFrame, layout: Layout, wanted: DataFrame | None = None) -> DataFrame | None:
         """First half of :meth:`add`. Returns a row per chunk written, or ``None`` if no file was pending.
 
-        The rows are shuffled once, by chunk, so a large file is written by many tasks.
+        The rows are shuffled once, by chunk, so a large file is written by many tasks. A chunk can have only one
+        writer, though. So if chunks exceed :data:`LARGE_CHUNK` rows, many tasks first sort their rows and pack them
+        into columnar blocks, which that writer merely appends.
         """
         pending, pending_count = counted(self.pending(records if wanted is None else wanted, layout.formats))
         if not pending_count:
@@ -99,9 +115,14 @@ class ChunkStore:
         placed = measured.with_chunk_no(
             layout.chunk_size, f"{storage_name('file_url')} AS _folder", "array_join(formats, ' ') AS _formats"
         )
-        in_order = measured.gathered(placed, ["_folder", "chunk_no"])
+        write = partial(_write_chunks, self.root, self._token)
         with wide_rows(self.spark):
-            return checkpoint(in_order.mapInArrow(partial(_write_chunks, self.root, self._token), _CHUNK_SCHEMA))
+            if min(layout.chunk_size, measured.largest_file) <= LARGE_CHUNK:
+                return checkpoint(measured.gathered(placed, _CHUNK_KEY).mapInArrow(write, _CHUNK_SCHEMA))
+            blocks = measured.gathered(placed.selectExpr("*", ROW_BLOCK), [*_CHUNK_KEY, "_block"])
+            packed = checkpoint(blocks.mapInArrow(_pack, _PACKED_SCHEMA))
+        in_order = spread(packed, *_CHUNK_KEY).sortWithinPartitions(*_CHUNK_KEY, "row_no")
+        return checkpoint(in_order.mapInArrow(lambda batches: write(_unpack(batches)), _CHUNK_SCHEMA))
 
     def write_manifests(
         self, chunks: DataFrame, layout: Layout, *, origin: str = "source_url", run_id: str | None = None
@@ -120,7 +141,9 @@ class ChunkStore:
             f"{layout.chunk_size}L AS chunksize",
             f"{literal(run_id or self._token)} AS run_id",
         )
-        written = spread(manifests, "folder").mapInArrow(partial(_write_manifests, self.root, self._token), "folder string")
+        written = spread(manifests, "folder").mapInArrow(
+            partial(_write_manifests, self.root, self._token), "folder string"
+        )
         written.write.format("noop").mode("append").save()
 
     def manifests(self) -> DataFrame:
@@ -130,7 +153,9 @@ class ChunkStore:
 
     def read(self, schema: StructType | str, *formats: str) -> DataFrame:
         """The rows of all completely stored files, with ``format``, ``chunk_no`` and their manifest's two counts."""
-        manifests, manifest_count = counted(self.manifests().selectExpr("file_url", "format", "total_rows", "chunk_count"))
+        manifests, manifest_count = counted(
+            self.manifests().selectExpr("file_url", "format", "total_rows", "chunk_count")
+        )
         rows = union_all(self.read_folders(schema, file_format) for file_format in formats)
         described = lookup(rows, manifests, ["file_url", "format"], spread_by="row_no", table_rows=manifest_count)
         return described.where("chunk_no <= chunk_count")
@@ -151,15 +176,30 @@ class ChunkStore:
             )
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches wherever a new chunk begins."""
+def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Cut sorted batches wherever one of ``keys`` changes."""
     for batch in batches:
-        changes = (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in ("_folder", "chunk_no"))
-        starts = np.flatnonzero(pc.or_(*changes).to_numpy(zero_copy_only=False)) + 1
+        changes = reduce(pc.or_, (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys))
+        starts = np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1
         for start, stop in pairwise([0, *starts, batch.num_rows]):
             yield batch.slice(start, stop - start)
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each run of consecutive rows into one row that holds them in Arrow's compressed columnar format."""
+    for run in _runs(batches, [*_CHUNK_KEY, "_block"]):
+        rows, content = run.drop_columns(["_block"]), pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, rows.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+            writer.write_batch(rows)
+        yield run.select([*_CHUNK_KEY, "row_no"])[:1].append_column("rows", pa.array([content.getvalue().to_pybytes()]))
+
+
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for content in batch["rows"]:
+            yield from pa.ipc.open_stream(content.as_buffer())
+
+
 def _measured_columns(run: pa.RecordBatch, file_format: str) -> pa.RecordBatch:
     """The columns to store. CSV has no nested types, so there such values become JSON texts."""
     rows = run.drop_columns(["_folder", "_formats", "chunk_no"])
@@ -173,7 +213,7 @@ def _measured_columns(run: pa.RecordBatch, file_format: str) -> pa.RecordBatch:
 def _write_chunks(root: str, token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     file_system, base = task_files.locate(root)
     open_writer = {"parquet": partial(parquet.ParquetWriter, store_schema=False), "csv": csv.CSVWriter}
-    chunks = groupby(_runs(batches), lambda run: (run["_folder"][0].as_py(), run["chunk_no"][0].as_py()))
+    chunks = groupby(_runs(batches, _CHUNK_KEY), lambda run: [run[key][0].as_py() for key in _CHUNK_KEY])
     for (folder, chunk_no), runs in chunks:
         first = next(runs)
         chunk = {"file_url": first["file_url"][0].as_py(), "folder": folder, "chunk_no": chunk_no, "row_count": 0}
@@ -196,7 +236,9 @@ def _write_manifests(root: str, token: str, batches: Iterator[pa.RecordBatch]) -
     for batch in batches:
         for manifest in batch.to_pylist():
             folder = f"{base}/{manifest.pop('folder')}"
-            with task_files.atomic_output(file_system, f"{folder}/{MANIFEST_NAMES[manifest['format']]}", token) as stream:
+            with task_files.atomic_output(
+                file_system, f"{folder}/{MANIFEST_NAMES[manifest['format']]}", token
+            ) as stream:
                 stream.write(json.dumps(manifest, indent=2).encode())
             task_files.discard_drafts(file_system, folder, token)
         yield batch.select(["folder"])

@@ -46,7 +46,9 @@ def with_all_columns(records: DataFrame) -> DataFrame:
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The Parquet files at or under ``path``: ``path``, ``file_name``, and the ``uri`` by which Spark reports them."""
     _require(spark, path)
-    found = spark.read.load(files.glob_escaped(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    found = spark.read.load(
+        files.glob_escaped(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    )
     return found.selectExpr("path", "_metadata.file_name", "_metadata.file_path AS uri")
 
 
@@ -57,7 +59,9 @@ def _require(spark: SparkSession, path: str) -> None:
 
 def inspect_files(found: DataFrame) -> DataFrame:
     """Add each file's ``schema_id`` and ``expected_rows`` from its footer, or the ``error`` of an unreadable one."""
-    schema = StructType(found.schema.fields + StructType.fromDDL("schema_id string, expected_rows bigint, error string").fields)
+    schema = StructType(
+        found.schema.fields + StructType.fromDDL("schema_id string, expected_rows bigint, error string").fields
+    )
     return checkpoint(spread(found, "path").mapInArrow(_read_footers, schema))
 
 
@@ -102,8 +106,8 @@ def read_by_schema(inspected: DataFrame) -> Iterator[DataFrame]:
 
 def write_by_date(records: DataFrame, root: str) -> None:
     """Write each record once into the ``source=/year=/month=/day=`` folders that its ``file_url`` names."""
-    stored = MeasuredFiles.of(records).without_copies(f"{folder_value('file_url', 'source')} <> ''")
-    placed = stored.selectExpr("*", *(f"{folder_value('file_url', level)} AS {level}" for level in FOLDER_LEVELS))
+    folders = (f"{folder_value('file_url', level)} AS {level}" for level in FOLDER_LEVELS)
+    placed = MeasuredFiles.of(records).with_file_columns(*folders).without_copies("source <> ''")
     with wide_rows(records.sparkSession):
         placed.write.partitionBy(*FOLDER_LEVELS).parquet(root)
 

@@ -25,15 +25,8 @@ class ContinuousIngest:
     ):
         self._spark, self._folder, self._chunk_size = spark, folder, chunk_size
         self.rows = BatchLog(spark, f"{folder}/rows", schema)
-        self.manifest = UpsertTable(
-            spark,
-            f"{folder}/manifest",
-            "file_url string, total_rows bigint, batches array<string>",
-            lambda rows: aggregate(
-                rows, ["file_url"], "sum(total_rows) AS total_rows", "sort_array(flatten(collect_list(batches))) AS batches"
-            ),
-            runner.BATCHES_PER_REWRITE,
-        )
+        columns = "file_url string, total_rows bigint, batches array<string>"
+        self.manifest = UpsertTable(spark, f"{folder}/manifest", columns, self._add_up, runner.BATCHES_PER_REWRITE)
 
     def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
         """Store a stream of records."""
@@ -45,9 +38,16 @@ class ContinuousIngest:
         if batch not in self.rows.batches():
             with wide_rows(records.sparkSession):
                 self.rows.append(batch, self._unseen(records), maxRecordsPerFile=str(self._chunk_size))
-        counts = aggregate(self.rows.read([batch]), ["file_url"], "count(*) AS total_rows", f"array('{batch}') AS batches")
+        counts = aggregate(
+            self.rows.read([batch]), ["file_url"], "count(*) AS total_rows", f"array('{batch}') AS batches"
+        )
         self.manifest.upsert(batch, counts)
 
+    @staticmethod
+    def _add_up(counts: DataFrame) -> DataFrame:
+        batches = "sort_array(flatten(collect_list(batches))) AS batches"
+        return aggregate(counts, ["file_url"], "sum(total_rows) AS total_rows", batches)
+
     def _unseen(self, records: DataFrame) -> DataFrame:
         measured = MeasuredFiles.of(records)
         known = merge_join(self.manifest.read(), measured.files, on=["file_url"], how="left_semi")

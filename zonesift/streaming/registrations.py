@@ -45,17 +45,23 @@ class LiveNewDomains:
     qualifying events are kept in Parquet instead, and each batch is joined with just the days around its own.
     """
 
-    _EVENT = "domain string, observed_us bigint, day bigint, lookup_id bigint, age_days int, probe_id bigint, protocol string"
+    _EVENT = (
+        "event string, domain string, observed_us bigint, day bigint, "
+        "lookup_id bigint, age_days int, probe_id bigint, protocol string"
+    )
     _MATCH = "lookup_id bigint, probe_id bigint, domain string, age_days int, protocol string"
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._folder = spark, folder
-        self._events = BatchLog(spark, f"{folder}/events", f"{self._EVENT}, event string")
+        self._events = BatchLog(spark, f"{folder}/events", self._EVENT)
         self._matches = BatchLog(spark, f"{folder}/matches", self._MATCH)
 
     def start(self, lookups: DataFrame, probes: DataFrame, every: str | None = None) -> StreamingQuery:
         """Match a stream of registration lookups with a stream of web probes."""
-        when = ("unix_micros(observed_at) AS observed_us", f"{floor_div('unix_micros(observed_at)', MICROS_PER_DAY)} AS day")
+        when = (
+            "unix_micros(observed_at) AS observed_us",
+            f"{floor_div('unix_micros(observed_at)', MICROS_PER_DAY)} AS day",
+        )
         young = by_domain(
             lookups.where("error_text IS NULL"),
             "domain_name",
@@ -95,7 +101,9 @@ def _within_a_day(with_lookups: DataFrame, with_probes: DataFrame) -> DataFrame:
     lookups = with_lookups.where("lookup_id IS NOT NULL").selectExpr(
         "domain", "lookup_id", "age_days", "observed_us AS looked_up_us", "explode(sequence(day - 1, day + 1)) AS day"
     )
-    probes = with_probes.where("probe_id IS NOT NULL").selectExpr("domain", "day", "probe_id", "protocol", "observed_us")
+    probes = with_probes.where("probe_id IS NOT NULL").selectExpr(
+        "domain", "day", "probe_id", "protocol", "observed_us"
+    )
     return (
         lookup(probes, lookups, ["domain", "day"], spread_by="probe_id")
         .where(f"abs(observed_us - looked_up_us) <= {MICROS_PER_DAY}")

@@ -33,7 +33,11 @@ def arrivals(spark: SparkSession, path: str, schema: str, files_per_batch: int |
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None, settings: dict[str, str] | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    folder: str,
+    every: str | None,
+    settings: dict[str, str] | None = None,
 ) -> StreamingQuery:
     """Start a query that keeps its progress in ``folder``.
 
