@@ -1,5 +1,6 @@
 """Building small tables, and comparing Spark results with DuckDB's."""
 
+import json
 import math
 from datetime import datetime, timezone
 from pathlib import Path
@@ -10,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from zonesift.operators.scoring import Detector
+from zonesift.operators.suffixes import SuffixRules
+from zonesift.sources.characters import default_char_pairs
+from zonesift.sources.lists import Lists, single_character_pairs
 from zonesift.sources.schemas import TABLES
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
     """Rows given as dicts, where absent columns are null, or as tuples. ``schema`` is DDL or an input table's name."""
     fields = to_arrow_schema(StructType.fromDDL(TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def table(spark: SparkSession, schema: str, rows) -> DataFrame:
@@ -35,7 +42,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        if path.exists():
+            connection.execute(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return connection
 
 
@@ -58,7 +66,7 @@ def _sorted_rows(rows: pa.Table) -> list[tuple]:
 
 def _same(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
+        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
     return left == right
 
 
@@ -73,3 +81,35 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             f"{len(got)} rows, expected {len(wanted)}, of {sorted(kinds[0])}\n"
             f"unexpected: {sorted(got_texts - wanted_texts)[:4]}\nmissing: {sorted(wanted_texts - got_texts)[:4]}"
         )
+
+
+def evaluate(spark: SparkSession, expression: str, values: list, schema: str = "x string") -> list:
+    """An SQL expression for each of ``values``, which are tuples if ``schema`` has several columns."""
+    rows = [(place, *value) if isinstance(value, tuple) else (place, value) for place, value in enumerate(values)]
+    results = table(spark, f"place int, {schema}", rows).selectExpr("place", expression).collect()
+    return [result for _, result in sorted(results)]
+
+
+def suffix_rules(spark: SparkSession, *rules: str) -> SuffixRules:
+    """Public-suffix rules from their texts."""
+    return SuffixRules(table(spark, "rule_text string", [(rule,) for rule in rules]))
+
+
+def detector(spark: SparkSession, watched: list[str], keywords: tuple[str, ...] = ("login",)) -> Detector:
+    """A detector with the built-in character pairs and a few common suffixes."""
+    entries = [("domains", name) for name in watched] + [("keywords", word) for word in keywords] + [("tlds", ".tk")]
+    return Detector(
+        Lists(table(spark, "config_lists", entries)),
+        single_character_pairs(default_char_pairs(spark)),
+        suffix_rules(spark, "com", "net", "org", "tk", "test"),
+    )
+
+
+def names(spark: SparkSession, *domains: str) -> DataFrame:
+    """A table of names."""
+    return table(spark, "domain string", [(domain,) for domain in domains])
+
+
+def json_lines(folder) -> list[dict]:
+    """The documents in a folder of JSON Lines files."""
+    return [json.loads(line) for part in sorted(Path(folder).glob("*.json")) for line in part.read_bytes().splitlines()]
