@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from zonesift.operators.lists import Lists, single_character_pairs
 from zonesift.operators.scoring import Detector
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.sources.characters import default_char_pairs
-from zonesift.sources.lists import Lists, single_character_pairs
 from zonesift.sources.schemas import TABLES
 
 

@@ -15,6 +15,8 @@ from zonesift.jobs.ingest import ingest_from_archive
 from zonesift.jobs.site_maps import save_site_trees, snapshot_listing
 from zonesift.operators import crawl, links, listing
 from zonesift.operators.listing import Selection
+from zonesift.runtime import shared_folder
+from zonesift.sources import files
 from zonesift.sources.chunk_store import ChunkStore
 
 ROOT = "https://mirror.test"
@@ -175,14 +177,17 @@ def test_from_start_page_to_stored_chunks(spark, tmp_path):
     }
 
     store = ChunkStore(spark, str(tmp_path / "store"))
-    for landing in ("first", "second"):
-        outcomes = ingest_from_archive(pages, str(tmp_path / landing), store, downloader=Downloader(open_url))
+    temporary_before = files.matching(spark, f"{shared_folder(spark)}/zonesift/landing-*")
+    for landing in (None, str(tmp_path / "kept")):
+        outcomes = ingest_from_archive(pages, Downloader(open_url), store, landing=landing)
         assert tuples(outcomes, "file_url", "status", "total_rows") == [
             (f"{ROOT}/08/good.parquet", "ingested", 2),
             (f"{ROOT}/09/absent.parquet", "failed", 0),
             (f"{ROOT}/09/good.parquet", "ingested", 2),
             (f"{ROOT}/09/junk.parquet", "failed", 0),
         ]
+    assert files.matching(spark, f"{shared_folder(spark)}/zonesift/landing-*") == temporary_before
+    assert [path.name[:4] for path in (tmp_path / "kept").iterdir()] == ["junk"]
     requests = (tmp_path / "requests").read_text()
     assert (requests.count("good.parquet"), requests.count("absent.parquet"), requests.count("notes.txt")) == (2, 2, 0)
 

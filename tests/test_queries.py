@@ -62,6 +62,7 @@ STATEMENTS = {
     portfolio.portfolio_typosquats: portfolio_sql.PORTFOLIO_TYPOSQUATS,
     portfolio.portfolio_combo_squats: portfolio_sql.PORTFOLIO_COMBO_SQUATS,
     portfolio.domain_typo_candidates: portfolio_sql.ONE_ERROR_VARIANTS,
+    portfolio.portfolio_weak_spots: portfolio_sql.WEAK_SPOTS,
     portfolio.approx_similar_portfolio_names: portfolio_sql.SIMILAR_LABELS,
     portfolio.typo_families: portfolio_sql.SINGLE_ERROR_FAMILIES,
     reports.domain_report: reports_sql.DOMAIN_REPORTS,
@@ -74,6 +75,7 @@ STATEMENTS = {
     reports.cross_domain_redirects: reports_sql.OFFSITE_REDIRECTS,
     reports.brand_in_page_title: reports_sql.BRANDS_IN_TITLES,
     reports.registrar_abuse_share: reports_sql.ABUSE_BY_REGISTRAR,
+    reports.name_server_abuse_share: reports_sql.ABUSE_BY_NAME_SERVER,
     reports.dangling_targets: reports_sql.DANGLING_TARGETS,
     reports.whois_name_server_mismatch: reports_sql.NAME_SERVER_MISMATCHES,
     reports.mail_policy_profile: reports_sql.MAIL_POLICIES,

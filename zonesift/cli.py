@@ -22,6 +22,7 @@ from zonesift.operators.crawl import START_PAGE
 from zonesift.operators.domain_reports import REPORT_COLUMNS, Evidence, domain_facts
 from zonesift.operators.found_names import NAME_COLUMNS, QUERY_NAME_ONLY, by_domain
 from zonesift.operators.listing import ZONE_PAGE, Selection
+from zonesift.operators.lists import Lists, single_character_pairs
 from zonesift.operators.lookalikes import Roles
 from zonesift.operators.scoring import Detector
 from zonesift.operators.suffixes import SuffixRules
@@ -30,7 +31,7 @@ from zonesift.runtime import build_session
 from zonesift.sources import files
 from zonesift.sources.characters import default_char_pairs
 from zonesift.sources.chunk_store import ChunkStore, Layout
-from zonesift.sources.lists import Lists, read_json_lists, read_suffix_list, single_character_pairs
+from zonesift.sources.lists import read_json_lists, read_suffix_list
 from zonesift.sources.measurements import read_measurements, with_all_columns
 from zonesift.sources.network import Network
 from zonesift.streaming.measurements import ContinuousIngest, HourlyActivity
@@ -114,7 +115,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
         outcomes = ingest.ingest_from_table(pages, spark.read.parquet(options.records), store, selection, layout)
     else:
         downloader = Downloader(_web_access(options), connections=options.connections)
-        outcomes = ingest.ingest_from_archive(pages, options.landing, store, selection, layout, downloader)
+        outcomes = ingest.ingest_from_archive(pages, downloader, store, selection, layout, options.landing)
     _finish_ingest(outcomes)
 
 
@@ -249,9 +250,9 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--max-depth", type=int, help="the start page has depth 1")
 
     options = command("ingest", _ingest, web, chunks, pages=pages, store=store)
-    origin = options.add_mutually_exclusive_group(required=True)
-    origin.add_argument("--landing", help="download the files into this folder")
-    origin.add_argument("--records", help="take the files' rows from this table instead")
+    origin = options.add_mutually_exclusive_group()
+    origin.add_argument("--landing", help="keep the downloaded files in this folder")
+    origin.add_argument("--records", help="take the files' rows from this table instead of downloading them")
     options.add_argument("--start", default=ZONE_PAGE, help="URL of the page that lists the sources, or its end")
     options.add_argument("--date", help="only this day, as YYYY-MM-DD")
     options.add_argument("--sources", nargs="+", default=(), help="only these folders, such as source=com")

@@ -1,5 +1,7 @@
 """URLs of listing pages, measurement files and web responses."""
 
+from datetime import date
+
 from zonesift.functions.names import without_root
 from zonesift.functions.sql import literal
 
@@ -32,6 +34,11 @@ def folder_value(url: str, level: str) -> str:
     return f"regexp_extract({url}, {literal(_SOURCE_AND_DATE_FOLDERS)}, {FOLDER_LEVELS.index(level) + 1})"
 
 
+def date_folders(day: date) -> str:
+    """The folders of a date as they stand in a path. This is plain text, not SQL."""
+    return f"/year={day.year:04}/month={day.month:02}/day={day.day:02}/"
+
+
 def folder_date(url: str) -> str:
     """The date that the ``year=/month=/day=`` folders name; null if there are none or it is no real date."""
     pattern = literal(_DATE_FOLDERS)

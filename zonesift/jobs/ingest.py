@@ -1,5 +1,7 @@
 """Bringing measurement files into a chunk store: from an archive, from a table of their rows, or from disk."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame
 
 from zonesift.functions.sql import literal
@@ -27,20 +29,24 @@ def ingest_from_table(
 
 def ingest_from_archive(
     pages: DataFrame,
-    landing: str,
+    downloader: Downloader,
     store: ChunkStore,
     selection: Selection = Selection(),
     layout: Layout = Layout(),
-    downloader: Downloader = Downloader(),
+    landing: str | None = None,
 ) -> DataFrame:
-    """Download the selected files of a listing that the store lacks, and store them. Returns :func:`outcomes`."""
+    """Download the selected files of a listing that the store lacks, and store them. Returns :func:`outcomes`.
+
+    The downloads are temporary, unless a ``landing`` folder is given to keep them in.
+    """
     listed = checkpoint(catalogue(pages, selection).selectExpr("file_url").distinct())
-    transfers = downloader.download(store.pending(listed, layout.formats), landing)
-    failures = transfers.selectExpr("file_url", "error")
-    if files.exists(store.spark, landing):
-        urls = transfers.selectExpr("file_url", "file_name")
-        landed = merge_join(list_files(store.spark, landing), urls, on=["file_name"], how="inner")
-        failures = union_all([failures, _store_files(landed, store, layout, "source_url")])
+    with nullcontext(landing) if landing else files.temporary_folder(store.spark, "landing") as folder:
+        transfers = downloader.download(store.pending(listed, layout.formats), folder)
+        failures = transfers.selectExpr("file_url", "error")
+        if files.exists(store.spark, folder):
+            urls = transfers.selectExpr("file_url", "file_name")
+            landed = merge_join(list_files(store.spark, folder), urls, on=["file_name"], how="inner")
+            failures = union_all([failures, _store_files(landed, store, layout, "source_url")])
     return outcomes(listed, store, layout, failures)
 
 

@@ -1,5 +1,6 @@
 """Everything known about a name, joined from the measurements and the observation logs."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -58,7 +59,13 @@ class Evidence:
         return Evidence(narrowed(self.dns_records, "query_name"), *logs)
 
 
-def domain_facts(names: DataFrame, evidence: Evidence, suffixes: SuffixRules, now: datetime | None = None) -> DataFrame:
+def domain_facts(
+    names: DataFrame,
+    evidence: Evidence,
+    suffixes: SuffixRules,
+    now: datetime | None = None,
+    abused_suffixes: Collection[str] = ABUSED_SUFFIXES,
+) -> DataFrame:
     """One wide row for each of ``names`` (distinct and canonical, in ``domain``), as of ``now``.
 
     A source that failed or knows nothing leaves its own columns null and touches no others. Select the columns
@@ -77,7 +84,7 @@ def domain_facts(names: DataFrame, evidence: Evidence, suffixes: SuffixRules, no
     return suffixes.split(joined, "domain").selectExpr(
         f"* EXCEPT ({', '.join(defaults)})",
         *(f"coalesce({column}, {default}) AS {column}" for column, default in defaults.items()),
-        f"{one_of('suffix', ABUSED_SUFFIXES)} AS suspicious_tld",
+        f"{one_of('suffix', abused_suffixes)} AS suspicious_tld",
     )
 
 

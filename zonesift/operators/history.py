@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from zonesift.functions.names import canonical
 from zonesift.functions.sql import once, one_of
 from zonesift.functions.times import utc_date
-from zonesift.functions.urls import folder_date
+from zonesift.functions.urls import date_folders, folder_date
 from zonesift.operators.chunking import ROW_BIT, ROW_WORD
 from zonesift.operators.dns_facts import NO_ERROR, NO_SUCH_NAME, daily_name_servers
 from zonesift.operators.found_names import by_domain
@@ -35,7 +35,7 @@ def folder_dates(records: DataFrame) -> list[date]:
 
 def of_folder_date(records: DataFrame, day: date) -> DataFrame:
     """The records of one date's folders. The plain substring test lets Parquet skip other dates' row groups."""
-    folders = f"/year={day.year:04}/month={day.month:02}/day={day.day:02}/"
+    folders = date_folders(day)
     are_first = f"instr(file_url, '{folders}') = instr(file_url, '/year=') OR {folder_date('file_url')} = DATE '{day}'"
     return records.where(f"contains(file_url, '{folders}') AND ({are_first})")
 

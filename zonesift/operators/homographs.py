@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.functions.sql import once
+from zonesift.operators.lists import Lists
 from zonesift.operators.relational import aggregate, lookup, sized, union_all
 from zonesift.operators.suffixes import SuffixRules
-from zonesift.sources.lists import Lists
 
 ENCODED_PREFIX = "xn--"
-# What a watched name is reckoned to have in spellings of single characters when their table is sized for broadcast.
-SPELLINGS_PER_WATCHED_NAME = 500
 
 
 def decode_label(label: str) -> str | None:
@@ -60,7 +58,7 @@ def homographs(names: DataFrame, config: Lists, char_pairs: Lists, suffixes: Suf
         spellings,
         ["length", "position", "character"],
         spread_by="suspect",
-        table_rows=config.size("domains") * SPELLINGS_PER_WATCHED_NAME,
+        table_rows=config.total_length("domains") * (char_pairs.entries_per_character("confusable") + 1),
     )
     keys = ["target", "suspect", "decoded_label"]
     return (

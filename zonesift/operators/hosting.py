@@ -1,7 +1,6 @@
 """Where names are hosted, and which names share their hosting."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from zonesift.functions.addresses import dotted_quad_number, private_range
 from zonesift.functions.sql import once
@@ -52,15 +51,19 @@ def names_by_address(records: DataFrame) -> DataFrame:
 
 def geography(records: DataFrame, ranges: DataFrame) -> DataFrame:
     """Distinct addresses and names per network, per country and overall."""
-    located = with_location(_well_formed_hosting(records).drop("ip"), ranges, ["country_code", "asn"]).selectExpr(
-        "domain", "ip_number", "coalesce(country_code, 'unknown') AS country_code", "coalesce(asn, 'unknown') AS asn"
+    located = with_location(_well_formed_hosting(records), ranges, ["country_code", "asn"])
+    country, network = "coalesce(country_code, 'unknown')", "coalesce(asn, 'unknown')"
+    levels = located.selectExpr(
+        "domain",
+        "ip_number",
+        f"stack(3, 'network', {country}, {network}, 'country', {country}, NULL, 'all') AS (level, country_code, asn)",
     )
-    return (
-        located.rollup("country_code", "asn")
-        .agg(F.expr("count(DISTINCT ip_number) AS address_count"), F.expr("count(DISTINCT domain) AS domain_count"))
-        .selectExpr(
-            "CASE WHEN country_code IS NULL THEN 'all' WHEN asn IS NULL THEN 'country' ELSE 'network' END AS level", "*"
-        )
+    even_if_empty = records.sparkSession.sql("SELECT 'all' AS level")
+    return aggregate(
+        levels.unionByName(even_if_empty, allowMissingColumns=True),
+        ["level", "country_code", "asn"],
+        "count(DISTINCT ip_number) AS address_count",
+        "count(DISTINCT domain) AS domain_count",
     )
 
 

@@ -1,0 +1,82 @@
+"""Hand-kept lists that rules consult: the watch-list, lure words, risky suffixes, character pairs and suffix rules."""
+
+import uuid
+from collections import Counter
+
+from pyspark.sql import DataFrame
+
+from zonesift.functions.sql import literal, one_of, string_array
+from zonesift.operators.relational import aggregate
+from zonesift.runtime import broadcast_limit
+
+# Twice the length of the full public-suffix list.
+INLINE_ENTRIES = 20_000
+
+
+class Lists:
+    """Named sets of texts, from a table of ``(list_name, entry)``. Null and repeated entries are ignored.
+
+    A table of ordinary size is read once and written into query plans as constants, so that testing membership
+    needs no join. A larger one stays a table, and the same tests become subqueries.
+    """
+
+    def __init__(self, entries: DataFrame):
+        self._spark = entries.sparkSession
+        self._table = entries.selectExpr("list_name", "entry").where("entry IS NOT NULL")
+        limit = min(INLINE_ENTRIES, broadcast_limit(self._spark))
+        rows = self._table.take(limit + 1)
+        self._inline: dict[str, set[str]] | None = None
+        if len(rows) <= limit:
+            self._inline = {}
+            for row in rows:
+                self._inline.setdefault(row.list_name, set()).add(row.entry)
+            sizes = [(name, len(texts), len("".join(texts).lower())) for name, texts in self._inline.items()]
+        else:
+            self._view = f"zonesift_lists_{uuid.uuid4().hex}"
+            self._table = self._table.distinct()
+            self._table.createGlobalTempView(self._view)
+            sizes = aggregate(self._table, ["list_name"], "count(*)", "sum(length(lower(entry)))").collect()
+        self._sizes = {name: size for name, size, _ in sizes}
+        self._lengths = {name: length for name, _, length in sizes}
+
+    def names(self) -> list[str]:
+        """The names of the lists that have entries."""
+        return sorted(self._sizes)
+
+    def size(self, name: str) -> int:
+        """The number of entries of a list."""
+        return self._sizes.get(name, 0)
+
+    def total_length(self, name: str) -> int:
+        """The number of characters in all entries of a list, in lower case."""
+        return self._lengths.get(name, 0)
+
+    def entries_per_character(self, name: str) -> int:
+        """An upper bound on how many entries of a list hold any one character."""
+        if self._inline is None:
+            return self.size(name)
+        uses = Counter(character for text in self._inline.get(name, ()) for character in set(text))
+        return max(uses.values(), default=0)
+
+    def holds(self, name: str, value: str) -> str:
+        """SQL condition: the list has the SQL expression ``value`` as an entry. Not for use inside a lambda."""
+        if self._inline is None:
+            return f"({value} IN (SELECT entry FROM global_temp.{self._view} WHERE list_name = {literal(name)}))"
+        return one_of(value, sorted(self._inline.get(name, ())))
+
+    def entries(self, name: str, column: str = "entry") -> DataFrame:
+        """A list as a table with one column."""
+        if self._inline is None:
+            return self._table.where(f"list_name = {literal(name)}").selectExpr(f"entry AS {column}")
+        return self._spark.sql(f"SELECT explode({string_array(sorted(self._inline.get(name, ())))}) AS {column}")
+
+    def replacing(self, name: str, entries: DataFrame) -> "Lists":
+        """These lists with one of them exchanged for the values of a one-column table."""
+        replacement = entries.toDF("entry").selectExpr(f"{literal(name)} AS list_name", "entry")
+        return Lists(self._table.where(f"list_name <> {literal(name)}").unionByName(replacement))
+
+
+def single_character_pairs(char_pairs: DataFrame) -> Lists:
+    """The ``confusable`` and ``keyboard`` lists, each entry being an original character and its substitute."""
+    usable = char_pairs.where("length(original) = 1 AND length(substitute) = 1 AND original <> substitute")
+    return Lists(usable.selectExpr("kind AS list_name", "concat(original, substitute) AS entry"))

@@ -4,7 +4,6 @@ No rule looks at every pair. Each derives keys from both sides such that a match
 the key, and tests the pairs that come out. A rule may return a pair more than once.
 """
 
-from collections.abc import Sequence
 from enum import Enum
 
 from pyspark.sql import DataFrame
@@ -13,10 +12,10 @@ from zonesift.functions.names import base, first_label, leading_labels, main_lab
 from zonesift.functions.similarity import CODE_POINT_BITS, letter_set, letters_missing, match_ratio, placed_characters
 from zonesift.functions.sql import once
 from zonesift.operators import typos
+from zonesift.operators.lists import Lists
 from zonesift.operators.relational import lookup, sized, spread
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.operators.text_keys import SHORT_ANCHORS, with_anchor_key, with_bigram_keys, with_substring_keys
-from zonesift.sources.lists import Lists
 
 # Limits of the rules: how much longer a label with a look-alike character may be, the share of equal positions
 # above which a pair of characters also counts backwards, and the match ratio from which a piece imitates a brand.
@@ -24,8 +23,8 @@ SUBSTITUTION_LENGTH_DIFFERENCE = 10
 MOSTLY_EQUAL_SHARE = 0.6
 BRAND_RATIO = 0.7
 
-# What a watched name is reckoned to contribute to a key table when that table is sized for broadcast.
-KEYS_PER_WATCHED_NAME = 100
+# No scheme gives a name more keys than it has characters plus this many, which only typing errors come close to.
+EXTRA_KEYS_PER_NAME = 15
 
 
 class Roles(Enum):
@@ -40,7 +39,7 @@ class Pairing:
 
     def __init__(self, names: DataFrame, config: Lists, roles: Roles = Roles.FOUND_AS_SUSPECT):
         self.watched, self.found = ("target", "suspect") if roles is Roles.FOUND_AS_SUSPECT else ("suspect", "target")
-        self._watched_keys = config.size("domains") * KEYS_PER_WATCHED_NAME
+        self._watched_keys = config.total_length("domains") + EXTRA_KEYS_PER_NAME * config.size("domains")
         self.names = {
             self.watched: config.entries("domains", self.watched),
             self.found: spread(names.selectExpr(once(**{self.found: "domain"})), self.found),
@@ -48,10 +47,13 @@ class Pairing:
         self.sides = {role: _described(rows, role) for role, rows in self.names.items()}
         self.targets, self.suspects = self.sides["target"], self.sides["suspect"]
 
-    def join(self, *, target: DataFrame, suspect: DataFrame, on: Sequence[str] = ("key",)) -> DataFrame:
-        """Join keys derived from both sides. The found names stay where they are if the watch-list is small."""
+    def join(self, *, target: DataFrame, suspect: DataFrame, fan_out: int = 1) -> DataFrame:
+        """Join both sides on ``key``, where each key of a watched name may have been turned into ``fan_out`` others.
+
+        If that bounds the watch-list's keys to few enough, they are broadcast and the found names stay where they are.
+        """
         watched, found = (target, suspect) if self.watched == "target" else (suspect, target)
-        return lookup(found, watched, on, spread_by=self.found, table_rows=self._watched_keys)
+        return lookup(found, watched, ["key"], spread_by=self.found, table_rows=self._watched_keys * fan_out)
 
 
 def _described(names: DataFrame, role: str) -> DataFrame:
@@ -108,7 +110,7 @@ def char_substitutions(pairing: Pairing, char_pairs: Lists) -> DataFrame:
             AND size(array_intersect(target_places, suspect_places)) / {longer} > {MOSTLY_EQUAL_SHARE}D
     END"""
     return (
-        pairing.join(**sides)
+        pairing.join(**sides, fan_out=char_pairs.entries_per_character("confusable") + 1)
         .where(f"abs(target_length - suspect_length) <= {SUBSTITUTION_LENGTH_DIFFERENCE} AND {looks_alike}")
         .selectExpr("target", "suspect")
     )

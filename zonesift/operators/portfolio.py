@@ -1,22 +1,27 @@
-"""Look-alike searches for a portfolio: a watch-list that is itself large and grows.
+"""Protecting a portfolio: a watch-list that is itself large and grows.
 
 A portfolio is a table of ``(owner_id, domain_name)``. Names on both sides are split by public-suffix rules.
 """
 
 from collections.abc import Iterator
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from zonesift.functions.similarity import letter_set, omitted, replaced, swapped
 from zonesift.functions.sql import once, tags
+from zonesift.functions.times import instant, whole_days
+from zonesift.functions.web import certificate_time
 from zonesift.operators import typos
-from zonesift.operators.dns_facts import NO_ERROR
+from zonesift.operators.dns_facts import NO_ERROR, mail_policies
+from zonesift.operators.domain_reports import Evidence
+from zonesift.operators.lists import Lists
 from zonesift.operators.lookalikes import beside_keyword, tokens
+from zonesift.operators.observations import current_certificates, current_registrations
 from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread, union_all
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.operators.text_keys import with_anchor_key, with_segment_keys, with_substring_keys, with_window_keys
 from zonesift.runtime import checkpoint
-from zonesift.sources.lists import Lists
 
 # A key that more protected names share than this, such as a common ending, is made more specific before the join.
 CROWDED_KEY = 256
@@ -24,6 +29,7 @@ MAX_REFINEMENTS = 3
 LONGEST_LABEL = 63
 
 CHANGE_KINDS = ("confusable", "keyboard", "omission", "swap")
+RENEWAL_DAYS = 30
 
 
 def _registered(rows: DataFrame, name: str, suffixes: SuffixRules, role: str) -> DataFrame:
@@ -142,3 +148,36 @@ def one_error_variants(
     return merge_join(variants, in_use, on=["candidate"]).selectExpr(
         *variants.columns, "coalesce(in_use, false) AS in_use"
     )
+
+
+def weak_spots(
+    portfolio: DataFrame, evidence: Evidence, suffixes: SuffixRules, now: datetime | None = None
+) -> DataFrame:
+    """Each owner's registered domains with the ``warnings`` that make a domain easy to lose or to forge.
+
+    A warning needs an observation: nothing is said about a domain's mail, say, unless it was asked for mail hosts.
+    """
+    held = suffixes.registrations(portfolio, "domain_name", "owner_id").selectExpr(
+        "owner_id", "registered_domain AS domain"
+    )
+    holdings, holding_count = counted(held.distinct())
+    facts = merge_join(
+        holdings.selectExpr("domain").distinct(),
+        current_registrations(evidence.whois_lookups, now),
+        current_certificates(evidence.tls_probes),
+        mail_policies(evidence.dns_records),
+        on=["domain"],
+    )
+    warnings = {
+        "registration_expiring": f"registration_days_left < {RENEWAL_DAYS}",
+        "certificate_expiring": f"certificate_days_left < {RENEWAL_DAYS}",
+        "no_spf": "NOT has_spf",
+        "no_dmarc": "NOT has_dmarc",
+    }
+    checked = facts.selectExpr(
+        "domain",
+        f"{whole_days(instant(now), 'expiration_date')} AS registration_days_left",
+        f"{whole_days(instant(now), certificate_time('not_after'))} AS certificate_days_left",
+        f"{tags(warnings)} AS warnings",
+    )
+    return lookup(holdings, checked, ["domain"], spread_by="owner_id", table_rows=holding_count)

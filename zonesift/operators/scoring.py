@@ -5,11 +5,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from zonesift.functions.sql import tags
+from zonesift.operators.lists import Lists
 from zonesift.operators.lookalikes import Pairing, Roles, brand_imitations, char_substitutions, embeddings, typosquats
 from zonesift.operators.relational import aggregate, union_all
 from zonesift.operators.suffixes import PART_COLUMNS, SuffixRules
 from zonesift.runtime import checkpoint
-from zonesift.sources.lists import Lists
 
 # Points of each rule, in the order in which results list them, and the limits at which a score or length counts.
 PAIR_POINTS = {

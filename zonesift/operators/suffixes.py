@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from zonesift.functions.names import canonical, first_label, label_count, last_labels, without_root
 from zonesift.functions.sql import once
-from zonesift.sources.lists import Lists
+from zonesift.operators.lists import Lists
 
 PART_COLUMNS = ("subdomain", "label", "suffix", "registered_domain")
 

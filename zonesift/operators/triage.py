@@ -2,14 +2,20 @@
 
 from pyspark.sql import DataFrame
 
-from zonesift.functions.names import without_root
+from zonesift.functions.names import canonical, without_root
 from zonesift.operators.dns_facts import services
 from zonesift.operators.found_names import by_domain
-from zonesift.operators.relational import aggregate, merge_join, top_per_group
+from zonesift.operators.relational import aggregate, lookup, merge_join, top_per_group
 from zonesift.operators.scoring import IS_HIGH_RISK, PAIR_POINTS, Detector
 
 QUEUE_LENGTH = 20
 
+_VERDICT_FIGURES = (
+    "count(is_phishing) AS reviewed_count",
+    "count_if(is_phishing) AS phishing_count",
+    "try_divide(count_if(is_phishing), count(is_phishing)) AS phishing_share",
+)
+
 
 def strongest_lookalikes(pairs: DataFrame, limit: int = QUEUE_LENGTH) -> DataFrame:
     """The best-scoring suspects of each target, leaving out the target itself and the names under it."""
@@ -89,6 +95,18 @@ def takedown_list(
     )
 
 
+def abuse_by_name_server(records: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Per name server: the names that were ever delegated to it, and how many of those are reviewed and phishing."""
+    answers = records.where("query_type = 'NS' AND ns_address IS NOT NULL")
+    served = by_domain(answers, "query_name", f"{canonical('ns_address')} AS name_server").distinct()
+    return aggregate(
+        lookup(served.where("name_server IS NOT NULL"), verdicts, ["domain"], how="left", spread_by="name_server"),
+        ["name_server"],
+        "count(*) AS domain_count",
+        *_VERDICT_FIGURES,
+    )
+
+
 def abuse_by_registrar(registrations: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Per registrar: its names, how many are new, reviewed and confirmed as phishing, and their median age.
 
@@ -100,8 +118,6 @@ def abuse_by_registrar(registrations: DataFrame, verdicts: DataFrame) -> DataFra
         ["coalesce(nullif(trim(lower(registrar)), ''), 'unknown') AS registrar"],
         "count(*) AS domain_count",
         "count_if(is_newly_registered) AS new_count",
-        "count(is_phishing) AS reviewed_count",
-        "count_if(is_phishing) AS phishing_count",
-        "try_divide(count_if(is_phishing), count(is_phishing)) AS phishing_share",
+        *_VERDICT_FIGURES,
         "median(age_days) AS median_age_days",
     )

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from zonesift.functions.similarity import first_difference, letters_missing, swapped
 from zonesift.functions.sql import once
+from zonesift.operators.lists import Lists
 from zonesift.operators.text_keys import with_segment_keys, with_window_keys
-from zonesift.sources.lists import Lists
 
 MAX_LENGTH_DIFFERENCE = 2
 # Any edits are a typing error while they number less than a fifth of the longer label.

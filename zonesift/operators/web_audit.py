@@ -7,12 +7,12 @@ from zonesift.functions.sql import once
 from zonesift.functions.urls import host
 from zonesift.functions.web import certificate_time
 from zonesift.operators.found_names import by_domain
+from zonesift.operators.lists import Lists
 from zonesift.operators.relational import aggregate, lookup, merge_join, with_group_count
 from zonesift.operators.scoring import Detector
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.operators.text_keys import SHORT_ANCHORS, with_anchor_key, with_distinct_substring_keys
 from zonesift.runtime import checkpoint
-from zonesift.sources.lists import Lists
 
 
 def audit_certificates(certificates: DataFrame) -> DataFrame:

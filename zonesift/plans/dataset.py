@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from zonesift.operators import observations
 from zonesift.operators.domain_reports import Evidence
 from zonesift.operators.found_names import found_names
+from zonesift.operators.lists import Lists, single_character_pairs
 from zonesift.operators.relational import empty_table
 from zonesift.operators.scoring import Detector
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.sources import files
-from zonesift.sources.lists import Lists, single_character_pairs
 from zonesift.sources.schemas import TABLES
 from zonesift.streaming.runner import arrivals
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from zonesift.operators import label_similarity, portfolio
-from zonesift.plans.dataset import Dataset
+from zonesift.plans.dataset import ANALYSIS_TIME, Dataset
 
 
 def portfolio_typosquats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +24,12 @@ def domain_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.one_error_variants(data.brand_portfolio, data.dns_records, data.suffixes, data.char_pairs)
 
 
+def portfolio_weak_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each protected domain with what invites abuse of it: a lapsing registration or certificate, no mail policy."""
+    data = Dataset(spark, data_dir)
+    return portfolio.weak_spots(data.brand_portfolio, data.evidence, data.suffixes, ANALYSIS_TIME)
+
+
 def approx_similar_portfolio_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queried labels that share at least 60% of their trigrams with a protected label."""
     data = Dataset(spark, data_dir)

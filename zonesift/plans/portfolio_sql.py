@@ -1,5 +1,6 @@
 """The results of :mod:`zonesift.plans.portfolio` in DuckDB SQL."""
 
+from zonesift.plans.reports_sql import AUDITED_CERTIFICATES, CURRENT_REGISTRATIONS, MAIL_POLICIES
 from zonesift.plans.shared_sql import (
     IS_BESIDE_KEYWORD,
     IS_TOKEN,
@@ -53,6 +54,19 @@ FROM (SELECT registered_domain AS protected, changed || '.' || suffix AS candida
       FROM changes WHERE changed NOT IN ('', label) GROUP BY ALL)
 """
 
+WEAK_SPOTS = f"""
+SELECT domain, owner_id,
+       floor((epoch(expiration_date) - epoch(DATE '2025-01-05')) / 86400)::INT AS registration_days_left,
+       floor((epoch(expires_at) - epoch(DATE '2025-01-05')) / 86400)::INT AS certificate_days_left,
+       if(registration_days_left < 30, ['registration_expiring'], [])
+       || if(certificate_days_left < 30, ['certificate_expiring'], [])
+       || if(NOT has_spf, ['no_spf'], []) || if(NOT has_dmarc, ['no_dmarc'], []) AS warnings
+FROM (SELECT DISTINCT owner_id, registered_domain AS domain
+      FROM brand_portfolio JOIN ({_PROTECTED}) ON name = lower(domain_name))
+LEFT JOIN ({CURRENT_REGISTRATIONS}) USING (domain) LEFT JOIN ({AUDITED_CERTIFICATES}) USING (domain)
+LEFT JOIN ({MAIL_POLICIES}) USING (domain)
+"""
+
 _TRIGRAMS = "list_distinct(list_transform(generate_series(1, length(label) - 2), lambda i: label[i:i + 2]))"
 
 SIMILAR_LABELS = f"""

@@ -103,6 +103,12 @@ def registrar_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return triage.abuse_by_registrar(data.registrations, data.verdicts)
 
 
+def name_server_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name servers compared by confirmed phishing among their names; one notice to such an operator reaches many."""
+    data = Dataset(spark, data_dir)
+    return triage.abuse_by_name_server(data.dns_records, data.verdicts)
+
+
 def dangling_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records that point at a name which does not exist, and which anyone could therefore register."""
     return dns_facts.dangling_links(Dataset(spark, data_dir).dns_records)

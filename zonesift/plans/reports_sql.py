@@ -124,6 +124,13 @@ SELECT coalesce(nullif(trim(lower(registrar), ' '), ''), 'unknown') AS registrar
 FROM ({CURRENT_REGISTRATIONS}) LEFT JOIN ({VERDICTS}) USING (domain) WHERE whois_error IS NULL GROUP BY 1
 """
 
+ABUSE_BY_NAME_SERVER = f"""
+SELECT name_server, count(*) AS domain_count, count(is_phishing) AS reviewed_count,
+       count(*) FILTER (is_phishing) AS phishing_count, phishing_count / nullif(reviewed_count, 0) AS phishing_share
+FROM (SELECT DISTINCT domain, {canonical("ns_address")} AS name_server FROM ({NAMED_RECORDS}) WHERE query_type = 'NS')
+LEFT JOIN ({VERDICTS}) USING (domain) WHERE name_server IS NOT NULL GROUP BY name_server
+"""
+
 DANGLING_TARGETS = f"""
 SELECT {canonical("response_name")} AS owner_name, role, {canonical("spelled")} AS target,
        epoch_ms(max(timestamp_ms)) AS last_seen

@@ -1,66 +1,11 @@
-"""Hand-kept lists: the watch-list, lure words, risky suffixes, character pairs and public-suffix rules."""
+"""Reading hand-kept lists from the plain files in which people keep them."""
 
-import uuid
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from zonesift.functions.sql import literal, one_of, quoted, string_array
-from zonesift.runtime import broadcast_limit
-
-# Twice the length of the full public-suffix list.
-INLINE_ENTRIES = 20_000
-
-
-class Lists:
-    """Named sets of texts, from a table of ``(list_name, entry)``. Null and repeated entries are ignored.
-
-    A table of ordinary size is read once and written into query plans as constants, so that testing membership
-    needs no join. A larger one stays a table, and the same tests become subqueries.
-    """
-
-    def __init__(self, entries: DataFrame):
-        self._spark = entries.sparkSession
-        self._table = entries.selectExpr("list_name", "entry").where("entry IS NOT NULL")
-        limit = min(INLINE_ENTRIES, broadcast_limit(self._spark))
-        rows = self._table.take(limit + 1)
-        self._inline: dict[str, set[str]] | None = None
-        if len(rows) <= limit:
-            self._inline = {}
-            for row in rows:
-                self._inline.setdefault(row.list_name, set()).add(row.entry)
-            self._sizes = {name: len(texts) for name, texts in self._inline.items()}
-        else:
-            self._view = f"zonesift_lists_{uuid.uuid4().hex}"
-            self._table = self._table.distinct()
-            self._table.createGlobalTempView(self._view)
-            self._sizes = dict(self._table.groupBy("list_name").count().collect())
-
-    def names(self) -> list[str]:
-        """The names of the lists that have entries."""
-        return sorted(self._sizes)
-
-    def size(self, name: str) -> int:
-        """The number of entries of a list."""
-        return self._sizes.get(name, 0)
-
-    def holds(self, name: str, value: str) -> str:
-        """SQL condition: the list has the SQL expression ``value`` as an entry."""
-        if self._inline is None:
-            return f"({value} IN (SELECT entry FROM global_temp.{self._view} WHERE list_name = {literal(name)}))"
-        return one_of(value, sorted(self._inline.get(name, ())))
-
-    def entries(self, name: str, column: str = "entry") -> DataFrame:
-        """A list as a table with one column."""
-        if self._inline is None:
-            return self._table.where(f"list_name = {literal(name)}").selectExpr(f"entry AS {column}")
-        return self._spark.sql(f"SELECT explode({string_array(sorted(self._inline.get(name, ())))}) AS {column}")
-
-    def replacing(self, name: str, entries: DataFrame) -> "Lists":
-        """These lists with one of them exchanged for the values of a one-column table."""
-        replacement = entries.toDF("entry").selectExpr(f"{literal(name)} AS list_name", "entry")
-        return Lists(self._table.where(f"list_name <> {literal(name)}").unionByName(replacement))
+from zonesift.functions.sql import literal, quoted
+from zonesift.operators.relational import union_all
 
 
 def read_json_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
@@ -68,13 +13,12 @@ def read_json_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
     ``paths`` gives the document of each key. A document without its key is an empty list; a broken one is an error.
     """
-    lists = [
+    return union_all(
         spark.read.json(path, schema=f"{quoted(key)} array<string>", multiLine=True, mode="FAILFAST").selectExpr(
             f"{literal(key)} AS list_name", f"explode({quoted(key)}) AS entry"
         )
         for key, path in paths.items()
-    ]
-    return reduce(DataFrame.unionByName, lists)
+    )
 
 
 def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
@@ -84,9 +28,3 @@ def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, wholetext=True).selectExpr(
         f"explode(regexp_extract_all({public_section}, {rule})) AS rule_text"
     )
-
-
-def single_character_pairs(char_pairs: DataFrame) -> Lists:
-    """The ``confusable`` and ``keyboard`` lists, each entry being an original character and its substitute."""
-    usable = char_pairs.where("length(original) = 1 AND length(substitute) = 1 AND original <> substitute")
-    return Lists(usable.selectExpr("kind AS list_name", "concat(original, substitute) AS entry"))

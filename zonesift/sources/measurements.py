@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from zonesift.functions.sql import one_of
-from zonesift.functions.urls import FOLDER_LEVELS, folder_value
+from zonesift.functions.urls import FOLDER_LEVELS, date_folders, folder_value
 from zonesift.operators.chunking import MeasuredFiles
 from zonesift.operators.relational import empty_table, lookup, spread
 from zonesift.runtime import checkpoint, wide_rows
@@ -119,14 +119,14 @@ def read_by_date(
     sources: Collection[str] = (),
     schema: StructType | None = None,
 ) -> DataFrame:
-    """The records in the folders of one date and some sources; the files in other folders are not opened.
+    """The records in the folders of one date and some sources; other dates are not even listed.
 
     The folder values are columns and stay zero-padded texts. Without ``schema`` it is taken from the files.
     """
     path = files.glob_escaped(root)
     columns = [field for field in (schema or spark.read.parquet(path).schema) if field.name not in FOLDER_LEVELS]
-    folders = [StructField(level, StringType()) for level in FOLDER_LEVELS]
-    records = spark.read.schema(StructType(columns + folders)).parquet(path)
-    if day:
-        records = records.where(f"year = '{day.year:04}' AND month = '{day.month:02}' AND day = '{day.day:02}'")
+    levels = [StructField(level, StringType()) for level in FOLDER_LEVELS]
+    folders = files.matching(spark, f"{path}/source=*{date_folders(day) if day else ''}")
+    reader = spark.read.schema(StructType(columns + levels)).option("basePath", root)
+    records = reader.parquet(*map(files.glob_escaped, folders))
     return records.where(one_of("source", sources)) if sources else records
