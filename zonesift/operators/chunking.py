@@ -4,15 +4,15 @@ A file is the rows of one ``file_url`` in ``row_no`` order; rows that agree in b
 file may hold a large share of all rows, so nothing here sorts or numbers a whole file in one task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.operators.found_names import names_of_row
-from zonesift.operators.relational import aggregate, counted, lookup, merge_join, sized
-from zonesift.runtime import broadcast_limit, checkpoint, parallelism
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join
+from zonesift.runtime import checkpoint, parallelism
 
 DEFAULT_CHUNK_SIZE = 8192
 WHOLE_FILE = 2**63 - 1
@@ -43,23 +43,20 @@ class MeasuredFiles:
     is_flooded: bool
 
     @classmethod
-    def of(cls, records: DataFrame, chosen: DataFrame | None = None, chosen_count: int = 0) -> "MeasuredFiles":
-        """Measure all files, or just the ``chosen_count`` distinct ones of ``chosen``.
+    def of(cls, records: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None) -> "MeasuredFiles":
+        """Measure ``records``. ``files`` gets each ``file_url`` with its ``total_rows`` and ``first_row_no``.
 
-        ``files`` has each ``file_url`` with its ``total_rows``, its ``first_row_no`` and the columns of ``chosen``.
+        ``choose`` may drop rows of that table and add columns to it.
         """
-        keys = records
-        if chosen is not None and chosen_count <= broadcast_limit(records.sparkSession):
-            keys = records.join(sized(chosen, chosen_count), "file_url", "left_semi")
         files = aggregate(
-            _words(keys),
+            _words(records),
             ["file_url"],
             "sum(distinct_rows) AS total_rows",
             "min(first_row_no) AS first_row_no",
             "max(last_row_no) - (sum(distinct_rows) - 1) > min(first_row_no) AS has_gaps",
             f"max(delivered_rows) > {_FLOOD_OF_COPIES} AS is_flooded",
         )
-        files = checkpoint(files if chosen is None else merge_join(files, chosen, on=["file_url"], how="inner"))
+        files = checkpoint(choose(files) if choose else files)
         figures = files.selectExpr(
             "count(*) AS file_count",
             "coalesce(sum(total_rows), 0) AS row_count",
@@ -70,7 +67,7 @@ class MeasuredFiles:
         return cls(records, files.drop("has_gaps", "is_flooded"), **figures.asDict())
 
     def with_file_columns(self, *per_file: str) -> "MeasuredFiles":
-        """Add the SQL expressions ``per_file`` to the records; they are computed once per row of ``files``."""
+        """Keep the records of ``files`` and add the SQL expressions ``per_file``, computed once per file."""
         facts = self.files.selectExpr("file_url", *per_file)
         records = lookup(self._thinned(), facts, ["file_url"], spread_by="row_no", table_rows=self.file_count)
         return replace(self, records=records, is_flooded=False)

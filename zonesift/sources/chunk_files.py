@@ -1,0 +1,99 @@
+"""The part of the chunk store that runs inside tasks: turning sorted Arrow batches into files.
+
+The batches have the ``folder`` and ``chunk_no`` that a row belongs to, the ``formats`` wanted for it, its ``row_no``,
+and the whole measurement as the struct ``record``.
+"""
+
+import json
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain, groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv, parquet
+
+from zonesift.sources.task_files import atomic_output, discard_drafts, locate
+
+MANIFEST_NAMES = {"parquet": "manifest.json", "csv": "manifest-csv.json"}
+CHUNK_KEY = ("folder", "chunk_no")
+CHUNK_SCHEMA = "file_url string, folder string, chunk_no bigint, row_count bigint, format string"
+PACKED_SCHEMA = "folder string, chunk_no bigint, row_no bigint, rows binary"
+
+Batches = Iterator[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class ChunkWriter:
+    """Writes the files of the store at ``root``. ``run_token`` marks this run's unfinished files as its own."""
+
+    root: str
+    run_token: str
+
+    def write_rows(self, batches: Batches) -> Batches:
+        """Stream each chunk's rows into its files, and report every file in :data:`CHUNK_SCHEMA`."""
+        file_system, base = locate(self.root)
+        open_writer = {"parquet": partial(parquet.ParquetWriter, store_schema=False), "csv": csv.CSVWriter}
+        chunks = groupby(_runs(batches, CHUNK_KEY), lambda run: [run[key][0].as_py() for key in CHUNK_KEY])
+        for (folder, chunk_no), runs in chunks:
+            first, writers, row_count = next(runs), {}, 0
+            with ExitStack() as stack:
+                for file_format in first["formats"][0].as_py().split():
+                    path = f"{base}/{folder}/{chunk_no}.{file_format}"
+                    stream = stack.enter_context(atomic_output(file_system, path, self.run_token))
+                    schema = _records(first[:0], file_format).schema
+                    writers[file_format] = stack.enter_context(open_writer[file_format](stream, schema))
+                for run in chain([first], runs):
+                    row_count += run.num_rows
+                    for file_format, writer in writers.items():
+                        writer.write_batch(_records(run, file_format))
+            file_url = first["record"].field("file_url")[0].as_py()
+            chunk = {"file_url": file_url, "folder": folder, "chunk_no": chunk_no, "row_count": row_count}
+            yield pa.RecordBatch.from_pylist([chunk | {"format": file_format} for file_format in writers])
+
+    def write_packed(self, batches: Batches) -> Batches:
+        """:meth:`write_rows` for the sorted output of :func:`pack`."""
+        blocks = (content.as_buffer() for batch in batches for content in batch["rows"])
+        return self.write_rows(chain.from_iterable(map(pa.ipc.open_stream, blocks)))
+
+    def write_manifests(self, batches: Batches) -> Batches:
+        """Write each row, less its ``folder``, as the manifest of that folder and its ``format``."""
+        file_system, base = locate(self.root)
+        for batch in batches:
+            for manifest in batch.to_pylist():
+                folder, name = f"{base}/{manifest.pop('folder')}", MANIFEST_NAMES[manifest["format"]]
+                with atomic_output(file_system, f"{folder}/{name}", self.run_token) as stream:
+                    stream.write(json.dumps(manifest, indent=2).encode())
+                discard_drafts(file_system, folder, self.run_token)
+            yield batch.select(["folder"])
+
+
+def pack(batches: Batches) -> Batches:
+    """Turn each run of consecutive rows into one row that holds them in Arrow's compressed columnar format."""
+    for run in _runs(batches, [*CHUNK_KEY, "_block"]):
+        content = pa.BufferOutputStream()
+        with pa.ipc.new_stream(content, run.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
+            writer.write_batch(run)
+        yield run.select([*CHUNK_KEY, "row_no"])[:1].append_column("rows", pa.array([content.getvalue().to_pybytes()]))
+
+
+def _runs(batches: Batches, keys: Sequence[str]) -> Batches:
+    """Cut sorted batches wherever one of ``keys`` changes."""
+    for batch in batches:
+        changes = reduce(pc.or_, (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys))
+        starts = np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1
+        for start, stop in pairwise([0, *starts, batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
+def _records(run: pa.RecordBatch, file_format: str) -> pa.RecordBatch:
+    """The measurements of a run. CSV has no nested types, so there such values become JSON texts."""
+    records = pa.RecordBatch.from_struct_array(run["record"])
+    for place, field in enumerate(records.schema if file_format == "csv" else ()):
+        if pa.types.is_nested(field.type):
+            texts = [None if value is None else json.dumps(value, default=str) for value in records[place].to_pylist()]
+            records = records.set_column(place, field.name, pa.array(texts, pa.utf8()))
+    return records

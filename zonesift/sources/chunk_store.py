@@ -7,18 +7,10 @@ A file counts as stored once its manifest exists, and manifests are written last
 chunks without a manifest, which the next run writes anew under the same names.
 """
 
-import json
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import chain, groupby, pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyarrow import csv, parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -28,9 +20,9 @@ from zonesift.functions.urls import storage_name
 from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, ROW_BLOCK, MeasuredFiles
 from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread, union_all
 from zonesift.runtime import checkpoint, parallelism, session_settings, wide_rows
-from zonesift.sources import files, task_files
+from zonesift.sources import chunk_files, files
+from zonesift.sources.chunk_files import CHUNK_KEY, MANIFEST_NAMES, ChunkWriter
 
-MANIFEST_NAMES = {"parquet": "manifest.json", "csv": "manifest-csv.json"}
 MANIFEST_SCHEMA = (
     "source_url string, original_file string, format string, total_rows bigint, chunk_count bigint, "
     "chunk_paths array<string>, created_at string, chunksize bigint, run_id string"
@@ -47,15 +39,9 @@ CSV_OPTIONS = {
     "nanValue": "nan",
     "positiveInf": "inf",
     "negativeInf": "-inf",
+    "mode": "FAILFAST",
 }
-LARGE_CHUNK = 100_000
-
-_CHUNK_KEY = ("_folder", "chunk_no")
-_PACKED_SCHEMA = "_folder string, chunk_no bigint, row_no bigint, rows binary"
-_CHUNK = pa.schema(
-    {"file_url": pa.utf8(), "folder": pa.utf8(), "format": pa.utf8(), "chunk_no": pa.int64(), "row_count": pa.int64()}
-)
-_CHUNK_SCHEMA = "file_url string, folder string, format string, chunk_no bigint, row_count bigint"
+LARGE_CHUNK = 50_000
 
 
 @dataclass(frozen=True)
@@ -78,7 +64,7 @@ class ChunkStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self._token = uuid.uuid4().hex
+        self._writer = ChunkWriter(self.root, run_token=uuid.uuid4().hex)
 
     def add(
         self,
@@ -95,11 +81,11 @@ class ChunkStore:
             self.write_manifests(chunks, layout, origin=origin, run_id=run_id)
 
     def pending(self, offered: DataFrame, formats: Sequence[str]) -> DataFrame:
-        """Each ``file_url`` of ``offered`` that lacks a manifest, with the ``formats`` that it lacks."""
+        """The rows of ``offered`` whose ``file_url`` lacks a manifest, with the ``formats`` that it lacks."""
         done = aggregate(self.manifests(), ["file_url"], "collect_set(format) AS done")
         lacking = f"array_except({string_array(formats)}, coalesce(done, array())) AS formats"
-        known = merge_join(offered.selectExpr("file_url").distinct(), done, on=["file_url"])
-        return known.selectExpr("file_url", lacking).where("size(formats) > 0")
+        known = merge_join(offered, done, on=["file_url"])
+        return known.selectExpr("* EXCEPT (done)", lacking).where("size(formats) > 0")
 
     def write_chunks(self, records: DataFrame, layout: Layout, wanted: DataFrame | None = None) -> DataFrame | None:
         """First half of :meth:`add`. Returns a row per chunk written, or ``None`` if no file was pending.
@@ -108,21 +94,26 @@ class ChunkStore:
         writer, though. So if chunks exceed :data:`LARGE_CHUNK` rows, many tasks first sort their rows and pack them
         into columnar blocks, which that writer merely appends.
         """
-        pending, pending_count = counted(self.pending(records if wanted is None else wanted, layout.formats))
-        if not pending_count:
+
+        def still_to_store(present: DataFrame) -> DataFrame:
+            offered = present if wanted is None else merge_join(present, wanted, on=["file_url"], how="left_semi")
+            return self.pending(offered, layout.formats)
+
+        # As one struct, a record passes each step of the plan by a plain copy and not column by column.
+        measured = MeasuredFiles.of(records.selectExpr("file_url", "row_no", "struct(*) AS record"), still_to_store)
+        if not measured.file_count:
             return None
-        measured = MeasuredFiles.of(records, pending, pending_count)
-        placed = measured.with_chunk_no(
-            layout.chunk_size, f"{storage_name('file_url')} AS _folder", "array_join(formats, ' ') AS _formats"
-        )
-        write = partial(_write_chunks, self.root, self._token)
+        per_file = (f"{storage_name('file_url')} AS folder", "array_join(formats, ' ') AS formats")
+        placed = measured.with_chunk_no(layout.chunk_size, *per_file).drop("file_url")
+
         with wide_rows(self.spark):
             if min(layout.chunk_size, measured.largest_file) <= LARGE_CHUNK:
-                return checkpoint(measured.gathered(placed, _CHUNK_KEY).mapInArrow(write, _CHUNK_SCHEMA))
-            blocks = measured.gathered(placed.selectExpr("*", ROW_BLOCK), [*_CHUNK_KEY, "_block"])
-            packed = checkpoint(blocks.mapInArrow(_pack, _PACKED_SCHEMA))
-        in_order = spread(packed, *_CHUNK_KEY).sortWithinPartitions(*_CHUNK_KEY, "row_no")
-        return checkpoint(in_order.mapInArrow(lambda batches: write(_unpack(batches)), _CHUNK_SCHEMA))
+                in_order = measured.gathered(placed, CHUNK_KEY)
+                return checkpoint(in_order.mapInArrow(self._writer.write_rows, chunk_files.CHUNK_SCHEMA))
+            blocks = measured.gathered(placed.selectExpr("*", ROW_BLOCK), [*CHUNK_KEY, "_block"])
+            packed = checkpoint(blocks.mapInArrow(chunk_files.pack, chunk_files.PACKED_SCHEMA))
+        in_order = spread(packed, *CHUNK_KEY).sortWithinPartitions(*CHUNK_KEY, "row_no")
+        return checkpoint(in_order.mapInArrow(self._writer.write_packed, chunk_files.CHUNK_SCHEMA))
 
     def write_manifests(
         self, chunks: DataFrame, layout: Layout, *, origin: str = "source_url", run_id: str | None = None
@@ -130,7 +121,7 @@ class ChunkStore:
         """Second half of :meth:`add`. ``origin`` names the field for the URL: ``source_url`` or ``original_file``."""
         path = f"concat({literal(self.root)}, '/', folder, '/', string(number), '.', format)"
         manifests = aggregate(
-            chunks,
+            spread(chunks, "folder"),
             ["folder", f"file_url AS {origin}", "format"],
             "sum(row_count) AS total_rows",
             "count(*) AS chunk_count",
@@ -139,12 +130,9 @@ class ChunkStore:
             f"transform(sequence(1, chunk_count), number -> {path}) AS chunk_paths",
             f"{time_text(None)} AS created_at",
             f"{layout.chunk_size}L AS chunksize",
-            f"{literal(run_id or self._token)} AS run_id",
-        )
-        written = spread(manifests, "folder").mapInArrow(
-            partial(_write_manifests, self.root, self._token), "folder string"
+            f"{literal(run_id or self._writer.run_token)} AS run_id",
         )
-        written.write.format("noop").mode("append").save()
+        manifests.mapInArrow(self._writer.write_manifests, "folder string").write.format("noop").mode("append").save()
 
     def manifests(self) -> DataFrame:
         """All manifests, with the URL or path of the file that each describes as ``file_url``."""
@@ -153,9 +141,8 @@ class ChunkStore:
 
     def read(self, schema: StructType | str, *formats: str) -> DataFrame:
         """The rows of all completely stored files, with ``format``, ``chunk_no`` and their manifest's two counts."""
-        manifests, manifest_count = counted(
-            self.manifests().selectExpr("file_url", "format", "total_rows", "chunk_count")
-        )
+        figures = self.manifests().selectExpr("file_url", "format", "total_rows", "chunk_count")
+        manifests, manifest_count = counted(figures)
         rows = union_all(self.read_folders(schema, file_format) for file_format in formats)
         described = lookup(rows, manifests, ["file_url", "format"], spread_by="row_no", table_rows=manifest_count)
         return described.where("chunk_no <= chunk_count")
@@ -171,74 +158,7 @@ class ChunkStore:
         # Left alone, Spark would start one listing task for every folder.
         listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": parallelism(self.spark)}
         with session_settings(self.spark, listing):
-            return self.spark.read.load(
+            found = self.spark.read.load(
                 paths, file_format, schema, recursiveFileLookup="true", pathGlobFilter=pattern, **options
             )
-
-
-def _runs(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches wherever one of ``keys`` changes."""
-    for batch in batches:
-        changes = reduce(pc.or_, (pc.not_equal(batch[key][1:], batch[key][:-1]) for key in keys))
-        starts = np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1
-        for start, stop in pairwise([0, *starts, batch.num_rows]):
-            yield batch.slice(start, stop - start)
-
-
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Turn each run of consecutive rows into one row that holds them in Arrow's compressed columnar format."""
-    for run in _runs(batches, [*_CHUNK_KEY, "_block"]):
-        rows, content = run.drop_columns(["_block"]), pa.BufferOutputStream()
-        with pa.ipc.new_stream(content, rows.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
-            writer.write_batch(rows)
-        yield run.select([*_CHUNK_KEY, "row_no"])[:1].append_column("rows", pa.array([content.getvalue().to_pybytes()]))
-
-
-def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for content in batch["rows"]:
-            yield from pa.ipc.open_stream(content.as_buffer())
-
-
-def _measured_columns(run: pa.RecordBatch, file_format: str) -> pa.RecordBatch:
-    """The columns to store. CSV has no nested types, so there such values become JSON texts."""
-    rows = run.drop_columns(["_folder", "_formats", "chunk_no"])
-    for place, field in enumerate(rows.schema if file_format == "csv" else ()):
-        if pa.types.is_nested(field.type):
-            texts = [None if value is None else json.dumps(value, default=str) for value in rows[place].to_pylist()]
-            rows = rows.set_column(place, field.name, pa.array(texts, pa.utf8()))
-    return rows
-
-
-def _write_chunks(root: str, token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = task_files.locate(root)
-    open_writer = {"parquet": partial(parquet.ParquetWriter, store_schema=False), "csv": csv.CSVWriter}
-    chunks = groupby(_runs(batches, _CHUNK_KEY), lambda run: [run[key][0].as_py() for key in _CHUNK_KEY])
-    for (folder, chunk_no), runs in chunks:
-        first = next(runs)
-        chunk = {"file_url": first["file_url"][0].as_py(), "folder": folder, "chunk_no": chunk_no, "row_count": 0}
-        with ExitStack() as stack:
-            writers = {}
-            for file_format in first["_formats"][0].as_py().split():
-                path = f"{base}/{folder}/{chunk_no}.{file_format}"
-                stream = stack.enter_context(task_files.atomic_output(file_system, path, token))
-                schema = _measured_columns(first[:0], file_format).schema
-                writers[file_format] = stack.enter_context(open_writer[file_format](stream, schema))
-            for run in chain([first], runs):
-                chunk["row_count"] += run.num_rows
-                for file_format, writer in writers.items():
-                    writer.write_batch(_measured_columns(run, file_format))
-        yield pa.RecordBatch.from_pylist([{**chunk, "format": file_format} for file_format in writers], _CHUNK)
-
-
-def _write_manifests(root: str, token: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    file_system, base = task_files.locate(root)
-    for batch in batches:
-        for manifest in batch.to_pylist():
-            folder = f"{base}/{manifest.pop('folder')}"
-            with task_files.atomic_output(
-                file_system, f"{folder}/{MANIFEST_NAMES[manifest['format']]}", token
-            ) as stream:
-                stream.write(json.dumps(manifest, indent=2).encode())
-            task_files.discard_drafts(file_system, folder, token)
-        yield batch.select(["folder"])
+        return found if paths else found.limit(0)
