@@ -16,9 +16,9 @@ from zonesift.sources.schemas import TABLES
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[4]",
+        "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.

@@ -13,6 +13,7 @@ DEFAULT_BROADCAST_ROWS = 500_000
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Estimates for a few columns of a wide, sparse table are far too low, so only measured sizes may broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
