@@ -48,6 +48,13 @@ def test_split_by_suffix_rules(spark, either_join):
     assert tuples(rules.split(table(spark, "name string", [row[:1] for row in expected]), "name")) == expected
 
 
+def test_characters_are_placed_by_code_point(spark):
+    expected = {
+        text: [(place << 21) + ord(character) for place, character in enumerate(text, 1)] for text in ("", "a😀é")
+    }
+    assert_maps(spark, similarity.placed_characters("x"), expected)
+
+
 def test_match_ratio_equals_difflib(spark):
     draw = random.Random(1)
     pairs = [tuple("".join(draw.choices("abc😀", k=draw.randint(1, 14))) for _ in "ab") for _ in range(3000)]

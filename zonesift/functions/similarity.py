@@ -5,7 +5,7 @@ CODE_POINT_BITS = 21
 
 def letter_set(text: str) -> str:
     """The characters of a text folded into 64 bits, for :func:`letters_missing`."""
-    return f"aggregate(sequence(1, length({text})), 0L, (bits, i) -> bits | shiftleft(1L, ascii(substr({text}, i, 1))))"
+    return f"aggregate(split({text}, ''), 0L, (bits, character) -> bits | shiftleft(1L, ascii(character)))"
 
 
 def letters_missing(letters: str, other_letters: str) -> str:
@@ -18,8 +18,8 @@ def letters_missing(letters: str, other_letters: str) -> str:
 
 def placed_characters(text: str) -> str:
     """One number per character: its code point in the low :data:`CODE_POINT_BITS` and its position above them."""
-    placed = f"shiftleft(bigint(i), {CODE_POINT_BITS}) + ascii(substr({text}, i, 1))"
-    return f"if({text} = '', array(), transform(sequence(1, length({text})), i -> {placed}))"
+    placed = f"shiftleft(i + 1L, {CODE_POINT_BITS}) + ascii(character)"
+    return f"if({text} = '', array(), transform(split({text}, ''), (character, i) -> {placed}))"
 
 
 def first_difference(left: str, right: str) -> str:

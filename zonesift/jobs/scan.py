@@ -88,7 +88,7 @@ def report_high_risk(
     roles: Roles = Roles.WATCH_AS_SUSPECT,
     now: datetime | None = None,
 ) -> DataFrame:
-    """Write each high-risk pair with the dossier of its found name; if there is no such pair, write nothing.
+    """Write the high-risk pairs, worst first, with the dossiers of their found names; without any, write nothing.
 
     Returns the pairs as ``watch_entry`` and ``domain``, with all the columns of the domain report.
     """
@@ -105,7 +105,7 @@ def report_high_risk(
         detailed.selectExpr("watch_entry", "spelled AS domain", "* EXCEPT (watch_entry, spelled, domain)")
     )
     if risky_count:
-        detailed.selectExpr(
+        detailed.orderBy(["similarity_score", "domain", "watch_entry"], ascending=[False, True, True]).selectExpr(
             f"{time_text(now)} AS analysis_date",
             "watch_entry",
             "domain",

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from zonesift.functions.times import utc_date
 from zonesift.operators.components import connected_components
 from zonesift.operators.domain_reports import Evidence
-from zonesift.operators.found_names import by_domain
 from zonesift.operators.hosting import routed_hosting
 from zonesift.operators.observations import current_certificates, current_registrations, current_responses
 from zonesift.operators.relational import aggregate, counted, lookup, merge_join
+from zonesift.operators.triage import best_targets
 from zonesift.runtime import checkpoint
 
 # One rule alone fires for a large share of all names, so a name counts as suspicious from two rules on.
@@ -17,7 +17,7 @@ MIN_PAIR_SCORE = 6
 MIN_LIFT = 4
 
 _TRAITS = {
-    "spelling": "imitates",
+    "spelling": "best_target",
     "registration": f"concat(trim(lower(registrar)), ' on ', string({utc_date('unix_millis(created_at)')}))",
     "hosting": "ip",
     "certificate": "serial_number",
@@ -32,14 +32,7 @@ def discover_campaigns(pairs: DataFrame, evidence: Evidence, min_lift: float = M
     two traits of different kinds that seldom meet by chance, and a campaign is what such links connect.
     ``linked_by`` says which kinds of traits tie a name to others; a name without links is a campaign of one.
     """
-    suspects, suspect_count = counted(
-        aggregate(
-            by_domain(pairs.where(f"similarity_score >= {MIN_PAIR_SCORE}"), "suspect", "target", "similarity_score"),
-            ["domain"],
-            "min_by(target, struct(-similarity_score, target)) AS imitates",
-            "max(similarity_score) AS best_score",
-        )
-    )
+    suspects, suspect_count = counted(best_targets(pairs.where(f"similarity_score >= {MIN_PAIR_SCORE}")))
     links = checkpoint(_links(suspects, suspect_count, evidence.about(suspects, suspect_count), min_lift))
     edges = links.selectExpr("concat('l', string(one), ' ', string(other)) AS a", "concat('n', domain) AS b")
     components = connected_components(edges).where("startswith(node, 'n')").selectExpr(
@@ -55,7 +48,7 @@ def discover_campaigns(pairs: DataFrame, evidence: Evidence, min_lift: float = M
     )
     campaigns = aggregate(members, ["component"], "min(domain) AS campaign", "count(*) AS campaign_size")
     return lookup(members, campaigns, ["component"], spread_by="domain", table_rows=suspect_count).selectExpr(
-        "domain", "campaign", "campaign_size", "imitates", "best_score", "linked_by"
+        "domain", "campaign", "campaign_size", "best_target", "best_score", "linked_by"
     )
 
 

@@ -80,9 +80,7 @@ class MeasuredFiles:
         position = "row_no - _before"
         if self.has_gaps:
             blocks = aggregate(_words(self.records), ["file_url", _BLOCK_OF_WORD], "sum(distinct_rows) AS size")
-            offsets = blocks.selectExpr(
-                "file_url", "_block", "sum(size) OVER (PARTITION BY file_url ORDER BY _block) - size AS _before"
-            )
+            offsets = _rows_before(blocks, levels=3)
             rows = merge_join(rows.selectExpr("* EXCEPT (_before)", ROW_BLOCK), offsets, on=["file_url", "_block"])
             position = "_before + dense_rank() OVER (PARTITION BY file_url, _block ORDER BY row_no) - 1"
         return rows.selectExpr("*", f"({position}) div {chunk_size} + 1 AS chunk_no").drop("_before", "_block")
@@ -127,6 +125,24 @@ def _words(records: DataFrame) -> DataFrame:
     )
 
 
+def _rows_before(blocks: DataFrame, levels: int) -> DataFrame:
+    """For each ``_block`` of a file, the total ``size`` of its earlier blocks as ``_before``.
+
+    Sparse row numbers can put every row in a block of its own. So the running total is taken within groups of 2**17
+    blocks, and over those groups in the same way; three levels cover all block numbers.
+    """
+    group = "shiftright(_block, 17)" if levels > 1 else "0L"
+    within = blocks.selectExpr("*", f"{group} AS _group").selectExpr(
+        "*", "sum(size) OVER (PARTITION BY file_url, _group ORDER BY _block) - size AS _within"
+    )
+    if levels == 1:
+        return within.selectExpr("file_url", "_block", "_within AS _before")
+    groups = aggregate(blocks, ["file_url", f"{group} AS _block"], "sum(size) AS size")
+    earlier = _rows_before(groups, levels - 1).withColumnRenamed("_block", "_group")
+    placed = merge_join(within, earlier, on=["file_url", "_group"])
+    return placed.selectExpr("file_url", "_block", "_before + _within AS _before")
+
+
 def file_sizes(records: DataFrame) -> DataFrame:
     """Per file: its ``stored_rows``, and the ``extra_copies`` delivered beyond those."""
     return aggregate(

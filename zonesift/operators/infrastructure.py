@@ -6,7 +6,7 @@ from zonesift.functions.names import canonical
 from zonesift.functions.sql import once, sorted_set
 from zonesift.operators.components import connected_components
 from zonesift.operators.found_names import by_domain
-from zonesift.operators.relational import aggregate, counted, lookup, union_all
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, union_all, with_group_count
 from zonesift.runtime import checkpoint, stage
 
 PROPAGATION_STEPS = 10
@@ -39,24 +39,42 @@ def propagated_risk(
 
     In each step an address takes the mean risk of its names, so that one bad name among thousands counts for little.
     Then an unconfirmed name takes ``damping`` times the mean of its addresses, while a confirmed one keeps 1.
+
+    Most names have one address and only echo its value back to it, so they are folded into a count per address. Just
+    the names that bridge several addresses take part in the steps, and only once some risk has reached them.
     """
     confirmed, confirmed_count = counted(verdicts.where("is_phishing").selectExpr("domain", "is_phishing"))
-    edges, edge_count = counted(
-        lookup(hosting, confirmed, ["domain"], how="left", spread_by="ip", table_rows=confirmed_count).selectExpr(
-            "domain", "ip", "is_phishing IS NOT NULL AS is_confirmed"
+    with_homes = with_group_count(hosting, "domain", "homes", spread_by="ip")
+    edges = checkpoint(
+        lookup(with_homes, confirmed, ["domain"], how="left", spread_by="ip", table_rows=confirmed_count).selectExpr(
+            "domain", "ip", "homes", "is_phishing IS NOT NULL AS is_confirmed"
+        )
+    )
+    bridges, bridge_count = counted(edges.where("homes > 1 AND NOT is_confirmed"))
+    addresses, address_count = counted(
+        aggregate(
+            edges,
+            ["ip"],
+            "count(*) AS names",
+            "count_if(is_confirmed) AS confirmed",
+            "count_if(homes = 1 AND NOT is_confirmed) AS echoes",
+            "count_if(is_confirmed) / count(*) AS value",
         )
     )
 
-    def names_from(addresses: DataFrame) -> DataFrame:
-        seen = lookup(edges, addresses, ["ip"], spread_by="domain", table_rows=edge_count)
-        return aggregate(seen, ["domain", "is_confirmed"], f"if(is_confirmed, 1D, {damping}D * avg(value)) AS risk")
+    def name_risks(hosted: DataFrame, values: DataFrame) -> DataFrame:
+        seen = lookup(hosted, values, ["ip"], spread_by="domain", table_rows=address_count)
+        return aggregate(
+            seen, ["domain", "is_confirmed"], f"if(is_confirmed, 1, {damping}D * sum(value / homes)) AS risk"
+        )
 
-    addresses = aggregate(edges, ["ip"], "avg(if(is_confirmed, 1D, 0D)) AS value")
     for _ in range(steps - 1):
-        names = names_from(addresses).drop("is_confirmed")
-        risks = lookup(edges, names, ["domain"], spread_by="ip", table_rows=edge_count)
-        addresses = checkpoint(aggregate(risks, ["ip"], "avg(risk) AS value"))
-    return names_from(addresses)
+        risks = name_risks(bridges, addresses.where("value > 0")).selectExpr("domain", "risk")
+        carried = lookup(bridges, risks, ["domain"], spread_by="ip", table_rows=bridge_count)
+        received = merge_join(addresses, aggregate(carried, ["ip"], "sum(risk) AS carried"), on=["ip"])
+        value = f"(confirmed + {damping}D * echoes * value + coalesce(carried, 0)) / names AS value"
+        addresses = stage(received.selectExpr("* EXCEPT (value, carried)", value))
+    return name_risks(edges, addresses)
 
 
 def current_aliases(records: DataFrame) -> DataFrame:

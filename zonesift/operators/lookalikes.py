@@ -168,7 +168,7 @@ def embeddings(pairing: Pairing, config: Lists) -> DataFrame:
     """
     containing = pairing.join(
         target=with_anchor_key(pairing.targets, "target_label", SHORT_ANCHORS),
-        suspect=with_substring_keys(pairing.suspects, "suspect_name", SHORT_ANCHORS),
+        suspect=with_substring_keys(pairing.suspects, "concat(suspect_leading, '.', suspect_label)", SHORT_ANCHORS),
     ).where("contains(suspect_name, target_label) AND target_name <> suspect_name")
     words = ", ".join(f"split(suspect_leading, '[{mark}]')" for mark in "._-")
     in_subdomain = "(suspect_leading <> '' AND contains(suspect_leading, target_label))"

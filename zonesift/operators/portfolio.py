@@ -3,7 +3,6 @@
 A portfolio is a table of ``(owner_id, domain_name)``. Names on both sides are split by public-suffix rules.
 """
 
-from collections.abc import Iterator
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -18,14 +17,15 @@ from zonesift.operators.domain_reports import Evidence
 from zonesift.operators.lists import Lists
 from zonesift.operators.lookalikes import beside_keyword, tokens
 from zonesift.operators.observations import current_certificates, current_registrations
-from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread, union_all
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.operators.text_keys import with_anchor_key, with_segment_keys, with_substring_keys, with_window_keys
 from zonesift.runtime import checkpoint
 
 # A key that more protected names share than this, such as a common ending, is made more specific before the join.
+# Keys that are still crowded after a few such refinements belong to nearly equal labels, and are joined as they are.
 CROWDED_KEY = 256
-MAX_REFINEMENTS = 3
+REFINEMENTS = 2
 LONGEST_LABEL = 63
 
 CHANGE_KINDS = ("confusable", "keyboard", "omission", "swap")
@@ -38,22 +38,26 @@ def _registered(rows: DataFrame, name: str, suffixes: SuffixRules, role: str) ->
     return parts.selectExpr(f"registered_domain AS {role}", f"label AS {role}_label").distinct()
 
 
-def _typo_candidates(targets: DataFrame, suspects: DataFrame, crowded_key: int) -> Iterator[DataFrame]:
+def _typo_candidates(targets: DataFrame, suspects: DataFrame, crowded_key: int, refinements: int) -> DataFrame:
     """Join the typo keys of both sides, first splitting crowded keys by what the labels hold besides the key."""
-    for refinements_left in reversed(range(MAX_REFINEMENTS + 1)):
-        targets, key_count = counted(targets)
-        crowded = aggregate(targets, ["key"], "count(*) AS names").where(f"names > {crowded_key}").drop("names")
-        refine = refinements_left and not crowded.isEmpty()
-
-        def by_crowding(keys: DataFrame, role: str, how: str) -> DataFrame:
-            return lookup(keys, crowded, ["key"], how=how, spread_by=role, table_rows=key_count // crowded_key)
-
-        settled = by_crowding(targets, "target", "left_anti") if refine else targets
-        yield lookup(typos.without_budgets(suspects), settled, ["key"], spread_by="suspect", table_rows=key_count)
-        if not refine:
-            return
-        targets = with_segment_keys(by_crowding(targets, "target", "left_semi"))
-        suspects = with_window_keys(by_crowding(suspects, "suspect", "left_semi"))
+    targets, key_count = counted(targets)
+    crowded = aggregate(targets, ["key"], "count(*) AS names").where(f"names > {crowded_key}").drop("names")
+
+    def by_crowding(keys: DataFrame, role: str, how: str) -> DataFrame:
+        return lookup(keys, crowded, ["key"], how=how, spread_by=role, table_rows=key_count // crowded_key)
+
+    def joined_with(settled: DataFrame) -> DataFrame:
+        return lookup(typos.without_budgets(suspects), settled, ["key"], spread_by="suspect", table_rows=key_count)
+
+    if not refinements or crowded.isEmpty():
+        return joined_with(targets)
+    refined = _typo_candidates(
+        with_segment_keys(by_crowding(targets, "target", "left_semi")),
+        with_window_keys(by_crowding(suspects, "suspect", "left_semi")),
+        crowded_key,
+        refinements - 1,
+    )
+    return refined.unionByName(joined_with(by_crowding(targets, "target", "left_anti")))
 
 
 def typosquats(
@@ -68,12 +72,11 @@ def typosquats(
     targets = holdings.drop("owner_id").distinct().selectExpr("*", once(target_letters=letter_set("target_label")))
     queried = checkpoint(_registered(records, "query_name", suffixes, "suspect"))
     suspects = spread(queried, "suspect").selectExpr("*", once(suspect_letters=letter_set("suspect_label")))
-    candidates = union_all(_typo_candidates(typos.target_keys(targets), typos.suspect_keys(suspects), crowded_key))
+    candidates = _typo_candidates(typos.target_keys(targets), typos.suspect_keys(suspects), crowded_key, REFINEMENTS)
     pairs = checkpoint(
         typos.with_typo_verdict(candidates, char_pairs)
         .where("is_typo AND target <> suspect")
         .selectExpr("target", "suspect", "edit_distance")
-        .distinct()
     )
     suspect_owners = holdings.selectExpr("target AS suspect", "owner_id")
     held = lookup(pairs, suspect_owners, ["suspect"], spread_by="target", table_rows=holding_count)
@@ -90,13 +93,11 @@ def combo_squats(portfolio: DataFrame, records: DataFrame, suffixes: SuffixRules
     Names are cut into substrings of just the lengths that protected labels have, so the join yields no false pairs.
     """
     protected, protected_count = counted(_registered(portfolio, "domain_name", suffixes, "protected"))
-    lengths = protected.selectExpr(f"collect_set(least(length(protected_label), {LONGEST_LABEL}))").first()[0]
+    lengths = protected.selectExpr(f"collect_set(least(octet_length(protected_label), {LONGEST_LABEL}))").first()[0]
     widths = lengths or [LONGEST_LABEL]
-    suspects = spread(suffixes.registrations(records, "query_name"), "domain").selectExpr(
-        "*", once(stem="concat(subdomain, '.', label)")
-    )
+    suspects = spread(suffixes.registrations(records, "query_name"), "domain")
     containing = lookup(
-        with_substring_keys(suspects, "stem", widths),
+        with_substring_keys(suspects, "concat(subdomain, '.', label)", widths),
         with_anchor_key(protected, "protected_label", widths),
         ["key"],
         spread_by="domain",

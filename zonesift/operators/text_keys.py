@@ -8,44 +8,53 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from zonesift.functions.sql import once
+
 # Widths that suit a short list of texts to look for: few keys on the outer side, and one that fits any inner text.
 SHORT_ANCHORS = (0, 1, 3)
 
 
 def with_anchor_key(needles: DataFrame, text: str, widths: Collection[int]) -> DataFrame:
-    """Containment, inner side: key a text by its first characters, as many as the largest of ``widths`` that fits."""
-    branches = " ".join(f"WHEN length({text}) >= {width} THEN {width}" for width in sorted(widths, reverse=True))
-    return needles.selectExpr("*", f"xxhash64(left({text}, CASE {branches} END)) AS key")
+    """Containment, inner side: key a text by its first bytes, as many as the largest of ``widths`` that fits."""
+    fitting = " ".join(f"WHEN octet_length({text}) >= {width} THEN {width}" for width in sorted(widths, reverse=True))
+    return needles.selectExpr("*", f"xxhash64(substr(binary({text}), 1, CASE {fitting} END)) AS key")
 
 
 def with_substring_keys(haystacks: DataFrame, text: str, widths: Collection[int]) -> DataFrame:
-    """Containment, outer side: key a text by all its substrings of the given ``widths``."""
-    starts = "CASE WHEN _width = 0 THEN array(1) WHEN _width <= _length THEN sequence(1, _length - _width + 1) END"
+    """Containment, outer side: key a text by all its runs of bytes of the given ``widths``.
+
+    Unlike characters, bytes can be cut out without walking the text from its start, so texts may have any length.
+    """
+    last_start = "length(_bytes) - _width + 1"
+    starts = f"CASE WHEN _width = 0 THEN array(1) WHEN {last_start} > 0 THEN sequence(1, {last_start}) END"
     return (
-        haystacks.selectExpr("*", f"length({text}) AS _length")
+        haystacks.selectExpr("*", once(_bytes=f"binary({text})"))
         .selectExpr("*", f"explode(array({', '.join(map(str, widths))})) AS _width")
         .selectExpr("*", f"explode({starts}) AS _start")
-        .selectExpr("* EXCEPT (_length, _width, _start)", f"xxhash64(substr({text}, _start, _width)) AS key")
+        .selectExpr("* EXCEPT (_bytes, _width, _start)", "xxhash64(substr(_bytes, _start, _width)) AS key")
     )
 
 
 def with_distinct_substring_keys(haystacks: DataFrame, text: str, widths: Collection[int]) -> DataFrame:
-    """:func:`with_substring_keys` for texts of any length: one pass per width, and each key once."""
-    found = (f"regexp_extract_all({text}, '(?s)(?=(.{{{width}}}))', 1)" if width else "array('')" for width in widths)
-    return haystacks.selectExpr("*", f"explode(array_distinct(concat({', '.join(found)}))) AS _found").selectExpr(
-        "* EXCEPT (_found)", "xxhash64(_found) AS key"
-    )
+    """:func:`with_substring_keys` with each key once per text, which long and repetitive texts need."""
+    keys = (f"transform(sequence(1, length(_bytes)), i -> xxhash64(substr(_bytes, i, {width})))" for width in widths)
+    # As a lambda's argument the bytes are held, whereas a binary column is copied each time it is read.
+    all_keys = f"get(transform(array(binary({text})), _bytes -> concat({', '.join(keys)})), 0)"
+    keyed = haystacks.selectExpr("*", once(_keys=f"array_distinct({all_keys})"))
+    return keyed.selectExpr("* EXCEPT (_keys)", "explode(_keys) AS key")
 
 
 def with_bigram_keys(rows: DataFrame, text: str) -> DataFrame:
-    """Key a text by its pairs of adjacent characters, counting its start and its end as characters.
+    """Key a text by its pairs of adjacent bytes, counting its start and its end as bytes.
 
     Texts with a match ratio above 2/3 share one: they have too few unmatched characters to separate all the
     matched ones.
     """
-    return rows.selectExpr(
-        "*", f"concat('^', {text}, '^') AS _padded", f"explode(sequence(1, length({text}) + 1)) AS _start"
-    ).selectExpr("* EXCEPT (_padded, _start)", "xxhash64(substr(_padded, _start, 2)) AS key")
+    return (
+        rows.selectExpr("*", once(_bytes=f"binary(concat('^', {text}, '^'))"))
+        .selectExpr("*", "explode(sequence(1, length(_bytes) - 1)) AS _start")
+        .selectExpr("* EXCEPT (_bytes, _start)", "xxhash64(substr(_bytes, _start, 2)) AS key")
+    )
 
 
 def with_segment_keys(originals: DataFrame) -> DataFrame:

@@ -1,11 +1,15 @@
 """Reports that help analysts decide which look-alikes to act on."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 
 from zonesift.functions.names import canonical, without_root
 from zonesift.operators.dns_facts import services
+from zonesift.operators.domain_reports import Evidence
 from zonesift.operators.found_names import by_domain
-from zonesift.operators.relational import aggregate, lookup, merge_join, top_per_group
+from zonesift.operators.observations import current_registrations, current_responses
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, top_per_group
 from zonesift.operators.scoring import IS_HIGH_RISK, PAIR_POINTS, Detector
 
 QUEUE_LENGTH = 20
@@ -74,18 +78,24 @@ def threshold_quality(verdicts: DataFrame, detector: Detector) -> DataFrame:
     )
 
 
-def takedown_list(
-    high_risk_pairs: DataFrame, registrations: DataFrame, responses: DataFrame, records: DataFrame
-) -> DataFrame:
-    """Newly registered high-risk suspects with their best target, and which services they run."""
-    suspects = aggregate(
-        by_domain(high_risk_pairs, "suspect", "target", "similarity_score"),
+def best_targets(pairs: DataFrame) -> DataFrame:
+    """Each canonical suspect of scored pairs, as ``domain``, with its ``best_score`` and the first target with it."""
+    return aggregate(
+        by_domain(pairs, "suspect", "target", "similarity_score"),
         ["domain"],
         "min_by(target, struct(-similarity_score, target)) AS best_target",
         "max(similarity_score) AS best_score",
     )
-    fresh = merge_join(suspects, registrations.where("is_newly_registered"), on=["domain"], how="inner")
-    return merge_join(fresh, services(records), responses, on=["domain"]).selectExpr(
+
+
+def takedown_list(high_risk_pairs: DataFrame, evidence: Evidence, now: datetime | None = None) -> DataFrame:
+    """Newly registered high-risk suspects with their best target, and which services they run."""
+    suspects, suspect_count = counted(best_targets(high_risk_pairs))
+    evidence = evidence.about(suspects, suspect_count)
+    newly_registered = current_registrations(evidence.whois_lookups, now).where("is_newly_registered")
+    fresh = merge_join(suspects, newly_registered, on=["domain"], how="inner")
+    active = merge_join(fresh, services(evidence.dns_records), current_responses(evidence.http_probes), on=["domain"])
+    return active.selectExpr(
         *suspects.columns,
         "registrar",
         "age_days",

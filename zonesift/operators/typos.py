@@ -49,14 +49,15 @@ def with_typo_verdict(candidates: DataFrame, char_pairs: Lists) -> DataFrame:
     """Add ``edit_distance`` and ``is_typo`` to joined keys, which also carry the letter sets of both labels.
 
     A typing error is a neighbouring key, a swap of adjacent characters, one character more or less, or few edits for
-    the length; equal labels count as well. Rows that plainly exceed their edit budget are dropped.
+    the length; equal labels count as well. Each pair is tested once, unless it plainly exceeds its edit budget.
     """
     plausible = candidates.where(
         f"{letters_missing('target_letters', 'suspect_letters')} <= edits "
         f"AND {letters_missing('suspect_letters', 'target_letters')} <= edits"
     )
-    measured = plausible.selectExpr("*", once(edit_distance="levenshtein(target_label, suspect_label)"))
-    close = measured.where("edit_distance <= edits").selectExpr(
+    pairs = plausible.drop("key", "rest").distinct()
+    measured = pairs.selectExpr("*", once(edit_distance="levenshtein(target_label, suspect_label, edits)"))
+    close = measured.where("edit_distance >= 0").selectExpr(
         "*", once(slip=first_difference("target_label", "suspect_label"))
     )
     keys_hit = "concat(substr(target_label, slip, 1), substr(suspect_label, slip, 1))"

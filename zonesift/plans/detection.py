@@ -50,7 +50,7 @@ def char_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
 def typosquatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that are a typing error or a change of suffix away from a watched name."""
     data = Dataset(spark, data_dir)
-    return lookalikes.typosquats(_pairing(data), data.characters).distinct()
+    return lookalikes.typosquats(_pairing(data), data.characters)
 
 
 def _embedding(data: Dataset, rule: str) -> DataFrame:
@@ -139,8 +139,7 @@ def score_threshold_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def fresh_lookalike_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-risk look-alikes registered in the last 30 days, and which services they already run."""
     data = Dataset(spark, data_dir)
-    pairs = data.detector.high_risk_pairs(data.found_names)
-    return triage.takedown_list(pairs, data.registrations, data.responses, data.dns_records)
+    return triage.takedown_list(data.detector.high_risk_pairs(data.found_names), data.evidence, ANALYSIS_TIME)
 
 
 def idn_homographs(spark: SparkSession, data_dir: str) -> DataFrame:

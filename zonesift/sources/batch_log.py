@@ -30,6 +30,7 @@ class BatchLog:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark, self._folder, self._schema = spark, folder, schema
+        self._known: list[_Commit] = []
 
     def batches(self) -> list[str]:
         """The names of the batches taken so far, oldest first."""
@@ -62,7 +63,12 @@ class BatchLog:
         return [f"{data}/{name}" for name in files.names_in(self._spark, data) if name not in used]
 
     def _commits(self) -> list[_Commit]:
-        return [_Commit(*name.split("_", 3)) for name in files.names_in(self._spark, f"{self._folder}/commits")]
+        """Commits never change and are numbered without gaps, so after the first look only newer ones are fetched."""
+        while True:
+            pattern = f"{len(self._known):010}_*" if self._known else "*"
+            if not (names := files.names_in(self._spark, f"{self._folder}/commits", pattern)):
+                return self._known
+            self._known += [_Commit(*name.split("_", 3)) for name in names]
 
     def _current(self) -> list[_Commit]:
         commits = self._commits()

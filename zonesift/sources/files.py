@@ -31,18 +31,15 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
 def matching(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern with wildcards."""
+    """The sorted paths that match a pattern with wildcards."""
     file_system, location = _locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a pattern; none if the folder does not exist."""
+    return [path.rpartition("/")[2] for path in matching(spark, f"{glob_escaped(folder)}/{pattern}")]
 
 
 @contextmanager

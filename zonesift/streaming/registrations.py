@@ -86,12 +86,19 @@ class LiveNewDomains:
         return self._matches.read()
 
     def _match_batch(self, events: DataFrame, batch_id: int) -> None:
-        batch, events = str(batch_id), checkpoint(events.distinct())
+        events = checkpoint(events.distinct())
         first_day, last_day = events.selectExpr("min(day)", "max(day)").first()
         if first_day is None:
             return
-        earlier = self._events.read(set(self._events.batches()) - {batch})
-        old = earlier.where(f"day BETWEEN {first_day - 1} AND {last_day + 1}")
+        # A batch's name holds the days that it spans, so that distant batches need not even be opened.
+        batch = f"{batch_id}_{first_day}_{last_day}"
+
+        def is_near(other: str) -> bool:
+            _, other_first, other_last = map(int, other.split("_"))
+            return other != batch and other_first <= last_day + 1 and other_last >= first_day - 1
+
+        nearby = self._events.read(set(filter(is_near, self._events.batches())))
+        old = nearby.where(f"day BETWEEN {first_day - 1} AND {last_day + 1}")
         self._events.append(batch, merge_join(events, old, on=["event"], how="left_anti"))
         new = self._events.read([batch])
         self._matches.append(batch, union_all([_within_a_day(new, union_all([old, new])), _within_a_day(old, new)]))
