@@ -16,7 +16,8 @@ from zonesift.sources.schemas import TABLES
 @pytest.fixture(scope="session")
 def spark():
     settings = {
-        "spark.master": "local[*]",
+        # A task gets a second attempt, so that tests can make the first one die.
+        "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -6,15 +6,16 @@ import pytest
 from pyarrow import parquet
 
 from tests.support import arrow_table, json_lines
-from zonesift.cli import main, named_queries
+from zonesift import cli
+from zonesift.sources.network import Network
 
 
 def run(*arguments) -> int:
-    return main(list(map(str, arguments)))
+    return cli.main(list(map(str, arguments)))
 
 
 def test_every_named_query_says_what_it_does():
-    queries = named_queries()
+    queries = cli.named_queries()
     assert {"score_pairs", "domain_report", "stream_found_domains"} <= queries.keys()
     assert all(query.__doc__ for query in queries.values())
 
@@ -34,19 +35,32 @@ def test_fetching_needs_the_terms_accepted(data_dir, tmp_path, caplog):
     assert not list(tmp_path.iterdir())
 
 
-def test_scan_needs_only_measurements_and_plain_lists(spark, tmp_path):
+@pytest.mark.parametrize(("observations", "addresses"), [("stored", []), ("live", ["192.0.2.7"])])
+def test_scan_needs_only_measurements_and_plain_lists(spark, tmp_path, monkeypatch, observations, addresses):
+    class Unplugged(Network):
+        """Makes up an address and refuses everything else, without touching a network."""
+
+        def addresses(self, name):
+            return ["192.0.2.7"]
+
+        def refuse(self, subject):
+            raise ConnectionRefusedError
+
+        registration = certificate = page = location = refuse
+
+    monkeypatch.setattr(cli, "Network", Unplugged)
     parquet.write_table(arrow_table("query_name string", [("porta1.com.",)]), tmp_path / "zone.parquet")
     (tmp_path / "watch.json").write_text('{"domains": ["portal.com"]}')
     (tmp_path / "suffixes.dat").write_text("com\n")
-    lists = ["--tables", tmp_path, "--domains", tmp_path / "watch.json", "--suffix-list", tmp_path / "suffixes.dat"]
+    options = ["--tables", tmp_path, "--domains", tmp_path / "watch.json", "--suffix-list", tmp_path / "suffixes.dat"]
+    options += ["--roles", "found_as_suspect", "--high-risk", observations]
 
-    assert run("scan", tmp_path / "absent", tmp_path / "report", *lists) == 1
+    assert run("scan", tmp_path / "absent", tmp_path / "report", *options) == 1
     assert run("convert", tmp_path / "zone.parquet", tmp_path / "store") == 0
-    assert run(
-        "scan", tmp_path / "store", tmp_path / "report", *lists, "--roles", "found_as_suspect", "--high-risk"
-    ) == 0
+    assert run("scan", tmp_path / "store", tmp_path / "report", *options) == 0
     (alert,) = json_lines(tmp_path / "report" / "high_risk")
-    assert (alert["watch_entry"], alert["detailed_analysis"]["domain"]) == ("portal.com", "porta1.com")
+    assert (alert["watch_entry"], alert["domain"]) == ("portal.com", "porta1.com")
+    assert alert["detailed_analysis"]["dns_records"]["A"] == addresses
 
 
 @pytest.mark.parametrize(

@@ -99,9 +99,10 @@ def test_scan_with_the_found_names_as_suspects(spark, rules, measurements, tmp_p
     assert tuples(scan.pairs) == [("portal.com", "portal-login.com", *LURE.values())]
 
 
-def test_scan_of_a_missing_path_writes_nothing(spark, rules, tmp_path):
+@pytest.mark.parametrize("folder", ["absent", "."])
+def test_scan_without_measurements_writes_nothing(spark, rules, tmp_path, folder):
     with pytest.raises(FileNotFoundError):
-        scan_measurements(spark, str(tmp_path / "absent"), rules, str(tmp_path / "report"))
+        scan_measurements(spark, str(tmp_path / folder), rules, str(tmp_path / "report"))
     assert not list(tmp_path.iterdir())
 
 

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 import random
 from datetime import date
 from itertools import batched
@@ -10,6 +11,7 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
+from pyspark import TaskContext
 
 from tests.odd_rows import TEXTS
 from tests.support import assert_same_table, table, tuples
@@ -17,7 +19,7 @@ from zonesift.jobs.ingest import ingest_from_disk
 from zonesift.jobs.validation import quarantine
 from zonesift.operators.chunking import WHOLE_FILE, MeasuredFiles
 from zonesift.plans.dataset import Dataset
-from zonesift.sources import chunk_store, task_files
+from zonesift.sources import chunk_files, chunk_store, task_files
 from zonesift.sources.chunk_store import ChunkStore, Layout
 from zonesift.sources.measurements import read_by_date, write_by_date
 
@@ -116,6 +118,23 @@ def test_a_stopped_run_is_redone_and_finished_files_are_left_alone(spark, tmp_pa
     assert snapshot(tmp_path) == complete
 
 
+def test_tasks_that_die_while_writing_are_redone_without_loss_or_doubles(spark, tmp_path, monkeypatch):
+    records_of, deaths = chunk_files._records, tmp_path / "deaths"
+
+    def dying_once(run, file_format):
+        if TaskContext.get().attemptNumber() == 0 and run.num_rows and run["chunk_no"][0].as_py() > 20:
+            deaths.touch()
+            os._exit(1)
+        return records_of(run, file_format)
+
+    monkeypatch.setattr(chunk_files, "_records", dying_once)
+    records, store = table(spark, SCHEMA, rows_of("f", range(80))), ChunkStore(spark, str(tmp_path / "store"))
+    store.add(records, Layout(chunk_size=2))
+    assert deaths.exists()
+    assert tuples(store.read_folders(SCHEMA, "parquet"), *records.columns) == tuples(records)
+    assert len(snapshot(tmp_path / "store")) == 40 + 1
+
+
 def test_csv_is_added_to_files_that_have_only_parquet(spark, tmp_path):
     records, store = table(spark, SCHEMA, rows_of("f", range(3))), ChunkStore(spark, str(tmp_path))
     store.add(records)

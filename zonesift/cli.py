@@ -24,7 +24,7 @@ from zonesift.operators.found_names import NAME_COLUMNS, QUERY_NAME_ONLY, by_dom
 from zonesift.operators.listing import ZONE_PAGE, Selection
 from zonesift.operators.lists import Lists, single_character_pairs
 from zonesift.operators.lookalikes import Roles
-from zonesift.operators.scoring import Detector
+from zonesift.operators.scoring import IS_HIGH_RISK, Detector
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.plans.dataset import Dataset
 from zonesift.runtime import build_session
@@ -140,12 +140,17 @@ def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     log.info("%d distinct names", found.total_domains)
     _log_tally(found.results, "is_suspicious")
-    if options.high_risk:
-        data, records = Dataset(spark, options.tables), with_all_columns(read_measurements(spark, options.measurements))
-        evidence = Evidence(records, *map(data.optional, ("whois_lookups", "tls_probes", "http_probes")))
-        folder = f"{options.out}/high_risk"
-        report = scan.report_high_risk(found.pairs, evidence, detector.suffixes, folder, roles=roles, now=options.now)
-        log.info("%d high-risk pairs", report.count())
+    if not options.high_risk:
+        return
+    if options.high_risk == "live":
+        names = found.pairs.where(IS_HIGH_RISK).selectExpr(f"{roles.found} AS domain")
+        evidence = look_up(names, detector.suffixes, Network()).as_evidence()
+    else:
+        logs = map(Dataset(spark, options.tables).optional, ("whois_lookups", "tls_probes", "http_probes"))
+        evidence = Evidence(with_all_columns(read_measurements(spark, options.measurements)), *logs)
+    folder = f"{options.out}/high_risk"
+    report = scan.report_high_risk(found.pairs, evidence, detector.suffixes, folder, roles=roles, now=options.now)
+    log.info("%d high-risk pairs", report.count())
 
 
 def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -268,7 +273,9 @@ def _parser() -> argparse.ArgumentParser:
     options = command("scan", _scan, tables, rules, moment, measurements=measurements, out=out)
     options.add_argument("--roles", choices=[roles.value for roles in Roles], default=Roles.WATCH_AS_SUSPECT.value)
     options.add_argument("--strip-all-dots", action="store_true", help="remove trailing dots in all name columns")
-    options.add_argument("--high-risk", action="store_true", help="also write dossiers on the high-risk pairs")
+    options.add_argument(
+        "--high-risk", choices=("stored", "live"), help="add dossiers, from the stored logs or from new lookups"
+    )
 
     command("rescore", _rescore, tables, rules, state=state)
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass, fields
 from datetime import datetime, timezone
 from functools import partial
 from http.client import HTTPException
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -13,15 +14,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonesift.operators.address_reports import LOCATION_COLUMNS
+from zonesift.operators.domain_reports import Evidence
 from zonesift.operators.found_names import by_domain
 from zonesift.operators.relational import lookup, merge_join, spread, union_all
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.runtime import checkpoint
+from zonesift.sources.measurements import with_all_columns
 from zonesift.sources.network import Network
 from zonesift.sources.schemas import TABLES
 
 # Lookups mostly wait, so each task keeps several going at a time.
 LOOKUPS_PER_TASK = 16
+ANSWERS_PER_BATCH = 64
 
 _LOG_COLUMNS = ("domain_name", "observed_at", "error_text")
 
@@ -41,6 +45,17 @@ class Observations:
         for source in fields(self):
             getattr(self, source.name).write.parquet(f"{folder}/{source.name}.parquet", mode="append")
 
+    def as_evidence(self) -> Evidence:
+        """These observations alone as the input of domain reports."""
+        answers = self.dns_answers.selectExpr("domain_name AS query_name", "explode(ips) AS ip").selectExpr(
+            "query_name",
+            "if(contains(ip, ':'), 'AAAA', 'A') AS query_type",
+            "query_type AS response_type",
+            "if(query_type = 'A', ip, NULL) AS ip4_address",
+            "if(query_type = 'AAAA', ip, NULL) AS ip6_address",
+        )
+        return Evidence(with_all_columns(answers), self.whois_lookups, self.tls_probes, self.http_probes)
+
     def outcomes(self) -> DataFrame:
         """Each ``domain`` and ``source`` with what was asked there, and the ``error_text`` if it failed."""
         asked = {"http_probes": "concat(protocol, '://', domain_name)", "locations": "ip"}
@@ -121,4 +136,5 @@ def _answers(
 
     with ThreadPoolExecutor(LOOKUPS_PER_TASK) as pool:
         for batch in batches:
-            yield from pool.map(observe, batch[0].to_pylist())
+            for subjects in batched(batch[0].to_pylist(), ANSWERS_PER_BATCH):
+                yield pa.concat_batches(list(pool.map(observe, subjects)))

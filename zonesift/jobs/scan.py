@@ -45,7 +45,8 @@ def scan_measurements(
 ) -> Scan:
     """Scan the measurement files at ``path``. If there are none, raise ``FileNotFoundError`` and write nothing.
 
-    The report's ``summary`` has the analysis date, the number of found names and the watch-list.
+    The report's ``summary`` has the analysis date, the number of found names and the watch-list. It is written last,
+    so a report that has one is complete.
 
     With the watch-list as suspects, the summary also has each entry's result. An entry may match a large share of all
     names, so its matches are not nested in it but written to ``matches``, one per line.
@@ -54,31 +55,38 @@ def scan_measurements(
     """
     names, total = counted(found_names(read_measurements(spark, path), strip_dots))
     pairs = detector.pairs_of_every_suspect(names, roles)
-    heading = (
+    summary = [
         f"{time_text(now)} AS analysis_date",
         f"{total}L AS total_domains",
         f"{sorted_set('domain')} AS target_domains",
-    )
-
+    ]
     if roles is Roles.WATCH_AS_SUSPECT:
-        pairs = checkpoint(pairs)
-        results = checkpoint(detector.score_suspects(pairs))
-        pairs = pairs.where("target IS NOT NULL")
-        pairs.withColumnRenamed("suspect", "domain").write.json(f"{report_folder}/matches")
+        results, pairs = _write_matches(pairs, detector, f"{report_folder}/matches")
         by_entry = f"map_from_entries(sort_array(collect_list(struct(domain, struct({', '.join(_RESULT)})))))"
-        summary = results.selectExpr(*heading, f"{by_entry} AS suspicious_domains")
+        overview = results.selectExpr(*summary, f"{by_entry} AS suspicious_domains")
     else:
-        match = "if(target IS NULL, NULL, struct(target, patterns, similarity_score))"
-        results = checkpoint(detector.score_suspects(pairs, f"sort_array(collect_list({match})) AS matches"))
-        results = results.selectExpr("*", "map_from_arrays(matches.target, matches) AS target_similarity")
-        pairs = results.selectExpr("domain AS suspect", "inline(matches)").selectExpr(*pairs.columns)
-        results.selectExpr(*_RESULT, "target_similarity").write.json(f"{report_folder}/results")
-        summary = detector.config.entries("domains", "domain").selectExpr(*heading)
-
-    summary.write.json(f"{report_folder}/summary")
+        results, pairs = _write_results(pairs, detector, f"{report_folder}/results")
+        overview = detector.config.entries("domains", "domain").selectExpr(*summary)
+    overview.write.json(f"{report_folder}/summary")
     return Scan(results, pairs, total)
 
 
+def _write_matches(pairs: DataFrame, detector: Detector, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write a line per matching pair. Returns the suspects' results and those pairs."""
+    pairs = checkpoint(pairs)
+    matches = pairs.where("target IS NOT NULL")
+    matches.withColumnRenamed("suspect", "domain").write.json(folder)
+    return checkpoint(detector.score_suspects(pairs)), matches
+
+
+def _write_results(pairs: DataFrame, detector: Detector, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write a line per suspect that nests its matches. Returns the suspects' results and the matching pairs."""
+    match = "if(target IS NULL, NULL, struct(target, patterns, similarity_score))"
+    results = checkpoint(detector.score_suspects(pairs, f"sort_array(collect_list({match})) AS matches"))
+    results.selectExpr(*_RESULT, "map_from_arrays(matches.target, matches) AS target_similarity").write.json(folder)
+    return results, results.selectExpr("domain AS suspect", "inline(matches)").selectExpr(*pairs.columns)
+
+
 def report_high_risk(
     pairs: DataFrame,
     evidence: Evidence,
@@ -92,10 +100,9 @@ def report_high_risk(
 
     Returns the pairs as ``watch_entry`` and ``domain``, with all the columns of the domain report.
     """
-    watched, found = ("suspect", "target") if roles is Roles.WATCH_AS_SUSPECT else ("target", "suspect")
     risky, risky_count = counted(
         pairs.where(IS_HIGH_RISK).selectExpr(
-            f"{watched} AS watch_entry", f"{found} AS spelled", "patterns", "similarity_score"
+            f"{roles.watched} AS watch_entry", f"{roles.found} AS spelled", "patterns", "similarity_score"
         )
     )
     names = by_domain(risky, "spelled").distinct()

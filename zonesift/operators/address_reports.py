@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from zonesift.functions.addresses import address_number, dotted_quad_number, private_range, reverse_name
 from zonesift.functions.names import canonical
 from zonesift.functions.sql import once
-from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread_values
 
 LOCATION_COLUMNS = (
     "country",
@@ -29,33 +29,39 @@ _MAX_CELLS = 16
 _LAST_ADDRESS = 2**32 - 1
 
 
-def with_location(addresses: DataFrame, ranges: DataFrame, columns: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:
-    """Add ``columns`` of the narrowest range that holds the ``ip_number`` of each distinct row; null if none does.
-
-    The range join is an equi-join on grid cells. Among equally narrow ranges the smallest ``range_id`` wins.
-    """
-    fits = (
+def _range_cells(ranges: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """A row per range and ``cell`` of its grid. ``place`` holds its columns, and sorts the narrowest range first."""
+    grid = " ".join(
         f"WHEN shiftright(high, {bits}) - shiftright(low, {bits}) < {_MAX_CELLS} THEN {bits}" for bits in _CELL_BITS
     )
     width = "cast(range_end AS decimal(20, 0)) - range_start"
-    cells = (
+    return (
         ranges.where(f"range_start <= range_end AND range_end >= 0 AND range_start <= {_LAST_ADDRESS}")
         .selectExpr(
             "greatest(range_start, 0) AS low",
             f"least(range_end, {_LAST_ADDRESS}) AS high",
-            f"CASE {' '.join(fits)} END AS bits",
+            f"CASE {grid} END AS bits",
             f"struct({width} AS width, range_id, {', '.join(columns)}) AS place",
         )
         .selectExpr("*", "explode(sequence(shiftright(low, bits), shiftright(high, bits))) AS cell")
     )
-    keys = addresses.columns
-    probes = addresses.selectExpr("*", f"explode(array{_CELL_BITS}) AS bits").selectExpr(
-        "*", "shiftright(ip_number, bits) AS cell"
-    )
+
+
+def with_location(addresses: DataFrame, ranges: DataFrame, columns: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:
+    """Add ``columns`` of the narrowest range that holds the ``ip_number`` of each distinct row; null if none does.
+
+    The range join is an equi-join on grid cells. Among equally narrow ranges the smallest ``range_id`` wins.
+    """
+    keys, cells = addresses.columns, _range_cells(ranges, columns)
+    grids = addresses.selectExpr("*", f"explode(array{_CELL_BITS}) AS bits")
+    probes = grids.selectExpr("*", "shiftright(ip_number, bits) AS cell")
     candidates = lookup(
         probes, cells, ["bits", "cell"], how="left", spread_by=", ".join(keys), table_rows=ranges.count() * _MAX_CELLS
     )
-    narrowest = aggregate(candidates, keys, "min(if(ip_number BETWEEN low AND high, place, NULL)) AS place")
+    # The probe of the coarsest grid stays in any case, so that an address in no range keeps its row.
+    inside = "ip_number BETWEEN low AND high"
+    holders = candidates.where(f"{inside} OR bits = {_CELL_BITS[-1]}")
+    narrowest = aggregate(holders, keys, f"min(if({inside}, place, NULL)) AS place")
     return narrowest.selectExpr(*keys, *(f"place.{column} AS {column}" for column in columns))
 
 
@@ -78,7 +84,7 @@ def address_report(addresses: DataFrame, ranges: DataFrame, records: DataFrame)
 
     Text that is no IPv4 address, IPv6 included, gets an ``error`` and nothing else.
     """
-    texts = spread(addresses.where("ip <> ''").selectExpr("ip").distinct().selectExpr(once(ip="ip")), "ip")
+    texts = spread_values(addresses.where("ip <> ''").selectExpr("ip").distinct(), "ip")
     numbered = texts.selectExpr("ip", once(ip_number=address_number("ip")))
     # An invalid text joins under a key of its own that no canonical name equals, so nulls do not pile up in one task.
     located = with_location(numbered, ranges).selectExpr(

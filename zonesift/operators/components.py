@@ -1,5 +1,6 @@
 """Connected components of a graph."""
 
+import logging
 from collections.abc import Iterator
 from itertools import count
 
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 from zonesift.operators.relational import aggregate, counted, lookup
 from zonesift.runtime import stage
 
+log = logging.getLogger(__name__)
+
 # A contracted graph with no more edges than this, a few megabytes, is finished by a single task.
 FINISHING_EDGES = 200_000
 
@@ -30,6 +33,7 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
         steps.append((leaders, node_bound))
         edges = stage(_between_leaders(edges, leaders, node_bound))
         edge_count = edges.count()
+        log.info("%d edges are left after contraction %d", edge_count, step + 1)
         if edge_count <= finishing_edges:
             break
 

@@ -1,5 +1,6 @@
 """Breadth-first crawls over stored pages. Every start has its own crawl, and all advance together."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from zonesift.operators.links import entry_links
 from zonesift.operators.relational import aggregate, counted, lookup, merge_join, sized, spread, union_all
 from zonesift.runtime import checkpoint, parallelism
 
+log = logging.getLogger(__name__)
+
 START_PAGE = "/archive"
 # Levels are kept as separate checkpoints and merged now and then, so that a long path does not grow the plan.
 _LEVELS_PER_MERGE = 16
@@ -32,6 +35,8 @@ def explore(
 
     ``edges_from`` is given each level in turn and returns at least the :func:`page_edges` of its URLs.
     """
+    if max_depth is not None and max_depth < 1:
+        raise ValueError(f"max_depth must be at least 1, not {max_depth}")
     frontier, frontier_count = counted(starts.selectExpr("start_url", "start_url AS url", "1 AS depth"))
     visited, visited_count, depth = frontier, frontier_count, 1
     while frontier_count and depth != max_depth:
@@ -43,6 +48,7 @@ def explore(
         nearest = aggregate(union_all([visited, reached]), ["start_url", "url"], "min(depth) AS depth")
         frontier, frontier_count = counted(nearest.where(f"depth = {depth}"))
         visited, visited_count = union_all([visited, frontier]), visited_count + frontier_count
+        log.info("%d new URLs at depth %d", frontier_count, depth)
         if depth % _LEVELS_PER_MERGE == 0:
             visited = checkpoint(visited.coalesce(parallelism(starts.sparkSession)))
     return visited, visited_count
@@ -66,8 +72,6 @@ def site_tree(pages: DataFrame, starts: DataFrame, max_depth: int | None = None)
 
     A start has depth 1. Only the visited pages are parsed, and one that failed or is not stored has no links.
     """
-    if max_depth is not None and max_depth < 1:
-        raise ValueError(f"max_depth must be at least 1, not {max_depth}")
 
     def edges_from(parents: DataFrame) -> DataFrame:
         return page_edges(pages.join(parents, "url", "left_semi"))
@@ -100,9 +104,7 @@ def nested_json_lines(tree: DataFrame, starts: DataFrame) -> DataFrame:
     A URL's children appear once, under the first of its nearest parents; elsewhere it is an empty object. Building
     lines instead of nested values means that no tree ever has to fit into a row.
     """
-    entries = tree.selectExpr(
-        "*", "row_number() OVER (PARTITION BY start_url, parent_url ORDER BY position) AS place"
-    )
+    entries = tree.selectExpr("*", "row_number() OVER (PARTITION BY start_url, parent_url ORDER BY position) AS place")
     expansions = checkpoint(
         aggregate(
             entries.where("child_depth = parent_depth + 1"),

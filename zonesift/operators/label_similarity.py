@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from zonesift.functions.similarity import omitted, swapped
 from zonesift.functions.sql import once
 from zonesift.operators.components import connected_components
-from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread, union_all
+from zonesift.operators.relational import aggregate, counted, lookup, merge_join, spread, spread_values, union_all
 from zonesift.runtime import checkpoint
 
 MIN_TRIGRAM_SIMILARITY = Fraction(3, 5)
@@ -55,8 +55,28 @@ def single_error_families(registrations: DataFrame) -> DataFrame:
     return merge_join(placed, neighbours, labels, on=["label"], how="inner").drop("component")
 
 
-def _trigrams(label: str) -> str:
-    return f"array_distinct(transform(sequence(1, length({label}) - 2), i -> substr({label}, i, 3)))"
+def _trigrams(labels: DataFrame) -> DataFrame:
+    """Each ``label`` with each of its distinct runs of three characters."""
+    runs = "array_distinct(transform(sequence(1, length(label) - 2), i -> substr(label, i, 3)))"
+    return spread_values(labels.where("length(label) >= 3"), "label").selectExpr("label", f"explode({runs}) AS trigram")
+
+
+def _keyed_by_rare_trigrams(trigrams: DataFrame, threshold: Fraction, role: str) -> DataFrame:
+    """Each label and its trigrams, with a ``key`` for every two of those that have the fewest ``uses``.
+
+    A similar label can lack only so many of the trigrams, so it has at least two among that many plus two.
+    """
+    ordered = aggregate(trigrams, ["label"], "sort_array(collect_list(struct(uses, trigram))) AS rarest_first")
+    may_lack = f"int(size(rarest_first) * {(1 - threshold).numerator} div {(1 - threshold).denominator})"
+    front = f"filter(slice(rarest_first, 1, {may_lack} + 2), entry -> entry.uses IS NOT NULL).trigram"
+    one_suffices = f"size(trigrams) <= {1 // threshold}"
+    return (
+        ordered.selectExpr("label", once(trigrams="rarest_first.trigram", front=front))
+        .selectExpr("*", "explode(front) AS one")
+        .selectExpr("*", "explode(front) AS other")
+        .where(f"one < other OR (one = other AND {one_suffices})")
+        .selectExpr(f"label AS {role}_label", f"trigrams AS {role}_trigrams", "xxhash64(one, other) AS key")
+    )
 
 
 def similar_by_trigrams(
@@ -65,42 +85,22 @@ def similar_by_trigrams(
     """Pairs of different labels, one from each table of distinct ``label``, whose trigram sets are similar (Jaccard).
 
     With trigrams ordered from rare to common, the first two that a similar pair shares lie near the front of both
-    labels. So labels are keyed by pairs of their rarest trigrams. Common endings never become keys, and no pair is
+    labels. So labels are keyed by pairs of their rarest trigrams. Common endings seldom become keys, and no pair is
     missed (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
     """
-
-    def occurrences(labels: DataFrame) -> DataFrame:
-        long_enough = spread(labels.where("length(label) >= 3").selectExpr(once(label="label")), "label")
-        return long_enough.selectExpr("label", f"explode({_trigrams('label')}) AS trigram")
-
     protected = checkpoint(protected)
-    usage, trigram_count = counted(aggregate(occurrences(protected), ["trigram"], "count(*) AS uses"))
+    usage, trigram_count = counted(aggregate(_trigrams(protected), ["trigram"], "count(*) AS uses"))
 
     def keyed(labels: DataFrame, role: str) -> DataFrame:
-        ranked = lookup(
-            occurrences(labels), usage, ["trigram"], how="left", spread_by="label", table_rows=trigram_count
-        )
-        ordered = aggregate(ranked, ["label"], "sort_array(collect_list(struct(uses, trigram))) AS rarest_first")
-        spare = f"int(size(rarest_first) * {(1 - threshold).numerator} div {(1 - threshold).denominator})"
-        front = f"filter(slice(rarest_first, 1, {spare} + 2), entry -> entry.uses IS NOT NULL).trigram"
-        return (
-            ordered.selectExpr("label", once(trigrams="rarest_first.trigram", front=front))
-            .selectExpr("*", "explode(front) AS one")
-            .selectExpr("*", "explode(front) AS other")
-            # A label so short that one shared trigram suffices is also keyed by single trigrams.
-            .where(f"one < other OR (one = other AND size(trigrams) <= {1 // threshold})")
-            .selectExpr(f"label AS {role}_label", f"trigrams AS {role}_trigrams", "xxhash64(one, other) AS key")
-        )
+        used = lookup(_trigrams(labels), usage, ["trigram"], how="left", spread_by="label", table_rows=trigram_count)
+        return _keyed_by_rare_trigrams(used, threshold, role)
 
-    protected_keys, key_count = counted(keyed(protected, "protected"))
-    candidates = lookup(
-        keyed(suspects, "suspect"), protected_keys, ["key"], spread_by="suspect_label", table_rows=key_count
-    )
-    shared = once(shared="size(array_intersect(protected_trigrams, suspect_trigrams))")
+    keys, key_count = counted(keyed(protected, "protected"))
+    candidates = lookup(keyed(suspects, "suspect"), keys, ["key"], spread_by="suspect_label", table_rows=key_count)
     either = "(size(protected_trigrams) + size(suspect_trigrams) - shared)"
     return (
         candidates.where("protected_label <> suspect_label")
-        .selectExpr("*", shared)
+        .selectExpr("*", once(shared="size(array_intersect(protected_trigrams, suspect_trigrams))"))
         .where(f"shared * {threshold.denominator} >= {either} * {threshold.numerator}")
         .selectExpr("protected_label", "suspect_label", f"shared / {either} AS similarity")
         .distinct()

@@ -13,7 +13,7 @@ from zonesift.functions.similarity import CODE_POINT_BITS, letter_set, letters_m
 from zonesift.functions.sql import once
 from zonesift.operators import typos
 from zonesift.operators.lists import Lists
-from zonesift.operators.relational import lookup, sized, spread
+from zonesift.operators.relational import lookup, sized, spread_values
 from zonesift.operators.suffixes import SuffixRules
 from zonesift.operators.text_keys import SHORT_ANCHORS, with_anchor_key, with_bigram_keys, with_substring_keys
 
@@ -33,16 +33,26 @@ class Roles(Enum):
     FOUND_AS_SUSPECT = "found_as_suspect"
     WATCH_AS_SUSPECT = "watch_as_suspect"
 
+    @property
+    def found(self) -> str:
+        """The column of a pair that holds the found name."""
+        return "suspect" if self is Roles.FOUND_AS_SUSPECT else "target"
+
+    @property
+    def watched(self) -> str:
+        """The column of a pair that holds the watch-list entry."""
+        return "target" if self is Roles.FOUND_AS_SUSPECT else "suspect"
+
 
 class Pairing:
     """The watch-list and a table of distinct names (``domain``), cast as targets and suspects."""
 
     def __init__(self, names: DataFrame, config: Lists, roles: Roles = Roles.FOUND_AS_SUSPECT):
-        self.watched, self.found = ("target", "suspect") if roles is Roles.FOUND_AS_SUSPECT else ("suspect", "target")
+        self.watched, self.found = roles.watched, roles.found
         self._watched_keys = config.total_length("domains") + EXTRA_KEYS_PER_NAME * config.size("domains")
         self.names = {
             self.watched: config.entries("domains", self.watched),
-            self.found: spread(names.selectExpr(once(**{self.found: "domain"})), self.found),
+            self.found: spread_values(names, "domain", self.found),
         }
         self.sides = {role: _described(rows, role) for role, rows in self.names.items()}
         self.targets, self.suspects = self.sides["target"], self.sides["suspect"]

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from zonesift.functions.sql import once
 from zonesift.runtime import broadcast_limit, checkpoint, parallelism
 
 # More lanes than tasks, so that the lanes of a hot key spread evenly however they hash.
@@ -32,6 +33,15 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(parallelism(rows.sparkSession), *map(F.expr, keys))
 
 
+def spread_values(rows: DataFrame, column: str, name: str | None = None) -> DataFrame:
+    """:func:`spread` for just one column of distinct values, optionally under a new name.
+
+    Straight after a ``distinct``, Spark would drop the shuffle as redundant and then coalesce the small result into a
+    few tasks. The generator in between prevents that, and lets several branches share this one shuffle.
+    """
+    return spread(rows.selectExpr(once(**{name or column: column})), name or column)
+
+
 def counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint ``rows`` and count them, so that later joins can be planned by their real size."""
     kept = checkpoint(rows)

@@ -1,6 +1,7 @@
 """Fitting the weights of the seven rules to analysts' verdicts."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from zonesift.operators.relational import aggregate, empty_table, merge_join
@@ -27,8 +28,12 @@ def fit_rule_weights(verdicts: DataFrame, detector: Detector, penalty: float = P
     if not 0 < phishing.sum() < names.sum():
         return empty_table(verdicts.sparkSession, _SCHEMA)
     weights = _newton_fit(features, phishing / names.sum(), names / names.sum(), penalty)
-    rows = zip((*RULES, "intercept"), np.exp(weights).tolist(), (names @ features).astype(int).tolist())
-    return verdicts.sparkSession.createDataFrame(list(rows), _SCHEMA)
+    columns = {
+        "feature": [*RULES, "intercept"],
+        "odds_ratio": np.exp(weights),
+        "example_count": (names @ features).astype(np.int64),
+    }
+    return verdicts.sparkSession.createDataFrame(pa.table(columns))
 
 
 def _newton_fit(features: np.ndarray, positive: np.ndarray, mass: np.ndarray, penalty: float) -> np.ndarray:

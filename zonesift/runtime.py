@@ -57,9 +57,17 @@ def wide_rows(spark: SparkSession) -> AbstractContextManager[None]:
     )
 
 
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks to split work into: one per core, or the configured shuffle partitions if those are more."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", "1")))
+    """How many tasks to split work into: one per core, or the shuffle partitions if those are more.
+
+    Spark's default of 200 partitions counts only on a cluster, which may not have all its executors yet.
+    """
+    unless_set = "1" if _is_single_machine(spark) else "200"
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", unless_set)))
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -72,7 +80,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can read and write")
         folder = tempfile.mkdtemp(prefix="zonesift-")
     if context.getCheckpointDir() is None:

@@ -4,6 +4,7 @@ Rows go to a new folder under ``data``; then an empty file of the same name unde
 is ever overwritten or deleted, so readers always find a whole table. Only one run may write to a table at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Collection
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from zonesift.operators.relational import empty_table
 from zonesift.sources import files
 
+log = logging.getLogger(__name__)
+
 
 class _Commit(NamedTuple):
     sequence: str
@@ -77,10 +80,12 @@ class BatchLog:
     def _commit(self, batch: str, kind: str, rows: DataFrame, write_options: dict[str, str]) -> None:
         taken = self.batches()
         if batch in taken:
+            log.info("%s has batch %s already", self._folder, batch)
             return
         commit = _Commit(f"{len(taken):010}", kind, uuid.uuid4().hex, batch)
         rows.write.options(**write_options).parquet(f"{self._folder}/data/{commit.name}")
         files.create_marker(self._spark, f"{self._folder}/commits/{commit.name}")
+        log.info("%s took batch %s", self._folder, batch)
 
 
 class UpsertTable:

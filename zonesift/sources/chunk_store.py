@@ -7,6 +7,7 @@ A file counts as stored once its manifest exists, and manifests are written last
 chunks without a manifest, which the next run writes anew under the same names.
 """
 
+import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -23,6 +24,8 @@ from zonesift.runtime import checkpoint, parallelism, session_settings, wide_row
 from zonesift.sources import chunk_files, files
 from zonesift.sources.chunk_files import CHUNK_KEY, MANIFEST_NAMES, ChunkWriter
 
+log = logging.getLogger(__name__)
+
 MANIFEST_SCHEMA = (
     "source_url string, original_file string, format string, total_rows bigint, chunk_count bigint, "
     "chunk_paths array<string>, created_at string, chunksize bigint, run_id string"
@@ -101,6 +104,7 @@ class ChunkStore:
 
         # As one struct, a record passes each step of the plan by a plain copy and not column by column.
         measured = MeasuredFiles.of(records.selectExpr("file_url", "row_no", "struct(*) AS record"), still_to_store)
+        log.info("%d files with %d rows are still to store in %s", measured.file_count, measured.row_count, self.root)
         if not measured.file_count:
             return None
         per_file = (f"{storage_name('file_url')} AS folder", "array_join(formats, ' ') AS formats")

@@ -7,6 +7,7 @@ from itertools import batched, groupby
 
 import pyarrow as pa
 from pyarrow import parquet
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -32,7 +33,12 @@ def read_measurements(spark: SparkSession, path: str) -> DataFrame:
     """
     _require(spark, path)
     options = {"mergeSchema": True, "recursiveFileLookup": True, "pathGlobFilter": "*.parquet"}
-    records = spark.read.parquet(files.glob_escaped(path), **options)
+    try:
+        records = spark.read.parquet(files.glob_escaped(path), **options)
+    except AnalysisException as error:
+        if error.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            raise FileNotFoundError(f"No Parquet files under {path}") from error
+        raise
     origin = {"file_url": "_metadata.file_path", "row_no": "_metadata.row_index"}
     missing = (f"{value} AS {name}" for name, value in origin.items() if name not in records.columns)
     return records.selectExpr(*missing, "*").withColumnsRenamed(RENAMED_COLUMNS)
