@@ -62,6 +62,15 @@ def test_match_ratio_equals_difflib(spark):
     assert ratios == [SequenceMatcher(None, *pair).ratio() for pair in pairs]
 
 
+def test_bounded_edit_distance_is_exact_for_characters_of_any_width(spark):
+    draw = random.Random(9)
+    texts = ["".join(draw.choices("aéх€😀", k=draw.randint(0, 7))) for _ in range(6000)]
+    pairs = list(zip(texts, reversed(texts)))
+    exact = "if(levenshtein(x, y) <= edits, levenshtein(x, y), -1)"
+    agrees = f"forall(sequence(0, 5), edits -> levenshtein(x, y, edits) = {exact})"
+    assert all(evaluate(spark, agrees, pairs, "x string, y string"))
+
+
 def test_address_numbers_equal_the_resolvers(spark):
     draw = random.Random(2)
     parts = [

@@ -13,8 +13,10 @@ from zonesift.runtime import checkpoint
 
 # One rule alone fires for a large share of all names, so a name counts as suspicious from two rules on.
 MIN_PAIR_SCORE = 6
-# Two traits link the names that have both only if those are this many times more than chance would give.
-MIN_LIFT = 4
+# Two traits link the names that have both only if those exceed what chance would give by this factor, and by this
+# many standard deviations.
+MIN_LIFT = 2
+MIN_DEVIATIONS = 4
 
 _TRAITS = {
     "spelling": "best_target",
@@ -35,9 +37,8 @@ def discover_campaigns(pairs: DataFrame, evidence: Evidence, min_lift: float = M
     suspects, suspect_count = counted(best_targets(pairs.where(f"similarity_score >= {MIN_PAIR_SCORE}")))
     links = checkpoint(_links(suspects, suspect_count, evidence.about(suspects, suspect_count), min_lift))
     edges = links.selectExpr("concat('l', string(one), ' ', string(other)) AS a", "concat('n', domain) AS b")
-    components = connected_components(edges).where("startswith(node, 'n')").selectExpr(
-        "substr(node, 2) AS domain", "component"
-    )
+    name_nodes = connected_components(edges).where("startswith(node, 'n')")
+    components = name_nodes.selectExpr("substr(node, 2) AS domain", "component")
     reasons = aggregate(links, ["domain"], "sort_array(collect_set(kinds)) AS linked_by")
     members = checkpoint(
         merge_join(suspects, components, reasons, on=["domain"]).selectExpr(
@@ -85,5 +86,7 @@ def _links(suspects: DataFrame, suspect_count: int, evidence: Evidence, min_lift
     bound = profile_count * len(_TRAITS)
     for trait in ("one", "other"):
         shared = lookup(shared, usage.toDF(trait, f"with_{trait}"), [trait], spread_by="one, other", table_rows=bound)
-    telling = shared.where(f"together >= {min_lift}D * with_one * with_other / {max(suspect_count, 1)}")
+    by_chance = f"(with_one / {max(suspect_count, 1)} * with_other)"
+    needed = f"greatest({min_lift}D * {by_chance}, {by_chance} + {MIN_DEVIATIONS} * sqrt({by_chance}))"
+    telling = shared.where(f"together >= {needed}")
     return lookup(held, telling, ["one", "other"], how="left_semi", spread_by="domain", table_rows=bound)

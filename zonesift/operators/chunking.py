@@ -4,8 +4,8 @@ A file is the rows of one ``file_url`` in ``row_no`` order; rows that agree in b
 file may hold a large share of all rows, so nothing here sorts or numbers a whole file in one task.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ ROW_WORD = "shiftright(row_no, 6) AS _word"
 ROW_BIT = "shiftleft(1L, int(row_no & 63))"
 
 ROWS_PER_TASK = 1_000_000
+# Hashing gives tasks an even load only if each of them gets a number of parts.
+_PARTS_PER_CORE = 16
 # A block is 2**14 consecutive row numbers, that is 2**8 words.
 ROW_BLOCK = "shiftright(row_no, 14) AS _block"
 _BLOCK_OF_WORD = "shiftright(_word, 8) AS _block"
@@ -66,17 +68,11 @@ class MeasuredFiles:
         ).first()
         return cls(records, files.drop("has_gaps", "is_flooded"), **figures.asDict())
 
-    def with_file_columns(self, *per_file: str) -> "MeasuredFiles":
-        """Keep the records of ``files`` and add the SQL expressions ``per_file``, computed once per file."""
-        facts = self.files.selectExpr("file_url", *per_file)
-        records = lookup(self._thinned(), facts, ["file_url"], spread_by="row_no", table_rows=self.file_count)
-        return replace(self, records=records, is_flooded=False)
-
     def with_chunk_no(self, chunk_size: int, *per_file: str) -> DataFrame:
         """The records, some copies still among them, with ``chunk_no`` and the columns ``per_file``."""
         if chunk_size < 1:
             raise ValueError(f"A chunk must hold at least one row, not {chunk_size}")
-        rows = self.with_file_columns("first_row_no AS _before", *per_file).records
+        rows = self._with_file_columns("first_row_no AS _before", *per_file)
         position = "row_no - _before"
         if self.has_gaps:
             blocks = aggregate(_words(self.records), ["file_url", _BLOCK_OF_WORD], "sum(distinct_rows) AS size")
@@ -85,18 +81,36 @@ class MeasuredFiles:
             position = "_before + dense_rank() OVER (PARTITION BY file_url, _block ORDER BY row_no) - 1"
         return rows.selectExpr("*", f"({position}) div {chunk_size} + 1 AS chunk_no").drop("_before", "_block")
 
-    def gathered(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """Bring together the rows with equal ``keys``, which must imply the file, in order and without copies."""
-        tasks = max(parallelism(rows.sparkSession), self.row_count // ROWS_PER_TASK)
-        previous = f"lag(row_no) OVER (PARTITION BY {', '.join(keys)} ORDER BY row_no) AS _previous"
+    def gathered(self, rows: DataFrame, keys: Sequence[str], then: Sequence[str] = ()) -> DataFrame:
+        """Bring together the rows with equal ``keys``, ordered by ``then`` and row number, and drop the copies.
+
+        ``keys`` and ``then`` together must imply the file.
+        """
+        group = [*keys, *then]
+        previous = f"lag(row_no) OVER (PARTITION BY {', '.join(group)} ORDER BY row_no) AS _previous"
         return (
-            rows.repartition(tasks, *map(F.expr, keys))
+            rows.repartition(self._task_count(), *map(F.expr, keys))
             .selectExpr("*", previous)
             .where("NOT (row_no <=> _previous)")
             .drop("_previous")
-            .sortWithinPartitions(*map(F.expr, [*keys, "row_no"]))
+            .sortWithinPartitions(*map(F.expr, [*group, "row_no"]))
         )
 
+    def by_folder(self, levels: Mapping[str, str], condition: str) -> DataFrame:
+        """Each record that meets ``condition`` once, with the per-file columns ``levels`` that name its folder.
+
+        A folder's rows go to only as many tasks as its size calls for, so writing them yields few, large files.
+        """
+        part_count = _PARTS_PER_CORE * parallelism(self.records.sparkSession)
+        part_rows = min(self.row_count // part_count + 1, ROWS_PER_TASK)
+        folder_rows = f"sum(total_rows) OVER (PARTITION BY {', '.join(levels.values())})"
+        described = self._with_file_columns(
+            *(f"{value} AS {level}" for level, value in levels.items()),
+            f"ceil({folder_rows} / {part_rows}) AS _parts",
+        )
+        parts = described.where(condition).selectExpr("*", ROW_BLOCK, "pmod(hash(file_url) + _block, _parts) AS _part")
+        return self.gathered(parts.drop("_parts", "_block"), [*levels, "_part"], then=["file_url"]).drop("_part")
+
     def without_copies(self, condition: str = "true", stored: DataFrame | None = None) -> DataFrame:
         """Each record that meets ``condition`` and is not among ``stored``, once.
 
@@ -110,6 +124,14 @@ class MeasuredFiles:
             rows = marked.where(f"(coalesce(_stored, 0) & {ROW_BIT}) = 0").drop("_word", "_stored")
         return self.gathered(rows.selectExpr("*", ROW_BLOCK), ["file_url", "_block"]).drop("_block")
 
+    def _with_file_columns(self, *per_file: str) -> DataFrame:
+        """The records of ``files`` with the SQL expressions ``per_file``, which are computed once per file."""
+        facts = self.files.selectExpr("file_url", *per_file)
+        return lookup(self._thinned(), facts, ["file_url"], spread_by="row_no", table_rows=self.file_count)
+
+    def _task_count(self) -> int:
+        return max(parallelism(self.records.sparkSession), self.row_count // ROWS_PER_TASK)
+
     def _thinned(self) -> DataFrame:
         return self.records.dropDuplicates(["file_url", "row_no"]) if self.is_flooded else self.records
 

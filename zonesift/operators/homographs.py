@@ -58,7 +58,7 @@ def homographs(names: DataFrame, config: Lists, char_pairs: Lists, suffixes: Suf
         spellings,
         ["length", "position", "character"],
         spread_by="suspect",
-        table_rows=config.total_length("domains") * (char_pairs.entries_per_character("confusable") + 1),
+        table_rows=config.total_bytes("domains") * (char_pairs.entries_per_character("confusable") + 1),
     )
     keys = ["target", "suspect", "decoded_label"]
     return (

@@ -30,12 +30,12 @@ class Lists:
             self._inline = {}
             for row in rows:
                 self._inline.setdefault(row.list_name, set()).add(row.entry)
-            sizes = [(name, len(texts), len("".join(texts).lower())) for name, texts in self._inline.items()]
+            sizes = [(name, len(texts), len("".join(texts).lower().encode())) for name, texts in self._inline.items()]
         else:
             self._view = f"zonesift_lists_{uuid.uuid4().hex}"
             self._table = self._table.distinct()
             self._table.createGlobalTempView(self._view)
-            sizes = aggregate(self._table, ["list_name"], "count(*)", "sum(length(lower(entry)))").collect()
+            sizes = aggregate(self._table, ["list_name"], "count(*)", "sum(octet_length(lower(entry)))").collect()
         self._sizes = {name: size for name, size, _ in sizes}
         self._lengths = {name: length for name, _, length in sizes}
 
@@ -47,8 +47,8 @@ class Lists:
         """The number of entries of a list."""
         return self._sizes.get(name, 0)
 
-    def total_length(self, name: str) -> int:
-        """The number of characters in all entries of a list, in lower case."""
+    def total_bytes(self, name: str) -> int:
+        """The length of all entries of a list together, in lower case and UTF-8."""
         return self._lengths.get(name, 0)
 
     def entries_per_character(self, name: str) -> int:

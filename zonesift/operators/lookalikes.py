@@ -23,7 +23,7 @@ SUBSTITUTION_LENGTH_DIFFERENCE = 10
 MOSTLY_EQUAL_SHARE = 0.6
 BRAND_RATIO = 0.7
 
-# No scheme gives a name more keys than it has characters plus this many, which only typing errors come close to.
+# No scheme gives a name more keys than it has bytes plus this many, which only typing errors come close to.
 EXTRA_KEYS_PER_NAME = 15
 
 
@@ -49,7 +49,7 @@ class Pairing:
 
     def __init__(self, names: DataFrame, config: Lists, roles: Roles = Roles.FOUND_AS_SUSPECT):
         self.watched, self.found = roles.watched, roles.found
-        self._watched_keys = config.total_length("domains") + EXTRA_KEYS_PER_NAME * config.size("domains")
+        self._watched_keys = config.total_bytes("domains") + EXTRA_KEYS_PER_NAME * config.size("domains")
         self.names = {
             self.watched: config.entries("domains", self.watched),
             self.found: spread_values(names, "domain", self.found),
@@ -87,29 +87,35 @@ def _matchable_characters() -> str:
     )
 
 
-def char_substitutions(pairing: Pairing, char_pairs: Lists) -> DataFrame:
-    """Pairs where the suspect's main label has, at some position, a character that looks like the target's.
+def _with_character_keys(names: DataFrame, role: str) -> DataFrame:
+    """Key each name by every character of its main label together with that character's position."""
+    described = _with_letters(names, role, f"{role}_label", places=placed_characters(f"{role}_label"))
+    return described.selectExpr("*", f"explode({role}_places) AS key")
 
-    ``rn`` passes for ``m``. A listed pair also counts backwards when the labels are mostly equal.
-    """
-    sides = {
-        role: _with_letters(rows, role, f"{role}_label", places=placed_characters(f"{role}_label")).selectExpr(
-            "*", f"explode_outer({role}_places) AS key"
-        )
-        for role, rows in pairing.sides.items()
-    }
+
+def _readings(char_pairs: Lists) -> DataFrame:
+    """The code points ``target_char`` and ``suspect_char`` that can be mistaken, and by which ``reading``."""
     original, substitute = "ascii(entry)", "ascii(substr(entry, 2))"
     listed = char_pairs.entries("confusable").selectExpr(
         f"stack(2, {original}, {substitute}, 'forward', {substitute}, {original}, 'backward') "
         "AS (target_char, suspect_char, reading)"
     )
     readings = listed.union(listed.sparkSession.sql("SELECT ascii('m'), ascii('r'), 'rn'"))
+    return sized(readings, 2 * char_pairs.size("confusable") + 1)
+
+
+def char_substitutions(pairing: Pairing, char_pairs: Lists) -> DataFrame:
+    """Pairs where the suspect's main label has, at some position, a character that looks like the target's.
+
+    ``rn`` passes for ``m``. A listed pair also counts backwards when the labels are mostly equal.
+    """
+    sides = {role: _with_character_keys(names, role) for role, names in pairing.sides.items()}
     # Whichever role the watch-list plays, it is the side whose characters are exchanged for their counterparts.
     watched_char, found_char = f"{pairing.watched}_char", f"{pairing.found}_char"
     sides[pairing.watched] = (
         sides[pairing.watched]
         .selectExpr("*", f"int(key % {2**CODE_POINT_BITS}) AS {watched_char}")
-        .join(sized(readings, 2 * char_pairs.size("confusable") + 1), watched_char)
+        .join(_readings(char_pairs), watched_char)
         .selectExpr("* EXCEPT (key)", f"key - {watched_char} + {found_char} AS key")
     )
     longer = "greatest(target_length, suspect_length)"
@@ -170,7 +176,7 @@ def _joined_to_keyword(config: Lists, label: str, brand: str) -> str:
     return f"(({brand_first}) OR ({brand_last}))"
 
 
-def embeddings(pairing: Pairing, config: Lists) -> DataFrame:
+def embedded_labels(pairing: Pairing, config: Lists) -> DataFrame:
     """Pairs of different names where the suspect contains the target's main label, with a flag for two rules.
 
     ``combo_squatting``: the label stands beside a lure word, in a subdomain, or under another last label.

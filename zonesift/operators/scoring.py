@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 
 from zonesift.functions.sql import tags
 from zonesift.operators.lists import Lists
-from zonesift.operators.lookalikes import Pairing, Roles, brand_imitations, char_substitutions, embeddings, typosquats
+from zonesift.operators.lookalikes import (
+    Pairing,
+    Roles,
+    brand_imitations,
+    char_substitutions,
+    embedded_labels,
+    typosquats,
+)
 from zonesift.operators.relational import aggregate, union_all
 from zonesift.operators.suffixes import PART_COLUMNS, SuffixRules
 from zonesift.runtime import checkpoint
@@ -97,7 +104,7 @@ class Detector:
         return [
             _hits(typosquats(pairing, self.char_pairs), typosquatting="true"),
             _hits(
-                embeddings(pairing, self.config),
+                embedded_labels(pairing, self.config),
                 combo_squatting="combo_squatting",
                 subdomain_impersonation="subdomain_impersonation",
             ),

@@ -53,18 +53,19 @@ def typosquatting(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookalikes.typosquats(_pairing(data), data.characters)
 
 
-def _embedding(data: Dataset, rule: str) -> DataFrame:
-    return lookalikes.embeddings(_pairing(data), data.config).where(rule).selectExpr("target", "suspect").distinct()
+def _embedded_by(data: Dataset, rule: str) -> DataFrame:
+    pairs = lookalikes.embedded_labels(_pairing(data), data.config)
+    return pairs.where(rule).selectExpr("target", "suspect").distinct()
 
 
 def combo_squatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that add a lure word to a watched label, hide it in a subdomain or reuse it under another suffix."""
-    return _embedding(Dataset(spark, data_dir), "combo_squatting")
+    return _embedded_by(Dataset(spark, data_dir), "combo_squatting")
 
 
 def subdomain_impersonation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that show a watched label in a subdomain, as a separate token or behind a luring subdomain."""
-    return _embedding(Dataset(spark, data_dir), "subdomain_impersonation")
+    return _embedded_by(Dataset(spark, data_dir), "subdomain_impersonation")
 
 
 def brand_impersonation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -112,8 +112,8 @@ def read_by_schema(inspected: DataFrame) -> Iterator[DataFrame]:
 
 def write_by_date(records: DataFrame, root: str) -> None:
     """Write each record once into the ``source=/year=/month=/day=`` folders that its ``file_url`` names."""
-    folders = (f"{folder_value('file_url', level)} AS {level}" for level in FOLDER_LEVELS)
-    placed = MeasuredFiles.of(records).with_file_columns(*folders).without_copies("source <> ''")
+    levels = {level: folder_value("file_url", level) for level in FOLDER_LEVELS}
+    placed = MeasuredFiles.of(records).by_folder(levels, "source <> ''")
     with wide_rows(records.sparkSession):
         placed.write.partitionBy(*FOLDER_LEVELS).parquet(root)
 
