@@ -13,8 +13,9 @@ from zonesift.operators.campaigns import discover_campaigns
 from zonesift.operators.domain_reports import Evidence
 from zonesift.operators.rule_weights import PENALTY, RULES, fit_rule_weights
 from zonesift.operators.scoring import PAIR_SCHEMA
-from zonesift.plans import learning, learning_sql
+from zonesift.plans import detection_sql, learning, learning_sql
 from zonesift.plans.dataset import Dataset
+from zonesift.plans.shared_sql import canonical, latest
 
 VERDICTS = "domain string, is_phishing boolean, decided_at timestamp"
 
@@ -36,6 +37,14 @@ def test_classifier_ranks_held_out_names_without_seeing_their_verdicts(spark, sa
     assert [chance for *_, chance in again] == pytest.approx([chance for *_, chance in scored], abs=1e-6)
 
 
+def test_classifier_scores_every_later_name_even_if_nothing_is_known_about_it(spark, data_dir, duck):
+    decided = latest("domain_verdicts", "verdict_id", "is_phishing IS NOT NULL")
+    later = duck.sql(f"SELECT domain, is_phishing, true FROM ({decided}) WHERE observed_at >= '2025-01-03'").fetchall()
+    assert ("unheard-of.test", True, True) in later
+    scored = learning.phishing_classifier(spark, data_dir)
+    assert tuples(scored, "domain", "is_phishing", "probability BETWEEN 0 AND 1") == sorted(later, key=repr)
+
+
 def test_classifier_with_one_class_to_learn_from_gives_its_share(spark, data_dir, tmp_path):
     data = Dataset(spark, data_dir)
     verdicts = table(spark, VERDICTS, [("old.test", True, NOW - timedelta(days=9)), ("new.test", False, NOW)])
@@ -102,3 +111,14 @@ def test_planted_campaigns_are_found_and_a_shared_host_alone_links_nothing(spark
     )
     expected = [(name, crew[0], 6) for crew in crews.values() for name in crew] + [(name, name, 1) for name in loners]
     assert found == sorted(expected, key=repr)
+
+
+def test_campaigns_partition_the_suspicious_names(spark, data_dir, duck):
+    names = f"SELECT DISTINCT {canonical('domain')} AS domain FROM ({detection_sql.FOUND_NAMES})"
+    pairs = detection_sql.scored_pairs(detection_sql.WATCHED_NAMES, names)
+    suspicious = duck.sql(f"SELECT DISTINCT suspect FROM ({pairs}) WHERE len(patterns) > 1").fetchall()
+    found = tuples(learning.campaign_discovery(spark, data_dir), "domain", "campaign", "campaign_size", "linked_by")
+    assert sorted(row[:1] for row in found) == sorted(suspicious)
+    for _, campaign, size, linked_by in found:
+        members = [name for name, other, *_ in found if other == campaign]
+        assert (campaign, size, bool(linked_by)) == (min(members), len(members), len(members) > 1)

@@ -54,7 +54,7 @@ def ingest_from_disk(path: str, store: ChunkStore, layout: Layout = Layout()) ->
     """Split or convert the Parquet files at or under ``path`` that the store lacks. Returns :func:`outcomes`."""
     outside_store = f"NOT startswith(path, {literal(store.root + '/')})"
     found = checkpoint(list_files(store.spark, path).where(outside_store).selectExpr("*", "path AS file_url"))
-    pending = merge_join(found, store.pending(found, layout.formats), on=["file_url"], how="left_semi")
+    pending = store.pending(found, layout.formats).drop("formats")
     return outcomes(found.selectExpr("file_url"), store, layout, _store_files(pending, store, layout, "original_file"))
 
 
@@ -77,8 +77,7 @@ def outcomes(offered: DataFrame, store: ChunkStore, layout: Layout, failures: Da
 
     A file is ``ingested`` if it has a manifest, else ``failed`` with an ``error``, or ``missing`` if it gave no rows.
     """
-    manifests = store.manifests().where(f"format = {literal(layout.formats[0])}")
-    known = merge_join(offered, manifests, on=["file_url"])
+    known = store.with_manifests(offered, layout.formats[:1]).selectExpr("file_url", "inline(manifests)")
     if failures is None:
         known = known.selectExpr("*", "string(NULL) AS error")
     else:

@@ -1,5 +1,5 @@
 """Named queries. Each takes ``(spark, data_dir)``, reads the tables in that folder and returns a DataFrame.
 
-A query that runs a job keeps the job's files in a fresh folder under ``spark.checkpoint.dir``. The ``*_sql`` module
-beside each query module states the same results in plain DuckDB SQL, which the tests compare against.
+A query that runs a job keeps the job's files in a fresh folder under ``spark.checkpoint.dir``. The ``*_sql`` modules
+beside the query modules state the same results in plain DuckDB SQL, which the tests compare against.
 """

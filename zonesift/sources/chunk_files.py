@@ -71,6 +71,21 @@ class ChunkWriter:
             yield batch.select(["folder"])
 
 
+def read_manifests(root: str, folders: pa.Array, formats: Sequence[str]) -> pa.Array:
+    """For each folder of a store, the text of its manifest for each of ``formats``; null where there is none."""
+    file_system, base = locate(root)
+
+    def read(path: str) -> str | None:
+        try:
+            with file_system.open_input_stream(path) as stream:
+                return stream.read().decode()
+        except FileNotFoundError:
+            return None
+
+    texts = [[read(f"{base}/{folder}/{MANIFEST_NAMES[name]}") for name in formats] for folder in folders.to_pylist()]
+    return pa.array(texts, pa.list_(pa.utf8()))
+
+
 def pack(batches: Batches) -> Batches:
     """Turn each run of consecutive rows into one row that holds them in Arrow's compressed columnar format."""
     for run in _runs(batches, [*CHUNK_KEY, "_block"]):

@@ -13,9 +13,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from zonesift.functions.sql import literal, string_array
+from zonesift.functions.sql import literal, once, tags
 from zonesift.functions.times import time_text
 from zonesift.functions.urls import storage_name
 from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, ROW_BLOCK, MeasuredFiles
@@ -83,12 +84,24 @@ class ChunkStore:
         if chunks is not None:
             self.write_manifests(chunks, layout, origin=origin, run_id=run_id)
 
+    def with_manifests(self, offered: DataFrame, formats: Sequence[str]) -> DataFrame:
+        """Add ``manifests``: for each of ``formats``, the manifest of the row's ``file_url`` or else null.
+
+        Tasks open just those manifests, so the cost does not depend on how much else the store holds.
+        """
+        texts = F.expr(f"array_repeat(string(NULL), {len(formats)})")
+        if files.exists(self.spark, self.root):
+            root, folder = self.root, storage_name("file_url")
+            read = F.arrow_udf(lambda folders: chunk_files.read_manifests(root, folders, formats), "array<string>")
+            offered, texts = spread(offered, folder), read(F.expr(folder))
+        parsed = f"transform(_texts, text -> from_json(text, '{MANIFEST_SCHEMA}', map('mode', 'FAILFAST')))"
+        return offered.withColumn("_texts", texts).selectExpr("* EXCEPT (_texts)", once(manifests=parsed))
+
     def pending(self, offered: DataFrame, formats: Sequence[str]) -> DataFrame:
         """The rows of ``offered`` whose ``file_url`` lacks a manifest, with the ``formats`` that it lacks."""
-        done = aggregate(self.manifests(), ["file_url"], "collect_set(format) AS done")
-        lacking = f"array_except({string_array(formats)}, coalesce(done, array())) AS formats"
-        known = merge_join(offered, done, on=["file_url"])
-        return known.selectExpr("* EXCEPT (done)", lacking).where("size(formats) > 0")
+        lacking = tags({file_format: f"manifests[{place}] IS NULL" for place, file_format in enumerate(formats)})
+        known = self.with_manifests(offered, formats)
+        return known.selectExpr("* EXCEPT (manifests)", f"{lacking} AS formats").where("size(formats) > 0")
 
     def write_chunks(self, records: DataFrame, layout: Layout, wanted: DataFrame | None = None) -> DataFrame | None:
         """First half of :meth:`add`. Returns a row per chunk written, or ``None`` if no file was pending.
@@ -139,7 +152,7 @@ class ChunkStore:
         manifests.mapInArrow(self._writer.write_manifests, "folder string").write.format("noop").mode("append").save()
 
     def manifests(self) -> DataFrame:
-        """All manifests, with the URL or path of the file that each describes as ``file_url``."""
+        """All manifests, each with its file's URL or path as ``file_url``. This lists the whole store."""
         found = self._load("json", "manifest*.json", MANIFEST_SCHEMA, multiLine="true", mode="FAILFAST")
         return found.selectExpr("coalesce(source_url, original_file) AS file_url", "*")
 
