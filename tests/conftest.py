@@ -6,11 +6,12 @@ from pathlib import Path
 import pyarrow as pa
 import pytest
 from pyarrow import parquet
+from pyspark.sql import SparkSession
 
 from tests.odd_rows import ODD_ROWS
-from tests.support import arrow_table, connect
-from zonesift.runtime import BROADCAST_ROWS, build_session, session_settings
-from zonesift.sources.schemas import TABLES
+from tests.support import TABLES, arrow_table, connect, setting
+from zonesift.cli import SESSION_SETTINGS
+from zonesift.operators.skew import BROADCAST_ROWS
 
 
 @pytest.fixture(scope="session")
@@ -25,7 +26,7 @@ def spark():
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    return build_session("zonesift-tests", settings)
+    return SparkSession.builder.appName("zonesift-tests").config(map=SESSION_SETTINGS | settings).getOrCreate()
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +53,7 @@ def duck(data_dir):
 @pytest.fixture
 def without_broadcast(spark):
     """Treat every table as too large to broadcast, which is the path that large data takes."""
-    with session_settings(spark, {BROADCAST_ROWS: 0}):
+    with setting(spark, BROADCAST_ROWS, 0):
         yield
 
 

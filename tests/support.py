@@ -2,20 +2,33 @@
 
 import json
 import math
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from zonesift.operators.lists import Lists, single_character_pairs
-from zonesift.operators.scoring import Detector
-from zonesift.operators.suffixes import SuffixRules
+from zonesift.plans.detection import RuleTables
+from zonesift.sources import schemas
 from zonesift.sources.characters import default_char_pairs
-from zonesift.sources.schemas import TABLES
+
+TABLES = {
+    "dns_records": schemas.DNS_RECORDS,
+    "index_pages": schemas.INDEX_PAGES,
+    "whois_lookups": schemas.WHOIS_LOOKUPS,
+    "tls_probes": schemas.TLS_PROBES,
+    "http_probes": schemas.HTTP_PROBES,
+    "domain_verdicts": schemas.DOMAIN_VERDICTS,
+    "brand_portfolio": schemas.BRAND_PORTFOLIO,
+    "config_lists": schemas.CONFIG_LISTS,
+    "suffix_rules": schemas.SUFFIX_RULES,
+    "char_pairs": schemas.CHAR_PAIRS,
+    "geo_ranges": schemas.GEO_RANGES,
+}
 
 
 def arrow_table(schema: str, rows) -> pa.Table:
@@ -31,9 +44,9 @@ def table(spark: SparkSession, schema: str, rows) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+def tuples(rows: DataFrame, *columns: Column | str) -> list[tuple]:
     """The rows as plain tuples, in a fixed order."""
-    return sorted(map(tuple, (rows.selectExpr(*columns) if columns else rows).collect()), key=repr)
+    return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=repr)
 
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -83,28 +96,43 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         )
 
 
-def evaluate(spark: SparkSession, expression: str, values: list, schema: str = "x string") -> list:
-    """An SQL expression for each of ``values``, which are tuples if ``schema`` has several columns."""
+def evaluate(spark: SparkSession, expression: Column, values: list, schema: str = "x string") -> list:
+    """An expression for each of ``values``, which are tuples if ``schema`` has several columns."""
     rows = [(place, *value) if isinstance(value, tuple) else (place, value) for place, value in enumerate(values)]
-    results = table(spark, f"place int, {schema}", rows).selectExpr("place", expression).collect()
+    results = table(spark, f"place int, {schema}", rows).select("place", expression).collect()
     return [result for _, result in sorted(results)]
 
 
-def suffix_rules(spark: SparkSession, *rules: str) -> SuffixRules:
+def suffix_rules(spark: SparkSession, *rules: str) -> DataFrame:
     """Public-suffix rules from their texts."""
-    return SuffixRules(table(spark, "rule_text string", [(rule,) for rule in rules]))
+    return table(spark, "rule_text string", [(rule,) for rule in rules])
 
 
-def detector(spark: SparkSession, watched: list[str], keywords: tuple[str, ...] = ("login",)) -> Detector:
-    """A detector with the built-in character pairs and a few common suffixes."""
+def rule_tables(spark: SparkSession, watched: list[str], keywords: tuple[str, ...] = ("login",)) -> RuleTables:
+    """A watch-list with the built-in character pairs and a few common suffixes."""
     entries = [("domains", name) for name in watched] + [("keywords", word) for word in keywords] + [("tlds", ".tk")]
-    return Detector(
-        Lists(table(spark, "config_lists", entries)),
-        single_character_pairs(default_char_pairs(spark)),
+    return RuleTables(
+        table(spark, "config_lists", entries),
+        default_char_pairs(spark),
         suffix_rules(spark, "com", "net", "org", "tk", "test"),
     )
 
 
+def stored[Tables](spark: SparkSession, data_dir, kind: type[Tables]) -> Tables:
+    """``RuleTables`` or ``Evidence`` from the tables of those names in a folder."""
+    return kind(*(spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet") for name in kind._fields))
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value):
+    """Change a setting that the test session leaves unset, for the length of a block."""
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def names(spark: SparkSession, *domains: str) -> DataFrame:
     """A table of names."""
     return table(spark, "domain string", [(domain,) for domain in domains])

@@ -10,14 +10,11 @@ import pytest
 from pyarrow import parquet
 
 from tests.support import table, tuples
-from zonesift.jobs.download import STOP_FILE, Downloader, WebAccess
-from zonesift.jobs.ingest import ingest_from_archive
-from zonesift.jobs.site_maps import save_site_trees, snapshot_listing
-from zonesift.operators import crawl, links, listing
-from zonesift.operators.listing import Selection
-from zonesift.runtime import shared_folder
-from zonesift.sources import files
-from zonesift.sources.chunk_store import ChunkStore
+from zonesift.plans import archive
+from zonesift.plans.archive import Selection, save_site_trees, snapshot_listing
+from zonesift.plans.ingest import ChunkStore, download_files, ingest_from_archive
+from zonesift.sources.files import ensure_checkpoint_dir, matching_paths
+from zonesift.sources.network import STOP_FILE, Downloader, WebAccess
 
 ROOT = "https://mirror.test"
 PAGES = "url string, status_code int, html string"
@@ -67,7 +64,7 @@ SLOPPY_PAGE = """
 
 def test_pages_are_read_as_html(spark):
     pages = table(spark, PAGES, [(f"{ROOT}/a/b", 200, SLOPPY_PAGE)])
-    assert tuples(links.table_links(pages), "position", "link_text", "link_url") == [
+    assert tuples(archive.table_links(pages), "position", "link_text", "link_url") == [
         (1, "Name", f"{ROOT}?sort"),
         (2, "day= 01", f"{ROOT}/x?a=1&b=2"),
         (3, "second", f"{ROOT}/second"),
@@ -77,7 +74,7 @@ def test_pages_are_read_as_html(spark):
         (7, "nested", f"{ROOT}../nested"),
         (8, "blank", ROOT),
     ]
-    assert tuples(links.entry_links(pages), "position", "link_url") == [
+    assert tuples(archive.entry_links(pages), "position", "link_url") == [
         (1, f"{ROOT}/x?a=1&b=2"),
         (2, f"{ROOT}/nested"),
         (3, ROOT),
@@ -90,8 +87,8 @@ def test_which_pages_count_as_loaded(spark):
     # The last page breaks off in a malformed declaration.
     rows += [(f"{ROOT}/none", 200, None), (f"{ROOT}/bare", 200, "<p>"), (f"{ROOT}/broken", 200, html + "<![ x")]
     pages = table(spark, PAGES, rows)
-    assert tuples(links.table_links(pages), "url") == [(f"{ROOT}/200",), (f"{ROOT}/203",), (f"{ROOT}/broken",)]
-    assert tuples(links.entry_links(pages), "url") == [(f"{ROOT}/200",), (f"{ROOT}/broken",)]
+    assert tuples(archive.table_links(pages), "url") == [(f"{ROOT}/200",), (f"{ROOT}/203",), (f"{ROOT}/broken",)]
+    assert tuples(archive.entry_links(pages), "url") == [(f"{ROOT}/200",), (f"{ROOT}/broken",)]
 
 
 @pytest.mark.parametrize(
@@ -105,7 +102,7 @@ def test_which_pages_count_as_loaded(spark):
     ],
 )
 def test_selections(spark, selection, days):
-    assert sorted({file.day for file in listing.catalogue(site(spark, ARCHIVE), selection).collect()}) == days
+    assert sorted({file.day for file in archive.catalogue(site(spark, ARCHIVE), selection).collect()}) == days
 
 
 @pytest.mark.parametrize("settings", [{"sources": "source=a"}, {"date": "20250308"}, {"max_days": -1}])
@@ -128,7 +125,7 @@ def test_crawl_finds_shortest_depths_through_cycles_and_long_paths(spark):
                 queue.append(child)
         expected += [(ROOT + start, ROOT + page, depth, page in children) for page, depth in depths.items()]
     pages = site(spark, children)
-    found = crawl.reachable(pages, crawl.start_pages(pages))
+    found = archive.reachable(pages)
     assert tuples(found, "start_url", "url", "depth", "is_stored") == sorted(expected, key=repr)
 
 
@@ -177,7 +174,7 @@ def test_from_start_page_to_stored_chunks(spark, tmp_path):
     }
 
     store = ChunkStore(spark, str(tmp_path / "store"))
-    temporary_before = files.matching(spark, f"{shared_folder(spark)}/zonesift/landing-*")
+    temporary_before = matching_paths(spark, f"{ensure_checkpoint_dir(spark)}/zonesift/landing-*")
     for landing in (None, str(tmp_path / "kept")):
         outcomes = ingest_from_archive(pages, Downloader(open_url), store, landing=landing)
         assert tuples(outcomes, "file_url", "status", "total_rows") == [
@@ -186,7 +183,7 @@ def test_from_start_page_to_stored_chunks(spark, tmp_path):
             (f"{ROOT}/09/good.parquet", "ingested", 2),
             (f"{ROOT}/09/junk.parquet", "failed", 0),
         ]
-    assert files.matching(spark, f"{shared_folder(spark)}/zonesift/landing-*") == temporary_before
+    assert matching_paths(spark, f"{ensure_checkpoint_dir(spark)}/zonesift/landing-*") == temporary_before
     assert [path.name[:4] for path in (tmp_path / "kept").iterdir()] == ["junk"]
     requests = (tmp_path / "requests").read_text()
     assert (requests.count("good.parquet"), requests.count("absent.parquet"), requests.count("notes.txt")) == (2, 2, 0)
@@ -204,7 +201,7 @@ def test_broken_transfers_are_retried_and_leave_nothing_behind(spark, tmp_path):
 
     listed = table(spark, "file_url string", [("flaky",), ("flaky",), ("hopeless",)])
     for status in ("downloaded", "present"):
-        outcomes = Downloader(open_url, first_pause=0).download(listed, str(landing))
+        outcomes = download_files(listed, str(landing), Downloader(open_url, first_pause=0))
         assert tuples(outcomes, "file_url", "status", "bytes") == [("flaky", status, 5), ("hopeless", "failed", None)]
         assert [path.read_bytes() for path in landing.iterdir()] == [b"whole"]
 
@@ -215,7 +212,7 @@ def test_a_stop_request_ends_running_and_waiting_transfers(spark, tmp_path):
         return io.BytesIO(b"content")
 
     listed = table(spark, "file_url string", [("one",), ("two",)])
-    outcomes = Downloader(open_url, connections=1).download(listed, str(tmp_path))
+    outcomes = download_files(listed, str(tmp_path), Downloader(open_url, connections=1))
     assert tuples(outcomes, "status") == [("stopped",), ("stopped",)]
     assert [path.name for path in tmp_path.iterdir()] == [STOP_FILE]
 

@@ -78,12 +78,9 @@ def test_reports_on_any_table(data_dir, tmp_path, command, column, value, fact,
 
 
 @pytest.mark.parametrize(
-    "command", [
-        "query whois_age --out",
-        "daily inventory 2025-01-02",
-        "stream hours",
-        "rescore",
-    ], ids=lambda text: text.split()[0]
+    "command",
+    ["query whois_age --out", "daily inventory 2025-01-02", "stream hours", "rescore"],
+    ids=lambda text: text.split()[0],
 )
 def test_commands_on_the_folder_of_tables(data_dir, tmp_path, command):
     assert run(*command.split(), tmp_path / "out", "--tables", data_dir) == 0

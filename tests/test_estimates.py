@@ -5,7 +5,6 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tests.support import connect, tuples
-from zonesift.operators import sketches
 from zonesift.plans import estimates
 from zonesift.plans.shared_sql import FOLDER_DATE, ROW_NAMES, canonical
 
@@ -29,11 +28,8 @@ def test_distinct_names_are_within_five_percent(spark, folder):
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
     usable = "worker_id IS NOT NULL AND isfinite(rtt) AND rtt >= 0"
-    times = dict(
-        connect(folder).sql(
-            f"SELECT worker_id, list(rtt ORDER BY rtt) FROM dns_records WHERE {usable} GROUP BY 1"
-        ).fetchall()
-    )
+    by_worker = f"SELECT worker_id, list(rtt ORDER BY rtt) FROM dns_records WHERE {usable} GROUP BY 1"
+    times = dict(connect(folder).sql(by_worker).fetchall())
     rows = tuples(estimates.approx_rtt_quantiles(spark, folder))
     assert {worker: count for worker, count, *_ in rows} == {worker: len(values) for worker, values in times.items()}
     for worker, count, *quantiles in rows:
@@ -45,7 +41,7 @@ def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
 
 def test_heavy_hosts_are_all_found_and_light_ones_never(spark, folder):
     reported = tuples(estimates.approx_heavy_hosts(spark, folder))
-    for column in sketches.HOST_COLUMNS:
+    for column in estimates.HOST_COLUMNS:
         hosts = f"SELECT {canonical(column)} AS host, count(*) FROM dns_records WHERE host IS NOT NULL GROUP BY 1"
         counts = dict(connect(folder).sql(hosts).fetchall())
         total = sum(counts.values())

@@ -6,22 +6,21 @@ from contextlib import suppress
 from difflib import SequenceMatcher
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from tests.support import evaluate, suffix_rules, table, tuples
-from zonesift.functions import addresses, names, similarity, sql, times, urls, web
+from zonesift.functions.expressions import whole_days
+from zonesift.operators.names import with_suffix_parts
+from zonesift.plans import archive, audits, detection, history, hosting, reports
 
 
-def assert_maps(spark, expression: str, expected: dict, schema: str = "x string") -> None:
+def assert_maps(spark, expression: Column, expected: dict, schema: str = "x string") -> None:
     assert dict(zip(expected, evaluate(spark, expression, list(expected), schema))) == expected
 
 
-def test_literals_survive_any_text(spark):
-    texts = ["it's", "back\\slash\\", "${env:HOME}", "\\u0041", "two\nlines", "100%_", "é😀", ""]
-    assert spark.sql(f"SELECT {sql.string_array(texts)}").first()[0] == texts
-
-
 def test_split_by_last_two_labels(spark):
-    parts = f"array({names.leading_labels('x')}, {names.main_label('x')}, {names.base('x')})"
+    parts = F.array(*detection.label_parts(F.col("x")))
     expected = {
         "a.b.shop.test": ["a.b", "shop", "shop.test"],
         "shop.test": ["", "shop", "shop.test"],
@@ -45,20 +44,21 @@ def test_split_by_suffix_rules(spark, either_join):
         ("co.uk", "", "", "co.uk", ""),
     ]
     rules = suffix_rules(spark, "uk", "co.uk", "*.ck", "!www.ck")
-    assert tuples(rules.split(table(spark, "name string", [row[:1] for row in expected]), "name")) == expected
+    names = table(spark, "name string", [row[:1] for row in expected])
+    assert tuples(with_suffix_parts(names, "name", rules)) == expected
 
 
 def test_characters_are_placed_by_code_point(spark):
     expected = {
         text: [(place << 21) + ord(character) for place, character in enumerate(text, 1)] for text in ("", "a😀é")
     }
-    assert_maps(spark, similarity.placed_characters("x"), expected)
+    assert_maps(spark, detection.placed_characters(F.col("x")), expected)
 
 
 def test_match_ratio_equals_difflib(spark):
     draw = random.Random(1)
     pairs = [tuple("".join(draw.choices("abc😀", k=draw.randint(1, 14))) for _ in "ab") for _ in range(3000)]
-    ratios = evaluate(spark, similarity.match_ratio("x", "y"), pairs, "x string, y string")
+    ratios = evaluate(spark, detection.match_ratio(F.col("x"), F.col("y")), pairs, "x string, y string")
     assert ratios == [SequenceMatcher(None, *pair).ratio() for pair in pairs]
 
 
@@ -66,31 +66,20 @@ def test_bounded_edit_distance_is_exact_for_characters_of_any_width(spark):
     draw = random.Random(9)
     texts = ["".join(draw.choices("aéх€😀", k=draw.randint(0, 7))) for _ in range(6000)]
     pairs = list(zip(texts, reversed(texts)))
-    exact = "if(levenshtein(x, y) <= edits, levenshtein(x, y), -1)"
-    agrees = f"forall(sequence(0, 5), edits -> levenshtein(x, y, edits) = {exact})"
+    distance = F.levenshtein("x", "y")
+
+    def is_exact(edits: Column) -> Column:
+        bounded = F.call_function("levenshtein", F.col("x"), F.col("y"), edits)
+        return bounded == F.when(distance <= edits, distance).otherwise(-1)
+
+    agrees = F.forall(F.sequence(F.lit(0), F.lit(5)), is_exact)
     assert all(evaluate(spark, agrees, pairs, "x string, y string"))
 
 
 def test_address_numbers_equal_the_resolvers(spark):
     draw = random.Random(2)
-    parts = [
-        "",
-        "0",
-        "7",
-        "08",
-        "017",
-        "0377",
-        "0400",
-        "255",
-        "256",
-        "0x",
-        "0xfF",
-        "0X100",
-        "65535",
-        "65536",
-        "a",
-        "-1",
-    ]
+    parts = ["", "0", "7", "08", "017", "0377", "0400", "255", "256", "0x", "0xfF", "0X100"]
+    parts += ["65535", "65536", "a", "-1"]
     parts += ["16777215", "16777216", "4294967295", "4294967296", "0" * 70 + "7", "0x" + "0" * 70 + "f", "9" * 30]
     texts = [".".join(draw.choices(parts, k=draw.randint(1, 5))) for _ in range(4000)]
 
@@ -98,7 +87,7 @@ def test_address_numbers_equal_the_resolvers(spark):
         with suppress(OSError):
             return int.from_bytes(socket.inet_aton(text))
 
-    assert evaluate(spark, addresses.address_number("x"), texts) == list(map(number, texts))
+    assert evaluate(spark, hosting.address_number(F.col("x")), texts) == list(map(number, texts))
 
 
 def test_strict_addresses_and_private_ranges(spark):
@@ -112,11 +101,11 @@ def test_strict_addresses_and_private_ranges(spark):
         "10.0.0.1\n": None,
         "10.1": None,
     }
-    assert_maps(spark, addresses.private_range(addresses.dotted_quad_number("x")), expected)
+    assert_maps(spark, hosting.private_range(hosting.dotted_quad_number(F.col("x"))), expected)
 
 
 def test_ages_count_whole_days_downwards(spark):
-    age = times.whole_days("timestamp_seconds(0)", "timestamp_seconds(x)")
+    age = whole_days(F.timestamp_seconds(F.lit(0)), F.timestamp_seconds("x"))
     assert_maps(spark, age, {-3600: -1, 0: 0, 86_399: 0, 86_400: 1, None: None}, "x int")
 
 
@@ -133,17 +122,17 @@ def test_links_resolve_against_the_site_root(spark):
         "": "https://Host.test",
         "mailto:a@b.test": "mailto:a@b.test",
     }
-    assert_maps(spark, urls.resolved_against_root("'https://Host.test/deep/page?x'", "x"), expected)
+    assert_maps(spark, archive.resolved_against_root(F.lit("https://Host.test/deep/page?x"), F.col("x")), expected)
 
 
 def test_hosts_of_urls(spark):
     expected = {"HTTP://a@b@WWW.X.test.:80?u=@y": "www.x.test", "https://x.test/a://b": "x.test", "x.test": ""}
-    assert_maps(spark, urls.host("x"), expected)
+    assert_maps(spark, audits.url_host(F.col("x")), expected)
 
 
 def test_folder_dates_must_be_real(spark):
     expected = {"/year=2024/month=02/day=29/": "2024-02-29", "/year=2025/month=02/day=29/": None, "/day=01/": None}
-    assert_maps(spark, f"string({urls.folder_date('x')})", expected)
+    assert_maps(spark, history.folder_date(F.col("x")).cast("string"), expected)
 
 
 def test_titles(spark):
@@ -155,7 +144,7 @@ def test_titles(spark):
         '<title lang="en">a</title>': None,
         "<TITLE>a</TITLE>": None,
     }
-    assert_maps(spark, web.page_title("x"), expected)
+    assert_maps(spark, reports.page_title(F.col("x")), expected)
 
 
 @pytest.mark.parametrize(
@@ -169,4 +158,4 @@ def test_titles(spark):
     ],
 )
 def test_certificate_times(spark, text, seconds):
-    assert evaluate(spark, f"unix_seconds({web.certificate_time('x')})", [text]) == [seconds]
+    assert evaluate(spark, F.unix_seconds(audits.certificate_time(F.col("x"))), [text]) == [seconds]

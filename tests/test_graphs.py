@@ -4,13 +4,13 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import table, tuples
+from tests.support import setting, table, tuples
 from zonesift.operators.components import connected_components
-from zonesift.operators.infrastructure import follow_aliases
-from zonesift.operators.neighbours import phishing_neighbours
-from zonesift.operators.relational import lookup, top_per_group, with_group_count
-from zonesift.runtime import session_settings
+from zonesift.operators.skew import skew_join, with_group_size
+from zonesift.plans.infrastructure import follow_aliases, phishing_neighbours
+from zonesift.plans.scans import strongest_lookalikes
 
 # Nine rows in ten have the same key.
 SKEWED = [("hot" if number % 10 else [None, "a", "b"][number % 3], number) for number in range(3000)]
@@ -18,32 +18,38 @@ SKEWED = [("hot" if number % 10 else [None, "a", "b"][number % 3], number) for n
 
 @pytest.fixture
 def skewed(spark):
-    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         yield table(spark, "key string, id int", SKEWED)
 
 
 def assert_spread_over_tasks(rows) -> None:
-    per_task = Counter(tuples(rows, "spark_partition_id()"))
+    per_task = Counter(tuples(rows, F.spark_partition_id()))
     assert max(per_task.values()) < 0.6 * per_task.total()
 
 
-def test_lookup_spreads_a_hot_key(spark, skewed):
+def test_a_salted_join_spreads_a_hot_key(spark, skewed):
     facts = table(spark, "key string, fact int", [("hot", 1), ("a", 2), ("unused", 3), (None, 4)])
-    joined = lookup(skewed, facts, ["key"], how="left", spread_by="id")
+    joined = skew_join(skewed, facts, ["key"], how="left", salt_by="id")
     assert tuples(joined) == sorted(((key, n, {"hot": 1, "a": 2}.get(key)) for key, n in SKEWED), key=repr)
     assert_spread_over_tasks(joined)
 
 
 def test_group_counts_spread_a_hot_key(skewed):
     sizes = Counter(key for key, _ in SKEWED)
-    counted = with_group_count(skewed, "key", "size", spread_by="id")
+    counted = with_group_size(skewed, "key", "size", salt_by="id")
     assert tuples(counted) == sorted(((key, n, sizes[key] if key else None) for key, n in SKEWED), key=repr)
     assert_spread_over_tasks(counted.where("size > 0"))
 
 
 def test_top_rows_of_each_group(skewed):
-    best = top_per_group(skewed.where("key = 'hot' OR id = 10"), "key", "id DESC", 2, spread_by="id")
-    assert tuples(best) == [("a", 10, 1, 1), ("hot", 2998, 2, 2700), ("hot", 2999, 1, 2700)]
+    pairs = skewed.where((F.col("key") == "hot") | (F.col("id") == 10)).select(
+        F.col("key").alias("target"),
+        F.col("id").cast("string").alias("suspect"),
+        F.lit(["typosquatting"]).alias("patterns"),
+        F.col("id").alias("similarity_score"),
+    )
+    best = tuples(strongest_lookalikes(pairs, 2), "target", "similarity_score", "rank", "candidates")
+    assert best == [("a", 10, 1, 1), ("hot", 2998, 2, 2700), ("hot", 2999, 1, 2700)]
 
 
 @pytest.mark.parametrize("finishing_edges", [0, 1000])
@@ -66,9 +72,8 @@ def test_aliases_end_or_loop(spark, either_join):
     chain = [(f"c{step}", f"c{step + 1}") for step in range(37)]
     loops = [("self", "self"), ("x", "y"), ("y", "z"), ("z", "x"), ("into", "x"), ("far", "into")]
     expected = [(f"c{step}", "c37", 37 - step) for step in range(37)] + [(alias, None, None) for alias, _ in loops]
-    assert tuples(follow_aliases(table(spark, "alias string, target string", chain + loops))) == sorted(
-        expected, key=repr
-    )
+    aliases = table(spark, "alias string, target string", chain + loops)
+    assert tuples(follow_aliases(aliases)) == sorted(expected, key=repr)
 
 
 @pytest.mark.parametrize("max_listed", [3, 64])

@@ -3,36 +3,34 @@
 import random
 from contextlib import contextmanager
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyarrow import parquet
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_table, connect, detector, table, tuples
-from zonesift.jobs.daily import DailyAlerts, DomainInventory
-from zonesift.operators.relational import aggregate
-from zonesift.plans import detection_sql, streams_sql
-from zonesift.plans.dataset import Dataset
-from zonesift.sources import files
-from zonesift.sources.batch_log import UpsertTable
-from zonesift.streaming.measurements import ContinuousIngest, HourlyActivity
-from zonesift.streaming.names import AlertFeed, NameFeed
-from zonesift.streaming.registrations import LiveNewDomains, RegistrationTable
+from tests.support import TABLES, assert_same_table, connect, rule_tables, stored, table, tuples
+from zonesift.plans import detection_sql
+from zonesift.plans.detection import RuleTables
+from zonesift.plans.history import merge_into_inventory, raise_daily_alerts
+from zonesift.sources.files import BatchLog
+from zonesift.streaming import feeds, feeds_sql
 
 
 @contextmanager
 def stopping_before_commit_to(table_name: str):
     """Let the run die when it has written a batch for a table but not yet committed it."""
-    create_marker = files.create_marker
+    create_marker = BatchLog._create_marker
 
-    def stop(spark, path: str) -> None:
+    def stop(batch_log: BatchLog, path: str) -> None:
         if f"/{table_name}/commits/" in path:
             raise InterruptedError
-        create_marker(spark, path)
+        create_marker(batch_log, path)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException)):
-        patch.setattr(files, "create_marker", stop)
+        patch.setattr(BatchLog, "_create_marker", stop)
         yield
 
 
@@ -45,56 +43,59 @@ def queries_on(spark, days: dict[int, list[str]]):
     return table(spark, "dns_records", rows * 2)
 
 
+def committed(spark, folder: Path):
+    """The rows that count in a lasting table."""
+    return spark.read.parquet(*BatchLog(spark, str(folder)).folders())
+
+
 def test_upserts_read_the_same_before_and_after_a_rewrite(spark, tmp_path):
-    schema = "key string, total bigint"
-    totals = UpsertTable(spark, str(tmp_path), schema, lambda rows: aggregate(rows, ["key"], "sum(total) AS total"), 3)
-    assert totals.read().isEmpty()
+    def add_up(rows):
+        return rows.groupBy("key").agg(F.sum("total").alias("total"))
+
+    schema, batch_log = "key string, total bigint", BatchLog(spark, str(tmp_path))
+    assert spark.read.schema(schema).parquet(*batch_log.folders()).isEmpty()
     for batch, parts in enumerate([1, 2, 3, 1], 1):
         for _ in range(2):
-            totals.upsert(f"batch_{batch}", table(spark, schema, [("a", 1), ("a", 1)]))
-        assert (tuples(totals.read()), totals.log.part_count()) == ([("a", 2 * batch)], parts)
-    assert len(totals.log.unused_folders()) == 3
+            feeds.upsert_batch(table(spark, schema, [("a", 1), ("a", 1)]), f"batch_{batch}", batch_log, add_up, 3)
+        assert (tuples(add_up(committed(spark, tmp_path))), len(batch_log.folders())) == ([("a", 2 * batch)], parts)
+    assert len(batch_log.unused_folders()) == 3
 
 
 def test_a_stopped_merge_leaves_the_previous_inventory(spark, tmp_path):
-    records = queries_on(spark, {1: ["a.test", "A.test."], 2: ["a.test", "b.test"]})
-    job, columns = DomainInventory(spark, str(tmp_path / "names")), (
-        "domain",
-        "unix_millis(first_seen)",
-        "days_seen",
-        "record_count",
-    )
-    job.process(records, date(2025, 1, 2))
+    records, inventory = queries_on(spark, {1: ["a.test", "A.test."], 2: ["a.test", "b.test"]}), tmp_path / "names"
+    columns = ("domain", F.unix_millis("first_seen"), "days_seen", "record_count")
+    merge_into_inventory(records, date(2025, 1, 2), str(inventory))
     with stopping_before_commit_to("names"):
-        job.process(records, date(2025, 1, 1))
-    assert tuples(job.table.read(), *columns) == [("a.test", 2, 1, 1), ("b.test", 2, 1, 1)]
-    job.process(records, date(2025, 1, 1))
-    assert tuples(job.table.read(), *columns) == [("a.test", 1, 2, 3), ("b.test", 2, 1, 1)]
-    assert job.table.log.batches() == ["2025-01-02", "2025-01-01"]
+        merge_into_inventory(records, date(2025, 1, 1), str(inventory))
+    assert tuples(committed(spark, inventory), *columns) == [("a.test", 2, 1, 1), ("b.test", 2, 1, 1)]
+    merge_into_inventory(records, date(2025, 1, 1), str(inventory))
+    assert tuples(committed(spark, inventory), *columns) == [("a.test", 1, 2, 3), ("b.test", 2, 1, 1)]
+    assert BatchLog(spark, str(inventory)).batches() == ["2025-01-02", "2025-01-01"]
 
 
 def test_alerts_of_a_stopped_day_are_raised_by_the_next_run(spark, tmp_path):
     records = queries_on(spark, {1: ["portal-login.com"], 2: ["portal-login.com", "porta1.com", "harmless.org"]})
-    job = DailyAlerts(spark, str(tmp_path), detector(spark, ["portal.com"]))
+    tables = rule_tables(spark, ["portal.com"])
     with stopping_before_commit_to("alerts"):
-        job.process(records, date(2025, 1, 1))
+        raise_daily_alerts(records, [date(2025, 1, 1)], tables, str(tmp_path))
     for day in (2, 1, 2):
-        job.process(records, date(2025, 1, day))
-        assert tuples(job.alerts.read(), "suspect", "day(alert_date)") == [("porta1.com", 2), ("portal-login.com", 1)]
+        alerts = raise_daily_alerts(records, [date(2025, 1, day)], tables, str(tmp_path))
+        assert tuples(alerts, "suspect", F.day("alert_date")) == [("porta1.com", 2), ("portal-login.com", 1)]
 
 
-def in_three_deliveries(spark, data_dir: str, landing: Path, job, inputs: list[str], stop_at: str | None) -> None:
+def in_three_deliveries(spark, data_dir: str, landing: Path, start, inputs: list[str], stop_at: str | None) -> None:
     """Deliver the rows in random order and with copies. Restart for each delivery, and once more with nothing new."""
     draw, deliveries = random.Random(8), {}
     for name in inputs:
         rows = parquet.read_table(Path(data_dir, f"{name}.parquet"))
         order = [*range(len(rows)), *range(0, len(rows), 3)]
         draw.shuffle(order)
-        deliveries[name] = [rows.take(order[start::3]) for start in range(3)]
+        deliveries[name] = [rows.take(order[first::3]) for first in range(3)]
         (landing / f"{name}.parquet").mkdir(parents=True)
 
     def catch_up() -> None:
-        job.start(*map(Dataset(spark, landing).stream, inputs)).awaitTermination()
+        streams = [spark.readStream.schema(TABLES[name]).parquet(f"{landing}/{name}.parquet") for name in inputs]
+        start(*streams, folder=str(landing.parent / "job")).awaitTermination()
 
     for delivery in range(3):
         for name, parts in deliveries.items():
@@ -108,32 +109,44 @@ def in_three_deliveries(spark, data_dir: str, landing: Path, job, inputs: list[s
     assert set(landing.parent.rglob("*.parquet")) == written
 
 
-@pytest.mark.parametrize(
-    ("open_job", "inputs", "stop_at", "statement"),
-    [
-        (NameFeed, ["dns_records"], None, detection_sql.FOUND_NAMES),
-        (HourlyActivity, ["dns_records"], "hours", streams_sql.HOURLY_ACTIVITY),
-        (RegistrationTable, ["whois_lookups"], "names", streams_sql.LAST_GOOD_LOOKUPS),
-        (LiveNewDomains, ["whois_lookups", "http_probes"], "matches", streams_sql.LIVE_NEW_DOMAINS),
-    ],
-    ids=["names", "hours", "registrations", "live"],
-)
-def test_streams_equal_their_batch_results(spark, data_dir, tmp_path, open_job, inputs, stop_at, statement):
-    job = open_job(spark, str(tmp_path / "job"))
-    in_three_deliveries(spark, data_dir, tmp_path / "landing", job, inputs, stop_at)
-    assert_same_table(job.read().toArrow(), connect(tmp_path / "landing").sql(statement).to_arrow_table())
+def test_each_name_is_fed_once(spark, data_dir, tmp_path):
+    in_three_deliveries(spark, data_dir, tmp_path / "landing", feeds.start_name_feed, ["dns_records"], None)
+    expected = connect(tmp_path / "landing").sql(detection_sql.FOUND_NAMES).to_arrow_table()
+    assert_same_table(spark.read.parquet(f"{tmp_path}/job/names").toArrow(), expected)
+
+
+def test_each_row_counts_once_in_its_own_hour(spark, data_dir, tmp_path):
+    in_three_deliveries(spark, data_dir, tmp_path / "landing", feeds.start_hourly_activity, ["dns_records"], "hours")
+    expected = connect(tmp_path / "landing").sql(feeds_sql.HOURLY_ACTIVITY).to_arrow_table()
+    assert_same_table(feeds.hourly_totals(committed(spark, tmp_path / "job/hours")).toArrow(), expected)
+
+
+def test_the_last_good_lookup_wins_in_any_order(spark, data_dir, tmp_path):
+    start = feeds.start_registration_table
+    in_three_deliveries(spark, data_dir, tmp_path / "landing", start, ["whois_lookups"], "names")
+    expected = connect(tmp_path / "landing").sql(feeds_sql.LAST_GOOD_LOOKUPS).to_arrow_table()
+    assert_same_table(feeds.latest_lookups(committed(spark, tmp_path / "job/names")).toArrow(), expected)
+
+
+def test_lookups_and_probes_match_across_batches(spark, data_dir, tmp_path):
+    inputs = ["whois_lookups", "http_probes"]
+    in_three_deliveries(spark, data_dir, tmp_path / "landing", feeds.start_live_new_domains, inputs, "matches")
+    expected = connect(tmp_path / "landing").sql(feeds_sql.LIVE_NEW_DOMAINS).to_arrow_table()
+    assert_same_table(committed(spark, tmp_path / "job/matches").toArrow(), expected)
 
 
 def test_each_alert_is_raised_once(spark, data_dir, duck, tmp_path):
-    job = AlertFeed(spark, str(tmp_path / "job"), Dataset(spark, data_dir).detector)
-    in_three_deliveries(spark, data_dir, tmp_path / "landing", job, ["dns_records"], "alerts")
-    assert_same_table(job.read().toArrow(), duck.sql(detection_sql.HIGH_RISK_PAIRS).to_arrow_table())
+    start = partial(feeds.start_alert_feed, tables=stored(spark, data_dir, RuleTables))
+    in_three_deliveries(spark, data_dir, tmp_path / "landing", start, ["dns_records"], "alerts")
+    expected = duck.sql(detection_sql.HIGH_RISK_PAIRS).to_arrow_table()
+    assert_same_table(committed(spark, tmp_path / "job/alerts").toArrow(), expected)
 
 
 def test_each_streamed_row_is_stored_once(spark, data_dir, duck, tmp_path):
-    job = ContinuousIngest(spark, str(tmp_path / "job"), chunk_size=300)
-    in_three_deliveries(spark, data_dir, tmp_path / "landing", job, ["dns_records"], "manifest")
-    assert_same_table(job.rows.read().toArrow(), duck.sql("SELECT DISTINCT * FROM dns_records").to_arrow_table())
+    start = partial(feeds.start_ingest, chunk_size=300)
+    in_three_deliveries(spark, data_dir, tmp_path / "landing", start, ["dns_records"], "manifest")
+    rows, manifest = committed(spark, tmp_path / "job/rows"), committed(spark, tmp_path / "job/manifest")
+    assert_same_table(rows.toArrow(), duck.sql("SELECT DISTINCT * FROM dns_records").to_arrow_table())
     sizes = duck.sql("SELECT file_url, count(DISTINCT row_no) AS total_rows FROM dns_records GROUP BY 1")
-    assert_same_table(job.manifest.read().drop("batches").toArrow(), sizes.to_arrow_table())
+    assert_same_table(feeds.file_totals(manifest).drop("batches").toArrow(), sizes.to_arrow_table())
     assert max(parquet.read_metadata(part).num_rows for part in (tmp_path / "job" / "rows").rglob("*.parquet")) == 300

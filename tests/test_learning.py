@@ -4,25 +4,25 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.odd_rows import NOW
-from tests.support import detector, json_lines, table, tuples
-from zonesift.jobs.classifier import train_and_evaluate
-from zonesift.jobs.spelling_model import SpellingModel
-from zonesift.operators.campaigns import discover_campaigns
-from zonesift.operators.domain_reports import Evidence
-from zonesift.operators.rule_weights import PENALTY, RULES, fit_rule_weights
-from zonesift.operators.scoring import PAIR_SCHEMA
+from tests.support import json_lines, rule_tables, stored, table, tuples
 from zonesift.plans import detection_sql, learning, learning_sql
-from zonesift.plans.dataset import Dataset
+from zonesift.plans.detection import PAIR_SCHEMA, RuleTables
+from zonesift.plans.learning import PENALTY, RULES, discover_campaigns, fit_rule_weights, train_and_evaluate
+from zonesift.plans.reports import Evidence, current_verdicts
 from zonesift.plans.shared_sql import canonical, latest
+from zonesift.sources.schemas import DOMAIN_VERDICTS
 
 VERDICTS = "domain string, is_phishing boolean, decided_at timestamp"
 
 
 def test_classifier_ranks_held_out_names_without_seeing_their_verdicts(spark, samples, tmp_path):
-    data, cutoff = Dataset(spark, samples / "sf0.01"), learning.TRAINING_CUTOFF
-    scored = tuples(train_and_evaluate(data.verdicts, data.evidence, data.detector, str(tmp_path / "a"), cutoff, NOW))
+    folder, cutoff = samples / "sf0.01", learning.TRAINING_CUTOFF
+    verdicts = current_verdicts(spark.read.schema(DOMAIN_VERDICTS).parquet(f"{folder}/domain_verdicts.parquet"))
+    evidence, tables = stored(spark, folder, Evidence), stored(spark, folder, RuleTables)
+    scored = tuples(train_and_evaluate(verdicts, evidence, tables, str(tmp_path / "a"), cutoff, NOW))
     phishing, harmless = (
         np.array([chance for _, verdict, chance in scored if verdict is kind]) for kind in (True, False)
     )
@@ -31,9 +31,8 @@ def test_classifier_ranks_held_out_names_without_seeing_their_verdicts(spark, sa
     (quality,) = json_lines(tmp_path / "a" / "quality")
     assert (quality["held_out_names"], quality["area_under_roc"]) == (len(scored), pytest.approx(area, abs=0.005))
 
-    flip = f"is_phishing <> (unix_seconds(decided_at) >= {int(cutoff.timestamp())}) AS is_phishing"
-    flipped = data.verdicts.selectExpr("domain", flip, "decided_at")
-    again = tuples(train_and_evaluate(flipped, data.evidence, data.detector, str(tmp_path / "b"), cutoff, NOW))
+    flipped = verdicts.withColumn("is_phishing", F.col("is_phishing") != (F.col("decided_at") >= F.lit(cutoff)))
+    again = tuples(train_and_evaluate(flipped, evidence, tables, str(tmp_path / "b"), cutoff, NOW))
     assert [chance for *_, chance in again] == pytest.approx([chance for *_, chance in scored], abs=1e-6)
 
 
@@ -42,13 +41,13 @@ def test_classifier_scores_every_later_name_even_if_nothing_is_known_about_it(sp
     later = duck.sql(f"SELECT domain, is_phishing, true FROM ({decided}) WHERE observed_at >= '2025-01-03'").fetchall()
     assert ("unheard-of.test", True, True) in later
     scored = learning.phishing_classifier(spark, data_dir)
-    assert tuples(scored, "domain", "is_phishing", "probability BETWEEN 0 AND 1") == sorted(later, key=repr)
+    assert tuples(scored, "domain", "is_phishing", F.col("probability").between(0, 1)) == sorted(later, key=repr)
 
 
 def test_classifier_with_one_class_to_learn_from_gives_its_share(spark, data_dir, tmp_path):
-    data = Dataset(spark, data_dir)
+    evidence, tables = stored(spark, data_dir, Evidence), stored(spark, data_dir, RuleTables)
     verdicts = table(spark, VERDICTS, [("old.test", True, NOW - timedelta(days=9)), ("new.test", False, NOW)])
-    scored = train_and_evaluate(verdicts, data.evidence, data.detector, str(tmp_path), learning.TRAINING_CUTOFF)
+    scored = train_and_evaluate(verdicts, evidence, tables, str(tmp_path), learning.TRAINING_CUTOFF, NOW)
     assert tuples(scored) == [("new.test", False, pytest.approx(2 / 3))]
 
 
@@ -68,15 +67,14 @@ def test_rule_weights_minimise_the_loss(spark, data_dir, duck):
 
 def test_no_rule_weights_without_both_classes(spark):
     verdicts = table(spark, VERDICTS, [("porta1.com", True, NOW)])
-    assert fit_rule_weights(verdicts, detector(spark, ["portal.com"])).isEmpty()
+    assert fit_rule_weights(verdicts, rule_tables(spark, ["portal.com"])).isEmpty()
 
 
 def test_a_stored_spelling_model_scores_labels_it_never_saw(spark, tmp_path):
-    SpellingModel.fit(table(spark, "label string", [("banana",), ("bandana",), ("cabana",)])).save(
-        str(tmp_path / "model")
-    )
+    model = learning.fit_spelling_model(table(spark, "label string", [("banana",), ("bandana",), ("cabana",)]))
+    model.write.parquet(str(tmp_path / "model"))
     later = table(spark, "label string", [("bana",), ("xq7😀",)])
-    surprise = dict(tuples(SpellingModel.load(spark, str(tmp_path / "model")).score(later)))
+    surprise = dict(tuples(learning.spelling_surprise(later, spark.read.parquet(str(tmp_path / "model")))))
     assert 0 < surprise["bana"] < surprise["xq7😀"] - 1
 
 

@@ -8,10 +8,9 @@ from unittest.mock import MagicMock
 import pytest
 
 from tests.odd_rows import NOW
-from tests.support import names, suffix_rules, table, tuples
-from zonesift.jobs.lookups import look_up
-from zonesift.operators.domain_reports import Evidence, domain_facts
-from zonesift.plans.dataset import Dataset
+from tests.support import TABLES, names, suffix_rules, table, tuples
+from zonesift.plans.lookups import look_up
+from zonesift.plans.reports import Evidence, domain_facts
 from zonesift.sources.network import Network, certificate_columns
 
 
@@ -42,8 +41,7 @@ def test_sources_fail_separately_and_nothing_is_asked_twice(spark, tmp_path):
 
     rules = suffix_rules(spark, "test")
     wanted = names(spark, "a.shop.test", "b.shop.test", "gone.test")
-    observations = look_up(wanted.union(names(spark, "B.SHOP.test.", None)), rules, Scripted())
-    observations.append_to(str(tmp_path))
+    observations = look_up(wanted.union(names(spark, "B.SHOP.test.", None)), rules, Scripted(), str(tmp_path))
 
     failed = observations.outcomes().where("error_text IS NOT NULL")
     assert tuples(failed, "domain", "source") == [
@@ -51,8 +49,8 @@ def test_sources_fail_separately_and_nothing_is_asked_twice(spark, tmp_path):
         ("b.shop.test", "locations"),
         ("gone.test", "dns_answers"),
     ]
-    logs = Dataset(spark, tmp_path)
-    evidence = Evidence(table(spark, "dns_records", []), logs.whois_lookups, logs.tls_probes, logs.http_probes)
+    logs = [spark.read.schema(TABLES[name]).parquet(f"{tmp_path}/{name}.parquet") for name in Evidence._fields[1:]]
+    evidence = Evidence(table(spark, "dns_records", []), *logs)
     assert tuples(domain_facts(wanted, evidence, rules, NOW), "domain", "age_days", "issuer_name", "protocol") == [
         ("a.shop.test", 2, None, "http"),
         ("b.shop.test", 2, "CA", "https"),

@@ -5,12 +5,13 @@ from types import SimpleNamespace
 
 import pytest
 
-from zonesift.plans import archive, detection, hosting, portfolio, reports
-from zonesift.runtime import session_settings, shared_folder
+from tests.support import setting
+from zonesift.plans import archive, audits, detection, hosting, portfolio, reports
+from zonesift.sources.files import ensure_checkpoint_dir
 
 
 def final_plan(rows, capsys) -> str:
-    with session_settings(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+    with setting(rows.sparkSession, "spark.sql.maxMetadataStringLength", 10_000):
         rows.collect()
         rows.explain()
     return capsys.readouterr().out.partition("== Initial Plan ==")[0]
@@ -35,7 +36,7 @@ def test_security_flags_read_no_page_bodies(spark, data_dir, capsys):
 
 @pytest.mark.parametrize(
     "query",
-    [detection.score_pairs, hosting.ip_report, portfolio.portfolio_combo_squats, reports.brand_in_page_title],
+    [detection.score_pairs, hosting.ip_report, portfolio.portfolio_combo_squats, audits.brand_in_page_title],
     ids=lambda query: query.__name__,
 )
 def test_fuzzy_and_range_joins_are_equi_joins(spark, data_dir, capsys, query):
@@ -49,4 +50,4 @@ def test_walking_the_listing_shuffles_the_pages_once(spark, data_dir, capsys):
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
-        shared_folder(cluster)
+        ensure_checkpoint_dir(cluster)

@@ -6,31 +6,38 @@ from tests.support import assert_same_table
 from zonesift.plans import (
     archive,
     archive_sql,
+    audits,
+    audits_sql,
     detection,
     detection_sql,
     history,
     history_sql,
     hosting,
     hosting_sql,
+    infrastructure,
+    infrastructure_sql,
+    ingest,
+    ingest_sql,
     learning,
     learning_sql,
     portfolio,
     portfolio_sql,
     reports,
     reports_sql,
+    scans,
+    scans_sql,
     storage,
     storage_sql,
-    streams,
-    streams_sql,
 )
+from zonesift.streaming import feeds, feeds_sql
 
 STATEMENTS = {
-    storage.ingest_zone_files: storage_sql.INGESTED_FILES,
-    storage.ingest_day_with_csv: storage_sql.ONE_DAY_CHUNKS,
-    storage.ingest_first_days_unchunked: storage_sql.FIRST_DAYS_FILES,
-    storage.rechunk_stored_files: storage_sql.THOUSAND_ROW_CHUNKS,
-    storage.export_csv_chunks: storage_sql.CSV_CHUNK_FIGURES,
-    storage.export_csv_whole: storage_sql.CSV_RECORDS,
+    ingest.ingest_zone_files: ingest_sql.INGESTED_FILES,
+    ingest.ingest_day_with_csv: ingest_sql.ONE_DAY_CHUNKS,
+    ingest.ingest_first_days_unchunked: ingest_sql.FIRST_DAYS_FILES,
+    ingest.rechunk_stored_files: ingest_sql.THOUSAND_ROW_CHUNKS,
+    ingest.export_csv_chunks: ingest_sql.CSV_CHUNK_FIGURES,
+    ingest.export_csv_whole: ingest_sql.CSV_RECORDS,
     storage.partitioned_store_read: storage_sql.ONE_DAY_RECORD_COUNTS,
     storage.validate_dns_records: storage_sql.QUARANTINED_RECORDS,
     storage.batch_domain_counts: storage_sql.BATCH_NAME_COUNTS,
@@ -38,7 +45,7 @@ STATEMENTS = {
     archive.crawl_links: archive_sql.ENTRY_LINKS,
     archive.listed_files: archive_sql.CATALOGUE,
     archive.select_listing_days: archive_sql.SELECTED_DAYS,
-    archive.listing_store_audit: archive_sql.STORE_AUDIT,
+    storage.listing_store_audit: storage_sql.STORE_AUDIT,
     archive.crawl_site_tree: archive_sql.SITE_TREES,
     archive.crawl_reachable: archive_sql.REACHABLE_URLS,
     detection.found_domains: detection_sql.FOUND_NAMES,
@@ -51,14 +58,14 @@ STATEMENTS = {
     detection.subdomain_impersonation: detection_sql.SUBDOMAIN_IMPERSONATIONS,
     detection.brand_impersonation: detection_sql.BRAND_IMPERSONATIONS,
     detection.score_pairs: detection_sql.SCORED_PAIRS,
-    detection.phishing_scan: detection_sql.WATCH_LIST_RESULTS,
-    detection.lookalike_scan: detection_sql.FOUND_NAME_RESULTS,
-    detection.high_risk_report: detection_sql.HIGH_RISK_REPORTS,
-    detection.top_lookalikes: detection_sql.STRONGEST_LOOKALIKES,
-    detection.brand_exposure_rollup: detection_sql.EXPOSURE_BY_RULE,
-    detection.score_threshold_quality: detection_sql.THRESHOLD_QUALITY,
-    detection.fresh_lookalike_triage: detection_sql.FRESH_LOOKALIKES,
-    detection.certificate_name_lookalikes: detection_sql.CERTIFIED_LOOKALIKES,
+    scans.phishing_scan: scans_sql.WATCH_LIST_RESULTS,
+    scans.lookalike_scan: scans_sql.FOUND_NAME_RESULTS,
+    scans.high_risk_report: scans_sql.HIGH_RISK_REPORTS,
+    scans.top_lookalikes: scans_sql.STRONGEST_LOOKALIKES,
+    scans.brand_exposure_rollup: scans_sql.EXPOSURE_BY_RULE,
+    scans.score_threshold_quality: scans_sql.THRESHOLD_QUALITY,
+    scans.fresh_lookalike_triage: scans_sql.FRESH_LOOKALIKES,
+    scans.certificate_name_lookalikes: scans_sql.CERTIFIED_LOOKALIKES,
     portfolio.portfolio_typosquats: portfolio_sql.PORTFOLIO_TYPOSQUATS,
     portfolio.portfolio_combo_squats: portfolio_sql.PORTFOLIO_COMBO_SQUATS,
     portfolio.domain_typo_candidates: portfolio_sql.ONE_ERROR_VARIANTS,
@@ -71,51 +78,51 @@ STATEMENTS = {
     reports.whois_age: reports_sql.CURRENT_REGISTRATIONS,
     reports.tls_certificates: reports_sql.CURRENT_CERTIFICATES,
     reports.http_summary: reports_sql.CURRENT_RESPONSES,
-    reports.certificate_audit: reports_sql.AUDITED_CERTIFICATES,
-    reports.cross_domain_redirects: reports_sql.OFFSITE_REDIRECTS,
-    reports.brand_in_page_title: reports_sql.BRANDS_IN_TITLES,
-    reports.registrar_abuse_share: reports_sql.ABUSE_BY_REGISTRAR,
-    reports.name_server_abuse_share: reports_sql.ABUSE_BY_NAME_SERVER,
-    reports.dangling_targets: reports_sql.DANGLING_TARGETS,
-    reports.whois_name_server_mismatch: reports_sql.NAME_SERVER_MISMATCHES,
-    reports.mail_policy_profile: reports_sql.MAIL_POLICIES,
-    reports.dnssec_adoption: reports_sql.DNSSEC_BY_SUFFIX,
+    audits.certificate_audit: audits_sql.AUDITED_CERTIFICATES,
+    audits.cross_domain_redirects: audits_sql.OFFSITE_REDIRECTS,
+    audits.brand_in_page_title: audits_sql.BRANDS_IN_TITLES,
+    audits.registrar_abuse_share: audits_sql.ABUSE_BY_REGISTRAR,
+    audits.name_server_abuse_share: audits_sql.ABUSE_BY_NAME_SERVER,
+    audits.dangling_targets: audits_sql.DANGLING_TARGETS,
+    audits.whois_name_server_mismatch: audits_sql.NAME_SERVER_MISMATCHES,
+    audits.mail_policy_profile: audits_sql.MAIL_POLICIES,
+    audits.dnssec_adoption: audits_sql.DNSSEC_BY_SUFFIX,
     hosting.ip_report: hosting_sql.ADDRESS_REPORTS,
     hosting.private_address_exposure: hosting_sql.PRIVATE_EXPOSURES,
     hosting.reverse_dns_confirmation: hosting_sql.REVERSE_CONFIRMATIONS,
     hosting.connected_domains: hosting_sql.NAMES_BY_ADDRESS,
-    hosting.related_domains: hosting_sql.PHISHING_NEIGHBOURS,
+    infrastructure.related_domains: infrastructure_sql.PHISHING_NEIGHBOURS,
     hosting.hosting_geography: hosting_sql.GEOGRAPHY,
     hosting.network_abuse_share: hosting_sql.RISK_BY_NETWORK,
     hosting.address_churn: hosting_sql.ADDRESS_CHURN,
-    hosting.cname_chain_resolution: hosting_sql.ALIAS_RESOLUTIONS,
-    hosting.infrastructure_clusters: hosting_sql.SHARED_ADDRESS_CLUSTERS,
-    hosting.risk_propagation: hosting_sql.PROPAGATED_RISK,
+    infrastructure.cname_chain_resolution: infrastructure_sql.ALIAS_RESOLUTIONS,
+    infrastructure.infrastructure_clusters: infrastructure_sql.SHARED_ADDRESS_CLUSTERS,
+    infrastructure.risk_propagation: infrastructure_sql.PROPAGATED_RISK,
     history.daily_domain_changes: history_sql.PRESENCE_CHANGES,
     history.name_server_history: history_sql.NAME_SERVER_VERSIONS,
     history.daily_new_domain_alerts: history_sql.FIRST_DAY_ALERTS,
     history.domain_inventory_upsert: history_sql.INVENTORY,
     history.record_history_merge: history_sql.RECORD_HISTORY,
-    streams.stream_found_domains: detection_sql.FOUND_NAMES,
-    streams.stream_lookalike_alerts: detection_sql.HIGH_RISK_PAIRS,
-    streams.stream_hourly_activity: streams_sql.HOURLY_ACTIVITY,
-    streams.stream_whois_upsert: streams_sql.LAST_GOOD_LOOKUPS,
-    streams.stream_new_domains_live: streams_sql.LIVE_NEW_DOMAINS,
+    feeds.stream_found_domains: detection_sql.FOUND_NAMES,
+    feeds.stream_lookalike_alerts: detection_sql.HIGH_RISK_PAIRS,
+    feeds.stream_hourly_activity: feeds_sql.HOURLY_ACTIVITY,
+    feeds.stream_whois_upsert: feeds_sql.LAST_GOOD_LOOKUPS,
+    feeds.stream_new_domains_live: feeds_sql.LIVE_NEW_DOMAINS,
     learning.random_name_score: learning_sql.LABEL_SURPRISE,
 }
 
 # Between them, these reach the choices between a broadcast and a shuffle that no other test makes both ways.
 SIZE_DEPENDENT = [
-    storage.rechunk_stored_files,
-    detection.lookalike_scan,
-    detection.high_risk_report,
+    ingest.rechunk_stored_files,
+    scans.lookalike_scan,
+    scans.high_risk_report,
     portfolio.portfolio_combo_squats,
     portfolio.domain_typo_candidates,
-    reports.brand_in_page_title,
-    reports.dangling_targets,
+    audits.brand_in_page_title,
+    audits.dangling_targets,
     hosting.ip_report,
     hosting.reverse_dns_confirmation,
-    hosting.risk_propagation,
+    infrastructure.risk_propagation,
     learning.random_name_score,
 ]
 

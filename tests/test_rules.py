@@ -5,16 +5,10 @@ import random
 import pytest
 from pyarrow import parquet
 
-from tests.support import arrow_table, assert_same_table, connect, detector, names, tuples
-from zonesift.operators import portfolio
-from zonesift.operators.homographs import decode_label, homographs
-from zonesift.operators.lookalikes import Roles
-from zonesift.operators.scoring import HIGH_RISK_SCORE, PAIR_POINTS
-from zonesift.plans import detection, detection_sql, portfolio_sql
-from zonesift.plans import portfolio as portfolio_queries
-from zonesift.plans.dataset import Dataset
+from tests.support import TABLES, arrow_table, assert_same_table, connect, names, rule_tables, stored, tuples
+from zonesift.plans import detection, detection_sql, portfolio, portfolio_sql
+from zonesift.plans.detection import HIGH_RISK_SCORE, PAIR_POINTS, Roles, RuleTables, decode_label, homographs
 from zonesift.plans.shared_sql import NAMED_RECORDS, suffix_parts
-from zonesift.sources.schemas import TABLES
 
 CHAR, TYPO, COMBO, SUBDOMAIN, BRAND = PAIR_POINTS
 
@@ -43,7 +37,7 @@ EXAMPLES = {
 
 def test_worked_examples(spark):
     targets, suspects = map(set, zip(*EXAMPLES))
-    pairs = detector(spark, list(targets)).score_pairs(names(spark, *suspects)).collect()
+    pairs = detection.scored_pairs(names(spark, *suspects), rule_tables(spark, list(targets))).collect()
     patterns = {(pair.target, pair.suspect): pair.patterns for pair in pairs}
     assert {pair: patterns.get(pair) for pair in EXAMPLES} == EXAMPLES
     assert all(pair.similarity_score == sum(map(PAIR_POINTS.get, pair.patterns)) for pair in pairs)
@@ -72,14 +66,12 @@ def crowded_names(spark, tmp_path_factory) -> str:
     shapes = ["{}", "{}.test", "{}.test", "{}.test", "{}.xa.", "{}.co.xa", "{}.x.test", "go.{}.test", "a_go.b{}.test"]
     shapes += ["go-{}.test", "{}--go.test", "{}_go.test", "ab{}.test", "a-{}-b.test", "WWW.{}.TEST"]
     found = [draw.choice(shapes).format(_mistyped(draw, draw.choice(labels))) for _ in range(2500)]
-    pairs = [("confusable", *pair) for pair in ("l1", "aé", "ba", ("m", "rn"))] + [
-        ("keyboard", *pair) for pair in ("mn", "b-")
-    ]
+    pairs = [("confusable", *pair) for pair in ("l1", "aé", "ba", ("m", "rn"))]
+    pairs += [("keyboard", *pair) for pair in ("mn", "b-")]
+    entries = [("domains", name) for name in [*watched, "ab", ""]] + [("keywords", word) for word in ("go", "ab", "")]
     rows = {
         "dns_records": [{"query_name": name, "cname_name": name, "status_code": 0} for name in found],
-        "config_lists": [("domains", name) for name in [*watched, "ab", ""]] + [
-            ("keywords", word) for word in ("go", "ab", "")
-        ],
+        "config_lists": entries,
         "brand_portfolio": [(number % 3, name) for number, name in enumerate(watched + found[:150])],
         "char_pairs": pairs,
         "suffix_rules": [("test", "exact"), ("xa", "exact"), ("co.xa", "exact")],
@@ -96,25 +88,24 @@ def test_key_joins_miss_no_pair(spark, crowded_names, roles):
     every_pair = connect(crowded_names).sql(
         detection_sql.scored_pairs(*sides[:: 1 if roles is Roles.FOUND_AS_SUSPECT else -1])
     )
-    data = Dataset(spark, crowded_names)
-    assert_same_table(data.detector.score_pairs(data.found_names, roles).toArrow(), every_pair.to_arrow_table())
+    found, tables = detection.found_domains(spark, crowded_names), stored(spark, crowded_names, RuleTables)
+    assert_same_table(detection.scored_pairs(found, tables, roles).toArrow(), every_pair.to_arrow_table())
     high_risk = every_pair.filter(f"similarity_score >= {HIGH_RISK_SCORE}").to_arrow_table()
-    assert_same_table(data.detector.high_risk_pairs(data.found_names, roles).toArrow(), high_risk)
+    assert_same_table(detection.high_risk_pairs(found, tables, roles).toArrow(), high_risk)
 
 
 @pytest.mark.parametrize("crowded_key", [1, 1000])
 def test_portfolio_typos_are_complete_however_keys_are_refined(spark, crowded_names, crowded_key, either_join):
-    data = Dataset(spark, crowded_names)
-    found = portfolio.typosquats(data.brand_portfolio, data.dns_records, data.suffixes, data.characters, crowded_key)
+    found = portfolio.portfolio_typosquats(spark, crowded_names, crowded_key=crowded_key)
     assert_same_table(found.toArrow(), connect(crowded_names).sql(portfolio_sql.PORTFOLIO_TYPOSQUATS).to_arrow_table())
 
 
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
-        (portfolio_queries.portfolio_combo_squats, portfolio_sql.PORTFOLIO_COMBO_SQUATS),
-        (portfolio_queries.approx_similar_portfolio_names, portfolio_sql.SIMILAR_LABELS),
-        (portfolio_queries.typo_families, portfolio_sql.SINGLE_ERROR_FAMILIES),
+        (portfolio.portfolio_combo_squats, portfolio_sql.PORTFOLIO_COMBO_SQUATS),
+        (portfolio.approx_similar_portfolio_names, portfolio_sql.SIMILAR_LABELS),
+        (portfolio.typo_families, portfolio_sql.SINGLE_ERROR_FAMILIES),
     ],
     ids=["containment", "trigrams", "families"],
 )
@@ -128,9 +119,9 @@ def test_labels_decode_or_are_rejected():
 
 
 def test_homographs_need_a_lookalike_at_every_difference(spark, either_join):
-    rules = detector(spark, ["www.Cocoa.com", "côte.com"])
+    tables = rule_tables(spark, ["www.Cocoa.com", "côte.com"])
     suspects = names(spark, "a.xn--cco-gla1g.net", "сосоа.org", "c0coa.com", "cöcox.com", "cöcoas.com", "côte.net")
-    assert tuples(homographs(suspects, rules.config, rules.char_pairs, rules.suffixes)) == [
+    assert tuples(homographs(suspects, tables)) == [
         ("www.Cocoa.com", "a.xn--cco-gla1g.net", "cócoá", 2),
         ("www.Cocoa.com", "сосоа.org", "сосоа", 5),
     ]

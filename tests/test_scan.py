@@ -10,22 +10,21 @@ from pyarrow import parquet
 from pyspark.errors import PySparkException
 
 from tests.odd_rows import NOW
-from tests.support import detector, json_lines, names, table, tuples
-from zonesift.jobs.pair_store import PairStore
-from zonesift.jobs.scan import report_high_risk, scan_measurements, write_dossiers
-from zonesift.operators.domain_reports import Evidence
-from zonesift.operators.found_names import NAME_COLUMNS, found_names_by_set
-from zonesift.operators.lookalikes import Roles
+from tests.support import json_lines, names, rule_tables, table, tuples
+from zonesift.operators.names import NAME_COLUMNS
 from zonesift.plans import reports, reports_sql
+from zonesift.plans.detection import Roles, found_names_by_set, scored_pairs
+from zonesift.plans.reports import Evidence
+from zonesift.plans.scans import read_json_lists, read_suffix_list, report_high_risk, rescore, scan_measurements
 from zonesift.sources.characters import default_char_pairs
-from zonesift.sources.lists import read_json_lists, read_suffix_list
+from zonesift.sources.files import BatchLog
 
 LURE = {"patterns": ["combo_squatting", "subdomain_impersonation", "brand_impersonation"], "similarity_score": 10}
 
 
 @pytest.fixture(scope="module")
 def rules(spark):
-    return detector(spark, ["portal.com", "portal.com", "chess-login.tk"])
+    return rule_tables(spark, ["portal.com", "portal.com", "chess-login.tk"])
 
 
 @pytest.fixture
@@ -91,7 +90,7 @@ def test_scan_with_the_watch_list_as_suspects(spark, rules, measurements, tmp_pa
 def test_scan_with_the_found_names_as_suspects(spark, rules, measurements, tmp_path):
     folder = tmp_path / "report"
     scan = scan_measurements(
-        spark, measurements, rules, str(folder), roles=Roles.FOUND_AS_SUSPECT, strip_dots=NAME_COLUMNS
+        spark, measurements, rules, str(folder), NOW, roles=Roles.FOUND_AS_SUSPECT, strip_dots=NAME_COLUMNS
     )
     results = {result["domain"]: result for result in json_lines(folder / "results")}
     assert results["portal-login.com"]["target_similarity"] == {"portal.com": {"target": "portal.com", **LURE}}
@@ -102,7 +101,7 @@ def test_scan_with_the_found_names_as_suspects(spark, rules, measurements, tmp_p
 @pytest.mark.parametrize("folder", ["absent", "."])
 def test_scan_without_measurements_writes_nothing(spark, rules, tmp_path, folder):
     with pytest.raises(FileNotFoundError):
-        scan_measurements(spark, str(tmp_path / folder), rules, str(tmp_path / "report"))
+        scan_measurements(spark, str(tmp_path / folder), rules, str(tmp_path / "report"), NOW)
     assert not list(tmp_path.iterdir())
 
 
@@ -120,8 +119,8 @@ def test_sets_give_the_names_of_the_columns_they_have(spark):
 
 
 def test_high_risk_report_holds_dossiers(spark, rules, evidence, tmp_path):
-    pairs = rules.score_pairs(names(spark, "CHESS.com", "porta1.net"), Roles.WATCH_AS_SUSPECT)
-    report_high_risk(pairs, evidence, rules.suffixes, str(tmp_path / "report"), now=NOW)
+    pairs = scored_pairs(names(spark, "CHESS.com", "porta1.net"), rules, Roles.WATCH_AS_SUSPECT)
+    report_high_risk(pairs, evidence, rules.suffix_rules, str(tmp_path / "report"), now=NOW)
     documents = {document["domain"]: document for document in json_lines(tmp_path / "report")}
     assert documents.keys() == {"CHESS.com", "porta1.net"}
     assert documents["CHESS.com"]["analysis_date"] == "2025-01-05 00:00:00"
@@ -130,15 +129,14 @@ def test_high_risk_report_holds_dossiers(spark, rules, evidence, tmp_path):
 
 
 def test_no_high_risk_report_without_such_pairs(spark, rules, evidence, tmp_path):
-    pairs = rules.score_pairs(names(spark, "portal.net"), Roles.WATCH_AS_SUSPECT)
-    assert report_high_risk(pairs, evidence, rules.suffixes, str(tmp_path / "report")).isEmpty()
+    pairs = scored_pairs(names(spark, "portal.net"), rules, Roles.WATCH_AS_SUSPECT)
+    assert report_high_risk(pairs, evidence, rules.suffix_rules, str(tmp_path / "report"), NOW).isEmpty()
     assert not list(tmp_path.iterdir())
 
 
 def test_dossier_keeps_each_sources_failure_apart(spark, rules, evidence, tmp_path):
-    write_dossiers(
-        names(spark, "chess.com", "CHESS.COM.", "", None), evidence, rules.suffixes, str(tmp_path / "out"), NOW
-    )
+    documents = reports.dossiers(names(spark, "chess.com", "CHESS.COM.", "", None), evidence, rules.suffix_rules, NOW)
+    documents.select("dossier.*").write.json(str(tmp_path / "out"), ignoreNullFields=False)
     (dossier,) = json_lines(tmp_path / "out")
     assert len(dossier["dns_records"]) == 41
     assert {kind: answers for kind, answers in dossier["dns_records"].items() if answers} == {
@@ -159,15 +157,16 @@ def test_dossiers_agree_with_the_flat_report(spark, data_dir, duck):
 
 
 def test_pair_store_scores_only_added_entries(spark, tmp_path):
-    found, store = names(spark, "portal.net", "chess.net", "waves.net"), PairStore(spark, str(tmp_path))
-    store.update(found, detector(spark, ["portal.com", "chess.com"]))
-    changed = detector(spark, ["chess.com", "waves.com"])
-    assert tuples(store.update(found, changed), "target", "suspect", "change", "version") == [
+    found, store = names(spark, "portal.net", "chess.net", "waves.net"), str(tmp_path)
+    rescore(found, rule_tables(spark, ["portal.com", "chess.com"]), store)
+    changed = rule_tables(spark, ["chess.com", "waves.com"])
+    assert tuples(rescore(found, changed, store), "target", "suspect", "change", "version") == [
         ("chess.com", "chess.net", "kept", 1),
         ("portal.com", "portal.net", "removed", 1),
         ("waves.com", "waves.net", "added", 2),
     ]
-    assert tuples(store.pairs().drop("version")) == tuples(changed.score_pairs(found))
+    stored_pairs = spark.read.parquet(*BatchLog(spark, store).folders()).dropna(subset="suspect")
+    assert tuples(stored_pairs.drop("version")) == tuples(scored_pairs(found, changed))
 
 
 def test_lists_from_json_documents(spark, tmp_path):

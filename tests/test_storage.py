@@ -12,16 +12,15 @@ import pyarrow as pa
 import pytest
 from pyarrow import parquet
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tests.odd_rows import TEXTS
 from tests.support import assert_same_table, table, tuples
-from zonesift.jobs.ingest import ingest_from_disk
-from zonesift.jobs.validation import quarantine
-from zonesift.operators.chunking import WHOLE_FILE, MeasuredFiles
-from zonesift.plans.dataset import Dataset
-from zonesift.sources import chunk_files, chunk_store, task_files
-from zonesift.sources.chunk_store import ChunkStore, Layout
-from zonesift.sources.measurements import read_by_date, write_by_date
+from zonesift.operators.chunking import MeasuredFiles
+from zonesift.plans import ingest
+from zonesift.plans.ingest import WHOLE_FILE, ChunkStore, Layout, ingest_from_disk
+from zonesift.plans.storage import quarantine, read_by_date, write_by_date
+from zonesift.sources import files
 
 SCHEMA = "file_url string, row_no bigint, text string"
 
@@ -49,34 +48,30 @@ def snapshot(root: Path) -> dict[Path, int]:
     ids=["dense", "gaps", "extremes"],
 )
 def test_chunks_hold_consecutive_rows_once(spark, tmp_path, row_numbers):
-    files = {"https://a.test/1/zone.parquet": row_numbers, "https://a.test/2/zone.parquet": range(7)}
-    delivered = [row for url, numbers in files.items() for row in 2 * rows_of(url, numbers)]
+    numbered = {"https://a.test/1/zone.parquet": row_numbers, "https://a.test/2/zone.parquet": range(7)}
+    delivered = [row for url, numbers in numbered.items() for row in 2 * rows_of(url, numbers)]
     random.Random(4).shuffle(delivered)
     ChunkStore(spark, str(tmp_path)).add(table(spark, SCHEMA, delivered), Layout(chunk_size=7))
 
     manifests = manifests_in(tmp_path)
-    for url, numbers in files.items():
+    for url, numbers in numbered.items():
         stored = [tuple(tuple(row.values()) for row in chunk.to_pylist()) for chunk in chunks_of(manifests[url])]
         assert stored == list(batched(rows_of(url, numbers), 7))
-        assert [manifests[url][key] for key in ("total_rows", "chunk_count", "chunksize")] == [
-            len(numbers),
-            len(stored),
-            7,
-        ]
-    assert {path.name for path in snapshot(tmp_path)} <= {
-        "manifest.json",
-        *(f"{number}.parquet" for number in range(1, 5)),
-    }
+        figures = [manifests[url][key] for key in ("total_rows", "chunk_count", "chunksize")]
+        assert figures == [len(numbers), len(stored), 7]
+    chunk_names = [f"{number}.parquet" for number in range(1, 5)]
+    assert {path.name for path in snapshot(tmp_path)} <= {"manifest.json", *chunk_names}
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
-    measured = MeasuredFiles.of(table(spark, SCHEMA, rows_of("f", [0, 1, 2] + [1] * 5000)))
+    measured = MeasuredFiles(table(spark, SCHEMA, rows_of("f", [0, 1, 2] + [1] * 5000)))
     assert measured.is_flooded
     assert tuples(measured.with_chunk_no(2), "row_no", "chunk_no") == [(0, 1), (1, 1), (2, 2)]
 
 
 def test_every_column_and_type_survives(spark, data_dir, duck, tmp_path):
-    records, store = Dataset(spark, data_dir).records_as_stored, ChunkStore(spark, str(tmp_path / "odd [name] 100%"))
+    records = spark.read.parquet(f"{data_dir}/dns_records.parquet")
+    store = ChunkStore(spark, str(tmp_path / "odd [name] 100%"))
     store.add(records, Layout(("parquet", "csv"), 500))
     expected = duck.sql("SELECT DISTINCT * FROM dns_records").to_arrow_table()
     for file_format in ("parquet", "csv"):
@@ -84,7 +79,7 @@ def test_every_column_and_type_survives(spark, data_dir, duck, tmp_path):
 
 
 def test_a_whole_file_is_assembled_in_order_from_blocks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(chunk_store, "LARGE_CHUNK", 10)
+    monkeypatch.setattr(ingest, "LARGE_CHUNK", 10)
     rows = rows_of("big", range(40_000))
     ChunkStore(spark, str(tmp_path)).add(
         table(spark, SCHEMA, rows[::-1] + rows[:99]), Layout(("parquet", "csv"), WHOLE_FILE)
@@ -99,16 +94,14 @@ def test_a_whole_file_is_assembled_in_order_from_blocks(spark, tmp_path, monkeyp
 
 
 def test_a_stopped_run_is_redone_and_finished_files_are_left_alone(spark, tmp_path):
-    records, layout = table(
-        spark, SCHEMA, rows_of("done", range(5)) + rows_of("stopped", range(5))
-    ), Layout(chunk_size=2)
-    store = ChunkStore(spark, str(tmp_path))
-    store.add(records.where("file_url = 'done'"), layout)
+    records = table(spark, SCHEMA, rows_of("done", range(5)) + rows_of("stopped", range(5)))
+    store, layout = ChunkStore(spark, str(tmp_path)), Layout(chunk_size=2)
+    store.add(records.where(F.col("file_url") == "done"), layout)
     finished = snapshot(tmp_path)
 
     store.write_chunks(records, Layout(chunk_size=1))
     assert list(manifests_in(tmp_path)) == ["done"]
-    assert tuples(store.read(SCHEMA, "parquet").selectExpr("file_url").distinct()) == [("done",)]
+    assert tuples(store.read(SCHEMA, "parquet").select("file_url").distinct()) == [("done",)]
 
     store.add(records, layout)
     assert tuples(store.read(SCHEMA, "parquet"), *records.columns) == tuples(records)
@@ -119,7 +112,7 @@ def test_a_stopped_run_is_redone_and_finished_files_are_left_alone(spark, tmp_pa
 
 
 def test_tasks_that_die_while_writing_are_redone_without_loss_or_doubles(spark, tmp_path, monkeypatch):
-    records_of, deaths = chunk_files._records, tmp_path / "deaths"
+    records_of, deaths = ingest._records, tmp_path / "deaths"
 
     def dying_once(run, file_format):
         if TaskContext.get().attemptNumber() == 0 and run.num_rows and run["chunk_no"][0].as_py() > 20:
@@ -127,11 +120,11 @@ def test_tasks_that_die_while_writing_are_redone_without_loss_or_doubles(spark,
             os._exit(1)
         return records_of(run, file_format)
 
-    monkeypatch.setattr(chunk_files, "_records", dying_once)
+    monkeypatch.setattr(ingest, "_records", dying_once)
     records, store = table(spark, SCHEMA, rows_of("f", range(80))), ChunkStore(spark, str(tmp_path / "store"))
     store.add(records, Layout(chunk_size=2))
     assert deaths.exists()
-    assert tuples(store.read_folders(SCHEMA, "parquet"), *records.columns) == tuples(records)
+    assert tuples(spark.read.parquet(f"{store.root}/*/*.parquet"), *records.columns) == tuples(records)
     assert len(snapshot(tmp_path / "store")) == 40 + 1
 
 
@@ -161,7 +154,7 @@ def test_files_on_disk_keep_their_own_schemas_and_fail_alone(spark, tmp_path):
     outcomes = ingest_from_disk(
         str(tmp_path), ChunkStore(spark, str(tmp_path / "store")), Layout(("parquet", "csv"), 2000)
     )
-    assert tuples(outcomes, "substring_index(file_url, '/', -1)", "status", "total_rows") == [
+    assert tuples(outcomes, F.substring_index("file_url", "/", -1), "status", "total_rows") == [
         ("a [1].parquet", "ingested", 3),
         ("b.parquet", "ingested", 1),
         ("damaged.parquet", "failed", 0),
@@ -180,14 +173,14 @@ def test_impossible_layouts_are_refused(settings):
 
 
 def test_a_failed_write_leaves_nothing_and_other_runs_drafts_stay(tmp_path):
-    file_system, folder = task_files.locate(f"file:{tmp_path}")
-    with pytest.raises(RuntimeError), task_files.atomic_output(file_system, f"{folder}/1.csv", "mine") as stream:
+    file_system, folder = files.arrow_path(f"file:{tmp_path}")
+    with pytest.raises(RuntimeError), files.atomic_output(file_system, f"{folder}/1.csv", "mine") as stream:
         stream.write(b"half")
         raise RuntimeError
     assert not list(tmp_path.iterdir())
     for name in (".draft-mine-1", ".draft-theirs-1", "1.csv"):
         (tmp_path / name).touch()
-    task_files.discard_drafts(file_system, folder, "mine")
+    files.discard_drafts(file_system, folder, "mine")
     assert {path.name for path in tmp_path.iterdir()} == {".draft-theirs-1", "1.csv"}
 
 
@@ -199,12 +192,12 @@ def test_reading_by_date_opens_only_the_chosen_folders(spark, tmp_path):
     for part in [*root.glob("source=b/**/*.parquet"), *root.glob("**/day=01/*.parquet")]:
         # Corrupted for the test, so that opening it would fail.
         part.write_text("unreadable")
-    chosen = read_by_date(spark, str(root), date(2025, 1, 2), ["a"], schema)
+    chosen = read_by_date(spark, str(root), schema, date(2025, 1, 2), ["a"])
     assert tuples(chosen, "source", "month", "day", "row_no") == [("a", "01", "02", 0), ("a", "01", "02", 1)]
 
 
 def test_every_record_is_accepted_or_quarantined(spark, data_dir, duck, tmp_path):
-    rejected = quarantine(Dataset(spark, data_dir).records_as_stored, str(tmp_path))
+    rejected = quarantine(spark.read.parquet(f"{data_dir}/dns_records.parquet"), str(tmp_path))
     both = spark.read.parquet(str(tmp_path / "accepted")).unionByName(rejected.drop("reasons"))
     assert_same_table(both.toArrow(), duck.sql("SELECT DISTINCT * FROM dns_records").to_arrow_table())
 

@@ -1,213 +1,258 @@
 """The command line: ``python -m zonesift COMMAND --help`` describes each job."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-
-from zonesift import plans
-from zonesift.jobs import daily, ingest, scan, site_maps
-from zonesift.jobs.download import Downloader, WebAccess
-from zonesift.jobs.lookups import look_up
-from zonesift.jobs.pair_store import PairStore
-from zonesift.jobs.validation import quarantine
-from zonesift.operators.address_reports import address_report
-from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, WHOLE_FILE
-from zonesift.operators.crawl import START_PAGE
-from zonesift.operators.domain_reports import REPORT_COLUMNS, Evidence, domain_facts
-from zonesift.operators.found_names import NAME_COLUMNS, QUERY_NAME_ONLY, by_domain
-from zonesift.operators.listing import ZONE_PAGE, Selection
-from zonesift.operators.lists import Lists, single_character_pairs
-from zonesift.operators.lookalikes import Roles
-from zonesift.operators.scoring import IS_HIGH_RISK, Detector
-from zonesift.operators.suffixes import SuffixRules
-from zonesift.plans.dataset import Dataset
-from zonesift.runtime import build_session
-from zonesift.sources import files
+from pyspark.sql import functions as F
+
+from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE
+from zonesift.operators.names import NAME_COLUMNS, QUERY_NAME_ONLY
+from zonesift.plans import (
+    archive,
+    audits,
+    detection,
+    estimates,
+    history,
+    hosting,
+    infrastructure,
+    ingest,
+    learning,
+    lookups,
+    portfolio,
+    reports,
+    scans,
+    storage,
+)
+from zonesift.plans.detection import HIGH_RISK_SCORE, Roles, RuleTables
+from zonesift.sources import schemas
 from zonesift.sources.characters import default_char_pairs
-from zonesift.sources.chunk_store import ChunkStore, Layout
-from zonesift.sources.lists import read_json_lists, read_suffix_list
-from zonesift.sources.measurements import read_measurements, with_all_columns
-from zonesift.sources.network import Network
-from zonesift.streaming.measurements import ContinuousIngest, HourlyActivity
-from zonesift.streaming.names import AlertFeed, NameFeed
-from zonesift.streaming.registrations import LiveNewDomains, RegistrationTable
+from zonesift.sources.files import matching_paths
+from zonesift.sources.network import Downloader, Network, WebAccess
+from zonesift.streaming import feeds
 
 log = logging.getLogger("zonesift")
 
-_JSON_LISTS = ("domains", "keywords", "tlds")
+JSON_LISTS = ("domains", "keywords", "tlds")
+QUERY_MODULES = (
+    archive,
+    audits,
+    detection,
+    estimates,
+    feeds,
+    history,
+    hosting,
+    infrastructure,
+    ingest,
+    learning,
+    portfolio,
+    reports,
+    scans,
+    storage,
+)
+
+# The settings that the jobs run best with. The library also works in any other session.
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.session.timeZone": "UTC",
+    # Estimates for a few columns of a wide, sparse table are far too low, so only measured sizes may broadcast.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of :mod:`zonesift.plans` that take a session and a folder of tables."""
-    modules = (importlib.import_module(found.name) for found in pkgutil.iter_modules(plans.__path__, "zonesift.plans."))
+    """The functions that take a session and a folder of tables."""
     return {
         name: function
-        for module in modules
+        for module in QUERY_MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if inspect.getfullargspec(function).args == ["spark", "data_dir"]
     }
 
 
-def _detector(spark: SparkSession, options: argparse.Namespace) -> Detector:
-    """The rules over the lists that the options name, else over those in the folder of tables."""
-    data = Dataset(spark, options.tables)
-    documents = {name: path for name in _JSON_LISTS if (path := getattr(options, name))}
-    has_pairs = files.exists(spark, data.path("char_pairs"))
-    return Detector(
-        config=Lists(read_json_lists(spark, documents)) if documents else data.config,
-        char_pairs=data.characters if has_pairs else single_character_pairs(default_char_pairs(spark)),
-        suffixes=SuffixRules(read_suffix_list(spark, options.suffix_list)) if options.suffix_list else data.suffixes,
-    )
+def _utc_time(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
-def _layout(options: argparse.Namespace, formats: Sequence[str]) -> Layout:
-    return Layout(formats, WHOLE_FILE if options.no_chunking else options.chunk_size)
+def _rule_tables(spark: SparkSession, options: argparse.Namespace) -> RuleTables:
+    """The lists that the options name, else those in the folder of tables, else the built-in character pairs."""
+    if documents := {name: path for name in JSON_LISTS if (path := getattr(options, name))}:
+        config_lists = scans.read_json_lists(spark, documents)
+    else:
+        config_lists = spark.read.parquet(f"{options.tables}/config_lists.parquet")
+    if options.suffix_list:
+        suffix_rules = scans.read_suffix_list(spark, options.suffix_list)
+    else:
+        suffix_rules = spark.read.parquet(f"{options.tables}/suffix_rules.parquet")
+    own_pairs = matching_paths(spark, f"{options.tables}/char_pairs.parquet")
+    char_pairs = spark.read.parquet(*own_pairs) if own_pairs else default_char_pairs(spark)
+    return RuleTables(config_lists, char_pairs, suffix_rules)
 
 
 def _web_access(options: argparse.Namespace) -> WebAccess:
     if not options.accept_terms:
         raise ValueError("Fetching from an archive needs --accept-terms, to confirm that you accept its terms of use")
-    return WebAccess(
-        {name.strip(): value.strip() for name, _, value in (text.partition(":") for text in options.header)}
-    )
-
-
-def _log_tally(rows: DataFrame, column: str) -> dict:
-    tally = dict(rows.groupBy(column).count().collect())
-    log.info("%s: %s", column, tally)
-    return tally
+    headers = (text.partition(":") for text in options.header)
+    return WebAccess({name.strip(): value.strip() for name, _, value in headers})
 
 
 def _finish_ingest(outcomes: DataFrame) -> None:
-    if _log_tally(outcomes, "status").get("failed"):
-        example = outcomes.where("status = 'failed'").first()
-        raise OSError(
-            f"Some files failed and will be tried again next time, such as {example.file_url}: {example.error}"
-        )
+    tally = dict(outcomes.groupBy("status").count().collect())
+    log.info("Files by status: %s", tally)
+    if "failed" in tally:
+        example = outcomes.where(F.col("status") == "failed").first()
+        raise OSError(f"Failed files are tried again by the next run. One is {example.file_url}: {example.error}")
 
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch an archive's listing pages into a table."""
     open_url = _web_access(options)
-    site_maps.snapshot_listing(
-        spark, options.url, options.pages, max_depth=options.max_depth, open_url=open_url, delay=options.delay
-    )
+    archive.snapshot_listing(spark, options.url, options.pages, open_url, options.max_depth, delay=options.delay)
 
 
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
     """Follow the links of stored listing pages and save each start's URL tree as JSON."""
-    tree = site_maps.save_site_trees(spark.read.parquet(options.pages), options.out, options.start, options.max_depth)
+    tree = archive.save_site_trees(spark.read.parquet(options.pages), options.out, options.start, options.max_depth)
     log.info("%d links on the visited pages", tree.count())
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the measurement files that a listing offers as chunks with manifests."""
-    pages, store = spark.read.parquet(options.pages), ChunkStore(spark, options.store)
-    selection = Selection(options.date, options.sources, options.max_days, options.start)
-    layout = _layout(options, ("parquet", "csv") if options.csv else ("parquet",))
-    if options.records:
-        outcomes = ingest.ingest_from_table(pages, spark.read.parquet(options.records), store, selection, layout)
-    else:
-        downloader = Downloader(_web_access(options), connections=options.connections)
+    selection = archive.Selection(options.date, options.sources, options.max_days, options.start)
+    layout = ingest.Layout(("parquet", "csv") if options.csv else ("parquet",), options.chunk_size)
+    downloader = None if options.records else Downloader(_web_access(options), connections=options.connections)
+
+    pages, store = spark.read.parquet(options.pages), ingest.ChunkStore(spark, options.store)
+    if downloader:
         outcomes = ingest.ingest_from_archive(pages, downloader, store, selection, layout, options.landing)
+    else:
+        outcomes = ingest.ingest_from_table(pages, spark.read.parquet(options.records), store, selection, layout)
     _finish_ingest(outcomes)
 
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Split Parquet files that are already on disk into chunks, or convert them to CSV."""
-    store = ChunkStore(spark, options.store)
-    _finish_ingest(ingest.ingest_from_disk(options.measurements, store, _layout(options, options.formats)))
+    store, layout = ingest.ChunkStore(spark, options.store), ingest.Layout(options.formats, options.chunk_size)
+    _finish_ingest(ingest.ingest_from_disk(options.measurements, store, layout))
 
 
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the usable and the unusable measurements apart."""
-    rejected = quarantine(read_measurements(spark, options.measurements), options.out)
-    _log_tally(rejected.selectExpr("explode(reasons) AS reason"), "reason")
+    rejected = storage.quarantine(scans.read_measurements(spark, options.measurements), options.out)
+    by_reason = rejected.select(F.explode("reasons").alias("reason")).groupBy("reason").count()
+    log.info("Quarantined records by reason: %s", dict(by_reason.collect()))
 
 
 def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare all measured names with the watch-list and write the reports."""
-    detector, roles = _detector(spark, options), Roles(options.roles)
+    tables, roles = _rule_tables(spark, options), Roles(options.roles)
     strip_dots = NAME_COLUMNS if options.strip_all_dots else QUERY_NAME_ONLY
-    found = scan.scan_measurements(
-        spark, options.measurements, detector, options.out, roles=roles, strip_dots=strip_dots, now=options.now
-    )
-    log.info("%d distinct names", found.total_domains)
-    _log_tally(found.results, "is_suspicious")
+    scan = scans.scan_measurements(spark, options.measurements, tables, options.out, options.now, roles, strip_dots)
+    suspicious = scan.results.where(F.col("is_suspicious"))
+    log.info("%d distinct names, %d suspicious results", scan.total_domains, suspicious.count())
     if not options.high_risk:
         return
+
     if options.high_risk == "live":
-        names = found.pairs.where(IS_HIGH_RISK).selectExpr(f"{roles.found} AS domain")
-        evidence = look_up(names, detector.suffixes, Network()).as_evidence()
+        risky = scan.pairs.where(F.col("similarity_score") >= HIGH_RISK_SCORE).withColumnRenamed(roles.found, "domain")
+        evidence = lookups.look_up(risky, tables.suffix_rules, Network(), f"{options.out}/observations").as_evidence()
     else:
-        logs = map(Dataset(spark, options.tables).optional, ("whois_lookups", "tls_probes", "http_probes"))
-        evidence = Evidence(with_all_columns(read_measurements(spark, options.measurements)), *logs)
+        # Columns that the measurements lack count as null, and logs that the folder lacks as empty.
+        usual_columns = spark.createDataFrame([], schemas.DNS_RECORDS)
+        records = scans.read_measurements(spark, options.measurements)
+        log_schemas = {
+            "whois_lookups": schemas.WHOIS_LOOKUPS,
+            "tls_probes": schemas.TLS_PROBES,
+            "http_probes": schemas.HTTP_PROBES,
+        }
+        logs = {
+            name: spark.read.schema(schema).parquet(*matching_paths(spark, f"{options.tables}/{name}.parquet"))
+            for name, schema in log_schemas.items()
+        }
+        evidence = reports.Evidence(records.unionByName(usual_columns, allowMissingColumns=True), **logs)
     folder = f"{options.out}/high_risk"
-    report = scan.report_high_risk(found.pairs, evidence, detector.suffixes, folder, roles=roles, now=options.now)
+    report = scans.report_high_risk(scan.pairs, evidence, tables.suffix_rules, folder, options.now, roles)
     log.info("%d high-risk pairs", report.count())
 
 
 def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring stored pair scores up to date with a changed watch-list."""
-    changes = PairStore(spark, options.state).update(
-        Dataset(spark, options.tables).found_names, _detector(spark, options)
-    )
-    _log_tally(changes, "change")
+    changes = scans.rescore(detection.found_domains(spark, options.tables), _rule_tables(spark, options), options.state)
+    log.info("Pairs by change: %s", dict(changes.groupBy("change").count().collect()))
 
 
 def _domain_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report on the names in the column 'domain' of any Parquet table."""
-    data, names = Dataset(spark, options.tables), spark.read.parquet(options.names)
+    names = spark.read.parquet(options.names)
+    suffix_rules = spark.read.parquet(f"{options.tables}/suffix_rules.parquet")
+    evidence = reports.Evidence(
+        spark.read.schema(schemas.DNS_RECORDS).parquet(f"{options.tables}/dns_records.parquet"),
+        spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{options.tables}/whois_lookups.parquet"),
+        spark.read.schema(schemas.TLS_PROBES).parquet(f"{options.tables}/tls_probes.parquet"),
+        spark.read.schema(schemas.HTTP_PROBES).parquet(f"{options.tables}/http_probes.parquet"),
+    )
     if options.dossiers:
-        scan.write_dossiers(names, data.evidence, data.suffixes, options.out, options.now)
+        documents = reports.dossiers(names, evidence, suffix_rules, options.now).select("dossier.*")
+        documents.write.json(options.out, ignoreNullFields=False)
     else:
-        facts = domain_facts(by_domain(names, "domain").distinct(), data.evidence, data.suffixes, options.now)
-        facts.selectExpr(*REPORT_COLUMNS).write.parquet(options.out)
+        facts = reports.domain_facts(names, evidence, suffix_rules, options.now)
+        facts.select(*reports.REPORT_COLUMNS).write.parquet(options.out)
 
 
 def _ip_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report on the addresses in the column 'ip' of any Parquet table."""
-    data = Dataset(spark, options.tables)
-    address_report(spark.read.parquet(options.addresses), data.geo_ranges, data.dns_records).write.parquet(options.out)
+    ranges = spark.read.schema(schemas.GEO_RANGES).parquet(f"{options.tables}/geo_ranges.parquet")
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{options.tables}/dns_records.parquet")
+    hosting.address_report(spark.read.parquet(options.addresses), ranges, records).write.parquet(options.out)
 
 
 def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ask the network about the names in the column 'domain' of a table, and append to the observation logs."""
-    network = Network(options.timeout, options.location_url)
-    observations = look_up(spark.read.parquet(options.names), Dataset(spark, options.tables).suffixes, network)
-    observations.append_to(options.out)
-    _log_tally(observations.outcomes().where("error_text IS NOT NULL").selectExpr("source AS failures"), "failures")
+    names = spark.read.parquet(options.names)
+    suffix_rules = spark.read.parquet(f"{options.tables}/suffix_rules.parquet")
+    observations = lookups.look_up(names, suffix_rules, Network(options.timeout, options.location_url), options.out)
+    failures = observations.outcomes().groupBy("source").agg(F.count("error_text"))
+    log.info("Failures by source: %s", dict(failures.collect()))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the alert table, the inventory or the record history up to date with one date's files."""
-    jobs = {
-        "alerts": lambda: daily.DailyAlerts(spark, options.state, _detector(spark, options)),
-        "inventory": lambda: daily.DomainInventory(spark, options.state),
-        "history": lambda: daily.RecordHistory(spark, options.state),
-    }
-    jobs[options.job]().process(Dataset(spark, options.tables).dns_records, options.date)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{options.tables}/dns_records.parquet")
+    if options.job == "alerts":
+        history.raise_daily_alerts(records, [options.date], _rule_tables(spark, options), options.state)
+    elif options.job == "inventory":
+        history.merge_into_inventory(records, options.date, options.state)
+    else:
+        history.merge_into_history(records, options.date, options.state)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in the input tables' folders."""
-    jobs = {
-        "ingest": (ContinuousIngest, ["dns_records"]),
-        "names": (NameFeed, ["dns_records"]),
-        "alerts": (lambda *place: AlertFeed(*place, _detector(spark, options)), ["dns_records"]),
-        "hours": (HourlyActivity, ["dns_records"]),
-        "registrations": (RegistrationTable, ["whois_lookups"]),
-        "live": (LiveNewDomains, ["whois_lookups", "http_probes"]),
-    }
-    open_job, inputs = jobs[options.job]
-    streams = map(Dataset(spark, options.tables).stream, inputs)
-    open_job(spark, options.state).start(*streams, every=options.every).awaitTermination()
+    records, whois = ("dns_records", schemas.DNS_RECORDS), ("whois_lookups", schemas.WHOIS_LOOKUPS)
+    start, sources = {
+        "ingest": (feeds.start_ingest, [records]),
+        "names": (feeds.start_name_feed, [records]),
+        "alerts": (feeds.start_alert_feed, [records]),
+        "hours": (feeds.start_hourly_activity, [records]),
+        "registrations": (feeds.start_registration_table, [whois]),
+        "live": (feeds.start_live_new_domains, [whois, ("http_probes", schemas.HTTP_PROBES)]),
+    }[options.job]
+    inputs = [spark.readStream.schema(ddl).parquet(f"{options.tables}/{{{name}.parquet}}") for name, ddl in sources]
+    if options.job == "alerts":
+        inputs.append(_rule_tables(spark, options))
+    trigger = {"processingTime": options.every} if options.every else feeds.CATCH_UP
+    start(*inputs, options.state, trigger).awaitTermination()
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -222,14 +267,20 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     tables, rules, web, chunks, moment = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     tables.add_argument("--tables", default=".", help="folder with the input tables as NAME.parquet")
-    for name in _JSON_LISTS:
+    for name in JSON_LISTS:
         rules.add_argument(f"--{name}", metavar="JSON", help=f"document with the key '{name}'; replaces config_lists")
     rules.add_argument("--suffix-list", metavar="FILE", help="Public Suffix List file; replaces suffix_rules")
     web.add_argument("--accept-terms", action="store_true", help="confirm that you accept the archive's terms of use")
     web.add_argument("--header", action="append", default=[], metavar="NAME:VALUE", help="send with every request")
     chunks.add_argument("--chunk-size", type=int, default=DEFAULT_CHUNK_SIZE, help="rows per chunk")
-    chunks.add_argument("--no-chunking", action="store_true", help="store each file in one piece")
-    moment.add_argument("--now", type=datetime.fromisoformat, help="time of the analysis, by default the present")
+    chunks.add_argument(
+        "--no-chunking",
+        action="store_const",
+        dest="chunk_size",
+        const=ingest.WHOLE_FILE,
+        help="store each file in one piece",
+    )
+    moment.add_argument("--now", type=_utc_time, default=datetime.now(timezone.utc), help="time of the analysis")
 
     parser = argparse.ArgumentParser(prog="zonesift", description="Domain-abuse analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -251,14 +302,14 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--delay", type=float, default=0, help="seconds between the requests of one connection")
 
     options = command("crawl", _crawl, pages=pages, out=out)
-    options.add_argument("--start", default=START_PAGE, help="URL of the start page, or how those of several end")
+    options.add_argument("--start", default=archive.START_PAGE, help="URL of the start page, or its end")
     options.add_argument("--max-depth", type=int, help="the start page has depth 1")
 
     options = command("ingest", _ingest, web, chunks, pages=pages, store=store)
     origin = options.add_mutually_exclusive_group()
     origin.add_argument("--landing", help="keep the downloaded files in this folder")
     origin.add_argument("--records", help="take the files' rows from this table instead of downloading them")
-    options.add_argument("--start", default=ZONE_PAGE, help="URL of the page that lists the sources, or its end")
+    options.add_argument("--start", default=archive.ZONE_PAGE, help="URL of the list of sources, or its end")
     options.add_argument("--date", help="only this day, as YYYY-MM-DD")
     options.add_argument("--sources", nargs="+", default=(), help="only these folders, such as source=com")
     options.add_argument("--max-days", type=int, help="only the first listed days of each month")
@@ -309,9 +360,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
     log.setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = SparkSession.builder.appName("zonesift").config(map=SESSION_SETTINGS).getOrCreate()
     try:
-        options.run(SparkSession.getActiveSession() or build_session(), options)
-    except (OSError, ValueError) as error:
+        options.run(spark, options)
+    except (OSError, ValueError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -1,4 +1 @@
-"""Scalar building blocks.
-
-Each function takes Spark SQL expressions as text and returns one, ready for ``selectExpr``, ``where`` or ``F.expr``.
-"""
+"""Column expressions whose definition several jobs must agree on."""

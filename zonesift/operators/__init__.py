@@ -1 +1 @@
-"""Transformations from DataFrames to DataFrames; none of them reads or writes a path of the caller."""
+"""Distributed algorithms that several jobs need: name splitting, fuzzy-join keys, salting and components."""

@@ -1,199 +1,111 @@
-"""Cutting measurement files into chunks of consecutive rows.
+"""Numbering the rows of measurement files and dropping their copies.
 
 A file is the rows of one ``file_url`` in ``row_no`` order; rows that agree in both are copies and count once. One
 file may hold a large share of all rows, so nothing here sorts or numbers a whole file in one task.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from zonesift.operators.found_names import names_of_row
-from zonesift.operators.relational import aggregate, counted, lookup, merge_join
-from zonesift.runtime import checkpoint, parallelism
+from zonesift.operators.skew import skew_join, task_count
+from zonesift.sources.files import ensure_checkpoint_dir
 
 DEFAULT_CHUNK_SIZE = 8192
-WHOLE_FILE = 2**63 - 1
-DEFAULT_BATCH_SIZE = 1000
-
-# Row numbers as bits of 64-bit words: or-ing them drops copies and shrinks the rows before any shuffle.
-ROW_WORD = "shiftright(row_no, 6) AS _word"
-ROW_BIT = "shiftleft(1L, int(row_no & 63))"
-
 ROWS_PER_TASK = 1_000_000
-# Hashing gives tasks an even load only if each of them gets a number of parts.
-_PARTS_PER_CORE = 16
-# A block is 2**14 consecutive row numbers, that is 2**8 words.
-ROW_BLOCK = "shiftright(row_no, 14) AS _block"
-_BLOCK_OF_WORD = "shiftright(_word, 8) AS _block"
+# A word is 2**6 consecutive row numbers, and a block is 2**14 of them.
+WORD_BITS = 6
+BLOCK_BITS = 14
 # With more rows than this in one word, copies are dropped before the rows are shuffled and not after.
-_FLOOD_OF_COPIES = 1024
+FLOOD_OF_COPIES = 1024
 
 
-@dataclass(frozen=True)
-class MeasuredFiles:
-    """Records together with what a pass over just ``file_url`` and ``row_no`` tells about their files."""
+def row_bit() -> Column:
+    """The bit of ``row_no`` within its word. Or-ing these drops copies, and shrinks the rows before any shuffle."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod("row_no", 2**WORD_BITS).cast("int"))
 
-    records: DataFrame
-    files: DataFrame
-    file_count: int
-    row_count: int
-    largest_file: int
-    has_gaps: bool
-    is_flooded: bool
 
-    @classmethod
-    def of(cls, records: DataFrame, choose: Callable[[DataFrame], DataFrame] | None = None) -> "MeasuredFiles":
-        """Measure ``records``. ``files`` gets each ``file_url`` with its ``total_rows`` and ``first_row_no``.
+def file_figures(records: DataFrame) -> DataFrame:
+    """What a pass over just ``file_url`` and ``row_no`` tells about each file."""
+    words = records.groupBy("file_url", F.shiftright("row_no", WORD_BITS)).agg(
+        F.bit_count(F.bit_or(row_bit())).alias("distinct_rows"),
+        F.count("*").alias("delivered_rows"),
+        F.min("row_no").alias("first_row_no"),
+        F.max("row_no").alias("last_row_no"),
+    )
+    total_rows = F.sum("distinct_rows")
+    return words.groupBy("file_url").agg(
+        total_rows.alias("total_rows"),
+        (F.sum("delivered_rows") - total_rows).alias("extra_copies"),
+        F.min("first_row_no").alias("first_row_no"),
+        (F.max("last_row_no") - (total_rows - 1) > F.min("first_row_no")).alias("has_gaps"),
+        (F.max("delivered_rows") > FLOOD_OF_COPIES).alias("is_flooded"),
+    )
 
-        ``choose`` may drop rows of that table and add columns to it.
-        """
-        files = aggregate(
-            _words(records),
-            ["file_url"],
-            "sum(distinct_rows) AS total_rows",
-            "min(first_row_no) AS first_row_no",
-            "max(last_row_no) - (sum(distinct_rows) - 1) > min(first_row_no) AS has_gaps",
-            f"max(delivered_rows) > {_FLOOD_OF_COPIES} AS is_flooded",
-        )
-        files = checkpoint(choose(files) if choose else files)
-        figures = files.selectExpr(
-            "count(*) AS file_count",
-            "coalesce(sum(total_rows), 0) AS row_count",
-            "coalesce(max(total_rows), 0) AS largest_file",
-            "count_if(has_gaps) > 0 AS has_gaps",
-            "count_if(is_flooded) > 0 AS is_flooded",
+
+class MeasuredFiles:
+    """Records together with the :func:`file_figures` of all their files, or of those ``files`` that are of interest."""
+
+    def __init__(self, records: DataFrame, files: DataFrame | None = None):
+        ensure_checkpoint_dir(records.sparkSession)
+        self.files = (file_figures(records) if files is None else files).checkpoint()
+        self.file_count, self.row_count, self.largest_file, self.has_gaps, self.is_flooded = self.files.agg(
+            F.count("*"),
+            F.zeroifnull(F.sum("total_rows")),
+            F.zeroifnull(F.max("total_rows")),
+            F.bool_or("has_gaps"),
+            F.bool_or("is_flooded"),
         ).first()
-        return cls(records, files.drop("has_gaps", "is_flooded"), **figures.asDict())
-
-    def with_chunk_no(self, chunk_size: int, *per_file: str) -> DataFrame:
-        """The records, some copies still among them, with ``chunk_no`` and the columns ``per_file``."""
-        if chunk_size < 1:
-            raise ValueError(f"A chunk must hold at least one row, not {chunk_size}")
-        rows = self._with_file_columns("first_row_no AS _before", *per_file)
-        position = "row_no - _before"
-        if self.has_gaps:
-            blocks = aggregate(_words(self.records), ["file_url", _BLOCK_OF_WORD], "sum(distinct_rows) AS size")
-            offsets = _rows_before(blocks, levels=3)
-            rows = merge_join(rows.selectExpr("* EXCEPT (_before)", ROW_BLOCK), offsets, on=["file_url", "_block"])
-            position = "_before + dense_rank() OVER (PARTITION BY file_url, _block ORDER BY row_no) - 1"
-        return rows.selectExpr("*", f"({position}) div {chunk_size} + 1 AS chunk_no").drop("_before", "_block")
+        self.records = records.dropDuplicates(["file_url", "row_no"]) if self.is_flooded else records
 
-    def gathered(self, rows: DataFrame, keys: Sequence[str], then: Sequence[str] = ()) -> DataFrame:
-        """Bring together the rows with equal ``keys``, ordered by ``then`` and row number, and drop the copies.
+    def with_chunk_no(self, chunk_size: int, *per_file: Column | str) -> DataFrame:
+        """The records, some copies still among them, with ``chunk_no`` and the columns ``per_file`` of their file.
 
-        ``keys`` and ``then`` together must imply the file.
+        While row numbers have no gaps, a row's place in its file is a subtraction. Otherwise it is its rank within its
+        block plus the rows of the earlier blocks.
         """
-        group = [*keys, *then]
-        previous = f"lag(row_no) OVER (PARTITION BY {', '.join(group)} ORDER BY row_no) AS _previous"
-        return (
-            rows.repartition(self._task_count(), *map(F.expr, keys))
-            .selectExpr("*", previous)
-            .where("NOT (row_no <=> _previous)")
-            .drop("_previous")
-            .sortWithinPartitions(*map(F.expr, [*group, "row_no"]))
-        )
-
-    def by_folder(self, levels: Mapping[str, str], condition: str) -> DataFrame:
-        """Each record that meets ``condition`` once, with the per-file columns ``levels`` that name its folder.
-
-        A folder's rows go to only as many tasks as its size calls for, so writing them yields few, large files.
+        facts = self.files.select("file_url", "first_row_no", *per_file)
+        rows = skew_join(self.records, facts, ["file_url"], salt_by="row_no", table_rows=self.file_count)
+        place = F.col("row_no") - F.col("first_row_no")
+        if self.has_gaps:
+            block = F.shiftright("row_no", BLOCK_BITS).alias("block")
+            sizes = self.records.groupBy("file_url", block).agg(F.count_distinct("row_no").alias("size"))
+            rows = rows.select("*", block).join(_with_rows_before(sizes).hint("merge"), ["file_url", "block"])
+            in_block = Window.partitionBy("file_url", "block").orderBy("row_no")
+            place = F.col("rows_before") + F.dense_rank().over(in_block) - 1
+        return rows.withColumn("chunk_no", F.floor(place / chunk_size) + 1).drop("first_row_no", "block", "rows_before")
+
+    def without_copies(self, rows: DataFrame, keys: Sequence[str] = ("file_url", "block")) -> DataFrame:
+        """Bring together those of the records that have equal ``keys``, in file order, and drop the copies.
+
+        That takes one shuffle and one sort, where ``dropDuplicates`` would aggregate a hundred columns. Neighbouring
+        rows also stay together, and so still compress well. The key ``block`` is provided and dropped again.
         """
-        part_count = _PARTS_PER_CORE * parallelism(self.records.sparkSession)
-        part_rows = min(self.row_count // part_count + 1, ROWS_PER_TASK)
-        folder_rows = f"sum(total_rows) OVER (PARTITION BY {', '.join(levels.values())})"
-        described = self._with_file_columns(
-            *(f"{value} AS {level}" for level, value in levels.items()),
-            f"ceil({folder_rows} / {part_rows}) AS _parts",
+        tasks = max(task_count(rows.sparkSession), self.row_count // ROWS_PER_TASK)
+        group = list(dict.fromkeys([*keys, "file_url"]))
+        return (
+            rows.withColumn("block", F.shiftright("row_no", BLOCK_BITS))
+            .repartition(tasks, *keys)
+            .withColumn("previous_row_no", F.lag("row_no").over(Window.partitionBy(*group).orderBy("row_no")))
+            .where(~F.col("row_no").eqNullSafe(F.col("previous_row_no")))
+            .sortWithinPartitions(*group, "row_no")
+            .drop("block", "previous_row_no")
         )
-        parts = described.where(condition).selectExpr("*", ROW_BLOCK, "pmod(hash(file_url) + _block, _parts) AS _part")
-        return self.gathered(parts.drop("_parts", "_block"), [*levels, "_part"], then=["file_url"]).drop("_part")
 
-    def without_copies(self, condition: str = "true", stored: DataFrame | None = None) -> DataFrame:
-        """Each record that meets ``condition`` and is not among ``stored``, once.
 
-        Neighbouring rows stay together, and so still compress well when they are written.
-        """
-        rows = self._thinned().where(condition)
-        if stored is not None:
-            words, count = counted(aggregate(stored, ["file_url", ROW_WORD], f"bit_or({ROW_BIT}) AS _stored"))
-            keyed, keys = rows.selectExpr("*", ROW_WORD), ["file_url", "_word"]
-            marked = lookup(keyed, words, keys, how="left", spread_by="_word", table_rows=count)
-            rows = marked.where(f"(coalesce(_stored, 0) & {ROW_BIT}) = 0").drop("_word", "_stored")
-        return self.gathered(rows.selectExpr("*", ROW_BLOCK), ["file_url", "_block"]).drop("_block")
-
-    def _with_file_columns(self, *per_file: str) -> DataFrame:
-        """The records of ``files`` with the SQL expressions ``per_file``, which are computed once per file."""
-        facts = self.files.selectExpr("file_url", *per_file)
-        return lookup(self._thinned(), facts, ["file_url"], spread_by="row_no", table_rows=self.file_count)
-
-    def _task_count(self) -> int:
-        return max(parallelism(self.records.sparkSession), self.row_count // ROWS_PER_TASK)
-
-    def _thinned(self) -> DataFrame:
-        return self.records.dropDuplicates(["file_url", "row_no"]) if self.is_flooded else self.records
-
-
-def _words(records: DataFrame) -> DataFrame:
-    return aggregate(
-        records,
-        ["file_url", ROW_WORD],
-        f"bit_count(bit_or({ROW_BIT})) AS distinct_rows",
-        "count(*) AS delivered_rows",
-        "min(row_no) AS first_row_no",
-        "max(row_no) AS last_row_no",
-    )
-
-
-def _rows_before(blocks: DataFrame, levels: int) -> DataFrame:
-    """For each ``_block`` of a file, the total ``size`` of its earlier blocks as ``_before``.
+def _with_rows_before(blocks: DataFrame, levels: int = 3) -> DataFrame:
+    """For each ``block`` of a file, the total ``size`` of its earlier blocks as ``rows_before``.
 
     Sparse row numbers can put every row in a block of its own. So the running total is taken within groups of 2**17
     blocks, and over those groups in the same way; three levels cover all block numbers.
     """
-    group = "shiftright(_block, 17)" if levels > 1 else "0L"
-    within = blocks.selectExpr("*", f"{group} AS _group").selectExpr(
-        "*", "sum(size) OVER (PARTITION BY file_url, _group ORDER BY _block) - size AS _within"
-    )
+    group = F.shiftright("block", 17) if levels > 1 else F.lit(0)
+    in_group = Window.partitionBy("file_url", "group").orderBy("block")
+    placed = blocks.withColumn("group", group).withColumn("earlier", F.sum("size").over(in_group) - F.col("size"))
     if levels == 1:
-        return within.selectExpr("file_url", "_block", "_within AS _before")
-    groups = aggregate(blocks, ["file_url", f"{group} AS _block"], "sum(size) AS size")
-    earlier = _rows_before(groups, levels - 1).withColumnRenamed("_block", "_group")
-    placed = merge_join(within, earlier, on=["file_url", "_group"])
-    return placed.selectExpr("file_url", "_block", "_before + _within AS _before")
-
-
-def file_sizes(records: DataFrame) -> DataFrame:
-    """Per file: its ``stored_rows``, and the ``extra_copies`` delivered beyond those."""
-    return aggregate(
-        _words(records),
-        ["file_url"],
-        "sum(distinct_rows) AS stored_rows",
-        "sum(delivered_rows - distinct_rows) AS extra_copies",
-    )
-
-
-def batch_name_counts(records: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Per batch of a file's rows: its distinct names, and the distinct names of the file up to its end."""
-    measured = MeasuredFiles.of(records.selectExpr("file_url", "row_no", f"{names_of_row(records)} AS names"))
-    file = ["file_url", "total_rows"]
-    # Null names stay, so that a batch without any name still gets its row.
-    seen = measured.with_chunk_no(batch_size, "total_rows").selectExpr(
-        *file, "chunk_no AS batch_no", "explode_outer(array_distinct(names)) AS domain"
-    )
-    marked = seen.distinct().selectExpr("*", "batch_no = min(batch_no) OVER (PARTITION BY file_url, domain) AS is_new")
-    batches = aggregate(
-        marked,
-        [*file, "batch_no"],
-        "count(domain) AS batch_domains",
-        "count_if(is_new AND domain IS NOT NULL) AS new_domains",
-    )
-    return batches.selectExpr(
-        "file_url",
-        "batch_no",
-        f"least({batch_size}, total_rows - (batch_no - 1) * {batch_size}) AS row_count",
-        "batch_domains",
-        "sum(new_domains) OVER (PARTITION BY file_url ORDER BY batch_no) AS domains_so_far",
-    )
+        return placed.select("file_url", "block", F.col("earlier").alias("rows_before"))
+    groups = blocks.groupBy("file_url", group.alias("block")).agg(F.sum("size").alias("size"))
+    group_starts = _with_rows_before(groups, levels - 1).withColumnRenamed("block", "group")
+    placed = placed.join(group_starts.hint("merge"), ["file_url", "group"])
+    return placed.select("file_url", "block", (F.col("rows_before") + F.col("earlier")).alias("rows_before"))

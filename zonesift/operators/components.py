@@ -1,4 +1,4 @@
-"""Connected components of a graph."""
+"""Connected components of a graph, for the jobs that group names into clusters, families and campaigns."""
 
 import logging
 from collections.abc import Iterator
@@ -6,9 +6,10 @@ from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from zonesift.operators.relational import aggregate, counted, lookup
-from zonesift.runtime import stage
+from zonesift.operators.skew import skew_join
+from zonesift.sources.files import work_folder
 
 log = logging.getLogger(__name__)
 
@@ -23,40 +24,55 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
     between different leaders are the next graph. With leaders drawn by hash it shrinks by a constant factor per step,
     even along chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first step
     takes the smallest name instead, which swallows whole stars if the caller names their hubs to sort first.
+
+    Each step is written as a table. A checkpoint would inherit the size estimate of its plan, and in a loop of
+    self-joins that number grows until planning stalls.
     """
-    edges, edge_count = counted(edges)
-    steps = []
+    spark = edges.sparkSession
+    folder = work_folder(spark, "components")
+    edges = edges.checkpoint()
+    edge_count = edges.count()
+
+    contractions = []
     for step in count():
-        rank = f"struct(xxhash64(other, {step}), other)" if step else "other"
-        closed = edges.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        leaders, node_bound = stage(aggregate(closed, ["node"], f"min_by(other, {rank}) AS leader")), 2 * edge_count
-        steps.append((leaders, node_bound))
-        edges = stage(_between_leaders(edges, leaders, node_bound))
+        node_bound = 2 * edge_count
+        priority = F.struct(F.xxhash64("neighbour", F.lit(step)), "neighbour") if step else F.col("neighbour")
+        leaders = (
+            edges.withColumn("node", F.explode(F.array("a", "b")))
+            .withColumn("neighbour", F.explode(F.array("a", "b")))
+            .groupBy("node")
+            .agg(F.min_by("neighbour", priority).alias("leader"))
+        )
+        leaders.write.parquet(f"{folder}/leaders-{step}")
+        leaders = spark.read.schema(leaders.schema).parquet(f"{folder}/leaders-{step}")
+        contractions.append((leaders, node_bound))
+
+        edges = skew_join(edges, leaders.toDF("a", "a_leader"), ["a"], salt_by="b", table_rows=node_bound)
+        edges = skew_join(edges, leaders.toDF("b", "b_leader"), ["b"], salt_by="a", table_rows=node_bound)
+        edges = (
+            edges.where(F.col("a_leader") != F.col("b_leader"))
+            .select(F.least("a_leader", "b_leader").alias("a"), F.greatest("a_leader", "b_leader").alias("b"))
+            .distinct()
+        )
+        edges.write.parquet(f"{folder}/edges-{step}")
+        edges = spark.read.schema(edges.schema).parquet(f"{folder}/edges-{step}")
         edge_count = edges.count()
         log.info("%d edges are left after contraction %d", edge_count, step + 1)
         if edge_count <= finishing_edges:
             break
 
-    components, known = edges.coalesce(1).mapInArrow(_finish, "node string, component string"), 2 * edge_count
-    for leaders, node_bound in reversed(steps):
-        above = components.toDF("leader", "component")
-        members = lookup(leaders, above, ["leader"], how="left", spread_by="node", table_rows=known)
-        components, known = members.selectExpr("node", "coalesce(component, leader) AS component"), node_bound
+    components = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
+    known_nodes = 2 * edge_count
+    for leaders, node_bound in reversed(contractions):
+        of_leaders = components.withColumnRenamed("node", "leader")
+        members = skew_join(leaders, of_leaders, ["leader"], "left", salt_by="node", table_rows=known_nodes)
+        components = members.select("node", F.coalesce("component", "leader").alias("component"))
+        known_nodes = node_bound
     return components
 
 
-def _between_leaders(edges: DataFrame, leaders: DataFrame, node_bound: int) -> DataFrame:
-    for end, far_end in ("ab", "ba"):
-        edges = lookup(edges, leaders.toDF(end, f"{end}_leader"), [end], spread_by=far_end, table_rows=node_bound)
-    return (
-        edges.where("a_leader <> b_leader")
-        .selectExpr("least(a_leader, b_leader) AS a", "greatest(a_leader, b_leader) AS b")
-        .distinct()
-    )
-
-
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Union-find over what is left of the graph. The smallest node is the root, so a retry gives the same result."""
+def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The components of what is left of the graph. The smallest node is the root, so a retry gives the same result."""
     parent: dict[str, str] = {}
 
     def root(node: str) -> str:

@@ -1,97 +1,120 @@
 """Join keys that turn fuzzy comparisons of texts into equi-joins.
 
 Each scheme adds a ``key`` column, several rows per text, such that two texts that match share at least one key.
-Sharing a key proves nothing, so the caller tests the joined rows exactly and drops repeats.
+Sharing a key proves nothing, so the joined rows are then tested exactly.
 """
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from zonesift.functions.sql import once
+from zonesift.functions.expressions import letter_set, letters_missing, swapped
+from zonesift.operators.skew import fits_broadcast
 
-# Widths that suit a short list of texts to look for: few keys on the outer side, and one that fits any inner text.
-SHORT_ANCHORS = (0, 1, 3)
+MAX_LENGTH_DIFFERENCE = 2
+# Any edits are a typing error while they number less than a fifth of the longer label.
+CHARACTERS_PER_EDIT = 5
+BUDGET_COLUMNS = ("growth", "edits", "rest")
 
 
-def with_anchor_key(needles: DataFrame, text: str, widths: Collection[int]) -> DataFrame:
-    """Containment, inner side: key a text by its first bytes, as many as the largest of ``widths`` that fits."""
-    fitting = " ".join(f"WHEN octet_length({text}) >= {width} THEN {width}" for width in sorted(widths, reverse=True))
-    return needles.selectExpr("*", f"xxhash64(substr(binary({text}), 1, CASE {fitting} END)) AS key")
-
-
-def with_substring_keys(haystacks: DataFrame, text: str, widths: Collection[int]) -> DataFrame:
-    """Containment, outer side: key a text by all its runs of bytes of the given ``widths``.
+def with_substring_keys(rows: DataFrame, text: Column, widths: Sequence[int]) -> DataFrame:
+    """Key a text by the hash of each run of bytes of the given ``widths``, to find the texts that it contains.
 
     Unlike characters, bytes can be cut out without walking the text from its start, so texts may have any length.
     """
-    last_start = "length(_bytes) - _width + 1"
-    starts = f"CASE WHEN _width = 0 THEN array(1) WHEN {last_start} > 0 THEN sequence(1, {last_start}) END"
+    width = F.col("width")
+    last_start = F.when(width > 0, F.length("bytes") - width + 1).otherwise(1)
     return (
-        haystacks.selectExpr("*", once(_bytes=f"binary({text})"))
-        .selectExpr("*", f"explode(array({', '.join(map(str, widths))})) AS _width")
-        .selectExpr("*", f"explode({starts}) AS _start")
-        .selectExpr("* EXCEPT (_bytes, _width, _start)", "xxhash64(substr(_bytes, _start, _width)) AS key")
+        rows.withColumn("bytes", text.cast("binary"))
+        .withColumn("width", F.explode(F.lit(list(widths))))
+        .where(last_start > 0)
+        .withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
+        .select(*rows.columns, F.xxhash64(F.substring("bytes", "start", width)).alias("key"))
     )
 
 
-def with_distinct_substring_keys(haystacks: DataFrame, text: str, widths: Collection[int]) -> DataFrame:
-    """:func:`with_substring_keys` with each key once per text, which long and repetitive texts need."""
-    keys = (f"transform(sequence(1, length(_bytes)), i -> xxhash64(substr(_bytes, i, {width})))" for width in widths)
-    # As a lambda's argument the bytes are held, whereas a binary column is copied each time it is read.
-    all_keys = f"get(transform(array(binary({text})), _bytes -> concat({', '.join(keys)})), 0)"
-    keyed = haystacks.selectExpr("*", once(_keys=f"array_distinct({all_keys})"))
-    return keyed.selectExpr("* EXCEPT (_keys)", "explode(_keys) AS key")
-
-
-def with_bigram_keys(rows: DataFrame, text: str) -> DataFrame:
-    """Key a text by its pairs of adjacent bytes, counting its start and its end as bytes.
+def with_typo_keys(rows: DataFrame, role: str) -> DataFrame:
+    """Key the ``target_label`` or the ``suspect_label`` of each row, so that labels a typing error apart share a key.
 
-    Texts with a match ratio above 2/3 share one: they have too few unmatched characters to separate all the
-    matched ones.
+    A label gets a row for each ``growth``, which is how much longer the suspect's label may be than the target's,
+    with the most ``edits`` by which two labels of those lengths can differ and still be a typing error.
     """
-    return (
-        rows.selectExpr("*", once(_bytes=f"binary(concat('^', {text}, '^'))"))
-        .selectExpr("*", "explode(sequence(1, length(_bytes) - 1)) AS _start")
-        .selectExpr("* EXCEPT (_bytes, _start)", "xxhash64(substr(_bytes, _start, 2)) AS key")
+    label, growth = F.col(f"{role}_label"), F.col("growth")
+    target_length = F.length(label) if role == "target" else F.length(label) - growth
+    longer_length = target_length + F.greatest(growth, F.lit(0))
+    in_proportion = ((longer_length - 1) / CHARACTERS_PER_EDIT).cast("int")
+    # However short the label, a swap (two edits) or one added or dropped character is a typing error.
+    single_slip = 2 - F.abs(growth)
+    budgets = (
+        rows.withColumn(f"{role}_letters", letter_set(label))
+        .withColumn("growth", F.explode(F.sequence(F.lit(-MAX_LENGTH_DIFFERENCE), F.lit(MAX_LENGTH_DIFFERENCE))))
+        .withColumns(
+            {"edits": F.greatest(in_proportion, single_slip), "key": F.xxhash64(target_length, growth), "rest": label}
+        )
+        .where((F.col("edits") >= F.abs(growth)) & (target_length >= 0))
     )
+    return refine_typo_keys(budgets, role)
 
 
-def with_segment_keys(originals: DataFrame) -> DataFrame:
-    """Edit distance, first side: cut ``rest`` into ``edits`` + 1 segments, of which the edits must spare one.
+def refine_typo_keys(keys: DataFrame, role: str) -> DataFrame:
+    """Make each key more specific by one segment of the ``rest`` of its label, and cut that segment out of the rest.
 
-    Rows carry ``key``, ``rest``, ``edits`` (the most that are allowed) and ``growth`` (how much longer the other text
-    is). The result has the same columns, with the segment folded into ``key`` and cut out of ``rest``. What is left
-    of two matching texts still matches, so the step can be repeated on rows whose key is too common.
-    (Li, Deng, Wang and Feng, "Pass-Join", 2011.)
+    The target's text is cut into ``edits`` + 1 segments, of which the edits must spare one. Some spared segment has no
+    more edits before it than segments before it, and likewise after it, which leaves few places to look for it in the
+    suspect's text (Li, Deng, Wang and Feng, "Pass-Join", 2011). What is left of two matching texts still matches, so
+    the step can be repeated on keys that are too common.
     """
-    return _keyed_by_cut(_segments(originals, "length(rest)"), "_start")
-
-
-def with_window_keys(variants: DataFrame) -> DataFrame:
-    """Edit distance, second side: key ``rest`` by each place to which a spared segment can have moved.
-
-    Some spared segment has no more edits before it than segments before it, and likewise after it.
+    growth, edits, rest = map(F.col, BUDGET_COLUMNS)
+    segment, start, width = F.col("segment"), F.col("start"), F.col("width")
+    target_length = F.length(rest) if role == "target" else F.length(rest) - growth
+    segment_start = (segment * target_length / (edits + 1)).cast("int")
+    segment_end = ((segment + 1) * target_length / (edits + 1)).cast("int")
+    segments = keys.withColumn("segment", F.explode(F.sequence(F.lit(0), edits)))
+    segments = segments.withColumns({"start": segment_start, "width": segment_end - segment_start})
+    if role == "suspect":
+        earliest = start + F.greatest(-segment, growth - (edits - segment))
+        latest = start + F.least(segment, growth + (edits - segment))
+        segments = segments.withColumn("start", F.explode(F.sequence(earliest, latest))).where(start >= 0)
+    return segments.withColumns(
+        {
+            "key": F.xxhash64("key", segment, F.substring(rest, start + 1, width)),
+            "rest": F.concat(F.left(rest, start), F.substr(rest, start + width + 1)),
+        }
+    ).drop("segment", "start", "width")
+
+
+def with_typo_verdict(candidates: DataFrame, char_pairs: DataFrame) -> DataFrame:
+    """Add ``edit_distance`` and ``is_typo`` to the distinct pairs among joined keys that stay within their budget.
+
+    A typing error is a neighbouring key, a swap of adjacent characters, one character more or less, or few edits for
+    the length; equal labels count as well.
     """
-    earliest = "greatest(-_segment, growth - (edits - _segment))"
-    latest = "least(_segment, growth + (edits - _segment))"
-    windows = _segments(variants, "(length(rest) - growth)").selectExpr(
-        "*", f"explode(sequence(_start + {earliest}, _start + {latest})) AS _moved"
-    )
-    return _keyed_by_cut(windows.where("_moved >= 0"), "_moved").drop("_moved")
-
-
-def _segments(rows: DataFrame, length: str) -> DataFrame:
-    return rows.selectExpr("*", "explode(sequence(0, edits)) AS _segment").selectExpr(
-        "*",
-        f"int(_segment * {length} div (edits + 1)) AS _start",
-        f"int((_segment + 1) * {length} div (edits + 1)) - _start AS _width",
+    neighbouring_keys = char_pairs.where(
+        (F.col("kind") == "keyboard") & (F.length("original") == 1) & (F.length("substitute") == 1)
+    ).select(F.concat("original", "substitute"))
+    if fits_broadcast(char_pairs.sparkSession, char_pairs.count()):
+        neighbouring_keys = F.broadcast(neighbouring_keys)
+
+    target, suspect = F.col("target_label"), F.col("suspect_label")
+    growth, edits, distance, slip = F.col("growth"), F.col("edits"), F.col("edit_distance"), F.col("slip")
+    agreement = F.zip_with(F.split(target, ""), F.split(suspect, ""), lambda left, right: left == right)
+    close = (
+        candidates.where(
+            (letters_missing("target_letters", "suspect_letters") <= edits)
+            & (letters_missing("suspect_letters", "target_letters") <= edits)
+        )
+        .drop("key", "rest")
+        # With a third argument the distance gives up, and returns -1, as soon as it exceeds that.
+        .withColumn("edit_distance", F.call_function("levenshtein", target, suspect, edits))
+        .where(distance >= 0)
+        .distinct()
+        .withColumn("slip", F.array_position(agreement, False).cast("int"))
     )
-
-
-def _keyed_by_cut(segments: DataFrame, offset: str) -> DataFrame:
-    return segments.selectExpr(
-        "* EXCEPT (key, rest, _segment, _start, _width)",
-        f"xxhash64(key, _segment, substr(rest, {offset} + 1, _width)) AS key",
-        f"concat(left(rest, {offset}), substr(rest, {offset} + _width + 1)) AS rest",
+    hit_next_key = F.concat(F.substring(target, slip, 1), F.substring(suspect, slip, 1)).isin(neighbouring_keys)
+    return close.withColumn(
+        "is_typo",
+        (distance * CHARACTERS_PER_EDIT < F.greatest(F.length(target), F.length(suspect)))
+        | ((distance == 1) & ((growth != 0) | hit_next_key))
+        | ((distance == 2) & (growth == 0) & (suspect == swapped(target, slip))),
     )

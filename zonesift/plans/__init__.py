@@ -1,5 +1,5 @@
-"""Named queries. Each takes ``(spark, data_dir)``, reads the tables in that folder and returns a DataFrame.
+"""The batch jobs, one module per subject.
 
-A query that runs a job keeps the job's files in a fresh folder under ``spark.checkpoint.dir``. The ``*_sql`` modules
-beside the query modules state the same results in plain DuckDB SQL, which the tests compare against.
+A function of ``(spark, data_dir)`` is a named query: it reads its tables from that folder, where each is stored as
+``NAME.parquet``. The ``*_sql`` module beside each job module states the same results in DuckDB SQL, for the tests.
 """

@@ -1,56 +1,485 @@
-"""The listing pages of measurement archives: their links, their files and their shape."""
+"""The listing pages of measurement archives: their links, the files that they offer, and crawls over them.
 
-from pyspark.sql import DataFrame, SparkSession
+Pages are a table of ``url``, ``status_code`` and ``html``.
+"""
 
-from zonesift.jobs.site_maps import save_site_trees
-from zonesift.operators import crawl, links, listing
-from zonesift.operators.listing import Selection
-from zonesift.operators.relational import spread, union_all, with_group_count
-from zonesift.plans.dataset import Dataset
-from zonesift.runtime import checkpoint, work_folder
+import logging
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
+from dataclasses import dataclass
+from functools import reduce
+from html.parser import HTMLParser
+from http.client import HTTPException
+from itertools import count
+from typing import BinaryIO
+from urllib.error import HTTPError
 
-FETCH_PLANS = {
-    "all": Selection(),
-    "date": Selection(date="2025-1-02"),
-    "sources": Selection(sources=("source=test", "source=qm")),
-    "first_two": Selection(max_days=2),
-}
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from zonesift.functions.expressions import storage_name
+from zonesift.operators.skew import fits_broadcast, skew_join, task_count, with_group_size
+from zonesift.sources import schemas
+from zonesift.sources.files import ensure_checkpoint_dir, work_folder
+from zonesift.sources.schemas import FOLDER_LEVELS
+
+log = logging.getLogger(__name__)
+
+# How the URLs of an archive's front page and of its list of sources end.
+START_PAGE = "/archive"
+ZONE_PAGE = "/archive/dns/zones"
+# The id of a page's listing table, and the class of the cells in it that name an entry.
+LISTING_TABLE_ID = "index_table"
+NAME_CELL_CLASS = "ellipsis"
+# Scheme, authority, path and the rest of a URL, each with its punctuation (after RFC 3986, appendix B).
+URL_PARTS = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(.*)"
+
+
+# The links on a page
+
+
+class _ListingParser(HTMLParser):
+    """Collects the anchors that have an ``href`` in the first listing table of a page.
+
+    ``position`` numbers them all. ``cell_position`` numbers those that are the first anchor of a name cell.
+    ``_depth`` counts the open tables from the listing table inwards, and ``_empty_cell_depth`` is the depth of an open
+    name cell that has had no anchor yet.
+    """
+
+    def __init__(self):
+        super().__init__()
+        self.anchors: list[dict] = []
+        self._depth = 0
+        self._finished = False
+        self._empty_cell_depth = 0
+        self._cells = 0
+        self._open_anchor: dict | None = None
+        self._text = ""
+
+    def handle_starttag(self, tag, attrs):
+        self._on_tag(tag)
+        attributes = {name: value or "" for name, value in reversed(attrs)}
+        if not self._depth:
+            self._depth = int(tag == "table" and not self._finished and attributes.get("id") == LISTING_TABLE_ID)
+        elif tag == "table":
+            self._depth += 1
+        elif tag == "td" and NAME_CELL_CLASS in attributes.get("class", "").split():
+            self._empty_cell_depth = self._depth
+        elif tag == "a":
+            leads_cell, self._empty_cell_depth = bool(self._empty_cell_depth), 0
+            if "href" in attributes:
+                self._cells += leads_cell
+                self._open_anchor = {
+                    "position": len(self.anchors) + 1,
+                    "cell_position": self._cells if leads_cell else None,
+                    "link_text": "",
+                    "href": attributes["href"],
+                }
+                self.anchors.append(self._open_anchor)
+
+    def handle_endtag(self, tag):
+        self._on_tag(tag)
+        if tag == "table" and self._depth:
+            self._depth -= 1
+            self._finished = not self._depth
+
+    def handle_data(self, data):
+        if self._open_anchor:
+            self._text += data
+
+    def handle_comment(self, data):
+        self._on_tag("")
+
+    def _on_tag(self, tag: str) -> None:
+        """Any markup ends a piece of text; cells and anchors also end without their end tags."""
+        if self._open_anchor:
+            self._open_anchor["link_text"] += self._text.strip()
+            self._text = ""
+            if tag in ("a", "td", "th", "tr", "table"):
+                self._open_anchor = None
+        if tag in ("td", "th", "tr") and self._empty_cell_depth >= self._depth:
+            self._empty_cell_depth = 0
+
+
+def _listing_anchors(html: Column) -> Column:
+    """The array of anchors that :class:`_ListingParser` finds in a page."""
+    fields = {"position": pa.int32(), "cell_position": pa.int32(), "link_text": pa.utf8(), "href": pa.utf8()}
+
+    @F.arrow_udf("array<struct<position: int, cell_position: int, link_text: string, href: string>>")
+    def parse(pages: pa.Array) -> pa.Array:
+        anchors = []
+        for page in pages.to_pylist():
+            parser = _ListingParser()
+            # The parser gives up on a malformed declaration; the links before it still stand.
+            with suppress(AssertionError):
+                parser.feed(page or "")
+                parser.close()
+            parser.handle_endtag("a")
+            anchors.append(parser.anchors)
+        return pa.array(anchors, pa.list_(pa.struct(fields)))
+
+    return parse(html)
+
+
+def table_links(pages: DataFrame, *keep: str) -> DataFrame:
+    """Every link in the listing table of each page that loaded, in page order, beside the columns ``keep``.
+
+    A relative link is simply appended to the site root.
+    """
+    href, site_root = F.col("href"), F.regexp_extract("url", "(?s)^.*?://[^/]*", 0)
+    return (
+        pages.where(F.col("status_code") < 400)
+        .select(*keep, "url", F.inline(_listing_anchors(F.col("html"))))
+        .withColumn("link_url", F.when(href.startswith("http"), href).otherwise(F.concat(site_root, href)))
+        .drop("cell_position")
+    )
 
 
 def listing_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every link in the listing table of every page, as the fetch job reads them."""
-    return links.table_links(spread(Dataset(spark, data_dir).index_pages, "url"))
+    pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
+    # Pages compress so well that few input splits would hold all the work of parsing them.
+    return table_links(pages.repartition(task_count(spark), "url"))
+
+
+def resolved_against_root(page_url: Column, href: Column) -> Column:
+    """A link's URL by RFC 3986, with the page's scheme and host as the base. The page's path plays no part."""
+    scheme, authority, path, rest = (F.regexp_extract(href, URL_PARTS, group) for group in (1, 2, 3, 4))
+    page_scheme, page_authority = (F.regexp_extract(page_url, URL_PARTS, group) for group in (1, 2))
+
+    def descend(kept: Column, segment: Column) -> Column:
+        parent = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(0)))
+        return F.when(segment == ".", kept).when(segment == "..", parent).otherwise(F.array_append(kept, segment))
+
+    # A path that ends in a dot segment names a folder, so it gets a closing slash.
+    segments = F.split(F.regexp_replace(F.regexp_replace(path, "^/", ""), r"(^|/)\.\.?\z", "$0/"), "/")
+    kept_segments = F.aggregate(segments, F.array().cast("array<string>"), descend)
+    resolved = F.concat(
+        F.when(scheme == "", page_scheme).otherwise(scheme),
+        F.when((scheme == "") & (authority == ""), page_authority).otherwise(authority),
+        F.when(path == "", "").otherwise(F.concat(F.lit("/"), F.array_join(kept_segments, "/"))),
+        rest,
+    )
+    is_plain_path = href.startswith("/") & ~href.startswith("//") & ~href.contains("/.")
+    is_opaque = (scheme != "") & (authority == "") & ~path.startswith("/")
+    return F.when(is_plain_path, F.concat(page_scheme, page_authority, href)).when(is_opaque, href).otherwise(resolved)
+
+
+def entry_links(pages: DataFrame) -> DataFrame:
+    """The leading link of each name cell on pages with status 200, resolved against the site root."""
+    link_url = resolved_against_root(F.col("url"), F.col("href"))
+    return (
+        pages.where(F.col("status_code") == 200)
+        .select("url", F.inline(_listing_anchors(F.col("html"))))
+        .where(F.col("cell_position").isNotNull())
+        .select("url", F.col("cell_position").alias("position"), link_url.alias("link_url"))
+    )
 
 
 def crawl_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link graph as the crawler reads it: one link per listed entry."""
-    return links.entry_links(spread(Dataset(spark, data_dir).index_pages, "url"))
+    pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
+    return entry_links(pages.repartition(task_count(spark), "url"))
+
+
+# From the zone page through source, year, month and day to the measurement files
+
+
+@dataclass(frozen=True)
+class Selection:
+    """Which listed days to take. The defaults take all.
+
+    ``date`` is a text like ``2025-01-02``; year and month folders need only end in their part of it, while the day
+    must be spelled as listed. ``sources`` are whole folder names like ``source=com``. ``max_days`` keeps the first
+    day links of each month page, in page order; zero is no limit. ``start`` is how the URL of a zone page ends.
+    """
+
+    date: str | None = None
+    sources: Sequence[str] = ()
+    max_days: int | None = None
+    start: str = ZONE_PAGE
+
+    def __post_init__(self):
+        if isinstance(self.sources, str):
+            raise TypeError("sources must be a list of folder names, not one text")
+        if self.date and self.date.count("-") != 2:
+            raise ValueError(f"A date looks like 2025-01-02, not {self.date!r}")
+        if self.max_days and self.max_days < 0:
+            raise ValueError(f"max_days must not be negative, but is {self.max_days}")
+
+    def follows(self, level: str) -> Column:
+        """Whether to follow a link at one of the folder levels, whose text is in the column of that name."""
+        text = F.col(level)
+        is_folder = text.startswith(f"{level}=")
+        if level == "source":
+            return is_folder & text.isin(*self.sources) if self.sources else is_folder
+        if not self.date:
+            return is_folder
+        part = self.date.split("-")[FOLDER_LEVELS.index(level) - 1]
+        return text == f"day={part}" if level == "day" else is_folder & text.endswith(part)
+
+
+def _links_behind(links: DataFrame, pages: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """The links on the pages that each ``link_url`` leads to, beside ``folders``. Only those pages are parsed."""
+    visits = links.select(*folders, F.col("link_url").alias("url")).repartition("url").distinct()
+    return table_links(visits.join(pages.hint("merge"), "url"), *folders)
+
+
+def day_links(pages: DataFrame, selection: Selection = Selection()) -> DataFrame:
+    """The links on the month pages under the selected sources and date, with the texts of all four folder levels."""
+    links = table_links(pages.where(F.col("url").endswith(selection.start)))
+    for depth, level in enumerate(FOLDER_LEVELS):
+        if depth:
+            links = _links_behind(links, pages, FOLDER_LEVELS[:depth])
+        links = links.withColumnRenamed("link_text", level).where(selection.follows(level))
+    return links
+
+
+def first_days(days: DataFrame, max_days: int | None) -> DataFrame:
+    """The first ``max_days`` of each month page's :func:`day_links` in page order, or all if there is no limit."""
+    if not max_days:
+        return days
+    place = F.row_number().over(Window.partitionBy("source", "year", "month", "url").orderBy("position"))
+    return days.withColumn("place", place).where(F.col("place") <= max_days).drop("place")
+
+
+def catalogue(pages: DataFrame, selection: Selection = Selection()) -> DataFrame:
+    """The distinct measurement files of the selected days: their four folders and ``file_url``."""
+    days = first_days(day_links(pages, selection), selection.max_days)
+    return (
+        _links_behind(days, pages, FOLDER_LEVELS)
+        .where(F.col("href").endswith(".parquet"))
+        .select(*FOLDER_LEVELS, F.col("link_url").alias("file_url"))
+        .distinct()
+    )
 
 
 def listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every measurement file that the listings offer, with its folders."""
-    return listing.catalogue(Dataset(spark, data_dir).index_pages)
+    """Every measurement file that the listings offer, with its folders and its name."""
+    pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
+    file_name = F.substring_index("file_url", "/", -1)
+    return catalogue(pages).withColumns({"file_name": file_name, "base_name": F.replace(file_name, F.lit(".parquet"))})
 
 
 def select_listing_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days that each of :data:`FETCH_PLANS` would fetch, and how many they are."""
-    days = checkpoint(listing.day_links(Dataset(spark, data_dir).index_pages))
-    chosen = union_all(plan.apply(days).selectExpr(f"'{name}' AS selection", "*") for name, plan in FETCH_PLANS.items())
-    return with_group_count(checkpoint(chosen), "selection", "selected_days", spread_by="day_url")
+    """The days that a fetch would take under each of four typical selections, and how many they are."""
+    ensure_checkpoint_dir(spark)
+    pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
+    selections = {
+        "all": Selection(),
+        "date": Selection(date="2025-1-02"),
+        "sources": Selection(sources=("source=test", "source=qm")),
+        "first_two": Selection(max_days=2),
+    }
+
+    all_days = day_links(pages).checkpoint()
+    plans = []
+    for name, selection in selections.items():
+        days = all_days
+        for level in FOLDER_LEVELS:
+            days = days.where(selection.follows(level))
+        days = first_days(days, selection.max_days)
+        plans.append(days.select(F.lit(name).alias("selection"), *FOLDER_LEVELS, F.col("link_url").alias("day_url")))
+    selected = reduce(DataFrame.unionByName, plans).distinct().checkpoint()
+    return with_group_size(selected, "selection", "selected_days", salt_by="day_url")
+
+
+# Breadth-first crawls. Every start has its own crawl, and all advance together.
+
+
+def page_edges(pages: DataFrame) -> DataFrame:
+    """Each page's distinct links as ``(url, child_url)``, with the ``position`` at which each first appears."""
+    links = entry_links(pages.repartition(task_count(pages.sparkSession), "url"))
+    return links.groupBy("url", F.col("link_url").alias("child_url")).agg(F.min("position").alias("position"))
+
+
+def explore(starts: DataFrame, edges_from: Callable[[DataFrame], DataFrame], max_depth: int | None) -> DataFrame:
+    """``(start_url, url, depth)`` of all that lies within ``max_depth`` of each ``start_url``, which has depth 1.
+
+    ``edges_from`` is given each level in turn and returns at least the :func:`page_edges` of its URLs. Levels are
+    appended to a table, so the plan stays the same size however long a path is.
+    """
+    if max_depth is not None and max_depth < 1:
+        raise ValueError(f"max_depth must be at least 1, not {max_depth}")
+    spark = starts.sparkSession
+    table, known_count = work_folder(spark, "visited"), 0
+    frontier = starts.select("start_url", F.col("start_url").alias("url"))
+    for depth in count(1):
+        frontier.withColumn("depth", F.lit(depth)).write.parquet(table, mode="append")
+        visited = spark.read.schema("start_url string, url string, depth int").parquet(table)
+        new_count = visited.count() - known_count
+        known_count += new_count
+        log.info("%d new URLs at depth %d", new_count, depth)
+        if not new_count or depth == max_depth:
+            return visited
+
+        parents = visited.where(F.col("depth") == depth)
+        if fits_broadcast(spark, new_count):
+            parents = F.broadcast(parents)
+        frontier = (
+            edges_from(parents)
+            .join(parents, "url")
+            .select("start_url", F.col("child_url").alias("url"))
+            .distinct()
+            .join(visited.hint("merge"), ["start_url", "url"], "left_anti")
+        )
+
+
+def reachable(pages: DataFrame, start: str = START_PAGE) -> DataFrame:
+    """Every URL that links lead to from each page whose URL ends in ``start``, with its shortest ``depth``."""
+    ensure_checkpoint_dir(pages.sparkSession)
+    starts = pages.where(F.col("url").endswith(start)).select(F.col("url").alias("start_url"))
+    edges = page_edges(pages).drop("position").checkpoint()
+    stored = pages.select("url", F.lit(True).alias("is_stored"), "status_code")
+    child_counts = edges.groupBy("url").agg(F.count("*").alias("child_count"))
+    return (
+        explore(starts, lambda _: edges, max_depth=None)
+        .join(stored.hint("merge"), "url", "left")
+        .join(child_counts.hint("merge"), "url", "left")
+        .fillna({"is_stored": False, "child_count": 0})
+        .select("start_url", "url", "depth", "is_stored", "status_code", "child_count")
+    )
+
 
+def crawl_reachable(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each archive crawled to its end: every URL with its depth, its page's status and its number of children."""
+    pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
+    return reachable(pages)
+
+
+def _nested_json_lines(tree: DataFrame, starts: DataFrame) -> DataFrame:
+    """Each start's tree as the ``line`` texts of one nested JSON document, to be ordered by ``path``.
+
+    A URL's children appear once, under the first of its nearest parents; elsewhere it is an empty object. Building
+    lines instead of nested values means that no tree ever has to fit into a row.
+    """
+    among_siblings = Window.partitionBy("start_url", "parent_url").orderBy("position")
+    entries = tree.withColumn("place", F.row_number().over(among_siblings))
+    expansions = (
+        entries.where(F.col("child_depth") == F.col("parent_depth") + 1)
+        .groupBy("start_url", "child_url", "child_depth")
+        .agg(F.min("parent_url").alias("parent_url"), F.min_by("place", "parent_url").alias("place"))
+        .checkpoint()
+    )
+
+    # The path of a URL is its own place among its siblings after those of all its ancestors.
+    path, child_path = F.col("path"), F.array_append("path", F.col("place")).alias("path")
+    levels = [starts.select("start_url", F.col("start_url").alias("parent_url"), F.array(F.lit(1)).alias("path"))]
+    deepest_parent = tree.agg(F.zeroifnull(F.max("parent_depth"))).first()[0]
+    for depth in range(2, deepest_parent + 1):
+        level = expansions.where(F.col("child_depth") == depth).join(levels[-1], ["start_url", "parent_url"])
+        levels.append(level.select("start_url", F.col("child_url").alias("parent_url"), child_path).checkpoint())
+    members = (
+        entries.join(reduce(DataFrame.unionByName, levels), ["start_url", "parent_url"])
+        .select("start_url", F.col("child_url").alias("url"), child_path)
+        .unionByName(levels[0].withColumnRenamed("parent_url", "url"))
+    )
+
+    is_root, indent = F.size(path) == 1, F.repeat(F.lit("  "), F.size(path) - 1)
+    separator = F.when(is_root, "{").when(F.element_at(path, -1) > 1, ",").otherwise("")
+    quoted_url = F.regexp_extract(F.to_json(F.array("url")), r"(?s)^\[(.*)\]", 1)
+    opening = F.concat(indent, separator, quoted_url, F.lit(": {"))
+    closing = F.concat(indent, F.when(is_root, "}}").otherwise("}"))
+    after_all_children = F.array_append(path, 2**31 - 1)
+    lines = F.array(
+        F.struct(path, opening.alias("line")), F.struct(after_all_children.alias("path"), closing.alias("line"))
+    )
+    return members.select("start_url", F.inline(lines))
+
+
+def save_site_trees(pages: DataFrame, folder: str, start: str = START_PAGE, max_depth: int | None = None) -> DataFrame:
+    """Crawl from each page whose URL is or ends in ``start``, and return the links of all pages within ``max_depth``.
+
+    Only the visited pages are parsed, and one that failed or is not stored has no links. Each start's tree is written
+    as one nested JSON document, the only file in ``folder/start=NAME``.
+    """
+    spark = pages.sparkSession
+    ensure_checkpoint_dir(spark)
 
-def listing_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The listings against the stored measurements: what is still to fetch, and what is no longer listed."""
-    data = Dataset(spark, data_dir)
-    return listing.audit_store(listing.catalogue(data.index_pages), data.dns_records)
+    def edges_from(parents: DataFrame) -> DataFrame:
+        return page_edges(pages.join(parents, "url", "left_semi"))
+
+    starts = pages.where(F.col("url").endswith(start)).select(F.col("url").alias("start_url"))
+    visited = explore(starts, edges_from, max_depth)
+    visited_count = visited.count()
+    parents = F.broadcast(visited) if fits_broadcast(spark, visited_count) else visited
+    links = edges_from(parents).join(parents, "url").checkpoint()
+
+    children = visited.toDF("start_url", "child_url", "child_depth")
+    totals = visited.groupBy("start_url").agg(F.count("*").alias("visited_count"))
+    links = skew_join(links, children, ["start_url", "child_url"], "left", salt_by="url", table_rows=visited_count)
+    links = skew_join(links, totals, ["start_url"], salt_by="url", table_rows=visited_count)
+    tree = links.select(
+        "start_url",
+        F.col("url").alias("parent_url"),
+        "child_url",
+        F.col("depth").alias("parent_depth"),
+        F.coalesce("child_depth", F.col("depth") + 1).alias("child_depth"),
+        "visited_count",
+        "position",
+    ).checkpoint()
+
+    documents = (
+        _nested_json_lines(tree, starts)
+        .withColumn("start", storage_name("start_url"))
+        .repartition("start")
+        .sortWithinPartitions("start", "path")
+        .select("start", "line")
+    )
+    documents.write.option("maxRecordsPerFile", 0).partitionBy("start").text(folder)
+    return tree.drop("position")
 
 
 def crawl_site_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each archive crawled two pages deep; writes the trees as nested JSON."""
-    return save_site_trees(Dataset(spark, data_dir).index_pages, work_folder(spark, "site-trees"), max_depth=2)
+    pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
+    return save_site_trees(pages, work_folder(spark, "site-trees"), max_depth=2)
 
 
-def crawl_reachable(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archive crawled to its end: every URL with its depth and whether its page is stored."""
-    pages = Dataset(spark, data_dir).index_pages
-    return crawl.reachable(pages, crawl.start_pages(pages))
+def snapshot_listing(
+    spark: SparkSession,
+    start_url: str,
+    path: str,
+    open_url: Callable[[str], BinaryIO],
+    max_depth: int | None = None,
+    connections: int = 10,
+    delay: float = 0,
+) -> None:
+    """Fetch the listing pages under ``start_url`` level by level, and write them as a table of pages.
+
+    Links to files, that is to names with a dot, are not followed. A page that fails is stored with its status, or
+    with nulls if there was no answer. Each of the ``connections`` waits ``delay`` seconds between pages.
+    """
+    ensure_checkpoint_dir(spark)
+    page_schema = pa.schema({"url": pa.utf8(), "status_code": pa.int32(), "html": pa.utf8()})
+    levels = []
+
+    def fetch(url: str) -> dict:
+        time.sleep(delay)
+        try:
+            with open_url(url) as response:
+                return {"url": url, "status_code": response.status, "html": response.read().decode(errors="replace")}
+        except HTTPError as refusal:
+            return {"url": url, "status_code": refusal.code}
+        except (OSError, HTTPException, ValueError):
+            return {"url": url}
+
+    def fetch_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_pylist(list(map(fetch, batch["url"].to_pylist())), page_schema)
+
+    def edges_from(parents: DataFrame) -> DataFrame:
+        level = (
+            parents.repartition(connections, "url")
+            .mapInArrow(fetch_pages, "url string, status_code int, html string")
+            .select("url", F.current_timestamp().alias("fetched_at"), "status_code", "html")
+            .checkpoint()
+        )
+        levels.append(level)
+        is_below_start = F.col("child_url").startswith(start_url.rstrip("/") + "/")
+        return page_edges(level).where(is_below_start & ~F.substring_index("child_url", "/", -1).contains("."))
+
+    explore(spark.range(1).select(F.lit(start_url).alias("start_url")), edges_from, max_depth and max_depth + 1)
+    reduce(DataFrame.unionByName, levels).write.parquet(path)

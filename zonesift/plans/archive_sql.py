@@ -71,15 +71,6 @@ FROM (SELECT DISTINCT * EXCLUDE (place), unnest([
 WHERE selection IS NOT NULL
 """
 
-STORE_AUDIT = f"""
-SELECT file_url, CASE WHEN listed IS NULL THEN 'unlisted' WHEN kept IS NULL THEN 'pending' ELSE 'stored' END AS state,
-       coalesce(kept, 0) AS stored_rows, coalesce(delivered - kept, 0) AS extra_copies,
-       count(*) OVER (PARTITION BY string_split(file_url, '/')[-1]) > 1 AS name_shared
-FROM (SELECT DISTINCT file_url, true AS listed FROM ({FILE_LINKS}))
-FULL JOIN (SELECT file_url, count(DISTINCT row_no) AS kept, count(*) AS delivered FROM dns_records GROUP BY 1)
-USING (file_url)
-"""
-
 _CRAWL = f"""
 WITH RECURSIVE edges AS (SELECT DISTINCT url, link_url FROM ({ENTRY_LINKS})),
 depths (start_url, url, depth) USING KEY (start_url, url) AS (

@@ -1,155 +1,600 @@
-"""Finding look-alikes of the watch-list among the measured names."""
-
-from pyspark.sql import DataFrame, SparkSession
-
-from zonesift.jobs.scan import report_high_risk, scan_measurements
-from zonesift.operators import lookalikes, triage
-from zonesift.operators.domain_reports import SECURITY_FLAGS
-from zonesift.operators.found_names import NAME_COLUMNS, by_domain, with_label_parts
-from zonesift.operators.homographs import homographs
-from zonesift.operators.lookalikes import Pairing, Roles
-from zonesift.operators.relational import aggregate
-from zonesift.operators.scoring import with_name_flags
-from zonesift.operators.web_audit import certified_lookalikes
-from zonesift.plans.dataset import ANALYSIS_TIME, Dataset
-from zonesift.runtime import work_folder
+"""The seven rules that find look-alikes of a watch-list among measured names, and the scores that they add up to.
+
+Five rules compare a suspect with a target. None of them looks at every pair: each derives keys from both sides such
+that a matching pair must share one, joins on the key, and tests the pairs that come out. Two more judge a name alone.
+"""
+
+from collections.abc import Mapping
+from enum import Enum
+from functools import reduce
+from typing import NamedTuple
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from zonesift.functions.expressions import beside_keyword, canonical, has_token, letter_set, letters_missing
+from zonesift.operators.names import name_occurrences, with_suffix_parts
+from zonesift.operators.skew import fits_broadcast, skew_join, task_count
+from zonesift.operators.text_keys import (
+    BUDGET_COLUMNS,
+    MAX_LENGTH_DIFFERENCE,
+    with_substring_keys,
+    with_typo_keys,
+    with_typo_verdict,
+)
+from zonesift.sources import schemas
+from zonesift.sources.files import ensure_checkpoint_dir
+
+# Points of each rule, in the order in which results list them, and the limits at which a score or length counts.
+PAIR_POINTS = {
+    "char_substitution": 4,
+    "typosquatting": 3,
+    "combo_squatting": 3,
+    "subdomain_impersonation": 4,
+    "brand_impersonation": 3,
+}
+NAME_POINTS = {"suspicious_length": 1, "suspicious_tld": 2}
+SUSPICIOUS_SCORE = 3
+HIGH_RISK_SCORE = 8
+LONGEST_ORDINARY_NAME = 30
+
+# Limits of the rules: how much longer a label with a look-alike character may be, the share of equal positions
+# above which a pair of characters also counts backwards, and the match ratio from which a piece imitates a brand.
+SUBSTITUTION_LENGTH_DIFFERENCE = 10
+MOSTLY_EQUAL_SHARE = 0.6
+BRAND_RATIO = 0.7
+
+PAIR_SCHEMA = "target string, suspect string, patterns array<string>, similarity_score int"
+PUNYCODE_PREFIX = "xn--"
+CODE_POINT_BITS = 21
+# No rule gives a name more keys than it has bytes plus this many, which only typing errors come close to.
+EXTRA_KEYS_PER_NAME = 15
+
+
+class RuleTables(NamedTuple):
+    """The hand-kept tables that the rules consult.
+
+    ``config_lists`` holds the watch-list (``domains``), the lure words (``keywords``) and risky suffixes (``tlds``).
+    """
+
+    config_lists: DataFrame
+    char_pairs: DataFrame
+    suffix_rules: DataFrame
+
+
+class Roles(Enum):
+    """Which side of a comparison is under suspicion."""
+
+    FOUND_AS_SUSPECT = "found_as_suspect"
+    WATCH_AS_SUSPECT = "watch_as_suspect"
+
+    @property
+    def found(self) -> str:
+        """The column of a pair that holds the found name."""
+        return "suspect" if self is Roles.FOUND_AS_SUSPECT else "target"
+
+    @property
+    def watched(self) -> str:
+        """The column of a pair that holds the watch-list entry."""
+        return "target" if self is Roles.FOUND_AS_SUSPECT else "suspect"
+
+
+# Names and their parts
 
 
 def found_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name that occurs as a query, alias target, mail host or name server."""
-    return Dataset(spark, data_dir).found_names
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    return name_occurrences(records).distinct()
+
+
+def found_names_by_set(record_sets: Mapping[str, DataFrame]) -> DataFrame:
+    """The distinct names of several sets of records whose schemas may differ, with the ``file_sets`` of each."""
+    per_set = [name_occurrences(records, F.lit(name).alias("file_set")) for name, records in record_sets.items()]
+    sightings = reduce(DataFrame.unionByName, per_set).distinct()
+    return sightings.groupBy("domain").agg(F.sort_array(F.collect_list("file_set")).alias("file_sets"))
+
+
+def label_parts(name: Column) -> tuple[Column, Column, Column]:
+    """Subdomain, main label and base by the last two labels: ``www``, ``shop``, ``shop.test`` in ``www.shop.test``."""
+    base = F.substring_index(name, ".", -2)
+    return F.left(name, F.length(name) - F.length(base) - 1), F.substring_index(base, ".", 1), base
 
 
 def domain_label_parts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each found name split by its last two labels, which is how four of the five rules see it."""
-    return with_label_parts(Dataset(spark, data_dir).found_names)
+    """Each found name in lower case and split by its last two labels, which is how four of the rules see it."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    subdomain, main_label, base = label_parts(F.lower("domain"))
+    names = name_occurrences(records).distinct()
+    return names.withColumns({"subdomain": subdomain, "main_label": main_label, "base": base})
 
 
 def domain_suffix_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each found name split by the public-suffix rules."""
-    data = Dataset(spark, data_dir)
-    return data.suffixes.split(data.found_names, "domain")
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    return with_suffix_parts(name_occurrences(records).distinct(), "domain", suffix_rules)
+
+
+def with_name_flags(names: DataFrame, config_lists: DataFrame, suffix_rules: DataFrame) -> DataFrame:
+    """Add the two rules that look at ``domain`` alone, and their points as ``name_score``."""
+    risky_suffixes = config_lists.where(F.col("list_name") == "tlds").select("entry").dropna()
+    if fits_broadcast(names.sparkSession, risky_suffixes.count()):
+        risky_suffixes = F.broadcast(risky_suffixes)
+    flagged = with_suffix_parts(names, "domain", suffix_rules).select(
+        *names.columns,
+        (F.length("domain") > LONGEST_ORDINARY_NAME).alias("suspicious_length"),
+        F.concat(F.lit("."), "suffix").isin(risky_suffixes).alias("suspicious_tld"),
+    )
+    score = sum(F.when(F.col(rule), points).otherwise(0) for rule, points in NAME_POINTS.items())
+    return flagged.withColumn("name_score", score)
 
 
 def name_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each found name is unusually long or has a risky suffix, and the points for that."""
-    data = Dataset(spark, data_dir)
-    return with_name_flags(data.found_names, data.config, data.suffixes)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    return with_name_flags(name_occurrences(records).distinct(), config_lists, suffix_rules)
+
+
+class Comparison:
+    """The watch-list and a table of distinct names (``domain``), cast as ``targets`` and ``suspects``.
+
+    Each side has its name under its role, and the lower-case ``ROLE_name``, ``ROLE_subdomain``, ``ROLE_label`` and
+    ``ROLE_base``. Empty names match nothing and are left out.
+    """
+
+    def __init__(self, names: DataFrame, config_lists: DataFrame, roles: Roles = Roles.FOUND_AS_SUSPECT):
+        spark, self.roles = names.sparkSession, roles
+        entry_bytes = F.octet_length(F.lower("entry"))
+        entry_count, self._watched_keys, self.longest_entry = config_lists.agg(
+            F.count("*"), F.zeroifnull(F.sum(entry_bytes + EXTRA_KEYS_PER_NAME)), F.zeroifnull(F.max(entry_bytes))
+        ).first()
+        self.keywords = config_lists.where(F.col("list_name") == "keywords").select("entry").dropna()
+        if fits_broadcast(spark, entry_count):
+            self.keywords = F.broadcast(self.keywords)
+
+        watched = config_lists.where(F.col("list_name") == "domains").select(F.col("entry").alias(roles.watched))
+        # Spark moves no filter past a generator. This one makes all rules read the same shuffle of the names, where
+        # each would otherwise scan the measurements again with its own filters.
+        found = names.select(F.explode(F.array("domain")).alias(roles.found))
+        sides = {roles.watched: watched, roles.found: found.repartition(task_count(spark), roles.found)}
+        for role, rows in sides.items():
+            subdomain, label, base = label_parts(F.lower(role))
+            parts = {"name": F.lower(role), "subdomain": subdomain, "label": label, "base": base}
+            sides[role] = rows.select(
+                role, F.inline(F.array(F.struct(*(value.alias(f"{role}_{part}") for part, value in parts.items()))))
+            ).where(F.col(f"{role}_name") != "")
+        self.targets, self.suspects = sides["target"], sides["suspect"]
+
+    def candidates(self, target: DataFrame, suspect: DataFrame, fan_out: int = 1) -> DataFrame:
+        """The rows of both sides that share a ``key``. Each key of a watched name may have become ``fan_out`` others.
+
+        If that bounds the watch-list's keys to few enough, they are broadcast and the found names stay where they are.
+        """
+        watched, found = (target, suspect) if self.roles is Roles.FOUND_AS_SUSPECT else (suspect, target)
+        return skew_join(found, watched, ["key"], salt_by=self.roles.found, table_rows=self._watched_keys * fan_out)
+
+
+# Look-alike characters
+
+
+def placed_characters(text: Column) -> Column:
+    """One number per character: its code point in the low :data:`CODE_POINT_BITS` and its position above them."""
+    characters = F.array_remove(F.split(text, ""), "")
+    return F.transform(
+        characters, lambda character, index: F.shiftleft(index.cast("long") + 1, CODE_POINT_BITS) + F.ascii(character)
+    )
+
+
+def _most_in_common() -> Column:
+    """An upper bound on how many characters two texts share, from their lengths and letter sets."""
+    return F.least(
+        F.col("target_length") - letters_missing("target_letters", "suspect_letters"),
+        F.col("suspect_length") - letters_missing("suspect_letters", "target_letters"),
+    )
 
 
-def _pairing(data: Dataset) -> Pairing:
-    return Pairing(data.found_names, data.config)
+def char_substitutions(comparison: Comparison, char_pairs: DataFrame) -> DataFrame:
+    """Pairs where the suspect's main label has, at some position, a character that looks like the target's.
+
+    ``rn`` passes for ``m``, and a listed pair also counts backwards when the labels are mostly equal. The key is a
+    character together with its position, so a pair comes out once per such position.
+    """
+    spark, watched, found = char_pairs.sparkSession, comparison.roles.watched, comparison.roles.found
+    original, substitute = F.ascii("original"), F.ascii("substitute")
+    confusable = char_pairs.where(
+        (F.col("kind") == "confusable")
+        & (F.length("original") == 1)
+        & (F.length("substitute") == 1)
+        & (original != substitute)
+    )
+    readings = (
+        confusable.select(original, substitute, F.lit("forward"))
+        .union(confusable.select(substitute, original, F.lit("backward")))
+        .union(spark.range(0, 1, numPartitions=1).select(F.lit(ord("m")), F.lit(ord("r")), F.lit("rn")))
+        .toDF("target_char", "suspect_char", "reading")
+    )
+    per_character = readings.groupBy(f"{watched}_char").count()
+    reading_count, fan_out = per_character.agg(F.sum("count"), F.max("count")).first()
+    if fits_broadcast(spark, reading_count):
+        readings = F.broadcast(readings)
+
+    keyed = {}
+    for role, names in (("target", comparison.targets), ("suspect", comparison.suspects)):
+        label = F.col(f"{role}_label")
+        facts = {"length": F.length(label), "letters": letter_set(label), "places": placed_characters(label)}
+        described = names.withColumns({f"{role}_{fact}": value for fact, value in facts.items()})
+        keyed[role] = described.withColumn("key", F.explode_outer(f"{role}_places"))
+    # Whichever role the watch-list plays, it is the side whose characters are exchanged for their counterparts.
+    key, watched_char = F.col("key"), F.col(f"{watched}_char")
+    exchanged = keyed[watched].join(readings, key % 2**CODE_POINT_BITS == watched_char)
+    keyed[watched] = exchanged.withColumn("key", key - watched_char + F.col(f"{found}_char"))
+
+    longer_length = F.greatest("target_length", "suspect_length")
+    equal_positions = F.size(F.array_intersect("target_places", "suspect_places"))
+    may_be_mostly_equal = _most_in_common() / longer_length > MOSTLY_EQUAL_SHARE
+    position = F.shiftright(key, CODE_POINT_BITS).cast("int")
+    looks_alike = (
+        F.when(F.col("reading") == "forward", True)
+        .when(F.col("reading") == "rn", F.substring("suspect_label", position, 2) == "rn")
+        .otherwise(may_be_mostly_equal & (equal_positions / longer_length > MOSTLY_EQUAL_SHARE))
+    )
+    similar_length = F.abs(F.col("target_length") - F.col("suspect_length")) <= SUBSTITUTION_LENGTH_DIFFERENCE
+    candidates = comparison.candidates(keyed["target"], keyed["suspect"], fan_out)
+    return candidates.where(similar_length & looks_alike).select("target", "suspect")
 
 
 def char_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that put a look-alike character in the place of one of a watched name."""
-    data = Dataset(spark, data_dir)
-    return lookalikes.char_substitutions(_pairing(data), data.characters).distinct()
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
+    comparison = Comparison(name_occurrences(records).distinct(), config_lists)
+    return char_substitutions(comparison, char_pairs).distinct()
+
+
+# Typing errors
+
+
+def typosquats(comparison: Comparison, char_pairs: DataFrame) -> DataFrame:
+    """Pairs of different names whose main labels are a typing error apart, or that differ in the last label only."""
+    # The keys of a label grow with its length, and one much longer than every watched name cannot match.
+    longest = comparison.longest_entry + MAX_LENGTH_DIFFERENCE
+    targets = with_typo_keys(comparison.targets.where(F.length("target_label") <= longest), "target")
+    suspects = with_typo_keys(comparison.suspects.where(F.length("suspect_label") <= longest), "suspect")
+    places_per_segment = 1 if comparison.roles is Roles.FOUND_AS_SUSPECT else longest
+    candidates = comparison.candidates(targets, suspects.drop(*BUDGET_COLUMNS), places_per_segment)
+
+    target_stem, suspect_stem = (F.regexp_extract(name, r"(?s)^.*\.", 0) for name in ("target_name", "suspect_name"))
+    only_ending_differs = (F.col("edit_distance") == 0) & (target_stem == suspect_stem)
+    return (
+        with_typo_verdict(candidates, char_pairs)
+        .where((F.col("target_name") != F.col("suspect_name")) & (F.col("is_typo") | only_ending_differs))
+        .select("target", "suspect", "edit_distance")
+    )
 
 
 def typosquatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that are a typing error or a change of suffix away from a watched name."""
-    data = Dataset(spark, data_dir)
-    return lookalikes.typosquats(_pairing(data), data.characters)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
+    return typosquats(Comparison(name_occurrences(records).distinct(), config_lists), char_pairs)
+
 
+# A watched label inside a longer name
 
-def _embedded_by(data: Dataset, rule: str) -> DataFrame:
-    pairs = lookalikes.embedded_labels(_pairing(data), data.config)
-    return pairs.where(rule).selectExpr("target", "suspect").distinct()
+
+def embedded_labels(comparison: Comparison) -> DataFrame:
+    """Pairs of different names where the suspect contains the target's main label, with a flag for two rules.
+
+    ``combo_squatting``: the label stands beside a lure word, in a subdomain, or under another last label.
+    ``subdomain_impersonation``: it stands in a subdomain, as a token of its own, or behind a luring subdomain.
+
+    The key is the first three bytes of the label, or at most one of a shorter label. A pair may come out repeatedly.
+    """
+    brand, label, subdomain = F.col("target_label"), F.col("suspect_label"), F.col("suspect_subdomain")
+    anchor = F.substring(brand.cast("binary"), 1, F.when(F.octet_length(brand) >= 3, 3).otherwise(1))
+    candidates = comparison.candidates(
+        comparison.targets.withColumn("key", F.xxhash64(anchor)),
+        with_substring_keys(comparison.suspects, F.concat_ws(".", subdomain, label), widths=(0, 1, 3)),
+    )
+    subdomain_words = F.array_distinct(F.concat(*(F.split(subdomain, f"[{mark}]") for mark in "._-")))
+    containing = candidates.where(
+        F.col("suspect_name").contains(brand) & (F.col("target_name") != F.col("suspect_name"))
+    ).withColumn("word", F.explode(subdomain_words))
+
+    keywords, brand_length = comparison.keywords, F.length(brand)
+    before_length = F.length(label) - brand_length - 1
+    keyword_follows = (
+        label.startswith(brand)
+        & F.substring(label, brand_length + 1, 1).isin("-", "_")
+        & F.substr(label, brand_length + 2).isin(keywords)
+    )
+    keyword_precedes = (
+        label.endswith(brand)
+        & (before_length >= 0)
+        & F.substring(label, before_length + 1, 1).isin("-", "_")
+        & F.left(label, before_length).isin(keywords)
+    )
+    in_subdomain = (subdomain != "") & subdomain.contains(brand)
+    behind_lure = (subdomain != "") & label.contains(brand) & F.col("word").isin(keywords)
+    other_ending = (label == brand) & (F.col("suspect_base") != F.col("target_base"))
+    is_combo = in_subdomain | beside_keyword(label, brand, keywords) | other_ending
+    impersonates = in_subdomain | keyword_follows | keyword_precedes | has_token(label, brand) | behind_lure
+    return containing.select(
+        "target", "suspect", is_combo.alias("combo_squatting"), impersonates.alias("subdomain_impersonation")
+    )
 
 
 def combo_squatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that add a lure word to a watched label, hide it in a subdomain or reuse it under another suffix."""
-    return _embedded_by(Dataset(spark, data_dir), "combo_squatting")
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    pairs = embedded_labels(Comparison(name_occurrences(records).distinct(), config_lists))
+    return pairs.where(F.col("combo_squatting")).select("target", "suspect").distinct()
 
 
 def subdomain_impersonation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that show a watched label in a subdomain, as a separate token or behind a luring subdomain."""
-    return _embedded_by(Dataset(spark, data_dir), "subdomain_impersonation")
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    pairs = embedded_labels(Comparison(name_occurrences(records).distinct(), config_lists))
+    return pairs.where(F.col("subdomain_impersonation")).select("target", "suspect").distinct()
+
+
+# Pieces that resemble a brand
+
+
+def match_ratio(left: Column, right: Column) -> Column:
+    """Ratcliff-Obershelp similarity of two non-empty texts, as ``difflib`` gives it. It is not symmetric.
+
+    The longest shared run is matched, then the same is done on either side of it. The recursion is unrolled into a
+    list of the pairs of stretches still ``open``. Each step uses up a character of both texts, which bounds the steps.
+    """
+
+    def longest_shared_run(a: Column, b: Column) -> Column:
+        # One pass suffices: a shared run that ends at a position is at most one longer than the best one before it.
+        def extend(run: Column, stop: Column) -> Column:
+            longer = F.substring(a, stop - F.length(run), F.length(run) + 1)
+            return F.when(b.contains(longer), longer).otherwise(run)
+
+        return F.aggregate(F.sequence(F.lit(1), F.length(a)), F.lit(""), extend)
+
+    def match_next_stretch(state: Column, _: Column) -> Column:
+        still_open = state["open"]
+        a, b = F.get(still_open, 0)["a"], F.get(still_open, 0)["b"]
+
+        def split_at(run: Column) -> Column:
+            in_a, in_b, width = F.instr(a, run), F.instr(b, run), F.length(run)
+            before = F.struct(F.left(a, in_a - 1).alias("a"), F.left(b, in_b - 1).alias("b"))
+            after = F.struct(F.substr(a, in_a + width).alias("a"), F.substr(b, in_b + width).alias("b"))
+            sides = F.filter(F.array(before, after), lambda side: (width > 0) & (side["a"] != "") & (side["b"] != ""))
+            remaining = F.concat(F.slice(still_open, 2, F.size(still_open)), sides)
+            return F.struct((state["matched"] + width).alias("matched"), remaining.alias("open"))
+
+        # Passing the run through a list of one has it computed once, and not at each of its uses.
+        advanced = F.get(F.transform(F.array(longest_shared_run(a, b)), split_at), 0)
+        return F.when(F.size(still_open) == 0, state).otherwise(advanced)
+
+    steps = F.sequence(F.lit(1), F.least(F.length(left), F.length(right)))
+    start = F.struct(F.lit(0).alias("matched"), F.array(F.struct(left.alias("a"), right.alias("b"))).alias("open"))
+    matched = F.aggregate(steps, start, match_next_stretch)["matched"]
+    return F.when(left == right, 1.0).otherwise(2 * matched / (F.length(left) + F.length(right)))
+
+
+def brand_imitations(comparison: Comparison, suffix_rules: DataFrame) -> DataFrame:
+    """Pairs where a piece of the suspect resembles the target's first label, with the ``best_ratio`` of any piece.
+
+    The pieces are the whole subdomain and the hyphen-separated parts of the registered label. Names under the brand's
+    own label are exempt, whatever their suffix.
+
+    The key is a pair of adjacent bytes, counting the start and end of a text as bytes. Texts with a ratio above 2/3
+    share one, since they have too few unmatched characters to separate all the matched ones.
+    """
+    brands = comparison.targets.select("target", F.lower(F.substring_index("target", ".", 1)).alias("target_text"))
+    pieces = (
+        with_suffix_parts(comparison.suspects.select("suspect"), "suspect", suffix_rules)
+        .withColumn("piece", F.explode(F.array_append(F.split("label", "-"), F.col("subdomain"))))
+        .where(F.col("piece") != "")
+        .select(
+            "suspect",
+            F.when(F.col("registered_domain") != "", F.col("label")).otherwise("").alias("own_label"),
+            F.lower("piece").alias("suspect_text"),
+        )
+    )
+    keyed = {}
+    for role, rows in (("target", brands), ("suspect", pieces)):
+        text, edge = F.col(f"{role}_text"), F.lit("^")
+        keyed[role] = (
+            rows.withColumns({f"{role}_length": F.length(text), f"{role}_letters": letter_set(text)})
+            .withColumn("bytes", F.concat(edge, text, edge).cast("binary"))
+            .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes") - 1)))
+            .withColumn("key", F.xxhash64(F.substring("bytes", "start", 2)))
+            .drop("bytes", "start")
+        )
+
+    piece, brand = F.col("suspect_text"), F.col("target_text")
+    total_length = F.col("target_length") + F.col("suspect_length")
+    # Two cheap tests spare most candidates the ratio. Unmatched characters number no fewer than the edit distance.
+    enough_in_common = 2 * _most_in_common() / total_length >= BRAND_RATIO
+    few_enough_edits = (total_length - F.levenshtein(piece, brand)) / total_length >= BRAND_RATIO
+    return (
+        comparison.candidates(keyed["target"], keyed["suspect"])
+        .where(enough_in_common & (F.col("own_label") != brand) & few_enough_edits)
+        .select("target", "suspect", piece, brand)
+        .distinct()
+        .withColumn("ratio", match_ratio(piece, brand))
+        .groupBy("target", "suspect")
+        .agg(F.max("ratio").alias("best_ratio"))
+        .where(F.col("best_ratio") >= BRAND_RATIO)
+    )
 
 
 def brand_impersonation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names with a piece that closely resembles a watched brand, and how closely."""
-    data = Dataset(spark, data_dir)
-    pieces = lookalikes.brand_imitations(_pairing(data), data.suffixes)
-    return aggregate(pieces, ["target", "suspect"], "max(ratio) AS best_ratio")
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    return brand_imitations(Comparison(name_occurrences(records).distinct(), config_lists), suffix_rules)
 
 
-def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair of a watched and a found name that matches a rule, with the rules that fired and their points."""
-    data = Dataset(spark, data_dir)
-    return data.detector.score_pairs(data.found_names)
+# Scores
 
 
-def phishing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scan with each watch-list entry as the suspect and all found names as its targets; writes the report."""
-    data = Dataset(spark, data_dir)
-    scan = scan_measurements(spark, data.path("dns_records"), data.detector, work_folder(spark, "scan"))
-    return scan.results.selectExpr(
-        "domain",
-        "is_suspicious",
-        "score",
-        "detected_patterns",
-        "matched_targets",
-        "high_risk_targets",
-        f"{scan.total_domains}L AS total_domains",
+def _narrow_matches(comparison: Comparison, tables: RuleTables) -> DataFrame:
+    """Pairs with flags for the three rules that few names match."""
+    typos = typosquats(comparison, tables.char_pairs).select("target", "suspect", F.lit(True).alias("typosquatting"))
+    return typos.unionByName(embedded_labels(comparison), allowMissingColumns=True)
+
+
+def _with_broad_rules_scored(narrow_matches: DataFrame, comparison: Comparison, tables: RuleTables) -> DataFrame:
+    """Add the matches of the other two rules, and reduce each pair to its ``patterns`` and ``similarity_score``."""
+    substitutions = char_substitutions(comparison, tables.char_pairs).withColumn("char_substitution", F.lit(True))
+    imitations = brand_imitations(comparison, tables.suffix_rules).withColumn("brand_impersonation", F.lit(True))
+    flags = (
+        narrow_matches.unionByName(substitutions, allowMissingColumns=True)
+        .unionByName(imitations.drop("best_ratio"), allowMissingColumns=True)
+        .groupBy("target", "suspect")
+        .agg(*(F.bool_or(rule).alias(rule) for rule in PAIR_POINTS))
     )
+    patterns = F.array_remove(F.array(*(F.when(F.col(rule), rule).otherwise("") for rule in PAIR_POINTS)), "")
+    score = sum(F.when(F.col(rule), points).otherwise(0) for rule, points in PAIR_POINTS.items())
+    scored = flags.select("target", "suspect", patterns.alias("patterns"), score.alias("similarity_score"))
+    return scored.where(F.col("similarity_score") > 0)
+
+
+def scored_pairs(names: DataFrame, tables: RuleTables, roles: Roles = Roles.FOUND_AS_SUSPECT) -> DataFrame:
+    """Each pair of a watched name and one of the distinct ``names`` that matches some rule, in :data:`PAIR_SCHEMA`.
+
+    All matches of a found name arise in the task that holds it, so the pairs are never shuffled.
+    """
+    comparison = Comparison(names, tables.config_lists, roles)
+    return _with_broad_rules_scored(_narrow_matches(comparison, tables), comparison, tables)
 
 
-def lookalike_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scan with each found name, less its trailing dots, as a suspect against the watch-list; writes the report."""
-    data = Dataset(spark, data_dir)
-    scan = scan_measurements(
-        spark,
-        data.path("dns_records"),
-        data.detector,
-        work_folder(spark, "scan"),
-        roles=Roles.FOUND_AS_SUSPECT,
-        strip_dots=NAME_COLUMNS,
+def high_risk_pairs(names: DataFrame, tables: RuleTables, roles: Roles = Roles.FOUND_AS_SUSPECT) -> DataFrame:
+    """The :func:`scored_pairs` with at least :data:`HIGH_RISK_SCORE`.
+
+    The two broad rules do most of the work but cannot reach that score by themselves, so they are applied only to the
+    few names that match one of the others.
+    """
+    ensure_checkpoint_dir(names.sparkSession)
+    leads = _narrow_matches(Comparison(names, tables.config_lists, roles), tables).distinct().checkpoint()
+    shortlist = leads.select(F.col(roles.found).alias("domain")).distinct()
+    scored = _with_broad_rules_scored(leads, Comparison(shortlist, tables.config_lists, roles), tables)
+    return scored.where(F.col("similarity_score") >= HIGH_RISK_SCORE)
+
+
+def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of a watched and a found name that matches a rule, with the rules that fired and their points."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    return scored_pairs(name_occurrences(records).distinct(), RuleTables(config_lists, char_pairs, suffix_rules))
+
+
+def with_suspect_scores(suspects: DataFrame, pairs: DataFrame, tables: RuleTables, *measures: Column) -> DataFrame:
+    """Add to each distinct ``domain`` what its scored ``pairs`` and its own spelling come to.
+
+    ``score`` is the points for the name itself plus the scores of all its pairs, and there is a flag for each of the
+    seven rules. ``measures`` are further aggregates of a suspect's pairs, null if it has none.
+    """
+    figures = {
+        "pair_points": F.sum("similarity_score"),
+        "best_pair_score": F.max("similarity_score"),
+        "matched_targets": F.count("*"),
+        "high_risk_targets": F.count_if(F.col("similarity_score") >= HIGH_RISK_SCORE),
+    }
+    totals = pairs.groupBy(F.col("suspect").alias("domain")).agg(
+        *(value.alias(figure) for figure, value in figures.items()),
+        *(F.bool_or(F.array_contains("patterns", rule)).alias(rule) for rule in PAIR_POINTS),
+        *measures,
     )
-    return scan.results.selectExpr(
-        "domain", "is_suspicious", "score", "detected_patterns", "matches.target AS targets", "best_pair_score"
+    score = F.col("name_score") + F.col("pair_points")
+    own_patterns = F.array_compact(F.array(*(F.when(F.col(rule), rule) for rule in NAME_POINTS)))
+    return (
+        with_name_flags(suspects, tables.config_lists, tables.suffix_rules)
+        .join(totals.hint("merge"), "domain", "left")
+        .fillna(dict.fromkeys(figures, 0) | dict.fromkeys(PAIR_POINTS, False))
+        .withColumns({"detected_patterns": own_patterns, "score": score, "is_suspicious": score >= SUSPICIOUS_SCORE})
     )
 
 
-def high_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The high-risk pairs of :func:`phishing_scan` with the report on each found name; writes them with dossiers."""
-    data = Dataset(spark, data_dir)
-    pairs = data.detector.high_risk_pairs(data.found_names, Roles.WATCH_AS_SUSPECT)
-    report = report_high_risk(pairs, data.evidence, data.suffixes, work_folder(spark, "high-risk"), now=ANALYSIS_TIME)
-    pair = ("watch_entry", "domain", "patterns", "similarity_score")
-    return report.selectExpr(*pair, "ip_addresses", "registrar", "age_days", "issuer_name", "title", *SECURITY_FLAGS)
+# Internationalised names
 
 
-def top_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A work queue for analysts: the twenty strongest look-alikes of each watched name."""
-    return triage.strongest_lookalikes(score_pairs(spark, data_dir))
+def decode_label(label: str) -> str | None:
+    """The Unicode form of a label; ``None`` if it claims to be Punycode (RFC 3492) and is not."""
+    if not label.startswith(PUNYCODE_PREFIX):
+        return label
+    encoded = label.removeprefix(PUNYCODE_PREFIX)
+    if encoded.rfind("-") == 0:
+        return None
+    try:
+        # Passing through UTF-8 rejects the lone surrogates that the Punycode codec lets through.
+        return encoded.encode("ascii").decode("punycode").encode().decode()
+    except UnicodeError:
+        return None
 
 
-def brand_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many names imitate each watched name by each rule, with totals along both."""
-    return triage.exposure_by_rule(score_pairs(spark, data_dir))
+def homographs(names: DataFrame, tables: RuleTables) -> DataFrame:
+    """Pairs of a watched ``target`` and one of the distinct canonical ``names`` whose label is not plain ASCII.
 
+    At every position the decoded label has the target's character or one that looks like it; ``replaced`` counts the
+    latter. So labels are joined character by character, and a pair matches if all its positions come out.
+    """
 
-def score_threshold_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each possible score threshold agrees with the analysts' verdicts."""
-    data = Dataset(spark, data_dir)
-    return triage.threshold_quality(data.verdicts, data.detector)
+    @F.arrow_udf("string")
+    def decode_labels(labels: pa.Array) -> pa.Array:
+        return pa.array(map(decode_label, labels.to_pylist()), pa.string())
 
+    # Only internationalised names reach Python.
+    foreign = names.where(F.col("domain").contains(PUNYCODE_PREFIX) | (F.octet_length("domain") > F.length("domain")))
+    shown = (
+        with_suffix_parts(foreign, "domain", tables.suffix_rules)
+        .select(F.col("domain").alias("suspect"), decode_labels("label").alias("decoded_label"))
+        .where(F.octet_length("decoded_label") > F.length("decoded_label"))
+        .withColumn("length", F.length("decoded_label"))
+        .select("*", F.posexplode(F.split("decoded_label", "")).alias("position", "character"))
+    )
 
-def fresh_lookalike_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High-risk look-alikes registered in the last 30 days, and which services they already run."""
-    data = Dataset(spark, data_dir)
-    return triage.takedown_list(data.detector.high_risk_pairs(data.found_names), data.evidence, ANALYSIS_TIME)
+    watched = tables.config_lists.where(F.col("list_name") == "domains").select(F.col("entry").alias("target"))
+    genuine = with_suffix_parts(watched.distinct(), F.lower("target"), tables.suffix_rules).select(
+        "target", F.length("label").alias("length"), F.posexplode(F.split("label", "")).alias("position", "original")
+    )
+    disguised = genuine.join(tables.char_pairs.where(F.col("kind") == "confusable"), "original").drop("kind")
+    spellings = (
+        genuine.withColumn("substitute", F.col("original"))
+        .unionByName(disguised)
+        .withColumnRenamed("substitute", "character")
+        .distinct()
+    )
+    ensure_checkpoint_dir(names.sparkSession)
+    spellings = spellings.checkpoint()
+
+    keys = ["length", "position", "character"]
+    return (
+        skew_join(shown, spellings, keys, salt_by="suspect", table_rows=spellings.count())
+        .groupBy("target", "suspect", "decoded_label")
+        .agg(
+            F.count("*").alias("fitting"),
+            F.count_if(F.col("character") != F.col("original")).cast("int").alias("replaced"),
+        )
+        .where((F.col("fitting") == F.length("decoded_label")) & (F.col("replaced") > 0))
+        .drop("fitting")
+    )
 
 
 def idn_homographs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queried internationalised names that read like a watched name once they are decoded."""
-    data = Dataset(spark, data_dir)
-    return homographs(by_domain(data.dns_records, "query_name").distinct(), data.config, data.characters, data.suffixes)
-
-
-def certificate_name_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """High-risk look-alikes among the names that certificates list, which DNS may never have been asked for."""
-    data = Dataset(spark, data_dir)
-    return certified_lookalikes(data.tls_probes, data.dns_records, data.detector)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    queried = records.select(canonical("query_name").alias("domain")).distinct()
+    return homographs(queried, RuleTables(config_lists, char_pairs, suffix_rules))

@@ -1,24 +1,77 @@
-"""Estimates from sketches."""
+"""Estimates from small mergeable summaries, for questions that would otherwise shuffle every distinct value."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from zonesift.operators import sketches
-from zonesift.plans.dataset import Dataset
-from zonesift.runtime import work_folder
+from zonesift.functions.expressions import canonical
+from zonesift.operators.names import name_occurrences
+from zonesift.sources import schemas
+from zonesift.sources.files import work_folder
+from zonesift.sources.schemas import SOURCE_AND_DATE_FOLDERS
+
+# 2**14 registers give a standard error of 0.8% in at most 16 KB.
+SKETCH_PRECISION = 14
+# Quantiles are off by at most one part in this many, measured in ranks.
+QUANTILE_ACCURACY = 2000
+
+HOST_COLUMNS = ("query_name", "ns_address", "mx_address", "ip4_address")
+HEAVY_SHARE = 0.0075
+# With this many counters a host's count is off by less than 0.1% of its column.
+TRACKED_HOSTS = 4000
 
 
 def approx_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores a sketch of the found names per source and day; distinct names at every level, from those alone."""
-    daily, path = sketches.daily_name_sketches(Dataset(spark, data_dir).dns_records), work_folder(spark, "sketches")
+    """Stores a HyperLogLog sketch of the found names per source and day; estimates every wider total from those."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+
+    # Names are hashed first because the sketch would skip the empty one. Each URL is parsed once, after grouping.
+    per_file = (
+        name_occurrences(records, "file_url")
+        .groupBy("file_url")
+        .agg(F.hll_sketch_agg(F.xxhash64("domain"), SKETCH_PRECISION).alias("sketch"))
+    )
+    source, *date_parts = (F.regexp_extract("file_url", SOURCE_AND_DATE_FOLDERS, group) for group in (1, 2, 3, 4))
+    day = F.concat_ws("-", *date_parts).try_cast("date")
+    daily = per_file.groupBy(source.alias("source"), day.alias("day")).agg(F.hll_union_agg("sketch").alias("sketch"))
+    path = work_folder(spark, "sketches")
     daily.write.parquet(path)
-    return sketches.name_estimates(spark.read.schema(daily.schema).parquet(path))
+
+    sketches = spark.read.schema(daily.schema).parquet(path).where(F.col("day").isNotNull())
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    has_source, has_day = F.col("source").isNotNull(), F.col("day").isNotNull()
+    level = F.when(has_source & has_day, "source_day").when(has_source, "source").when(has_day, "day").otherwise("all")
+    return sketches.cube("source", "day").agg(estimate.alias("domain_estimate")).select(level.alias("level"), "*")
 
 
 def approx_rtt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Median and tail response times per measuring worker, by which slow workers stand out."""
-    return sketches.response_time_quantiles(Dataset(spark, data_dir).dns_records)
+    """Estimated median and tail response times per measuring worker, by which slow workers stand out."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+
+    rtt, quantiles = F.col("rtt"), F.col("quantiles")
+    return (
+        records.where(F.col("worker_id").isNotNull() & (rtt >= 0) & (rtt < float("inf")))
+        .groupBy("worker_id")
+        .agg(
+            F.count("*").alias("sample_count"),
+            F.percentile_approx(rtt, [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("quantiles"),
+        )
+        .withColumns({"p50": quantiles[0], "p95": quantiles[1], "p99": quantiles[2]})
+        .drop("quantiles")
+    )
 
 
 def approx_heavy_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names, name servers, mail hosts and addresses that dominate the measurements."""
-    return sketches.heavy_hosts(Dataset(spark, data_dir).dns_records)
+    """The names, name servers, mail hosts and addresses that hold at least about 0.75% of their column, in one pass."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+
+    # No more than 1 / HEAVY_SHARE hosts can be heavy, so asking for twice as many leaders cuts none of them off.
+    leaders = F.call_function("approx_top_k", F.col("host"), F.lit(int(2 / HEAVY_SHARE)), F.lit(TRACKED_HOSTS))
+    return (
+        records.unpivot([], list(HOST_COLUMNS), "column_name", "spelled")
+        .withColumn("host", canonical("spelled"))
+        .where(F.col("host").isNotNull())
+        .groupBy("column_name")
+        .agg(leaders.alias("leaders"), F.count("*").alias("column_total"))
+        .select("column_name", F.inline("leaders").alias("host", "row_estimate"), "column_total")
+        .where(F.col("row_estimate") >= HEAVY_SHARE * F.col("column_total"))
+    )

@@ -1,47 +1,252 @@
-"""Change over time, and the tables that daily runs maintain."""
+"""Change over time, and the lasting tables that daily runs keep up to date.
 
-from pyspark.sql import DataFrame, SparkSession
+A daily run takes the files of one folder date. It can be stopped anywhere and run again, and running a date twice
+changes nothing.
+"""
 
-from zonesift.jobs.daily import DailyAlerts, DomainInventory, RecordHistory
-from zonesift.operators import history
-from zonesift.plans.dataset import Dataset
-from zonesift.runtime import work_folder
+from collections.abc import Iterable, Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from zonesift.functions.expressions import canonical, utc_date
+from zonesift.operators.chunking import WORD_BITS, row_bit
+from zonesift.operators.names import name_occurrences
+from zonesift.plans.detection import PAIR_SCHEMA, RuleTables, high_risk_pairs
+from zonesift.sources import schemas
+from zonesift.sources.files import BatchLog, ensure_checkpoint_dir, work_folder
+from zonesift.sources.schemas import DATE_FOLDERS, NO_ERROR, NO_SUCH_NAME
+
+SEEN_SCHEMA = "domain string, first_date date"
+ALERT_SCHEMA = f"{PAIR_SCHEMA}, alert_date date"
+INVENTORY_SCHEMA = "domain string, first_seen timestamp, last_seen timestamp, days_seen bigint, record_count bigint"
+HISTORY_SCHEMA = (
+    "owner_name string, response_type string, record_value string, "
+    "first_seen timestamp, last_seen timestamp, sightings bigint"
+)
+RECORD_KEY = ("owner_name", "response_type", "record_value")
+# The record history soon dwarfs a single date, so it is rewritten only once it consists of this many parts.
+HISTORY_PARTS = 4
+
+
+# Changes from day to day
 
 
 def daily_domain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that appear, disappear or come back on each day."""
-    return history.presence_changes(Dataset(spark, data_dir).dns_records)
+    """The days on which each name was ``new``, ``dropped`` or ``returned``. Days with only failures say nothing."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+
+    days = (
+        records.where(F.col("timestamp_ms").isNotNull() & F.col("status_code").isin(NO_ERROR, NO_SUCH_NAME))
+        .groupBy(canonical("query_name").alias("domain"), utc_date(F.col("timestamp_ms")).alias("day"))
+        .agg(F.bool_or(F.col("status_code") == NO_ERROR).alias("is_live"))
+        .where(F.col("domain").isNotNull())
+    )
+    # There is one row per name and day by now, so this window is no longer than the calendar.
+    by_day = Window.partitionBy("domain").orderBy("day")
+    is_live, was_live = F.col("is_live"), F.lag("is_live").over(by_day)
+    change = (
+        F.when(is_live & (F.count_if(is_live).over(by_day) == 1), "new")
+        .when(is_live & ~was_live, "returned")
+        .when(was_live & ~is_live, "dropped")
+    )
+    changes = days.select("domain", "day", change.alias("change"), F.lag("day").over(by_day).alias("previous_day"))
+    return changes.where(F.col("change").isNotNull())
 
 
 def name_server_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The successive sets of name servers of each name, in which moves and takeovers show."""
-    return history.name_server_versions(Dataset(spark, data_dir).dns_records)
+    """One row per stretch of days in which a name kept the same name servers, so that moves and takeovers show."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+
+    days = (
+        records.where((F.col("query_type") == "NS") & F.col("ns_address").isNotNull())
+        .select(
+            canonical("query_name").alias("domain"),
+            utc_date(F.col("timestamp_ms")).alias("day"),
+            canonical("ns_address").alias("server"),
+        )
+        .dropna()
+        .groupBy("domain", "day")
+        .agg(F.sort_array(F.collect_set("server")).alias("name_servers"))
+    )
+    of_name = Window.partitionBy("domain")
+    previous_servers = F.lag("name_servers").over(of_name.orderBy("day"))
+    versions = (
+        days.withColumn("has_changed", ~F.col("name_servers").eqNullSafe(previous_servers))
+        .withColumn("version_no", F.count_if("has_changed").over(of_name.orderBy("day")).cast("int"))
+        .groupBy("domain", "version_no", "name_servers")
+        .agg(F.min("day").alias("valid_from"), F.count("*").alias("days_observed"))
+    )
+    valid_to = F.lead("valid_from").over(of_name.orderBy("version_no"))
+    return versions.select(
+        "domain", "version_no", "name_servers", "valid_from", valid_to.alias("valid_to"), "days_observed"
+    )
+
+
+# The records of one date
+
+
+def folder_date(url: Column) -> Column:
+    """The date that the ``year=/month=/day=`` folders of a URL name; null if there are none or it is no real date."""
+    folders = F.regexp_extract(url, DATE_FOLDERS, 0)
+    return F.regexp_replace(folders, DATE_FOLDERS, "$1-$2-$3").try_cast("date")
+
+
+def folder_dates(records: DataFrame) -> list[date]:
+    """The dates of the folders that the records came from, oldest first."""
+    files = records.select("file_url").distinct()
+    return sorted(files.agg(F.collect_set(folder_date(F.col("file_url")))).first()[0])
+
+
+def _is_of_date(day: date) -> Column:
+    """Whether a record came from the folders of a date. Plain substring tests settle nearly all rows, and cheaply."""
+    url, folders = F.col("file_url"), f"/year={day.year:04}/month={day.month:02}/day={day.day:02}/"
+    are_first_folders = F.instr(url, folders) == F.instr(url, "/year=")
+    return url.contains(folders) & (are_first_folders | (folder_date(url) == day))
+
+
+def _sightings(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
+    """Per key: the first and last time, and the number of rows with exact copies counted once."""
+    words = rows.groupBy(*keys, "file_url", F.shiftright("row_no", WORD_BITS)).agg(
+        F.bit_count(F.bit_or(row_bit())).alias("distinct_rows"),
+        F.min("timestamp_ms").alias("first_ms"),
+        F.max("timestamp_ms").alias("last_ms"),
+    )
+    return words.groupBy(*keys).agg(
+        F.timestamp_millis(F.min("first_ms")).alias("first_seen"),
+        F.timestamp_millis(F.max("last_ms")).alias("last_seen"),
+        F.sum("distinct_rows").alias(count_name),
+    )
+
+
+# Lasting tables
+
+
+def raise_daily_alerts(records: DataFrame, days: Iterable[date], tables: RuleTables, folder: str) -> DataFrame:
+    """Add the high-risk pairs of the names that first appear on each of ``days``, and return the whole alert table.
+
+    The new names of each date are recorded first, oldest date first. Then all recorded dates that have no alerts yet
+    are scored. So if a run stops between its two writes, the next run makes up for it, whichever date that is for.
+    """
+    spark = records.sparkSession
+    ensure_checkpoint_dir(spark)
+    seen_log, alert_log = BatchLog(spark, f"{folder}/seen"), BatchLog(spark, f"{folder}/alerts")
+
+    for day in sorted(days):
+        if day.isoformat() in seen_log.batches():
+            continue
+        seen = spark.read.schema(SEEN_SCHEMA).parquet(*seen_log.folders())
+        names = name_occurrences(records.where(_is_of_date(day))).distinct()
+        new_names = names.join(seen.hint("merge"), "domain", "left_anti").withColumn("first_date", F.lit(day))
+        with seen_log.commit(day.isoformat()) as path:
+            new_names.write.parquet(path)
+
+    unscored = sorted(set(seen_log.batches()) - set(alert_log.batches()))
+    if unscored:
+        new_names = spark.read.schema(SEEN_SCHEMA).parquet(*seen_log.folders(unscored))
+        first_dates = new_names.toDF("suspect", "alert_date")
+        alerts = high_risk_pairs(new_names, tables).join(first_dates.hint("merge"), "suspect").checkpoint()
+        for batch in unscored:
+            with alert_log.commit(batch) as path:
+                alerts.where(F.col("alert_date") == date.fromisoformat(batch)).write.parquet(path)
+    return spark.read.schema(ALERT_SCHEMA).parquet(*alert_log.folders())
 
 
 def daily_new_domain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after catching up on all folder dates, and a rerun of the newest that adds nothing."""
-    data = Dataset(spark, data_dir)
-    job = DailyAlerts(spark, work_folder(spark, "daily-alerts"), data.detector)
-    dates = history.folder_dates(data.dns_records)
-    job.catch_up(data.dns_records, dates)
-    job.catch_up(data.dns_records, dates[-1:])
-    return job.alerts.read()
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+
+    tables, folder = RuleTables(config_lists, char_pairs, suffix_rules), work_folder(spark, "daily-alerts")
+    days = folder_dates(records)
+    raise_daily_alerts(records, days, tables, folder)
+    return raise_daily_alerts(records, days[-1:], tables, folder)
+
+
+def merge_into_inventory(records: DataFrame, day: date, table: str) -> None:
+    """Insert the names queried on one folder date into the stored inventory, and update those that it has."""
+    spark = records.sparkSession
+    batch_log = BatchLog(spark, table)
+    if day.isoformat() in batch_log.batches():
+        return
+
+    inventory = spark.read.schema(INVENTORY_SCHEMA).parquet(*batch_log.folders())
+    queries = records.withColumn("domain", canonical("query_name"))
+    queries = queries.where(_is_of_date(day) & F.col("domain").isNotNull())
+    merged = (
+        _sightings(queries, ["domain"], "record_count")
+        .withColumn("days_seen", F.lit(1))
+        .unionByName(inventory)
+        .groupBy("domain")
+        .agg(
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.sum("days_seen").alias("days_seen"),
+            F.sum("record_count").alias("record_count"),
+        )
+    )
+    with batch_log.commit(day.isoformat(), replaces_table=True) as path:
+        merged.write.parquet(path)
 
 
 def domain_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of names after merging each folder date, and a rerun of the oldest that changes nothing."""
-    records = Dataset(spark, data_dir).dns_records
-    job = DomainInventory(spark, work_folder(spark, "inventory"))
-    dates = history.folder_dates(records)
-    for day in dates + dates[:1]:
-        job.process(records, day)
-    return job.table.read()
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    table, days = work_folder(spark, "inventory"), folder_dates(records)
+    for day in days + days[:1]:
+        merge_into_inventory(records, day, table)
+    return spark.read.schema(INVENTORY_SCHEMA).parquet(*BatchLog(spark, table).folders())
+
+
+def combined_history(parts: DataFrame) -> DataFrame:
+    """One row per owner, type and value, from the stored parts of a record history."""
+    return parts.groupBy(*RECORD_KEY).agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("sightings").alias("sightings"),
+    )
+
+
+def merge_into_history(records: DataFrame, day: date, table: str, max_parts: int = HISTORY_PARTS) -> None:
+    """Add which name had which address, alias, mail host or name server on one folder date to the stored history.
+
+    A date is stored as a part of its own until there are ``max_parts``; the next one merges them all into one.
+    """
+    spark = records.sparkSession
+    batch_log = BatchLog(spark, table)
+    if day.isoformat() in batch_log.batches():
+        return
+
+    record_type = F.col("response_type")
+    record_value = (
+        F.when(record_type == "A", F.col("ip4_address"))
+        .when(record_type == "AAAA", F.col("ip6_address"))
+        .when(record_type == "CNAME", canonical("cname_name"))
+        .when(record_type == "MX", canonical("mx_address"))
+        .when(record_type == "NS", canonical("ns_address"))
+    )
+    answers = (
+        records.where(_is_of_date(day))
+        .withColumns({"owner_name": canonical("response_name"), "record_value": record_value})
+        .where((F.col("record_value") != "") & F.col("owner_name").isNotNull())
+    )
+    rows = _sightings(answers, RECORD_KEY, "sightings")
+
+    parts = batch_log.folders()
+    rewrite = len(parts) >= max_parts
+    if rewrite:
+        rows = combined_history(rows.unionByName(spark.read.schema(HISTORY_SCHEMA).parquet(*parts)))
+    with batch_log.commit(day.isoformat(), replaces_table=rewrite) as path:
+        rows.write.parquet(path)
 
 
 def record_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of record values after merging each folder date."""
-    records = Dataset(spark, data_dir).dns_records
-    job = RecordHistory(spark, work_folder(spark, "record-history"))
-    for day in history.folder_dates(records):
-        job.process(records, day)
-    return job.table.read()
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    table = work_folder(spark, "record-history")
+    for day in folder_dates(records):
+        merge_into_history(records, day, table)
+    return combined_history(spark.read.schema(HISTORY_SCHEMA).parquet(*BatchLog(spark, table).folders()))

@@ -1,68 +1,340 @@
-"""Addresses, networks, and the names that they connect."""
+"""Addresses and networks: what each measured address is, where it lies, and which names it serves."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from ipaddress import IPv4Network
 
-from zonesift.operators import address_reports, hosting, infrastructure
-from zonesift.operators.neighbours import phishing_neighbours
-from zonesift.plans.dataset import Dataset
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from zonesift.functions.expressions import DOTTED_QUAD, canonical, utc_date
+from zonesift.operators.names import name_occurrences
+from zonesift.operators.skew import skew_join, with_group_size
+from zonesift.plans.detection import RuleTables, high_risk_pairs
+from zonesift.sources import schemas
+from zonesift.sources.files import ensure_checkpoint_dir
+
+# Address space that the public internet does not route: the three private blocks, loopback and link-local.
+PRIVATE_RANGES = ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16", "127.0.0.0/8", "169.254.0.0/16")
+LAST_ADDRESS = 2**32 - 1
+INVALID_ADDRESS = "Invalid IP address format"
+
+LOCATION_COLUMNS = (
+    "country",
+    "country_code",
+    "region_name",
+    "city",
+    "latitude",
+    "longitude",
+    "time_zone",
+    "org",
+    "asn",
+)
+
+# Ranges are filed in grids whose cells hold 2**8, 2**16, 2**24 or all addresses: each in the finest grid in which
+# it covers few cells. That bounds both the copies of a wide range and the disjoint ranges that share a cell.
+CELL_BITS = (8, 16, 24, 32)
+MAX_CELLS_PER_RANGE = 16
+
+
+# Addresses as text and as numbers
+
+
+def dotted_quad_number(text: Column) -> Column:
+    """The unsigned number of an address in strict dotted form; null for any other text."""
+    octets = (F.split_part(text, F.lit("."), F.lit(place)).try_cast("long") for place in (1, 2, 3, 4))
+    number = sum(F.shiftleft(octet, bits) for octet, bits in zip(octets, (24, 16, 8, 0)))
+    return F.when(text.rlike(DOTTED_QUAD), number)
+
+
+def address_number(text: Column) -> Column:
+    """The unsigned number of an address in any form that resolvers accept; null for any other text.
+
+    There are one to four parts, each decimal, octal (``017``) or hexadecimal (``0xf``). Every part is one byte but
+    the last, which fills the bytes that remain: ``127.1`` is ``127.0.0.1``.
+    """
+    last_index = F.length(text) - F.length(F.replace(text, F.lit(".")))
+
+    def contribution(part: Column, index: Column) -> Column:
+        digits = (
+            F.when(part.rlike(r"\A[1-9][0-9]{0,9}\z"), part)
+            .when(part.rlike(r"\A0+[0-7]{0,11}\z"), F.conv(F.right(part, F.lit(11)), 8, 10))
+            .when(part.rlike(r"\A0[xX]0*[0-9a-fA-F]{1,8}\z"), F.conv(F.regexp_extract(part, "[^xX]{1,8}$", 0), 16, 10))
+        )
+        value = digits.cast("long")
+        is_last = index == last_index
+        limit = F.when(is_last, F.pow(F.lit(256), 4 - index)).otherwise(256)
+        weight = F.when(is_last, 1).otherwise(F.pow(F.lit(256), 3 - index)).cast("long")
+        return F.when((index < 4) & (value < limit), value * weight)
+
+    contributions = F.transform(F.split(text, r"\."), contribution)
+    return F.aggregate(contributions, F.lit(0).cast("long"), lambda total, term: total + term)
+
+
+def private_range(number: Column) -> Column:
+    """The one of :data:`PRIVATE_RANGES` that holds an address; null for a public address."""
+    blocks = map(IPv4Network, PRIVATE_RANGES)
+    return F.coalesce(*(F.when(number.between(int(block[0]), int(block[-1])), str(block)) for block in blocks))
+
+
+def reverse_name(number: Column) -> Column:
+    """The name under which an address's PTR record is published."""
+    low_byte_first = (F.shiftright(number, bits).bitwiseAND(255).cast("string") for bits in (0, 8, 16, 24))
+    return F.when(number.isNotNull(), F.concat_ws(".", *low_byte_first, F.lit("in-addr.arpa")))
+
+
+def with_location(addresses: DataFrame, ranges: DataFrame, columns: Sequence[str] = LOCATION_COLUMNS) -> DataFrame:
+    """Add ``columns`` of the narrowest range that holds the ``ip_number`` of each distinct row; null if none does.
+
+    The range join is an equi-join on grid cells. Among equally narrow ranges the smallest ``range_id`` wins.
+    """
+    low, high = F.greatest("range_start", F.lit(0)), F.least("range_end", F.lit(LAST_ADDRESS))
+    fitting_grids = []
+    for bits in CELL_BITS:
+        first_cell, last_cell = F.shiftright(low, bits), F.shiftright(high, bits)
+        grid = F.struct(F.lit(bits).alias("bits"), first_cell.alias("first_cell"), last_cell.alias("last_cell"))
+        fitting_grids.append(F.when(last_cell - first_cell < MAX_CELLS_PER_RANGE, grid))
+    width = F.col("range_end").cast("decimal(20, 0)") - F.col("range_start")
+    cells = (
+        ranges.where((F.col("range_start") <= F.col("range_end")) & (low <= high))
+        .withColumn("grid", F.coalesce(*fitting_grids))
+        .select(
+            "range_start",
+            "range_end",
+            F.struct(width.alias("width"), "range_id", *columns).alias("place"),
+            "grid.bits",
+            F.explode(F.sequence("grid.first_cell", "grid.last_cell")).alias("cell"),
+        )
+    )
+
+    own_cells = [
+        F.struct(F.lit(bits).alias("bits"), F.shiftright("ip_number", bits).alias("cell")) for bits in CELL_BITS
+    ]
+    candidates = skew_join(
+        addresses.select("*", F.inline(F.array(*own_cells))),
+        cells,
+        ["bits", "cell"],
+        "left",
+        salt_by=F.struct(*addresses.columns),
+        table_rows=ranges.count() * MAX_CELLS_PER_RANGE,
+    )
+    inside = F.col("ip_number").between(F.col("range_start"), F.col("range_end"))
+    return (
+        # The row of the coarsest grid stays in any case, so that an address in no range is not lost.
+        candidates.where(inside | (F.col("bits") == CELL_BITS[-1]))
+        .groupBy(*addresses.columns)
+        .agg(F.min(F.when(inside, F.col("place"))).alias("place"))
+        .select(*addresses.columns, *(f"place.{column}" for column in columns))
+    )
+
+
+def address_report(addresses: DataFrame, ranges: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per distinct non-empty ``ip`` of any table: what kind of address it is, where, and its reverse name.
+
+    Text that is no IPv4 address, IPv6 included, gets an ``error`` and nothing else.
+    """
+    ip, number = F.col("ip"), F.col("ip_number")
+    numbered = addresses.where(ip != "").select(ip).distinct().withColumn("ip_number", address_number(ip))
+    hostnames = (
+        records.where(F.col("ptr_name").isNotNull())
+        .groupBy(canonical("query_name").alias("reverse_name"))
+        .agg(F.min(canonical("ptr_name")).alias("hostname"))
+    )
+    is_valid = number.isNotNull()
+    return (
+        with_location(numbered, ranges)
+        # An invalid text gets a key of its own that no canonical name equals, so nulls do not pile up in one task.
+        .withColumn("reverse_name", F.coalesce(reverse_name(number), F.concat(ip, F.lit("."))))
+        .join(hostnames.hint("merge"), "reverse_name", "left")
+        .select(
+            "ip",
+            is_valid.alias("is_valid"),
+            F.when(~is_valid, INVALID_ADDRESS).alias("error"),
+            F.when(is_valid, "IPv4").alias("ip_type"),
+            "ip_number",
+            F.when(is_valid, private_range(number).isNotNull()).alias("is_private"),
+            *LOCATION_COLUMNS,
+            "hostname",
+        )
+    )
 
 
 def ip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measured address with its validity, location and reverse name."""
-    data = Dataset(spark, data_dir)
-    addresses = address_reports.measured_addresses(data.dns_records)
-    return address_reports.address_report(addresses, data.geo_ranges, data.dns_records)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    ranges = spark.read.schema(schemas.GEO_RANGES).parquet(f"{data_dir}/geo_ranges.parquet")
+    addresses = records.select(F.explode(F.array("ip4_address", "ip6_address")).alias("ip"))
+    return address_report(addresses, ranges, records)
 
 
-def private_address_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names that resolve to private, loopback or link-local addresses."""
-    return hosting.private_exposures(Dataset(spark, data_dir).dns_records)
+def reverse_dns_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per address and reverse name: whether that name leads back to the address, elsewhere, or was never resolved."""
+    ensure_checkpoint_dir(spark)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
 
+    forward = (
+        records.where(F.col("ip4_address").isNotNull())
+        .select(canonical("query_name").alias("hostname"), F.col("ip4_address").alias("ip"))
+        .distinct()
+        .checkpoint()
+    )
+    forward_count = forward.count()
+    addresses = (
+        forward.where(F.col("ip").rlike(DOTTED_QUAD))
+        .select("ip")
+        .distinct()
+        .withColumn("reverse_name", F.concat_ws(".", F.reverse(F.split("ip", r"\.")), F.lit("in-addr.arpa")))
+    )
+    pointers = (
+        records.where(F.col("ptr_name").isNotNull())
+        .select(canonical("query_name").alias("reverse_name"), canonical("ptr_name").alias("hostname"))
+        .dropna()
+        .distinct()
+    )
+    resolved = forward.select("hostname").distinct().withColumn("is_resolved", F.lit(True))
 
-def reverse_dns_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the reverse name of each address resolves back to it."""
-    return address_reports.reverse_confirmations(Dataset(spark, data_dir).dns_records)
+    claims = skew_join(pointers, addresses, ["reverse_name"], salt_by="hostname", table_rows=forward_count)
+    claims = skew_join(claims, resolved, ["hostname"], "left", salt_by="ip", table_rows=forward_count)
+    claims = claims.join(forward.withColumn("leads_back", F.lit(True)).hint("merge"), ["hostname", "ip"], "left")
+    outcome = F.when(F.col("leads_back"), "confirmed").when(F.col("is_resolved"), "mismatch").otherwise("unmeasured")
+    return claims.select("ip", "hostname", outcome.alias("outcome"))
 
 
-def connected_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that each address served, and when."""
-    return hosting.names_by_address(Dataset(spark, data_dir).dns_records)
+# Names and their addresses
 
 
-def related_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many names share an address with each confirmed phishing name, and what is known about them."""
-    data = Dataset(spark, data_dir)
-    return phishing_neighbours(hosting.routed_hosting(data.dns_records), data.verdicts)
+def private_address_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names that resolve to private, loopback or link-local addresses, and whether they have a public address too."""
+    ensure_checkpoint_dir(spark)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
 
+    hosted = (
+        records.select(canonical("query_name").alias("domain"), F.col("ip4_address").alias("ip"))
+        .where(F.col("ip").rlike(DOTTED_QUAD) & F.col("domain").isNotNull())
+        .distinct()
+        .withColumn("ip_number", dotted_quad_number(F.col("ip")))
+        .select("domain", "ip", private_range(F.col("ip_number")).alias("private_range"))
+        .checkpoint()
+    )
+    is_public = F.col("private_range").isNull()
+    names = hosted.groupBy("domain").agg(F.bool_or(is_public).alias("also_public"))
+    return skew_join(hosted.where(~is_public), names, ["domain"], salt_by="ip")
 
-def hosting_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses and names per network, per country and overall."""
-    data = Dataset(spark, data_dir)
-    return hosting.geography(data.dns_records, data.geo_ranges)
 
+def connected_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reverse index: each address with each name that it served, when, and how many names it has."""
+    ensure_checkpoint_dir(spark)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
 
-def network_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hosting networks compared by their share of high-risk look-alikes."""
-    data = Dataset(spark, data_dir)
-    return hosting.risk_by_network(data.dns_records, data.detector.high_risk_pairs(data.found_names))
+    served = (
+        records.where((F.col("ip4_address") != "") | (F.col("ip6_address") != ""))
+        .withColumn("domain", canonical("query_name"))
+        .select("domain", "timestamp_ms", F.explode(F.array("ip4_address", "ip6_address")).alias("ip"))
+        .where((F.col("ip") != "") & F.col("domain").isNotNull())
+        .groupBy("ip", "domain")
+        .agg(
+            F.timestamp_millis(F.min("timestamp_ms")).alias("first_seen"),
+            F.timestamp_millis(F.max("timestamp_ms")).alias("last_seen"),
+        )
+        .checkpoint()
+    )
+    return with_group_size(served, "ip", "names_on_ip", salt_by="domain")
 
 
-def address_churn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many addresses, networks and countries each name moves through, and how fast: the signs of fast flux."""
-    return hosting.churn(Dataset(spark, data_dir).dns_records)
+def hosting_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct addresses and names per network, per country and overall."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    ranges = spark.read.schema(schemas.GEO_RANGES).parquet(f"{data_dir}/geo_ranges.parquet")
 
+    hosted = (
+        records.select(canonical("query_name").alias("domain"), "ip4_address")
+        .where(F.col("ip4_address").rlike(DOTTED_QUAD) & F.col("domain").isNotNull())
+        .distinct()
+        .select("domain", dotted_quad_number(F.col("ip4_address")).alias("ip_number"))
+    )
+    totals = (
+        with_location(hosted, ranges, ["country_code", "asn"])
+        # A rollup of nothing has no overall row, so a blank row is added that counts towards no figure.
+        .unionByName(spark.range(1).drop("id"), allowMissingColumns=True)
+        .fillna("unknown", ["country_code", "asn"])
+        .rollup("country_code", "asn")
+        .agg(F.count_distinct("ip_number").alias("address_count"), F.count_distinct("domain").alias("domain_count"))
+    )
+    is_overall = F.col("country_code").isNull()
+    level = F.when(is_overall, "all").when(F.col("asn").isNull(), "country").otherwise("network")
+    return totals.where(is_overall | (F.col("address_count") > 0)).select(level.alias("level"), "*")
 
-def cname_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every alias followed to its final name and addresses, or found to loop."""
-    return infrastructure.alias_resolutions(Dataset(spark, data_dir).dns_records)
 
+def network_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hosting networks compared by the share of their names that are high-risk look-alikes."""
+    ensure_checkpoint_dir(spark)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+
+    pairs = high_risk_pairs(name_occurrences(records).distinct(), RuleTables(config_lists, char_pairs, suffix_rules))
+    risky = pairs.select(canonical("suspect").alias("domain"), F.lit(True).alias("is_risky")).distinct().checkpoint()
+    hosted = (
+        records.select(canonical("query_name").alias("domain"), "asn")
+        .where(F.col("asn").isNotNull() & F.col("domain").isNotNull())
+        .distinct()
+    )
+    return (
+        skew_join(hosted, risky, ["domain"], "left", salt_by="asn", table_rows=risky.count())
+        .groupBy("asn")
+        .agg(F.count("*").alias("domain_count"), F.count("is_risky").alias("high_risk_count"))
+        .withColumn("high_risk_share", F.col("high_risk_count") / F.col("domain_count"))
+    )
+
+
+def address_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many addresses, networks and countries each name moves through, and how fast: the signs of fast flux.
 
-def infrastructure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names grouped by chains of shared addresses, which point to a common operator."""
-    return infrastructure.shared_address_clusters(hosting.routed_hosting(Dataset(spark, data_dir).dns_records))
+    The daily sets of addresses are never collected. A day repeats the one before if it has as many addresses and each
+    of them was last seen on that very day.
+    """
+    ensure_checkpoint_dir(spark)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
 
+    seen = (
+        records.withColumns({"domain": canonical("query_name"), "day": utc_date(F.col("timestamp_ms"))})
+        .where((F.col("ip4_address") != "") & F.col("timestamp_ms").isNotNull() & F.col("domain").isNotNull())
+        .groupBy("domain", "ip4_address", "day", "asn", "country")
+        .agg(F.min(F.when(F.col("response_ttl") >= 0, F.col("response_ttl"))).alias("min_ttl"))
+        .checkpoint()
+    )
+    reach = seen.groupBy("domain").agg(
+        F.count_distinct("asn").alias("network_count"),
+        F.count_distinct("country").alias("country_count"),
+        F.min("min_ttl").alias("min_ttl"),
+    )
 
-def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The risk that each name inherits from confirmed phishing names through shared addresses."""
-    data = Dataset(spark, data_dir)
-    return infrastructure.propagated_risk(hosting.routed_hosting(data.dns_records), data.verdicts)
+    # Both windows hold one row per day, so neither is longer than the calendar.
+    last_visit = F.lag("day").over(Window.partitionBy("domain", "ip4_address").orderBy("day"))
+    days = (
+        seen.select("domain", "ip4_address", "day")
+        .distinct()
+        .withColumn("last_visit", last_visit)
+        .groupBy("domain", "day")
+        .agg(
+            F.count("*").alias("addresses"),
+            F.count_if(F.col("last_visit").isNull()).alias("new_addresses"),
+            F.min("last_visit").alias("oldest_visit"),
+        )
+        .withColumn("before", F.lag(F.struct("day", "addresses")).over(Window.partitionBy("domain").orderBy("day")))
+    )
+    set_differs = (
+        (F.col("new_addresses") > 0)
+        | (F.col("addresses") != F.col("before.addresses"))
+        | (F.col("oldest_visit") < F.col("before.day"))
+    )
+    moves = days.groupBy("domain").agg(
+        F.sum("new_addresses").alias("address_count"),
+        F.count("*").alias("days_seen"),
+        F.count_if(F.col("before").isNotNull() & set_differs).alias("change_days"),
+    )
+    return (
+        moves.where(F.col("address_count") >= 2)
+        .join(reach.hint("merge"), "domain")
+        .select("domain", "address_count", "network_count", "country_count", "min_ttl", "days_seen", "change_days")
+    )

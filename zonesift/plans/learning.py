@@ -2,40 +2,370 @@
 
 from datetime import datetime, timezone
 
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from zonesift.jobs.classifier import train_and_evaluate
-from zonesift.jobs.spelling_model import SpellingModel
-from zonesift.operators.campaigns import discover_campaigns
-from zonesift.operators.found_names import canonical_names
-from zonesift.operators.rule_weights import fit_rule_weights
-from zonesift.plans.dataset import ANALYSIS_TIME, Dataset
-from zonesift.runtime import checkpoint, work_folder
+from zonesift.functions.expressions import canonical, utc_date
+from zonesift.operators.components import connected_components
+from zonesift.operators.names import name_occurrences, registered_names
+from zonesift.operators.skew import skew_join, task_count
+from zonesift.plans.audits import url_host
+from zonesift.plans.detection import NAME_POINTS, PAIR_POINTS, RuleTables, scored_pairs, with_suspect_scores
+from zonesift.plans.infrastructure import routed_hosting
+from zonesift.plans.reports import (
+    ANALYSIS_TIME,
+    Evidence,
+    current_certificates,
+    current_registrations,
+    current_responses,
+    current_verdicts,
+)
+from zonesift.sources import schemas
+from zonesift.sources.files import ensure_checkpoint_dir, work_folder
+
+RULES = (*NAME_POINTS, *PAIR_POINTS)
+# The loss of the rule weights is the mean log loss plus this times the sum of their squares.
+PENALTY = 0.005
+WEIGHT_SCHEMA = "feature string, odds_ratio double, example_count bigint"
 
 TRAINING_CUTOFF = datetime(2025, 1, 3, tzinfo=timezone.utc)
+HASHED_FEATURES = 4096
+# Words by which a page title asks for credentials.
+TITLE_LURES = ("sign in", "log in", "login", "account", "verify", "confirm", "password")
 
+# The spelling model knows characters as code points; these two marks stand before and after every label.
+START_MARK, END_MARK = -1, -2
 
-def phishing_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trains and stores a model on the earlier verdicts; its probability of phishing for each later-decided name."""
-    data, folder = Dataset(spark, data_dir), work_folder(spark, "classifier")
-    return train_and_evaluate(data.verdicts, data.evidence, data.detector, folder, TRAINING_CUTOFF, ANALYSIS_TIME)
+# One rule alone fires for a large share of all names, so a name is considered for campaigns from two rules on.
+MIN_CAMPAIGN_SCORE = 6
+# Two traits link the names that have both only if those exceed what chance would give by this factor, and by this
+# many standard deviations.
+MIN_LIFT = 2
+MIN_DEVIATIONS = 4
+
+
+# The weights of the seven rules
+
+
+def _newton_fit(features: np.ndarray, positive: np.ndarray, mass: np.ndarray) -> np.ndarray:
+    """Minimise the penalised log loss of weighted examples. The last feature is the intercept, which is free."""
+    penalties = np.append(np.full(features.shape[1] - 1, PENALTY), 0)
+
+    def loss(weights: np.ndarray) -> float:
+        logits = features @ weights
+        return mass @ np.logaddexp(0, logits) - positive @ logits + penalties @ weights**2
+
+    weights = np.zeros(features.shape[1])
+    for _ in range(100):
+        chance = 1 / (1 + np.exp(-features @ weights))
+        gradient = features.T @ (mass * chance - positive) + 2 * penalties * weights
+        curvature = (features.T * (mass * chance * (1 - chance))) @ features + np.diag(2 * penalties)
+        step = np.linalg.solve(curvature, gradient)
+        while loss(weights - step) > loss(weights) + 1e-14:
+            step /= 2
+        weights -= step
+        if np.abs(step).max() < 1e-12:
+            break
+    return weights
+
+
+def fit_rule_weights(verdicts: DataFrame, tables: RuleTables) -> DataFrame:
+    """The odds ratio of each rule, and of the intercept, in a logistic regression; no rows unless both classes occur.
+
+    Seven flags have 128 combinations, so Spark reduces any number of names to a table of at most 128 rows, on which
+    the fit is exact.
+    """
+    cells = (
+        with_suspect_scores(verdicts, scored_pairs(verdicts, tables), tables)
+        .groupBy(*RULES)
+        .agg(F.count_if("is_phishing"), F.count("*"))
+        .collect()
+    )
+    table = np.array(cells, dtype=float).reshape(-1, len(RULES) + 2)
+    features = np.column_stack([table[:, :-2], np.ones(len(table))])
+    phishing, names = table[:, -2], table[:, -1]
+
+    rows = []
+    if 0 < phishing.sum() < names.sum():
+        weights = _newton_fit(features, phishing / names.sum(), names / names.sum())
+        rows = list(zip([*RULES, "intercept"], np.exp(weights).tolist(), (names @ features).astype(int).tolist()))
+    return verdicts.sparkSession.createDataFrame(rows, WEIGHT_SCHEMA)
 
 
 def learned_rule_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much each rule really raises the odds of phishing, to set against its hand-picked points."""
-    data = Dataset(spark, data_dir)
-    return fit_rule_weights(data.verdicts, data.detector)
+    verdicts = spark.read.schema(schemas.DOMAIN_VERDICTS).parquet(f"{data_dir}/domain_verdicts.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    return fit_rule_weights(current_verdicts(verdicts), RuleTables(config_lists, char_pairs, suffix_rules))
+
+
+# A phishing classifier
+
+
+def name_features(names: DataFrame, evidence: Evidence, tables: RuleTables, now: datetime) -> DataFrame:
+    """``names``, distinct and canonical, with a ``features`` vector on spelling, DNS, registration and web presence.
+
+    Nothing in it is fitted or taken from verdicts, so training and later scoring compute it alike.
+    """
+    ensure_checkpoint_dir(names.sparkSession)
+    lifetime = F.when(F.col("ip4_address").isNotNull() & (F.col("response_ttl") >= 0), F.col("response_ttl"))
+    dns = evidence.dns_records.groupBy(canonical("query_name").alias("domain")).agg(
+        F.min(lifetime).alias("shortest_ttl"),
+        F.min("asn").alias("network"),
+        F.max("asn").alias("last_network"),
+        (F.count("mx_address") > 0).alias("takes_mail"),
+    )
+    facts = (
+        with_suspect_scores(names, scored_pairs(names, tables), tables)
+        .checkpoint()
+        .join(dns.hint("merge"), "domain", "left")
+        .join(current_registrations(evidence.whois_lookups, now).hint("merge"), "domain", "left")
+        .join(current_certificates(evidence.tls_probes).hint("merge"), "domain", "left")
+        .join(current_responses(evidence.http_probes).hint("merge"), "domain", "left")
+    )
+
+    # Numbers are of about unit size, and zero where unknown.
+    domain, length, age_days = F.col("domain"), F.length("domain"), F.col("age_days")
+    numbers = {
+        **{flag: F.col(flag) for flag in (*RULES, "takes_mail", "is_newly_registered", "has_ssl")},
+        "best_pair_score": F.col("best_pair_score") / 8,
+        "name_length": F.ln(length),
+        "digits": F.log1p(F.regexp_count(domain, F.lit("[0-9]"))),
+        "hyphens": F.log1p(F.regexp_count(domain, F.lit("-"))),
+        "vowel_share": 4 * F.regexp_count(domain, F.lit("[aeiouy]")) / length,
+        "internationalised": domain.contains("xn--") | (F.octet_length(domain) > length),
+        "resolves": F.col("shortest_ttl").isNotNull(),
+        "shortest_ttl": F.log10(F.col("shortest_ttl") + 1.0) - 3,
+        "several_networks": F.col("network") != F.col("last_network"),
+        "registration_known": age_days.isNotNull(),
+        "age": F.log10(F.when(age_days < 0, 0).otherwise(age_days) + 1) - 2,
+        "serves_page": F.col("protocol").isNotNull(),
+        "redirects_away": ~url_host(F.col("final_url")).endswith(domain),
+        "luring_title": F.lower("title").rlike("|".join(TITLE_LURES)),
+    }
+    categories = {
+        "ending": F.substring_index(domain, ".", -1),
+        "network": F.col("network"),
+        "registrar": F.trim(F.lower("registrar")),
+        "name_service": F.lower(F.substring_index(F.get("name_servers", 0), ".", -2)),
+        "issuer": F.col("issuer_name"),
+    }
+    inputs = {name: F.zeroifnull(value.cast("double")) for name, value in numbers.items()} | categories
+    described = facts.select(*names.columns, *(value.alias(name) for name, value in inputs.items()))
+    hasher = FeatureHasher(inputCols=list(inputs), outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(described).select(*names.columns, "features")
+
+
+def train_and_evaluate(
+    verdicts: DataFrame, evidence: Evidence, tables: RuleTables, model_folder: str, cutoff: datetime, now: datetime
+) -> DataFrame:
+    """Train on the names decided before ``cutoff``, store the model, and score the other names with the stored copy.
+
+    Their area under the ROC curve is written to ``quality``. Unless the earlier names hold both classes there is
+    nothing to learn: no model is stored and every probability is their smoothed share of phishing.
+    """
+    ensure_checkpoint_dir(verdicts.sparkSession)
+    is_early, is_phishing = F.col("decided_at") < F.lit(cutoff), F.col("is_phishing")
+    names = verdicts.checkpoint()
+    quality = names.agg(
+        F.count_if(is_early).alias("training_names"),
+        F.count_if(is_early & is_phishing).alias("training_phishing"),
+        F.count_if(~is_early).alias("held_out_names"),
+        F.count_if(~is_early & is_phishing).alias("held_out_phishing"),
+    )
+    sizes = quality.first()
+
+    evidence = evidence.about(names, sizes.training_names + sizes.held_out_names)
+    examples = name_features(names, evidence, tables, now).withColumn("label", is_phishing.cast("double")).checkpoint()
+    training, held_out = examples.where(is_early), examples.where(~is_early)
+    if 0 < sizes.training_phishing < sizes.training_names:
+        learner = LogisticRegression(regParam=0.005, standardization=False, maxIter=30, tol=1e-3)
+        learner.fit(training).save(f"{model_folder}/model")
+        model = LogisticRegressionModel.load(f"{model_folder}/model")
+        scored = model.transform(held_out).withColumn("probability", vector_to_array(F.col("probability"))[1])
+    else:
+        scored = held_out.withColumn("probability", F.lit((sizes.training_phishing + 1) / (sizes.training_names + 2)))
+
+    if 0 < sizes.held_out_phishing < sizes.held_out_names:
+        area_under_roc = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(scored)
+        quality = quality.withColumn("area_under_roc", F.lit(area_under_roc))
+    quality.write.json(f"{model_folder}/quality")
+    return scored.select("domain", "is_phishing", "probability")
+
+
+def phishing_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trains and stores a model on the earlier verdicts; its probability of phishing for each later-decided name."""
+    verdicts = spark.read.schema(schemas.DOMAIN_VERDICTS).parquet(f"{data_dir}/domain_verdicts.parquet")
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
+    tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
+    http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+
+    return train_and_evaluate(
+        current_verdicts(verdicts),
+        Evidence(records, lookups, tls_probes, http_probes),
+        RuleTables(config_lists, char_pairs, suffix_rules),
+        work_folder(spark, "classifier"),
+        TRAINING_CUTOFF,
+        ANALYSIS_TIME,
+    )
+
+
+# Names made by a machine
+
+
+def _character_steps(labels: DataFrame) -> DataFrame:
+    """Each ``label`` with each ``previous`` character and the one ``following`` it, from its start to its end mark."""
+    label, place = F.col("label"), F.col("place")
+    previous = F.when(place == 0, START_MARK).otherwise(F.ascii(F.substring(label, place, 1)))
+    following = F.when(place == F.length(label), END_MARK).otherwise(F.ascii(F.substring(label, place + 1, 1)))
+    places = labels.select(label, F.explode(F.sequence(F.lit(0), F.length(label))).alias("place"))
+    return places.select(label, previous.alias("previous"), following.alias("following"))
+
+
+def fit_spelling_model(labels: DataFrame) -> DataFrame:
+    """How many ``times`` each character directly follows each other one in a table of distinct ``label`` values."""
+    return _character_steps(labels).groupBy("previous", "following").agg(F.count("*").alias("times"))
+
+
+def spelling_surprise(labels: DataFrame, model: DataFrame) -> DataFrame:
+    """Each distinct ``label`` with its mean ``surprise_bits`` per step. Every step counts as seen once more."""
+    step_count, outcomes = model.agg(F.count("*"), F.count_distinct("following")).first()
+    totals = model.groupBy("previous").agg(F.sum("times").alias("total"))
+    steps = _character_steps(labels.repartition(task_count(labels.sparkSession), "label"))
+    steps = skew_join(steps, model, ["previous", "following"], "left", salt_by="label", table_rows=step_count)
+    steps = skew_join(steps, totals, ["previous"], "left", salt_by="label", table_rows=step_count)
+    chance = (F.zeroifnull("times") + 1) / (F.zeroifnull("total") + max(outcomes, 1))
+    return steps.groupBy("label").agg(F.avg(-F.log2(chance)).alias("surprise_bits"))
 
 
 def random_name_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learns and stores how registered labels are usually spelled; how surprising each label is by that."""
-    data, path = Dataset(spark, data_dir), work_folder(spark, "spelling-model")
-    labels = checkpoint(data.suffixes.labels(data.dns_records, "query_name"))
-    SpellingModel.fit(labels).save(path)
-    return SpellingModel.load(spark, path).score(labels)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    model_path = work_folder(spark, "spelling-model")
+
+    labels = registered_names(records, "query_name", suffix_rules).select("label").distinct().checkpoint()
+    model = fit_spelling_model(labels)
+    model.write.parquet(model_path)
+    return spelling_surprise(labels, spark.read.schema(model.schema).parquet(model_path))
+
+
+# Campaigns
+
+
+def _campaign_links(suspects: DataFrame, suspect_count: int, evidence: Evidence) -> DataFrame:
+    """Each ``domain`` with the telling pairs of traits, ``one`` and ``other``, that it shares with another name."""
+    facts = (
+        suspects.join(current_registrations(evidence.whois_lookups, ANALYSIS_TIME).hint("merge"), "domain", "left")
+        .join(current_certificates(evidence.tls_probes).hint("merge"), "domain", "left")
+        .join(current_responses(evidence.http_probes).hint("merge"), "domain", "left")
+    )
+    # Every suspect has a row without an address, so that those that never resolved take part too.
+    homes = routed_hosting(evidence.dns_records).unionByName(suspects.select("domain"), allowMissingColumns=True)
+
+    creation_day, title = utc_date(F.unix_millis("created_at")).cast("string"), F.trim(F.lower("title"))
+    trait_values = {
+        "spelling": F.col("best_target"),
+        "registration": F.concat(F.trim(F.lower("registrar")), F.lit(" on "), creation_day),
+        "hosting": F.col("ip"),
+        "certificate": F.col("serial_number"),
+        "title": F.when((F.col("status_code") == 200) & (title != ""), title),
+    }
+    traits = [
+        F.when(value.isNotNull(), F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), value).alias("id")))
+        for kind, value in trait_values.items()
+    ]
+    profiles = (
+        skew_join(homes, facts, ["domain"], salt_by="ip", table_rows=suspect_count)
+        .select("domain", F.array_compact(F.array(*traits)).alias("traits"))
+        .checkpoint()
+    )
+    bound = profiles.count() * len(traits)
+
+    usage = (
+        profiles.select("domain", F.explode("traits.id").alias("trait"))
+        .groupBy("trait")
+        .agg(F.count_distinct("domain").alias("names"))
+    )
+    held = (
+        profiles.withColumn("one", F.explode("traits"))
+        .withColumn("other", F.explode("traits"))
+        .where(F.col("one.kind") < F.col("other.kind"))
+        .select(
+            "domain",
+            F.col("one.id").alias("one"),
+            F.col("other.id").alias("other"),
+            F.concat_ws("+", "one.kind", "other.kind").alias("kinds"),
+        )
+        .distinct()
+    )
+    shared = held.groupBy("one", "other").agg(F.count("*").alias("together")).where(F.col("together") > 1)
+    shared = skew_join(shared, usage.toDF("one", "with_one"), ["one"], salt_by="other", table_rows=bound)
+    shared = skew_join(shared, usage.toDF("other", "with_other"), ["other"], salt_by="one", table_rows=bound)
+    by_chance = F.col("with_one") / max(suspect_count, 1) * F.col("with_other")
+    needed = F.greatest(MIN_LIFT * by_chance, by_chance + MIN_DEVIATIONS * F.sqrt(by_chance))
+    telling = shared.where(F.col("together") >= needed)
+    return skew_join(held, telling, ["one", "other"], "left_semi", salt_by="domain", table_rows=bound)
+
+
+def discover_campaigns(pairs: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each suspicious name of the scored ``pairs`` with its ``campaign``, named after the campaign's smallest name.
+
+    One shared trait proves little, since many names share a brand or a cheap host. Names are linked when they share
+    two traits of different kinds that seldom meet by chance, and a campaign is what such links connect.
+    ``linked_by`` says which kinds of traits tie a name to others; a name without links is a campaign of one.
+    """
+    ensure_checkpoint_dir(pairs.sparkSession)
+    suspects = (
+        pairs.withColumn("domain", canonical("suspect"))
+        .where((F.col("similarity_score") >= MIN_CAMPAIGN_SCORE) & F.col("domain").isNotNull())
+        .groupBy("domain")
+        .agg(
+            F.min_by("target", F.struct(-F.col("similarity_score"), "target")).alias("best_target"),
+            F.max("similarity_score").alias("best_score"),
+        )
+        .checkpoint()
+    )
+    suspect_count = suspects.count()
+    links = _campaign_links(suspects, suspect_count, evidence.about(suspects, suspect_count)).checkpoint()
+
+    # Names and pairs of traits are both nodes, so a pair that many names share costs only one edge for each.
+    name_node = F.concat(F.lit("name "), "domain")
+    edges = links.select(F.format_string("link %d %d", "one", "other").alias("a"), name_node.alias("b"))
+    reasons = links.groupBy("domain").agg(F.sort_array(F.collect_set("kinds")).alias("linked_by"))
+    members = (
+        suspects.join(reasons.hint("merge"), "domain", "left")
+        .withColumn("node", name_node)
+        .join(connected_components(edges).hint("merge"), "node", "left")
+        .withColumns({"component": F.coalesce("component", "node"), "linked_by": F.coalesce("linked_by", F.array())})
+        .checkpoint()
+    )
+    campaigns = members.groupBy("component").agg(F.min("domain").alias("campaign"), F.count("*").alias("campaign_size"))
+    named = skew_join(members, campaigns, ["component"], salt_by="domain", table_rows=suspect_count)
+    return named.select("domain", "campaign", "campaign_size", "best_target", "best_score", "linked_by")
 
 
 def campaign_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suspicious names grouped into campaigns by spelling, registration, hosting, certificate and page title."""
-    data = Dataset(spark, data_dir)
-    return discover_campaigns(data.detector.score_pairs(canonical_names(data.dns_records)), data.evidence)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
+    tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
+    http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+
+    names = name_occurrences(records, strip_dots=()).select(canonical("domain").alias("domain")).distinct()
+    pairs = scored_pairs(names, RuleTables(config_lists, char_pairs, suffix_rules))
+    return discover_campaigns(pairs, Evidence(records, lookups, tls_probes, http_probes))

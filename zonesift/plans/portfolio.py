@@ -1,43 +1,362 @@
-"""Searches in which both sides are large: a whole portfolio, or all measured labels among themselves."""
+"""Searches in which both sides are large: a whole portfolio of protected names, or all measured labels at once.
 
-from pyspark.sql import DataFrame, SparkSession
+A portfolio is a table of ``(owner_id, domain_name)``. Names on both sides are split by public-suffix rules.
+"""
 
-from zonesift.operators import label_similarity, portfolio
-from zonesift.plans.dataset import ANALYSIS_TIME, Dataset
+from fractions import Fraction
 
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-def portfolio_typosquats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queried registrations that are a typing error away from a protected one, and whether one owner holds both."""
-    data = Dataset(spark, data_dir)
-    return portfolio.typosquats(data.brand_portfolio, data.dns_records, data.suffixes, data.characters)
+from zonesift.functions.expressions import beside_keyword, has_token, swapped, whole_days
+from zonesift.operators.components import connected_components
+from zonesift.operators.names import registered_names
+from zonesift.operators.skew import fits_broadcast, skew_join, task_count
+from zonesift.operators.text_keys import (
+    BUDGET_COLUMNS,
+    MAX_LENGTH_DIFFERENCE,
+    refine_typo_keys,
+    with_substring_keys,
+    with_typo_keys,
+    with_typo_verdict,
+)
+from zonesift.plans.audits import certificate_time, mail_policies
+from zonesift.plans.reports import ANALYSIS_TIME, current_certificates, current_registrations
+from zonesift.sources import schemas
+from zonesift.sources.files import ensure_checkpoint_dir
+from zonesift.sources.schemas import NO_ERROR
 
+# A key that more protected names share than this, such as a common ending, is made more specific before the join.
+# Keys that are still crowded after a few such refinements belong to nearly equal labels, and are joined as they are.
+CROWDED_KEY = 256
+REFINEMENTS = 2
+LONGEST_LABEL = 63
+MIN_TRIGRAM_SIMILARITY = Fraction(3, 5)
+CHANGE_KINDS = ("confusable", "keyboard", "omission", "swap")
+RENEWAL_DAYS = 30
 
-def portfolio_combo_squats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queried names that embed a protected label beside a lure word, in a subdomain or as a token."""
-    data = Dataset(spark, data_dir)
-    return portfolio.combo_squats(data.brand_portfolio, data.dns_records, data.suffixes, data.config)
+
+# Typing errors
+
+
+def _typo_candidates(targets: DataFrame, suspects: DataFrame, crowded_key: int, refinements: int) -> DataFrame:
+    """Join the typo keys of both sides, first splitting crowded keys by what the labels hold besides the key."""
+    targets = targets.checkpoint()
+    key_count = targets.count()
+    crowded = targets.groupBy("key").count().where(F.col("count") > crowded_key).select("key")
+    crowded_count = crowded.count() if refinements else 0
+    if not crowded_count:
+        return skew_join(suspects.drop(*BUDGET_COLUMNS), targets, ["key"], salt_by="suspect", table_rows=key_count)
+
+    rare_targets = skew_join(targets, crowded, ["key"], "left_anti", salt_by="target", table_rows=crowded_count)
+    crowded_targets = skew_join(targets, crowded, ["key"], "left_semi", salt_by="target", table_rows=crowded_count)
+    crowded_suspects = skew_join(suspects, crowded, ["key"], "left_semi", salt_by="suspect", table_rows=crowded_count)
+    direct = skew_join(suspects.drop(*BUDGET_COLUMNS), rare_targets, ["key"], salt_by="suspect", table_rows=key_count)
+    refined = _typo_candidates(
+        refine_typo_keys(crowded_targets, "target"),
+        refine_typo_keys(crowded_suspects, "suspect"),
+        crowded_key,
+        refinements - 1,
+    )
+    return direct.unionByName(refined)
+
+
+def portfolio_typosquats(spark: SparkSession, data_dir: str, *, crowded_key: int = CROWDED_KEY) -> DataFrame:
+    """Queried registrations whose label is a typing error away from a protected one, and whether one owner has both."""
+    ensure_checkpoint_dir(spark)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
+
+    holdings = (
+        registered_names(portfolio, "domain_name", suffix_rules, "owner_id")
+        .select("owner_id", F.col("registered_domain").alias("target"), F.col("label").alias("target_label"))
+        .distinct()
+        .checkpoint()
+    )
+    holding_count, longest = holdings.agg(F.count("*"), F.zeroifnull(F.max(F.length("target_label")))).first()
+    queried = (
+        registered_names(records, "query_name", suffix_rules)
+        .select(F.col("registered_domain").alias("suspect"), F.col("label").alias("suspect_label"))
+        .distinct()
+        .checkpoint()
+    )
+    targets = holdings.drop("owner_id").distinct()
+    suspects = queried.where(F.length("suspect_label") <= longest + MAX_LENGTH_DIFFERENCE)
+    candidates = _typo_candidates(
+        with_typo_keys(targets, "target"),
+        with_typo_keys(suspects.repartition(task_count(spark), "suspect"), "suspect"),
+        crowded_key,
+        REFINEMENTS,
+    )
+    pairs = (
+        with_typo_verdict(candidates, char_pairs)
+        .where(F.col("is_typo") & (F.col("target") != F.col("suspect")))
+        .select("target", "suspect", "edit_distance")
+        .checkpoint()
+    )
+
+    suspect_owners = holdings.select(F.col("target").alias("suspect"), "owner_id")
+    held_together = (
+        skew_join(pairs, suspect_owners, ["suspect"], salt_by="target", table_rows=holding_count)
+        .join(holdings.hint("merge"), ["target", "owner_id"], "left_semi")
+        .select("target", "suspect", F.lit(True).alias("same_owner"))
+        .distinct()
+    )
+    return (
+        pairs.join(held_together.hint("merge"), ["target", "suspect"], "left")
+        .fillna(False, ["same_owner"])
+        .withColumnRenamed("target", "protected")
+    )
 
 
 def domain_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-error variants of every protected domain, to register defensively, and which are already in use."""
-    data = Dataset(spark, data_dir)
-    return portfolio.one_error_variants(data.brand_portfolio, data.dns_records, data.suffixes, data.char_pairs)
+    """The one-error variants of every protected domain, to register defensively, and which of them already resolve."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
 
+    label, place, changed = F.col("label"), F.col("place"), F.col("changed")
+    positions = (
+        registered_names(portfolio, "domain_name", suffix_rules)
+        .select(F.col("registered_domain").alias("protected"), "label", "suffix")
+        .distinct()
+        .repartition(task_count(spark), "protected")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(label))))
+        .withColumn("original", F.substring(label, place, 1))
+    )
+    substitutes = char_pairs.where(F.col("kind").isin("confusable", "keyboard"))
+    replacements = (
+        skew_join(positions, substitutes, ["original"], salt_by="protected", table_rows=substitutes.count())
+        .withColumn("changed", F.overlay(label, F.lower("substitute"), place, 1))
+        .select("protected", "label", "suffix", "kind", "changed")
+    )
+    slips = positions.withColumns(
+        {"omission": F.overlay(label, F.lit(""), place, 1), "swap": swapped(label, place)}
+    ).unpivot(["protected", "label", "suffix"], ["omission", "swap"], "kind", "changed")
+    kinds = F.array_compact(F.array(*(F.when(F.bool_or(F.col("kind") == kind), kind) for kind in CHANGE_KINDS)))
+    variants = (
+        replacements.unionByName(slips)
+        .where((changed != "") & (changed != label))
+        .groupBy("protected", F.concat_ws(".", changed, "suffix").alias("candidate"))
+        .agg(kinds.alias("kinds"))
+    )
 
-def portfolio_weak_spots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each protected domain with what invites abuse of it: a lapsing registration or certificate, no mail policy."""
-    data = Dataset(spark, data_dir)
-    return portfolio.weak_spots(data.brand_portfolio, data.evidence, data.suffixes, ANALYSIS_TIME)
+    resolving = (
+        registered_names(records.where(F.col("status_code") == NO_ERROR), "query_name", suffix_rules)
+        .select(F.col("registered_domain").alias("candidate"))
+        .distinct()
+        .withColumn("in_use", F.lit(True))
+    )
+    return (
+        variants.join(resolving.hint("merge"), "candidate", "left")
+        .fillna(False, ["in_use"])
+        .select("protected", "candidate", "kinds", "in_use")
+    )
+
+
+def typo_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queried labels grouped into families that single typing errors connect; needs no watch-list.
+
+    An error adds, drops or replaces one character or swaps two adjacent ones. Labels that differ in just one position
+    form a clique. It is connected as a star and its links are only counted, so it costs rows in proportion to its
+    size, which the alphabet bounds. Labels without a link are left out.
+    """
+    ensure_checkpoint_dir(spark)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+
+    labels = (
+        registered_names(records, "query_name", suffix_rules)
+        .groupBy("label")
+        .agg(F.count_distinct("suffix").alias("registrations"))
+        .checkpoint()
+    )
+    a, b, place = F.col("a"), F.col("b"), F.col("place")
+    shortened = F.overlay(a, F.lit(""), place, 1)
+    positions = (
+        labels.select(F.col("label").alias("a"))
+        .repartition(task_count(spark), "a")
+        .withColumn("place", F.explode(F.sequence(F.lit(1), F.length(a))))
+    )
+    clique = Window.partitionBy("place", "shortened")
+    replacements = (
+        positions.withColumn("shortened", shortened)
+        .select(a, F.min(a).over(clique).alias("b"), (F.count("*").over(clique) - 1).alias("a_links"))
+        .where(F.col("a_links") > 0)
+        .withColumn("b_links", F.lit(0))
+    )
+    omissions_and_swaps = (
+        positions.select(a, F.explode(F.array(shortened, swapped(a, place))).alias("b"))
+        # A swap is found from both of its ends, so only the end that sorts first keeps it.
+        .where((F.length(b) < F.length(a)) | (a < b))
+        .join(labels.select(F.col("label").alias("b")).hint("merge"), "b", "left_semi")
+        .distinct()
+        .withColumns({"a_links": F.lit(1), "b_links": F.lit(1)})
+    )
+    links = replacements.unionByName(omissions_and_swaps).checkpoint()
+
+    neighbours = (
+        links.select("a", "a_links")
+        .union(links.select("b", "b_links"))
+        .groupBy(a.alias("label"))
+        .agg(F.sum("a_links").alias("neighbours"))
+    )
+    members = connected_components(links.select("a", "b")).withColumnRenamed("node", "label").checkpoint()
+    families = members.groupBy("component").agg(F.min("label").alias("family"), F.count("*").alias("family_size"))
+    return (
+        skew_join(members, families, ["component"], salt_by="label", table_rows=members.count())
+        .join(neighbours.hint("merge"), "label")
+        .join(labels.hint("merge"), "label")
+        .select("label", "family", "family_size", "neighbours", "registrations")
+    )
+
+
+# Embedded and similar labels
+
+
+def portfolio_combo_squats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queried names of other registrations that hold a protected label: by a lure word, in a subdomain or as a token.
+
+    Names are cut into substrings of just the lengths that protected labels have, and those are joined with the labels.
+    """
+    ensure_checkpoint_dir(spark)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
+
+    keywords = config_lists.where(F.col("list_name") == "keywords").select("entry").dropna()
+    if fits_broadcast(spark, keywords.count()):
+        keywords = F.broadcast(keywords)
+
+    brand, label = F.col("brand"), F.col("label")
+    anchor = F.substring(brand.cast("binary"), 1, LONGEST_LABEL)
+    protected = (
+        registered_names(portfolio, "domain_name", suffix_rules)
+        .select(F.col("registered_domain").alias("protected"), label.alias("brand"))
+        .distinct()
+        .withColumn("key", F.xxhash64(anchor))
+        .checkpoint()
+    )
+    protected_count, widths = protected.agg(F.count("*"), F.collect_set(F.length(anchor))).first()
+
+    suspects = registered_names(records, "query_name", suffix_rules).repartition(task_count(spark), "label", "domain")
+    substrings = with_substring_keys(suspects, F.concat_ws(".", "subdomain", label), widths or [LONGEST_LABEL])
+    return (
+        skew_join(substrings, protected, ["key"], salt_by="domain", table_rows=protected_count)
+        .where(F.col("registered_domain") != F.col("protected"))
+        .select(
+            "protected",
+            F.col("domain").alias("suspect"),
+            beside_keyword(label, brand, keywords).alias("with_keyword"),
+            F.col("subdomain").contains(brand).alias("in_subdomain"),
+            has_token(label, brand).alias("as_token"),
+        )
+        .where(F.col("with_keyword") | F.col("in_subdomain") | F.col("as_token"))
+        .distinct()
+    )
 
 
 def approx_similar_portfolio_names(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queried labels that share at least 60% of their trigrams with a protected label."""
-    data = Dataset(spark, data_dir)
-    protected = data.suffixes.labels(data.brand_portfolio, "domain_name")
-    return label_similarity.similar_by_trigrams(protected, data.suffixes.labels(data.dns_records, "query_name"))
+    """Queried labels that share at least 60% of their trigrams (Jaccard) with a different, protected label.
 
+    With trigrams ordered from rare to common, the first two that a similar pair shares lie near the front of both
+    labels. So labels are keyed by pairs of their rarest trigrams. Common endings seldom become keys, and no pair is
+    missed (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
+    """
+    ensure_checkpoint_dir(spark)
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
-def typo_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Queried labels grouped into families that single typing errors connect; needs no watch-list."""
-    data = Dataset(spark, data_dir)
-    return label_similarity.single_error_families(data.suffixes.registrations(data.dns_records, "query_name"))
+    is_protected = F.col("is_protected")
+    names = portfolio.select("domain_name", F.lit(True).alias("is_protected")).union(
+        records.select("query_name", F.lit(False))
+    )
+    runs = F.transform(F.sequence(F.lit(1), F.length("label") - 2), lambda start: F.substring("label", start, 3))
+    trigrams = (
+        registered_names(names, "domain_name", suffix_rules, "is_protected")
+        .select("label", "is_protected")
+        .distinct()
+        .checkpoint()
+        .where(F.length("label") >= 3)
+        .repartition(task_count(spark), "label")
+        .withColumn("trigram", F.explode(F.array_distinct(runs)))
+    )
+    usage = trigrams.where(is_protected).groupBy("trigram").agg(F.count("*").alias("uses")).checkpoint()
+
+    # A similar label can lack only so many of the trigrams, so it has at least two among that many plus two.
+    shared_part, whole = MIN_TRIGRAM_SIMILARITY.as_integer_ratio()
+    may_lack = (F.size("rarest_first") * (whole - shared_part) / whole).cast("int")
+    front = F.filter(F.slice("rarest_first", 1, may_lack + 2), lambda entry: entry["uses"].isNotNull())
+    one_suffices = F.size("trigrams") * shared_part <= whole
+    ordered = (
+        skew_join(trigrams, usage, ["trigram"], "left", salt_by="label", table_rows=usage.count())
+        .groupBy("label", "is_protected")
+        .agg(F.sort_array(F.collect_list(F.struct("uses", "trigram"))).alias("rarest_first"))
+        .withColumns({"trigrams": F.col("rarest_first.trigram"), "front": front["trigram"]})
+    )
+    keys = (
+        ordered.withColumn("one", F.explode_outer("front"))
+        .withColumn("other", F.explode_outer("front"))
+        .where((F.col("one") < F.col("other")) | ((F.col("one") == F.col("other")) & one_suffices))
+        .select("label", "trigrams", F.xxhash64("one", "other").alias("key"), "is_protected")
+    )
+    protected = keys.where(is_protected).drop("is_protected").toDF("protected_label", "protected_trigrams", "key")
+    protected = protected.checkpoint()
+    suspects = keys.where(~is_protected).drop("is_protected").toDF("suspect_label", "suspect_trigrams", "key")
+
+    shared = F.size(F.array_intersect("protected_trigrams", "suspect_trigrams"))
+    both_sizes = F.size("protected_trigrams") + F.size("suspect_trigrams")
+    is_similar = shared * (whole + shared_part) >= both_sizes * shared_part
+    return (
+        skew_join(suspects, protected, ["key"], salt_by="suspect_label", table_rows=protected.count())
+        .where((F.col("protected_label") != F.col("suspect_label")) & is_similar)
+        .select("protected_label", "suspect_label", (shared / (both_sizes - shared)).alias("similarity"))
+        .distinct()
+    )
+
+
+# The portfolio's own state
+
+
+def portfolio_weak_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's domains with the ``warnings`` that make a domain easy to lose or to forge.
+
+    A warning needs an observation: nothing is said about a domain's mail, say, unless it was asked for mail hosts.
+    """
+    ensure_checkpoint_dir(spark)
+    portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
+    tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
+
+    holdings = (
+        registered_names(portfolio, "domain_name", suffix_rules, "owner_id")
+        .select("owner_id", F.col("registered_domain").alias("domain"))
+        .distinct()
+        .checkpoint()
+    )
+    now = F.lit(ANALYSIS_TIME)
+    warnings = F.array(
+        F.when(F.col("registration_days_left") < RENEWAL_DAYS, "registration_expiring"),
+        F.when(F.col("certificate_days_left") < RENEWAL_DAYS, "certificate_expiring"),
+        F.when(~F.col("has_spf"), "no_spf"),
+        F.when(~F.col("has_dmarc"), "no_dmarc"),
+    )
+    checked = (
+        holdings.select("domain")
+        .distinct()
+        .join(current_registrations(lookups, ANALYSIS_TIME).hint("merge"), "domain", "left")
+        .join(current_certificates(tls_probes).hint("merge"), "domain", "left")
+        .join(mail_policies(records).hint("merge"), "domain", "left")
+        .withColumn("registration_days_left", whole_days(now, "expiration_date"))
+        .withColumn("certificate_days_left", whole_days(now, certificate_time(F.col("not_after"))))
+        .withColumn("warnings", F.array_compact(warnings))
+        .select("domain", "registration_days_left", "certificate_days_left", "warnings")
+    )
+    return skew_join(holdings, checked, ["domain"], salt_by="owner_id")

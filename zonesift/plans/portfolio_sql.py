@@ -1,6 +1,7 @@
 """The results of :mod:`zonesift.plans.portfolio` in DuckDB SQL."""
 
-from zonesift.plans.reports_sql import AUDITED_CERTIFICATES, CURRENT_REGISTRATIONS, MAIL_POLICIES
+from zonesift.plans.audits_sql import AUDITED_CERTIFICATES, MAIL_POLICIES
+from zonesift.plans.reports_sql import CURRENT_REGISTRATIONS
 from zonesift.plans.shared_sql import (
     IS_BESIDE_KEYWORD,
     IS_TOKEN,

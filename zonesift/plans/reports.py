@@ -1,78 +1,254 @@
-"""Reports on single names: their records, registration, certificate and web page."""
+"""Reports on single names: their DNS records, registration, certificate and web page, apart and joined together.
+
+Registrations, certificates, pages and verdicts come as logs of observations, in which the latest of a name counts and
+the greater id breaks a tie. That is taken with ``max_by`` and not with a window, so each task reduces a much-observed
+name to one row before the shuffle.
+"""
+
+from collections.abc import Collection
+from datetime import datetime, timezone
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from zonesift.functions.expressions import canonical, whole_days
+from zonesift.operators.names import name_occurrences, with_suffix_parts
+from zonesift.operators.skew import fits_broadcast
+from zonesift.sources import schemas
+from zonesift.sources.files import work_folder
+
+# The named queries take registration ages at this fixed moment, so that their results can be reproduced.
+ANALYSIS_TIME = datetime(2025, 1, 5, tzinfo=timezone.utc)
+NEW_DOMAIN_DAYS = 30
+PROTOCOLS = ("https", "http")
+
+# Suffixes whose names are free or nearly so, and therefore much abused.
+ABUSED_SUFFIXES = ("tk", "ml", "ga", "cf", "gq", "top", "xyz")
+
+# The DNS record types that a dossier lists.
+RECORD_TYPES = """
+    A AAAA AFSDB APL CAA CDNSKEY CDS CERT CNAME CSYNC DHCID DNAME DNSKEY DS EUI48 EUI64 HINFO HIP HTTPS IPSECKEY KX
+    LOC MX NAPTR NS NSEC NSEC3 NSEC3PARAM OPENPGPKEY PTR RP RRSIG SIG SMIMEA SOA SRV SSHFP SVCB TLSA TXT URI
+""".split()
+
+# What the status code of a query without answers means.
+FAILURE_REASONS = {0: "no record", 2: "server failure", 3: "no such name", 5: "refused"}
+
+# Prefixes of the columns that describe a measurement; any other prefix is the record type that a column belongs to.
+GENERAL_PREFIXES = frozenset("file row query response timestamp worker status ad section ip ip4 ip6 as".split())
+
+SECURITY_FLAGS = ("is_newly_registered", "has_ssl", "uses_cloudflare", "suspicious_tld")
+REPORT_COLUMNS = (
+    "domain",
+    "registered_domain",
+    "record_types",
+    "ip_addresses",
+    "registrar",
+    "age_days",
+    "whois_error",
+    "issuer_name",
+    "tls_error",
+    "protocol",
+    "status_code",
+    "final_url",
+    "title",
+    *SECURITY_FLAGS,
+)
+
+
+# DNS records
+
+
+def record_profiles(records: DataFrame) -> DataFrame:
+    """Per name and record type asked: the distinct answers as text, or else the worst status as ``failure_code``.
+
+    An answer's text is its address, or the values of the columns that are named after its type, joined by blanks.
+    """
+    columns_of_type: dict[str, list[Column]] = {}
+    for column in records.columns:
+        prefix, separator, _ = column.partition("_")
+        if separator and prefix not in GENERAL_PREFIXES:
+            columns_of_type.setdefault(prefix, []).append(records[column].cast("string"))
+
+    asked_type, lower_type = F.col("query_type"), F.lower("query_type")
+    fields = F.when(asked_type == "A", F.array("ip4_address")).when(asked_type == "AAAA", F.array("ip6_address"))
+    for prefix, columns in columns_of_type.items():
+        fields = fields.when(lower_type == prefix, F.array(*columns))
+
+    answers = records.select(
+        canonical("query_name").alias("domain"),
+        asked_type.alias("record_type"),
+        "status_code",
+        F.when(F.col("response_type") == asked_type, fields).alias("fields"),
+    ).where(F.col("domain").isNotNull() & F.col("record_type").isNotNull())
+    text = F.when(F.array_max("fields").isNotNull(), F.array_join("fields", " "))
+    profiles = answers.groupBy("domain", "record_type").agg(
+        F.sort_array(F.collect_set(text)).alias("record_values"), F.max("status_code").alias("worst_status")
+    )
+    failure_code = F.when(F.size("record_values") == 0, F.col("worst_status"))
+    return profiles.select("domain", "record_type", "record_values", failure_code.alias("failure_code"))
 
-from pyspark.sql import DataFrame, SparkSession
 
-from zonesift.jobs.scan import write_dossiers
-from zonesift.operators import dns_facts, triage, web_audit
-from zonesift.operators.domain_reports import REPORT_COLUMNS, SECURITY_FLAGS, domain_facts
-from zonesift.operators.found_names import canonical_names, name_occurrences
-from zonesift.plans.dataset import ANALYSIS_TIME, Dataset
-from zonesift.runtime import work_folder
+def record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answers, or the failure, for every name and record type that was asked."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    return record_profiles(records)
 
 
-def _facts(data: Dataset) -> DataFrame:
-    return domain_facts(canonical_names(data.dns_records), data.evidence, data.suffixes, ANALYSIS_TIME)
+# Registrations
 
 
-def domain_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per measured name with its records, registration, certificate, web response and security flags."""
-    return _facts(Dataset(spark, data_dir)).selectExpr(*REPORT_COLUMNS)
+def current_registrations(lookups: DataFrame, now: datetime) -> DataFrame:
+    """Each name's latest lookup, with its age at ``now``. A failed lookup gives only its ``whois_error``."""
+    recency, succeeded = F.struct("observed_at", "lookup_id"), F.col("error_text").isNull()
+    facts = ("registrar", "created_at", "expiration_date", "updated_date", "name_servers")
+    latest = (
+        lookups.withColumns({"domain": canonical("domain_name"), "created_at": F.get("creation_date", 0)})
+        .where(F.col("domain").isNotNull())
+        .groupBy("domain")
+        .agg(
+            *(F.max_by(F.when(succeeded, F.col(fact)), recency).alias(fact) for fact in facts),
+            F.max_by("error_text", recency).alias("whois_error"),
+        )
+    )
+    age_days = whole_days("created_at", F.lit(now))
+    is_new = F.coalesce(age_days < NEW_DOMAIN_DAYS, F.lit(False))
+    return latest.select(
+        "domain", *facts, age_days.alias("age_days"), is_new.alias("is_newly_registered"), "whois_error"
+    )
 
 
-def security_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each measured name is newly registered, has a certificate, is behind a proxy or has an abused suffix."""
-    return _facts(Dataset(spark, data_dir)).selectExpr("domain", *SECURITY_FLAGS)
+def whois_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current registration of each looked-up name, with its age."""
+    lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
+    return current_registrations(lookups, ANALYSIS_TIME)
 
 
-def domain_dossier_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the nested JSON dossier of every measured name, and returns an index of the written documents."""
-    data = Dataset(spark, data_dir)
-    names, folder = name_occurrences(data.dns_records, strip_dots=()), work_folder(spark, "dossiers")
-    return write_dossiers(names, data.evidence, data.suffixes, folder, ANALYSIS_TIME).selectExpr(
+# Certificates
+
+
+def _last_value_map(pairs: Column) -> Column:
+    """A map from a list of ``(attr, val)``. Pairs that hold a null are skipped, and the last of an attr wins."""
+
+    def put(known: Column, pair: Column) -> Column:
+        others = F.map_filter(known, lambda attr, _: attr != pair["attr"])
+        return F.map_concat(others, F.create_map(pair["attr"], pair["val"]))
+
+    usable = F.filter(F.coalesce(pairs, F.array()), lambda pair: pair["attr"].isNotNull() & pair["val"].isNotNull())
+    return F.aggregate(usable, F.create_map().cast("map<string, string>"), put)
+
+
+def current_certificates(probes: DataFrame) -> DataFrame:
+    """Each name's latest certificate. A failed probe gives only its ``tls_error``.
+
+    ``subject`` and ``issuer`` become maps, from the first pair of each of their components.
+    """
+    recency, succeeded = F.struct("observed_at", "probe_id"), F.col("error_text").isNull()
+    facts = ("subject", "issuer", "cert_version", "serial_number", "not_before", "not_after", "san")
+    latest = (
+        probes.withColumn("domain", canonical("domain_name"))
+        .where(F.col("domain").isNotNull())
+        .groupBy("domain")
+        .agg(
+            *(F.max_by(F.when(succeeded, F.col(fact)), recency).alias(fact) for fact in facts),
+            F.max("observed_at").alias("probed_at"),
+            F.max_by(succeeded, recency).alias("has_ssl"),
+            F.max_by("error_text", recency).alias("tls_error"),
+        )
+    )
+    as_maps = {
+        party: F.when(F.col("has_ssl"), _last_value_map(F.transform(party, lambda component: F.get(component, 0))))
+        for party in ("subject", "issuer")
+    }
+    return latest.withColumns(as_maps).withColumns(
+        {"issuer_name": F.col("issuer")["commonName"], "alt_names": F.col("san.val")}
+    )
+
+
+def tls_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current certificate of each probed name, with its subject and issuer as sorted ``attr=val`` texts."""
+    probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
+    subject_pairs, issuer_pairs = (
+        F.sort_array(F.transform(F.map_entries(party), lambda pair: F.concat_ws("=", pair["key"], pair["value"])))
+        for party in ("subject", "issuer")
+    )
+    return current_certificates(probes).select(
         "domain",
-        "domain_parts.registered_domain",
-        "size(dns_records) AS record_type_count",
-        "map_keys(map_filter(dns_records, (type, answers) -> size(answers) > 0)) AS answered_types",
-        "ip_addresses",
-        "whois_info.registrar",
-        "whois_info.age_days",
-        "ssl_info.serialNumber AS serial_number",
-        "http_info.https.status_code AS https_status",
-        "http_info.http.status_code AS http_status",
-        "security_checks.*",
+        subject_pairs.alias("subject_pairs"),
+        issuer_pairs.alias("issuer_pairs"),
+        "issuer_name",
+        "cert_version",
+        "serial_number",
+        "not_before",
+        "not_after",
+        "alt_names",
+        "tls_error",
     )
 
 
-def record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The answers, or the failure, for every name and record type that was asked."""
-    return dns_facts.record_profiles(Dataset(spark, data_dir).dns_records)
+# Web pages
 
 
-def whois_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current registration of each looked-up name, with its age."""
-    return Dataset(spark, data_dir).registrations
+def page_title(body: Column) -> Column:
+    """The raw text after the first bare ``<title>``, up to the next title tag or the end; null without that tag."""
+    after_tag = F.split_part(body, F.lit("<title>"), F.lit(2))
+    return F.when(body.contains("<title>"), F.substring_index(after_tag, "</title>", 1))
 
 
-def tls_certificates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current certificate of each probed name, flattened."""
-    pairs = (
-        f"sort_array(transform(map_entries({name}), pair -> concat(pair.key, '=', pair.value))) AS {name}_pairs"
-        for name in ("subject", "issuer")
+def current_responses(probes: DataFrame) -> DataFrame:
+    """Each name's latest web response, by https if that works and else by http.
+
+    The fields of the chosen response have plain names; those of either protocol are also there under its prefix.
+    Bodies are reduced to their length and title before the shuffle.
+    """
+    answered = F.col("error_text").isNull()
+    names_proxy = F.exists("headers", lambda header: F.lower(header["val"]).contains("cloudflare"))
+    observations = probes.select(
+        canonical("domain_name").alias("domain"),
+        *(
+            F.when(F.col("protocol") == protocol, F.struct("observed_at", "probe_id")).alias(f"{protocol}_recency")
+            for protocol in PROTOCOLS
+        ),
+        "status_code",
+        "final_url",
+        "headers",
+        F.col("history").alias("redirects"),
+        F.length("body").alias("content_length"),
+        page_title(F.col("body")).alias("title"),
+        answered.alias("answered"),
+        F.col("error_text").alias("error"),
+        (answered & names_proxy).alias("proxied"),
+    ).where(F.col("domain").isNotNull())
+
+    fields = ("status_code", "final_url", "redirects", "content_length", "title")
+    per_protocol = observations.groupBy("domain").agg(
+        *(
+            F.max_by(field, f"{protocol}_recency").alias(f"{protocol}_{field}")
+            for protocol in PROTOCOLS
+            for field in (*fields, "headers", "answered", "error")
+        ),
+        F.max_by("proxied", "https_recency").alias("uses_cloudflare"),
     )
-    validity = ("cert_version", "serial_number", "not_before", "not_after")
-    certificates = Dataset(spark, data_dir).certificates
-    return certificates.selectExpr("domain", *pairs, "issuer_name", *validity, "alt_names", "tls_error")
+    by_https, by_http = F.col("https_answered"), F.col("http_answered")
+    chosen = {
+        field: F.when(by_https, F.col(f"https_{field}")).when(by_http, F.col(f"http_{field}")) for field in fields
+    }
+    chosen["protocol"] = F.when(by_https, "https").when(by_http, "http")
+    chosen["http_error"] = F.when(by_https, None).otherwise(F.col("http_error"))
+    return per_protocol.withColumns(chosen)
 
 
 def http_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current web response of each probed name, by https where that works."""
-    return Dataset(spark, data_dir).responses.selectExpr(
+    probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
+    return current_responses(probes).select(
         "domain",
         "protocol",
         "status_code",
         "final_url",
-        "redirects.url AS redirect_urls",
-        "redirects.status_code AS redirect_codes",
+        F.col("redirects.url").alias("redirect_urls"),
+        F.col("redirects.status_code").alias("redirect_codes"),
         "content_length",
         "title",
         "https_error",
@@ -80,52 +256,195 @@ def http_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def certificate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each name's certificate had expired, covers the name, and is used by other names."""
-    return web_audit.audit_certificates(Dataset(spark, data_dir).certificates)
+# Verdicts
 
 
-def cross_domain_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names whose page leads to another registered domain, and how many names lead to the same one."""
-    data = Dataset(spark, data_dir)
-    return web_audit.offsite_redirects(data.responses, data.suffixes)
-
-
-def brand_in_page_title(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages on foreign domains that show a watched brand in their title."""
-    data = Dataset(spark, data_dir)
-    return web_audit.brands_in_titles(data.responses, data.config, data.suffixes)
-
-
-def registrar_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registrars compared by new registrations, confirmed phishing and the typical age of their names."""
-    data = Dataset(spark, data_dir)
-    return triage.abuse_by_registrar(data.registrations, data.verdicts)
+def current_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Each name's latest decided verdict: ``is_phishing`` and ``decided_at``."""
+    return (
+        verdicts.withColumn("domain", canonical("domain_name"))
+        .where(F.col("domain").isNotNull() & F.col("is_phishing").isNotNull())
+        .groupBy("domain")
+        .agg(
+            F.max_by("is_phishing", F.struct("observed_at", "verdict_id")).alias("is_phishing"),
+            F.max("observed_at").alias("decided_at"),
+        )
+    )
 
 
-def name_server_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name servers compared by confirmed phishing among their names; one notice to such an operator reaches many."""
-    data = Dataset(spark, data_dir)
-    return triage.abuse_by_name_server(data.dns_records, data.verdicts)
+# All sources together
+
+
+class Evidence(NamedTuple):
+    """The four tables that a report on a name draws on."""
+
+    dns_records: DataFrame
+    whois_lookups: DataFrame
+    tls_probes: DataFrame
+    http_probes: DataFrame
+
+    def about(self, names: DataFrame, name_count: int) -> "Evidence":
+        """Drop the rows of other names before any shuffle, if the at most ``name_count`` names can be broadcast."""
+        if not fits_broadcast(names.sparkSession, name_count):
+            return self
+        wanted = F.broadcast(names.select(F.col("domain").alias("wanted")))
+        was_queried, was_observed = (canonical(name) == F.col("wanted") for name in ("query_name", "domain_name"))
+        return Evidence(
+            self.dns_records.join(wanted, was_queried, "left_semi"),
+            self.whois_lookups.join(wanted, was_observed, "left_semi"),
+            self.tls_probes.join(wanted, was_observed, "left_semi"),
+            self.http_probes.join(wanted, was_observed, "left_semi"),
+        )
+
+
+def domain_facts(
+    names: DataFrame,
+    evidence: Evidence,
+    suffix_rules: DataFrame,
+    now: datetime,
+    abused_suffixes: Collection[str] = ABUSED_SUFFIXES,
+) -> DataFrame:
+    """One wide row for each distinct canonical name in the ``domain`` column of any table, as of ``now``.
+
+    A source that failed or knows nothing leaves its own columns null and touches no others. Select the columns
+    needed, such as :data:`REPORT_COLUMNS`: Spark then neither reads nor joins the rest.
+    """
+    wanted = names.select(canonical("domain").alias("domain")).where(F.col("domain").isNotNull()).distinct()
+    is_answer = F.col("response_type") == F.col("query_type")
+    answers = (
+        evidence.dns_records.where(is_answer | F.col("ip4_address").isNotNull())
+        .groupBy(canonical("query_name").alias("domain"))
+        .agg(
+            F.sort_array(F.collect_set(F.when(is_answer, F.col("response_type")))).alias("record_types"),
+            F.sort_array(F.collect_set("ip4_address")).alias("ip_addresses"),
+        )
+    )
+    return (
+        with_suffix_parts(wanted, "domain", suffix_rules)
+        .join(answers.hint("merge"), "domain", "left")
+        .join(current_registrations(evidence.whois_lookups, now).hint("merge"), "domain", "left")
+        .join(current_certificates(evidence.tls_probes).hint("merge"), "domain", "left")
+        .join(current_responses(evidence.http_probes).hint("merge"), "domain", "left")
+        .fillna(False, ["is_newly_registered", "has_ssl", "uses_cloudflare"])
+        .withColumns(
+            {
+                "record_types": F.coalesce("record_types", F.array()),
+                "ip_addresses": F.coalesce("ip_addresses", F.array()),
+                "suspicious_tld": F.col("suffix").isin(*abused_suffixes),
+            }
+        )
+    )
 
 
-def dangling_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records that point at a name which does not exist, and which anyone could therefore register."""
-    return dns_facts.dangling_links(Dataset(spark, data_dir).dns_records)
+def domain_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per measured name with its records, registration, certificate, web response and security flags."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
+    tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
+    http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
+    names = name_occurrences(records, strip_dots=())
+    facts = domain_facts(names, Evidence(records, lookups, tls_probes, http_probes), suffix_rules, ANALYSIS_TIME)
+    return facts.select(*REPORT_COLUMNS)
 
-def whois_name_server_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names whose registration lists other name servers than DNS last gave."""
-    data = Dataset(spark, data_dir)
-    return dns_facts.name_server_mismatches(data.dns_records, data.whois_lookups)
 
+def security_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each measured name is newly registered, has a certificate, is behind a proxy or has an abused suffix."""
+    return domain_report(spark, data_dir).select("domain", *SECURITY_FLAGS)
+
+
+def _response_document(protocol: str) -> Column:
+    """One protocol's part of a dossier: the response, or the error, or null if the protocol was never tried."""
+    answered, error = F.col(f"{protocol}_answered"), F.col(f"{protocol}_error")
+    response = {
+        "status_code": F.col(f"{protocol}_status_code"),
+        "headers": _last_value_map(F.col(f"{protocol}_headers")),
+        "redirect_history": F.col(f"{protocol}_redirects"),
+        "final_url": F.col(f"{protocol}_final_url"),
+        "content_length": F.col(f"{protocol}_content_length"),
+        "title": F.col(f"{protocol}_title"),
+    }
+    fields = [F.when(answered, value).alias(field) for field, value in response.items()]
+    return F.when(answered | error.isNotNull(), F.struct(*fields, error.alias("error")))
+
+
+def dossiers(names: DataFrame, evidence: Evidence, suffix_rules: DataFrame, now: datetime) -> DataFrame:
+    """:func:`domain_facts` with one more column, ``dossier``: the whole report on the name as a nested document."""
+    code = F.col("failure_code")
+    reason = F.when(code.isNull(), "timed out")
+    for known_code, meaning in FAILURE_REASONS.items():
+        reason = reason.when(code == known_code, meaning)
+    reason = reason.otherwise(F.concat(F.lit("status "), code.cast("string")))
+    failure = F.when(F.size("record_values") == 0, F.struct("record_type", reason))
+    by_type = (
+        record_profiles(evidence.dns_records.where(F.col("query_type").isin(RECORD_TYPES)))
+        .groupBy("domain")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("record_type", "record_values"))).alias("answers"),
+            F.map_from_entries(F.sort_array(F.collect_list(failure))).alias("dns_errors"),
+        )
+    )
 
-def mail_policy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each name's mail hosts and sender policies, which decide how easily mail from it can be forged."""
-    return dns_facts.mail_policies(Dataset(spark, data_dir).dns_records)
+    all_types = F.lit(RECORD_TYPES)
+    all_answers = F.transform(all_types, lambda record_type: F.coalesce(F.col("answers")[record_type], F.array()))
+    dossier = F.struct(
+        "domain",
+        F.lit(now.isoformat()).alias("analysis_timestamp"),
+        F.struct("subdomain", F.col("label").alias("domain"), "suffix", "registered_domain").alias("domain_parts"),
+        F.map_from_arrays(all_types, all_answers).alias("dns_records"),
+        "dns_errors",
+        "ip_addresses",
+        F.struct(
+            "registrar",
+            F.col("created_at").alias("creation_date"),
+            "expiration_date",
+            F.col("updated_date").alias("last_updated"),
+            "name_servers",
+            "age_days",
+        ).alias("whois_info"),
+        F.col("whois_error").alias("whois_info_error"),
+        F.struct(
+            "subject",
+            "issuer",
+            F.col("cert_version").alias("version"),
+            F.col("serial_number").alias("serialNumber"),
+            F.col("not_before").alias("notBefore"),
+            F.col("not_after").alias("notAfter"),
+            F.col("alt_names").alias("subjectAltName"),
+        ).alias("ssl_info"),
+        F.col("tls_error").alias("ssl_info_error"),
+        F.struct(*(_response_document(protocol).alias(protocol) for protocol in PROTOCOLS)).alias("http_info"),
+        F.struct(*SECURITY_FLAGS).alias("security_checks"),
+    )
+    facts = domain_facts(names, evidence, suffix_rules, now).join(by_type.hint("merge"), "domain", "left")
+    return facts.withColumn("dossier", dossier)
 
 
-def dnssec_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the registered domains of each suffix are signed and securely delegated."""
-    data = Dataset(spark, data_dir)
-    return dns_facts.dnssec_by_suffix(data.dns_records, data.suffixes)
+def domain_dossier_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the nested JSON dossier of every measured name, and returns an index of the written documents."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
+    tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
+    http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
+    suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+
+    names, evidence = name_occurrences(records, strip_dots=()), Evidence(records, lookups, tls_probes, http_probes)
+    documents = dossiers(names, evidence, suffix_rules, ANALYSIS_TIME).select("dossier.*")
+    folder = work_folder(spark, "dossiers")
+    documents.write.json(folder, ignoreNullFields=False)
+
+    written = spark.read.schema(documents.schema).json(folder)
+    return written.select(
+        "domain",
+        "domain_parts.registered_domain",
+        F.size("dns_records").alias("record_type_count"),
+        F.map_keys(F.map_filter("dns_records", lambda _, answers: F.size(answers) > 0)).alias("answered_types"),
+        "ip_addresses",
+        "whois_info.registrar",
+        "whois_info.age_days",
+        F.col("ssl_info.serialNumber").alias("serial_number"),
+        F.col("http_info.https.status_code").alias("https_status"),
+        F.col("http_info.http.status_code").alias("http_status"),
+        "security_checks.*",
+    )

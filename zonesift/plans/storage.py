@@ -1,112 +1,174 @@
-"""Storing, converting and checking measurement files. Each query runs its job and describes what that wrote."""
+"""Looking after stored measurements: validating them, laying them out by date, and accounting for their files."""
 
+from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
-
-from zonesift.functions.urls import FOLDER_LEVELS
-from zonesift.jobs.ingest import ingest_from_table
-from zonesift.jobs.validation import quarantine
-from zonesift.operators.chunking import WHOLE_FILE, batch_name_counts
-from zonesift.operators.listing import Selection
-from zonesift.operators.relational import aggregate
-from zonesift.plans.dataset import Dataset
-from zonesift.runtime import work_folder
-from zonesift.sources.chunk_store import ChunkStore, Layout
-from zonesift.sources.measurements import read_by_date, write_by_date
-
-_ROW_SPAN = ("count(*) AS row_count", "min(row_no) AS first_row_no", "max(row_no) AS last_row_no")
-
-
-def _new_store(spark: SparkSession) -> ChunkStore:
-    return ChunkStore(spark, work_folder(spark, "chunks"))
-
-
-def ingest_zone_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores every listed file as Parquet chunks; per file, whether it was ingested and what its manifest says."""
-    data = Dataset(spark, data_dir)
-    outcomes = ingest_from_table(data.index_pages, data.records_as_stored, _new_store(spark))
-    return outcomes.selectExpr("file_url", "status", "total_rows", "chunk_count")
-
-
-def ingest_day_with_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores two sources' files of one date as both Parquet and CSV chunks; each chunk as read back."""
-    data, store = Dataset(spark, data_dir), _new_store(spark)
-    selection = Selection(date="2024-12-29", sources=("source=test", "source=xa"))
-    layout = Layout(formats=("parquet", "csv"))
-    ingest_from_table(data.index_pages, data.records_as_stored, store, selection, layout)
-    rows = store.read(data.records_as_stored.schema, *layout.formats)
-    return aggregate(rows, ["file_url", "format", "chunk_no"], *_ROW_SPAN)
-
-
-def ingest_first_days_unchunked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stores the files of the first two listed days of each month, each in one piece; their manifests."""
-    data = Dataset(spark, data_dir)
-    selection, layout = Selection(max_days=2), Layout(chunk_size=WHOLE_FILE)
-    outcomes = ingest_from_table(data.index_pages, data.records_as_stored, _new_store(spark), selection, layout)
-    return outcomes.where("status = 'ingested'").selectExpr("file_url", "total_rows", "chunk_count", "chunksize")
-
-
-def rechunk_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Splits every stored file into chunks of 1000 rows; each chunk as read back, with its manifest's totals."""
-    records, store = Dataset(spark, data_dir).records_as_stored, _new_store(spark)
-    store.add(records, Layout(chunk_size=1000), origin="original_file")
-    return aggregate(
-        store.read(records.schema, "parquet"),
-        ["file_url", "chunk_no"],
-        *_ROW_SPAN,
-        "min_by(query_name, row_no) AS first_query_name",
-        "max(total_rows) AS total_rows",
-        "max(chunk_count) AS chunk_count",
-    )
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from zonesift.functions.expressions import DOTTED_QUAD
+from zonesift.operators.chunking import BLOCK_BITS, ROWS_PER_TASK, MeasuredFiles, file_figures
+from zonesift.operators.skew import skew_join, task_count, with_group_size
+from zonesift.plans.archive import catalogue
+from zonesift.sources import schemas
+from zonesift.sources.files import ensure_checkpoint_dir, glob_escaped, matching_paths, work_folder
+from zonesift.sources.schemas import FOLDER_LEVELS, SOURCE_AND_DATE_FOLDERS
 
-def export_csv_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Converts every stored file to CSV chunks; per chunk as read back, figures that show its texts survived."""
-    records, store = Dataset(spark, data_dir).records_as_stored, _new_store(spark)
-    store.add(records, Layout(formats=("csv",)), origin="original_file")
-    return aggregate(
-        store.read(records.schema, "csv"),
-        ["file_url", "chunk_no"],
-        "count(*) AS row_count",
-        "count_if(txt_text <> '') AS txt_rows",
-        "coalesce(sum(length(txt_text)), 0) AS txt_chars",
-        "max(soa_serial) AS max_soa_serial",
-    )
+REQUIRED_COLUMNS = ("file_url", "row_no", "query_name", "query_type", "timestamp_ms", "response_type", "ip4_address")
+BATCH_SIZE = 1000
+# Hashing gives tasks an even load only if each of them gets a number of parts.
+PARTS_PER_TASK = 16
 
 
-def export_csv_whole(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Converts every stored file to a single CSV, then runs again to find nothing to do; the records as read back."""
-    records, store = Dataset(spark, data_dir).records_as_stored, _new_store(spark)
-    for _ in range(2):
-        store.add(records, Layout(formats=("csv",), chunk_size=WHOLE_FILE), origin="original_file")
-    return store.read(records.schema, "csv").selectExpr(
-        "file_url",
-        "row_no",
-        "nullif(query_name, '') AS query_name",
-        "timestamp_ms",
-        "status_code",
-        "nullif(ip4_address, '') AS ip4_address",
-        "nullif(txt_text, '') AS txt_text",
-        "soa_serial",
+# Validation
+
+
+def quarantine(records: DataFrame, folder: str) -> DataFrame:
+    """Write each distinct record to ``accepted`` as it is, or to ``quarantined`` with its ``reasons``.
+
+    Returns the quarantined table.
+    """
+    if missing := [column for column in REQUIRED_COLUMNS if column not in records.columns]:
+        raise ValueError(f"The measurements lack columns that validation needs: {', '.join(missing)}")
+
+    name, address = F.col("query_name"), F.col("ip4_address")
+    faults = {
+        "no_name": name.isNull() | (F.rtrim(name, F.lit(".")) == ""),
+        "no_type": F.col("query_type").isNull(),
+        "no_time": F.col("timestamp_ms").isNull(),
+        "bad_address": (F.col("response_type") == "A") & (address.isNull() | ~address.rlike(DOTTED_QUAD)),
+    }
+    reasons = [F.when(has_fault, reason) for reason, has_fault in faults.items()]
+    is_sound = F.coalesce(*reasons).isNull()
+
+    measured = MeasuredFiles(records)
+    accepted = measured.without_copies(measured.records.where(is_sound))
+    rejected = measured.without_copies(measured.records.where(~is_sound))
+    rejected = rejected.withColumn("reasons", F.array_compact(F.array(*reasons)))
+    accepted.write.parquet(f"{folder}/accepted")
+    rejected.write.parquet(f"{folder}/quarantined")
+    return records.sparkSession.read.schema(rejected.schema).parquet(f"{folder}/quarantined")
+
+
+def validate_dns_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes the usable and the unusable records apart; the unusable ones with their reasons."""
+    records = spark.read.parquet(f"{data_dir}/dns_records.parquet")
+    return quarantine(records, work_folder(spark, "validated")).select("file_url", "row_no", "query_name", "reasons")
+
+
+# The store by source and date
+
+
+def write_by_date(records: DataFrame, root: str) -> None:
+    """Write each record once into the ``source=/year=/month=/day=`` folders that its ``file_url`` names.
+
+    A folder's rows are split into only as many parts as its size calls for. So a crowded folder is written by many
+    tasks, while a small one gets a single file.
+    """
+    measured = MeasuredFiles(records)
+    part_rows = min(measured.row_count // (PARTS_PER_TASK * task_count(records.sparkSession)) + 1, ROWS_PER_TASK)
+    folder_values = {
+        level: F.regexp_extract("file_url", SOURCE_AND_DATE_FOLDERS, group)
+        for group, level in enumerate(FOLDER_LEVELS, start=1)
+    }
+    folder_rows = F.sum("total_rows").over(Window.partitionBy(*FOLDER_LEVELS))
+    files = (
+        measured.files.withColumns(folder_values)
+        .where(F.col("source") != "")
+        .select("file_url", *FOLDER_LEVELS, F.ceil(folder_rows / part_rows).alias("part_count"))
     )
 
+    part = F.pmod(F.hash("file_url") + F.shiftright("row_no", BLOCK_BITS), "part_count")
+    placed = skew_join(measured.records, files, ["file_url"], salt_by="row_no", table_rows=measured.file_count)
+    in_parts = measured.without_copies(placed.withColumn("part", part), [*FOLDER_LEVELS, "part"])
+    in_parts.drop("part", "part_count").write.partitionBy(*FOLDER_LEVELS).parquet(root)
+
+
+def read_by_date(
+    spark: SparkSession, root: str, schema: StructType, day: date, sources: Collection[str] = ()
+) -> DataFrame:
+    """The records in the folders of one date and of some or all sources; other dates are not even listed.
+
+    The folder values are columns, and are declared as texts so that they stay zero-padded.
+    """
+    columns = [field for field in schema if field.name not in FOLDER_LEVELS]
+    levels = [StructField(level, StringType()) for level in FOLDER_LEVELS]
+    pattern = f"{glob_escaped(root)}/source=*/year={day.year:04}/month={day.month:02}/day={day.day:02}"
+    folders = map(glob_escaped, matching_paths(spark, pattern))
+    records = spark.read.schema(StructType(columns + levels)).option("basePath", root).parquet(*folders)
+    return records.where(F.col("source").isin(*sources)) if sources else records
+
 
 def partitioned_store_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lays all records out by source and date; the record counts of two sources' folders for one date."""
-    records, root = Dataset(spark, data_dir).records_as_stored, work_folder(spark, "by-date")
+    records = spark.read.parquet(f"{data_dir}/dns_records.parquet")
+    root = work_folder(spark, "by-date")
     write_by_date(records, root)
-    chosen = read_by_date(spark, root, date(2025, 1, 2), ("test", "xa"), records.schema)
-    counts = ("count(*) AS record_count", "count(DISTINCT file_url) AS file_count")
-    return aggregate(chosen, [*FOLDER_LEVELS, "query_type"], *counts)
+    return (
+        read_by_date(spark, root, records.schema, date(2025, 1, 2), sources=("test", "xa"))
+        .groupBy(*FOLDER_LEVELS, "query_type")
+        .agg(F.count("*").alias("record_count"), F.count_distinct("file_url").alias("file_count"))
+    )
 
 
-def validate_dns_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Writes the usable and the unusable records apart; the unusable ones with their reasons."""
-    rejected = quarantine(Dataset(spark, data_dir).records_as_stored, work_folder(spark, "validated"))
-    return rejected.selectExpr("file_url", "row_no", "query_name", "reasons")
+# Figures on the stored files
+
+
+def listing_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listings against the stored measurements: what is still to fetch, and what is no longer listed.
+
+    ``name_shared`` marks the files that one flat folder would confuse with another.
+    """
+    ensure_checkpoint_dir(spark)
+    pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+
+    listed = catalogue(pages).select("file_url").distinct().withColumn("is_listed", F.lit(True))
+    state = F.when(F.col("total_rows").isNull(), "pending").when(F.col("is_listed"), "stored").otherwise("unlisted")
+    files = (
+        listed.join(file_figures(records), "file_url", "full")
+        .select(
+            "file_url",
+            state.alias("state"),
+            F.zeroifnull("total_rows").alias("stored_rows"),
+            F.zeroifnull("extra_copies").alias("extra_copies"),
+            F.substring_index("file_url", "/", -1).alias("file_name"),
+        )
+        .checkpoint()
+    )
+    return (
+        with_group_size(files, "file_name", "namesakes", salt_by="file_url")
+        .withColumn("name_shared", F.col("namesakes") > 1)
+        .drop("file_name", "namesakes")
+    )
 
 
 def batch_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The distinct names in each 1000 rows of a file, and in the file so far."""
-    return batch_name_counts(Dataset(spark, data_dir).dns_records)
+    """The distinct names in each 1000 consecutive rows of a file, and in the file up to their end."""
+    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+
+    # Null names stay, so that a batch without any name still gets its row.
+    names = F.array_distinct(F.array(F.rtrim("query_name", F.lit(".")), "cname_name", "mx_address", "ns_address"))
+    batch_no = F.col("batch_no")
+    sightings = (
+        MeasuredFiles(records.select("file_url", "row_no", names.alias("names")))
+        .with_chunk_no(BATCH_SIZE, "total_rows")
+        .select("file_url", "total_rows", F.col("chunk_no").alias("batch_no"), F.explode_outer("names").alias("domain"))
+        .distinct()
+    )
+
+    # Both windows hold at most one row per batch of a file.
+    first_batch = F.min(batch_no).over(Window.partitionBy("file_url", "domain"))
+    batches = (
+        sightings.withColumn("is_new", (batch_no == first_batch) & F.col("domain").isNotNull())
+        .groupBy("file_url", "total_rows", "batch_no")
+        .agg(F.count("domain").alias("batch_domains"), F.count_if("is_new").alias("new_domains"))
+    )
+    return batches.select(
+        "file_url",
+        "batch_no",
+        F.least(F.lit(BATCH_SIZE), F.col("total_rows") - (batch_no - 1) * BATCH_SIZE).alias("row_count"),
+        "batch_domains",
+        F.sum("new_domains").over(Window.partitionBy("file_url").orderBy(batch_no)).alias("domains_so_far"),
+    )

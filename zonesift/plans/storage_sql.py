@@ -1,51 +1,9 @@
 """The results of :mod:`zonesift.plans.storage` in DuckDB SQL, worked out from the input alone."""
 
 from zonesift.plans.archive_sql import FILE_LINKS
+from zonesift.plans.ingest_sql import NUMBERED_ROWS
 from zonesift.plans.shared_sql import DOTTED_QUAD, ROW_NAMES
 
-_NUMBERED = """
-SELECT *, row_number() OVER (PARTITION BY file_url ORDER BY row_no) - 1 AS place,
-       count(*) OVER (PARTITION BY file_url) AS total_rows
-FROM (SELECT DISTINCT ON (file_url, row_no) * FROM dns_records)
-"""
-_ROW_SPAN = "count(*) AS row_count, min(row_no) AS first_row_no, max(row_no) AS last_row_no"
-
-INGESTED_FILES = f"""
-SELECT file_url, if(count(row_no) > 0, 'ingested', 'missing') AS status, count(DISTINCT row_no) AS total_rows,
-       (total_rows + 8191) // 8192 AS chunk_count
-FROM ({FILE_LINKS}) LEFT JOIN dns_records USING (file_url) GROUP BY file_url
-"""
-
-ONE_DAY_CHUNKS = f"""
-SELECT file_url, format, place // 8192 + 1 AS chunk_no, {_ROW_SPAN}
-FROM ({_NUMBERED}), (VALUES ('parquet'), ('csv')) formats(format)
-WHERE file_url IN (SELECT file_url FROM ({FILE_LINKS}) WHERE source IN ('source=test', 'source=xa')
-                   AND year LIKE '%2024' AND month LIKE '%12' AND day = 'day=29')
-GROUP BY ALL
-"""
-
-FIRST_DAYS_FILES = f"""
-SELECT DISTINCT file_url, total_rows, 1::BIGINT AS chunk_count, 9223372036854775807 AS chunksize
-FROM ({_NUMBERED}) WHERE file_url IN (SELECT file_url FROM ({FILE_LINKS}) listed WHERE listed.place <= 2)
-"""
-
-THOUSAND_ROW_CHUNKS = f"""
-SELECT file_url, place // 1000 + 1 AS chunk_no, {_ROW_SPAN}, first(query_name ORDER BY row_no) AS first_query_name,
-       total_rows, (total_rows + 999) // 1000 AS chunk_count
-FROM ({_NUMBERED}) GROUP BY ALL
-"""
-
-CSV_CHUNK_FIGURES = f"""
-SELECT file_url, place // 8192 + 1 AS chunk_no, count(*) AS row_count, count(nullif(txt_text, '')) AS txt_rows,
-       coalesce(sum(length(txt_text)), 0)::BIGINT AS txt_chars, max(soa_serial) AS max_soa_serial
-FROM ({_NUMBERED}) GROUP BY ALL
-"""
-
-CSV_RECORDS = """
-SELECT DISTINCT file_url, row_no, nullif(query_name, '') AS query_name, timestamp_ms, status_code,
-       nullif(ip4_address, '') AS ip4_address, nullif(txt_text, '') AS txt_text, soa_serial
-FROM dns_records
-"""
 
 ONE_DAY_RECORD_COUNTS = """
 SELECT source, '2025' AS year, '01' AS month, '02' AS day, query_type,
@@ -64,7 +22,7 @@ FROM dns_records WHERE len(reasons) > 0
 """
 
 BATCH_NAME_COUNTS = f"""
-WITH batched AS (SELECT file_url, place // 1000 + 1 AS batch_no, {ROW_NAMES} AS names FROM ({_NUMBERED})),
+WITH batched AS (SELECT file_url, place // 1000 + 1 AS batch_no, {ROW_NAMES} AS names FROM ({NUMBERED_ROWS})),
 seen AS (SELECT file_url, batch_no, unnest(names) AS name FROM batched)
 SELECT *, (SELECT count(DISTINCT name) FROM seen s WHERE s.file_url = b.file_url AND s.batch_no = b.batch_no)
            AS batch_domains,
@@ -72,3 +30,12 @@ SELECT *, (SELECT count(DISTINCT name) FROM seen s WHERE s.file_url = b.file_url
            AS domains_so_far
 FROM (SELECT file_url, batch_no, count(*) AS row_count FROM batched GROUP BY ALL) b
 """
+
+STORE_AUDIT = f"""
+SELECT file_url, CASE WHEN listed IS NULL THEN 'unlisted' WHEN kept IS NULL THEN 'pending' ELSE 'stored' END AS state,
+       coalesce(kept, 0) AS stored_rows, coalesce(delivered - kept, 0) AS extra_copies,
+       count(*) OVER (PARTITION BY string_split(file_url, '/')[-1]) > 1 AS name_shared
+FROM (SELECT DISTINCT file_url, true AS listed FROM ({FILE_LINKS}))
+FULL JOIN (SELECT file_url, count(DISTINCT row_no) AS kept, count(*) AS delivered FROM dns_records GROUP BY 1)
+USING (file_url)
+"""

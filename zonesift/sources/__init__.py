@@ -1 +1 @@
-"""Reading input tables and lists, and the stores that jobs write to."""
+"""Schemas of the input tables, built-in character pairs, and the folders in which jobs keep their state."""

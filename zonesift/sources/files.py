@@ -1,65 +1,149 @@
-"""The few file-system calls that stores need, on any file system that Spark itself can read."""
-
-from collections.abc import Iterator
-from contextlib import contextmanager
-
+"""Where jobs keep intermediate results and lasting state, such that lost executors and stopped runs harm neither."""
+
+import logging
+import posixpath
+import re
+import tempfile
+import uuid
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager, suppress
+from urllib.parse import quote
+
+import pyarrow as pa
+from py4j.java_gateway import JavaObject
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from zonesift.runtime import work_folder
+log = logging.getLogger(__name__)
 
+CHECKPOINT_DIR = "spark.checkpoint.dir"
 
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure that ``checkpoint()`` has a folder that all executors share, and return that folder.
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at ``path``."""
-    file_system, location = _locate(spark, path)
-    return file_system.exists(location)
+    A cluster must name it in ``spark.checkpoint.dir``. Only a session on a single machine gets a temporary one.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can read and write")
+        folder = tempfile.mkdtemp(prefix="zonesift-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` is a single file."""
-    file_system, location = _locate(spark, path)
-    return file_system.isFile(location)
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared checkpoint folder that no other run uses."""
+    return f"{ensure_checkpoint_dir(spark)}/zonesift/{purpose}-{uuid.uuid4().hex}"
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The absolute form of ``path`` with its scheme, which means the same on every machine."""
-    file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toString()
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's ``FileSystem`` and absolute ``Path`` for a path on any storage that Spark itself can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return file_system, file_system.makeQualified(location)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a pattern with wildcards."""
-    file_system, location = _locate(spark, pattern)
+    file_system, location = hadoop_path(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
-def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
-    """The sorted names in a folder that match a pattern; none if the folder does not exist."""
-    return [path.rpartition("/")[2] for path in matching(spark, f"{glob_escaped(folder)}/{pattern}")]
+def glob_escaped(path: str) -> str:
+    """A path that Spark's readers take literally, even if it holds wildcard characters."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-@contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new folder that all executors can reach, which is removed again at the end of the block."""
-    path = work_folder(spark, purpose)
-    file_system, location = _locate(spark, path)
-    file_system.mkdirs(location)
-    try:
-        yield path
-    finally:
-        file_system.delete(location, True)
+class BatchLog:
+    """Records which folders make up a lasting table, so that it takes each date or micro-batch exactly once.
 
+    A job writes a batch to a new folder under ``data``; then an empty file of the same name under ``commits`` makes it
+    count. Nothing is overwritten or deleted, so readers find a whole table wherever a run stops. Only one run may
+    write to a table at a time.
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file, which must not exist yet."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    Names have the form ``SEQUENCE_KIND_ATTEMPT_BATCH``. The kind is ``rows`` for a batch that adds to the table, and
+    ``table`` for one that replaces it.
+    """
 
+    def __init__(self, spark: SparkSession, table: str):
+        self._spark, self._table = spark, table
+        self._known: list[str] = []
 
-def glob_escaped(path: str) -> str:
-    """A path that Spark's readers take literally, even if it holds wildcard characters."""
-    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
+    def batches(self) -> list[str]:
+        """The batches taken so far, oldest first."""
+        return [name.split("_", 3)[3] for name in self._commits()]
+
+    def folders(self, batches: Collection[str] | None = None) -> list[str]:
+        """The folders to read for the table as it is now, or for just the rows that some of its batches added."""
+        chosen = (name for name in self._current() if batches is None or name.split("_", 3)[3] in batches)
+        return [glob_escaped(f"{self._table}/data/{name}") for name in chosen]
+
+    def unused_folders(self) -> list[str]:
+        """Folders of stopped writes and of replaced states, which a retention policy may clear between runs."""
+        used = set(self._current())
+        written = matching_paths(self._spark, f"{glob_escaped(self._table)}/data/*")
+        return [path for path in written if posixpath.basename(path) not in used]
+
+    @contextmanager
+    def commit(self, batch: str, replaces_table: bool = False) -> Iterator[str]:
+        """Give a new folder to write ``batch`` to, which becomes part of the table if the block ends without error."""
+        name = f"{len(self._commits()):010}_{'table' if replaces_table else 'rows'}_{uuid.uuid4().hex}_{batch}"
+        yield f"{self._table}/data/{name}"
+        self._create_marker(f"{self._table}/commits/{name}")
+        log.info("%s took batch %s", self._table, batch)
+
+    def _create_marker(self, path: str) -> None:
+        file_system, marker = hadoop_path(self._spark, path)
+        file_system.create(marker, False).close()
+
+    def _commits(self) -> list[str]:
+        """Commits never change and are numbered without gaps, so after the first look only newer ones are fetched."""
+        while True:
+            pattern = f"{len(self._known):010}_*" if self._known else "*"
+            found = matching_paths(self._spark, f"{glob_escaped(self._table)}/commits/{pattern}")
+            if not found:
+                return self._known
+            self._known += map(posixpath.basename, found)
+
+    def _current(self) -> list[str]:
+        commits = self._commits()
+        replacements = [place for place, name in enumerate(commits) if name.split("_")[1] == "table"]
+        return commits[max(replacements, default=0) :]
+
+
+def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:
+    """For use inside tasks: Arrow's file system and path for an absolute path of :func:`hadoop_path`."""
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", uri), safe=":/@="))
+
+
+@contextmanager
+def atomic_output(file_system: fs.FileSystem, path: str, run_token: str) -> Iterator[pa.NativeFile]:
+    """A stream to a hidden draft that becomes ``path`` only when complete, so that any task can safely run twice.
+
+    This is for files that need names of their own, which Spark's writers cannot give.
+    """
+    folder = posixpath.dirname(path)
+    file_system.create_dir(folder)
+    draft = f"{folder}/.draft-{run_token}-{uuid.uuid4().hex}"
+    try:
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        file_system.move(draft, path)
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(draft)
+        raise
+
+
+def discard_drafts(file_system: fs.FileSystem, folder: str, run_token: str) -> None:
+    """Remove the drafts that lost executors left during this run. Nothing of any other run is touched."""
+    for entry in file_system.get_file_info(fs.FileSelector(folder)):
+        if entry.base_name.startswith(f".draft-{run_token}-"):
+            with suppress(FileNotFoundError):
+                file_system.delete_file(entry.path)

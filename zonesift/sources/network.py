@@ -1,18 +1,27 @@
-"""Asking the internet about one name or address. Each method returns columns of an observation log, or raises."""
+"""What tasks do on the network: download one file, or ask about one name or address."""
 
 import ipaddress
 import json
+import posixpath
 import re
 import socket
 import ssl
+import time
+from collections.abc import Callable, Mapping
 from contextlib import suppress
-from dataclasses import dataclass
-from datetime import datetime
+from dataclasses import dataclass, field
+from datetime import datetime, timezone
+from http.client import HTTPException
+from typing import BinaryIO
 from urllib.error import HTTPError
 from urllib.parse import urlsplit
-from urllib.request import HTTPRedirectHandler, build_opener, urlopen
+from urllib.request import HTTPRedirectHandler, Request, build_opener, urlopen
 
-from zonesift.functions.times import in_utc
+from zonesift.sources.files import arrow_path, atomic_output
+
+# While a file of this name is in the landing folder, transfers break off and no new ones start.
+STOP_FILE = "_STOP"
+BLOCK_BYTES = 8 * 1024 * 1024
 
 ROOT_WHOIS_SERVER = "whois.iana.org"
 # Suspect hosts may be hostile, so a reply larger than this is recorded as a failure instead of being read on.
@@ -32,9 +41,77 @@ _LOCATION_KEYS = {
 }
 
 
+@dataclass(frozen=True)
+class WebAccess:
+    """Opens http and https URLs. ``headers`` can carry whatever cookie an archive wants for its terms of use."""
+
+    headers: Mapping[str, str] = field(default_factory=dict)
+    timeout: float = 30
+
+    def __call__(self, url: str) -> BinaryIO:
+        if urlsplit(url).scheme not in ("http", "https"):
+            raise ValueError(f"Not a web URL: {url}")
+        return urlopen(Request(url, headers=dict(self.headers)), timeout=self.timeout)
+
+
+@dataclass(frozen=True)
+class Downloader:
+    """Fetches files with ``open_url``, making up to ``attempts`` tries with a pause that doubles between them."""
+
+    open_url: Callable[[str], BinaryIO] = field(default_factory=WebAccess)
+    attempts: int = 3
+    first_pause: float = 1
+    connections: int | None = None
+
+    def fetch(self, url: str, destination: str, run_token: str) -> dict:
+        """Download one file unless it is there already; the ``status``, and the ``bytes`` or the ``error``."""
+        file_system, path = arrow_path(destination)
+        if (landed := file_system.get_file_info(path)).is_file:
+            return {"status": "present", "bytes": landed.size}
+
+        def heed_stop() -> None:
+            if file_system.get_file_info(f"{posixpath.dirname(path)}/{STOP_FILE}").is_file:
+                raise InterruptedError
+
+        def transfer() -> int:
+            size = 0
+            with self.open_url(url) as source, atomic_output(file_system, path, run_token) as target:
+                while block := source.read(BLOCK_BYTES):
+                    size += target.write(block)
+                    heed_stop()
+                announced = getattr(source, "headers", {}).get("Content-Length")
+                if announced is not None and int(announced) != size:
+                    raise ConnectionError(f"received {size} of {announced} bytes")
+            return size
+
+        failure = None
+        for attempt in range(self.attempts):
+            time.sleep(self.first_pause * 2 ** (attempt - 1) if attempt else 0)
+            try:
+                heed_stop()
+                return {"status": "downloaded", "bytes": transfer()}
+            except InterruptedError:
+                return {"status": "stopped"}
+            except (OSError, HTTPException, ValueError) as error:
+                failure = f"{type(error).__name__}: {error}"
+                if _is_final(error):
+                    break
+        return {"status": "failed", "error": failure}
+
+
+def _is_final(error: Exception) -> bool:
+    """Whether trying again is pointless: a bad URL, or a refusal other than a time-out or a request to slow down."""
+    if isinstance(error, HTTPError):
+        return error.code < 500 and error.code not in (408, 429)
+    return isinstance(error, ValueError | FileNotFoundError)
+
+
 @dataclass(frozen=True)
 class Network:
-    """The executors' own network access. ``location_url`` is a service's URL with ``{ip}`` in it."""
+    """Lookups, each of which returns columns of an observation log or raises.
+
+    ``location_url`` is the URL of a location service, with ``{ip}`` in it.
+    """
 
     timeout: float = 5
     location_url: str | None = None
@@ -127,7 +204,8 @@ def parse_whois(record: str) -> dict:
         found = []
         for text in _fields(record, labels):
             with suppress(ValueError):
-                found.append(in_utc(datetime.fromisoformat(text)))
+                moment = datetime.fromisoformat(text)
+                found.append(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
         return found
 
     facts = {

@@ -1,4 +1,13 @@
-"""Schemas of the input tables, as DDL."""
+"""Schemas of the input tables, as DDL, and what some of their values mean."""
+
+# DNS status codes of a successful query, and of one for a name that does not exist.
+NO_ERROR = 0
+NO_SUCH_NAME = 3
+
+# The folders in the URL of a measurement file, with a group for the value of each.
+FOLDER_LEVELS = ("source", "year", "month", "day")
+DATE_FOLDERS = "/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/"
+SOURCE_AND_DATE_FOLDERS = "/source=([^/]+)" + DATE_FOLDERS
 
 
 def _group(prefix: str, columns: str) -> str:
@@ -45,29 +54,32 @@ DNS_RECORDS = ", ".join(
 _OBSERVATION = "domain_name string, observed_at timestamp"
 _PAIRS = "array<struct<attr: string, val: string>>"
 
-TABLES = {
-    "dns_records": DNS_RECORDS,
-    "index_pages": "url string, fetched_at timestamp, status_code int, html string",
-    "whois_lookups": (
-        f"lookup_id bigint, {_OBSERVATION}, registrar string, creation_date array<timestamp>, "
-        "expiration_date timestamp, updated_date timestamp, name_servers array<string>, error_text string"
-    ),
-    "tls_probes": (
-        f"probe_id bigint, {_OBSERVATION}, subject array<{_PAIRS}>, issuer array<{_PAIRS}>, cert_version int, "
-        "serial_number string, not_before string, not_after string, san array<struct<kind: string, val: string>>, "
-        "error_text string"
-    ),
-    "http_probes": (
-        f"probe_id bigint, {_OBSERVATION}, protocol string, status_code int, headers {_PAIRS}, "
-        "history array<struct<url: string, status_code: int>>, final_url string, body string, error_text string"
-    ),
-    "domain_verdicts": f"verdict_id bigint, {_OBSERVATION}, is_phishing boolean",
-    "brand_portfolio": "owner_id bigint, domain_name string",
-    "config_lists": "list_name string, entry string",
-    "suffix_rules": "rule_text string, kind string",
-    "char_pairs": "kind string, original string, substitute string",
-    "geo_ranges": (
-        "range_id bigint, range_start bigint, range_end bigint, country string, country_code string, "
-        "region_name string, city string, latitude double, longitude double, time_zone string, org string, asn string"
-    ),
-}
+# What a registry, a TLS handshake, a web server and a location service answer.
+REGISTRATION_FIELDS = (
+    "registrar string, creation_date array<timestamp>, expiration_date timestamp, updated_date timestamp, "
+    "name_servers array<string>"
+)
+CERTIFICATE_FIELDS = (
+    f"subject array<{_PAIRS}>, issuer array<{_PAIRS}>, cert_version int, serial_number string, "
+    "not_before string, not_after string, san array<struct<kind: string, val: string>>"
+)
+RESPONSE_FIELDS = (
+    f"status_code int, headers {_PAIRS}, history array<struct<url: string, status_code: int>>, "
+    "final_url string, body string"
+)
+LOCATION_FIELDS = (
+    "country string, country_code string, region_name string, city string, latitude double, longitude double, "
+    "time_zone string, org string, asn string"
+)
+
+WHOIS_LOOKUPS = f"lookup_id bigint, {_OBSERVATION}, {REGISTRATION_FIELDS}, error_text string"
+TLS_PROBES = f"probe_id bigint, {_OBSERVATION}, {CERTIFICATE_FIELDS}, error_text string"
+HTTP_PROBES = f"probe_id bigint, {_OBSERVATION}, protocol string, {RESPONSE_FIELDS}, error_text string"
+DOMAIN_VERDICTS = f"verdict_id bigint, {_OBSERVATION}, is_phishing boolean"
+
+INDEX_PAGES = "url string, fetched_at timestamp, status_code int, html string"
+BRAND_PORTFOLIO = "owner_id bigint, domain_name string"
+CONFIG_LISTS = "list_name string, entry string"
+SUFFIX_RULES = "rule_text string, kind string"
+CHAR_PAIRS = "kind string, original string, substitute string"
+GEO_RANGES = f"range_id bigint, range_start bigint, range_end bigint, {LOCATION_FIELDS}"

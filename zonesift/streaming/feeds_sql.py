@@ -1,4 +1,4 @@
-"""The results of :mod:`zonesift.plans.streams` in DuckDB SQL, where no batch query states them already."""
+"""The results of :mod:`zonesift.streaming.feeds` in DuckDB SQL, where no batch query states them already."""
 
 from zonesift.plans.shared_sql import canonical, latest
 
