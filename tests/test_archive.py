@@ -142,7 +142,7 @@ def test_site_tree_expands_each_page_once(spark, tmp_path, either_join):
     assert json.loads(document.read_text().replace(ROOT, "")) == {
         "/s": {"/b": {"/c": {}, "/q\\uote": {}}, "/a": {"/c": {"/d": {}}, "/b": {}}, "/s": {}}
     }
-    assert tuples(tree.selectExpr("visited_count").distinct()) == [(5,)]
+    assert tuples(tree.select("visited_count").distinct()) == [(5,)]
 
 
 def made_up_archive(log):

@@ -38,7 +38,7 @@ def test_group_counts_spread_a_hot_key(skewed):
     sizes = Counter(key for key, _ in SKEWED)
     counted = with_group_size(skewed, "key", "size", salt_by="id")
     assert tuples(counted) == sorted(((key, n, sizes[key] if key else None) for key, n in SKEWED), key=repr)
-    assert_spread_over_tasks(counted.where("size > 0"))
+    assert_spread_over_tasks(counted.where(F.col("size") > 0))
 
 
 def test_top_rows_of_each_group(skewed):

@@ -82,9 +82,8 @@ def test_planted_campaigns_are_found_and_a_shared_host_alone_links_nothing(spark
     crews = {crew: [f"{crew}{number}.test" for number in range(6)] for crew in ("red", "blue")}
     loners = [f"lone{number}.test" for number in range(60)]
     everyone = [*crews["red"], *crews["blue"], *loners]
-    pairs = [(f"brand{number % 2}.test", name, [], 10) for number, name in enumerate(everyone)] + [
-        ("b.test", "weak.test", [], 4)
-    ]
+    pairs = [(f"brand{number % 2}.test", name, [], 10) for number, name in enumerate(everyone)]
+    pairs.append(("b.test", "weak.test", [], 4))
 
     def log(names: list[str], **columns) -> list[dict]:
         return [{"domain_name": name, "observed_at": NOW, "lookup_id": 1, "probe_id": 1} | columns for name in names]

@@ -43,7 +43,7 @@ def test_sources_fail_separately_and_nothing_is_asked_twice(spark, tmp_path):
     wanted = names(spark, "a.shop.test", "b.shop.test", "gone.test")
     observations = look_up(wanted.union(names(spark, "B.SHOP.test.", None)), rules, Scripted(), str(tmp_path))
 
-    failed = observations.outcomes().where("error_text IS NOT NULL")
+    failed = observations.outcomes().dropna(subset="error_text")
     assert tuples(failed, "domain", "source") == [
         *(("a.shop.test", source) for source in ("http_probes", "locations", "tls_probes")),
         ("b.shop.test", "locations"),

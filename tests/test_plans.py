@@ -23,8 +23,11 @@ def columns_read(plan: str) -> list[set[str]]:
 
 def test_scoring_is_one_narrow_scan_and_shuffles_no_pairs(spark, data_dir, capsys):
     plan = final_plan(detection.score_pairs(spark, data_dir), capsys)
-    assert columns_read(plan) == [{"query_name", "cname_name", "mx_address", "ns_address"}]
-    assert set(re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)", plan)) <= {"domain", "suspect"}
+    list_columns = {"list_name", "entry", "kind", "original", "substitute", "rule_text"}
+    other_scans = [columns for columns in columns_read(plan) if not columns <= list_columns]
+    assert other_scans == [{"query_name", "cname_name", "mx_address", "ns_address"}]
+    # Besides the names, only the suffix rules are shuffled, by their tail.
+    assert set(re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)", plan)) <= {"domain", "suspect", "tail"}
     assert not re.search(r"hashpartitioning\(target|Python|Arrow", plan)
 
 

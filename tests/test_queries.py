@@ -1,8 +1,9 @@
 """Every named query against its plain statement in SQL, on the sample tables with the odd rows added."""
 
 import pytest
+from pyarrow import parquet
 
-from tests.support import assert_same_table
+from tests.support import TABLES, arrow_table, assert_same_table, connect
 from zonesift.plans import (
     archive,
     archive_sql,
@@ -141,3 +142,28 @@ def test_query_equals_its_sql(query, spark, data_dir, duck):
 @pytest.mark.parametrize("query", SIZE_DEPENDENT, ids=_name)
 def test_query_is_the_same_when_nothing_is_broadcast(query, spark, data_dir, duck, without_broadcast):
     assert_same_table(query(spark, data_dir).toArrow(), duck.sql(STATEMENTS[query]).to_arrow_table())
+
+
+@pytest.fixture(scope="module")
+def empty_tables(spark, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for name in TABLES:
+        parquet.write_table(arrow_table(name, []), folder / f"{name}.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [scans.phishing_scan, hosting.hosting_geography, ingest.export_csv_chunks, history.record_history_merge],
+    ids=_name,
+)
+def test_query_copes_with_empty_tables(query, spark, empty_tables):
+    expected = connect(empty_tables).sql(STATEMENTS[query]).to_arrow_table()
+    assert_same_table(query(spark, empty_tables).toArrow(), expected)
+
+
+def test_a_streamed_table_may_be_a_folder_of_files(spark, data_dir, duck, tmp_path):
+    records = spark.read.parquet(f"{data_dir}/dns_records.parquet")
+    records.repartition(3).write.parquet(f"{tmp_path}/dns_records.parquet")
+    expected = duck.sql(feeds_sql.HOURLY_ACTIVITY).to_arrow_table()
+    assert_same_table(feeds.stream_hourly_activity(spark, str(tmp_path)).toArrow(), expected)

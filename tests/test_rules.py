@@ -32,6 +32,8 @@ EXAMPLES = {
     ("my-bank.com", "my-bank-login.com"): [COMBO, SUBDOMAIN, BRAND],
     (".com", ".net"): [TYPO, COMBO],
     ("abcde.com", "abcdx.com"): [BRAND],
+    # Far longer than DNS allows, with the match at the very end.
+    ("noodle.com", "xy" * 2000 + "-noodle.com"): [SUBDOMAIN, BRAND],
 }
 
 

@@ -128,6 +128,15 @@ def test_tasks_that_die_while_writing_are_redone_without_loss_or_doubles(spark,
     assert len(snapshot(tmp_path / "store")) == 40 + 1
 
 
+def test_the_store_leaves_the_sessions_settings_as_they_were(spark, tmp_path):
+    keys = (ingest.ARROW_BATCH_BYTES, ingest.LISTING_TASKS)
+    before = list(map(spark.conf.get, keys))
+    store = ChunkStore(spark, str(tmp_path))
+    store.add(table(spark, SCHEMA, rows_of("f", range(3))))
+    assert store.read(SCHEMA, "parquet").count() == 3
+    assert list(map(spark.conf.get, keys)) == before
+
+
 def test_csv_is_added_to_files_that_have_only_parquet(spark, tmp_path):
     records, store = table(spark, SCHEMA, rows_of("f", range(3))), ChunkStore(spark, str(tmp_path))
     store.add(records)

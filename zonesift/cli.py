@@ -133,7 +133,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     layout = ingest.Layout(("parquet", "csv") if options.csv else ("parquet",), options.chunk_size)
     downloader = None if options.records else Downloader(_web_access(options), connections=options.connections)
 
-    pages, store = spark.read.parquet(options.pages), ingest.ChunkStore(spark, options.store)
+    pages = spark.read.parquet(options.pages)
+    store = ingest.ChunkStore(spark, options.store)
     if downloader:
         outcomes = ingest.ingest_from_archive(pages, downloader, store, selection, layout, options.landing)
     else:
@@ -143,7 +144,8 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Split Parquet files that are already on disk into chunks, or convert them to CSV."""
-    store, layout = ingest.ChunkStore(spark, options.store), ingest.Layout(options.formats, options.chunk_size)
+    store = ingest.ChunkStore(spark, options.store)
+    layout = ingest.Layout(options.formats, options.chunk_size)
     _finish_ingest(ingest.ingest_from_disk(options.measurements, store, layout))
 
 
@@ -156,7 +158,8 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
     """Compare all measured names with the watch-list and write the reports."""
-    tables, roles = _rule_tables(spark, options), Roles(options.roles)
+    tables = _rule_tables(spark, options)
+    roles = Roles(options.roles)
     strip_dots = NAME_COLUMNS if options.strip_all_dots else QUERY_NAME_ONLY
     scan = scans.scan_measurements(spark, options.measurements, tables, options.out, options.now, roles, strip_dots)
     suspicious = scan.results.where(F.col("is_suspicious"))
@@ -239,7 +242,8 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in the input tables' folders."""
-    records, whois = ("dns_records", schemas.DNS_RECORDS), ("whois_lookups", schemas.WHOIS_LOOKUPS)
+    records = ("dns_records", schemas.DNS_RECORDS)
+    whois = ("whois_lookups", schemas.WHOIS_LOOKUPS)
     start, sources = {
         "ingest": (feeds.start_ingest, [records]),
         "names": (feeds.start_name_feed, [records]),
@@ -294,8 +298,11 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(argument, help=meaning)
         return options
 
-    pages, store, out = "table of listing pages", "folder of the chunk store", "new folder for the output"
-    measurements, state = "Parquet file, or folder of them", "folder in which the job keeps its tables"
+    pages = "table of listing pages"
+    store = "folder of the chunk store"
+    out = "new folder for the output"
+    measurements = "Parquet file, or folder of them"
+    state = "folder in which the job keeps its tables"
 
     options = command("snapshot", _snapshot, web, url="page to start from", pages="new table of listing pages")
     options.add_argument("--max-depth", type=int, help="the start page has depth 1")

@@ -59,8 +59,10 @@ def swapped(text: Column, position: Column) -> Column:
 
 def beside_keyword(label: Column, brand: Column, keywords: DataFrame) -> Column:
     """Whether all that precedes or all that follows the first ``brand`` in ``label`` is a lure word, hyphens aside."""
-    start, hyphen = F.instr(label, brand), F.lit("-")
-    before, after = F.left(label, start - 1), F.substr(label, start + F.length(brand))
+    start = F.instr(label, brand)
+    hyphen = F.lit("-")
+    before = F.left(label, start - 1)
+    after = F.substr(label, start + F.length(brand))
     lure_before = (before != "") & F.rtrim(before, hyphen).isin(keywords)
     lure_after = (after != "") & F.ltrim(after, hyphen).isin(keywords)
     return label.contains(brand) & (lure_before | lure_after)

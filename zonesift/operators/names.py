@@ -42,29 +42,35 @@ def with_suffix_parts(rows: DataFrame, name: Column | str, suffix_rules: DataFra
     rule = F.lower("rule_text")
     rule_tail = F.regexp_replace(rule, r"^(!|\*\.)", "")
     rule_count, deepest = suffix_rules.agg(F.count("*"), F.max(F.size(F.split(rule_tail, r"\.")))).first()
-    tails = suffix_rules.groupBy(rule_tail.alias("tail")).agg(
-        F.bool_or(rule == rule_tail).alias("is_plain"),
+    by_tail = suffix_rules.withColumn("tail", rule_tail).groupBy("tail")
+    tails = by_tail.agg(
+        F.bool_or(rule == F.col("tail")).alias("is_plain"),
         F.bool_or(rule.startswith("*.")).alias("is_wildcard"),
         F.bool_or(rule.startswith("!")).alias("is_exception"),
     )
     if fits_broadcast(rows.sparkSession, rule_count):
         tails = F.broadcast(tails)
 
-    dot, bare_name, label_count = F.lit("."), F.col("bare_name"), F.col("label_count")
+    dot = F.lit(".")
+    bare_name = F.col("bare_name")
+    label_count = F.col("label_count")
     matched = rows.withColumn("bare_name", F.rtrim(name, dot)).withColumns(
         {
             "lower_name": F.lower(bare_name),
             "label_count": F.octet_length(bare_name) - F.octet_length(F.replace(bare_name, dot)) + 1,
         }
     )
-    exceptions, matches = [], []
+    exceptions = []
+    matches = []
     for depth in range(1, (deepest or 0) + 1):
-        tail, is_plain, is_wildcard, is_exception = columns = [f"{column}_{depth}" for column in tails.columns]
-        ends_in_tail = F.substring_index("lower_name", ".", -depth) == F.col(tail)
-        matched = matched.join(tails.toDF(*columns), ends_in_tail & (label_count >= depth), "left")
-        exceptions.insert(0, F.when(F.col(is_exception), depth - 1))
-        matches.insert(0, F.when(F.col(is_wildcard) & (label_count > depth), depth + 1).when(F.col(is_plain), depth))
-
+        columns = [f"{column}_{depth}" for column in tails.columns]
+        tail, is_plain, is_wildcard, is_exception = map(F.col, columns)
+        ends_in_tail = (F.substring_index("lower_name", ".", -depth) == tail) & (label_count >= depth)
+        matched = matched.join(tails.toDF(*columns), ends_in_tail, "left")
+        exceptions.insert(0, F.when(is_exception, depth - 1))
+        matches.insert(0, F.when(is_wildcard & (label_count > depth), depth + 1).when(is_plain, depth))
+
+    # A name's own labels are those that precede its suffix.
     labels, own_count = F.col("labels"), F.col("own_count")
     measured = matched.select(
         *rows.columns,

@@ -68,7 +68,8 @@ class _ListingParser(HTMLParser):
         elif tag == "td" and NAME_CELL_CLASS in attributes.get("class", "").split():
             self._empty_cell_depth = self._depth
         elif tag == "a":
-            leads_cell, self._empty_cell_depth = bool(self._empty_cell_depth), 0
+            leads_cell = bool(self._empty_cell_depth)
+            self._empty_cell_depth = 0
             if "href" in attributes:
                 self._cells += leads_cell
                 self._open_anchor = {
@@ -128,7 +129,8 @@ def table_links(pages: DataFrame, *keep: str) -> DataFrame:
 
     A relative link is simply appended to the site root.
     """
-    href, site_root = F.col("href"), F.regexp_extract("url", "(?s)^.*?://[^/]*", 0)
+    href = F.col("href")
+    site_root = F.regexp_extract("url", "(?s)^.*?://[^/]*", 0)
     return (
         pages.where(F.col("status_code") < 400)
         .select(*keep, "url", F.inline(_listing_anchors(F.col("html"))))
@@ -304,7 +306,8 @@ def explore(starts: DataFrame, edges_from: Callable[[DataFrame], DataFrame], max
     if max_depth is not None and max_depth < 1:
         raise ValueError(f"max_depth must be at least 1, not {max_depth}")
     spark = starts.sparkSession
-    table, known_count = work_folder(spark, "visited"), 0
+    table = work_folder(spark, "visited")
+    known_count = 0
     frontier = starts.select("start_url", F.col("start_url").alias("url"))
     for depth in count(1):
         frontier.withColumn("depth", F.lit(depth)).write.parquet(table, mode="append")
@@ -365,7 +368,8 @@ def _nested_json_lines(tree: DataFrame, starts: DataFrame) -> DataFrame:
     )
 
     # The path of a URL is its own place among its siblings after those of all its ancestors.
-    path, child_path = F.col("path"), F.array_append("path", F.col("place")).alias("path")
+    path = F.col("path")
+    child_path = F.array_append("path", F.col("place")).alias("path")
     levels = [starts.select("start_url", F.col("start_url").alias("parent_url"), F.array(F.lit(1)).alias("path"))]
     deepest_parent = tree.agg(F.zeroifnull(F.max("parent_depth"))).first()[0]
     for depth in range(2, deepest_parent + 1):
@@ -377,7 +381,8 @@ def _nested_json_lines(tree: DataFrame, starts: DataFrame) -> DataFrame:
         .unionByName(levels[0].withColumnRenamed("parent_url", "url"))
     )
 
-    is_root, indent = F.size(path) == 1, F.repeat(F.lit("  "), F.size(path) - 1)
+    is_root = F.size(path) == 1
+    indent = F.repeat(F.lit("  "), F.size(path) - 1)
     separator = F.when(is_root, "{").when(F.element_at(path, -1) > 1, ",").otherwise("")
     quoted_url = F.regexp_extract(F.to_json(F.array("url")), r"(?s)^\[(.*)\]", 1)
     opening = F.concat(indent, separator, quoted_url, F.lit(": {"))

@@ -236,7 +236,7 @@ def dangling_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("target")
         .checkpoint()
     )
-    references = (
+    pointers = (
         records.withColumnsRenamed({"cname_name": "cname", "mx_address": "mx", "ns_address": "ns"})
         .unpivot(["response_name", "timestamp_ms"], ["cname", "mx", "ns"], "role", "spelled")
         .withColumns({"owner_name": canonical("response_name"), "target": canonical("spelled")})
@@ -244,13 +244,14 @@ def dangling_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("owner_name", "role", "target")
         .agg(F.timestamp_millis(F.max("timestamp_ms")).alias("last_seen"))
     )
-    dangling = skew_join(references, dead_names, ["target"], salt_by="owner_name", table_rows=dead_names.count())
+    dangling = skew_join(pointers, dead_names, ["target"], salt_by="owner_name", table_rows=dead_names.count())
     return dangling.select("owner_name", "role", "target", "last_seen")
 
 
 def mail_policies(records: DataFrame) -> DataFrame:
     """Per name asked for mail hosts: how many it has, the preferred one, and whether it publishes SPF and DMARC."""
-    asked, domain = F.col("query_type") == "MX", F.col("domain")
+    asked = F.col("query_type") == "MX"
+    domain = F.col("domain")
     policy = F.replace(F.lower("txt_text"), F.lit('"'))
     named = records.withColumn("domain", canonical("query_name")).where(domain.isNotNull())
 

@@ -147,7 +147,8 @@ class Comparison:
     """
 
     def __init__(self, names: DataFrame, config_lists: DataFrame, roles: Roles = Roles.FOUND_AS_SUSPECT):
-        spark, self.roles = names.sparkSession, roles
+        spark = names.sparkSession
+        self.roles = roles
         entry_bytes = F.octet_length(F.lower("entry"))
         entry_count, self._watched_keys, self.longest_entry = config_lists.agg(
             F.count("*"), F.zeroifnull(F.sum(entry_bytes + EXTRA_KEYS_PER_NAME)), F.zeroifnull(F.max(entry_bytes))
@@ -157,17 +158,24 @@ class Comparison:
             self.keywords = F.broadcast(self.keywords)
 
         watched = config_lists.where(F.col("list_name") == "domains").select(F.col("entry").alias(roles.watched))
-        # Spark moves no filter past a generator. This one makes all rules read the same shuffle of the names, where
-        # each would otherwise scan the measurements again with its own filters.
+        # Straight after a distinct, Spark would drop the repartition as redundant and then coalesce the names into
+        # few tasks, though each is costly to score. A generator of one value in between prevents that.
         found = names.select(F.explode(F.array("domain")).alias(roles.found))
         sides = {roles.watched: watched, roles.found: found.repartition(task_count(spark), roles.found)}
-        for role, rows in sides.items():
-            subdomain, label, base = label_parts(F.lower(role))
-            parts = {"name": F.lower(role), "subdomain": subdomain, "label": label, "base": base}
-            sides[role] = rows.select(
-                role, F.inline(F.array(F.struct(*(value.alias(f"{role}_{part}") for part, value in parts.items()))))
-            ).where(F.col(f"{role}_name") != "")
-        self.targets, self.suspects = sides["target"], sides["suspect"]
+        self.targets = self._with_parts(sides["target"], "target")
+        self.suspects = self._with_parts(sides["suspect"], "suspect")
+
+    @staticmethod
+    def _with_parts(names: DataFrame, role: str) -> DataFrame:
+        subdomain, label, base = label_parts(F.lower(role))
+        parts = F.struct(
+            F.lower(role).alias(f"{role}_name"),
+            subdomain.alias(f"{role}_subdomain"),
+            label.alias(f"{role}_label"),
+            base.alias(f"{role}_base"),
+        )
+        # No filter on a generator's output is pushed below it, so all rules read one and the same shuffle of the names.
+        return names.select(role, F.inline(F.array(parts))).where(F.col(f"{role}_name") != "")
 
     def candidates(self, target: DataFrame, suspect: DataFrame, fan_out: int = 1) -> DataFrame:
         """The rows of both sides that share a ``key``. Each key of a watched name may have become ``fan_out`` others.
@@ -203,8 +211,11 @@ def char_substitutions(comparison: Comparison, char_pairs: DataFrame) -> DataFra
     ``rn`` passes for ``m``, and a listed pair also counts backwards when the labels are mostly equal. The key is a
     character together with its position, so a pair comes out once per such position.
     """
-    spark, watched, found = char_pairs.sparkSession, comparison.roles.watched, comparison.roles.found
-    original, substitute = F.ascii("original"), F.ascii("substitute")
+    spark = char_pairs.sparkSession
+    watched = comparison.roles.watched
+    found = comparison.roles.found
+    original = F.ascii("original")
+    substitute = F.ascii("substitute")
     confusable = char_pairs.where(
         (F.col("kind") == "confusable")
         & (F.length("original") == 1)
@@ -225,8 +236,12 @@ def char_substitutions(comparison: Comparison, char_pairs: DataFrame) -> DataFra
     keyed = {}
     for role, names in (("target", comparison.targets), ("suspect", comparison.suspects)):
         label = F.col(f"{role}_label")
-        facts = {"length": F.length(label), "letters": letter_set(label), "places": placed_characters(label)}
-        described = names.withColumns({f"{role}_{fact}": value for fact, value in facts.items()})
+        described = names.select(
+            "*",
+            F.length(label).alias(f"{role}_length"),
+            letter_set(label).alias(f"{role}_letters"),
+            placed_characters(label).alias(f"{role}_places"),
+        )
         keyed[role] = described.withColumn("key", F.explode_outer(f"{role}_places"))
     # Whichever role the watch-list plays, it is the side whose characters are exchanged for their counterparts.
     key, watched_char = F.col("key"), F.col(f"{watched}_char")
@@ -307,7 +322,8 @@ def embedded_labels(comparison: Comparison) -> DataFrame:
         F.col("suspect_name").contains(brand) & (F.col("target_name") != F.col("suspect_name"))
     ).withColumn("word", F.explode(subdomain_words))
 
-    keywords, brand_length = comparison.keywords, F.length(brand)
+    keywords = comparison.keywords
+    brand_length = F.length(brand)
     before_length = F.length(label) - brand_length - 1
     keyword_follows = (
         label.startswith(brand)
@@ -366,10 +382,13 @@ def match_ratio(left: Column, right: Column) -> Column:
 
     def match_next_stretch(state: Column, _: Column) -> Column:
         still_open = state["open"]
-        a, b = F.get(still_open, 0)["a"], F.get(still_open, 0)["b"]
+        a = F.get(still_open, 0)["a"]
+        b = F.get(still_open, 0)["b"]
 
         def split_at(run: Column) -> Column:
-            in_a, in_b, width = F.instr(a, run), F.instr(b, run), F.length(run)
+            in_a = F.instr(a, run)
+            in_b = F.instr(b, run)
+            width = F.length(run)
             before = F.struct(F.left(a, in_a - 1).alias("a"), F.left(b, in_b - 1).alias("b"))
             after = F.struct(F.substr(a, in_a + width).alias("a"), F.substr(b, in_b + width).alias("b"))
             sides = F.filter(F.array(before, after), lambda side: (width > 0) & (side["a"] != "") & (side["b"] != ""))
@@ -408,7 +427,8 @@ def brand_imitations(comparison: Comparison, suffix_rules: DataFrame) -> DataFra
     )
     keyed = {}
     for role, rows in (("target", brands), ("suspect", pieces)):
-        text, edge = F.col(f"{role}_text"), F.lit("^")
+        text = F.col(f"{role}_text")
+        edge = F.lit("^")
         keyed[role] = (
             rows.withColumns({f"{role}_length": F.length(text), f"{role}_letters": letter_set(text)})
             .withColumn("bytes", F.concat(edge, text, edge).cast("binary"))
@@ -421,16 +441,18 @@ def brand_imitations(comparison: Comparison, suffix_rules: DataFrame) -> DataFra
     total_length = F.col("target_length") + F.col("suspect_length")
     # Two cheap tests spare most candidates the ratio. Unmatched characters number no fewer than the edit distance.
     enough_in_common = 2 * _most_in_common() / total_length >= BRAND_RATIO
-    few_enough_edits = (total_length - F.levenshtein(piece, brand)) / total_length >= BRAND_RATIO
+    most_unmatched = (total_length * (100 - round(100 * BRAND_RATIO)) / 100).cast("int")
+    few_enough_edits = F.call_function("levenshtein", piece, brand, most_unmatched) >= 0
     return (
         comparison.candidates(keyed["target"], keyed["suspect"])
         .where(enough_in_common & (F.col("own_label") != brand) & few_enough_edits)
         .select("target", "suspect", piece, brand)
         .distinct()
-        .withColumn("ratio", match_ratio(piece, brand))
+        # As the output of a generator the ratio is computed once per distinct row, and is not copied into the filter.
+        .withColumn("ratio", F.explode(F.array(match_ratio(piece, brand))))
+        .where(F.col("ratio") >= BRAND_RATIO)
         .groupBy("target", "suspect")
         .agg(F.max("ratio").alias("best_ratio"))
-        .where(F.col("best_ratio") >= BRAND_RATIO)
     )
 
 
@@ -470,7 +492,8 @@ def _with_broad_rules_scored(narrow_matches: DataFrame, comparison: Comparison,
 def scored_pairs(names: DataFrame, tables: RuleTables, roles: Roles = Roles.FOUND_AS_SUSPECT) -> DataFrame:
     """Each pair of a watched name and one of the distinct ``names`` that matches some rule, in :data:`PAIR_SCHEMA`.
 
-    All matches of a found name arise in the task that holds it, so the pairs are never shuffled.
+    All matches of a found name arise in the task that holds it, so no pairs are shuffled unless the watch-list
+    is too large to broadcast.
     """
     comparison = Comparison(names, tables.config_lists, roles)
     return _with_broad_rules_scored(_narrow_matches(comparison, tables), comparison, tables)
@@ -484,7 +507,8 @@ def high_risk_pairs(names: DataFrame, tables: RuleTables, roles: Roles = Roles.F
     """
     ensure_checkpoint_dir(names.sparkSession)
     leads = _narrow_matches(Comparison(names, tables.config_lists, roles), tables).distinct().checkpoint()
-    shortlist = leads.select(F.col(roles.found).alias("domain")).distinct()
+    has_matched = F.col("typosquatting") | F.col("combo_squatting") | F.col("subdomain_impersonation")
+    shortlist = leads.where(has_matched).select(F.col(roles.found).alias("domain")).distinct()
     scored = _with_broad_rules_scored(leads, Comparison(shortlist, tables.config_lists, roles), tables)
     return scored.where(F.col("similarity_score") >= HIGH_RISK_SCORE)
 
@@ -548,6 +572,7 @@ def homographs(names: DataFrame, tables: RuleTables) -> DataFrame:
     At every position the decoded label has the target's character or one that looks like it; ``replaced`` counts the
     latter. So labels are joined character by character, and a pair matches if all its positions come out.
     """
+    ensure_checkpoint_dir(names.sparkSession)
 
     @F.arrow_udf("string")
     def decode_labels(labels: pa.Array) -> pa.Array:
@@ -573,9 +598,8 @@ def homographs(names: DataFrame, tables: RuleTables) -> DataFrame:
         .unionByName(disguised)
         .withColumnRenamed("substitute", "character")
         .distinct()
+        .checkpoint()
     )
-    ensure_checkpoint_dir(names.sparkSession)
-    spellings = spellings.checkpoint()
 
     keys = ["length", "position", "character"]
     return (

@@ -38,7 +38,8 @@ def approx_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     sketches = spark.read.schema(daily.schema).parquet(path).where(F.col("day").isNotNull())
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    has_source, has_day = F.col("source").isNotNull(), F.col("day").isNotNull()
+    has_source = F.col("source").isNotNull()
+    has_day = F.col("day").isNotNull()
     level = F.when(has_source & has_day, "source_day").when(has_source, "source").when(has_day, "day").otherwise("all")
     return sketches.cube("source", "day").agg(estimate.alias("domain_estimate")).select(level.alias("level"), "*")
 

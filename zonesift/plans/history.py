@@ -45,7 +45,8 @@ def daily_domain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     # There is one row per name and day by now, so this window is no longer than the calendar.
     by_day = Window.partitionBy("domain").orderBy("day")
-    is_live, was_live = F.col("is_live"), F.lag("is_live").over(by_day)
+    is_live = F.col("is_live")
+    was_live = F.lag("is_live").over(by_day)
     change = (
         F.when(is_live & (F.count_if(is_live).over(by_day) == 1), "new")
         .when(is_live & ~was_live, "returned")
@@ -101,7 +102,8 @@ def folder_dates(records: DataFrame) -> list[date]:
 
 def _is_of_date(day: date) -> Column:
     """Whether a record came from the folders of a date. Plain substring tests settle nearly all rows, and cheaply."""
-    url, folders = F.col("file_url"), f"/year={day.year:04}/month={day.month:02}/day={day.day:02}/"
+    url = F.col("file_url")
+    folders = f"/year={day.year:04}/month={day.month:02}/day={day.day:02}/"
     are_first_folders = F.instr(url, folders) == F.instr(url, "/year=")
     return url.contains(folders) & (are_first_folders | (folder_date(url) == day))
 
@@ -131,7 +133,8 @@ def raise_daily_alerts(records: DataFrame, days: Iterable[date], tables: RuleTab
     """
     spark = records.sparkSession
     ensure_checkpoint_dir(spark)
-    seen_log, alert_log = BatchLog(spark, f"{folder}/seen"), BatchLog(spark, f"{folder}/alerts")
+    seen_log = BatchLog(spark, f"{folder}/seen")
+    alert_log = BatchLog(spark, f"{folder}/alerts")
 
     for day in sorted(days):
         if day.isoformat() in seen_log.batches():
@@ -160,7 +163,8 @@ def daily_new_domain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
-    tables, folder = RuleTables(config_lists, char_pairs, suffix_rules), work_folder(spark, "daily-alerts")
+    tables = RuleTables(config_lists, char_pairs, suffix_rules)
+    folder = work_folder(spark, "daily-alerts")
     days = folder_dates(records)
     raise_daily_alerts(records, days, tables, folder)
     return raise_daily_alerts(records, days[-1:], tables, folder)
@@ -195,7 +199,8 @@ def merge_into_inventory(records: DataFrame, day: date, table: str) -> None:
 def domain_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of names after merging each folder date, and a rerun of the oldest that changes nothing."""
     records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
-    table, days = work_folder(spark, "inventory"), folder_dates(records)
+    table = work_folder(spark, "inventory")
+    days = folder_dates(records)
     for day in days + days[:1]:
         merge_into_inventory(records, day, table)
     return spark.read.schema(INVENTORY_SCHEMA).parquet(*BatchLog(spark, table).folders())

@@ -87,10 +87,12 @@ def with_location(addresses: DataFrame, ranges: DataFrame, columns: Sequence[str
 
     The range join is an equi-join on grid cells. Among equally narrow ranges the smallest ``range_id`` wins.
     """
-    low, high = F.greatest("range_start", F.lit(0)), F.least("range_end", F.lit(LAST_ADDRESS))
+    low = F.greatest("range_start", F.lit(0))
+    high = F.least("range_end", F.lit(LAST_ADDRESS))
     fitting_grids = []
     for bits in CELL_BITS:
-        first_cell, last_cell = F.shiftright(low, bits), F.shiftright(high, bits)
+        first_cell = F.shiftright(low, bits)
+        last_cell = F.shiftright(high, bits)
         grid = F.struct(F.lit(bits).alias("bits"), first_cell.alias("first_cell"), last_cell.alias("last_cell"))
         fitting_grids.append(F.when(last_cell - first_cell < MAX_CELLS_PER_RANGE, grid))
     width = F.col("range_end").cast("decimal(20, 0)") - F.col("range_start")

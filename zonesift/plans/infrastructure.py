@@ -193,7 +193,8 @@ def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("value", F.col("confirmed") / F.col("names"))
         .checkpoint()
     )
-    bridge_count, address_count = bridges.count(), addresses.count()
+    bridge_count = bridges.count()
+    address_count = addresses.count()
 
     inherited_risk = RISK_DAMPING * F.sum(value / homes)
     total_risk = F.col("confirmed") + RISK_DAMPING * F.col("echoes") * value + F.zeroifnull("carried")
@@ -226,7 +227,8 @@ def follow_aliases(aliases: DataFrame) -> DataFrame:
     chain is open, its alias nearest to the end closes in the next step; so once a step closes nothing, the rest loop.
     """
     spark = aliases.sparkSession
-    folder, is_closed = work_folder(spark, "aliases"), F.col("is_closed")
+    folder = work_folder(spark, "aliases")
+    is_closed = F.col("is_closed")
     walks = aliases.select("alias", "target", F.lit(1).cast("long").alias("hops"), F.lit(False).alias("is_closed"))
     open_before = None
     for step in count():

@@ -119,7 +119,8 @@ class ChunkStore:
     def __init__(self, spark: SparkSession, root: str):
         file_system, location = hadoop_path(spark, root)
         file_system.mkdirs(location)
-        self.spark, self.root = spark, location.toString()
+        self.spark = spark
+        self.root = location.toString()
         self._run_token = uuid.uuid4().hex
 
     def add(
@@ -278,7 +279,9 @@ def _write_chunk_files(root: str, run_token: str, batches: Batches) -> Batches:
     open_writer = {"parquet": partial(parquet.ParquetWriter, store_schema=False), "csv": csv.CSVWriter}
     chunks = groupby(_runs(batches, CHUNK_KEY), lambda run: [run[key][0].as_py() for key in CHUNK_KEY])
     for (file_url, chunk_no), runs in chunks:
-        first, writers, row_count = next(runs), {}, 0
+        first = next(runs)
+        writers = {}
+        row_count = 0
         folder = first["folder"][0].as_py()
         with ExitStack() as stack:
             for file_format in first["formats"][0].as_py().split():
@@ -299,7 +302,8 @@ def _write_manifest_files(root: str, run_token: str, batches: Batches) -> Batche
     file_system, base = arrow_path(root)
     for batch in batches:
         for manifest in batch.to_pylist():
-            folder, name = f"{base}/{manifest.pop('folder')}", MANIFEST_NAMES[manifest["format"]]
+            folder = f"{base}/{manifest.pop('folder')}"
+            name = MANIFEST_NAMES[manifest["format"]]
             with atomic_output(file_system, f"{folder}/{name}", run_token) as stream:
                 stream.write(json.dumps(manifest, indent=2).encode())
             discard_drafts(file_system, folder, run_token)
@@ -381,7 +385,8 @@ def _store_raw_files(found: DataFrame, store: ChunkStore, layout: Layout, origin
         .checkpoint()
     )
     readable = inspected.where(F.col("error").isNull())
-    urls, url_count = readable.select(F.col("uri").alias("_uri"), "file_url"), readable.count()
+    urls = readable.select(F.col("uri").alias("_uri"), "file_url")
+    url_count = readable.count()
 
     # Spark's reader needs its paths as a list, so they are handed over a bounded number at a time.
     in_order = readable.select("schema_id", "path").orderBy("schema_id", "path").toLocalIterator()
@@ -427,7 +432,8 @@ def download_files(listed: DataFrame, landing: str, downloader: Downloader) -> D
     ensure_checkpoint_dir(spark)
     file_system, location = hadoop_path(spark, landing)
     file_system.mkdirs(location)
-    folder, run_token = location.toString(), uuid.uuid4().hex
+    folder = location.toString()
+    run_token = uuid.uuid4().hex
 
     @F.arrow_udf("struct<status: string, bytes: bigint, error: string>")
     def fetch(urls: pa.Array, names: pa.Array) -> pa.Array:
@@ -497,7 +503,8 @@ def ingest_day_with_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
     records = spark.read.parquet(f"{data_dir}/dns_records.parquet")
 
-    store, layout = ChunkStore(spark, work_folder(spark, "chunks")), Layout(formats=("parquet", "csv"))
+    store = ChunkStore(spark, work_folder(spark, "chunks"))
+    layout = Layout(formats=("parquet", "csv"))
     selection = Selection(date="2024-12-29", sources=("source=test", "source=xa"))
     ingest_from_table(pages, records, store, selection, layout)
     chunks = store.read(records.schema, *layout.formats).groupBy("file_url", "format", "chunk_no")

@@ -7,7 +7,7 @@ from pyspark.ml.classification import LogisticRegression, LogisticRegressionMode
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import canonical, utc_date
@@ -88,7 +88,8 @@ def fit_rule_weights(verdicts: DataFrame, tables: RuleTables) -> DataFrame:
     )
     table = np.array(cells, dtype=float).reshape(-1, len(RULES) + 2)
     features = np.column_stack([table[:, :-2], np.ones(len(table))])
-    phishing, names = table[:, -2], table[:, -1]
+    phishing = table[:, -2]
+    names = table[:, -1]
 
     rows = []
     if 0 < phishing.sum() < names.sum():
@@ -132,7 +133,9 @@ def name_features(names: DataFrame, evidence: Evidence, tables: RuleTables, now:
     )
 
     # Numbers are of about unit size, and zero where unknown.
-    domain, length, age_days = F.col("domain"), F.length("domain"), F.col("age_days")
+    domain = F.col("domain")
+    length = F.length("domain")
+    age_days = F.col("age_days")
     numbers = {
         **{flag: F.col(flag) for flag in (*RULES, "takes_mail", "is_newly_registered", "has_ssl")},
         "best_pair_score": F.col("best_pair_score") / 8,
@@ -172,7 +175,8 @@ def train_and_evaluate(
     nothing to learn: no model is stored and every probability is their smoothed share of phishing.
     """
     ensure_checkpoint_dir(verdicts.sparkSession)
-    is_early, is_phishing = F.col("decided_at") < F.lit(cutoff), F.col("is_phishing")
+    is_early = F.col("decided_at") < F.lit(cutoff)
+    is_phishing = F.col("is_phishing")
     names = verdicts.checkpoint()
     quality = names.agg(
         F.count_if(is_early).alias("training_names"),
@@ -184,7 +188,8 @@ def train_and_evaluate(
 
     evidence = evidence.about(names, sizes.training_names + sizes.held_out_names)
     examples = name_features(names, evidence, tables, now).withColumn("label", is_phishing.cast("double")).checkpoint()
-    training, held_out = examples.where(is_early), examples.where(~is_early)
+    training = examples.where(is_early)
+    held_out = examples.where(~is_early)
     if 0 < sizes.training_phishing < sizes.training_names:
         learner = LogisticRegression(regParam=0.005, standardization=False, maxIter=30, tol=1e-3)
         learner.fit(training).save(f"{model_folder}/model")
@@ -264,6 +269,11 @@ def random_name_score(spark: SparkSession, data_dir: str) -> DataFrame:
 # Campaigns
 
 
+def _trait(kind: str, value: Column) -> Column:
+    """A trait as its ``kind`` and an ``id`` of fixed size; null if its value is unknown."""
+    return F.when(value.isNotNull(), F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), value).alias("id")))
+
+
 def _campaign_links(suspects: DataFrame, suspect_count: int, evidence: Evidence) -> DataFrame:
     """Each ``domain`` with the telling pairs of traits, ``one`` and ``other``, that it shares with another name."""
     facts = (
@@ -271,27 +281,24 @@ def _campaign_links(suspects: DataFrame, suspect_count: int, evidence: Evidence)
         .join(current_certificates(evidence.tls_probes).hint("merge"), "domain", "left")
         .join(current_responses(evidence.http_probes).hint("merge"), "domain", "left")
     )
-    # Every suspect has a row without an address, so that those that never resolved take part too.
-    homes = routed_hosting(evidence.dns_records).unionByName(suspects.select("domain"), allowMissingColumns=True)
+    creation_day = utc_date(F.unix_millis("created_at")).cast("string")
+    title = F.trim(F.lower("title"))
+    own_traits = F.array(
+        _trait("spelling", F.col("best_target")),
+        _trait("registration", F.concat(F.trim(F.lower("registrar")), F.lit(" on "), creation_day)),
+        _trait("certificate", F.col("serial_number")),
+        _trait("title", F.when((F.col("status_code") == 200) & (title != ""), title)),
+    )
+    described = facts.select("domain", own_traits.alias("traits"))
 
-    creation_day, title = utc_date(F.unix_millis("created_at")).cast("string"), F.trim(F.lower("title"))
-    trait_values = {
-        "spelling": F.col("best_target"),
-        "registration": F.concat(F.trim(F.lower("registrar")), F.lit(" on "), creation_day),
-        "hosting": F.col("ip"),
-        "certificate": F.col("serial_number"),
-        "title": F.when((F.col("status_code") == 200) & (title != ""), title),
-    }
-    traits = [
-        F.when(value.isNotNull(), F.struct(F.lit(kind).alias("kind"), F.xxhash64(F.lit(kind), value).alias("id")))
-        for kind, value in trait_values.items()
-    ]
+    # A profile is a name's own traits with one of its addresses, or with none, so that unresolved names take part too.
+    homes = routed_hosting(evidence.dns_records).unionByName(suspects.select("domain"), allowMissingColumns=True)
     profiles = (
-        skew_join(homes, facts, ["domain"], salt_by="ip", table_rows=suspect_count)
-        .select("domain", F.array_compact(F.array(*traits)).alias("traits"))
+        skew_join(homes, described, ["domain"], salt_by="ip", table_rows=suspect_count)
+        .select("domain", F.array_compact(F.array_append("traits", _trait("hosting", F.col("ip")))).alias("traits"))
         .checkpoint()
     )
-    bound = profiles.count() * len(traits)
+    bound = profiles.agg(F.zeroifnull(F.sum(F.size("traits")))).first()[0]
 
     usage = (
         profiles.select("domain", F.explode("traits.id").alias("trait"))

@@ -38,7 +38,8 @@ class Observations(NamedTuple):
 
     def as_evidence(self) -> Evidence:
         """These observations alone as the input of domain reports."""
-        ip, is_ipv6 = F.col("ip"), F.col("ip").contains(":")
+        ip = F.col("ip")
+        is_ipv6 = F.col("ip").contains(":")
         record_type = F.when(is_ipv6, "AAAA").otherwise("A")
         records = self.dns_answers.withColumn("ip", F.explode("ips")).select(
             F.col("domain_name").alias("query_name"),

@@ -71,7 +71,8 @@ def record_profiles(records: DataFrame) -> DataFrame:
         if separator and prefix not in GENERAL_PREFIXES:
             columns_of_type.setdefault(prefix, []).append(records[column].cast("string"))
 
-    asked_type, lower_type = F.col("query_type"), F.lower("query_type")
+    asked_type = F.col("query_type")
+    lower_type = F.lower("query_type")
     fields = F.when(asked_type == "A", F.array("ip4_address")).when(asked_type == "AAAA", F.array("ip6_address"))
     for prefix, columns in columns_of_type.items():
         fields = fields.when(lower_type == prefix, F.array(*columns))
@@ -101,7 +102,8 @@ def record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_registrations(lookups: DataFrame, now: datetime) -> DataFrame:
     """Each name's latest lookup, with its age at ``now``. A failed lookup gives only its ``whois_error``."""
-    recency, succeeded = F.struct("observed_at", "lookup_id"), F.col("error_text").isNull()
+    recency = F.struct("observed_at", "lookup_id")
+    succeeded = F.col("error_text").isNull()
     facts = ("registrar", "created_at", "expiration_date", "updated_date", "name_servers")
     latest = (
         lookups.withColumns({"domain": canonical("domain_name"), "created_at": F.get("creation_date", 0)})
@@ -144,7 +146,8 @@ def current_certificates(probes: DataFrame) -> DataFrame:
 
     ``subject`` and ``issuer`` become maps, from the first pair of each of their components.
     """
-    recency, succeeded = F.struct("observed_at", "probe_id"), F.col("error_text").isNull()
+    recency = F.struct("observed_at", "probe_id")
+    succeeded = F.col("error_text").isNull()
     facts = ("subject", "issuer", "cert_version", "serial_number", "not_before", "not_after", "san")
     latest = (
         probes.withColumn("domain", canonical("domain_name"))
@@ -429,7 +432,8 @@ def domain_dossier_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
-    names, evidence = name_occurrences(records, strip_dots=()), Evidence(records, lookups, tls_probes, http_probes)
+    names = name_occurrences(records, strip_dots=())
+    evidence = Evidence(records, lookups, tls_probes, http_probes)
     documents = dossiers(names, evidence, suffix_rules, ANALYSIS_TIME).select("dossier.*")
     folder = work_folder(spark, "dossiers")
     documents.write.json(folder, ignoreNullFields=False)

@@ -158,7 +158,8 @@ def phishing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
-    tables, report_folder = RuleTables(config_lists, char_pairs, suffix_rules), work_folder(spark, "scan")
+    tables = RuleTables(config_lists, char_pairs, suffix_rules)
+    report_folder = work_folder(spark, "scan")
     scan = scan_measurements(spark, f"{data_dir}/dns_records.parquet", tables, report_folder, ANALYSIS_TIME)
     return scan.results.withColumn("total_domains", F.lit(scan.total_domains).cast("long"))
 
@@ -233,7 +234,8 @@ def high_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
     http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
 
-    names, tables = name_occurrences(records).distinct(), RuleTables(config_lists, char_pairs, suffix_rules)
+    names = name_occurrences(records).distinct()
+    tables = RuleTables(config_lists, char_pairs, suffix_rules)
     pairs = high_risk_pairs(names, tables, Roles.WATCH_AS_SUSPECT)
     evidence = Evidence(records, lookups, tls_probes, http_probes)
     report = report_high_risk(pairs, evidence, suffix_rules, work_folder(spark, "high-risk"), ANALYSIS_TIME)
@@ -255,7 +257,8 @@ def rescore(names: DataFrame, tables: RuleTables, store: str) -> DataFrame:
     version = len(batch_log.batches()) + 1
     before = spark.read.schema(STORED_PAIR_SCHEMA).parquet(*batch_log.folders())
 
-    is_watched, is_pair = F.col("list_name") == "domains", F.col("suspect").isNotNull()
+    is_watched = F.col("list_name") == "domains"
+    is_pair = F.col("suspect").isNotNull()
     watch_list = tables.config_lists.where(is_watched).select(F.col("entry").alias("target")).dropna().distinct()
     watch_count = watch_list.count()
     added = watch_list.join(before.where(~is_pair), "target", "left_anti")
@@ -294,7 +297,8 @@ def strongest_lookalikes(pairs: DataFrame, limit: int = QUEUE_LENGTH) -> DataFra
     suspect, target = (F.concat(dot, F.rtrim(F.lower(name), dot)) for name in ("suspect", "target"))
     salts = SALTS_PER_TASK * task_count(pairs.sparkSession)
     strongest_first = [F.desc("similarity_score"), F.asc("suspect")]
-    of_salt, of_target = Window.partitionBy("target", "salt"), Window.partitionBy("target")
+    of_salt = Window.partitionBy("target", "salt")
+    of_target = Window.partitionBy("target")
     finalists = (
         pairs.where(~suspect.endswith(target))
         .withColumn("salt", F.pmod(F.xxhash64("suspect"), salts))
@@ -337,7 +341,8 @@ def brand_exposure_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("score") >= HIGH_RISK_SCORE).alias("high_risk_count"),
         F.max("score").alias("max_score"),
     )
-    has_target, has_pattern = F.col("target").isNotNull(), F.col("pattern").isNotNull()
+    has_target = F.col("target").isNotNull()
+    has_pattern = F.col("pattern").isNotNull()
     level = (
         F.when(has_target & has_pattern, "target_pattern")
         .when(has_target, "target")

@@ -66,7 +66,8 @@ def write_by_date(records: DataFrame, root: str) -> None:
     A folder's rows are split into only as many parts as its size calls for. So a crowded folder is written by many
     tasks, while a small one gets a single file.
     """
-    measured = MeasuredFiles(records)
+    # As one struct, a record passes each step of the plan by a plain copy and not column by column.
+    measured = MeasuredFiles(records.select("file_url", "row_no", F.struct("*").alias("record")))
     part_rows = min(measured.row_count // (PARTS_PER_TASK * task_count(records.sparkSession)) + 1, ROWS_PER_TASK)
     folder_values = {
         level: F.regexp_extract("file_url", SOURCE_AND_DATE_FOLDERS, group)
@@ -82,7 +83,7 @@ def write_by_date(records: DataFrame, root: str) -> None:
     part = F.pmod(F.hash("file_url") + F.shiftright("row_no", BLOCK_BITS), "part_count")
     placed = skew_join(measured.records, files, ["file_url"], salt_by="row_no", table_rows=measured.file_count)
     in_parts = measured.without_copies(placed.withColumn("part", part), [*FOLDER_LEVELS, "part"])
-    in_parts.drop("part", "part_count").write.partitionBy(*FOLDER_LEVELS).parquet(root)
+    in_parts.select("record.*", *FOLDER_LEVELS).write.partitionBy(*FOLDER_LEVELS).parquet(root)
 
 
 def read_by_date(

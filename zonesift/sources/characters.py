@@ -7,12 +7,53 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 # Host-name characters, each with the host-name characters that can pass for it.
-PLAIN_LOOKALIKES = """
-    a:4 b:68 e:3 g:69q i:1jl j:i l:1i n:mr o:0 p:q q:9g r:n s:5z t:7f u:v v:u x:k y:j z:2s
-    0:o 1:l 2:z 3:e 4:a 5:s 6:b 7:t 8:b 9:gq
-"""
+PLAIN_LOOKALIKES = {
+    "a": ["4"],
+    "b": ["6", "8"],
+    "e": ["3"],
+    "g": ["6", "9", "q"],
+    "i": ["1", "j", "l"],
+    "j": ["i"],
+    "l": ["1", "i"],
+    "n": ["m", "r"],
+    "o": ["0"],
+    "p": ["q"],
+    "q": ["9", "g"],
+    "r": ["n"],
+    "s": ["5", "z"],
+    "t": ["7", "f"],
+    "u": ["v"],
+    "v": ["u"],
+    "x": ["k"],
+    "y": ["j"],
+    "z": ["2", "s"],
+    "0": ["o"],
+    "1": ["l"],
+    "2": ["z"],
+    "3": ["e"],
+    "4": ["a"],
+    "5": ["s"],
+    "6": ["b"],
+    "7": ["t"],
+    "8": ["b"],
+    "9": ["g", "q"],
+}
 # Latin letters, each with the Cyrillic and Greek letters of the same shape.
-FOREIGN_LOOKALIKES = "a:аα c:с e:е i:іι j:ј k:κ o:оο p:рρ s:ѕ u:υ v:ν x:хχ y:у"
+FOREIGN_LOOKALIKES = {
+    "a": ["а", "α"],
+    "c": ["с"],
+    "e": ["е"],
+    "i": ["і", "ι"],
+    "j": ["ј"],
+    "k": ["κ"],
+    "o": ["о", "ο"],
+    "p": ["р", "ρ"],
+    "s": ["ѕ"],
+    "u": ["υ"],
+    "v": ["ν"],
+    "x": ["х", "χ"],
+    "y": ["у"],
+}
 # The rows of a US keyboard, each with how far it is set in from the top row, in keys.
 KEYBOARD_ROWS = (("1234567890-", 0.0), ("qwertyuiop", 0.5), ("asdfghjkl", 0.75), ("zxcvbnm", 1.25))
 # Keys are neighbours if their rows touch and they are at most this many keys apart sideways.
@@ -20,8 +61,7 @@ KEY_REACH = 1.5
 
 
 def _confusable_pairs() -> Iterator[tuple[str, str]]:
-    for entry in f"{PLAIN_LOOKALIKES} {FOREIGN_LOOKALIKES}".split():
-        original, substitutes = entry.split(":")
+    for original, substitutes in [*PLAIN_LOOKALIKES.items(), *FOREIGN_LOOKALIKES.items()]:
         yield from ((original, substitute) for substitute in substitutes)
     # Accented, wide and styled forms: whatever Unicode decomposes into a plain letter or digit and accents.
     for character in map(chr, range(0x80, 0x20000)):

@@ -70,7 +70,8 @@ class BatchLog:
     """
 
     def __init__(self, spark: SparkSession, table: str):
-        self._spark, self._table = spark, table
+        self._spark = spark
+        self._table = table
         self._known: list[str] = []
 
     def batches(self) -> list[str]:

@@ -80,7 +80,8 @@ def start_ingest(
     manifest_log = BatchLog(records.sparkSession, f"{folder}/manifest")
 
     def unseen_rows(arrived: DataFrame) -> DataFrame:
-        spark, measured = arrived.sparkSession, MeasuredFiles(arrived)
+        spark = arrived.sparkSession
+        measured = MeasuredFiles(arrived)
         earlier_batches = (
             spark.read.schema(MANIFEST_SCHEMA)
             .parquet(*manifest_log.folders())
@@ -326,7 +327,8 @@ def start_live_new_domains(
     )
 
     def match_batch(arrived: DataFrame, batch_id: int) -> None:
-        spark, arrived = arrived.sparkSession, arrived.distinct().checkpoint()
+        spark = arrived.sparkSession
+        arrived = arrived.distinct().checkpoint()
         first_day, last_day = arrived.agg(F.min("day"), F.max("day")).first()
         # A batch's name holds the days that it spans, so that distant batches need not even be opened.
         batch = f"{batch_id}_{first_day}_{last_day}"
