@@ -1,6 +1,6 @@
 """Graph analyses that reveal common operators: names connected by shared addresses, and chains of aliases.
 
-A crowded address may hold a third of all names, so no job here lists the pairs of names on an address.
+A crowded address may hold a third of all names, so no job here lists all pairs of names on an address.
 """
 
 from itertools import count
@@ -84,20 +84,36 @@ def _tallies_among_listed(tenants: DataFrame, tenant_count: int, address_pairs:
 
 
 def _tallies_with_widespread(tenants: DataFrame, is_widespread: Column, tenant_count: int) -> DataFrame:
-    """Tallies per confirmed name where it or the neighbour is one of the rare names with very many addresses."""
+    """Tallies per confirmed name where it or the neighbour is one of the rare names with very many addresses.
+
+    Most names on a crowded address have no other, and so cannot be met twice; head counts suffice for them. Only names
+    with several addresses are paired with the widespread ones, to count each neighbour once.
+    """
+    is_single = F.col("address_count") == 1
     confirmed = tenants.where(F.col("is_phishing")).drop("is_phishing")
+    confirmed_widespread = confirmed.where(is_widespread)
+
+    single_counts = tenants.where(is_single).groupBy("ip").agg(*_head_counts())
+    widespread_counts = tenants.where(is_widespread).groupBy("ip").agg(*_head_counts())
+    singles_met = skew_join(confirmed_widespread, single_counts, ["ip"], salt_by="domain", table_rows=tenant_count)
+    met_by_singles = skew_join(
+        confirmed.where(is_single), widespread_counts, ["ip"], salt_by="domain", table_rows=tenant_count
+    )
+
     neighbours = tenants.withColumnRenamed("domain", "neighbour")
-    of_widespread = skew_join(
-        neighbours.drop("address_count"),
-        confirmed.where(is_widespread),
-        ["ip"],
-        salt_by="neighbour",
-        table_rows=tenant_count,
+    with_several = neighbours.where(~is_single).drop("address_count")
+    widespread = neighbours.where(is_widespread).drop("address_count")
+    of_widespread = skew_join(with_several, confirmed_widespread, ["ip"], salt_by="neighbour", table_rows=tenant_count)
+    to_widespread = skew_join(
+        confirmed.where(~is_single), widespread, ["ip"], salt_by="domain", table_rows=tenant_count
     )
-    widespread_neighbours = neighbours.where(is_widespread).drop("address_count")
-    to_widespread = skew_join(confirmed, widespread_neighbours, ["ip"], salt_by="domain", table_rows=tenant_count)
     pairs = of_widespread.unionByName(to_widespread).drop("ip").distinct()
-    return pairs.groupBy("domain", "address_count").agg(*_head_counts())
+    return (
+        pairs.groupBy("domain", "address_count")
+        .agg(*_head_counts())
+        .unionByName(singles_met.drop("ip"))
+        .unionByName(met_by_singles.drop("ip"))
+    )
 
 
 def phishing_neighbours(hosting: DataFrame, verdicts: DataFrame, max_listed: int = MAX_LISTED_ADDRESSES) -> DataFrame:
