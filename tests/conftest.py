@@ -15,12 +15,14 @@ from zonesift.operators.skew import BROADCAST_ROWS
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
         # A task gets a second attempt, so that tests can make the first one die.
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
         # Far from UTC and off the full hour, so that any dependence on the session's zone shows.

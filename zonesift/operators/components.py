@@ -1,10 +1,8 @@
-"""Connected components of a graph, for the jobs that group names into clusters, families and campaigns."""
+"""Connected components of a graph, for the jobs that group rows into clusters, families and campaigns."""
 
 import logging
-from collections.abc import Iterator
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +11,14 @@ from zonesift.sources.files import work_folder
 
 log = logging.getLogger(__name__)
 
-# A contracted graph with no more edges than this, a few megabytes, is finished by a single task.
-FINISHING_EDGES = 200_000
 
-
-def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected edges ``(a, b)``. A component is named by any member.
 
-    The graph is contracted step by step: each node joins a leader among itself and its neighbours, and the edges
-    between different leaders are the next graph. With leaders drawn by hash it shrinks by a constant factor per step,
-    even along chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first step
-    takes the smallest name instead, which swallows whole stars if the caller names their hubs to sort first.
+    The graph is contracted until no edge is left: each node joins a leader among itself and its neighbours, and the
+    edges between different leaders are the next graph. With leaders drawn by hash it shrinks by a constant factor per
+    step, even along chains (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). The first
+    step takes the smallest node instead, which swallows whole stars if the caller names their hubs to sort first.
 
     Each step is written as a table. A checkpoint would inherit the size estimate of its plan, and in a loop of
     self-joins that number grows until planning stalls.
@@ -58,33 +53,14 @@ def connected_components(edges: DataFrame, finishing_edges: int = FINISHING_EDGE
         edges = spark.read.schema(edges.schema).parquet(f"{folder}/edges-{step}")
         edge_count = edges.count()
         log.info("%d edges are left after contraction %d", edge_count, step + 1)
-        if edge_count <= finishing_edges:
+        if not edge_count:
             break
 
-    components = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
-    known_nodes = 2 * edge_count
+    leaders, known_nodes = contractions.pop()
+    components = leaders.toDF("node", "component")
     for leaders, node_bound in reversed(contractions):
         of_leaders = components.withColumnRenamed("node", "leader")
         members = skew_join(leaders, of_leaders, ["leader"], "left", salt_by="node", table_rows=known_nodes)
         components = members.select("node", F.coalesce("component", "leader").alias("component"))
         known_nodes = node_bound
     return components
-
-
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The components of what is left of the graph. The smallest node is the root, so a retry gives the same result."""
-    parent: dict[str, str] = {}
-
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
-
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            low, high = sorted((root(a), root(b)))
-            parent[high] = low
-    if parent:
-        nodes = list(parent)
-        yield pa.RecordBatch.from_pydict({"node": nodes, "component": [root(node) for node in nodes]})

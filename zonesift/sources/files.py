@@ -1,9 +1,9 @@
 """Where jobs keep intermediate results and lasting state, such that lost executors and stopped runs harm neither."""
 
 import logging
+import os
 import posixpath
 import re
-import tempfile
 import uuid
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager, suppress
@@ -17,19 +17,21 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+SCRATCH_VARIABLE = "ZONESIFT_SCRATCH_DIR"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make sure that ``checkpoint()`` has a folder that all executors share, and return that folder.
 
-    A cluster must name it in ``spark.checkpoint.dir``. Only a session on a single machine gets a temporary one.
+    A cluster must name it in ``spark.checkpoint.dir``. A session on a single machine may leave that unset, and then
+    uses the folder in the environment variable ``ZONESIFT_SCRATCH_DIR``, or else one in Spark's warehouse.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise ValueError(f"Set {CHECKPOINT_DIR} to a folder that every executor can read and write")
-        folder = tempfile.mkdtemp(prefix="zonesift-")
+        folder = os.environ.get(SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
