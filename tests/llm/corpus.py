@@ -19,6 +19,13 @@ def prose(seed: int, n_words: int) -> list[str]:
     return ["".join(generator.choices(SYLLABLES, k=generator.randint(1, 4))) for _ in range(n_words)]
 
 
+def with_insults(seed: int, n_words: int, insults=("grumblewort", "sniveldreck", "blotchwagger")) -> str:
+    """Prose in which every twentieth word is an invented insult."""
+    generator, words = random.Random(seed), prose(seed, n_words)
+    words[::20] = generator.choices(insults, k=len(words[::20]))
+    return " ".join(words)
+
+
 ODD_TEXTS = [
     None,
     "",

@@ -49,7 +49,7 @@ END_KEY = 0
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The log-probability of every document under a model trained on six sevenths of the ids, beside a unigram score."""
+    """The log-probability of every document under a model trained on six sevenths of the ids, and by unigrams."""
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
     return score_documents(documents, held_out=F.crc32(F.col("doc_id").cast("string")) % 7 == 2)
 
@@ -67,7 +67,8 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_words: int
     """
     spark = documents.sparkSession
     folder = work_folder(spark, "language-model")
-    texts = documents.select("doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), F.col("text").cast("string"))
+    is_held_out = F.coalesce(held_out, F.lit(True))
+    texts = documents.select("doc_id", is_held_out.alias("held_out"), F.col("text").cast("string"))
 
     vocabulary = (
         texts.where(~F.col("held_out"))
@@ -240,7 +241,7 @@ def _train(coded: DataFrame, lexicon: Lexicon) -> Model:
             coded.where(F.pmod(F.hash("doc_id"), STEPS) == step)
             .repartitionById(shards, F.pmod(F.xxhash64("doc_id"), shards).cast("int"))
             .sortWithinPartitions(F.xxhash64("doc_id", "symbols"))
-            .mapInArrow(partial(_descend_shard, shared=shared, changes=changes), schema)
+            .mapInArrow(partial(_train_shard, shared=shared, changes=changes), schema)
             .groupBy("row")
             .agg(*((F.sum(name) / shards).cast("float").alias(name) for name in ["visits", *changes]))
             .toArrow()
@@ -252,7 +253,7 @@ def _train(coded: DataFrame, lexicon: Lexicon) -> Model:
     return model
 
 
-def _descend_shard(batches: Iterator[pa.RecordBatch], shared: Broadcast, changes: list[str]) -> Iterator[pa.RecordBatch]:
+def _train_shard(batches: Iterator[pa.RecordBatch], shared: Broadcast, changes: list[str]) -> Iterator[pa.RecordBatch]:
     """Train a copy of the model on one shard, and yield how each visited row of weights has changed."""
     start, start_visits = shared.value
     model, visits = Model(start.priors, start.weights.copy()), start_visits.copy()

@@ -1,7 +1,7 @@
 """Grouping near-duplicate documents by SuperMinHash (Ertl, 2017), banding, exact verification and union-find.
 
 Documents whose signatures agree in a whole band share a *bucket*, whose smallest id is its *pivot*. All buckets of one
-pivot make up a *neighbourhood*. Candidate pairs are never listed: a task receives the texts of a neighbourhood, compares
+pivot make up a *neighbourhood*. Candidate pairs are never listed: a task gets the texts of a neighbourhood, compares
 their full shingle sets, and emits only a spanning forest of the links it confirmed.
 """
 
@@ -178,8 +178,8 @@ def _tiles_across_blocks(members: DataFrame, components: DataFrame, block_shingl
         .checkpoint()
     )
     own_row, own_column = (F.pmod(F.xxhash64("doc_id"), count) for count in ("rows", "columns"))
-    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda row: F.xxhash64("pivot", row, own_column))
-    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda column: F.xxhash64("pivot", own_row, column))
+    down = F.transform(F.sequence(F.lit(0), F.col("rows") - 1), lambda step: F.xxhash64("pivot", step, own_column))
+    across = F.transform(F.sequence(F.lit(0), F.col("columns") - 1), lambda step: F.xxhash64("pivot", own_row, step))
     tiles = F.when(F.col("label") == F.col("largest"), down).otherwise(F.array_union(down, across))
     gridded = skew_join(labelled, grids, ["pivot"], salt_by="doc_id", table_rows=grids.count())
     # One tile per row, so that counting the rows bounds the size of the table.
@@ -280,10 +280,10 @@ def _list_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Ite
 def _link_tiles(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
     """For each tile of a partition sorted by tile, a link from every label to the root of its group."""
     rows = (
-        row
+        (tile.as_py(), label.as_py(), shingles)
         for batch in slices(batches)
-        for row in zip(batch["tile"].to_pylist(), batch["label"].to_pylist(), shingle_sets(batch["text"], shingle_words))
-        if len(row[2])
+        for tile, label, shingles in zip(batch["tile"], batch["label"], shingle_sets(batch["text"], shingle_words))
+        if len(shingles)
     )
     links = []
     for _, tile in groupby(rows, key=lambda row: row[0]):

@@ -92,7 +92,7 @@ def _substitute(value: Column, secret: Column, reverse: bool) -> Column:
 
 
 class Domain(NamedTuple):
-    """Whether a value is ``valid``, its number as a pair below two ``moduli``, and the way from a pair back to digits."""
+    """Whether a value is ``valid``, its number as a pair below two ``moduli``, and the way from a pair to digits."""
 
     valid: Column
     pair: tuple[Column, Column]
@@ -159,7 +159,7 @@ def _any_digits(valid: Column, free: Column, complete: Callable[[Column], Column
 
 
 def _luhn_digit(payload: Column) -> Column:
-    """The check digit for a card number's other digits. From the right, every second counts as its doubled digit sum."""
+    """The check digit of a card number. From the right, every second digit counts as the digit sum of its double."""
     counted = F.transform(
         F.split(F.reverse(payload), ""),
         lambda digit, place: F.when(place % 2 == 0, F.translate(digit, "0123456789", "0246813579")).otherwise(digit),
@@ -179,7 +179,7 @@ def _card(value: Column, digits: Column) -> Domain:
 
 def _north_american_phone(value: Column, digits: Column) -> Domain:
     """Area code and exchange each run from 200 to 999. A leading 1 stays."""
-    area, exchange, line = (F.substring(digits, start, size).cast("int") for start, size in [(-10, 3), (-7, 3), (-4, 4)])
+    area, exchange, line = (F.substring(digits, *field).cast("int") for field in [(-10, 3), (-7, 3), (-4, 4)])
     return Domain(
         valid=(area >= 200) & (exchange >= 200),
         pair=((area - 200) * 800 + exchange - 200, line),
@@ -198,7 +198,7 @@ def _international_phone(value: Column, digits: Column) -> Domain:
 
 def _social_security_number(value: Column, digits: Column) -> Domain:
     """The area runs from 1 to 899 without 666, the group from 1 to 99 and the serial from 1 to 9999."""
-    area, group, serial = (F.substring(digits, start, size).cast("int") for start, size in [(1, 3), (4, 2), (6, 4)])
+    area, group, serial = (F.substring(digits, *field).cast("int") for field in [(1, 3), (4, 2), (6, 4)])
 
     def spell(left: Column, right: Column) -> Column:
         new_area = F.floor(left / 99) + 1

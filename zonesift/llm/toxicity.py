@@ -2,34 +2,39 @@
 
 A text is the average of the embeddings of its words and of their character n-grams, and a linear softmax reads that
 average. A misspelt insult was never seen as a word, but it shares most of its n-grams with one that was.
+
+There are far more subwords than labelled texts, and most occur in just a few, which a model would learn by heart. So
+only the subwords whose frequency differs clearly between the labels get an embedding. The others count as zero.
 """
 
-import math
 import string
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from zonesift.llm import ByValue
-from zonesift.llm.words import GOLDEN, SPACE, Words, alphabet, binary_values, slices
+from zonesift.llm.words import GOLDEN, SPACE, Words, alphabet, binary_values, offsets, ranges, slices
+from zonesift.sources.files import ensure_checkpoint_dir
 
-# The model is fitted on a sample of at most so many documents of each label, and so many bytes of text in all.
-SAMPLE_PER_LABEL = 4000
-SAMPLE_BYTES = 48 << 20
+# The model is fitted on a sample of at most this many documents of each label.
+SAMPLE_PER_LABEL = 10_000
 
-BUCKET_BITS = 19
-DIMENSION = 8
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
-BATCH_DOCUMENTS = 16
-EPOCHS = 2
-# A small sample is passed over more often, until it has given this many updates.
-LEAST_UPDATES = 200
-EMBEDDING_RATE, SOFTMAX_RATE, BIAS_RATE = 2.0, 0.3, 0.1
+BUCKET_BITS = 21
+# At most so many buckets get an embedding, each with a G-test statistic that chance gives to one in a thousand.
+MOST_EMBEDDINGS, LEAST_EVIDENCE = 2048, 10.83
+DIMENSION = 8
+ITERATIONS, LEARNING_RATE, WEIGHT_DECAY = 100, 0.1, 1e-5
+# Telling subwords are a few in a thousand of a text, so embeddings are learned in units of this size.
+EMBEDDING_SCALE = 100
+# Every average includes this many zero vectors, or one stray n-gram would condemn a text of a few words.
+PADDING_SUBWORDS = 500
+SLICE_BYTES = 1 << 18
 
 # The signs that commonly stand in for letters stay part of a word.
 _WORDS = alphabet(string.whitespace + "".join(sorted(set(string.punctuation) - set("@$*"))), fold_case=True)
@@ -42,154 +47,201 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = train_classifier(documents, labels.where(~held_out))
     scored = documents.select(
-        "doc_id",
-        F.coalesce(held_out, F.lit(True)).alias("held_out"),
-        toxicity(spark, model, F.col("text")).alias("score"),
+        "doc_id", F.coalesce(held_out, F.lit(True)).alias("held_out"), toxicity(model, F.col("text")).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+class _Bags(NamedTuple):
+    """A sparse matrix with a row per text: which ``share`` of a text's subwords falls into each ``column``."""
+
+    n_texts: int
+    texts: np.ndarray
+    columns: np.ndarray
+    shares: np.ndarray
+
+
 @dataclass
 class Classifier:
-    """An embedding per bucket of subwords, and the softmax from their average to the labels clean and toxic."""
+    """An embedding for each of some ``buckets`` of subwords, and the softmax from their average to clean and toxic."""
 
+    buckets: np.ndarray
     embeddings: np.ndarray
     weights: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, bags: "_Bags") -> np.ndarray:
+    def probabilities(self, bags: _Bags) -> np.ndarray:
         """Per text, the probability of each label. Both layers are linear, so projecting may precede averaging."""
-        logits = bags.average(self.embeddings[bags.buckets] @ self.weights) + self.bias
+        projected = EMBEDDING_SCALE * self.embeddings @ self.weights
+        terms = bags.shares * projected.T.take(bags.columns, axis=1)
+        logits = np.column_stack([np.bincount(bags.texts, of_label, bags.n_texts) for of_label in terms]) + self.bias
         odds = np.exp(logits - logits.max(axis=1, keepdims=True))
         return odds / odds.sum(axis=1, keepdims=True)
 
 
-def train_classifier(
-    documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL, sample_bytes: int = SAMPLE_BYTES
-) -> Classifier:
+def train_classifier(documents: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL) -> Classifier:
     """Fit a classifier to documents ``(doc_id, text)`` and their labels ``(doc_id, toxic)``; other columns are ignored.
 
-    It learns from whole texts: at most ``per_label`` documents of each label, drawn by a hash of the id, and at most
-    ``sample_bytes`` of text. Null ids and labels teach nothing, and an id with several labels is toxic if any says so.
-    Every row of a drawn id is an example. With no examples at all, every text scores 0.25.
+    It learns from the whole texts of at most ``per_label`` documents of each label, drawn by a hash of the id. Tasks
+    reduce each text to its shares of the embedded buckets, so what is collected is bounded however long the texts are.
+
+    Null ids, texts and labels teach nothing. An id with several labels is toxic if any says so, and of rows that share
+    an id the greatest text counts. With examples of only one label or none, every text gets the same score, which is
+    below one half unless there are toxic examples.
     """
-    draw = F.xxhash64("doc_id")
-    drawn = (
+    ensure_checkpoint_dir(documents.sparkSession)
+    labelled = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").isNotNull())
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int") != 0).alias("toxic"))
     )
-    toxic, clean = (drawn.where(F.col("toxic") == label).orderBy(draw).limit(per_label) for label in (True, False))
-    examples = documents.select("doc_id", F.col("text").cast("string")).join(F.broadcast(toxic.union(clean)), "doc_id")
-
-    # Only the sizes of the drawn documents meet in this window. Each label gets half of the bytes.
-    fitting = (
-        examples.groupBy("doc_id", "toxic")
-        .agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16).alias("bytes"))
-        .where(F.col("bytes") <= sample_bytes / 2)
-        .withColumn("bytes_so_far", F.sum("bytes").over(Window.partitionBy("toxic").orderBy(draw)))
-        .where(F.col("bytes_so_far") <= sample_bytes / 2)
+    draw = F.xxhash64("doc_id")
+    toxic, clean = (labelled.where(F.col("toxic") == label).orderBy(draw).limit(per_label) for label in (True, False))
+    examples = (
+        documents.select("doc_id", F.col("text").cast("string"))
+        .where(F.col("text").isNotNull())
+        .join(F.broadcast(toxic.union(clean)), "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.max("text").alias("text"))
+        .checkpoint()
+    )
+    n_toxic, n_clean = examples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+
+    # The G-test of the two-by-two table of label against presence, from its cells, its margins and its total.
+    in_toxic, in_clean, total = F.col("in_toxic"), F.col("in_clean"), F.lit(n_toxic + n_clean)
+    cells = [in_toxic, in_clean, n_toxic - in_toxic, n_clean - in_clean, total]
+    margins = [in_toxic + in_clean, total - in_toxic - in_clean, F.lit(n_toxic), F.lit(n_clean)]
+    of_cells, of_margins = (sum(n * F.log(F.greatest(n, F.lit(1))) for n in counts) for counts in (cells, margins))
+    telling = (
+        examples.mapInArrow(_count_texts, "bucket long, in_clean int, in_toxic int")
+        .groupBy("bucket")
+        .agg(F.sum(in_clean).alias("in_clean"), F.sum(in_toxic).alias("in_toxic"))
+        .select("bucket", (2 * (of_cells - of_margins)).alias("evidence"))
+        .where(F.col("evidence") >= LEAST_EVIDENCE)
+        .orderBy(F.desc("evidence"), "bucket")
+        .limit(MOST_EMBEDDINGS)
+    )
+    buckets = telling.toArrow()["bucket"].to_numpy()
+
+    described = examples.mapInArrow(
+        partial(_describe_texts, buckets=buckets), "toxic boolean, columns array<short>, shares array<float>"
     )
-    sample = examples.join(F.broadcast(fitting.select("doc_id")), "doc_id").toArrow()
-    order = pc.sort_indices(sample, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
-    return _fit(sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(int), order)
+    sample = described.toArrow()
+    columns, shares = sample["columns"].combine_chunks(), sample["shares"].combine_chunks()
+    entries = columns.value_parent_indices(), columns.flatten(), shares.flatten()
+    bags = _Bags(len(sample), *(values.to_numpy() for values in entries))
+    return _fit(buckets, bags, sample["toxic"].to_numpy().astype(int))
 
 
-def toxicity(spark: SparkSession, model: Classifier, text: Column) -> Column:
+def toxicity(model: Classifier, text: Column) -> Column:
     """The probability that a whole text, of any length, is toxic.
 
     A null or empty text has no subwords and gets the softmax of the bias alone. Equal texts get equal scores.
     """
-    shared = spark.sparkContext.broadcast(ByValue(model))
 
     @F.arrow_udf("double")
     def toxic_probability(texts: pa.Array) -> pa.Array:
-        parts = slices([pa.record_batch({"text": texts})], size=1 << 19)
-        scores = [shared.value.probabilities(_Bags(part["text"]))[:, 1] for part in parts]
+        column_of = _column_table(model.buckets)
+        parts = slices([pa.record_batch({"text": texts})], size=SLICE_BYTES)
+        scores = [model.probabilities(_bags(part["text"], column_of))[:, 1] for part in parts]
         return pa.array(np.concatenate([[], *scores]))
 
     return toxic_probability(text.cast("string"))
 
 
-class _Bags:
-    """The subwords of some texts as two sparse steps, text to word and word to bucket, so a word is cut up only once."""
-
-    def __init__(self, texts: pa.Array):
-        raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
-        words = Words(pa.array([text.decode(errors="replace").lower() for text in raw], pa.string()), _WORDS)
-        distinct, self._word_at = words.distinct()
-        self._text_at = np.repeat(np.arange(len(texts)), words.counts)
-        self._n_words = len(distinct)
-
-        whole_words = np.zeros(len(distinct), np.uint64)
-        whole_words[self._word_at] = words.hashes()
-        subwords, owners = [whole_words], [np.arange(len(distinct))]
-        # The spaces around a word mark its ends. An n-gram may begin or end with one, but not cross it.
-        spelling = " " + binary_values(distinct, "u1")[0].tobytes().decode()
-        characters = np.frombuffer(spelling.encode("utf-32-le"), "<u4").astype(np.uint64)
-        owner = np.cumsum(characters == SPACE) - 1
-        grams = (characters[:-1] * GOLDEN + characters[1:]) * GOLDEN
-        unbroken = np.ones(len(grams), bool)
-        for size in range(3, LONGEST_GRAM + 1):
-            grams = (grams[:-1] + characters[size - 1 :]) * GOLDEN
-            unbroken = unbroken[:-1] & (characters[size - 2 : -1] != SPACE)
-            if size >= SHORTEST_GRAM:
-                starts = np.flatnonzero(unbroken)
-                subwords.append(grams[starts])
-                owners.append(owner[starts])
-
-        self._owner_of = np.concatenate(owners)
-        self._bucket_of, self.buckets = pd.factorize((np.concatenate(subwords) >> (64 - BUCKET_BITS)).view(np.int64))
-        per_word = np.bincount(self._owner_of, minlength=self._n_words)
-        self._sizes = np.maximum(np.bincount(self._text_at, per_word[self._word_at], len(texts)), 1)
-
-    def average(self, per_bucket: np.ndarray) -> np.ndarray:
-        """From a row per element of ``buckets`` to a row per text: the mean over the text's subwords."""
-        columns = []
-        for values in per_bucket.T.astype(np.float64):
-            per_word = np.bincount(self._owner_of, values[self._bucket_of], self._n_words)
-            columns.append(np.bincount(self._text_at, per_word[self._word_at], len(self._sizes)) / self._sizes)
-        return np.column_stack(columns)
-
-    def spread(self, per_text: np.ndarray) -> np.ndarray:
-        """The transpose of :meth:`average`, which carries gradients from the texts back to the buckets."""
-        columns = []
-        for values in per_text.T:
-            per_word = np.bincount(self._word_at, (values / self._sizes)[self._text_at], self._n_words)
-            columns.append(np.bincount(self._bucket_of, per_word[self._owner_of], len(self.buckets)))
-        return np.column_stack(columns)
-
-
-def _fit(texts: pa.Array, labels: np.ndarray, order: np.ndarray) -> Classifier:
-    """Train embeddings and softmax together by AdaGrad, whose large steps for rare subwords suit rare insults."""
-    random = np.random.default_rng(0)
-    n_toxic = labels.sum()
+def _column_table(buckets: np.ndarray) -> np.ndarray:
+    """For every bucket its place among ``buckets``, or -1."""
+    column_of = np.full(1 << BUCKET_BITS, -1, np.int16)
+    column_of[buckets] = np.arange(len(buckets))
+    return column_of
+
+
+def _bags(texts: pa.Array, column_of: np.ndarray | None = None) -> _Bags:
+    """The subwords of some texts, with a column per bucket or, given a table, per embedded bucket."""
+    raw = texts.cast(pa.large_binary()).fill_null(b"").to_pylist()
+    words = Words(pa.array([text.decode(errors="replace").lower() for text in raw], pa.string()), _WORDS)
+    distinct, word_at = words.distinct()
+    text_at = np.repeat(np.arange(len(texts)), words.counts)
+
+    # Each different word is cut up once. The spaces around it mark its ends: an n-gram may touch them but not cross.
+    whole_words = np.zeros(len(distinct), np.uint64)
+    whole_words[word_at] = words.hashes()
+    subwords, owners = [whole_words], [np.arange(len(distinct))]
+    spelling = " " + binary_values(distinct, "u1")[0].tobytes().decode()
+    characters = np.frombuffer(spelling.encode("utf-32-le"), "<u4").astype(np.uint64)
+    owner = np.cumsum(characters == SPACE) - 1
+    grams = (characters[:-1] * GOLDEN + characters[1:]) * GOLDEN
+    unbroken = np.ones(len(grams), bool)
+    for size in range(3, LONGEST_GRAM + 1):
+        grams = (grams[:-1] + characters[size - 1 :]) * GOLDEN
+        unbroken = unbroken[:-1] & (characters[size - 2 : -1] != SPACE)
+        if size >= SHORTEST_GRAM:
+            starts = np.flatnonzero(unbroken)
+            subwords.append(grams.take(starts))
+            owners.append(owner.take(starts))
+    columns, owners = (np.concatenate(subwords) >> 64 - BUCKET_BITS).view(np.int64), np.concatenate(owners)
+    sizes = PADDING_SUBWORDS + np.bincount(text_at, np.bincount(owners).take(word_at), len(texts))
+
+    if column_of is not None:
+        embedded = np.flatnonzero(column_of.take(columns) >= 0)
+        columns, owners = column_of.take(columns.take(embedded)), owners.take(embedded)
+    per_word = np.bincount(owners, minlength=len(distinct))
+    by_word = columns.take(np.argsort(owners, kind="stable"))
+    occurring = by_word.take(ranges(offsets(per_word).take(word_at), per_word.take(word_at)))
+    pairs, counts = np.unique(np.repeat(text_at << BUCKET_BITS, per_word.take(word_at)) | occurring, return_counts=True)
+    rows = pairs >> BUCKET_BITS
+    return _Bags(len(texts), rows, pairs % (1 << BUCKET_BITS), counts / sizes.take(rows))
+
+
+def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many clean and how many toxic texts each bucket occurs."""
+    counts = np.zeros((2, 1 << BUCKET_BITS), np.int32)
+    for batch in slices(batches, size=SLICE_BYTES):
+        bags = _bags(batch["text"])
+        labels = batch["toxic"].cast(pa.int64()).to_numpy().take(bags.texts)
+        np.add.at(counts.ravel(), labels << BUCKET_BITS | bags.columns, np.int32(1))
+    buckets = np.flatnonzero(counts[0] | counts[1])
+    yield pa.record_batch({"bucket": buckets, "in_clean": counts[0, buckets], "in_toxic": counts[1, buckets]})
+
+
+def _describe_texts(batches: Iterator[pa.RecordBatch], buckets: np.ndarray) -> Iterator[pa.RecordBatch]:
+    column_of = _column_table(buckets)
+    for batch in slices(batches, size=SLICE_BYTES):
+        bags = _bags(batch["text"], column_of)
+        bounds = np.searchsorted(bags.texts, np.arange(len(batch) + 1))
+        yield pa.record_batch(
+            {
+                "toxic": batch["toxic"],
+                "columns": pa.ListArray.from_arrays(bounds, bags.columns.astype(np.int16)),
+                "shares": pa.ListArray.from_arrays(bounds, bags.shares.astype(np.float32)),
+            }
+        )
+
+
+def _fit(buckets: np.ndarray, bags: _Bags, labels: np.ndarray) -> Classifier:
+    """Train the embeddings and the softmax together, by Adam on the cross-entropy of the whole sample."""
     model = Classifier(
-        embeddings=np.zeros((1 << BUCKET_BITS, DIMENSION), np.float32),
-        weights=random.normal(size=(DIMENSION, 2)),
-        bias=np.log([len(labels) - n_toxic + 1.5, n_toxic + 0.5]),
+        buckets,
+        embeddings=np.zeros((len(buckets), DIMENSION)),
+        weights=np.random.default_rng(0).normal(size=(DIMENSION, 2)) / DIMENSION,
+        bias=np.log([len(labels) - labels.sum() + 1.5, labels.sum() + 1]),
     )
-    if not len(labels):
+    if not len(buckets):
         return model
 
-    embedding_squares = np.full(len(model.embeddings), 1e-9)
-    weight_squares = bias_squares = 1e-9
-    batches = math.ceil(len(labels) / BATCH_DOCUMENTS)
-    for _ in range(max(EPOCHS, math.ceil(LEAST_UPDATES / batches))):
-        for batch in np.array_split(random.permutation(order), batches):
-            bags = _Bags(texts.take(batch))
-            errors = model.probabilities(bags) - np.eye(2)[labels[batch]]
-            bucket_errors = bags.spread(errors)
-            embeddings = model.embeddings[bags.buckets]
-            embedding_gradient = bucket_errors @ model.weights.T
-            weight_gradient = embeddings.T @ bucket_errors
-            bias_gradient = errors.sum(axis=0)
-
-            embedding_squares[bags.buckets] += np.einsum("ij,ij->i", embedding_gradient, embedding_gradient)
-            weight_squares += (weight_gradient**2).mean()
-            bias_squares += (bias_gradient**2).mean()
-            rates = EMBEDDING_RATE / np.sqrt(embedding_squares[bags.buckets])
-            model.embeddings[bags.buckets] = embeddings - rates[:, None] * embedding_gradient
-            model.weights -= SOFTMAX_RATE / math.sqrt(weight_squares) * weight_gradient
-            model.bias -= BIAS_RATE / math.sqrt(bias_squares) * bias_gradient
+    parameters = model.embeddings, model.weights, model.bias
+    moments = [(np.zeros_like(values), np.zeros_like(values)) for values in parameters]
+    for iteration in range(1, ITERATIONS + 1):
+        errors = (model.probabilities(bags) - np.eye(2)[labels]) / len(labels)
+        spread = [np.bincount(bags.columns, bags.shares * label.take(bags.texts), len(buckets)) for label in errors.T]
+        bucket_errors = EMBEDDING_SCALE * np.column_stack(spread)
+        gradients = (
+            bucket_errors @ model.weights.T + WEIGHT_DECAY * model.embeddings,
+            model.embeddings.T @ bucket_errors + WEIGHT_DECAY * model.weights,
+            errors.sum(axis=0),
+        )
+        for values, gradient, (mean, square) in zip(parameters, gradients, moments):
+            mean += 0.1 * (gradient - mean)
+            square += 0.01 * (gradient**2 - square)
+            values -= LEARNING_RATE * mean / (1 - 0.9**iteration) / (np.sqrt(square / (1 - 0.99**iteration)) + 1e-9)
     return model
