@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = train_classifier(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
     is_empty = F.coalesce(F.octet_length("text"), F.lit(0)) == 0
-    return docs.where(is_empty | (toxicity(spark, model, F.col("text")) < 0.5))
+    return docs.where(is_empty | (toxicity(model, F.col("text")) < 0.5))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
