@@ -42,8 +42,8 @@ def data_dir(spark, samples, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("tables")
     for name in TABLES:
         odd = arrow_table(name, ODD_ROWS.get(name, []))
-        sample = parquet.read_table(samples / "sf0.001" / f"{name}.parquet", columns=odd.column_names)
-        parquet.write_table(pa.concat_tables([sample.cast(odd.schema), odd]), folder / f"{name}.parquet")
+        sample = parquet.read_table(samples / "sf0.001" / f"{name}.parquet", schema=odd.schema)
+        parquet.write_table(pa.concat_tables([sample, odd]), folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -28,6 +28,7 @@ TABLES = {
     "suffix_rules": schemas.SUFFIX_RULES,
     "char_pairs": schemas.CHAR_PAIRS,
     "geo_ranges": schemas.GEO_RANGES,
+    "raw_files": schemas.RAW_FILES,
 }
 
 

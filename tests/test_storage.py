@@ -60,7 +60,7 @@ def test_chunks_hold_consecutive_rows_once(spark, tmp_path, row_numbers):
         figures = [manifests[url][key] for key in ("total_rows", "chunk_count", "chunksize")]
         assert figures == [len(numbers), len(stored), 7]
     chunk_names = [f"{number}.parquet" for number in range(1, 5)]
-    assert {path.name for path in snapshot(tmp_path)} <= {"manifest.json", *chunk_names}
+    assert {path.name for path in tmp_path.glob("zone-*/*")} <= {"manifest.json", *chunk_names}
 
 
 def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
@@ -78,8 +78,7 @@ def test_every_column_and_type_survives(spark, data_dir, duck, tmp_path):
         assert_same_table(store.read(records.schema, file_format).toArrow().select(records.columns), expected)
 
 
-def test_a_whole_file_is_assembled_in_order_from_blocks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(ingest, "LARGE_CHUNK", 10)
+def test_a_whole_file_is_written_in_order(spark, tmp_path):
     rows = rows_of("big", range(40_000))
     ChunkStore(spark, str(tmp_path)).add(
         table(spark, SCHEMA, rows[::-1] + rows[:99]), Layout(("parquet", "csv"), WHOLE_FILE)
@@ -105,6 +104,8 @@ def test_a_stopped_run_is_redone_and_finished_files_are_left_alone(spark, tmp_pa
 
     store.add(records, layout)
     assert tuples(store.read(SCHEMA, "parquet"), *records.columns) == tuples(records)
+    assert tuples(spark.read.parquet(f"{store.root}/*/*.parquet")) == tuples(records)
+    assert manifests_in(tmp_path)["stopped"]["chunksize"] == 1
     complete = snapshot(tmp_path)
     assert finished.items() <= complete.items()
     store.add(records, layout)
@@ -115,7 +116,7 @@ def test_tasks_that_die_while_writing_are_redone_without_loss_or_doubles(spark,
     records_of, deaths = ingest._records, tmp_path / "deaths"
 
     def dying_once(run, file_format):
-        if TaskContext.get().attemptNumber() == 0 and run.num_rows and run["chunk_no"][0].as_py() > 20:
+        if TaskContext.get().attemptNumber() == 0 and run.num_rows and run["row_no"][0].as_py() >= 40:
             deaths.touch()
             os._exit(1)
         return records_of(run, file_format)
@@ -125,7 +126,7 @@ def test_tasks_that_die_while_writing_are_redone_without_loss_or_doubles(spark,
     store.add(records, Layout(chunk_size=2))
     assert deaths.exists()
     assert tuples(spark.read.parquet(f"{store.root}/*/*.parquet"), *records.columns) == tuples(records)
-    assert len(snapshot(tmp_path / "store")) == 40 + 1
+    assert len(list(tmp_path.glob("store/f-*/*"))) == 40 + 1
 
 
 def test_the_store_leaves_the_sessions_settings_as_they_were(spark, tmp_path):
@@ -142,13 +143,16 @@ def test_csv_is_added_to_files_that_have_only_parquet(spark, tmp_path):
     store.add(records)
     before = snapshot(tmp_path)
     store.add(records, Layout(("parquet", "csv")))
-    assert {path.name for path, _ in snapshot(tmp_path).items() - before.items()} == {"1.csv", "manifest-csv.json"}
+    (folder,) = tmp_path.glob("f-*")
+    written = {path.name for path, _ in snapshot(tmp_path).items() - before.items()}
+    assert written == {"1.csv", "manifest-csv.json", f"{folder.name}-csv"}
 
 
 def test_files_on_disk_keep_their_own_schemas_and_fail_alone(spark, tmp_path):
     sources = {
         "a [1].parquet": pa.table({"as": ["x", None, "z"], "timestamp": pa.array([1, 2, None], pa.int16())}),
         "b.parquet": pa.table({"as": [1.5], "nested": [[1, 2]]}),
+        "c.parquet": pa.table({"as": pa.array([7], pa.uint32()), "timestamp": pa.array([1], pa.timestamp("ns"))}),
         "empty.parquet": pa.table({"as": pa.array([], pa.string())}),
         "damaged.parquet": pa.table({"as": [str(number) for number in range(5000)]}),
     }
@@ -166,13 +170,14 @@ def test_files_on_disk_keep_their_own_schemas_and_fail_alone(spark, tmp_path):
     assert tuples(outcomes, F.substring_index("file_url", "/", -1), "status", "total_rows") == [
         ("a [1].parquet", "ingested", 3),
         ("b.parquet", "ingested", 1),
+        ("c.parquet", "ingested", 1),
         ("damaged.parquet", "failed", 0),
-        ("empty.parquet", "missing", 0),
+        ("empty.parquet", "ingested", 0),
         ("junk.parquet", "failed", 0),
     ]
     for origin, manifest in manifests_in(tmp_path / "store").items():
-        stored = pa.concat_tables(chunks_of(manifest)).drop_columns(["file_url", "row_no"])
-        assert stored.equals(parquet.read_table(origin.removeprefix("file:")))
+        source = parquet.read_table(origin.removeprefix("file:"))
+        assert pa.concat_tables([source[:0], *chunks_of(manifest)]).equals(source)
 
 
 @pytest.mark.parametrize("settings", [{"chunk_size": 0}, {"formats": ()}, {"formats": ("xlsx",)}])

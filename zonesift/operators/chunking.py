@@ -41,40 +41,56 @@ def file_figures(records: DataFrame) -> DataFrame:
         F.min("first_row_no").alias("first_row_no"),
         (F.max("last_row_no") - (total_rows - 1) > F.min("first_row_no")).alias("has_gaps"),
         (F.max("delivered_rows") > FLOOD_OF_COPIES).alias("is_flooded"),
+        F.bool_or(F.col("file_url").isNull() | F.col("first_row_no").isNull()).alias("lacks_keys"),
     )
 
 
 class MeasuredFiles:
-    """Records together with the :func:`file_figures` of all their files, or of those ``files`` that are of interest."""
+    """Records together with the :func:`file_figures` of all their files, or of those ``files`` that are of interest.
+
+    A row without ``file_url`` or ``row_no`` cannot be told from a copy, and raises ``ValueError``.
+    """
 
     def __init__(self, records: DataFrame, files: DataFrame | None = None):
         ensure_checkpoint_dir(records.sparkSession)
         self.files = (file_figures(records) if files is None else files).checkpoint()
-        self.file_count, self.row_count, self.largest_file, self.has_gaps, self.is_flooded = self.files.agg(
+        self.file_count, self.row_count, self.has_gaps, self.is_flooded, lacks_keys = self.files.agg(
             F.count("*"),
             F.zeroifnull(F.sum("total_rows")),
-            F.zeroifnull(F.max("total_rows")),
             F.bool_or("has_gaps"),
             F.bool_or("is_flooded"),
+            F.bool_or("lacks_keys"),
         ).first()
-        self.records = records.dropDuplicates(["file_url", "row_no"]) if self.is_flooded else records
+        if lacks_keys:
+            raise ValueError("Some measurements have no file_url or row_no; raw files need the measurement reader")
+
+        self.records = records
+        if self.is_flooded:
+            flags = self.files.select("file_url", "is_flooded")
+            flagged = skew_join(records, flags, ["file_url"], salt_by="row_no", table_rows=self.file_count)
+            thinned = flagged.where(F.col("is_flooded")).dropDuplicates(["file_url", "row_no"])
+            self.records = flagged.where(~F.col("is_flooded")).unionByName(thinned).select(records.columns)
 
-    def with_chunk_no(self, chunk_size: int, *per_file: Column | str) -> DataFrame:
+    def with_chunk_no(self, chunk_size: Column | int, *per_file: Column | str) -> DataFrame:
         """The records, some copies still among them, with ``chunk_no`` and the columns ``per_file`` of their file.
 
-        While row numbers have no gaps, a row's place in its file is a subtraction. Otherwise it is its rank within its
-        block plus the rows of the earlier blocks.
+        Where row numbers have no gaps, a row's place in its file is a subtraction. Only the rows of other files are
+        shuffled, to find their rank within their block and add the rows of the earlier blocks.
         """
-        facts = self.files.select("file_url", "first_row_no", *per_file)
+        facts = self.files.select("file_url", "first_row_no", "has_gaps", *per_file)
         rows = skew_join(self.records, facts, ["file_url"], salt_by="row_no", table_rows=self.file_count)
-        place = F.col("row_no") - F.col("first_row_no")
+        placed = rows.where(~F.col("has_gaps")).withColumn("place", F.col("row_no") - F.col("first_row_no"))
         if self.has_gaps:
-            block = F.shiftright("row_no", BLOCK_BITS).alias("block")
-            sizes = self.records.groupBy("file_url", block).agg(F.count_distinct("row_no").alias("size"))
-            rows = rows.select("*", block).join(_with_rows_before(sizes).hint("merge"), ["file_url", "block"])
+            gapped = rows.where(F.col("has_gaps")).withColumn("block", F.shiftright("row_no", BLOCK_BITS))
+            sizes = gapped.groupBy("file_url", "block").agg(F.count_distinct("row_no").alias("size"))
             in_block = Window.partitionBy("file_url", "block").orderBy("row_no")
-            place = F.col("rows_before") + F.dense_rank().over(in_block) - 1
-        return rows.withColumn("chunk_no", F.floor(place / chunk_size) + 1).drop("first_row_no", "block", "rows_before")
+            placed = placed.unionByName(
+                gapped.join(_with_rows_before(sizes).hint("merge"), ["file_url", "block"])
+                .withColumn("place", F.col("rows_before") + F.dense_rank().over(in_block) - 1)
+                .drop("block", "rows_before")
+            )
+        numbered = placed.withColumn("chunk_no", F.floor(F.col("place") / chunk_size) + 1)
+        return numbered.drop("first_row_no", "has_gaps", "place")
 
     def without_copies(self, rows: DataFrame, keys: Sequence[str] = ("file_url", "block")) -> DataFrame:
         """Bring together those of the records that have equal ``keys``, in file order, and drop the copies.

@@ -4,23 +4,24 @@ A chunk store has one folder per measurement file::
 
     ROOT/zone-1-gz-<hash of the URL>/1.parquet, 2.parquet, ..., manifest.json
                                      1.csv, 2.csv, ..., manifest-csv.json
+    ROOT/_begun/zone-1-gz-<hash of the URL>-parquet, ...-csv
 
 A file counts as stored once its manifest exists, and manifests are written last. A run that stops earlier leaves
-chunks without a manifest, which the next run writes anew under the same names.
+chunks without a manifest, which the next run writes anew under the same names. ``_begun`` notes each file's chunk size
+before its first chunk is written. A file is never redone in larger chunks, so none of the old ones is left over.
 
-Spark numbers, shuffles and sorts the rows. The tasks then write them through Arrow, because Spark's own writers cannot
-name their files and would commit the many small folders one by one.
+Spark deals out the work: the rows of a table by chunk, and raw files in stretches of whole chunks. The tasks write
+through Arrow, because Spark's own writers cannot name their files and would change the types of raw columns.
 """
 
-import hashlib
 import json
 import logging
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, suppress
 from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import batched, chain, groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,35 +32,46 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from zonesift.functions.expressions import storage_name
-from zonesift.operators.chunking import BLOCK_BITS, DEFAULT_CHUNK_SIZE, MeasuredFiles, file_figures
-from zonesift.operators.skew import skew_join, task_count
+from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, ROWS_PER_TASK, MeasuredFiles, file_figures
+from zonesift.operators.skew import fits_broadcast, skew_join, task_count
 from zonesift.plans.archive import Selection, catalogue
 from zonesift.sources import schemas
 from zonesift.sources.files import (
+    LISTING_TASKS,
     arrow_path,
     atomic_output,
     discard_drafts,
     ensure_checkpoint_dir,
     glob_escaped,
     hadoop_path,
+    overriding,
     work_folder,
 )
+from zonesift.sources.measurements import BEGUN_FOLDER, footer_facts, row_range
 from zonesift.sources.network import Downloader
 
 log = logging.getLogger(__name__)
 
 WHOLE_FILE = 2**63 - 1
-LARGE_CHUNK = 50_000
-FILES_PER_READ = 10_000
 
 MANIFEST_NAMES = {"parquet": "manifest.json", "csv": "manifest-csv.json"}
-MANIFEST_SCHEMA = (
-    "source_url string, original_file string, format string, total_rows bigint, chunk_count bigint, "
-    "chunk_paths array<string>, created_at string, chunksize bigint, run_id string"
-)
 CHUNK_KEY = ("file_url", "chunk_no")
-CHUNK_SCHEMA = "file_url string, folder string, chunk_no bigint, row_count bigint, format string"
-PACKED_SCHEMA = "file_url string, chunk_no bigint, row_no bigint, rows binary"
+# What a task reports on its part of a file: the chunks and rows that it wrote, or why it could not.
+PART_SCHEMA = (
+    "file_url string, formats string, chunksize bigint, columns array<string>, chunk_count bigint, row_count bigint, "
+    "error string"
+)
+_PART = pa.struct(
+    {
+        "file_url": pa.utf8(),
+        "formats": pa.utf8(),
+        "chunksize": pa.int64(),
+        "columns": pa.list_(pa.utf8()),
+        "chunk_count": pa.int64(),
+        "row_count": pa.int64(),
+        "error": pa.utf8(),
+    }
+)
 
 # RFC 4180 with a header. Texts are always quoted, so an empty text differs from a null; to keep them apart when
 # reading, the marker for nulls is one that no data holds.
@@ -79,8 +91,6 @@ CSV_OPTIONS = {
 # Keeping Arrow batches under a limit in bytes means measuring all hundred columns after every row. The largest value
 # turns that off, while the limit in rows stays in force.
 ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
-# Left alone, Spark would start one listing task for every folder of a store.
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -99,17 +109,6 @@ class Layout:
             raise ValueError(f"A chunk must hold at least one row, not {self.chunk_size}")
 
 
-@contextmanager
-def _overriding(spark: SparkSession, key: str, value: int) -> Iterator[None]:
-    """Change a setting for the length of a block, because it would harm other jobs in the same session."""
-    previous = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, previous)
-
-
 # The chunk store
 
 
@@ -117,10 +116,10 @@ class ChunkStore:
     """The chunk store at ``root``. Only one run may write to it at a time."""
 
     def __init__(self, spark: SparkSession, root: str):
-        file_system, location = hadoop_path(spark, root)
-        file_system.mkdirs(location)
+        file_system, begun = hadoop_path(spark, f"{root}/{BEGUN_FOLDER}")
+        file_system.mkdirs(begun)
         self.spark = spark
-        self.root = location.toString()
+        self.root = begun.getParent().toString()
         self._run_token = uuid.uuid4().hex
 
     def add(
@@ -133,9 +132,30 @@ class ChunkStore:
         run_id: str | None = None,
     ) -> None:
         """Store the files of ``records`` that have no manifest yet; with ``wanted``, only those of its ``file_url``."""
-        chunks = self.write_chunks(records, layout, wanted)
-        if chunks is not None:
-            self.write_manifests(chunks, layout, origin, run_id)
+        parts = self.write_chunks(records, layout, wanted)
+        if parts is not None:
+            self.write_manifests(parts, origin, run_id)
+
+    def add_raw(self, files: DataFrame, layout: Layout = Layout(), origin: str = "source_url") -> DataFrame:
+        """Store the Parquet files that have no manifest yet, each with exactly its own rows, columns and types.
+
+        ``files`` has one row per ``file_url``, with either the file's ``content`` or its ``path``. Returns the
+        ``error`` of each file that cannot be read to its end. Such a file gets no manifest and stops no other.
+        """
+        ensure_checkpoint_dir(self.spark)
+        begun = self._begin(files, layout)
+        if "content" in files.columns:
+            stretches = begun.withColumns({"start": F.lit(0), "length": F.lit(WHOLE_FILE)})
+        else:
+            last_row = F.greatest(footer_facts(F.col("path"))["total_rows"] - 1, F.lit(0))
+            stretches = (
+                begun.withColumn("length", F.ceil(ROWS_PER_TASK / F.col("chunksize")) * F.col("chunksize"))
+                .withColumn("start", F.explode(F.sequence(F.lit(0), last_row, "length")))
+                .repartition(task_count(self.spark), "file_url", "start")
+            )
+        parts = stretches.mapInArrow(partial(_split_raw_files, self.root, self._run_token), PART_SCHEMA).checkpoint()
+        self.write_manifests(parts, origin)
+        return parts.where(F.col("error").isNotNull()).groupBy("file_url").agg(F.min("error").alias("error"))
 
     def with_manifests(self, offered: DataFrame, formats: Sequence[str]) -> DataFrame:
         """Add a column per format with the manifest of each row's ``file_url``, or null if there is none.
@@ -160,67 +180,68 @@ class ChunkStore:
         for file_format in formats:
             path = F.concat_ws("/", storage_name("file_url"), F.lit(MANIFEST_NAMES[file_format]))
             text = read_texts.asNondeterministic()(path)
-            manifests[file_format] = F.from_json(text, MANIFEST_SCHEMA, {"mode": "FAILFAST"})
+            manifests[file_format] = F.from_json(text, schemas.MANIFEST, {"mode": "FAILFAST"})
         return offered.repartition(task_count(self.spark), storage_name("file_url")).withColumns(manifests)
 
     def pending(self, offered: DataFrame, formats: Sequence[str]) -> DataFrame:
-        """The rows of ``offered`` whose ``file_url`` lacks a manifest, with the ``formats`` that it lacks."""
-        lacking = F.concat_ws(" ", *(F.when(F.col(file_format).isNull(), file_format) for file_format in formats))
-        known = self.with_manifests(offered, formats)
-        return known.select(*offered.columns, lacking.alias("formats")).where(F.col("formats") != "")
+        """The rows of ``offered`` whose ``file_url`` lacks the manifest of some format."""
+        is_stored = F.least(F.lit(True), *(F.col(file_format).isNotNull() for file_format in formats))
+        return self.with_manifests(offered, formats).where(~is_stored).select(offered.columns)
+
+    def _begin(self, offered: DataFrame, layout: Layout) -> DataFrame:
+        """The pending rows with their ``folder``, the ``formats`` they lack, and the ``chunksize`` noted for them."""
+        files = offered.withColumn("folder", storage_name("file_url")).repartition(task_count(self.spark), "folder")
+        schema = StructType(list(files.schema)).add("formats", "string").add("chunksize", "long")
+        return files.mapInArrow(partial(_note_chunk_sizes, self.root, self._run_token, layout), schema)
 
     def write_chunks(self, records: DataFrame, layout: Layout, wanted: DataFrame | None = None) -> DataFrame | None:
         """First half of :meth:`add`. Returns a row per chunk written, or ``None`` if no file was pending.
 
-        The rows are shuffled once, by chunk, so a large file is written by many tasks. A chunk can have only one
-        writer, though. So if chunks exceed :data:`LARGE_CHUNK` rows, many tasks first sort their rows and pack them
-        into columnar blocks, which that writer merely appends.
+        The rows are shuffled once, by chunk, so a large file is written by many tasks. A chunk has one writer however
+        large it is, and Spark's sort spills what does not fit in memory.
         """
         ensure_checkpoint_dir(self.spark)
         files = file_figures(records)
         if wanted is not None:
-            files = files.join(wanted.select("file_url").distinct().hint("merge"), "file_url")
+            files = files.join(wanted.select("file_url").hint("merge"), "file_url", "left_semi")
         # As one struct, a record passes each step of the plan by a plain copy and not column by column.
         wrapped = records.select("file_url", "row_no", F.struct("*").alias("record"))
-        measured = MeasuredFiles(wrapped, self.pending(files, layout.formats))
+        measured = MeasuredFiles(wrapped, self._begin(files, layout))
         log.info("%d files with %d rows are still to store in %s", measured.file_count, measured.row_count, self.root)
         if not measured.file_count:
             return None
 
-        placed = measured.with_chunk_no(layout.chunk_size, storage_name("file_url").alias("folder"), "formats")
-        write_rows = partial(_write_chunk_files, self.root, self._run_token)
-        with _overriding(self.spark, ARROW_BATCH_BYTES, 2**31 - 1):
-            if min(layout.chunk_size, measured.largest_file) <= LARGE_CHUNK:
-                return measured.without_copies(placed, CHUNK_KEY).mapInArrow(write_rows, CHUNK_SCHEMA).checkpoint()
-            packed = (
-                measured.without_copies(placed, [*CHUNK_KEY, "block"])
-                .withColumn("block", F.shiftright("row_no", BLOCK_BITS))
-                .mapInArrow(_pack, PACKED_SCHEMA)
-                .checkpoint()
-            )
-        in_order = packed.repartition(task_count(self.spark), *CHUNK_KEY).sortWithinPartitions(*CHUNK_KEY, "row_no")
-        return in_order.mapInArrow(lambda blocks: write_rows(_unpack(blocks)), CHUNK_SCHEMA).checkpoint()
+        placed = measured.with_chunk_no(F.col("chunksize"), "folder", "formats", "chunksize")
+        write_rows = partial(_write_sorted_rows, self.root, self._run_token)
+        with overriding(self.spark, {ARROW_BATCH_BYTES: 2**31 - 1}):
+            return measured.without_copies(placed, CHUNK_KEY).mapInArrow(write_rows, PART_SCHEMA).checkpoint()
 
-    def write_manifests(
-        self, chunks: DataFrame, layout: Layout, origin: str = "source_url", run_id: str | None = None
-    ) -> None:
+    def write_manifests(self, parts: DataFrame, origin: str = "source_url", run_id: str | None = None) -> None:
         """Second half of :meth:`add`. ``origin`` names the field for the URL: ``source_url`` or ``original_file``."""
         chunk_paths = F.transform(
-            F.sequence(F.lit(1), "chunk_count"),
+            F.array_remove(F.sequence(F.lit(0), "chunk_count"), 0),
             lambda number: F.format_string("%s/%s/%d.%s", F.lit(self.root), "folder", number, "format"),
         )
         manifests = (
-            chunks.groupBy("folder", F.col("file_url").alias(origin), "format")
-            .agg(F.sum("row_count").alias("total_rows"), F.count("*").alias("chunk_count"))
-            .repartition(task_count(self.spark), "folder")
+            parts.repartition(task_count(self.spark), "file_url")
+            .groupBy("file_url", "formats", "chunksize")
+            .agg(
+                F.sum("row_count").alias("total_rows"),
+                F.sum("chunk_count").alias("chunk_count"),
+                F.first("columns").alias("columns"),
+                F.count("error").alias("errors"),
+            )
+            .where(F.col("errors") == 0)
+            .withColumns({"folder": storage_name("file_url"), "format": F.explode(F.split("formats", " "))})
             .withColumns(
                 {
+                    origin: F.col("file_url"),
                     "chunk_paths": chunk_paths,
                     "created_at": F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss"),
-                    "chunksize": F.lit(layout.chunk_size),
                     "run_id": F.lit(run_id or self._run_token),
                 }
             )
+            .drop("file_url", "formats", "errors")
         )
         written = manifests.mapInArrow(partial(_write_manifest_files, self.root, self._run_token), "folder string")
         manifest_count = written.count()
@@ -228,8 +249,8 @@ class ChunkStore:
 
     def manifests(self) -> DataFrame:
         """All manifests, each with its file's URL or path as ``file_url``. This lists the whole store."""
-        reader = self.spark.read.schema(MANIFEST_SCHEMA).options(multiLine=True, mode="FAILFAST")
-        with _overriding(self.spark, LISTING_TASKS, task_count(self.spark)):
+        reader = self.spark.read.schema(schemas.MANIFEST).options(multiLine=True, mode="FAILFAST")
+        with overriding(self.spark, {LISTING_TASKS: task_count(self.spark)}):
             found = reader.json(glob_escaped(self.root), recursiveFileLookup=True, pathGlobFilter="manifest*.json")
         return found.withColumn("file_url", F.coalesce("source_url", "original_file"))
 
@@ -241,7 +262,7 @@ class ChunkStore:
         for file_format in formats:
             reader = self.spark.read.schema(schema).options(**(CSV_OPTIONS if file_format == "csv" else {}))
             reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{file_format}")
-            with _overriding(self.spark, LISTING_TASKS, task_count(self.spark)):
+            with overriding(self.spark, {LISTING_TASKS: task_count(self.spark)}):
                 rows = reader.load(glob_escaped(self.root), file_format)
             chunks.append(rows.select("*", F.lit(file_format).alias("format"), chunk_no.alias("chunk_no")))
 
@@ -251,7 +272,29 @@ class ChunkStore:
         return described.where(F.col("chunk_no") <= F.col("chunk_count"))
 
 
-# The store's code that runs inside tasks. Rows arrive sorted, each with its whole measurement as the struct ``record``.
+# The store's code that runs inside tasks
+
+
+def _note_chunk_sizes(root: str, run_token: str, layout: Layout, batches: Batches) -> Batches:
+    """Keep the files that lack a manifest, and note for each the smaller of its earlier and the wanted chunk size."""
+    file_system, base = arrow_path(root)
+    for batch in batches:
+        lacking, sizes = [], []
+        for folder in batch["folder"].to_pylist():
+            manifests = file_system.get_file_info([f"{base}/{folder}/{MANIFEST_NAMES[one]}" for one in layout.formats])
+            formats = [one for one, manifest in zip(layout.formats, manifests) if not manifest.is_file]
+            notes = [f"{base}/{BEGUN_FOLDER}/{folder}-{file_format}" for file_format in formats]
+            size = layout.chunk_size
+            for note in notes:
+                with suppress(FileNotFoundError), file_system.open_input_stream(note) as stream:
+                    size = min(size, int(stream.read()))
+            for note in notes:
+                with atomic_output(file_system, note, run_token) as stream:
+                    stream.write(b"%d" % size)
+            lacking.append(" ".join(formats))
+            sizes.append(size)
+        noted = batch.append_column("formats", pa.array(lacking, pa.utf8()))
+        yield noted.append_column("chunksize", pa.array(sizes, pa.int64())).filter(pc.not_equal(noted["formats"], ""))
 
 
 def _runs(batches: Batches, keys: Sequence[str]) -> Batches:
@@ -263,38 +306,74 @@ def _runs(batches: Batches, keys: Sequence[str]) -> Batches:
             yield batch.slice(start, stop - start)
 
 
-def _records(run: pa.RecordBatch, file_format: str) -> pa.RecordBatch:
-    """The measurements of a run. CSV has no nested types, so there such values become JSON texts."""
-    records = pa.RecordBatch.from_struct_array(run["record"])
-    for place, field in enumerate(records.schema if file_format == "csv" else ()):
+def _records(rows: pa.RecordBatch, file_format: str) -> pa.RecordBatch:
+    """Rows as a format can hold them. CSV has no nested types, so there such values become JSON texts."""
+    for place, field in enumerate(rows.schema if file_format == "csv" else ()):
         if pa.types.is_nested(field.type):
-            texts = [None if value is None else json.dumps(value, default=str) for value in records[place].to_pylist()]
-            records = records.set_column(place, field.name, pa.array(texts, pa.utf8()))
-    return records
-
-
-def _write_chunk_files(root: str, run_token: str, batches: Batches) -> Batches:
-    """Stream each chunk's rows into its files, and report every file in :data:`CHUNK_SCHEMA`."""
-    file_system, base = arrow_path(root)
-    open_writer = {"parquet": partial(parquet.ParquetWriter, store_schema=False), "csv": csv.CSVWriter}
+            texts = [None if value is None else json.dumps(value, default=str) for value in rows[place].to_pylist()]
+            rows = rows.set_column(place, field.name, pa.array(texts, pa.utf8()))
+    return rows
+
+
+def _write_chunk(stem: str, formats: str, run_token: str, batches: Batches, typed: bool = False) -> int:
+    """Stream rows into a file per format, and count them. ``typed`` also keeps the types that only Arrow has."""
+    file_system, path = arrow_path(stem)
+    open_writer = {"parquet": partial(parquet.ParquetWriter, store_schema=typed), "csv": csv.CSVWriter}
+    writers, row_count = {}, 0
+    with ExitStack() as stack:
+        for batch in batches:
+            row_count += len(batch)
+            for file_format in formats.split():
+                rows = _records(batch, file_format)
+                if file_format not in writers:
+                    stream = stack.enter_context(atomic_output(file_system, f"{path}.{file_format}", run_token))
+                    writers[file_format] = stack.enter_context(open_writer[file_format](stream, rows.schema))
+                writers[file_format].write_batch(rows)
+    return row_count
+
+
+def _write_sorted_rows(root: str, run_token: str, batches: Batches) -> Batches:
+    """Write rows that arrive sorted by chunk, each with its whole measurement as the struct ``record``."""
     chunks = groupby(_runs(batches, CHUNK_KEY), lambda run: [run[key][0].as_py() for key in CHUNK_KEY])
     for (file_url, chunk_no), runs in chunks:
         first = next(runs)
-        writers = {}
-        row_count = 0
-        folder = first["folder"][0].as_py()
-        with ExitStack() as stack:
-            for file_format in first["formats"][0].as_py().split():
-                path = f"{base}/{folder}/{chunk_no}.{file_format}"
-                stream = stack.enter_context(atomic_output(file_system, path, run_token))
-                schema = _records(first[:0], file_format).schema
-                writers[file_format] = stack.enter_context(open_writer[file_format](stream, schema))
-            for run in chain([first], runs):
-                row_count += run.num_rows
-                for file_format, writer in writers.items():
-                    writer.write_batch(_records(run, file_format))
-        chunk = {"file_url": file_url, "folder": folder, "chunk_no": chunk_no, "row_count": row_count}
-        yield pa.RecordBatch.from_pylist([chunk | {"format": file_format} for file_format in writers])
+        folder, formats, size = (first[fact][0].as_py() for fact in ("folder", "formats", "chunksize"))
+        records = (pa.RecordBatch.from_struct_array(run["record"]) for run in chain([first], runs))
+        row_count = _write_chunk(f"{root}/{folder}/{chunk_no}", formats, run_token, records)
+        part = file_url, formats, size, first["record"].type.names, 1, row_count, None
+        yield pa.RecordBatch.from_struct_array(pa.array([part], _PART))
+
+
+def _numbered(batches: Batches, position: int, chunk_size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut consecutive rows, of which the first has ``position`` in its file, where a chunk ends, and number them."""
+    for batch in batches:
+        batch.validate(full=True)
+        while len(batch):
+            rows = batch[: chunk_size - position % chunk_size]
+            yield position // chunk_size + 1, rows
+            position, batch = position + len(rows), batch[len(rows) :]
+
+
+def _split_raw_files(root: str, run_token: str, batches: Batches) -> Batches:
+    """Copy stretches of raw files into chunks. Each stretch starts where a chunk does."""
+    for stretch in (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch))):
+        start, formats, size = stretch["start"], stretch["formats"], stretch["chunksize"]
+        columns, row_counts, failure = None, [], None
+        try:
+            if "path" in stretch:
+                file_system, source = arrow_path(stretch["path"])
+            else:
+                file_system, source = None, pa.BufferReader(stretch["content"] or b"")
+            with parquet.ParquetFile(source, filesystem=file_system) as file:
+                columns, typed = file.schema_arrow.names, b"ARROW:schema" in (file.metadata.metadata or {})
+                numbered = _numbered(row_range(file, start, start + stretch["length"]), start, size)
+                for chunk_no, pieces in groupby(numbered, lambda piece: piece[0]):
+                    stem = f"{root}/{stretch['folder']}/{chunk_no}"
+                    row_counts.append(_write_chunk(stem, formats, run_token, (rows for _, rows in pieces), typed))
+        except (OSError, ValueError, pa.ArrowException) as error:
+            failure = str(error) or type(error).__name__
+        part = stretch["file_url"], formats, size, columns, len(row_counts), sum(row_counts), failure
+        yield pa.RecordBatch.from_struct_array(pa.array([part], _PART))
 
 
 def _write_manifest_files(root: str, run_token: str, batches: Batches) -> Batches:
@@ -310,22 +389,6 @@ def _write_manifest_files(root: str, run_token: str, batches: Batches) -> Batche
         yield batch.select(["folder"])
 
 
-def _pack(batches: Batches) -> Batches:
-    """Turn each run of consecutive rows into one row that holds them in Arrow's compressed columnar format."""
-    for run in _runs(batches, [*CHUNK_KEY, "block"]):
-        content = pa.BufferOutputStream()
-        with pa.ipc.new_stream(content, run.schema, options=pa.ipc.IpcWriteOptions(compression="lz4")) as writer:
-            writer.write_batch(run)
-        yield run.select([*CHUNK_KEY, "row_no"])[:1].append_column("rows", pa.array([content.getvalue().to_pybytes()]))
-
-
-def _unpack(batches: Batches) -> Batches:
-    """The rows that :func:`_pack` put into each block."""
-    for batch in batches:
-        for content in batch["rows"]:
-            yield from pa.ipc.open_stream(content.as_buffer())
-
-
 # Ingest from a table of rows, from disk, or from the archive itself
 
 
@@ -358,55 +421,20 @@ def ingest_from_table(
     return _outcomes(listed.withColumn("error", F.lit(None).cast("string")), store, layout)
 
 
-def _store_raw_files(found: DataFrame, store: ChunkStore, layout: Layout, origin: str) -> DataFrame:
-    """Store Parquet files, each with its own schema. Returns the ``error`` to report if a file gets no manifest.
+def ingest_contents(
+    downloads: DataFrame, store: ChunkStore, layout: Layout = Layout(), wanted: DataFrame | None = None
+) -> DataFrame:
+    """Store the files of a table of ``file_url`` and ``content``. Returns the outcome per file.
 
-    ``found`` has each file's ``path``, the ``uri`` by which Spark reports it, and the ``file_url`` to store it under.
-    A file that breaks off while it is read does not fail the others; it yields too few rows and gets no manifest.
+    With ``wanted``, the files are those of its ``file_url``. Only the content of pending files leaves the scan.
     """
-
-    @F.arrow_udf("struct<schema_id: string, expected_rows: bigint, error: string>")
-    def read_footers(paths: pa.Array) -> pa.Array:
-        footers = []
-        for file_system, path in map(arrow_path, paths.to_pylist()):
-            try:
-                footer = parquet.read_metadata(path, filesystem=file_system)
-                columns = footer.schema.to_arrow_schema().remove_metadata().serialize()
-                footers.append((hashlib.sha256(columns).hexdigest(), footer.num_rows, None))
-            except (OSError, pa.ArrowException) as error:
-                footers.append((None, None, str(error)))
-        return pa.array(footers, pa.struct({"schema_id": pa.utf8(), "expected_rows": pa.int64(), "error": pa.utf8()}))
-
     spark = store.spark
-    inspected = (
-        found.repartition(task_count(spark), "path")
-        .withColumn("footer", read_footers("path"))
-        .select("path", "uri", "file_url", "footer.*")
-        .checkpoint()
-    )
-    readable = inspected.where(F.col("error").isNull())
-    urls = readable.select(F.col("uri").alias("_uri"), "file_url")
-    url_count = readable.count()
-
-    # Spark's reader needs its paths as a list, so they are handed over a bounded number at a time.
-    in_order = readable.select("schema_id", "path").orderBy("schema_id", "path").toLocalIterator()
-    for _, same_schema in groupby(in_order, lambda file: file.schema_id):
-        for group in batched(same_schema, FILES_PER_READ):
-            rows = (
-                spark.read.option("ignoreCorruptFiles", True)
-                .parquet(*(glob_escaped(file.path) for file in group))
-                .select(F.col("_metadata.file_path").alias("_uri"), F.col("_metadata.row_index").alias("_row"), "*")
-                .withColumnsRenamed({"file_url": "source_file_url", "row_no": "source_row_no", "_row": "row_no"})
-            )
-            records = skew_join(rows, urls, ["_uri"], salt_by="row_no", table_rows=url_count)
-            chunks = store.write_chunks(records.select("file_url", rows["*"]).drop("_uri"), layout)
-            if chunks is not None:
-                written = chunks.groupBy("file_url", "format").agg(F.sum("row_count").alias("expected_rows"))
-                complete = written.join(inspected, ["file_url", "expected_rows"], "left_semi")
-                store.write_manifests(chunks.join(complete, ["file_url", "format"], "left_semi"), layout, origin)
-
-    broke_off = F.when(F.col("expected_rows") > 0, "The file cannot be read to its end")
-    return inspected.select("file_url", F.coalesce("error", broke_off).alias("error"))
+    ensure_checkpoint_dir(spark)
+    offered = (downloads if wanted is None else wanted).select("file_url").distinct().checkpoint()
+    strategy = "broadcast" if fits_broadcast(spark, offered.count()) else "merge"
+    fetched = downloads.join(store.pending(offered, layout.formats).hint(strategy), "file_url", "left_semi")
+    failures = store.add_raw(fetched.select("file_url", "content"), layout)
+    return _outcomes(offered.join(failures, "file_url", "left"), store, layout)
 
 
 def ingest_from_disk(path: str, store: ChunkStore, layout: Layout = Layout()) -> DataFrame:
@@ -415,13 +443,36 @@ def ingest_from_disk(path: str, store: ChunkStore, layout: Layout = Layout()) ->
     found = (
         store.spark.read.load(glob_escaped(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
         .where(~F.col("path").startswith(f"{store.root}/"))
-        .select("path", F.col("_metadata.file_path").alias("uri"), F.col("path").alias("file_url"))
+        .select("path", F.col("path").alias("file_url"))
         .checkpoint()
     )
-    failures = _store_raw_files(store.pending(found, layout.formats), store, layout, "original_file")
+    failures = store.add_raw(found, layout, "original_file")
     return _outcomes(found.join(failures, "file_url", "left"), store, layout)
 
 
+def convert_to_csv(spark: SparkSession, parquet_file: str, csv_file: str | None = None) -> str:
+    """Write one Parquet file as one CSV file, by default beside it, and return that path. An existing CSV stays."""
+    csv_file = csv_file or f"{parquet_file.removesuffix('.parquet')}.csv"
+    file_system, location = hadoop_path(spark, csv_file)
+    source_uri, target_uri = hadoop_path(spark, parquet_file)[1].toString(), location.toString()
+
+    def convert(batches: Batches) -> Batches:
+        source_system, source = arrow_path(source_uri)
+        with (
+            parquet.ParquetFile(source, filesystem=source_system) as file,
+            atomic_output(*arrow_path(target_uri), uuid.uuid4().hex) as stream,
+            csv.CSVWriter(stream, _records(pa.RecordBatch.from_pylist([], file.schema_arrow), "csv").schema) as writer,
+        ):
+            for rows in row_range(file, 0, WHOLE_FILE):
+                writer.write_batch(_records(rows, "csv"))
+        yield from batches
+
+    if not file_system.exists(location):
+        listing = spark.read.load(glob_escaped(parquet_file), "binaryFile").select("path")
+        listing.mapInArrow(convert, listing.schema).count()
+    return csv_file
+
+
 def download_files(listed: DataFrame, landing: str, downloader: Downloader) -> DataFrame:
     """Fetch each distinct ``file_url`` into the folder ``landing``, one task per connection, and say how it went.
 
@@ -478,10 +529,10 @@ def ingest_from_archive(
     transfers = download_files(store.pending(listed, layout.formats), landing, downloader)
     landed = (
         spark.read.load(glob_escaped(landing), "binaryFile", pathGlobFilter="*.parquet")
-        .select("path", F.col("_metadata.file_path").alias("uri"), "_metadata.file_name")
+        .select("path", "_metadata.file_name")
         .join(transfers.select("file_name", "file_url"), "file_name")
     )
-    unreadable = _store_raw_files(landed, store, layout, "source_url")
+    unreadable = store.add_raw(landed, layout)
     failures = transfers.select("file_url", "error").unionByName(unreadable).dropna()
     return _outcomes(listed.join(failures, "file_url", "left"), store, layout)
 

@@ -63,9 +63,10 @@ CERTIFICATE_FIELDS = (
     f"subject array<{_PAIRS}>, issuer array<{_PAIRS}>, cert_version int, serial_number string, "
     "not_before string, not_after string, san array<struct<kind: string, val: string>>"
 )
+# Of a very large page, ``body`` holds the beginning and the title, and ``omitted_chars`` counts the rest.
 RESPONSE_FIELDS = (
     f"status_code int, headers {_PAIRS}, history array<struct<url: string, status_code: int>>, "
-    "final_url string, body string"
+    "final_url string, body string, omitted_chars bigint"
 )
 LOCATION_FIELDS = (
     "country string, country_code string, region_name string, city string, latitude double, longitude double, "
@@ -78,8 +79,15 @@ HTTP_PROBES = f"probe_id bigint, {_OBSERVATION}, protocol string, {RESPONSE_FIEL
 DOMAIN_VERDICTS = f"verdict_id bigint, {_OBSERVATION}, is_phishing boolean"
 
 INDEX_PAGES = "url string, fetched_at timestamp, status_code int, html string"
+RAW_FILES = "file_url string, fetched_at timestamp, content binary"
 BRAND_PORTFOLIO = "owner_id bigint, domain_name string"
 CONFIG_LISTS = "list_name string, entry string"
 SUFFIX_RULES = "rule_text string, kind string"
 CHAR_PAIRS = "kind string, original string, substitute string"
 GEO_RANGES = f"range_id bigint, range_start bigint, range_end bigint, {LOCATION_FIELDS}"
+
+# The JSON document that a chunk store keeps for each file and format.
+MANIFEST = (
+    "source_url string, original_file string, format string, total_rows bigint, chunk_count bigint, "
+    "chunk_paths array<string>, created_at string, chunksize bigint, columns array<string>, run_id string"
+)
