@@ -2,7 +2,7 @@
 
 import random
 from contextlib import contextmanager
-from datetime import date
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from pathlib import Path
 
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tests.support import TABLES, assert_same_table, connect, rule_tables, stored, table, tuples
 from zonesift.plans import detection_sql
 from zonesift.plans.detection import RuleTables
-from zonesift.plans.history import merge_into_inventory, raise_daily_alerts
+from zonesift.plans.history import combined_inventory, merge_into_inventory, publish_feeds, raise_daily_alerts
 from zonesift.sources.files import BatchLog
 from zonesift.streaming import feeds, feeds_sql
 
@@ -62,15 +62,15 @@ def test_upserts_read_the_same_before_and_after_a_rewrite(spark, tmp_path):
 
 
 def test_a_stopped_merge_leaves_the_previous_inventory(spark, tmp_path):
-    records, inventory = queries_on(spark, {1: ["a.test", "A.test."], 2: ["a.test", "b.test"]}), tmp_path / "names"
-    columns = ("domain", F.unix_millis("first_seen"), "days_seen", "record_count")
-    merge_into_inventory(records, date(2025, 1, 2), str(inventory))
+    records, names = queries_on(spark, {1: ["a.test", "A.test."], 2: ["a.test", "b.test"]}), tmp_path / "names"
+    columns = ("domain", F.unix_millis("first_seen"), F.size("days"), "record_count")
+    merge_into_inventory(records, date(2025, 1, 2), str(names))
     with stopping_before_commit_to("names"):
-        merge_into_inventory(records, date(2025, 1, 1), str(inventory))
-    assert tuples(committed(spark, inventory), *columns) == [("a.test", 2, 1, 1), ("b.test", 2, 1, 1)]
-    merge_into_inventory(records, date(2025, 1, 1), str(inventory))
-    assert tuples(committed(spark, inventory), *columns) == [("a.test", 1, 2, 3), ("b.test", 2, 1, 1)]
-    assert BatchLog(spark, str(inventory)).batches() == ["2025-01-02", "2025-01-01"]
+        merge_into_inventory(records, date(2025, 1, 1), str(names))
+    assert tuples(combined_inventory(committed(spark, names)), *columns) == [("a.test", 2, 1, 1), ("b.test", 2, 1, 1)]
+    merge_into_inventory(records, date(2025, 1, 1), str(names))
+    assert tuples(combined_inventory(committed(spark, names)), *columns) == [("a.test", 1, 2, 3), ("b.test", 2, 1, 1)]
+    assert BatchLog(spark, str(names)).batches() == ["2025-01-02_0", "2025-01-01_1"]
 
 
 def test_alerts_of_a_stopped_day_are_raised_by_the_next_run(spark, tmp_path):
@@ -83,6 +83,27 @@ def test_alerts_of_a_stopped_day_are_raised_by_the_next_run(spark, tmp_path):
         assert tuples(alerts, "suspect", F.day("alert_date")) == [("porta1.com", 2), ("portal-login.com", 1)]
 
 
+def test_a_late_file_is_merged_once(spark, tmp_path):
+    early = queries_on(spark, {1: ["a.test"]})
+    late = queries_on(spark, {1: ["a.test", "porta1.com"]}).withColumn("file_url", F.concat("file_url", F.lit("2")))
+    tables, names = rule_tables(spark, ["portal.com"]), tmp_path / "names"
+    for records in (early.limit(0), early, early.union(late), early.union(late)):
+        merge_into_inventory(records, date(2025, 1, 1), str(names), max_parts=1)
+        alerts = raise_daily_alerts(records, [date(2025, 1, 1)], tables, str(tmp_path))
+    inventory = combined_inventory(committed(spark, names))
+    assert tuples(inventory, "domain", F.size("days"), "record_count") == [("a.test", 1, 2), ("porta1.com", 1, 1)]
+    assert tuples(alerts, "suspect") == [("porta1.com",)]
+    assert len(BatchLog(spark, str(names)).batches()) == 2
+
+
+def test_a_date_keeps_its_first_feed(spark, tmp_path):
+    now = datetime.now(timezone.utc)
+    lookup = {"lookup_id": 1, "observed_at": now - timedelta(days=1), "creation_date": [now - timedelta(days=2)]}
+    for name in ("first.test", "second.test"):
+        feed = publish_feeds(table(spark, "whois_lookups", [lookup | {"domain_name": name}]), str(tmp_path), [now])
+        assert tuples(feed, "domain", "age_days") == [("first.test", 2)]
+
+
 def in_three_deliveries(spark, data_dir: str, landing: Path, start, inputs: list[str], stop_at: str | None) -> None:
     """Deliver the rows in random order and with copies. Restart for each delivery, and once more with nothing new."""
     draw, deliveries = random.Random(8), {}
@@ -110,7 +131,10 @@ def in_three_deliveries(spark, data_dir: str, landing: Path, start, inputs: list
 
 
 def test_each_name_is_fed_once(spark, data_dir, tmp_path):
+    settings = [spark.conf.get(key, None) for key in feeds.STATE_ON_DISK]
     in_three_deliveries(spark, data_dir, tmp_path / "landing", feeds.start_name_feed, ["dns_records"], None)
+    assert [spark.conf.get(key, None) for key in feeds.STATE_ON_DISK] == settings
+    assert any(tmp_path.rglob("*.changelog"))
     expected = connect(tmp_path / "landing").sql(detection_sql.FOUND_NAMES).to_arrow_table()
     assert_same_table(spark.read.parquet(f"{tmp_path}/job/names").toArrow(), expected)
 

@@ -1,33 +1,39 @@
 """Change over time, and the lasting tables that daily runs keep up to date.
 
-A daily run takes the files of one folder date. It can be stopped anywhere and run again, and running a date twice
-changes nothing.
+A daily run takes those files of one folder date that its table has not had yet. It can be stopped anywhere and run
+again. Running a date twice changes nothing, unless files have arrived for it since.
 """
 
-from collections.abc import Iterable, Sequence
-from datetime import date
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonesift.functions.expressions import canonical, utc_date
+from zonesift.functions.expressions import canonical, utc_date, whole_days
 from zonesift.operators.chunking import WORD_BITS, row_bit
-from zonesift.operators.names import name_occurrences
+from zonesift.operators.names import NAME_COLUMNS, name_occurrences
+from zonesift.operators.skew import skew_join
 from zonesift.plans.detection import PAIR_SCHEMA, RuleTables, high_risk_pairs
+from zonesift.plans.reports import NEW_DOMAIN_DAYS
 from zonesift.sources import schemas
 from zonesift.sources.files import BatchLog, ensure_checkpoint_dir, work_folder
+from zonesift.sources.measurements import ROW_KEY, read_measurements
 from zonesift.sources.schemas import DATE_FOLDERS, NO_ERROR, NO_SUCH_NAME
 
-SEEN_SCHEMA = "domain string, first_date date"
+DATE_LEVELS = ("year", "month", "day")
+SEEN_SCHEMA = "domain string, first_date date, batch string"
 ALERT_SCHEMA = f"{PAIR_SCHEMA}, alert_date date"
-INVENTORY_SCHEMA = "domain string, first_seen timestamp, last_seen timestamp, days_seen bigint, record_count bigint"
+INVENTORY_SCHEMA = "domain string, first_seen timestamp, last_seen timestamp, record_count bigint, days array<date>"
 HISTORY_SCHEMA = (
     "owner_name string, response_type string, record_value string, "
     "first_seen timestamp, last_seen timestamp, sightings bigint"
 )
+FEED_SCHEMA = "feed_date date, domain string, lookup_id bigint, registrar string, age_days int"
 RECORD_KEY = ("owner_name", "response_type", "record_value")
-# The record history soon dwarfs a single date, so it is rewritten only once it consists of this many parts.
-HISTORY_PARTS = 4
+# A lasting table soon dwarfs a single date, so it is rewritten only once it consists of this many parts.
+MAX_PARTS = 4
 
 
 # Changes from day to day
@@ -35,7 +41,7 @@ HISTORY_PARTS = 4
 
 def daily_domain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each name was ``new``, ``dropped`` or ``returned``. Days with only failures say nothing."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     days = (
         records.where(F.col("timestamp_ms").isNotNull() & F.col("status_code").isin(NO_ERROR, NO_SUCH_NAME))
@@ -58,7 +64,7 @@ def daily_domain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_server_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stretch of days in which a name kept the same name servers, so that moves and takeovers show."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     days = (
         records.where((F.col("query_type") == "NS") & F.col("ns_address").isNotNull())
@@ -94,18 +100,65 @@ def folder_date(url: Column) -> Column:
     return F.regexp_replace(folders, DATE_FOLDERS, "$1-$2-$3").try_cast("date")
 
 
-def folder_dates(records: DataFrame) -> list[date]:
-    """The dates of the folders that the records came from, oldest first."""
-    files = records.select("file_url").distinct()
-    return sorted(files.agg(F.collect_set(folder_date(F.col("file_url")))).first()[0])
+def laid_out_by_date(records: DataFrame, *columns: str) -> tuple[DataFrame, list[date]]:
+    """Records that can be read one date at a time, with at least ``columns``, and their dates, oldest first.
 
-
-def _is_of_date(day: date) -> Column:
-    """Whether a record came from the folders of a date. Plain substring tests settle nearly all rows, and cheaply."""
+    A table without ``year=/month=/day=`` partitions is staged with them once, and is not scanned again for each date.
+    """
+    spark = records.sparkSession
+    if not set(DATE_LEVELS) <= set(records.columns):
+        day = F.col("folder_date")
+        dated = (
+            records.select(*ROW_KEY, *columns, F.explode(F.array(folder_date(F.col("file_url")))).alias("folder_date"))
+            .where(day.isNotNull())
+            .withColumns({"year": F.year(day), "month": F.month(day), "day": F.day(day)})
+            .drop("folder_date")
+        )
+        path = work_folder(spark, "by-date")
+        dated.write.partitionBy(*DATE_LEVELS).parquet(path)
+        records = spark.read.schema(dated.schema).parquet(path)
+    days = records.agg(F.collect_set(F.concat_ws("-", *DATE_LEVELS).try_cast("date"))).first()[0]
+    return records, sorted(days)
+
+
+def records_of_date(records: DataFrame, day: date) -> DataFrame:
+    """The records that came from the folders of a date. If the table has those as partitions, no other is opened."""
+    if set(DATE_LEVELS) <= set(records.columns):
+        for level in DATE_LEVELS:
+            records = records.where(F.col(level).try_cast("int") == getattr(day, level))
+        return records
+    # Plain substring tests settle nearly all rows, and cheaply.
     url = F.col("file_url")
     folders = f"/year={day.year:04}/month={day.month:02}/day={day.day:02}/"
     are_first_folders = F.instr(url, folders) == F.instr(url, "/year=")
-    return url.contains(folders) & (are_first_folders | (folder_date(url) == day))
+    return records.where(url.contains(folders) & (are_first_folders | (folder_date(url) == day)))
+
+
+class _Delivery:
+    """The ``records`` of those files of one date that a lasting table has not had yet, ``file_count`` of them.
+
+    Each batch of the table lists its files in the subfolder ``_files``, so rows and list are committed together.
+    """
+
+    def __init__(self, records: DataFrame, day: date, batch_log: BatchLog):
+        self._batch_log = batch_log
+        self.batch = f"{day}_{len(batch_log.batches())}"
+        lists = (f"{folder}/_files/*.parquet" for folder in batch_log.folders())
+        self._merged = records.sparkSession.read.schema("file_url string").parquet(*lists)
+
+        of_date = records_of_date(records, day)
+        self._files = of_date.select("file_url").distinct().join(self._merged, "file_url", "left_anti").checkpoint()
+        self.file_count = self._files.count()
+        self.records = skew_join(
+            of_date, self._files, ["file_url"], "left_semi", salt_by="row_no", table_rows=self.file_count
+        )
+
+    @contextmanager
+    def commit(self, replaces_table: bool = False) -> Iterator[str]:
+        """As :meth:`BatchLog.commit`, and the files count as merged once the batch does."""
+        with self._batch_log.commit(self.batch, replaces_table) as path:
+            yield path
+            (self._files.union(self._merged) if replaces_table else self._files).write.parquet(f"{path}/_files")
 
 
 def _sightings(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
@@ -137,73 +190,81 @@ def raise_daily_alerts(records: DataFrame, days: Iterable[date], tables: RuleTab
     alert_log = BatchLog(spark, f"{folder}/alerts")
 
     for day in sorted(days):
-        if day.isoformat() in seen_log.batches():
+        delivery = _Delivery(records, day, seen_log)
+        if not delivery.file_count:
             continue
         seen = spark.read.schema(SEEN_SCHEMA).parquet(*seen_log.folders())
-        names = name_occurrences(records.where(_is_of_date(day))).distinct()
-        new_names = names.join(seen.hint("merge"), "domain", "left_anti").withColumn("first_date", F.lit(day))
-        with seen_log.commit(day.isoformat()) as path:
-            new_names.write.parquet(path)
+        new_names = name_occurrences(delivery.records).distinct().join(seen.hint("merge"), "domain", "left_anti")
+        with delivery.commit() as path:
+            new_names.withColumns({"first_date": F.lit(day), "batch": F.lit(delivery.batch)}).write.parquet(path)
 
     unscored = sorted(set(seen_log.batches()) - set(alert_log.batches()))
     if unscored:
         new_names = spark.read.schema(SEEN_SCHEMA).parquet(*seen_log.folders(unscored))
-        first_dates = new_names.toDF("suspect", "alert_date")
+        first_dates = new_names.toDF("suspect", "alert_date", "batch")
         alerts = high_risk_pairs(new_names, tables).join(first_dates.hint("merge"), "suspect").checkpoint()
         for batch in unscored:
             with alert_log.commit(batch) as path:
-                alerts.where(F.col("alert_date") == date.fromisoformat(batch)).write.parquet(path)
+                alerts.where(F.col("batch") == batch).drop("batch").write.parquet(path)
     return spark.read.schema(ALERT_SCHEMA).parquet(*alert_log.folders())
 
 
 def daily_new_domain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after catching up on all folder dates, and a rerun of the newest that adds nothing."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
     tables = RuleTables(config_lists, char_pairs, suffix_rules)
     folder = work_folder(spark, "daily-alerts")
-    days = folder_dates(records)
+    records, days = laid_out_by_date(records, *NAME_COLUMNS)
     raise_daily_alerts(records, days, tables, folder)
     return raise_daily_alerts(records, days[-1:], tables, folder)
 
 
-def merge_into_inventory(records: DataFrame, day: date, table: str) -> None:
-    """Insert the names queried on one folder date into the stored inventory, and update those that it has."""
+def combined_inventory(parts: DataFrame) -> DataFrame:
+    """One row per name, from the stored parts of an inventory. A date that came in several parts counts once."""
+    return parts.groupBy("domain").agg(
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+        F.sum("record_count").alias("record_count"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("days")))).alias("days"),
+    )
+
+
+def merge_into_inventory(records: DataFrame, day: date, table: str, max_parts: int = MAX_PARTS) -> None:
+    """Insert the names queried on one folder date into the stored inventory, and update those that it has.
+
+    A date is stored as a part of its own until there are ``max_parts``; the next one merges them all into one.
+    """
     spark = records.sparkSession
+    ensure_checkpoint_dir(spark)
     batch_log = BatchLog(spark, table)
-    if day.isoformat() in batch_log.batches():
+    delivery = _Delivery(records, day, batch_log)
+    if not delivery.file_count:
         return
 
-    inventory = spark.read.schema(INVENTORY_SCHEMA).parquet(*batch_log.folders())
-    queries = records.withColumn("domain", canonical("query_name"))
-    queries = queries.where(_is_of_date(day) & F.col("domain").isNotNull())
-    merged = (
-        _sightings(queries, ["domain"], "record_count")
-        .withColumn("days_seen", F.lit(1))
-        .unionByName(inventory)
-        .groupBy("domain")
-        .agg(
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.sum("days_seen").alias("days_seen"),
-            F.sum("record_count").alias("record_count"),
-        )
-    )
-    with batch_log.commit(day.isoformat(), replaces_table=True) as path:
-        merged.write.parquet(path)
+    queries = delivery.records.withColumn("domain", canonical("query_name")).where(F.col("domain").isNotNull())
+    rows = _sightings(queries, ["domain"], "record_count").withColumn("days", F.array(F.lit(day)))
+    parts = batch_log.folders()
+    rewrite = len(parts) >= max_parts
+    if rewrite:
+        rows = combined_inventory(rows.unionByName(spark.read.schema(INVENTORY_SCHEMA).parquet(*parts)))
+    with delivery.commit(replaces_table=rewrite) as path:
+        rows.write.parquet(path)
 
 
 def domain_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of names after merging each folder date, and a rerun of the oldest that changes nothing."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     table = work_folder(spark, "inventory")
-    days = folder_dates(records)
+    records, days = laid_out_by_date(records, "query_name", "timestamp_ms")
     for day in days + days[:1]:
         merge_into_inventory(records, day, table)
-    return spark.read.schema(INVENTORY_SCHEMA).parquet(*BatchLog(spark, table).folders())
+    inventory = combined_inventory(spark.read.schema(INVENTORY_SCHEMA).parquet(*BatchLog(spark, table).folders()))
+    days_seen = F.size("days").cast("long").alias("days_seen")
+    return inventory.select("domain", "first_seen", "last_seen", days_seen, "record_count")
 
 
 def combined_history(parts: DataFrame) -> DataFrame:
@@ -215,14 +276,16 @@ def combined_history(parts: DataFrame) -> DataFrame:
     )
 
 
-def merge_into_history(records: DataFrame, day: date, table: str, max_parts: int = HISTORY_PARTS) -> None:
+def merge_into_history(records: DataFrame, day: date, table: str, max_parts: int = MAX_PARTS) -> None:
     """Add which name had which address, alias, mail host or name server on one folder date to the stored history.
 
     A date is stored as a part of its own until there are ``max_parts``; the next one merges them all into one.
     """
     spark = records.sparkSession
+    ensure_checkpoint_dir(spark)
     batch_log = BatchLog(spark, table)
-    if day.isoformat() in batch_log.batches():
+    delivery = _Delivery(records, day, batch_log)
+    if not delivery.file_count:
         return
 
     record_type = F.col("response_type")
@@ -233,25 +296,77 @@ def merge_into_history(records: DataFrame, day: date, table: str, max_parts: int
         .when(record_type == "MX", canonical("mx_address"))
         .when(record_type == "NS", canonical("ns_address"))
     )
-    answers = (
-        records.where(_is_of_date(day))
-        .withColumns({"owner_name": canonical("response_name"), "record_value": record_value})
-        .where((F.col("record_value") != "") & F.col("owner_name").isNotNull())
-    )
+    answers = delivery.records.withColumns({"owner_name": canonical("response_name"), "record_value": record_value})
+    answers = answers.where((F.col("record_value") != "") & F.col("owner_name").isNotNull())
     rows = _sightings(answers, RECORD_KEY, "sightings")
 
     parts = batch_log.folders()
     rewrite = len(parts) >= max_parts
     if rewrite:
         rows = combined_history(rows.unionByName(spark.read.schema(HISTORY_SCHEMA).parquet(*parts)))
-    with batch_log.commit(day.isoformat(), replaces_table=rewrite) as path:
+    with delivery.commit(replaces_table=rewrite) as path:
         rows.write.parquet(path)
 
 
 def record_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of record values after merging each folder date."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     table = work_folder(spark, "record-history")
-    for day in folder_dates(records):
+    values = ("ip4_address", "ip6_address", "cname_name", "mx_address", "ns_address")
+    records, days = laid_out_by_date(records, "response_name", "response_type", "timestamp_ms", *values)
+    for day in days:
         merge_into_history(records, day, table)
     return combined_history(spark.read.schema(HISTORY_SCHEMA).parquet(*BatchLog(spark, table).folders()))
+
+
+# The feed of new registrations
+
+
+def publish_feeds(lookups: DataFrame, table: str, times: Iterable[datetime] | None = None) -> DataFrame:
+    """Store the newly registered names as of each analysis time, by default now, and return all stored feeds.
+
+    A feed takes each name's latest lookup from strictly before its time, and counts the age up to that time. It belongs
+    to the UTC date that its time lies in or ends, and a date that has a feed keeps it. ``is_first`` marks the earliest
+    feed of a name. However many feeds are due, the lookups are read and shuffled once.
+    """
+    spark = lookups.sparkSession
+    ensure_checkpoint_dir(spark)
+    batch_log = BatchLog(spark, table)
+    by_date = {
+        (moment.astimezone(timezone.utc) - timedelta.resolution).date(): moment
+        for moment in sorted([datetime.now(timezone.utc)] if times is None else times)
+    }
+    due = {day: moment for day, moment in by_date.items() if day.isoformat() not in batch_log.batches()}
+
+    if due:
+        moments = F.lit(list(due.values()))
+        first_feed = F.size(F.filter(moments, lambda moment: moment <= F.col("observed_at")))
+        created_at = F.when(F.col("error_text").isNull(), F.get("creation_date", 0)).alias("created_at")
+        latest = F.max_by(F.struct("lookup_id", "registrar", created_at), F.struct("observed_at", "lookup_id"))
+        # With one row per name and feed, this window is no longer than the calendar.
+        next_feed = F.lead("first_feed", default=len(due)).over(Window.partitionBy("domain").orderBy("first_feed"))
+        feeds = (
+            lookups.withColumns({"domain": canonical("domain_name"), "first_feed": first_feed})
+            .where(F.col("domain").isNotNull() & (F.col("observed_at") < max(due.values())))
+            .groupBy("domain", "first_feed")
+            .agg(latest.alias("lookup"))
+            .withColumn("next_feed", next_feed)
+            .select("domain", "lookup.*", F.explode(F.sequence("first_feed", F.col("next_feed") - 1)).alias("feed"))
+            .withColumn("age_days", whole_days("created_at", moments[F.col("feed")]))
+            .where(F.col("age_days") < NEW_DOMAIN_DAYS)
+            .checkpoint()
+        )
+        for feed, day in enumerate(due):
+            with batch_log.commit(day.isoformat()) as path:
+                feeds.where(F.col("feed") == feed).drop("feed").withColumn("feed_date", F.lit(day)).write.parquet(path)
+
+    stored = spark.read.schema(FEED_SCHEMA).parquet(*batch_log.folders())
+    return stored.withColumn("is_first", F.col("feed_date") == F.min("feed_date").over(Window.partitionBy("domain")))
+
+
+def newly_registered_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed of names younger than 30 days, as it stood at the end of each date that has lookups."""
+    lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
+    days = lookups.agg(F.collect_set(utc_date(F.unix_millis("observed_at")))).first()[0]
+    midnights = [datetime.combine(day + timedelta(days=1), time(), timezone.utc) for day in days]
+    return publish_feeds(lookups, work_folder(spark, "registration-feed"), midnights)

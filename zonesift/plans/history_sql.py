@@ -48,3 +48,13 @@ SELECT {canonical("response_name")} AS owner_name, response_type,
        count(DISTINCT (file_url, row_no)) AS sightings
 FROM dns_records WHERE owner_name IS NOT NULL AND record_value <> '' AND {FOLDER_DATE} IS NOT NULL GROUP BY ALL
 """
+
+NEW_REGISTRATIONS = f"""
+SELECT feed_date, domain, lookup_id, registrar, age_days,
+       feed_date = min(feed_date) OVER (PARTITION BY domain) AS is_first
+FROM (SELECT *, floor((epoch(feed_date + 1) - epoch(creation_date[1])) / 86400)::INT AS age_days
+      FROM (SELECT DISTINCT observed_at::DATE AS feed_date FROM whois_lookups)
+      JOIN (SELECT {canonical("domain_name")} AS domain, * FROM whois_lookups) ON observed_at::DATE <= feed_date
+      QUALIFY row_number() OVER (PARTITION BY feed_date, domain ORDER BY observed_at DESC, lookup_id DESC) = 1)
+WHERE domain IS NOT NULL AND error_text IS NULL AND age_days < 30
+"""

@@ -2,7 +2,7 @@
 
 Each ``start_`` function takes streams, a folder for its progress and tables, and a trigger. By default it handles what
 has arrived and ends; with ``{"processingTime": "5 minutes"}``, say, it runs until stopped. It can be stopped anywhere
-and started again, and no row is too late to count.
+and started again, and no row is too late to count. For a stream of raw files, see ``stream_measurements``.
 
 The named queries run one job until it has caught up. A file stream takes only folders and patterns, so they put each
 table's name in braces: that is a pattern, and matches the table whether it is one file or a folder.
@@ -22,12 +22,20 @@ from zonesift.operators.skew import fits_broadcast, skew_join
 from zonesift.plans.detection import PAIR_SCHEMA, RuleTables, high_risk_pairs
 from zonesift.plans.reports import NEW_DOMAIN_DAYS
 from zonesift.sources import schemas
-from zonesift.sources.files import BatchLog, ensure_checkpoint_dir, work_folder
+from zonesift.sources.files import BatchLog, ensure_checkpoint_dir, overriding, work_folder
+from zonesift.sources.measurements import BATCH_BYTES
 from zonesift.sources.schemas import NO_ERROR, NO_SUCH_NAME
 
 CATCH_UP = {"availableNow": True}
 # Streams add small batches to large tables, so a table is rewritten only once it consists of this many parts.
 MAX_PARTS = 16
+# The state of a stream of names has a key per name, so it is kept on disk. A stream copies its settings when it starts.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 MANIFEST_SCHEMA = "file_url string, total_rows bigint, batches array<string>"
 HOUR_SCHEMA = "hour_start timestamp, query_type string, record_count bigint, no_such_name bigint, failed bigint"
@@ -128,15 +136,8 @@ def start_ingest(
 def first_sightings(records: DataFrame) -> DataFrame:
     """Each found name of a stream of records, the first time it occurs.
 
-    There is no watermark, since a name must not count as new however late it recurs. The state therefore has a key
-    per name, and the session is set to keep stream state in RocksDB instead of on the heap.
+    There is no watermark, since a name must not count as new however late it recurs.
     """
-    spark = records.sparkSession
-    spark.conf.set(
-        "spark.sql.streaming.stateStore.providerClass",
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    )
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
     # Streaming deduplication has no step before its shuffle, so a much-queried name would flood one task without this.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,18 +149,21 @@ def first_sightings(records: DataFrame) -> DataFrame:
 
 def start_name_feed(records: DataFrame, folder: str, trigger: Mapping = CATCH_UP) -> StreamingQuery:
     """Append each name of a stream of records to ``names`` exactly once."""
-    return (
-        first_sightings(records)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start(f"{folder}/names")
-    )
+    with overriding(records.sparkSession, STATE_ON_DISK):
+        return (
+            first_sightings(records)
+            .writeStream.format("parquet")
+            .option("checkpointLocation", f"{folder}/progress")
+            .trigger(**trigger)
+            .start(f"{folder}/names")
+        )
 
 
 def stream_found_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of names never seen before."""
-    records = spark.readStream.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/{{dns_records.parquet}}")
+    records = spark.readStream.schema(schemas.DNS_RECORDS).load(
+        f"{data_dir}/{{dns_records.parquet}}", "parquet", maxBytesPerTrigger=BATCH_BYTES
+    )
     folder = work_folder(spark, "name-feed")
     start_name_feed(records, folder).awaitTermination()
     return spark.read.schema("domain string").parquet(f"{folder}/names")
@@ -179,18 +183,21 @@ def start_alert_feed(
             with alert_log.commit(str(batch_id)) as path:
                 high_risk_pairs(names, tables).write.parquet(path)
 
-    return (
-        first_sightings(records)
-        .writeStream.foreachBatch(score_batch)
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    with overriding(records.sparkSession, STATE_ON_DISK):
+        return (
+            first_sightings(records)
+            .writeStream.foreachBatch(score_batch)
+            .option("checkpointLocation", f"{folder}/progress")
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def stream_lookalike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-risk alerts raised on names as they first arrive."""
-    records = spark.readStream.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/{{dns_records.parquet}}")
+    records = spark.readStream.schema(schemas.DNS_RECORDS).load(
+        f"{data_dir}/{{dns_records.parquet}}", "parquet", maxBytesPerTrigger=BATCH_BYTES
+    )
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
@@ -237,7 +244,9 @@ def start_hourly_activity(records: DataFrame, folder: str, trigger: Mapping = CA
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, missing names and failures per hour and query type."""
-    records = spark.readStream.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/{{dns_records.parquet}}")
+    records = spark.readStream.schema(schemas.DNS_RECORDS).load(
+        f"{data_dir}/{{dns_records.parquet}}", "parquet", maxBytesPerTrigger=BATCH_BYTES
+    )
     folder = work_folder(spark, "hourly-activity")
     start_hourly_activity(records, folder).awaitTermination()
     return hourly_totals(spark.read.schema(HOUR_SCHEMA).parquet(*BatchLog(spark, f"{folder}/hours").folders()))
@@ -275,7 +284,9 @@ def start_registration_table(lookups: DataFrame, folder: str, trigger: Mapping =
 
 def stream_whois_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's last successful registration lookup."""
-    lookups = spark.readStream.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/{{whois_lookups.parquet}}")
+    lookups = spark.readStream.schema(schemas.WHOIS_LOOKUPS).load(
+        f"{data_dir}/{{whois_lookups.parquet}}", "parquet", maxBytesPerTrigger=BATCH_BYTES
+    )
     folder = work_folder(spark, "registrations")
     start_registration_table(lookups, folder).awaitTermination()
     return latest_lookups(spark.read.schema(REGISTRATION_SCHEMA).parquet(*BatchLog(spark, f"{folder}/names").folders()))
@@ -358,8 +369,12 @@ def start_live_new_domains(
 
 def stream_new_domains_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lookups of newly registered names, paired with probes that got a page from them within a day."""
-    lookups = spark.readStream.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/{{whois_lookups.parquet}}")
-    probes = spark.readStream.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/{{http_probes.parquet}}")
+    lookups = spark.readStream.schema(schemas.WHOIS_LOOKUPS).load(
+        f"{data_dir}/{{whois_lookups.parquet}}", "parquet", maxBytesPerTrigger=BATCH_BYTES
+    )
+    probes = spark.readStream.schema(schemas.HTTP_PROBES).load(
+        f"{data_dir}/{{http_probes.parquet}}", "parquet", maxBytesPerTrigger=BATCH_BYTES
+    )
     folder = work_folder(spark, "live-new-domains")
     start_live_new_domains(lookups, probes, folder).awaitTermination()
     return spark.read.schema(MATCH_SCHEMA).parquet(*BatchLog(spark, f"{folder}/matches").folders())
