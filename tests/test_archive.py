@@ -3,6 +3,7 @@
 import io
 import json
 import random
+from functools import partial
 from urllib.error import HTTPError
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyarrow import parquet
 
 from tests.support import table, tuples
 from zonesift.plans import archive
-from zonesift.plans.archive import Selection, save_site_trees, snapshot_listing
+from zonesift.plans.archive import Selection, save_site_trees, snapshot_site, snapshot_zones, web_replies
 from zonesift.plans.ingest import ChunkStore, download_files, ingest_from_archive
 from zonesift.sources.files import ensure_checkpoint_dir, matching_paths
 from zonesift.sources.network import STOP_FILE, Downloader, WebAccess
@@ -167,7 +168,7 @@ def made_up_archive(log):
 
 def test_from_start_page_to_stored_chunks(spark, tmp_path):
     open_url = made_up_archive(tmp_path / "requests")
-    snapshot_listing(spark, ROOT + ZONES, str(tmp_path / "pages"), open_url=open_url, connections=2)
+    snapshot_site(spark, ROOT + ZONES, partial(web_replies, open_url=open_url, connections=2), str(tmp_path / "pages"))
     pages = spark.read.parquet(str(tmp_path / "pages"))
     assert dict(tuples(pages, "url", "status_code")) == {ROOT + path: 200 for path in ARCHIVE} | {
         f"{ROOT}{ZONES}/source=gone": 404
@@ -189,6 +190,19 @@ def test_from_start_page_to_stored_chunks(spark, tmp_path):
     assert (requests.count("good.parquet"), requests.count("absent.parquet"), requests.count("notes.txt")) == (2, 2, 0)
 
 
+def test_a_snapshot_follows_folders_by_their_text(spark, tmp_path):
+    listed = {"/z": ["/source=co.uk", "/source=gone", "/about"], "/source=co.uk": ["/year=2025", "/source=other"]}
+    pages = site(spark, listed | {"/about": ["/year=1999"], "/year=2025": []})
+    starts = table(spark, "url string", [(f"{ROOT}/z",)])
+    snapshot_zones(starts, lambda urls: urls.join(pages, "url", "left"), str(tmp_path / "pages"))
+    assert tuples(spark.read.parquet(str(tmp_path / "pages")), "level", "url", "status_code") == [
+        (0, f"{ROOT}/z", 200),
+        (1, f"{ROOT}/source=co.uk", 200),
+        (1, f"{ROOT}/source=gone", None),
+        (2, f"{ROOT}/year=2025", 200),
+    ]
+
+
 def test_broken_transfers_are_retried_and_leave_nothing_behind(spark, tmp_path):
     landing = tmp_path / "landing"
 

@@ -224,9 +224,15 @@ class Selection:
 
 
 def _links_behind(links: DataFrame, pages: DataFrame, folders: Sequence[str]) -> DataFrame:
-    """The links on the pages that each ``link_url`` leads to, beside ``folders``. Only those pages are parsed."""
-    visits = links.select(*folders, F.col("link_url").alias("url")).repartition("url").distinct()
-    return table_links(visits.join(pages.hint("merge"), "url"), *folders)
+    """The links on the pages that each ``link_url`` leads to, beside ``folders``.
+
+    Only those pages are parsed. While the URLs are few enough to broadcast, no other page leaves the scan.
+    """
+    spark = links.sparkSession
+    ensure_checkpoint_dir(spark)
+    visits = links.select(*folders, F.col("link_url").alias("url")).distinct().checkpoint()
+    strategy = "broadcast" if fits_broadcast(spark, visits.count()) else "merge"
+    return table_links(pages.join(visits.hint(strategy), "url"), *folders)
 
 
 def day_links(pages: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -443,23 +449,17 @@ def crawl_site_tree(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_site_trees(pages, work_folder(spark, "site-trees"), max_depth=2)
 
 
-def snapshot_listing(
-    spark: SparkSession,
-    start_url: str,
-    path: str,
-    open_url: Callable[[str], BinaryIO],
-    max_depth: int | None = None,
-    connections: int = 10,
-    delay: float = 0,
-) -> None:
-    """Fetch the listing pages under ``start_url`` level by level, and write them as a table of pages.
+# Fetching a listing into a table of pages
 
-    Links to files, that is to names with a dot, are not followed. A page that fails is stored with its status, or
-    with nulls if there was no answer. Each of the ``connections`` waits ``delay`` seconds between pages.
-    """
-    ensure_checkpoint_dir(spark)
+# A source of replies turns a table of distinct ``url`` into pages, with nulls where there was no answer.
+Replies = Callable[[DataFrame], DataFrame]
+
+
+def web_replies(
+    urls: DataFrame, open_url: Callable[[str], BinaryIO], connections: int = 10, delay: float = 0
+) -> DataFrame:
+    """The replies of the web. Each of the ``connections`` waits ``delay`` seconds between pages."""
     page_schema = pa.schema({"url": pa.utf8(), "status_code": pa.int32(), "html": pa.utf8()})
-    levels = []
 
     def fetch(url: str) -> dict:
         time.sleep(delay)
@@ -475,16 +475,58 @@ def snapshot_listing(
         for batch in batches:
             yield pa.RecordBatch.from_pylist(list(map(fetch, batch["url"].to_pylist())), page_schema)
 
+    return urls.repartition(connections, "url").mapInArrow(fetch_pages, "url string, status_code int, html string")
+
+
+def snapshot_zones(starts: DataFrame, replies: Replies, path: str) -> None:
+    """Fetch each ``url`` of ``starts`` and the source, year, month and day pages under it, and write them as a table.
+
+    The text of a link alone decides whether it is a folder. A page is requested once, at the first ``level`` that
+    reaches it, and followed at every level that does. A page that fails is stored as it failed.
+    """
+    ensure_checkpoint_dir(starts.sparkSession)
+    reached, pages = starts.select("url").distinct(), None
+    for level, folder in enumerate([*FOLDER_LEVELS, None]):
+        new = reached if pages is None else reached.join(pages.select("url"), "url", "left_anti")
+        fetched = replies(new).withColumns({"fetched_at": F.current_timestamp(), "level": F.lit(level)}).checkpoint()
+        pages = fetched if pages is None else pages.unionByName(fetched)
+        if folder:
+            links = _links_behind(reached.toDF("link_url"), pages, ())
+            folders = links.where(F.col("link_text").startswith(f"{folder}="))
+            reached = folders.select(F.col("link_url").alias("url")).distinct().checkpoint()
+    pages.select("url", "fetched_at", "status_code", "html", "level").write.parquet(path)
+
+
+def snapshot_site(
+    spark: SparkSession, start_url: str, replies: Replies, path: str, max_depth: int | None = None
+) -> None:
+    """Fetch all listing pages under ``start_url`` for a crawl, and write them as a table.
+
+    An entry is taken for a file, and not fetched, if its name has a dot and is not of the form ``key=value``.
+    """
+    ensure_checkpoint_dir(spark)
+    levels = []
+
     def edges_from(parents: DataFrame) -> DataFrame:
-        level = (
-            parents.repartition(connections, "url")
-            .mapInArrow(fetch_pages, "url string, status_code int, html string")
-            .select("url", F.current_timestamp().alias("fetched_at"), "status_code", "html")
-            .checkpoint()
-        )
+        level = replies(parents.select("url")).withColumn("fetched_at", F.current_timestamp()).checkpoint()
         levels.append(level)
         is_below_start = F.col("child_url").startswith(start_url.rstrip("/") + "/")
-        return page_edges(level).where(is_below_start & ~F.substring_index("child_url", "/", -1).contains("."))
+        name = F.substring_index("child_url", "/", -1)
+        return page_edges(level).where(is_below_start & (name.contains("=") | ~name.contains(".")))
 
     explore(spark.range(1).select(F.lit(start_url).alias("start_url")), edges_from, max_depth and max_depth + 1)
-    reduce(DataFrame.unionByName, levels).write.parquet(path)
+    reduce(DataFrame.unionByName, levels).select("url", "fetched_at", "status_code", "html").write.parquet(path)
+
+
+def snapshot_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots the zone listings, with the stored pages as the replies; each requested page as read back."""
+    pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
+
+    def stored_replies(urls: DataFrame) -> DataFrame:
+        wanted = F.broadcast(urls) if fits_broadcast(spark, urls.count()) else urls
+        return urls.join(pages.drop("fetched_at").join(wanted, "url", "left_semi").hint("merge"), "url", "left")
+
+    path = work_folder(spark, "snapshot")
+    snapshot_zones(pages.where(F.col("url").endswith(ZONE_PAGE)), stored_replies, path)
+    snapshot = spark.read.schema(f"{schemas.INDEX_PAGES}, level int").parquet(path)
+    return snapshot.select("url", "level", "status_code", "html")

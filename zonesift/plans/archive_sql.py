@@ -90,3 +90,11 @@ SELECT d.*, p.url IS NOT NULL AS is_stored, status_code,
        (SELECT count(*) FROM edges e WHERE e.url = d.url) AS child_count
 FROM depths d LEFT JOIN index_pages p ON p.url = d.url
 """
+
+REQUESTED_PAGES = f"""
+WITH RECURSIVE requested (url, level) AS (
+    SELECT url, 0 FROM index_pages WHERE url LIKE '%/archive/dns/zones'
+    UNION SELECT link_url, level + 1 FROM requested JOIN ({TABLE_LINKS}) USING (url)
+    WHERE starts_with(link_text, ['source=', 'year=', 'month=', 'day='][level + 1]))
+SELECT url, min(level) AS level, status_code, html FROM requested LEFT JOIN index_pages USING (url) GROUP BY ALL
+"""
