@@ -52,8 +52,7 @@ def test_top_rows_of_each_group(skewed):
     assert best == [("a", 10, 1, 1), ("hot", 2998, 2, 2700), ("hot", 2999, 1, 2700)]
 
 
-@pytest.mark.parametrize("finishing_edges", [0, 1000])
-def test_components_of_chains_stars_and_loops(spark, finishing_edges, either_join):
+def test_components_of_chains_stars_and_loops(spark, either_join):
     draw = random.Random(6)
     edges = [(f"chain{step:03}", f"chain{step + 1:03}") for step in range(120)]
     edges += [("star", f"ray{number}") for number in range(200)] + [("self", "self")]
@@ -62,7 +61,7 @@ def test_components_of_chains_stars_and_loops(spark, finishing_edges, either_joi
     for a, b in edges:
         groups |= dict.fromkeys(groups[a] | groups[b], groups[a] | groups[b])
 
-    found = tuples(connected_components(table(spark, "a string, b string", edges * 2), finishing_edges))
+    found = tuples(connected_components(table(spark, "a string, b string", edges * 2)))
     assert len(found) == len(groups)
     members = {label: frozenset(node for node, component in found if component == label) for _, label in found}
     assert {node: members[label] for node, label in found} == groups

@@ -1,12 +1,16 @@
 """Properties of physical plans that decide whether the queries scale."""
 
+import random
 import re
+import string
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import setting
-from zonesift.plans import archive, audits, detection, hosting, portfolio, reports
+from tests.support import setting, table, tuples
+from zonesift.operators.text_keys import with_typo_keys
+from zonesift.plans import archive, audits, detection, history, hosting, infrastructure, portfolio, reports
 from zonesift.sources.files import ensure_checkpoint_dir
 
 
@@ -26,9 +30,10 @@ def test_scoring_is_one_narrow_scan_and_shuffles_no_pairs(spark, data_dir, capsy
     list_columns = {"list_name", "entry", "kind", "original", "substitute", "rule_text"}
     other_scans = [columns for columns in columns_read(plan) if not columns <= list_columns]
     assert other_scans == [{"query_name", "cname_name", "mx_address", "ns_address"}]
-    # Besides the names, only the suffix rules are shuffled, by their tail.
-    assert set(re.findall(r"Exchange hashpartitioning\((\w+)#\d+, \d+\)", plan)) <= {"domain", "suspect", "tail"}
-    assert not re.search(r"hashpartitioning\(target|Python|Arrow", plan)
+    # Besides the names, only their distinct pieces, the brands and the tails of the suffix rules are shuffled.
+    shuffle_keys = set(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
+    assert shuffle_keys <= {"domain", "suspect", "suspect_text", "target_text", "tail"}
+    assert not re.search("Python|Arrow", plan)
 
 
 def test_security_flags_read_no_page_bodies(spark, data_dir, capsys):
@@ -46,8 +51,40 @@ def test_fuzzy_and_range_joins_are_equi_joins(spark, data_dir, capsys, query):
     assert not re.search("Cartesian|NestedLoop", final_plan(query(spark, data_dir), capsys))
 
 
-def test_walking_the_listing_shuffles_the_pages_once(spark, data_dir, capsys):
-    assert len(columns_read(final_plan(archive.listed_files(spark, data_dir), capsys))) == 2
+def test_walking_the_listing_shuffles_no_pages(spark, data_dir, capsys):
+    plan = final_plan(archive.listed_files(spark, data_dir), capsys)
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(url" not in plan
+
+
+def test_a_daily_run_opens_only_the_folder_of_its_date(spark, data_dir, capsys):
+    records, days = history.laid_out_by_date(spark.read.parquet(f"{data_dir}/dns_records.parquet"), "query_name")
+    plan = final_plan(history.records_of_date(records, days[0]), capsys)
+    assert re.search(rf"PartitionFilters: \[[^]]*\(day#\d+ = {days[0].day}\)", plan)
+
+
+@pytest.mark.parametrize("length", [3, 4, 5])
+def test_short_labels_meet_under_a_hundredth_of_the_others(spark, length):
+    draw, keys = random.Random(length), []
+    for role in ("target", "suspect"):
+        labels = [("".join(draw.choices(string.ascii_lowercase, k=length)),) for _ in range(1000)]
+        keys.append(with_typo_keys(table(spark, f"{role}_label string", labels), role, exact_if_short=True))
+    assert keys[0].join(keys[1], "key").count() < 1000 * 1000 / 100
+
+
+def test_a_pool_of_shared_addresses_is_joined_as_one_name(spark, monkeypatch):
+    joined_rows, skew_join = [], infrastructure.skew_join
+
+    def counting(*arguments, **options):
+        joined = skew_join(*arguments, **options)
+        joined_rows.append(joined.count())
+        return joined
+
+    monkeypatch.setattr(infrastructure, "skew_join", counting)
+    pool = table(spark, "domain string, ip string", [(f"n{n}", f"ip{ip}") for n in range(400) for ip in range(65)])
+    verdicts = pool.select("domain", F.lit(True).alias("is_phishing")).distinct()
+    found = infrastructure.phishing_neighbours(pool, verdicts)
+    assert tuples(found.drop("domain")) == [(65, 399, 399, 0)] * 400
+    assert max(joined_rows) <= 400
 
 
 def test_a_cluster_must_name_its_shared_folder():

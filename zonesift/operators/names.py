@@ -41,7 +41,7 @@ def with_suffix_parts(rows: DataFrame, name: Column | str, suffix_rules: DataFra
     """
     rule = F.lower("rule_text")
     rule_tail = F.regexp_replace(rule, r"^(!|\*\.)", "")
-    rule_count, deepest = suffix_rules.agg(F.count("*"), F.max(F.size(F.split(rule_tail, r"\.")))).first()
+    rule_count, deepest = suffix_rules.coalesce(1).agg(F.count("*"), F.max(F.size(F.split(rule_tail, r"\.")))).first()
     by_tail = suffix_rules.withColumn("tail", rule_tail).groupBy("tail")
     tails = by_tail.agg(
         F.bool_or(rule == F.col("tail")).alias("is_plain"),

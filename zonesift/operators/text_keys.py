@@ -15,6 +15,8 @@ from zonesift.operators.skew import fits_broadcast
 MAX_LENGTH_DIFFERENCE = 2
 # Any edits are a typing error while they number less than a fifth of the longer label.
 CHARACTERS_PER_EDIT = 5
+# Up to this length, that allows a single edit.
+SINGLE_EDIT_LENGTH = 2 * CHARACTERS_PER_EDIT
 BUDGET_COLUMNS = ("growth", "edits", "rest")
 
 
@@ -34,11 +36,14 @@ def with_substring_keys(rows: DataFrame, text: Column, widths: Sequence[int]) ->
     )
 
 
-def with_typo_keys(rows: DataFrame, role: str) -> DataFrame:
+def with_typo_keys(rows: DataFrame, role: str, exact_if_short: bool = False) -> DataFrame:
     """Key the ``target_label`` or the ``suspect_label`` of each row, so that labels a typing error apart share a key.
 
     A label gets a row for each ``growth``, which is how much longer the suspect's label may be than the target's,
     with the most ``edits`` by which two labels of those lengths can differ and still be a typing error.
+
+    The segments of a short label are a character or two, which a fixed share of all labels has. That is harmless
+    against a few watched names. Where both sides are large, ``exact_if_short`` spends more keys to avoid it.
     """
     label, growth = F.col(f"{role}_label"), F.col("growth")
     target_length = F.length(label) if role == "target" else F.length(label) - growth
@@ -54,7 +59,29 @@ def with_typo_keys(rows: DataFrame, role: str) -> DataFrame:
         )
         .where((F.col("edits") >= F.abs(growth)) & (target_length >= 0))
     )
-    return refine_typo_keys(budgets, role)
+    if not exact_if_short:
+        return refine_typo_keys(budgets, role)
+    is_short = longer_length <= SINGLE_EDIT_LENGTH
+    short, long = budgets.where(is_short), budgets.where(~is_short)
+    return refine_typo_keys(long, role).unionByName(_single_edit_keys(short, role))
+
+
+def _single_edit_keys(budgets: DataFrame, role: str) -> DataFrame:
+    """Keys that two labels share only if they are equal, or one edit or swap apart.
+
+    The longer label drops each character in turn, and must then equal the shorter. Labels of equal length either agree
+    once the same place is dropped from both, or the suspect's equals the target's with two characters swapped.
+    """
+    label, growth, place = F.col(f"{role}_label"), F.col("growth"), F.col("place")
+    is_shorter = growth > 0 if role == "target" else growth < 0
+    # Place 0 stands for the whole label, and a negative place for a swap there.
+    first_place = F.when(growth == 0, F.least(1 - F.length(label), F.lit(0)) if role == "target" else 0).otherwise(1)
+    places = F.when(is_shorter, F.array(F.lit(0))).otherwise(F.sequence(first_place, F.length(label)))
+    shortened = F.overlay(label, F.lit(""), place, 1)
+    variant = F.when(place > 0, shortened).when(place < 0, swapped(label, -place)).otherwise(label)
+    replaced_place = F.when((growth == 0) & (place > 0), place).otherwise(0)
+    keys = budgets.withColumn("place", F.explode(places))
+    return keys.withColumn("key", F.xxhash64("key", replaced_place, variant)).drop("place")
 
 
 def refine_typo_keys(keys: DataFrame, role: str) -> DataFrame:
@@ -93,7 +120,7 @@ def with_typo_verdict(candidates: DataFrame, char_pairs: DataFrame) -> DataFrame
     neighbouring_keys = char_pairs.where(
         (F.col("kind") == "keyboard") & (F.length("original") == 1) & (F.length("substitute") == 1)
     ).select(F.concat("original", "substitute"))
-    if fits_broadcast(char_pairs.sparkSession, char_pairs.count()):
+    if fits_broadcast(char_pairs.sparkSession, char_pairs.coalesce(1).count()):
         neighbouring_keys = F.broadcast(neighbouring_keys)
 
     target, suspect = F.col("target_label"), F.col("suspect_label")

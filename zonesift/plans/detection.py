@@ -25,6 +25,7 @@ from zonesift.operators.text_keys import (
 )
 from zonesift.sources import schemas
 from zonesift.sources.files import ensure_checkpoint_dir
+from zonesift.sources.measurements import read_measurements
 
 # Points of each rule, in the order in which results list them, and the limits at which a score or length counts.
 PAIR_POINTS = {
@@ -85,7 +86,7 @@ class Roles(Enum):
 
 def found_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name that occurs as a query, alias target, mail host or name server."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     return name_occurrences(records).distinct()
 
 
@@ -104,7 +105,7 @@ def label_parts(name: Column) -> tuple[Column, Column, Column]:
 
 def domain_label_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each found name in lower case and split by its last two labels, which is how four of the rules see it."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     subdomain, main_label, base = label_parts(F.lower("domain"))
     names = name_occurrences(records).distinct()
     return names.withColumns({"subdomain": subdomain, "main_label": main_label, "base": base})
@@ -112,7 +113,7 @@ def domain_label_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_suffix_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each found name split by the public-suffix rules."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     return with_suffix_parts(name_occurrences(records).distinct(), "domain", suffix_rules)
 
@@ -120,7 +121,7 @@ def domain_suffix_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_name_flags(names: DataFrame, config_lists: DataFrame, suffix_rules: DataFrame) -> DataFrame:
     """Add the two rules that look at ``domain`` alone, and their points as ``name_score``."""
     risky_suffixes = config_lists.where(F.col("list_name") == "tlds").select("entry").dropna()
-    if fits_broadcast(names.sparkSession, risky_suffixes.count()):
+    if fits_broadcast(names.sparkSession, risky_suffixes.coalesce(1).count()):
         risky_suffixes = F.broadcast(risky_suffixes)
     flagged = with_suffix_parts(names, "domain", suffix_rules).select(
         *names.columns,
@@ -133,7 +134,7 @@ def with_name_flags(names: DataFrame, config_lists: DataFrame, suffix_rules: Dat
 
 def name_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each found name is unusually long or has a risky suffix, and the points for that."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     return with_name_flags(name_occurrences(records).distinct(), config_lists, suffix_rules)
@@ -150,7 +151,8 @@ class Comparison:
         spark = names.sparkSession
         self.roles = roles
         entry_bytes = F.octet_length(F.lower("entry"))
-        entry_count, self._watched_keys, self.longest_entry = config_lists.agg(
+        # A hand-kept table is sized by one task, which saves the job that a shuffle would take.
+        entry_count, self.watched_keys, self.longest_entry = config_lists.coalesce(1).agg(
             F.count("*"), F.zeroifnull(F.sum(entry_bytes + EXTRA_KEYS_PER_NAME)), F.zeroifnull(F.max(entry_bytes))
         ).first()
         self.keywords = config_lists.where(F.col("list_name") == "keywords").select("entry").dropna()
@@ -177,13 +179,14 @@ class Comparison:
         # No filter on a generator's output is pushed below it, so all rules read one and the same shuffle of the names.
         return names.select(role, F.inline(F.array(parts))).where(F.col(f"{role}_name") != "")
 
-    def candidates(self, target: DataFrame, suspect: DataFrame, fan_out: int = 1) -> DataFrame:
+    def candidates(self, target: DataFrame, suspect: DataFrame, fan_out: int = 1, salt_by: str = "") -> DataFrame:
         """The rows of both sides that share a ``key``. Each key of a watched name may have become ``fan_out`` others.
 
         If that bounds the watch-list's keys to few enough, they are broadcast and the found names stay where they are.
         """
         watched, found = (target, suspect) if self.roles is Roles.FOUND_AS_SUSPECT else (suspect, target)
-        return skew_join(found, watched, ["key"], salt_by=self.roles.found, table_rows=self._watched_keys * fan_out)
+        key_count = self.watched_keys * fan_out
+        return skew_join(found, watched, ["key"], salt_by=salt_by or self.roles.found, table_rows=key_count)
 
 
 # Look-alike characters
@@ -228,7 +231,7 @@ def char_substitutions(comparison: Comparison, char_pairs: DataFrame) -> DataFra
         .union(spark.range(0, 1, numPartitions=1).select(F.lit(ord("m")), F.lit(ord("r")), F.lit("rn")))
         .toDF("target_char", "suspect_char", "reading")
     )
-    per_character = readings.groupBy(f"{watched}_char").count()
+    per_character = readings.coalesce(1).groupBy(f"{watched}_char").count()
     reading_count, fan_out = per_character.agg(F.sum("count"), F.max("count")).first()
     if fits_broadcast(spark, reading_count):
         readings = F.broadcast(readings)
@@ -236,20 +239,15 @@ def char_substitutions(comparison: Comparison, char_pairs: DataFrame) -> DataFra
     keyed = {}
     for role, names in (("target", comparison.targets), ("suspect", comparison.suspects)):
         label = F.col(f"{role}_label")
-        described = names.select(
-            "*",
-            F.length(label).alias(f"{role}_length"),
-            letter_set(label).alias(f"{role}_letters"),
-            placed_characters(label).alias(f"{role}_places"),
-        )
-        keyed[role] = described.withColumn("key", F.explode_outer(f"{role}_places"))
+        described = names.withColumns({f"{role}_length": F.length(label), f"{role}_letters": letter_set(label)})
+        keyed[role] = described.withColumn("key", F.explode_outer(placed_characters(label)))
     # Whichever role the watch-list plays, it is the side whose characters are exchanged for their counterparts.
     key, watched_char = F.col("key"), F.col(f"{watched}_char")
     exchanged = keyed[watched].join(readings, key % 2**CODE_POINT_BITS == watched_char)
     keyed[watched] = exchanged.withColumn("key", key - watched_char + F.col(f"{found}_char"))
 
     longer_length = F.greatest("target_length", "suspect_length")
-    equal_positions = F.size(F.array_intersect("target_places", "suspect_places"))
+    equal_positions = F.size(F.array_intersect(*(placed_characters(F.col(f"{role}_label")) for role in keyed)))
     may_be_mostly_equal = _most_in_common() / longer_length > MOSTLY_EQUAL_SHARE
     position = F.shiftright(key, CODE_POINT_BITS).cast("int")
     looks_alike = (
@@ -264,7 +262,7 @@ def char_substitutions(comparison: Comparison, char_pairs: DataFrame) -> DataFra
 
 def char_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that put a look-alike character in the place of one of a watched name."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     comparison = Comparison(name_occurrences(records).distinct(), config_lists)
@@ -294,7 +292,7 @@ def typosquats(comparison: Comparison, char_pairs: DataFrame) -> DataFrame:
 
 def typosquatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that are a typing error or a change of suffix away from a watched name."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     return typosquats(Comparison(name_occurrences(records).distinct(), config_lists), char_pairs)
@@ -348,7 +346,7 @@ def embedded_labels(comparison: Comparison) -> DataFrame:
 
 def combo_squatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that add a lure word to a watched label, hide it in a subdomain or reuse it under another suffix."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     pairs = embedded_labels(Comparison(name_occurrences(records).distinct(), config_lists))
     return pairs.where(F.col("combo_squatting")).select("target", "suspect").distinct()
@@ -356,7 +354,7 @@ def combo_squatting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subdomain_impersonation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that show a watched label in a subdomain, as a separate token or behind a luring subdomain."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     pairs = embedded_labels(Comparison(name_occurrences(records).distinct(), config_lists))
     return pairs.where(F.col("subdomain_impersonation")).select("target", "suspect").distinct()
@@ -405,14 +403,67 @@ def match_ratio(left: Column, right: Column) -> Column:
     return F.when(left == right, 1.0).otherwise(2 * matched / (F.length(left) + F.length(right)))
 
 
+def _with_bigram_keys(texts: DataFrame, role: str, found_length: Column, spare: Column) -> DataFrame:
+    """Key each ``ROLE_text`` by ``found_length`` and a pair of adjacent characters, leaving out ``spare`` such pairs.
+
+    The start and end of a text count as characters. The pairs with those are the commonest, and are left out first.
+    """
+    text, edge = F.col(f"{role}_text"), F.lit("^")
+    first = F.when(spare > 1, 2).otherwise(1)
+    return (
+        texts.withColumns({f"{role}_length": F.length(text), f"{role}_letters": letter_set(text)})
+        .withColumn("start", F.explode(F.sequence(first, first + F.length(text) - spare)))
+        .withColumn("key", F.xxhash64(found_length, F.substring(F.concat(edge, text, edge), "start", 2)))
+        .select("key", text, f"{role}_length", f"{role}_letters")
+    )
+
+
+def resembling_texts(comparison: Comparison, brands: DataFrame, pieces: DataFrame) -> DataFrame:
+    """The distinct ``(target_text, suspect_text)`` whose ``ratio`` reaches :data:`BRAND_RATIO`.
+
+    Texts of total length T that match in M characters have T - 2M unmatched ones to part them, so they share
+    at least 3M - T + 1 pairs of adjacent characters. A watched text is keyed for each length that a similar one can
+    have, and without as many of its pairs as it can spare at that length.
+    """
+    percent = round(100 * BRAND_RATIO)
+    piece, brand = F.col("suspect_text"), F.col("target_text")
+    watched, found = comparison.roles.watched, comparison.roles.found
+    longest = comparison.longest_entry * (200 - percent) // percent
+    texts = {
+        "target": brands.select(brand).where(F.length(brand).between(1, longest)).distinct(),
+        "suspect": pieces.select(piece).where(F.length(piece).between(1, longest)).distinct(),
+    }
+
+    length, other_length = F.length(f"{watched}_text"), F.col("other_length")
+    band = F.sequence(F.ceil(length * percent / (200 - percent)), F.floor(length * (200 - percent) / percent))
+    spare = (3 * F.ceil((length + other_length) * percent / 200) - length - other_length).cast("int")
+    banded = texts[watched].withColumn("other_length", F.explode(band.cast("array<int>")))
+    keyed = {
+        watched: _with_bigram_keys(banded, watched, other_length, spare),
+        found: _with_bigram_keys(texts[found], found, F.length(f"{found}_text"), F.lit(0)),
+    }
+    candidates = comparison.candidates(keyed["target"], keyed["suspect"], fan_out=longest, salt_by=f"{found}_text")
+
+    total_length = F.col("target_length") + F.col("suspect_length")
+    # Two cheap tests spare most candidates the ratio. Unmatched characters number no fewer than the edit distance.
+    enough_in_common = 2 * _most_in_common() / total_length >= BRAND_RATIO
+    few_enough_edits = F.call_function("levenshtein", piece, brand, (total_length * (100 - percent) / 100).cast("int"))
+    return (
+        candidates.where(enough_in_common & (few_enough_edits >= 0))
+        .select(brand, piece)
+        .distinct()
+        # As the output of a generator the ratio is computed once per distinct row, and is not copied into the filter.
+        .withColumn("ratio", F.explode(F.array(match_ratio(piece, brand))))
+        .where(F.col("ratio") >= BRAND_RATIO)
+    )
+
+
 def brand_imitations(comparison: Comparison, suffix_rules: DataFrame) -> DataFrame:
     """Pairs where a piece of the suspect resembles the target's first label, with the ``best_ratio`` of any piece.
 
     The pieces are the whole subdomain and the hyphen-separated parts of the registered label. Names under the brand's
-    own label are exempt, whatever their suffix.
-
-    The key is a pair of adjacent bytes, counting the start and end of a text as bytes. Texts with a ratio above 2/3
-    share one, since they have too few unmatched characters to separate all the matched ones.
+    own label are exempt, whatever their suffix. Many names share a piece or a first label, so the distinct texts are
+    compared, and the few that resemble each other are joined back to their names.
     """
     brands = comparison.targets.select("target", F.lower(F.substring_index("target", ".", 1)).alias("target_text"))
     pieces = (
@@ -425,32 +476,19 @@ def brand_imitations(comparison: Comparison, suffix_rules: DataFrame) -> DataFra
             F.lower("piece").alias("suspect_text"),
         )
     )
-    keyed = {}
-    for role, rows in (("target", brands), ("suspect", pieces)):
-        text = F.col(f"{role}_text")
-        edge = F.lit("^")
-        keyed[role] = (
-            rows.withColumns({f"{role}_length": F.length(text), f"{role}_letters": letter_set(text)})
-            .withColumn("bytes", F.concat(edge, text, edge).cast("binary"))
-            .withColumn("start", F.explode(F.sequence(F.lit(1), F.length("bytes") - 1)))
-            .withColumn("key", F.xxhash64(F.substring("bytes", "start", 2)))
-            .drop("bytes", "start")
-        )
-
-    piece, brand = F.col("suspect_text"), F.col("target_text")
-    total_length = F.col("target_length") + F.col("suspect_length")
-    # Two cheap tests spare most candidates the ratio. Unmatched characters number no fewer than the edit distance.
-    enough_in_common = 2 * _most_in_common() / total_length >= BRAND_RATIO
-    most_unmatched = (total_length * (100 - round(100 * BRAND_RATIO)) / 100).cast("int")
-    few_enough_edits = F.call_function("levenshtein", piece, brand, most_unmatched) >= 0
+    sides, watched, found = {"target": brands, "suspect": pieces}, comparison.roles.watched, comparison.roles.found
+    resembling = resembling_texts(comparison, brands, pieces)
+    of_watched = skew_join(
+        resembling, sides[watched], [f"{watched}_text"], salt_by=f"{found}_text", table_rows=comparison.watched_keys
+    )
+    # A shuffle of their own lets adaptive execution measure the matches. It then broadcasts them if they are few, and
+    # otherwise splits a very common text over many tasks.
+    tasks = task_count(brands.sparkSession)
     return (
-        comparison.candidates(keyed["target"], keyed["suspect"])
-        .where(enough_in_common & (F.col("own_label") != brand) & few_enough_edits)
-        .select("target", "suspect", piece, brand)
-        .distinct()
-        # As the output of a generator the ratio is computed once per distinct row, and is not copied into the filter.
-        .withColumn("ratio", F.explode(F.array(match_ratio(piece, brand))))
-        .where(F.col("ratio") >= BRAND_RATIO)
+        sides[found]
+        .join(of_watched.repartition(tasks, watched, f"{found}_text"), f"{found}_text")
+        .where(F.col("own_label") != F.col("target_text"))
+        .repartition(tasks, found)
         .groupBy("target", "suspect")
         .agg(F.max("ratio").alias("best_ratio"))
     )
@@ -458,7 +496,7 @@ def brand_imitations(comparison: Comparison, suffix_rules: DataFrame) -> DataFra
 
 def brand_impersonation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names with a piece that closely resembles a watched brand, and how closely."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     return brand_imitations(Comparison(name_occurrences(records).distinct(), config_lists), suffix_rules)
@@ -492,8 +530,8 @@ def _with_broad_rules_scored(narrow_matches: DataFrame, comparison: Comparison,
 def scored_pairs(names: DataFrame, tables: RuleTables, roles: Roles = Roles.FOUND_AS_SUSPECT) -> DataFrame:
     """Each pair of a watched name and one of the distinct ``names`` that matches some rule, in :data:`PAIR_SCHEMA`.
 
-    All matches of a found name arise in the task that holds it, so no pairs are shuffled unless the watch-list
-    is too large to broadcast.
+    The matches of four rules arise in the task that holds the found name. So only the few of the brand rule are
+    shuffled, unless the watch-list is too large to broadcast.
     """
     comparison = Comparison(names, tables.config_lists, roles)
     return _with_broad_rules_scored(_narrow_matches(comparison, tables), comparison, tables)
@@ -515,7 +553,7 @@ def high_risk_pairs(names: DataFrame, tables: RuleTables, roles: Roles = Roles.F
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of a watched and a found name that matches a rule, with the rules that fired and their points."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
@@ -616,7 +654,7 @@ def homographs(names: DataFrame, tables: RuleTables) -> DataFrame:
 
 def idn_homographs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queried internationalised names that read like a watched name once they are decoded."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")

@@ -14,6 +14,7 @@ from zonesift.operators.skew import skew_join, with_group_size
 from zonesift.plans.reports import current_verdicts
 from zonesift.sources import schemas
 from zonesift.sources.files import ensure_checkpoint_dir, work_folder
+from zonesift.sources.measurements import read_measurements
 
 PROPAGATION_STEPS = 10
 RISK_DAMPING = 0.85
@@ -36,11 +37,12 @@ def routed_hosting(records: DataFrame) -> DataFrame:
 
 
 def _head_counts() -> list[Column]:
-    """The :data:`TALLIES` of a group of names."""
+    """The :data:`TALLIES` of a group of rows, each of which stands for ``weight`` names."""
+    weight = F.col("weight")
     return [
-        F.count("*").alias("names"),
-        F.count_if("is_phishing").alias("phishing"),
-        F.count_if(F.col("is_phishing").isNull()).alias("unreviewed"),
+        F.sum(weight).alias("names"),
+        F.sum(F.when(F.col("is_phishing"), weight).otherwise(0)).alias("phishing"),
+        F.sum(F.when(F.col("is_phishing").isNull(), weight).otherwise(0)).alias("unreviewed"),
     ]
 
 
@@ -55,11 +57,11 @@ def _tallies_among_listed(tenants: DataFrame, tenant_count: int, address_pairs:
     busiest_first = F.sort_array(F.collect_list(F.struct("names", "ip", "phishing", "unreviewed")), asc=False)
     stays = (
         skew_join(tenants, crowds, ["ip"], salt_by="domain", table_rows=tenant_count)
-        .groupBy("domain", "is_phishing", "address_count")
+        .groupBy("domain", "is_phishing", "address_count", "weight")
         .agg(busiest_first.alias("homes"))
         .select("*", F.posexplode("homes").alias("place", "home"))
         .withColumn("busier", F.slice("homes.ip", 1, "place"))
-        .select("domain", "is_phishing", "address_count", "home.*", "busier")
+        .select("domain", "is_phishing", "address_count", "weight", "home.*", "busier")
         .checkpoint()
     )
     groups = (
@@ -90,7 +92,7 @@ def _tallies_with_widespread(tenants: DataFrame, is_widespread: Column, tenant_c
     with several addresses are paired with the widespread ones, to count each neighbour once.
     """
     is_single = F.col("address_count") == 1
-    confirmed = tenants.where(F.col("is_phishing")).drop("is_phishing")
+    confirmed = tenants.where(F.col("is_phishing")).drop("is_phishing", "weight")
     confirmed_widespread = confirmed.where(is_widespread)
 
     single_counts = tenants.where(is_single).groupBy("ip").agg(*_head_counts())
@@ -121,11 +123,28 @@ def phishing_neighbours(hosting: DataFrame, verdicts: DataFrame, max_listed: int
 
     ``hosting`` holds distinct ``(domain, ip)`` and ``verdicts`` one ``is_phishing`` per ``domain``. The head counts of
     a name's addresses are added up, and the neighbours that this counts more than once are taken off again.
+
+    Names with the same addresses and verdict, such as those of a fast-flux pool, have the same neighbours. They take
+    part as one weighted name. Sets of addresses are compared by a 128-bit digest, so none is ever gathered.
     """
     ensure_checkpoint_dir(hosting.sparkSession)
-    verdicts = verdicts.select("domain", "is_phishing").checkpoint()
-    with_degree = with_group_size(hosting, "domain", "address_count", salt_by="ip")
-    tenants = skew_join(with_degree, verdicts, ["domain"], "left", salt_by="ip", table_rows=verdicts.count())
+    verdicts = verdicts.select("domain", "is_phishing")
+    hosting = hosting.checkpoint()
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "ip")).alias(half) for half in ("high", "low")))
+    names = (
+        hosting.groupBy("domain")
+        .agg(F.count("*").alias("address_count"), digest.alias("addresses"))
+        .join(verdicts.hint("merge"), "domain", "full")
+        .checkpoint()
+    )
+    classes = (
+        names.where(F.col("addresses").isNotNull())
+        .groupBy("addresses", "address_count", "is_phishing")
+        .agg(F.min("domain").alias("domain"), F.count("*").alias("weight"))
+        .checkpoint()
+    )
+    class_count = classes.count()
+    tenants = skew_join(hosting, classes.drop("addresses"), ["domain"], salt_by="ip", table_rows=class_count)
     tenants = tenants.checkpoint()
 
     is_widespread = F.col("address_count") > max_listed
@@ -142,12 +161,15 @@ def phishing_neighbours(hosting: DataFrame, verdicts: DataFrame, max_listed: int
         (F.sum("phishing") - 1).alias("related_phishing"),
         F.sum("unreviewed").alias("related_unreviewed"),
     )
-    return verdicts.where(F.col("is_phishing")).select("domain").join(totals.hint("merge"), "domain", "left").fillna(0)
+    per_class = totals.join(classes.select("domain", "addresses").hint("merge"), "domain").drop("domain")
+    confirmed = names.where(F.col("is_phishing")).select("domain", "addresses")
+    described = skew_join(confirmed, per_class, ["addresses"], "left", salt_by="domain", table_rows=class_count)
+    return described.drop("addresses").fillna(0)
 
 
 def related_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many names share an address with each confirmed phishing name, and what is known about them."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     verdicts = spark.read.schema(schemas.DOMAIN_VERDICTS).parquet(f"{data_dir}/domain_verdicts.parquet")
     return phishing_neighbours(routed_hosting(records), current_verdicts(verdicts))
 
@@ -161,7 +183,7 @@ def infrastructure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Names and addresses are both nodes of the graph, so it has one edge per name and address however crowded that is.
     """
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     edges = routed_hosting(records).select(
         F.concat(F.lit("a"), "ip").alias("a"), F.concat(F.lit("n"), "domain").alias("b")
@@ -186,7 +208,7 @@ def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     Most names have one address and only echo its value back to it, so they are folded into a count per address. Just
     the names that bridge several addresses take part in the steps, and only once some risk has reached them.
     """
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     verdicts = spark.read.schema(schemas.DOMAIN_VERDICTS).parquet(f"{data_dir}/domain_verdicts.parquet")
     folder = work_folder(spark, "risk")
 
@@ -277,7 +299,7 @@ def cname_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An alias points where its latest CNAME record does; of equally late ones, the smallest target counts.
     """
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     latest_first = F.struct(F.col("timestamp_ms").isNull(), F.bitwise_not("timestamp_ms"), "target")
     aliases = (
@@ -294,14 +316,14 @@ def cname_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(canonical("response_name").alias("final_name"), "ip4_address")
         .distinct()
     )
-    final_names = ends.select("final_name").distinct()
+    final_names, alias_count = ends.select("final_name").distinct(), ends.count()
     address_lists = (
-        skew_join(addresses, final_names, ["final_name"], salt_by="ip4_address", table_rows=ends.count())
+        skew_join(addresses, final_names, ["final_name"], salt_by="ip4_address", table_rows=alias_count)
         .groupBy("final_name")
         .agg(F.sort_array(F.collect_list("ip4_address")).alias("ip_addresses"))
     )
     is_loop = F.col("final_name").isNull()
-    return skew_join(ends, address_lists, ["final_name"], "left", salt_by="alias").select(
+    return skew_join(ends, address_lists, ["final_name"], "left", salt_by="alias", table_rows=alias_count).select(
         "alias",
         "final_name",
         "hops",

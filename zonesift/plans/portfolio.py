@@ -3,12 +3,13 @@
 A portfolio is a table of ``(owner_id, domain_name)``. Names on both sides are split by public-suffix rules.
 """
 
+from datetime import datetime
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonesift.functions.expressions import beside_keyword, has_token, swapped, whole_days
+from zonesift.functions.expressions import beside_keyword, canonical, has_token, swapped, whole_days
 from zonesift.operators.components import connected_components
 from zonesift.operators.names import registered_names
 from zonesift.operators.skew import fits_broadcast, skew_join, task_count
@@ -24,6 +25,7 @@ from zonesift.plans.audits import certificate_time, mail_policies
 from zonesift.plans.reports import ANALYSIS_TIME, current_certificates, current_registrations
 from zonesift.sources import schemas
 from zonesift.sources.files import ensure_checkpoint_dir
+from zonesift.sources.measurements import read_measurements
 from zonesift.sources.schemas import NO_ERROR
 
 # A key that more protected names share than this, such as a common ending, is made more specific before the join.
@@ -64,7 +66,7 @@ def _typo_candidates(targets: DataFrame, suspects: DataFrame, crowded_key: int,
 def portfolio_typosquats(spark: SparkSession, data_dir: str, *, crowded_key: int = CROWDED_KEY) -> DataFrame:
     """Queried registrations whose label is a typing error away from a protected one, and whether one owner has both."""
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
@@ -84,9 +86,12 @@ def portfolio_typosquats(spark: SparkSession, data_dir: str, *, crowded_key: int
     )
     targets = holdings.drop("owner_id").distinct()
     suspects = queried.where(F.length("suspect_label") <= longest + MAX_LENGTH_DIFFERENCE)
+    # Dealt by a hash and not by the name itself, so that the final distinct has a shuffle of its own. Spark 4.1 would
+    # leave it out, expecting the nested unions below to keep their partitioning, and then let repeated pairs through.
+    suspects = suspects.repartition(task_count(spark), F.xxhash64("suspect"))
     candidates = _typo_candidates(
-        with_typo_keys(targets, "target"),
-        with_typo_keys(suspects.repartition(task_count(spark), "suspect"), "suspect"),
+        with_typo_keys(targets, "target", exact_if_short=True),
+        with_typo_keys(suspects, "suspect", exact_if_short=True),
         crowded_key,
         REFINEMENTS,
     )
@@ -113,7 +118,7 @@ def portfolio_typosquats(spark: SparkSession, data_dir: str, *, crowded_key: int
 
 def domain_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-error variants of every protected domain, to register defensively, and which of them already resolve."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
@@ -165,7 +170,7 @@ def typo_families(spark: SparkSession, data_dir: str) -> DataFrame:
     size, which the alphabet bounds. Labels without a link are left out.
     """
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
     labels = (
@@ -223,7 +228,7 @@ def portfolio_combo_squats(spark: SparkSession, data_dir: str) -> DataFrame:
     Names are cut into substrings of just the lengths that protected labels have, and those are joined with the labels.
     """
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
@@ -268,7 +273,7 @@ def approx_similar_portfolio_names(spark: SparkSession, data_dir: str) -> DataFr
     missed (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
     """
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
@@ -323,7 +328,7 @@ def approx_similar_portfolio_names(spark: SparkSession, data_dir: str) -> DataFr
 # The portfolio's own state
 
 
-def portfolio_weak_spots(spark: SparkSession, data_dir: str) -> DataFrame:
+def portfolio_weak_spots(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """Each owner's domains with the ``warnings`` that make a domain easy to lose or to forge.
 
     A warning needs an observation: nothing is said about a domain's mail, say, unless it was asked for mail hosts.
@@ -331,7 +336,7 @@ def portfolio_weak_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_checkpoint_dir(spark)
     portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
     tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
 
@@ -341,7 +346,15 @@ def portfolio_weak_spots(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
         .checkpoint()
     )
-    now = F.lit(ANALYSIS_TIME)
+    holding_count = holdings.count()
+    if fits_broadcast(spark, holding_count):
+        # The logs are far larger than a portfolio. A mail policy is also published under the prefix "_dmarc".
+        spellings = F.explode(F.array("domain", F.concat(F.lit("_dmarc."), "domain")))
+        held = F.broadcast(holdings.select(spellings.alias("held")))
+        records = records.join(held, canonical("query_name") == F.col("held"), "left_semi")
+        lookups = lookups.join(held, canonical("domain_name") == F.col("held"), "left_semi")
+        tls_probes = tls_probes.join(held, canonical("domain_name") == F.col("held"), "left_semi")
+
     warnings = F.array(
         F.when(F.col("registration_days_left") < RENEWAL_DAYS, "registration_expiring"),
         F.when(F.col("certificate_days_left") < RENEWAL_DAYS, "certificate_expiring"),
@@ -351,12 +364,12 @@ def portfolio_weak_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     checked = (
         holdings.select("domain")
         .distinct()
-        .join(current_registrations(lookups, ANALYSIS_TIME).hint("merge"), "domain", "left")
+        .join(current_registrations(lookups, now).hint("merge"), "domain", "left")
         .join(current_certificates(tls_probes).hint("merge"), "domain", "left")
         .join(mail_policies(records).hint("merge"), "domain", "left")
-        .withColumn("registration_days_left", whole_days(now, "expiration_date"))
-        .withColumn("certificate_days_left", whole_days(now, certificate_time(F.col("not_after"))))
+        .withColumn("registration_days_left", whole_days(F.lit(now), "expiration_date"))
+        .withColumn("certificate_days_left", whole_days(F.lit(now), certificate_time(F.col("not_after"))))
         .withColumn("warnings", F.array_compact(warnings))
         .select("domain", "registration_days_left", "certificate_days_left", "warnings")
     )
-    return skew_join(holdings, checked, ["domain"], salt_by="owner_id")
+    return skew_join(holdings, checked, ["domain"], salt_by="owner_id", table_rows=holding_count)
