@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from tests.odd_rows import NOW
 from tests.support import json_lines, rule_tables, stored, table, tuples
 from zonesift.plans import detection_sql, learning, learning_sql
-from zonesift.plans.detection import PAIR_SCHEMA, RuleTables
+from zonesift.plans.detection import RuleTables
 from zonesift.plans.learning import PENALTY, RULES, discover_campaigns, fit_rule_weights, train_and_evaluate
 from zonesift.plans.reports import Evidence, current_verdicts
-from zonesift.plans.shared_sql import canonical, latest
+from zonesift.plans.shared_sql import canonical, latest, suffix_parts
 from zonesift.sources.schemas import DOMAIN_VERDICTS
 
 VERDICTS = "domain string, is_phishing boolean, decided_at timestamp"
@@ -82,8 +82,8 @@ def test_planted_campaigns_are_found_and_a_shared_host_alone_links_nothing(spark
     crews = {crew: [f"{crew}{number}.test" for number in range(6)] for crew in ("red", "blue")}
     loners = [f"lone{number}.test" for number in range(60)]
     everyone = [*crews["red"], *crews["blue"], *loners]
-    pairs = [(f"brand{number % 2}.test", name, [], 10) for number, name in enumerate(everyone)]
-    pairs.append(("b.test", "weak.test", [], 4))
+    scored = [(name, f"brand{number % 2}.test", 10) for number, name in enumerate(everyone)]
+    suspects = table(spark, "domain string, best_target string, best_score int", scored)
 
     def log(names: list[str], **columns) -> list[dict]:
         return [{"domain_name": name, "observed_at": NOW, "lookup_id": 1, "probe_id": 1} | columns for name in names]
@@ -103,9 +103,7 @@ def test_planted_campaigns_are_found_and_a_shared_host_alone_links_nothing(spark
             + log(crews["blue"], protocol="https", status_code=200, body="<title>Parcel"),
         ),
     )
-    found = tuples(
-        discover_campaigns(table(spark, PAIR_SCHEMA, pairs), evidence), "domain", "campaign", "campaign_size"
-    )
+    found = tuples(discover_campaigns(suspects, evidence), "domain", "campaign", "campaign_size")
     expected = [(name, crew[0], 6) for crew in crews.values() for name in crew] + [(name, name, 1) for name in loners]
     assert found == sorted(expected, key=repr)
 
@@ -113,7 +111,10 @@ def test_planted_campaigns_are_found_and_a_shared_host_alone_links_nothing(spark
 def test_campaigns_partition_the_suspicious_names(spark, data_dir, duck):
     names = f"SELECT DISTINCT {canonical('domain')} AS domain FROM ({detection_sql.FOUND_NAMES})"
     pairs = detection_sql.scored_pairs(detection_sql.WATCHED_NAMES, names)
-    suspicious = duck.sql(f"SELECT DISTINCT suspect FROM ({pairs}) WHERE len(patterns) > 1").fetchall()
+    by_spelling = f"""
+    SELECT name FROM ({suffix_parts(f"SELECT domain AS name FROM ({names})")})
+    WHERE length(name) > 30 AND '.' || suffix IN (SELECT entry FROM config_lists WHERE list_name = 'tlds')"""
+    suspicious = duck.sql(f"SELECT suspect FROM ({pairs}) UNION {by_spelling}").fetchall()
     found = tuples(learning.campaign_discovery(spark, data_dir), "domain", "campaign", "campaign_size", "linked_by")
     assert sorted(row[:1] for row in found) == sorted(suspicious)
     for _, campaign, size, linked_by in found:

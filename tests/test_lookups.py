@@ -10,7 +10,8 @@ import pytest
 from tests.odd_rows import NOW
 from tests.support import TABLES, names, suffix_rules, table, tuples
 from zonesift.plans.lookups import look_up
-from zonesift.plans.reports import Evidence, domain_facts
+from zonesift.plans.reports import Evidence, current_responses, domain_facts, dossiers
+from zonesift.sources import network
 from zonesift.sources.network import Network, certificate_columns
 
 
@@ -56,6 +57,8 @@ def test_sources_fail_separately_and_nothing_is_asked_twice(spark, tmp_path):
         ("b.shop.test", 2, "CA", "https"),
         ("gone.test", 2, "CA", "https"),
     ]
+    documents = dossiers(wanted, observations.as_evidence(), rules, NOW)
+    assert dict(tuples(documents, "domain", "dossier.dns_errors"))["gone.test"] == {"A": "timed out"}
     questions = (tmp_path / "questions").read_text().splitlines()
     assert len(questions) == len(set(questions)) == 3 + 2 + 3 + 4 + 1
 
@@ -110,6 +113,18 @@ def test_redirects_are_noted_and_error_pages_are_answers(replies):
     }
 
 
+@pytest.mark.parametrize("before_title", [0, 90, 96, 1000])
+def test_a_page_too_large_to_hold_keeps_its_status_length_and_title(spark, replies, monkeypatch, before_title):
+    monkeypatch.setattr(network, "MAX_REPLY_BYTES", 100)
+    page = "x" * before_title + "<title>Sign in</title>" + "é" * 2000
+    replies["a.test"] = b"HTTP/1.1 200 OK\r\n\r\n" + page.encode()
+    probe = Network().page("http://a.test/") | {"domain_name": "a.test", "observed_at": NOW, "protocol": "https"}
+    assert len(probe["body"]) < 200
+    monkeypatch.undo()
+    summary = current_responses(table(spark, "http_probes", [probe]))
+    assert tuples(summary, "status_code", "content_length", "title") == [(200, len(page), "Sign in")]
+
+
 @pytest.mark.parametrize("url", ["http://inside.test/", "http://a.test/"])
 def test_probes_never_reach_private_addresses(replies, url):
     replies["a.test"] = b"HTTP/1.1 302 Found\r\nLocation: http://inside.test/\r\n\r\n"

@@ -1,5 +1,7 @@
 """Audits of what names serve and publish: certificates, pages, delegations, mail policies and signatures."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from zonesift.plans.reports import (
 )
 from zonesift.sources import schemas
 from zonesift.sources.files import ensure_checkpoint_dir
+from zonesift.sources.measurements import read_measurements
 from zonesift.sources.schemas import NO_ERROR, NO_SUCH_NAME
 
 # How certificates state a time, such as "Feb  3 01:28:20 2025 GMT".
@@ -133,7 +136,7 @@ def brand_in_page_title(spark: SparkSession, data_dir: str) -> DataFrame:
 # Registrars and name servers
 
 
-def registrar_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def registrar_abuse_share(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """Registrars compared by new registrations, confirmed phishing and the typical age of their names.
 
     The exact median keeps one counter per distinct age in days, so its state stays small for any number of names.
@@ -143,7 +146,7 @@ def registrar_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
     registrar = F.trim(F.lower("registrar"))
     return (
-        current_registrations(lookups, ANALYSIS_TIME)
+        current_registrations(lookups, now)
         .where(F.col("whois_error").isNull())
         .join(current_verdicts(verdicts).hint("merge"), "domain", "left")
         .groupBy(F.when(registrar != "", registrar).otherwise("unknown").alias("registrar"))
@@ -160,7 +163,7 @@ def registrar_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_server_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name servers compared by confirmed phishing among their names; one notice to such an operator reaches many."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     verdicts = spark.read.schema(schemas.DOMAIN_VERDICTS).parquet(f"{data_dir}/domain_verdicts.parquet")
 
     delegations = (
@@ -169,8 +172,9 @@ def name_server_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
         .dropna()
         .distinct()
     )
+    judged = current_verdicts(verdicts)
     return (
-        skew_join(delegations, current_verdicts(verdicts), ["domain"], "left", salt_by="name_server")
+        skew_join(delegations, judged, ["domain"], "left", salt_by="name_server", table_rows=verdicts.count())
         .groupBy("name_server")
         .agg(
             F.count("*").alias("domain_count"),
@@ -183,7 +187,7 @@ def name_server_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whois_name_server_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names whose registration lists other name servers than DNS gave on the last day on which it was asked."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
 
     listed_servers = F.sort_array(F.array_distinct(F.array_compact(F.transform("name_servers", canonical))))
@@ -226,7 +230,7 @@ def dangling_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     A name counts as dead if it was reported not to exist and never resolved.
     """
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     dead_names = (
         records.where(F.col("status_code").isin(NO_ERROR, NO_SUCH_NAME))
@@ -287,13 +291,13 @@ def mail_policies(records: DataFrame) -> DataFrame:
 
 def mail_policy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's mail hosts and sender policies, which decide how easily mail from it can be forged."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     return mail_policies(records)
 
 
 def dnssec_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per suffix: how many registered domains have a key, a secure delegation, both, or an expired signature."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
     names = records.groupBy(canonical("query_name").alias("domain")).agg(

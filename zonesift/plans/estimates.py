@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import canonical
 from zonesift.operators.names import name_occurrences
-from zonesift.sources import schemas
 from zonesift.sources.files import work_folder
+from zonesift.sources.measurements import read_measurements
 from zonesift.sources.schemas import SOURCE_AND_DATE_FOLDERS
 
 # 2**14 registers give a standard error of 0.8% in at most 16 KB.
@@ -22,7 +22,7 @@ TRACKED_HOSTS = 4000
 
 def approx_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores a HyperLogLog sketch of the found names per source and day; estimates every wider total from those."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     # Names are hashed first because the sketch would skip the empty one. Each URL is parsed once, after grouping.
     per_file = (
@@ -41,12 +41,15 @@ def approx_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     has_source = F.col("source").isNotNull()
     has_day = F.col("day").isNotNull()
     level = F.when(has_source & has_day, "source_day").when(has_source, "source").when(has_day, "day").otherwise("all")
-    return sketches.cube("source", "day").agg(estimate.alias("domain_estimate")).select(level.alias("level"), "*")
+    # A cube of nothing has no overall row, so that one is an aggregate of its own.
+    parts = sketches.cube("source", "day").agg(estimate.alias("domain_estimate")).where(has_source | has_day)
+    overall = sketches.agg(estimate.alias("domain_estimate"))
+    return parts.unionByName(overall, allowMissingColumns=True).select(level.alias("level"), "*")
 
 
 def approx_rtt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail response times per measuring worker, by which slow workers stand out."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     rtt, quantiles = F.col("rtt"), F.col("quantiles")
     return (
@@ -63,7 +66,7 @@ def approx_rtt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names, name servers, mail hosts and addresses that hold at least about 0.75% of their column, in one pass."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     # No more than 1 / HEAVY_SHARE hosts can be heavy, so asking for twice as many leaders cuts none of them off.
     leaders = F.call_function("approx_top_k", F.col("host"), F.lit(int(2 / HEAVY_SHARE)), F.lit(TRACKED_HOSTS))

@@ -12,6 +12,7 @@ from zonesift.operators.skew import skew_join, with_group_size
 from zonesift.plans.detection import RuleTables, high_risk_pairs
 from zonesift.sources import schemas
 from zonesift.sources.files import ensure_checkpoint_dir
+from zonesift.sources.measurements import read_measurements
 
 # Address space that the public internet does not route: the three private blocks, loopback and link-local.
 PRIVATE_RANGES = ("10.0.0.0/8", "172.16.0.0/12", "192.168.0.0/16", "127.0.0.0/8", "169.254.0.0/16")
@@ -162,7 +163,7 @@ def address_report(addresses: DataFrame, ranges: DataFrame, records: DataFrame)
 
 def ip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measured address with its validity, location and reverse name."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     ranges = spark.read.schema(schemas.GEO_RANGES).parquet(f"{data_dir}/geo_ranges.parquet")
     addresses = records.select(F.explode(F.array("ip4_address", "ip6_address")).alias("ip"))
     return address_report(addresses, ranges, records)
@@ -171,7 +172,7 @@ def ip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reverse_dns_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per address and reverse name: whether that name leads back to the address, elsewhere, or was never resolved."""
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     forward = (
         records.where(F.col("ip4_address").isNotNull())
@@ -207,7 +208,7 @@ def reverse_dns_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_address_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that resolve to private, loopback or link-local addresses, and whether they have a public address too."""
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     hosted = (
         records.select(canonical("query_name").alias("domain"), F.col("ip4_address").alias("ip"))
@@ -218,14 +219,20 @@ def private_address_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         .checkpoint()
     )
     is_public = F.col("private_range").isNull()
-    names = hosted.groupBy("domain").agg(F.bool_or(is_public).alias("also_public"))
-    return skew_join(hosted.where(~is_public), names, ["domain"], salt_by="ip")
+    private = hosted.where(~is_public)
+    names = (
+        hosted.groupBy("domain")
+        .agg(F.bool_or(is_public).alias("also_public"), F.bool_or(~is_public).alias("is_exposed"))
+        .where(F.col("is_exposed"))
+        .drop("is_exposed")
+    )
+    return skew_join(private, names, ["domain"], salt_by="ip", table_rows=private.count())
 
 
 def connected_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reverse index: each address with each name that it served, when, and how many names it has."""
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     served = (
         records.where((F.col("ip4_address") != "") | (F.col("ip6_address") != ""))
@@ -244,7 +251,7 @@ def connected_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hosting_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct addresses and names per network, per country and overall."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     ranges = spark.read.schema(schemas.GEO_RANGES).parquet(f"{data_dir}/geo_ranges.parquet")
 
     hosted = (
@@ -269,7 +276,7 @@ def hosting_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosting networks compared by the share of their names that are high-risk look-alikes."""
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
@@ -296,7 +303,7 @@ def address_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     of them was last seen on that very day.
     """
     ensure_checkpoint_dir(spark)
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
 
     seen = (
         records.withColumns({"domain": canonical("query_name"), "day": utc_date(F.col("timestamp_ms"))})

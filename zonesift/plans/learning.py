@@ -27,6 +27,7 @@ from zonesift.plans.reports import (
 )
 from zonesift.sources import schemas
 from zonesift.sources.files import ensure_checkpoint_dir, work_folder
+from zonesift.sources.measurements import read_measurements
 
 RULES = (*NAME_POINTS, *PAIR_POINTS)
 # The loss of the rule weights is the mean log loss plus this times the sum of their squares.
@@ -41,8 +42,6 @@ TITLE_LURES = ("sign in", "log in", "login", "account", "verify", "confirm", "pa
 # The spelling model knows characters as code points; these two marks stand before and after every label.
 START_MARK, END_MARK = -1, -2
 
-# One rule alone fires for a large share of all names, so a name is considered for campaigns from two rules on.
-MIN_CAMPAIGN_SCORE = 6
 # Two traits link the names that have both only if those exceed what chance would give by this factor, and by this
 # many standard deviations.
 MIN_LIFT = 2
@@ -205,10 +204,10 @@ def train_and_evaluate(
     return scored.select("domain", "is_phishing", "probability")
 
 
-def phishing_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def phishing_classifier(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """Trains and stores a model on the earlier verdicts; its probability of phishing for each later-decided name."""
     verdicts = spark.read.schema(schemas.DOMAIN_VERDICTS).parquet(f"{data_dir}/domain_verdicts.parquet")
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
     tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
     http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
@@ -222,7 +221,7 @@ def phishing_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         RuleTables(config_lists, char_pairs, suffix_rules),
         work_folder(spark, "classifier"),
         TRAINING_CUTOFF,
-        ANALYSIS_TIME,
+        now,
     )
 
 
@@ -256,7 +255,7 @@ def spelling_surprise(labels: DataFrame, model: DataFrame) -> DataFrame:
 
 def random_name_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learns and stores how registered labels are usually spelled; how surprising each label is by that."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     model_path = work_folder(spark, "spelling-model")
 
@@ -326,24 +325,15 @@ def _campaign_links(suspects: DataFrame, suspect_count: int, evidence: Evidence)
     return skew_join(held, telling, ["one", "other"], "left_semi", salt_by="domain", table_rows=bound)
 
 
-def discover_campaigns(pairs: DataFrame, evidence: Evidence) -> DataFrame:
-    """Each suspicious name of the scored ``pairs`` with its ``campaign``, named after the campaign's smallest name.
+def discover_campaigns(suspects: DataFrame, evidence: Evidence) -> DataFrame:
+    """Each of the distinct ``(domain, best_target, best_score)`` with its ``campaign``, named after its smallest name.
 
     One shared trait proves little, since many names share a brand or a cheap host. Names are linked when they share
     two traits of different kinds that seldom meet by chance, and a campaign is what such links connect.
     ``linked_by`` says which kinds of traits tie a name to others; a name without links is a campaign of one.
     """
-    ensure_checkpoint_dir(pairs.sparkSession)
-    suspects = (
-        pairs.withColumn("domain", canonical("suspect"))
-        .where((F.col("similarity_score") >= MIN_CAMPAIGN_SCORE) & F.col("domain").isNotNull())
-        .groupBy("domain")
-        .agg(
-            F.min_by("target", F.struct(-F.col("similarity_score"), "target")).alias("best_target"),
-            F.max("similarity_score").alias("best_score"),
-        )
-        .checkpoint()
-    )
+    ensure_checkpoint_dir(suspects.sparkSession)
+    suspects = suspects.checkpoint()
     suspect_count = suspects.count()
     links = _campaign_links(suspects, suspect_count, evidence.about(suspects, suspect_count)).checkpoint()
 
@@ -364,8 +354,8 @@ def discover_campaigns(pairs: DataFrame, evidence: Evidence) -> DataFrame:
 
 
 def campaign_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suspicious names grouped into campaigns by spelling, registration, hosting, certificate and page title."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    """All suspicious names, grouped into campaigns by spelling, registration, hosting, certificate and page title."""
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
     tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
     http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
@@ -374,5 +364,13 @@ def campaign_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
     names = name_occurrences(records, strip_dots=()).select(canonical("domain").alias("domain")).distinct()
-    pairs = scored_pairs(names, RuleTables(config_lists, char_pairs, suffix_rules))
-    return discover_campaigns(pairs, Evidence(records, lookups, tls_probes, http_probes))
+    ensure_checkpoint_dir(spark)
+    names = names.dropna().checkpoint()
+    tables = RuleTables(config_lists, char_pairs, suffix_rules)
+    best_target = F.min_by("target", F.struct(-F.col("similarity_score"), "target")).alias("best_target")
+    suspects = (
+        with_suspect_scores(names, scored_pairs(names, tables), tables, best_target)
+        .where(F.col("is_suspicious"))
+        .select("domain", "best_target", F.col("best_pair_score").alias("best_score"))
+    )
+    return discover_campaigns(suspects, Evidence(records, lookups, tls_probes, http_probes))

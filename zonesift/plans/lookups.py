@@ -41,11 +41,12 @@ class Observations(NamedTuple):
         ip = F.col("ip")
         is_ipv6 = F.col("ip").contains(":")
         record_type = F.when(is_ipv6, "AAAA").otherwise("A")
-        records = self.dns_answers.withColumn("ip", F.explode("ips")).select(
+        records = self.dns_answers.withColumn("ip", F.explode_outer("ips")).select(
             F.col("domain_name").alias("query_name"),
             record_type.alias("query_type"),
-            record_type.alias("response_type"),
-            F.lit(schemas.NO_ERROR).alias("status_code"),
+            F.when(ip.isNotNull(), record_type).alias("response_type"),
+            F.when(F.col("error_text").isNull(), schemas.NO_ERROR).alias("status_code"),
+            "error_text",
             F.when(~is_ipv6, ip).alias("ip4_address"),
             F.when(is_ipv6, ip).alias("ip6_address"),
         )

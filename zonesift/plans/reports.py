@@ -17,8 +17,9 @@ from zonesift.operators.names import name_occurrences, with_suffix_parts
 from zonesift.operators.skew import fits_broadcast
 from zonesift.sources import schemas
 from zonesift.sources.files import work_folder
+from zonesift.sources.measurements import read_measurements
 
-# The named queries take registration ages at this fixed moment, so that their results can be reproduced.
+# Unless they are given a time, the named queries take ages at this moment, so that their results can be reproduced.
 ANALYSIS_TIME = datetime(2025, 1, 5, tzinfo=timezone.utc)
 NEW_DOMAIN_DAYS = 30
 PROTOCOLS = ("https", "http")
@@ -93,7 +94,7 @@ def record_profiles(records: DataFrame) -> DataFrame:
 
 def record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers, or the failure, for every name and record type that was asked."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     return record_profiles(records)
 
 
@@ -121,10 +122,10 @@ def current_registrations(lookups: DataFrame, now: datetime) -> DataFrame:
     )
 
 
-def whois_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def whois_age(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """The current registration of each looked-up name, with its age."""
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
-    return current_registrations(lookups, ANALYSIS_TIME)
+    return current_registrations(lookups, now)
 
 
 # Certificates
@@ -206,6 +207,7 @@ def current_responses(probes: DataFrame) -> DataFrame:
     Bodies are reduced to their length and title before the shuffle.
     """
     answered = F.col("error_text").isNull()
+    omitted = F.zeroifnull("omitted_chars") if "omitted_chars" in probes.columns else F.lit(0)
     names_proxy = F.exists("headers", lambda header: F.lower(header["val"]).contains("cloudflare"))
     observations = probes.select(
         canonical("domain_name").alias("domain"),
@@ -217,7 +219,7 @@ def current_responses(probes: DataFrame) -> DataFrame:
         "final_url",
         "headers",
         F.col("history").alias("redirects"),
-        F.length("body").alias("content_length"),
+        (F.length("body") + omitted).try_cast("int").alias("content_length"),
         page_title(F.col("body")).alias("title"),
         answered.alias("answered"),
         F.col("error_text").alias("error"),
@@ -287,10 +289,13 @@ class Evidence(NamedTuple):
     http_probes: DataFrame
 
     def about(self, names: DataFrame, name_count: int) -> "Evidence":
-        """Drop the rows of other names before any shuffle, if the at most ``name_count`` names can be broadcast."""
+        """Drop the rows of other names before any shuffle, if the at most ``name_count`` names can be broadcast.
+
+        With more names, reducing each log first shuffles less than filtering it would. The reports are the same.
+        """
         if not fits_broadcast(names.sparkSession, name_count):
             return self
-        wanted = F.broadcast(names.select(F.col("domain").alias("wanted")))
+        wanted = F.broadcast(names.select(canonical("domain").alias("wanted")))
         was_queried, was_observed = (canonical(name) == F.col("wanted") for name in ("query_name", "domain_name"))
         return Evidence(
             self.dns_records.join(wanted, was_queried, "left_semi"),
@@ -339,22 +344,22 @@ def domain_facts(
     )
 
 
-def domain_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_report(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """One row per measured name with its records, registration, certificate, web response and security flags."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
     tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
     http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
     names = name_occurrences(records, strip_dots=())
-    facts = domain_facts(names, Evidence(records, lookups, tls_probes, http_probes), suffix_rules, ANALYSIS_TIME)
+    facts = domain_facts(names, Evidence(records, lookups, tls_probes, http_probes), suffix_rules, now)
     return facts.select(*REPORT_COLUMNS)
 
 
-def security_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def security_checks(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """Whether each measured name is newly registered, has a certificate, is behind a proxy or has an abused suffix."""
-    return domain_report(spark, data_dir).select("domain", *SECURITY_FLAGS)
+    return domain_report(spark, data_dir, now=now).select("domain", *SECURITY_FLAGS)
 
 
 def _response_document(protocol: str) -> Column:
@@ -379,14 +384,17 @@ def dossiers(names: DataFrame, evidence: Evidence, suffix_rules: DataFrame, now:
     for known_code, meaning in FAILURE_REASONS.items():
         reason = reason.when(code == known_code, meaning)
     reason = reason.otherwise(F.concat(F.lit("status "), code.cast("string")))
+    asked = evidence.dns_records.where(F.col("query_type").isin(RECORD_TYPES))
+    profiles = record_profiles(asked)
+    # A live lookup that fails has the resolver's own words instead of a status code.
+    if "error_text" in asked.columns:
+        questions = asked.groupBy(canonical("query_name").alias("domain"), F.col("query_type").alias("record_type"))
+        profiles = profiles.join(questions.agg(F.max("error_text").alias("error_text")), ["domain", "record_type"])
+        reason = F.coalesce("error_text", reason)
     failure = F.when(F.size("record_values") == 0, F.struct("record_type", reason))
-    by_type = (
-        record_profiles(evidence.dns_records.where(F.col("query_type").isin(RECORD_TYPES)))
-        .groupBy("domain")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("record_type", "record_values"))).alias("answers"),
-            F.map_from_entries(F.sort_array(F.collect_list(failure))).alias("dns_errors"),
-        )
+    by_type = profiles.groupBy("domain").agg(
+        F.map_from_entries(F.collect_list(F.struct("record_type", "record_values"))).alias("answers"),
+        F.map_from_entries(F.sort_array(F.collect_list(failure))).alias("dns_errors"),
     )
 
     all_types = F.lit(RECORD_TYPES)
@@ -424,9 +432,9 @@ def dossiers(names: DataFrame, evidence: Evidence, suffix_rules: DataFrame, now:
     return facts.withColumn("dossier", dossier)
 
 
-def domain_dossier_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def domain_dossier_documents(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """Writes the nested JSON dossier of every measured name, and returns an index of the written documents."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
     tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
     http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
@@ -434,7 +442,7 @@ def domain_dossier_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     names = name_occurrences(records, strip_dots=())
     evidence = Evidence(records, lookups, tls_probes, http_probes)
-    documents = dossiers(names, evidence, suffix_rules, ANALYSIS_TIME).select("dossier.*")
+    documents = dossiers(names, evidence, suffix_rules, now).select("dossier.*")
     folder = work_folder(spark, "dossiers")
     documents.write.json(folder, ignoreNullFields=False)
 

@@ -9,7 +9,6 @@ from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -37,37 +36,17 @@ from zonesift.plans.reports import (
     dossiers,
 )
 from zonesift.sources import schemas
-from zonesift.sources.files import BatchLog, ensure_checkpoint_dir, glob_escaped, work_folder
+from zonesift.sources.files import BatchLog, ensure_checkpoint_dir, work_folder
+from zonesift.sources.measurements import read_measurements
 
 QUEUE_LENGTH = 20
 RESULT_COLUMNS = ("domain", "is_suspicious", "score", "detected_patterns", "matched_targets", "high_risk_targets")
 STORED_PAIR_SCHEMA = f"{PAIR_SCHEMA}, version int"
 
-# Three columns of raw measurement files are SQL keywords; the library knows them by these names.
-RENAMED_COLUMNS = {"timestamp": "timestamp_ms", "section": "section_code", "as": "asn"}
-
 
 # The inputs of a scan, as people keep them
 
 
-def read_measurements(spark: SparkSession, path: str) -> DataFrame:
-    """The Parquet files at or under ``path``, with the union of their own columns.
-
-    Raw files get ``file_url`` and ``row_no`` from where each row is stored. Without files: ``FileNotFoundError``.
-    """
-    try:
-        records = spark.read.parquet(
-            glob_escaped(path), mergeSchema=True, recursiveFileLookup=True, pathGlobFilter="*.parquet"
-        )
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise FileNotFoundError(f"No measurement files at {path}") from error
-        raise
-    origin = {"file_url": F.col("_metadata.file_path"), "row_no": F.col("_metadata.row_index")}
-    missing = [value.alias(name) for name, value in origin.items() if name not in records.columns]
-    return records.select(*missing, "*").withColumnsRenamed(RENAMED_COLUMNS)
-
-
 def read_json_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
     """A ``config_lists`` table from JSON documents like ``{"keywords": ["login", "pay"]}``.
 
@@ -117,7 +96,8 @@ def scan_measurements(
     suspects, ``results`` has a line per name that nests its matches, of which there are no more than watched names.
     """
     ensure_checkpoint_dir(spark)
-    names = name_occurrences(read_measurements(spark, path), strip_dots=strip_dots).distinct().checkpoint()
+    records = read_measurements(spark, path, NAME_COLUMNS)
+    names = name_occurrences(records, strip_dots=strip_dots).distinct().checkpoint()
     total_domains = names.count()
     watch_list = (
         tables.config_lists.where((F.col("list_name") == "domains") & F.col("entry").isNotNull())
@@ -152,7 +132,7 @@ def scan_measurements(
     return Scan(results, kept_pairs, total_domains)
 
 
-def phishing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def phishing_scan(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """The scan with each watch-list entry as the suspect and all found names as its targets; writes the report."""
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
@@ -160,11 +140,11 @@ def phishing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     tables = RuleTables(config_lists, char_pairs, suffix_rules)
     report_folder = work_folder(spark, "scan")
-    scan = scan_measurements(spark, f"{data_dir}/dns_records.parquet", tables, report_folder, ANALYSIS_TIME)
+    scan = scan_measurements(spark, f"{data_dir}/dns_records.parquet", tables, report_folder, now)
     return scan.results.withColumn("total_domains", F.lit(scan.total_domains).cast("long"))
 
 
-def lookalike_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def lookalike_scan(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """The scan with each found name, less its trailing dots, as a suspect against the watch-list; writes the report."""
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
@@ -175,7 +155,7 @@ def lookalike_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{data_dir}/dns_records.parquet",
         RuleTables(config_lists, char_pairs, suffix_rules),
         work_folder(spark, "scan"),
-        ANALYSIS_TIME,
+        now,
         roles=Roles.FOUND_AS_SUSPECT,
         strip_dots=NAME_COLUMNS,
     )
@@ -224,9 +204,9 @@ def report_high_risk(
     return detailed
 
 
-def high_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_risk_report(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """The high-risk pairs of :func:`phishing_scan` with the report on each found name; writes them with dossiers."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
@@ -238,7 +218,7 @@ def high_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = RuleTables(config_lists, char_pairs, suffix_rules)
     pairs = high_risk_pairs(names, tables, Roles.WATCH_AS_SUSPECT)
     evidence = Evidence(records, lookups, tls_probes, http_probes)
-    report = report_high_risk(pairs, evidence, suffix_rules, work_folder(spark, "high-risk"), ANALYSIS_TIME)
+    report = report_high_risk(pairs, evidence, suffix_rules, work_folder(spark, "high-risk"), now)
     facts = ("ip_addresses", "registrar", "age_days", "issuer_name", "title", *SECURITY_FLAGS)
     return report.select("watch_entry", "domain", "patterns", "similarity_score", *facts)
 
@@ -391,9 +371,9 @@ def score_threshold_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def fresh_lookalike_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+def fresh_lookalike_triage(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """The takedown list: high-risk look-alikes registered in the last 30 days, and which services they already run."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
@@ -405,7 +385,7 @@ def fresh_lookalike_triage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min_by("target", F.struct(-F.col("similarity_score"), "target")).alias("best_target"),
         F.max("similarity_score").alias("best_score"),
     )
-    newly_registered = current_registrations(lookups, ANALYSIS_TIME).where(F.col("is_newly_registered"))
+    newly_registered = current_registrations(lookups, now).where(F.col("is_newly_registered"))
 
     has_address = (F.col("ip4_address") != "") | (F.col("ip6_address") != "")
     services = (
@@ -429,7 +409,7 @@ def certificate_name_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame
     """High-risk look-alikes among the names that certificates list, which DNS may never have been asked for."""
     ensure_checkpoint_dir(spark)
     probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")

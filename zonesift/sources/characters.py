@@ -1,7 +1,7 @@
 """A built-in table of character pairs, for users who do not keep their own."""
 
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -55,9 +55,9 @@ FOREIGN_LOOKALIKES = {
     "y": ["у"],
 }
 # The rows of a US keyboard, each with how far it is set in from the top row, in keys.
-KEYBOARD_ROWS = (("1234567890-", 0.0), ("qwertyuiop", 0.5), ("asdfghjkl", 0.75), ("zxcvbnm", 1.25))
-# Keys are neighbours if their rows touch and they are at most this many keys apart sideways.
-KEY_REACH = 1.5
+KEYBOARD_ROWS = (("1234567890-", 0.0), ("qwertyuiop", 0.25), ("asdfghjkl", 0.5), ("zxcvbnm", 1.0))
+# How many keys apart sideways two neighbours may be: in one row, in rows that touch, and with a row between them.
+KEY_REACH = (1.0, 1.5, 0.5)
 
 
 def _confusable_pairs() -> Iterator[tuple[str, str]]:
@@ -70,19 +70,21 @@ def _confusable_pairs() -> Iterator[tuple[str, str]]:
             yield plain, character
 
 
-def _keyboard_pairs(reach: float) -> Iterator[tuple[str, str]]:
+def _keyboard_pairs(reach: Sequence[float]) -> Iterator[tuple[str, str]]:
     places = {
         key: (row, indent + column)
         for row, (keys, indent) in enumerate(KEYBOARD_ROWS)
         for column, key in enumerate(keys)
     }
+    places["_"] = places["-"]
     for key, (row, column) in places.items():
         for other, (other_row, other_column) in places.items():
-            if other != key and abs(row - other_row) <= 1 and abs(column - other_column) <= reach:
+            rows_apart = abs(row - other_row)
+            if other != key and rows_apart < len(reach) and abs(column - other_column) <= reach[rows_apart]:
                 yield key, other
 
 
-def default_char_pairs(spark: SparkSession, reach: float = KEY_REACH) -> DataFrame:
+def default_char_pairs(spark: SparkSession, reach: Sequence[float] = KEY_REACH) -> DataFrame:
     """A ``char_pairs`` table: characters that look alike, and keys within ``reach`` of each other."""
     pairs = [("confusable", *pair) for pair in _confusable_pairs()]
     pairs += [("keyboard", *pair) for pair in _keyboard_pairs(reach)]

@@ -1,5 +1,6 @@
 """What tasks do on the network: download one file, or ask about one name or address."""
 
+import codecs
 import ipaddress
 import json
 import posixpath
@@ -24,8 +25,9 @@ STOP_FILE = "_STOP"
 BLOCK_BYTES = 8 * 1024 * 1024
 
 ROOT_WHOIS_SERVER = "whois.iana.org"
-# Suspect hosts may be hostile, so a reply larger than this is recorded as a failure instead of being read on.
+# Suspect hosts may be hostile, so no more than this of a reply is held, and a page that never ends is left in time.
 MAX_REPLY_BYTES = 16 * 1024 * 1024
+MAX_PAGE_SECONDS = 120
 
 # Columns of a location, and their keys in the JSON answer of a location service.
 _LOCATION_KEYS = {
@@ -149,7 +151,7 @@ class Network:
                 "headers": list(response.headers.items()),
                 "history": redirects.history,
                 "final_url": response.url,
-                "body": _read_text(response),
+                **_read_page(response),
             }
 
     def location(self, ip: str) -> dict:
@@ -186,6 +188,26 @@ class _CheckedRedirects(HTTPRedirectHandler):
         return super().redirect_request(request, response, code, message, headers, new_url)
 
 
+def _read_page(stream: BinaryIO) -> dict:
+    """The ``body`` of a page. Of a very large one that is its beginning and its title, beside ``omitted_chars``."""
+    deadline = time.monotonic() + MAX_PAGE_SECONDS
+    blocks = codecs.iterdecode(iter(lambda: stream.read(MAX_REPLY_BYTES), b""), "utf-8", "replace")
+    body = recent = next(blocks, "")
+    length = len(body)
+    for block in blocks:
+        length += len(block)
+        # All that is held on to is the text from the title tag on, or else the few characters that may begin that tag.
+        before, tag, after = (recent + block).partition("<title>")
+        recent = tag + after[:MAX_REPLY_BYTES] if tag else before[-len("<title>") :]
+        if time.monotonic() > deadline:
+            break
+    if length == len(body):
+        return {"body": body}
+    if recent.startswith("<title>"):
+        body = body.partition("<title>")[0] + "".join(recent.partition("</title>")[:2])
+    return {"body": body, "omitted_chars": length - len(body)}
+
+
 def _read_text(stream) -> str:
     reply = stream.read(MAX_REPLY_BYTES + 1)
     if len(reply) > MAX_REPLY_BYTES:
