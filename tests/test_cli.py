@@ -29,6 +29,19 @@ def test_ingest_with_all_options(data_dir, tmp_path):
     assert all("/source=test/year=2024/month=12/day=29/" in manifest["source_url"] for manifest in manifests)
 
 
+def test_from_downloads_to_reports_and_one_table(data_dir, tmp_path):
+    inputs = [f"{data_dir}/index_pages.parquet", tmp_path / "store", "--downloads", f"{data_dir}/raw_files.parquet"]
+    # Some of the downloads are broken, which the status reports once all the others are done.
+    assert run("ingest", *inputs, "--scan", tmp_path / "reports", "--tables", data_dir) == 1
+    manifests = {path.parent.name: json.loads(path.read_text()) for path in tmp_path.glob("store/*/manifest.json")}
+    for name, manifest in manifests.items():
+        (summary,) = json_lines(tmp_path / f"reports/summaries/file={name}")
+        assert (summary["file_url"], summary["total_rows"]) == (manifest["source_url"], manifest["total_rows"])
+        assert len(json_lines(tmp_path / f"reports/matches/file={name}")) == summary["matched_pairs"]
+    assert run("unify", tmp_path / "store", tmp_path / "table") == 0
+    assert len(parquet.read_table(tmp_path / "table")) == sum(manifest["total_rows"] for manifest in manifests.values())
+
+
 def test_fetching_needs_the_terms_accepted(data_dir, tmp_path, caplog):
     assert run("ingest", f"{data_dir}/index_pages.parquet", tmp_path / "store", "--landing", tmp_path / "landing") == 1
     assert "--accept-terms" in caplog.text
@@ -79,7 +92,7 @@ def test_reports_on_any_table(data_dir, tmp_path, command, column, value, fact,
 
 @pytest.mark.parametrize(
     "command",
-    ["query whois_age --out", "daily inventory 2025-01-02", "stream hours", "rescore"],
+    ["query whois_age --out", "daily inventory 2025-01-02", "stream hours", "rescore", "feed --now 2025-01-03"],
     ids=lambda text: text.split()[0],
 )
 def test_commands_on_the_folder_of_tables(data_dir, tmp_path, command):

@@ -48,6 +48,7 @@ STATEMENTS = {
     archive.select_listing_days: archive_sql.SELECTED_DAYS,
     storage.listing_store_audit: storage_sql.STORE_AUDIT,
     archive.crawl_site_tree: archive_sql.SITE_TREES,
+    archive.snapshot_listing: archive_sql.REQUESTED_PAGES,
     archive.crawl_reachable: archive_sql.REACHABLE_URLS,
     detection.found_domains: detection_sql.FOUND_NAMES,
     detection.domain_label_parts: detection_sql.LABEL_PARTS,
@@ -104,6 +105,7 @@ STATEMENTS = {
     history.daily_new_domain_alerts: history_sql.FIRST_DAY_ALERTS,
     history.domain_inventory_upsert: history_sql.INVENTORY,
     history.record_history_merge: history_sql.RECORD_HISTORY,
+    history.newly_registered_feed: history_sql.NEW_REGISTRATIONS,
     feeds.stream_found_domains: detection_sql.FOUND_NAMES,
     feeds.stream_lookalike_alerts: detection_sql.HIGH_RISK_PAIRS,
     feeds.stream_hourly_activity: feeds_sql.HOURLY_ACTIVITY,

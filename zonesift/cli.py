@@ -5,6 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from zonesift.plans import (
     learning,
     lookups,
     portfolio,
+    raw_files,
     reports,
     scans,
     storage,
@@ -32,6 +34,7 @@ from zonesift.plans.detection import HIGH_RISK_SCORE, Roles, RuleTables
 from zonesift.sources import schemas
 from zonesift.sources.characters import default_char_pairs
 from zonesift.sources.files import matching_paths
+from zonesift.sources.measurements import BATCH_BYTES, read_measurements, stream_measurements
 from zonesift.sources.network import Downloader, Network, WebAccess
 from zonesift.streaming import feeds
 
@@ -50,6 +53,7 @@ QUERY_MODULES = (
     ingest,
     learning,
     portfolio,
+    raw_files,
     reports,
     scans,
     storage,
@@ -117,8 +121,11 @@ def _finish_ingest(outcomes: DataFrame) -> None:
 
 def _snapshot(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch an archive's listing pages into a table."""
-    open_url = _web_access(options)
-    archive.snapshot_listing(spark, options.url, options.pages, open_url, options.max_depth, delay=options.delay)
+    replies = partial(archive.web_replies, open_url=_web_access(options), delay=options.delay)
+    if options.whole_site:
+        archive.snapshot_site(spark, options.url, replies, options.pages, options.max_depth)
+    else:
+        archive.snapshot_zones(spark.range(1).select(F.lit(options.url).alias("url")), replies, options.pages)
 
 
 def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -131,14 +138,20 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the measurement files that a listing offers as chunks with manifests."""
     selection = archive.Selection(options.date, options.sources, options.max_days, options.start)
     layout = ingest.Layout(("parquet", "csv") if options.csv else ("parquet",), options.chunk_size)
-    downloader = None if options.records else Downloader(_web_access(options), connections=options.connections)
+    is_offline = options.records or options.downloads
+    downloader = None if is_offline else Downloader(_web_access(options), connections=options.connections)
 
     pages = spark.read.parquet(options.pages)
     store = ingest.ChunkStore(spark, options.store)
     if downloader:
         outcomes = ingest.ingest_from_archive(pages, downloader, store, selection, layout, options.landing)
+    elif options.downloads:
+        listed = archive.catalogue(pages, selection)
+        outcomes = ingest.ingest_contents(spark.read.parquet(options.downloads), store, layout, listed)
     else:
         outcomes = ingest.ingest_from_table(pages, spark.read.parquet(options.records), store, selection, layout)
+    if options.scan:
+        raw_files.scan_each_file(outcomes, store, _rule_tables(spark, options), options.scan, options.now)
     _finish_ingest(outcomes)
 
 
@@ -149,9 +162,20 @@ def _convert(spark: SparkSession, options: argparse.Namespace) -> None:
     _finish_ingest(ingest.ingest_from_disk(options.measurements, store, layout))
 
 
+def _to_csv(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Convert one Parquet file to one CSV file."""
+    log.info("The CSV is at %s", ingest.convert_to_csv(spark, options.file, options.out))
+
+
+def _unify(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the files of a chunk store as one measurement table, which is the fastest form to analyse."""
+    incomplete = raw_files.unify_store(ingest.ChunkStore(spark, options.store), options.out)
+    log.info("%d files lack some columns, which are null in their rows", incomplete.count())
+
+
 def _validate(spark: SparkSession, options: argparse.Namespace) -> None:
     """Write the usable and the unusable measurements apart."""
-    rejected = storage.quarantine(scans.read_measurements(spark, options.measurements), options.out)
+    rejected = storage.quarantine(read_measurements(spark, options.measurements), options.out)
     by_reason = rejected.select(F.explode("reasons").alias("reason")).groupBy("reason").count()
     log.info("Quarantined records by reason: %s", dict(by_reason.collect()))
 
@@ -173,7 +197,7 @@ def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         # Columns that the measurements lack count as null, and logs that the folder lacks as empty.
         usual_columns = spark.createDataFrame([], schemas.DNS_RECORDS)
-        records = scans.read_measurements(spark, options.measurements)
+        records = read_measurements(spark, options.measurements)
         log_schemas = {
             "whois_lookups": schemas.WHOIS_LOOKUPS,
             "tls_probes": schemas.TLS_PROBES,
@@ -200,11 +224,11 @@ def _domain_report(spark: SparkSession, options: argparse.Namespace) -> None:
     names = spark.read.parquet(options.names)
     suffix_rules = spark.read.parquet(f"{options.tables}/suffix_rules.parquet")
     evidence = reports.Evidence(
-        spark.read.schema(schemas.DNS_RECORDS).parquet(f"{options.tables}/dns_records.parquet"),
+        read_measurements(spark, f"{options.tables}/dns_records.parquet"),
         spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{options.tables}/whois_lookups.parquet"),
         spark.read.schema(schemas.TLS_PROBES).parquet(f"{options.tables}/tls_probes.parquet"),
         spark.read.schema(schemas.HTTP_PROBES).parquet(f"{options.tables}/http_probes.parquet"),
-    )
+    ).about(names, names.count())
     if options.dossiers:
         documents = reports.dossiers(names, evidence, suffix_rules, options.now).select("dossier.*")
         documents.write.json(options.out, ignoreNullFields=False)
@@ -216,7 +240,7 @@ def _domain_report(spark: SparkSession, options: argparse.Namespace) -> None:
 def _ip_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report on the addresses in the column 'ip' of any Parquet table."""
     ranges = spark.read.schema(schemas.GEO_RANGES).parquet(f"{options.tables}/geo_ranges.parquet")
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{options.tables}/dns_records.parquet")
+    records = read_measurements(spark, f"{options.tables}/dns_records.parquet")
     hosting.address_report(spark.read.parquet(options.addresses), ranges, records).write.parquet(options.out)
 
 
@@ -231,7 +255,7 @@ def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the alert table, the inventory or the record history up to date with one date's files."""
-    records = spark.read.schema(schemas.DNS_RECORDS).parquet(f"{options.tables}/dns_records.parquet")
+    records = read_measurements(spark, f"{options.tables}/dns_records.parquet")
     if options.job == "alerts":
         history.raise_daily_alerts(records, [options.date], _rule_tables(spark, options), options.state)
     elif options.job == "inventory":
@@ -240,19 +264,30 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
         history.merge_into_history(records, options.date, options.state)
 
 
+def _feed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add the names that are newly registered at the time of the analysis to the stored feed."""
+    registrations = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{options.tables}/whois_lookups.parquet")
+    history.publish_feeds(registrations, options.state, [options.now])
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job on the files that arrive in the input tables' folders."""
-    records = ("dns_records", schemas.DNS_RECORDS)
-    whois = ("whois_lookups", schemas.WHOIS_LOOKUPS)
-    start, sources = {
-        "ingest": (feeds.start_ingest, [records]),
-        "names": (feeds.start_name_feed, [records]),
-        "alerts": (feeds.start_alert_feed, [records]),
-        "hours": (feeds.start_hourly_activity, [records]),
-        "registrations": (feeds.start_registration_table, [whois]),
-        "live": (feeds.start_live_new_domains, [whois, ("http_probes", schemas.HTTP_PROBES)]),
+    start = {
+        "ingest": feeds.start_ingest,
+        "names": feeds.start_name_feed,
+        "alerts": feeds.start_alert_feed,
+        "hours": feeds.start_hourly_activity,
+        "registrations": feeds.start_registration_table,
+        "live": feeds.start_live_new_domains,
     }[options.job]
-    inputs = [spark.readStream.schema(ddl).parquet(f"{options.tables}/{{{name}.parquet}}") for name, ddl in sources]
+    whois, probes = ("whois_lookups", schemas.WHOIS_LOOKUPS), ("http_probes", schemas.HTTP_PROBES)
+    if logs := {"registrations": [whois], "live": [whois, probes]}.get(options.job):
+        reader = spark.readStream.option("maxBytesPerTrigger", options.batch_bytes)
+        inputs = [reader.schema(ddl).parquet(f"{options.tables}/{{{name}.parquet}}") for name, ddl in logs]
+    else:
+        needs = {"ingest": None, "hours": ("timestamp_ms", "query_type", "status_code")}
+        columns = needs.get(options.job, NAME_COLUMNS)
+        inputs = [stream_measurements(spark, f"{options.tables}/{{dns_records.parquet}}", columns, options.batch_bytes)]
     if options.job == "alerts":
         inputs.append(_rule_tables(spark, options))
     trigger = {"processingTime": options.every} if options.every else feeds.CATCH_UP
@@ -261,7 +296,9 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over the folder of tables."""
-    result = named_queries()[options.name](spark, options.tables)
+    query = named_queries()[options.name]
+    moment = {"now": options.now} if "now" in inspect.signature(query).parameters else {}
+    result = query(spark, options.tables, **moment)
     if options.out:
         result.write.parquet(options.out)
     else:
@@ -304,18 +341,21 @@ def _parser() -> argparse.ArgumentParser:
     measurements = "Parquet file, or folder of them"
     state = "folder in which the job keeps its tables"
 
-    options = command("snapshot", _snapshot, web, url="page to start from", pages="new table of listing pages")
-    options.add_argument("--max-depth", type=int, help="the start page has depth 1")
+    options = command("snapshot", _snapshot, web, url="page that lists the sources", pages="new table of pages")
+    options.add_argument("--whole-site", action="store_true", help="start anywhere and follow every kind of folder")
+    options.add_argument("--max-depth", type=int, help="of the whole site; the start page has depth 1")
     options.add_argument("--delay", type=float, default=0, help="seconds between the requests of one connection")
 
     options = command("crawl", _crawl, pages=pages, out=out)
     options.add_argument("--start", default=archive.START_PAGE, help="URL of the start page, or its end")
     options.add_argument("--max-depth", type=int, help="the start page has depth 1")
 
-    options = command("ingest", _ingest, web, chunks, pages=pages, store=store)
+    options = command("ingest", _ingest, web, chunks, tables, rules, moment, pages=pages, store=store)
     origin = options.add_mutually_exclusive_group()
     origin.add_argument("--landing", help="keep the downloaded files in this folder")
     origin.add_argument("--records", help="take the files' rows from this table instead of downloading them")
+    origin.add_argument("--downloads", help="take the files' bytes from this table instead of downloading them")
+    options.add_argument("--scan", metavar="FOLDER", help="also scan each stored file, and write its report here")
     options.add_argument("--start", default=archive.ZONE_PAGE, help="URL of the list of sources, or its end")
     options.add_argument("--date", help="only this day, as YYYY-MM-DD")
     options.add_argument("--sources", nargs="+", default=(), help="only these folders, such as source=com")
@@ -326,6 +366,11 @@ def _parser() -> argparse.ArgumentParser:
     options = command("convert", _convert, chunks, measurements=measurements, store=store)
     options.add_argument("--formats", nargs="+", choices=("parquet", "csv"), default=["parquet"])
 
+    options = command("to-csv", _to_csv, file="Parquet file")
+    options.add_argument("--out", help="path of the CSV file; by default it lies beside the Parquet file")
+
+    command("unify", _unify, store=store, out=out)
+
     command("validate", _validate, measurements=measurements, out=out)
 
     options = command("scan", _scan, tables, rules, moment, measurements=measurements, out=out)
@@ -351,12 +396,15 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("date", type=date.fromisoformat, help="folder date, as YYYY-MM-DD")
     options.add_argument("state", help=state)
 
+    command("feed", _feed, tables, moment, state=state)
+
     options = command("stream", _stream, tables, rules)
     options.add_argument("job", choices=("ingest", "names", "alerts", "hours", "registrations", "live"))
     options.add_argument("state", help=state)
     options.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
+    options.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much of a backlog one batch takes")
 
-    options = command("query", _query, tables)
+    options = command("query", _query, tables, moment)
     options.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
     options.add_argument("--out", help="write the result here as Parquet instead of showing its first rows")
     return parser
