@@ -40,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """
     duplicates = near_duplicate_groups(docs, similarity=0.8).where(~F.col("kept")).select("doc_id")
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    one_per_id = Window.partitionBy("doc_id").orderBy(F.desc("row.text"), F.to_json(F.col("row").dropFields("text")))
+    one_per_id = Window.partitionBy("doc_id").orderBy(F.desc("row.text"), F.xxhash64(F.col("row").cast("string")))
     return (
         rows.repartition("doc_id")
         .join(duplicates.hint("merge"), "doc_id", "left_anti")
