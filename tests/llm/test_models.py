@@ -46,7 +46,8 @@ def test_whole_texts_are_scored_however_odd(spark, classifier):
 
 @pytest.mark.parametrize("labels", [[], [(1, 0)]])
 def test_without_toxic_examples_nothing_is_toxic(spark, labels):
-    model = toxicity.train_classifier(table(spark, [(1, "a text")] * len(labels)), spark.createDataFrame(labels, LABELS))
+    documents = table(spark, [(1, "a text")] * len(labels))
+    model = toxicity.train_classifier(documents, spark.createDataFrame(labels, LABELS))
     assert max(scores(spark, model, ["grumblewort", None])) < 0.5
     assert scores(spark, model, []) == []
 
@@ -102,7 +103,8 @@ def test_skip_features_link_words_across_an_unseen_one(spark):
         for words in [generator.choices(list(partners), k=40)]
     ]
     probes = [(-2, "open novel close up novel down " * 9), (-1, "open novel down up novel close " * 9)]
-    right, wrong = sorted(language_model.score_documents(table(spark, rows + probes), F.col("doc_id") < 0).collect())[:2]
+    scored = language_model.score_documents(table(spark, rows + probes), F.col("doc_id") < 0)
+    right, wrong = sorted(scored.collect())[:2]
     assert right.base_score == pytest.approx(wrong.base_score)
     assert right.score > wrong.score + 18
 

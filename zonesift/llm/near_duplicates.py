@@ -8,7 +8,7 @@ their full shingle sets, and emits only a spanning forest of the links it confir
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import groupby
+from itertools import batched, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,7 @@ MISS_PROBABILITY = 1e-6
 # A task compares at most two blocks of about this many shingles. A document weighs a little more than its shingles.
 BLOCK_SHINGLES = 1_000_000
 DOCUMENT_SHINGLES = 100
+LINKS_PER_BATCH = 10_000
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,14 +286,20 @@ def _link_tiles(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold
         for tile, label, shingles in zip(batch["tile"], batch["label"], shingle_sets(batch["text"], shingle_words))
         if len(shingles)
     )
-    links = []
-    for _, tile in groupby(rows, key=lambda row: row[0]):
-        _, labels, sets = zip(*tile)
-        links += {(label, root) for label, root in zip(labels, _group_roots(labels, sets, threshold)) if label != root}
-    yield pa.RecordBatch.from_struct_array(pa.array(links, pa.struct({"a": pa.int64(), "b": pa.int64()})))
 
+    def forests() -> Iterator[tuple[int, int]]:
+        for _, tile in groupby(rows, key=lambda row: row[0]):
+            # A row that is repeated, however often, is held once.
+            members = {(label, xxhash.xxh3_128_digest(shingles)): shingles for _, label, shingles in tile}
+            labels = [label for label, _ in members]
+            roots = _group_roots(labels, list(members.values()), threshold)
+            yield from {(label, root) for label, root in zip(labels, roots) if label != root}
 
-def _group_roots(labels: tuple[int, ...], sets: tuple[np.ndarray, ...], threshold: Fraction) -> list[int]:
+    for links in batched(forests(), LINKS_PER_BATCH):
+        yield pa.RecordBatch.from_struct_array(pa.array(links, pa.struct({"a": pa.int64(), "b": pa.int64()})))
+
+
+def _group_roots(labels: list[int], sets: list[np.ndarray], threshold: Fraction) -> list[int]:
     """Union-find over the labels of one tile, uniting those whose sets reach the threshold. Gives each one's root.
 
     Each set is restated as its difference from the *consensus*, the shingles that most of the tile has. That leaves

@@ -71,11 +71,12 @@ def tokenise(documents: DataFrame, tokenizer_file: str | None = None, end_id: in
 
     The tokenizer defaults to the byte-level one in the folder ``TOKENIZER_DIR``; executors need no copy of the file.
     A null or empty text is just the end id. Rows without a ``doc_id`` are left out, rows that share one each stay,
-    and other columns are ignored.
+    and other columns are ignored. Bytes that are not UTF-8 count as the replacement character.
     """
     spark = documents.sparkSession
     encoder = Encoder(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER), end_id)
-    texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    text = F.make_valid_utf8(F.col("text").cast("string"))
+    texts = documents.select(F.col("doc_id").cast("long"), text.alias("text"))
     # A worker keeps a broadcast value from one task to the next, and with it what the encoder has memorised.
     shared = spark.sparkContext.broadcast(ByValue(encoder))
     encoded = texts.where(F.col("doc_id").isNotNull()).mapInArrow(

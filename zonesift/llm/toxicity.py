@@ -123,10 +123,11 @@ def train_classifier(documents: DataFrame, labels: DataFrame, per_label: int = S
     )
     buckets = telling.toArrow()["bucket"].to_numpy()
 
-    described = examples.mapInArrow(
-        partial(_describe_texts, buckets=buckets), "toxic boolean, columns array<short>, shares array<float>"
+    described = examples.withColumn("draw", draw).mapInArrow(
+        partial(_describe_texts, buckets=buckets), "draw long, toxic boolean, columns array<short>, shares array<float>"
     )
-    sample = described.toArrow()
+    # In a fixed order, so that the model does not depend on how the rows were partitioned.
+    sample = described.toArrow().sort_by("draw")
     columns, shares = sample["columns"].combine_chunks(), sample["shares"].combine_chunks()
     entries = columns.value_parent_indices(), columns.flatten(), shares.flatten()
     bags = _Bags(len(sample), *(values.to_numpy() for values in entries))
@@ -211,6 +212,7 @@ def _describe_texts(batches: Iterator[pa.RecordBatch], buckets: np.ndarray) -> I
         bounds = np.searchsorted(bags.texts, np.arange(len(batch) + 1))
         yield pa.record_batch(
             {
+                "draw": batch["draw"],
                 "toxic": batch["toxic"],
                 "columns": pa.ListArray.from_arrays(bounds, bags.columns.astype(np.int16)),
                 "shares": pa.ListArray.from_arrays(bounds, bags.shares.astype(np.float32)),
