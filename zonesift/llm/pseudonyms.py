@@ -178,15 +178,23 @@ def _card(value: Column, digits: Column) -> Domain:
 
 
 def _north_american_phone(value: Column, digits: Column) -> Domain:
-    """Area code and exchange each run from 200 to 999. A leading 1 stays."""
+    """Area code and exchange each run from 200 to 999. A leading 1 stays.
+
+    With ``+1`` in front it is a telephone number even if a code is below 200. Such a code then stays below 200.
+    """
     area, exchange, line = (F.substring(digits, *field).cast("int") for field in [(-10, 3), (-7, 3), (-4, 4)])
+    first_area, first_exchange = (F.when(code < 200, 0).otherwise(200) for code in (area, exchange))
+    areas, exchanges = (F.when(code < 200, 200).otherwise(800) for code in (area, exchange))
+
+    def spell(left: Column, right: Column) -> Column:
+        codes = F.floor(left / exchanges) + first_area, left % exchanges + first_exchange
+        return F.format_string("%s%03d%03d%04d", F.left(digits, F.length(digits) - 10), *codes, right)
+
     return Domain(
-        valid=(area >= 200) & (exchange >= 200),
-        pair=((area - 200) * 800 + exchange - 200, line),
-        moduli=(800 * 800, 10_000),
-        digits=lambda left, right: F.format_string(
-            "%s%d%d%04d", F.left(digits, F.length(digits) - 10), F.floor(left / 800) + 200, left % 800 + 200, right
-        ),
+        valid=value.startswith("+") | ((area >= 200) & (exchange >= 200)),
+        pair=((area - first_area) * exchanges + exchange - first_exchange, line),
+        moduli=(areas * exchanges, 10_000),
+        digits=spell,
     )
 
 
