@@ -62,6 +62,13 @@ def test_a_daily_run_opens_only_the_folder_of_its_date(spark, data_dir, capsys):
     assert re.search(rf"PartitionFilters: \[[^]]*\(day#\d+ = {days[0].day}\)", plan)
 
 
+def test_logs_are_cut_down_to_the_portfolio_before_they_are_aggregated(spark, data_dir, capsys):
+    plan = final_plan(portfolio.portfolio_weak_spots(spark, data_dir), capsys)
+    # The plan is printed top down, so this is an aggregate with a semi-join below it and no shuffle in between.
+    filtered_first = r"partial_max_by(?:(?!Exchange|FileScan).)*?BroadcastHashJoin[^\n]*LeftSemi"
+    assert len(re.findall(filtered_first, plan, re.DOTALL)) == 2
+
+
 @pytest.mark.parametrize("length", [3, 4, 5])
 def test_short_labels_meet_under_a_hundredth_of_the_others(spark, length):
     draw, keys = random.Random(length), []

@@ -6,7 +6,7 @@ A portfolio is a table of ``(owner_id, domain_name)``. Names on both sides are s
 from datetime import datetime
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import beside_keyword, canonical, has_token, swapped, whole_days
@@ -265,6 +265,12 @@ def portfolio_combo_squats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _trigrams(label: str) -> Column:
+    """The distinct runs of three characters in a label that has at least one."""
+    starts = F.sequence(F.lit(1), F.length(label) - 2)
+    return F.array_distinct(F.transform(starts, lambda start: F.substring(label, start, 3)))
+
+
 def approx_similar_portfolio_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queried labels that share at least 60% of their trigrams (Jaccard) with a different, protected label.
 
@@ -281,7 +287,6 @@ def approx_similar_portfolio_names(spark: SparkSession, data_dir: str) -> DataFr
     names = portfolio.select("domain_name", F.lit(True).alias("is_protected")).union(
         records.select("query_name", F.lit(False))
     )
-    runs = F.transform(F.sequence(F.lit(1), F.length("label") - 2), lambda start: F.substring("label", start, 3))
     trigrams = (
         registered_names(names, "domain_name", suffix_rules, "is_protected")
         .select("label", "is_protected")
@@ -289,7 +294,7 @@ def approx_similar_portfolio_names(spark: SparkSession, data_dir: str) -> DataFr
         .checkpoint()
         .where(F.length("label") >= 3)
         .repartition(task_count(spark), "label")
-        .withColumn("trigram", F.explode(F.array_distinct(runs)))
+        .withColumn("trigram", F.explode(_trigrams("label")))
     )
     usage = trigrams.where(is_protected).groupBy("trigram").agg(F.count("*").alias("uses")).checkpoint()
 
@@ -297,31 +302,36 @@ def approx_similar_portfolio_names(spark: SparkSession, data_dir: str) -> DataFr
     shared_part, whole = MIN_TRIGRAM_SIMILARITY.as_integer_ratio()
     may_lack = (F.size("rarest_first") * (whole - shared_part) / whole).cast("int")
     front = F.filter(F.slice("rarest_first", 1, may_lack + 2), lambda entry: entry["uses"].isNotNull())
-    one_suffices = F.size("trigrams") * shared_part <= whole
+    one_suffices = F.col("size") * shared_part <= whole
     ordered = (
         skew_join(trigrams, usage, ["trigram"], "left", salt_by="label", table_rows=usage.count())
         .groupBy("label", "is_protected")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "trigram"))).alias("rarest_first"))
-        .withColumns({"trigrams": F.col("rarest_first.trigram"), "front": front["trigram"]})
+        .withColumns({"size": F.size("rarest_first"), "front": front["trigram"]})
     )
     keys = (
         ordered.withColumn("one", F.explode_outer("front"))
         .withColumn("other", F.explode_outer("front"))
         .where((F.col("one") < F.col("other")) | ((F.col("one") == F.col("other")) & one_suffices))
-        .select("label", "trigrams", F.xxhash64("one", "other").alias("key"), "is_protected")
+        .select("label", "size", F.xxhash64("one", "other").alias("key"), "is_protected")
     )
-    protected = keys.where(is_protected).drop("is_protected").toDF("protected_label", "protected_trigrams", "key")
+    protected = keys.where(is_protected).drop("is_protected").toDF("protected_label", "protected_size", "key")
     protected = protected.checkpoint()
-    suspects = keys.where(~is_protected).drop("is_protected").toDF("suspect_label", "suspect_trigrams", "key")
+    suspects = keys.where(~is_protected).drop("is_protected").toDF("suspect_label", "suspect_size", "key")
 
-    shared = F.size(F.array_intersect("protected_trigrams", "suspect_trigrams"))
-    both_sizes = F.size("protected_trigrams") + F.size("suspect_trigrams")
-    is_similar = shared * (whole + shared_part) >= both_sizes * shared_part
+    sizes = F.col("protected_size"), F.col("suspect_size")
+    in_common = F.size(F.array_intersect(_trigrams("protected_label"), _trigrams("suspect_label")))
+    shared, both_sizes = F.col("shared"), sizes[0] + sizes[1]
     return (
         skew_join(suspects, protected, ["key"], salt_by="suspect_label", table_rows=protected.count())
-        .where((F.col("protected_label") != F.col("suspect_label")) & is_similar)
-        .select("protected_label", "suspect_label", (shared / (both_sizes - shared)).alias("similarity"))
+        .where(F.col("protected_label") != F.col("suspect_label"))
+        .where(F.least(*sizes) * whole >= F.greatest(*sizes) * shared_part)
+        .drop("key")
         .distinct()
+        # As the output of a generator, the trigrams are compared once per distinct pair and not within the join.
+        .withColumn("shared", F.explode(F.array(in_common)))
+        .where(shared * (whole + shared_part) >= both_sizes * shared_part)
+        .select("protected_label", "suspect_label", (shared / (both_sizes - shared)).alias("similarity"))
     )
 
 

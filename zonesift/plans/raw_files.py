@@ -28,7 +28,8 @@ from zonesift.plans.detection import (
 from zonesift.plans.ingest import ChunkStore, Layout, ingest_contents
 from zonesift.plans.reports import ANALYSIS_TIME
 from zonesift.sources import schemas
-from zonesift.sources.files import arrow_path, ensure_checkpoint_dir, work_folder
+from zonesift.sources.characters import default_char_pairs
+from zonesift.sources.files import arrow_path, ensure_checkpoint_dir, matching_paths, work_folder
 from zonesift.sources.measurements import RAW_NAMES, ROW_KEY, read_measurements
 from zonesift.sources.schemas import SOURCE_AND_DATE_FOLDERS
 
@@ -222,8 +223,9 @@ def fetch_and_scan_archive(
     pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
     downloads = spark.read.schema(schemas.RAW_FILES).parquet(f"{data_dir}/raw_files.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
-    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
+    own_pairs = matching_paths(spark, f"{data_dir}/char_pairs.parquet")
+    char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(*own_pairs) if own_pairs else default_char_pairs(spark)
 
     folder = work_folder(spark, "archive-scan")
     store = ChunkStore(spark, f"{folder}/chunks")
