@@ -63,14 +63,16 @@ def near_duplicate_groups(
     signed = spark.read.schema(signed.schema).parquet(f"{folder}/signatures")
 
     # Of documents with equal sets, only the first goes on to the buckets.
-    same_set = ["n_shingles", "set_hash", "bands"]
-    nonempty = signed.where(F.col("n_shingles") > 0)
-    sets = nonempty.groupBy(*same_set).agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    same_set = ["set_hash", "bands_hash"]
+    nonempty = signed.where(F.col("n_shingles") > 0).withColumn("bands_hash", F.xxhash64("bands"))
+    sets = nonempty.groupBy(*same_set, "n_shingles", "bands").agg(
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+    )
     copied = sets.where(F.col("copies") > 1).select(*same_set, F.col("doc_id").alias("b")).checkpoint()
     copies = skew_join(nonempty, copied, same_set, salt_by="doc_id", table_rows=copied.count())
     copy_links = copies.select(F.col("doc_id").alias("a"), "b")
 
-    entries = sets.select("doc_id", "n_shingles", F.explode("bands").alias("band"))
+    entries = sets.select("doc_id", "n_shingles", "set_hash", F.explode("bands").alias("band"))
     buckets = (
         entries.groupBy("band")
         .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
@@ -80,7 +82,7 @@ def near_duplicate_groups(
     )
     members = (
         skew_join(entries, buckets, ["band"], salt_by="doc_id", table_rows=buckets.count())
-        .select("pivot", "doc_id", (F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight"))
+        .select("pivot", "doc_id", "set_hash", (F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight"))
         .distinct()
         .checkpoint()
     )
@@ -141,18 +143,18 @@ def _worth_comparing(members: DataFrame, texts: DataFrame, shingle_words: int, t
     ids = members.select("doc_id").distinct()
     ids = F.broadcast(ids) if fits_broadcast(texts.sparkSession, members.count()) else ids.hint("merge")
     shingles = texts.join(ids, "doc_id", "left_semi").mapInArrow(
-        partial(_list_shingles, shingle_words=shingle_words), "doc_id long, n_shingles long, shingle long"
+        partial(_list_shingles, shingle_words=shingle_words), "set_hash long, shingle long"
     )
-    hopeless = (
+    unshared = (
         shingles.groupBy("shingle")
-        .agg(F.count("*").alias("holders"), F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n_shingles"))
-        .where(F.col("holders") == 1)
-        .groupBy("doc_id", "n_shingles")
-        .agg((F.col("n_shingles") - F.count("*")).alias("shared"))
-        .where(F.col("shared") * threshold.denominator < F.col("n_shingles") * threshold.numerator)
-        .select("doc_id", (F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight"))
+        .agg(F.min("set_hash").alias("set_hash"), F.max("set_hash").alias("last_holder"))
+        .where(F.col("set_hash") == F.col("last_holder"))
+        .groupBy("set_hash")
+        .agg(F.count("*").alias("unshared"))
     )
-    return members.join(hopeless.hint("merge"), ["doc_id", "weight"], "left_anti")
+    size = F.col("weight") - DOCUMENT_SHINGLES
+    may_link = (size - F.zeroifnull("unshared")) * threshold.denominator >= size * threshold.numerator
+    return members.join(unshared.hint("merge"), "set_hash", "left").where(may_link)
 
 
 def _tiles_across_blocks(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
@@ -246,6 +248,10 @@ def super_min_hash(sets: list[np.ndarray], slots: int = SIGNATURE_SLOTS) -> np.n
     return signatures
 
 
+def _set_hashes(sets: list[np.ndarray]) -> np.ndarray:
+    return np.array([xxhash.xxh3_64_intdigest(members) for members in sets], np.uint64).view(np.int64)
+
+
 def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int, band_slots: int) -> Iterator[pa.RecordBatch]:
     n_bands = SIGNATURE_SLOTS // band_slots
     for batch in slices(batches):
@@ -254,12 +260,11 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int, band_slots: int
         bands = np.arange(n_bands, dtype=np.uint64)
         for slot in range(band_slots):
             bands = mix(bands * GOLDEN + signatures[:, slot : n_bands * band_slots : band_slots])
-        set_hashes = np.array([xxhash.xxh3_64_intdigest(members) for members in sets], np.uint64)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(members) for members in sets],
-                "set_hash": set_hashes.view(np.int64),
+                "set_hash": _set_hashes(sets),
                 "bands": pa.ListArray.from_arrays(np.arange(len(sets) + 1) * n_bands, bands.ravel().view(np.int64)),
             }
         )
@@ -268,14 +273,8 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int, band_slots: int
 def _list_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = shingle_sets(batch["text"], shingle_words)
-        sizes = [len(members) for members in sets]
-        yield pa.record_batch(
-            {
-                "doc_id": np.repeat(batch["doc_id"].to_numpy(), sizes),
-                "n_shingles": np.repeat(sizes, sizes),
-                "shingle": np.concatenate(sets).view(np.int64),
-            }
-        )
+        holders = np.repeat(_set_hashes(sets), [len(members) for members in sets])
+        yield pa.record_batch({"set_hash": holders, "shingle": np.concatenate(sets).view(np.int64)})
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
