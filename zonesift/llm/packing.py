@@ -1,20 +1,22 @@
 """Packing documents into training sequences so that those sharing a sequence are about the same things.
 
-The corpus is dealt into shards of bounded size, each with a BM25 inverted index over token ids. The document that opens
-a sequence is its *seed*. Its best unused neighbours fill the sequence, and the one that overflows seeds the next.
+The corpus is cut into shards of bounded size, each with a BM25 inverted index over token ids. Documents are sent to
+shards by their most telling term, so that a shard holds likely neighbours however large the corpus is. The document
+that opens a sequence is its *seed*. Its best unused neighbours fill the sequence, and the one that overflows seeds the
+next.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonesift.llm.tokens import TokenTable, tokenise
 from zonesift.llm.words import binary_array, binary_values, offsets, ranges, slices
+from zonesift.operators.skew import task_count
 
 SHARD_TOKENS = 2_000_000
 # What a document weighs in a shard besides its tokens, so that a shard of tiny documents is bounded too.
@@ -57,15 +59,37 @@ def pack_sequences(tokens: TokenTable, window: int = 1024, shard_tokens: int = S
     rarity = np.log1p((n_documents - containing + 0.5) / (containing + 0.5)).astype(np.float32)
     dtype, mean_length = tokens.dtype, n_tokens / max(n_documents, 1)
 
+    @F.arrow_udf("int")
+    def lead_term(ids: pa.Array) -> pa.Array:
+        parts = (binary_values(part["ids"], dtype) for part in slices([pa.record_batch({"ids": ids})], "ids"))
+        return pa.array([term for part in parts for term in _lead_terms(*part, rarity)], pa.int32())
+
+    # The corpus is laid out by lead term and cut into equal shards. A document takes a hashed place in the stretch of
+    # its term, so a term that leads very many fills many shards. The vocabulary bounds the number of stretches.
+    led = tokens.rows.withColumn("term", lead_term("ids"))
+    stretches = (
+        led.groupBy("term")
+        .agg(F.sum(F.col("n_tokens") + DOCUMENT_TOKENS).alias("extent"))
+        .withColumn("begin", F.sum("extent").over(Window.orderBy("term")) - F.col("extent"))
+    )
+    place = F.col("begin") + F.pmod(F.xxhash64("doc_id"), "extent")
+
     def pack_shard(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("doc_id", "ascending"), ("ids", "ascending")])
         index = _InvertedIndex(*binary_values(rows["ids"].combine_chunks(), dtype), rarity, mean_length)
         order = _greedy_order(index, rows["n_tokens"].to_pylist(), window)
         return _cut_into_pieces(rows.take(order), dtype, window, first_sequence=key[0].as_py() << 32)
 
-    shards = max(1, math.ceil((n_tokens + DOCUMENT_TOKENS * n_documents) / shard_tokens))
-    sharded = tokens.rows.withColumn("shard", F.pmod(F.xxhash64("doc_id"), shards))
-    return sharded.groupBy("shard").applyInArrow(pack_shard, PIECES)
+    # Shards are dealt to the tasks in turn, since hashing so few large groups would load them unevenly.
+    tasks = task_count(tokens.rows.sparkSession)
+    return (
+        led.join(F.broadcast(stretches), "term", "left")
+        .select("doc_id", "n_tokens", "ids", F.floor(place / shard_tokens).alias("shard"))
+        .withColumn("task", (F.col("shard") % tasks).cast("int"))
+        .repartitionById(tasks, "task")
+        .groupBy("shard", "task")
+        .applyInArrow(pack_shard, PIECES)
+    )
 
 
 def _term_counts(ids: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,6 +107,15 @@ def _count_documents(batches: Iterator[pa.RecordBatch], dtype: np.dtype, size: i
     yield pa.record_batch({"term": np.flatnonzero(counts), "count": counts[counts > 0]})
 
 
+def _lead_terms(ids: np.ndarray, bounds: np.ndarray, rarity: np.ndarray) -> list[int]:
+    """For each document, the term with the greatest count times rarity; of several, the smallest."""
+    documents, terms, counts = _term_counts(ids, bounds, len(rarity))
+    weights = counts * rarity.take(terms)
+    firsts = np.flatnonzero(np.diff(documents, prepend=-1))
+    best = np.flatnonzero(weights == np.maximum.reduceat(weights, firsts).take(documents))
+    return terms[best[np.searchsorted(best, firsts)]].tolist()
+
+
 class _InvertedIndex:
     """For each term, the documents of one shard that hold it, with its BM25 weight in each."""
 
