@@ -12,6 +12,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyarrow import parquet
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
@@ -82,6 +83,22 @@ def test_files_hold_every_document_in_order(spark, tmp_path):
         tokens.read_token_files(spark, str(tmp_path)).collect()
 
 
+def test_tasks_that_die_between_two_files_are_redone(spark, tmp_path, monkeypatch):
+    atomic_output, deaths = tokens.atomic_output, tmp_path / "deaths"
+
+    def dying_once(file_system, path, run_token):
+        if TaskContext.get().attemptNumber() == 0 and path.endswith("-00001.svb"):
+            deaths.touch()
+            os._exit(1)
+        return atomic_output(file_system, path, run_token)
+
+    monkeypatch.setattr(tokens, "atomic_output", dying_once)
+    rows = [(seed, " ".join(prose(seed, 50))) for seed in range(100)]
+    tokens.write_token_files(tokens.tokenise(table(spark, rows)), f"{tmp_path}/store", file_bytes=1000)
+    stored = tokens.read_token_files(spark, f"{tmp_path}/store").orderBy("start").select("doc_id", "ids").collect()
+    assert deaths.exists() and stored == [(doc_id, as_bytes(ids_of(text))) for doc_id, text in rows]
+
+
 def test_pieces_cover_each_document_and_fill_their_sequences(spark):
     rows = list(enumerate([*ODD_TEXTS, *["a tie"] * 9, *(" ".join(prose(seed, seed)) for seed in range(150))]))
     tokenised = tokens.tokenise(table(spark, [*rows, (None, "no id")]))
@@ -112,6 +129,16 @@ def test_a_sequence_holds_documents_of_one_topic(spark):
     assert len({(piece.sequence_id, piece.doc_id % 3) for piece in pieces}) == 3
 
 
+def test_topics_stay_together_and_a_large_one_is_split_over_shards(spark):
+    topics = ["apple"] * 6 + "pear plum iron gold lead zinc dog cat horse sheep goat wolf".split()
+    rows = [(number, f" {topics[number % 18]}" * 6 + " the") for number in range(18 * 40)]
+    # A shard has room for about twenty documents, so one drawn at random would seldom hold two of a small topic.
+    pieces = packing.pack_sequences(tokens.tokenise(table(spark, rows)), window=32, shard_tokens=20 * 108).collect()
+    sequences = {piece.sequence_id for piece in pieces}
+    assert len({(piece.sequence_id, topics[piece.doc_id % 18]) for piece in pieces}) == len(sequences)
+    assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 40
+
+
 def test_ties_go_to_the_smaller_id_and_repeated_rows_are_each_packed(spark):
     rows = [(3, "same"), (1, "same"), (2, "same"), (2, "same")]
     pieces = packing.pack_sequences(tokens.tokenise(table(spark, rows))).orderBy("offset").collect()

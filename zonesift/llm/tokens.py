@@ -33,7 +33,7 @@ from tokenizers import Tokenizer
 from zonesift.llm import ByValue
 from zonesift.llm.words import binary_array, binary_values, offsets, ranges, slices
 from zonesift.operators.skew import task_count
-from zonesift.sources.files import arrow_path, atomic_output, hadoop_path, work_folder
+from zonesift.sources.files import arrow_path, atomic_output, ensure_checkpoint_dir, hadoop_path, work_folder
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # Each Python worker remembers the ids of this many bytes of words, and looks up this many bytes of text at a time.
@@ -191,6 +191,7 @@ def write_token_files(tokens: TokenTable, folder: str, file_bytes: int = FILE_BY
     a store without files. A retried task writes the same files again, and only the manifest makes them count.
     """
     spark = tokens.rows.sparkSession
+    ensure_checkpoint_dir(spark)
     counts = (
         tokens.rows.select("ids")
         .mapInArrow(partial(_count_ids, dtype=tokens.dtype, size=tokens.vocabulary_size), "token_id long, count long")
