@@ -1,9 +1,9 @@
 """Scoring documents with a hashed maximum-entropy language model (after Mikolov et al., 2011).
 
-Each token is mapped to a *symbol*. A frequent word has a symbol of its own; any other shares one with the words that end
-like it. The probability of a symbol is factored over a tree of classes, with a small softmax at each node, whose logits
-add up the weights of the previous symbol, the previous two, and the one before the previous. The weights lie in hashed
-tables of fixed size. Within a shared symbol, a word gets its smoothed share of the corpus counts.
+Each token is mapped to a *symbol*. A frequent word has a symbol of its own; any other shares one with the words that
+end like it. The probability of a symbol is factored over a tree of classes, with a small softmax at each node, whose
+logits add up the weights of the previous symbol, the previous two, and the one before the previous. The weights lie in
+hashed tables of fixed size. Within a shared symbol, a word gets its smoothed share of the corpus counts.
 
 The vocabulary grows with the corpus, so it stays a table. Only its most frequent words are broadcast.
 """
@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonesift.llm import ByValue
@@ -79,7 +79,12 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_words: int
     )
     vocabulary.write.parquet(f"{folder}/vocabulary")
     vocabulary = spark.read.schema(vocabulary.schema).parquet(f"{folder}/vocabulary")
-    frequent = vocabulary.orderBy(F.col("word") != END_KEY, F.desc("count"), "word").limit(broadcast_words)
+
+    # The histogram of the counts tells where to cut. A top-k would send the best of every partition to one task.
+    histogram = vocabulary.groupBy("count").agg(F.count("*").alias("words"))
+    ranked = histogram.withColumn("as_frequent", F.sum("words").over(Window.orderBy(F.desc("count"))))
+    highest_rare_count = ranked.where(F.col("as_frequent") > broadcast_words).agg(F.max("count")).first()[0] or 0
+    frequent = vocabulary.where(F.col("count") > highest_rare_count)
     endings = vocabulary.groupBy(F.pmod("word", ENDINGS).alias("ending")).agg(
         F.sum("count").alias("tokens"), F.count("*").alias("words")
     )
@@ -144,6 +149,7 @@ class Lexicon:
 
     def __init__(self, frequent: pa.Table, endings: pa.Table):
         self.n_tokens, self.n_words = (int(endings[name].to_numpy().sum()) for name in ("tokens", "words"))
+        frequent = frequent.sort_by([("count", "descending"), ("word", "ascending")])
         self.keys = pd.Index(frequent["word"].to_numpy())
         word_masses = frequent["count"].to_numpy() + 1.0
         word_endings = self.keys.to_numpy() % ENDINGS
