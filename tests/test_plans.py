@@ -25,12 +25,12 @@ def columns_read(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
 
-def test_scoring_is_one_narrow_scan_and_shuffles_no_pairs(spark, data_dir, capsys):
+def test_scoring_is_one_narrow_scan_and_shuffles_only_brand_matches(spark, data_dir, capsys):
     plan = final_plan(detection.score_pairs(spark, data_dir), capsys)
     list_columns = {"list_name", "entry", "kind", "original", "substitute", "rule_text"}
     other_scans = [columns for columns in columns_read(plan) if not columns <= list_columns]
     assert other_scans == [{"query_name", "cname_name", "mx_address", "ns_address"}]
-    # Besides the names, only their distinct pieces, the brands and the tails of the suffix rules are shuffled.
+    # Besides the names and the suffix rules, only the brand rule's pieces and its few matches are shuffled.
     shuffle_keys = set(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
     assert shuffle_keys <= {"domain", "suspect", "suspect_text", "target_text", "tail"}
     assert not re.search("Python|Arrow", plan)

@@ -429,10 +429,11 @@ def resembling_texts(comparison: Comparison, brands: DataFrame, pieces: DataFram
     piece, brand = F.col("suspect_text"), F.col("target_text")
     watched, found = comparison.roles.watched, comparison.roles.found
     longest = comparison.longest_entry * (200 - percent) // percent
-    texts = {
-        "target": brands.select(brand).where(F.length(brand).between(1, longest)).distinct(),
-        "suspect": pieces.select(piece).where(F.length(piece).between(1, longest)).distinct(),
-    }
+    texts = {"target": brands.select(brand), "suspect": pieces.select(piece)}
+    # One task can make the texts of the watch-list distinct, without a shuffle.
+    texts[watched] = texts[watched].coalesce(1)
+    for role, rows in texts.items():
+        texts[role] = rows.where(F.length(f"{role}_text").between(1, longest)).distinct()
 
     length, other_length = F.length(f"{watched}_text"), F.col("other_length")
     band = F.sequence(F.ceil(length * percent / (200 - percent)), F.floor(length * (200 - percent) / percent))
@@ -486,7 +487,7 @@ def brand_imitations(comparison: Comparison, suffix_rules: DataFrame) -> DataFra
     tasks = task_count(brands.sparkSession)
     return (
         sides[found]
-        .join(of_watched.repartition(tasks, watched, f"{found}_text"), f"{found}_text")
+        .join(of_watched.repartition(tasks, "suspect_text", "target_text"), f"{found}_text")
         .where(F.col("own_label") != F.col("target_text"))
         .repartition(tasks, found)
         .groupBy("target", "suspect")
