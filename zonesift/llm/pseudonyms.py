@@ -22,6 +22,27 @@ FEISTEL_STEPS = 10
 # Dates are permuted among the days of the years 1900 to 2099, of which there are 17 * 4297.
 FIRST_DAY = datetime.date(1900, 1, 1)
 DAY_MODULI = 17, 4297
+MONTHS = "January February March April May June July August September October November December".split()
+
+# The length of an international bank account number (ISO 13616), and the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL",
+    24: "AD CZ ES MD PK RO SA SE SK TN",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC SM",
+    28: "AL AZ CY HU LB PL",
+    29: "BR EG QA UA",
+    30: "JO KW",
+    31: "MT",
+}
 
 MAILBOX = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?=[A-Za-z0-9-]{1,63}+\.[A-Za-z0-9])"
 
@@ -35,11 +56,11 @@ def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def pseudonymise(documents: DataFrame, key: str, reverse: bool = False) -> DataFrame:
     """``(doc_id, text, n_replaced, replaced)`` with personal data replaced, or with ``reverse`` restored.
 
-    Covered are card numbers that pass the Luhn check, North American and international telephone numbers, US social
-    security numbers, IPv4 addresses, calendar dates and the mailbox part of e-mail addresses. A pseudonym is valid by
-    the same rule and keeps the length and separators. What only looks like such a value stays. ``replaced`` lists the
-    ``kind`` and ``pseudonym`` of each, in text order. A digest of the key is part of the query plan, so plans and event
-    logs must be guarded like the key.
+    Covered are card numbers that pass the Luhn check, IBANs with right check digits, North American and international
+    telephone numbers, US social security numbers, IPv4 addresses, calendar dates and the mailbox part of e-mail
+    addresses. A pseudonym is valid by the same rule and keeps the separators, and also the length unless it spells out
+    a month. What only looks like such a value stays. ``replaced`` lists the ``kind`` and ``pseudonym`` of each, in text
+    order. A digest of the key is part of the query plan, so plans and event logs must be guarded like the key.
 
     Each row is treated on its own, whatever its ``doc_id`` or length, and other columns are ignored. A null text stays
     null and an empty one empty, with nothing replaced. An empty table gives no rows.
@@ -47,7 +68,7 @@ def pseudonymise(documents: DataFrame, key: str, reverse: bool = False) -> DataF
     secret = F.lit(hashlib.sha256(key.encode()).hexdigest()[:32])
     # The first lookahead lets the search pass over most characters with one test. The others keep longer numbers whole.
     shapes = "|".join(kind.shape for kind in KINDS)
-    numbers = rf"(?=[0-9+(])(?<![A-Za-z0-9_])(?<![0-9][./-])(?:{shapes})(?![A-SU-Za-z0-9_]|[./-][0-9])"
+    numbers = rf"(?=[0-9A-Z+(])(?<![A-Za-z0-9_])(?<![0-9][./-])(?:{shapes})(?![A-SU-Za-z0-9_]|[./-][0-9])"
     with_mailboxes = f"{MAILBOX}|{numbers}"
     text = F.col("text").cast("string")
     has_mailbox = text.contains("@")
@@ -83,10 +104,11 @@ def _substitute(value: Column, secret: Column, reverse: bool) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     for kind in KINDS:
         domain = kind.domain(value, digits)
-        new_digits = _permute_pair(domain, F.concat(secret, F.lit(kind.name)), reverse)
+        permuted = _permute_pair(domain, F.concat(secret, F.lit(kind.name)), reverse)
+        pseudonym = _with_digits(value, permuted) if kind.only_digits_change else permuted
         result = result.when(
             F.when(value.rlike(f"^(?:{kind.shape})$"), domain.valid),
-            F.struct(F.lit(kind.name).alias("kind"), _with_digits(value, new_digits).alias("pseudonym")),
+            F.struct(F.lit(kind.name).alias("kind"), pseudonym.alias("pseudonym")),
         )
     return result.otherwise(F.struct(F.lit(None).cast("string").alias("kind"), value.alias("pseudonym")))
 
@@ -177,6 +199,23 @@ def _card(value: Column, digits: Column) -> Domain:
     return _any_digits(digits.endswith(_luhn_digit(payload)), F.substr(payload, F.lit(2)), complete)
 
 
+def _bank_account(value: Column, digits: Column) -> Domain:
+    """The country and all other letters of an IBAN stay. Its two check digits are computed anew."""
+    compact = F.replace(value, F.lit(" "))
+    country, account = F.substring(compact, 1, 2), F.substr(compact, F.lit(5))
+
+    def append(remainder: Column, character: Column) -> Column:
+        number = F.conv(character, 36, 10).cast("int")
+        return (remainder * F.when(number < 10, 10).otherwise(100) + number) % 97
+
+    def complete(account_digits: Column) -> Column:
+        rearranged = F.concat(_with_digits(account, account_digits), country, F.lit("00"))
+        return F.format_string("%02d%s", 98 - F.aggregate(F.split(rearranged, ""), F.lit(0), append), account_digits)
+
+    free = F.substr(digits, F.lit(3))
+    return _any_digits((F.length(free) >= 2) & (complete(free) == digits), free, complete)
+
+
 def _north_american_phone(value: Column, digits: Column) -> Domain:
     """Area code and exchange each run from 200 to 999. A leading 1 stays.
 
@@ -239,23 +278,38 @@ def _ipv4_address(value: Column, digits: Column) -> Domain:
     )
 
 
+def _any_day(year: Column, month: Column, day: Column, spell: Callable[[Column], Column]) -> Domain:
+    """The domain of calendar days, in which a day gets the same pseudonym however it is written."""
+    number = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(FIRST_DAY))
+    return Domain(
+        valid=number.between(0, DAY_MODULI[0] * DAY_MODULI[1] - 1),
+        pair=(F.floor(number / DAY_MODULI[1]), number % DAY_MODULI[1]),
+        moduli=DAY_MODULI,
+        digits=lambda left, right: spell(F.date_add(F.lit(FIRST_DAY), (left * DAY_MODULI[1] + right).cast("int"))),
+    )
+
+
 def _date(value: Column, digits: Column) -> Domain:
-    """The separator tells the order of the fields. A day gets the same pseudonym however it is written."""
+    """The separator tells the order of the fields."""
     orders = {"-": "yyyyMMdd", ".": "ddMMyyyy", "/": "MMddyyyy"}
     order = F.coalesce(*(F.when(value.contains(separator), fields) for separator, fields in orders.items()))
     year, month, day = (F.substring(digits, F.instr(order, field), len(field)) for field in ("yyyy", "MM", "dd"))
-    number = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(FIRST_DAY))
 
-    def spell(left: Column, right: Column) -> Column:
-        new = F.date_add(F.lit(FIRST_DAY), (left * DAY_MODULI[1] + right).cast("int"))
+    def spell(new: Column) -> Column:
         return F.coalesce(*(F.when(order == fields, F.date_format(new, fields)) for fields in orders.values()))
 
-    return Domain(
-        valid=number.between(0, DAY_MODULI[0] * DAY_MODULI[1] - 1),
-        pair=(F.floor(number / DAY_MODULI[1]), number % DAY_MODULI[1]),
-        moduli=DAY_MODULI,
-        digits=spell,
-    )
+    return _any_day(year, month, day, spell)
+
+
+def _written_date(value: Column, digits: Column) -> Domain:
+    """``3 March 2021`` or ``March 3, 2021``. The pseudonym is a whole date that is written the same way."""
+    month = F.array_position(F.lit(MONTHS), F.regexp_extract(value, "[A-Za-z]+", 0))
+
+    def spell(new: Column) -> Column:
+        month_first, day_first = F.date_format(new, "MMMM d, yyyy"), F.date_format(new, "d MMMM yyyy")
+        return F.when(value.contains(","), month_first).otherwise(day_first)
+
+    return _any_day(F.substring(digits, -4, 4), month, F.left(digits, F.length(digits) - 4), spell)
 
 
 class Kind(NamedTuple):
@@ -264,10 +318,18 @@ class Kind(NamedTuple):
     name: str
     shape: str
     domain: Callable[[Column, Column], Domain]
+    only_digits_change: bool = True
+
 
+_MONTH = f"(?:{'|'.join(MONTHS)})"
+_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
 
 KINDS = [
-    Kind("card", r"[2-6][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
+    Kind("card", r"[2-9][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
+    Kind("bank_account", f"(?=[A-Z][A-Z][0-9])(?:{_IBAN})", _bank_account),
     Kind(
         "phone",
         r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+1 ?[0-9]{10}",
@@ -277,4 +339,5 @@ KINDS = [
     Kind("social_security_number", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security_number),
     Kind("ipv4_address", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ipv4_address),
     Kind("date", r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}", _date),
+    Kind("date", f"(?:[1-9][0-9]? {_MONTH}|{_MONTH} [1-9][0-9]?,) [0-9]{{4}}", _written_date, only_digits_change=False),
 ]
