@@ -6,12 +6,15 @@ nothing new appears. Every byte of a layer knows the stretch of the original tex
 
 import binascii
 import bz2
+import html
+import io
 import lzma
 import re
 import unicodedata
 import zlib
 from collections import deque
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from typing import NamedTuple
 
 import numpy as np
@@ -39,6 +42,7 @@ URL_ESCAPE = rb"%([0-9A-Fa-f]{2})"
 # Backslash escapes, HTML references, and in UTF-8 the full-width forms, zero-width characters and soft hyphen.
 UNICODE_DISGUISE = (
     rb"[\\%]u([0-9A-Fa-f]{4})|\\U([0-9A-Fa-f]{8})|\\u\{([0-9A-Fa-f]{1,6})\}|\\x([0-9A-Fa-f]{2})"
+    rb"""|\\(?P<quoted>["'/\\rn])|(?P<named>&(?:amp|apos|colon|equals|lowbar|plus|quot|sol);)"""
     rb"|&#[xX]([0-9A-Fa-f]{1,6});|&#(?P<decimal>[0-9]{1,7});"
     rb"|\xef[\xbc\xbd][\x80-\xbf]|\xe2\x80[\x8b-\x8d]|\xe2\x81\xa0|\xef\xbb\xbf|\xc2\xad"
 )
@@ -49,6 +53,8 @@ COMPRESSED_START = (
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
     rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
+# A decoder returns nothing of the step in which it meets damage, so a damaged stream is read again byte by byte.
+_DAMAGE = OSError, MemoryError, zlib.error, lzma.LZMAError, zstandard.ZstdError
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "encodings": pa.list_(pa.string())})
 _FINDINGS = pa.struct({"spans": pa.list_(_SPAN), "redacted": pa.string()})
@@ -174,6 +180,10 @@ def _plain_character(match: re.Match) -> bytes:
     """What a disguised character stands for: nothing if it is invisible. The result is never longer than the match."""
     if match.lastindex is None:
         character = match[0].decode()
+    elif match.lastgroup == "quoted":
+        character = match["quoted"].decode().replace("r", "\r").replace("n", "\n")
+    elif match.lastgroup == "named":
+        character = html.unescape(match["named"].decode())
     else:
         code_point = int(match[match.lastindex], 10 if match.lastgroup == "decimal" else 16)
         character = chr(code_point) if code_point <= 0x10FFFF else "?"
@@ -198,26 +208,46 @@ def _base64_contents(layer: _Layer) -> Iterator[_Layer]:
 
 
 def _decompressed(layer: _Layer, allowance: Callable[[], int]) -> Iterator[_Layer]:
-    """The content of each compressed stream in the layer, to at most one byte more than is still allowed."""
+    """The content of each compressed stream in the layer, to at most one byte more than is still allowed.
+
+    A stream that is cut off, damaged or has a wrong checksum still gives away all that precedes the fault.
+    """
     for match in re.finditer(COMPRESSED_START, layer.data):
         stream, limit = memoryview(layer.data)[match.start() :], allowance() + 1
-        try:
-            if match.lastgroup == "zstd":
-                data, unused = zstandard.ZstdDecompressor().stream_reader(stream).read(limit), 0
-            else:
-                if match.lastgroup == "bzip2":
-                    decoder = bz2.BZ2Decompressor()
-                elif match.lastgroup == "xz":
-                    decoder = lzma.LZMADecompressor()
-                else:
-                    decoder = zlib.decompressobj(zlib.MAX_WBITS | 32)
-                data, unused = decoder.decompress(stream, limit), len(decoder.unused_data)
-        except (OSError, zlib.error, lzma.LZMAError, zstandard.ZstdError):
-            continue
+        for step in len(stream), 1:
+            data, used = bytearray(), 0
+            with suppress(*_DAMAGE):
+                for piece, used in _decoded_pieces(stream, match.lastgroup, limit, step):
+                    data += piece
+                break
         if data:
             starts = np.broadcast_to(layer.starts[match.start()], len(data))
-            ends = np.broadcast_to(layer.ends[-1 - unused], len(data))
-            yield _Layer(data, starts, ends, (*layer.encodings, match.lastgroup))
+            ends = np.broadcast_to(layer.ends[match.start() + used - 1], len(data))
+            yield _Layer(bytes(data), starts, ends, (*layer.encodings, match.lastgroup))
+
+
+def _decoded_pieces(stream: memoryview, compression: str, limit: int, step: int) -> Iterator[tuple[bytes, int]]:
+    """At most ``limit`` decoded bytes in pieces, each with how much of the stream has been used so far."""
+    if compression == "zstd":
+        # This decoder does not tell where its stream ended.
+        reader = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(stream), read_size=step)
+        while limit and (piece := reader.read1(min(limit, zstandard.BLOCKSIZE_MAX))):
+            limit -= len(piece)
+            yield piece, len(stream)
+        return
+
+    if compression == "bzip2":
+        decoder = bz2.BZ2Decompressor()
+    elif compression == "xz":
+        decoder = lzma.LZMADecompressor()
+    else:
+        decoder = zlib.decompressobj(zlib.MAX_WBITS | 32)
+    for start in range(0, len(stream), step):
+        piece = decoder.decompress(stream[start : start + step], limit)
+        limit -= len(piece)
+        yield piece, start + step - len(decoder.unused_data)
+        if decoder.eof or not limit:
+            return
 
 
 def _redacted(text: str, spans: list[tuple]) -> str:
