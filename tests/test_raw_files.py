@@ -19,7 +19,7 @@ from zonesift.plans.detection import RuleTables
 from zonesift.plans.ingest import ChunkStore, Layout, convert_to_csv, ingest_contents, ingest_from_disk
 from zonesift.sources import measurements
 from zonesift.sources.files import BatchLog
-from zonesift.sources.measurements import RAW_NAMES, conformed, read_measurements
+from zonesift.sources.measurements import RAW_NAMES, ROW_KEY, conformed, read_measurements, stream_measurements
 from zonesift.streaming import feeds
 
 
@@ -165,7 +165,13 @@ def both_forms(spark, data_dir, duck, tmp_path_factory) -> tuple[str, str]:
 
 @pytest.mark.parametrize(
     "query",
-    [detection.found_domains, hosting.address_churn, history.domain_inventory_upsert, scans.phishing_scan],
+    [
+        detection.found_domains,
+        hosting.address_churn,
+        history.domain_inventory_upsert,
+        scans.phishing_scan,
+        feeds.stream_found_domains,
+    ],
     ids=lambda query: query.__name__,
 )
 def test_jobs_read_a_store_as_they_read_a_table(spark, both_forms, query):
@@ -208,6 +214,23 @@ def test_a_backlog_of_raw_files_is_streamed_whole_in_bounded_batches(spark, tmp_
     assert sorted(spark.read.parquet(batch).dropna(subset="timestamp_ms").count() for batch in batches) == [2, 8193]
 
 
+def test_a_stream_takes_each_file_of_a_store_once_it_has_a_manifest(spark, downloads, tmp_path):
+    table, store = spark.read.parquet(f"{downloads}/raw_files.parquet"), ChunkStore(spark, f"{tmp_path}/store")
+    for days, record_count in ((2, 4), 2), ((1, 2), 8195):
+        ingest_contents(table.where(F.col("file_url").isin(*map(url, days))), store)
+        feeds.start_ingest(stream_measurements(spark, store.root, ROW_KEY), f"{tmp_path}/job").awaitTermination()
+        rows = spark.read.parquet(*BatchLog(spark, f"{tmp_path}/job/rows").folders())
+        assert rows.count() == record_count
+    assert tuples(rows.groupBy("file_url").count()) == [(url(1), 8193), (url(2), 2)]
+
+
+def test_hourly_activity_finds_the_times_of_raw_files(spark, tmp_path):
+    raw = pa.table({"query_type": ["A", "A"], "timestamp": pa.array([1, 2], pa.timestamp("ns")), "status_code": [0, 3]})
+    parquet.write_table(raw, tmp_path / "dns_records.parquet")
+    hours = feeds.stream_hourly_activity(spark, str(tmp_path))
+    assert tuples(hours, "query_type", "record_count", "no_such_name", "failed") == [("A", 2, 1, 0)]
+
+
 def test_rows_without_keys_fail_the_stream_instead_of_vanishing(spark, tmp_path):
     (tmp_path / "zone.parquet").write_bytes(DOWNLOADS[url(1)])
     keyless = spark.readStream.schema(TABLES["dns_records"]).parquet(f"{tmp_path}/*.parquet")

@@ -10,6 +10,7 @@ cannot skip the columns a job does not use. Before many analyses, write such dat
 """
 
 import math
+import posixpath
 import re
 from collections.abc import Collection, Iterator
 from functools import partial
@@ -36,6 +37,8 @@ RAW_NAMES = {"timestamp_ms": "timestamp", "section_code": "section", "asn": "as"
 BEGUN_FOLDER = "_begun"
 # A stream takes about this much of a backlog per micro-batch, which bounds the work that a failure undoes.
 BATCH_BYTES = 64 << 30
+# A manifest does not weigh what its chunks do, so the backlog of a chunk store is taken by the number of files.
+BATCH_MANIFESTS = 256
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 _TICKS_PER_MILLISECOND = {"ms": 1, "us": 1_000, "ns": 1_000_000}
@@ -48,19 +51,13 @@ def read_measurements(spark: SparkSession, path: str, columns: Collection[str] |
     columns and whatever else occurs in the data, so a job that needs a column which no file has fails.
     """
     if matching_paths(spark, f"{glob_escaped(path)}/{BEGUN_FOLDER}"):
-        files = stored_chunks(spark, path)
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="manifest.json")
+        with overriding(spark, {LISTING_TASKS: task_count(spark)}):
+            files = _stored_chunks(reader.load(glob_escaped(path), "binaryFile"))
+    elif table_columns := _table_columns(spark, path):
+        schema = _table_schema(columns or [*table_columns, *NAME_COLUMNS])
+        return spark.read.schema(schema).parquet(glob_escaped(path))
     else:
-        try:
-            table = spark.read.parquet(glob_escaped(path))
-        except (AnalysisException, SparkRuntimeException) as error:
-            if error.getCondition() == "PATH_NOT_FOUND":
-                raise FileNotFoundError(f"No measurement files at {path}") from error
-            # The files lie in subfolders or have types that only raw files have.
-            table = None
-        if table is not None and set(ROW_KEY) <= set(table.columns):
-            schema = _table_schema(columns or [*table.columns, *NAME_COLUMNS])
-            return spark.read.schema(schema).parquet(glob_escaped(path))
-
         reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
         listing = reader.load(glob_escaped(path), "binaryFile")
         if listing.select("path").isEmpty():
@@ -74,24 +71,48 @@ def read_measurements(spark: SparkSession, path: str, columns: Collection[str] |
 
 
 def stream_measurements(
-    spark: SparkSession, path: str, columns: Collection[str] | None = None, batch_bytes: int = BATCH_BYTES
+    spark: SparkSession, pattern: str, columns: Collection[str] | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """The rows of the raw files or table files that arrive at ``path``, with some or all columns of a table."""
-    arrivals = spark.readStream.schema(_FILE_LISTING).load(
-        path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet", maxBytesPerTrigger=batch_bytes
-    )
-    return _rows_of(_raw_files(arrivals), columns)
+    """The rows that arrive in the folder which ``pattern`` matches, with some or all columns of a table.
+
+    Raw files and table files may arrive side by side. In a chunk store, a file arrives when its manifest is written.
+    """
+    reader = spark.readStream.schema(_FILE_LISTING).format("binaryFile").option("recursiveFileLookup", True)
+    if matching_paths(spark, f"{pattern}/{BEGUN_FOLDER}"):
+        files = _stored_chunks(reader.load(pattern, pathGlobFilter="manifest.json", maxFilesPerTrigger=BATCH_MANIFESTS))
+    else:
+        files = _raw_files(reader.load(pattern, pathGlobFilter="*.parquet", maxBytesPerTrigger=batch_bytes))
+    return _rows_of(files, columns)
+
+
+def replay_measurements(spark: SparkSession, path: str, columns: Collection[str]) -> DataFrame:
+    """What is already at ``path``, in any of the three forms, as a stream. Spark reads a table directly."""
+    # A file stream takes only folders and patterns. A name in braces is a pattern, and also matches a single file.
+    folder, name = posixpath.split(glob_escaped(path.rstrip("/")))
+    pattern = posixpath.join(folder, f"{{{name}}}")
+    if matching_paths(spark, f"{pattern}/{BEGUN_FOLDER}") or not _table_columns(spark, path):
+        return stream_measurements(spark, pattern, columns)
+    return spark.readStream.schema(_table_schema(columns)).load(pattern, "parquet", maxBytesPerTrigger=BATCH_BYTES)
+
+
+def _table_columns(spark: SparkSession, path: str) -> list[str]:
+    """The columns of the table at ``path``, or none if it holds raw files."""
+    try:
+        columns = spark.read.parquet(glob_escaped(path)).columns
+    except (AnalysisException, SparkRuntimeException) as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            raise FileNotFoundError(f"No measurement files at {path}") from error
+        # The files lie in subfolders or have types that only raw files have.
+        return []
+    return columns if set(ROW_KEY) <= set(columns) else []
 
 
-def stored_chunks(spark: SparkSession, root: str) -> DataFrame:
+def _stored_chunks(manifest_files: DataFrame) -> DataFrame:
     """``(path, file_url, first_row_no, total_rows, columns)`` of each Parquet chunk that a manifest names."""
-    reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="manifest.json")
-    with overriding(spark, {LISTING_TASKS: task_count(spark)}):
-        found = reader.load(glob_escaped(root), "binaryFile")
     manifest = F.from_json(F.col("content").cast("string"), schemas.MANIFEST, {"mode": "FAILFAST"})
     first_row_no = (F.col("chunk_no") - 1) * F.col("chunksize")
     return (
-        found.select("path", F.inline(F.array(manifest)))
+        manifest_files.select("path", F.inline(F.array(manifest)))
         .where(F.col("chunk_count") > 0)
         .withColumn("chunk_no", F.explode(F.sequence(F.lit(1), "chunk_count")))
         .select(
@@ -148,7 +169,7 @@ def _table_schema(columns: Collection[str] | None) -> str:
 
 
 def _raw_files(listing: DataFrame) -> DataFrame:
-    """Files found on disk, described like :func:`stored_chunks`. The path stands in for the URL."""
+    """Files found on disk, described like :func:`_stored_chunks`. The path stands in for the URL."""
     described = listing.select("path", footer_facts(F.col("path")).alias("footer"))
     return described.select("path", F.col("path").alias("file_url"), F.lit(0).alias("first_row_no"), "footer.*")
 

@@ -5,7 +5,7 @@ has arrived and ends; with ``{"processingTime": "5 minutes"}``, say, it runs unt
 and started again, and no row is too late to count. For a stream of raw files, see ``stream_measurements``.
 
 The named queries run one job until it has caught up. A file stream takes only folders and patterns, so they put each
-table's name in braces: that is a pattern, and matches the table whether it is one file or a folder.
+log's name in braces: that is a pattern, and matches the log whether it is one file or a folder.
 """
 
 from collections.abc import Callable, Iterator, Mapping
@@ -17,13 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from zonesift.functions.expressions import MICROS_PER_DAY, MILLIS_PER_HOUR, canonical, whole_days
 from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, WORD_BITS, MeasuredFiles, row_bit
-from zonesift.operators.names import name_occurrences
+from zonesift.operators.names import NAME_COLUMNS, name_occurrences
 from zonesift.operators.skew import fits_broadcast, skew_join
 from zonesift.plans.detection import PAIR_SCHEMA, RuleTables, high_risk_pairs
 from zonesift.plans.reports import NEW_DOMAIN_DAYS
 from zonesift.sources import schemas
 from zonesift.sources.files import BatchLog, ensure_checkpoint_dir, overriding, work_folder
-from zonesift.sources.measurements import BATCH_BYTES
+from zonesift.sources.measurements import BATCH_BYTES, replay_measurements
 from zonesift.sources.schemas import NO_ERROR, NO_SUCH_NAME
 
 CATCH_UP = {"availableNow": True}
@@ -161,9 +161,7 @@ def start_name_feed(records: DataFrame, folder: str, trigger: Mapping = CATCH_UP
 
 def stream_found_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed of names never seen before."""
-    records = spark.readStream.schema(schemas.DNS_RECORDS).load(
-        f"{data_dir}/{{dns_records.parquet}}", "parquet", maxBytesPerTrigger=BATCH_BYTES
-    )
+    records = replay_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     folder = work_folder(spark, "name-feed")
     start_name_feed(records, folder).awaitTermination()
     return spark.read.schema("domain string").parquet(f"{folder}/names")
@@ -195,9 +193,7 @@ def start_alert_feed(
 
 def stream_lookalike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The high-risk alerts raised on names as they first arrive."""
-    records = spark.readStream.schema(schemas.DNS_RECORDS).load(
-        f"{data_dir}/{{dns_records.parquet}}", "parquet", maxBytesPerTrigger=BATCH_BYTES
-    )
+    records = replay_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
@@ -244,9 +240,8 @@ def start_hourly_activity(records: DataFrame, folder: str, trigger: Mapping = CA
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, missing names and failures per hour and query type."""
-    records = spark.readStream.schema(schemas.DNS_RECORDS).load(
-        f"{data_dir}/{{dns_records.parquet}}", "parquet", maxBytesPerTrigger=BATCH_BYTES
-    )
+    columns = ["timestamp_ms", "query_type", "status_code"]
+    records = replay_measurements(spark, f"{data_dir}/dns_records.parquet", columns)
     folder = work_folder(spark, "hourly-activity")
     start_hourly_activity(records, folder).awaitTermination()
     return hourly_totals(spark.read.schema(HOUR_SCHEMA).parquet(*BatchLog(spark, f"{folder}/hours").folders()))
