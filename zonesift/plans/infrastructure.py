@@ -321,9 +321,12 @@ def cname_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         skew_join(addresses, final_names, ["final_name"], salt_by="ip4_address", table_rows=alias_count)
         .groupBy("final_name")
         .agg(F.sort_array(F.collect_list("ip4_address")).alias("ip_addresses"))
+        .checkpoint()
     )
+    # A few rows may hold very many addresses, so it is the addresses that must fit a broadcast.
+    address_count = address_lists.agg(F.zeroifnull(F.sum(F.size("ip_addresses")))).first()[0]
     is_loop = F.col("final_name").isNull()
-    return skew_join(ends, address_lists, ["final_name"], "left", salt_by="alias", table_rows=alias_count).select(
+    return skew_join(ends, address_lists, ["final_name"], "left", salt_by="alias", table_rows=address_count).select(
         "alias",
         "final_name",
         "hops",
