@@ -30,9 +30,9 @@ def test_scoring_is_one_narrow_scan_and_shuffles_only_brand_matches(spark, data_
     list_columns = {"list_name", "entry", "kind", "original", "substitute", "rule_text"}
     other_scans = [columns for columns in columns_read(plan) if not columns <= list_columns]
     assert other_scans == [{"query_name", "cname_name", "mx_address", "ns_address"}]
-    # Besides the names and the suffix rules, only the brand rule's pieces and its few matches are shuffled.
+    # Besides the names, only the brand rule's pieces and its few matches are shuffled.
     shuffle_keys = set(re.findall(r"Exchange hashpartitioning\((\w+)#", plan))
-    assert shuffle_keys <= {"domain", "suspect", "suspect_text", "target_text", "tail"}
+    assert shuffle_keys <= {"domain", "suspect", "suspect_text", "target_text"}
     assert not re.search("Python|Arrow", plan)
 
 

@@ -67,6 +67,8 @@ SESSION_SETTINGS = {
     # Estimates for a few columns of a wide, sparse table are far too low, so only measured sizes may broadcast.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Names are small but costly to compare, so even a megabyte of them is worth sharing among the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",

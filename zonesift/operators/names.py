@@ -42,13 +42,15 @@ def with_suffix_parts(rows: DataFrame, name: Column | str, suffix_rules: DataFra
     rule = F.lower("rule_text")
     rule_tail = F.regexp_replace(rule, r"^(!|\*\.)", "")
     rule_count, deepest = suffix_rules.coalesce(1).agg(F.count("*"), F.max(F.size(F.split(rule_tail, r"\.")))).first()
-    by_tail = suffix_rules.withColumn("tail", rule_tail).groupBy("tail")
+    few_rules = fits_broadcast(rows.sparkSession, rule_count)
+    # Rules that fit a broadcast also fit one task, which groups them without a shuffle.
+    by_tail = (suffix_rules.coalesce(1) if few_rules else suffix_rules).withColumn("tail", rule_tail).groupBy("tail")
     tails = by_tail.agg(
         F.bool_or(rule == F.col("tail")).alias("is_plain"),
         F.bool_or(rule.startswith("*.")).alias("is_wildcard"),
         F.bool_or(rule.startswith("!")).alias("is_exception"),
     )
-    if fits_broadcast(rows.sparkSession, rule_count):
+    if few_rules:
         tails = F.broadcast(tails)
 
     dot = F.lit(".")

@@ -116,7 +116,7 @@ def scan_measurements(
         pairs.withColumnRenamed("suspect", "domain").write.json(f"{report_folder}/matches")
         results = with_suspect_scores(watch_list, pairs, tables).select(*RESULT_COLUMNS).checkpoint()
         by_entry = F.map_from_entries(F.sort_array(F.collect_list(F.struct("domain", F.struct(*RESULT_COLUMNS)))))
-        results.agg(*summary, by_entry.alias("suspicious_domains")).write.json(f"{report_folder}/summary")
+        results.coalesce(1).agg(*summary, by_entry.alias("suspicious_domains")).write.json(f"{report_folder}/summary")
         return Scan(results, pairs, total_domains)
 
     matches = F.sort_array(F.collect_list(F.struct("target", "patterns", "similarity_score")))
