@@ -56,7 +56,7 @@ FOREIGN_LOOKALIKES = {
 }
 # The rows of a US keyboard, each with how far it is set in from the top row, in keys.
 KEYBOARD_ROWS = (("1234567890-", 0.0), ("qwertyuiop", 0.25), ("asdfghjkl", 0.5), ("zxcvbnm", 1.0))
-# How many keys apart sideways two neighbours may be: in one row, in rows that touch, and with a row between them.
+# How many keys apart sideways two neighbours may be: in one row, in rows that touch, and from the home row to a digit.
 KEY_REACH = (1.0, 1.5, 0.5)
 
 
@@ -80,7 +80,8 @@ def _keyboard_pairs(reach: Sequence[float]) -> Iterator[tuple[str, str]]:
     for key, (row, column) in places.items():
         for other, (other_row, other_column) in places.items():
             rows_apart = abs(row - other_row)
-            if other != key and rows_apart < len(reach) and abs(column - other_column) <= reach[rows_apart]:
+            in_reach = rows_apart < len(reach) and abs(column - other_column) <= reach[rows_apart]
+            if other != key and in_reach and (rows_apart < 2 or 0 in (row, other_row)):
                 yield key, other
 
 
