@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import setting, table, tuples
+from zonesift.operators import skew
 from zonesift.operators.text_keys import with_typo_keys
 from zonesift.plans import archive, audits, detection, history, hosting, infrastructure, portfolio, reports
 from zonesift.sources.files import ensure_checkpoint_dir
@@ -94,6 +95,32 @@ def test_a_pool_of_shared_addresses_is_joined_as_one_name(spark, monkeypatch):
     assert max(joined_rows) <= 400
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_key_counts_never_change_the_result_of_a_join(spark, monkeypatch, how):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 5)
+    monkeypatch.setattr(skew, "SALTED_KEYS", 3)
+    keys = ["hot"] * 60 + ["unmatched"] * 40 + ["beyond"] * 20 + [None] * 30 + ["uncounted"] * 9 + ["overrated"]
+    rows = table(spark, "number bigint, key string", list(enumerate(keys)))
+    listed = ["hot", "hot", "beyond", "uncounted", "overrated", "unused", None]
+    values = table(spark, "value bigint, key string", list(enumerate(listed)))
+    counts = table(spark, "key string, count bigint", [("hot", 60), ("unmatched", 40), ("beyond", 20), ("overrated", 99)])
+    joined = skew.skew_join(rows, values, ["key"], how, salt_by="number", key_counts=counts)
+    plain = rows.join(values, "key", how)
+    assert joined.columns == plain.columns
+    assert sorted(joined.collect(), key=repr) == sorted(plain.collect(), key=repr)
+
+
+def test_a_counted_hot_key_is_spread_by_one_join_without_adaptive_execution(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 100)
+    rows = spark.range(30_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    counts = rows.groupBy("key").count()
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        joined = skew.skew_join(rows, counts, ["key"], salt_by="id", key_counts=counts)
+        assert final_plan(joined, capsys).count("SortMergeJoin") == 1
+        loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 30_000 and max(loads) < 30_000 / 5
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

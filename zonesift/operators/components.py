@@ -36,14 +36,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
             edges.withColumn("node", F.explode(F.array("a", "b")))
             .withColumn("neighbour", F.explode(F.array("a", "b")))
             .groupBy("node")
-            .agg(F.min_by("neighbour", priority).alias("leader"))
+            .agg(F.min_by("neighbour", priority).alias("leader"), (F.count("*") / 2).alias("count"))
         )
         leaders.write.parquet(f"{folder}/leaders-{step}")
         leaders = spark.read.schema(leaders.schema).parquet(f"{folder}/leaders-{step}")
-        contractions.append((leaders, node_bound))
+        contractions.append((leaders.drop("count"), node_bound))
 
-        edges = skew_join(edges, leaders.toDF("a", "a_leader"), ["a"], salt_by="b", table_rows=node_bound)
-        edges = skew_join(edges, leaders.toDF("b", "b_leader"), ["b"], salt_by="a", table_rows=node_bound)
+        # The count of a node is its number of edges, which tells the joins where the hubs are.
+        for end, other_end in ("a", "b"), ("b", "a"):
+            ends = leaders.toDF(end, f"{end}_leader", "count")
+            edges = skew_join(
+                edges, ends.drop("count"), [end], salt_by=other_end, table_rows=node_bound, key_counts=ends
+            )
         edges = (
             edges.where(F.col("a_leader") != F.col("b_leader"))
             .select(F.least("a_leader", "b_leader").alias("a"), F.greatest("a_leader", "b_leader").alias("b"))
@@ -60,7 +64,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = leaders.toDF("node", "component")
     for leaders, node_bound in reversed(contractions):
         of_leaders = components.withColumnRenamed("node", "leader")
-        members = skew_join(leaders, of_leaders, ["leader"], "left", salt_by="node", table_rows=known_nodes)
+        followers = leaders.groupBy("leader").count()
+        members = skew_join(
+            leaders, of_leaders, ["leader"], "left", salt_by="node", table_rows=known_nodes, key_counts=followers
+        )
         components = members.select("node", F.coalesce("component", "leader").alias("component"))
         known_nodes = node_bound
     return components

@@ -9,6 +9,9 @@ BROADCAST_ROWS = "spark.zonesift.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
 # More salts than tasks, so that the pieces of a hot key spread evenly however they hash.
 SALTS_PER_TASK = 4
+# Where keys have been counted, a key gets one salt per so many rows, and the salts of so many keys are broadcast.
+ROWS_PER_SALT = 10_000
+SALTED_KEYS = 10_000
 
 
 def task_count(spark: SparkSession) -> int:
@@ -34,6 +37,7 @@ def skew_join(
     *,
     salt_by: Column | str,
     table_rows: int | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, of which any number may share a key, with ``table``, and never send a whole key to one task.
 
@@ -41,14 +45,34 @@ def skew_join(
     the rows of each key are salted with a hash of ``salt_by``, which a retried task computes alike. Ordinary salting
     would copy all of ``table`` once per salt. Here a row is copied only for the salts that occur with its key, so a hot
     key occupies many tasks while a rare key costs no copies.
+
+    Finding those salts takes a second pass over ``rows`` and a second join. Both are saved by ``key_counts``, with one
+    row per key and its ``count`` in ``rows``: then just the most crowded keys are salted. Any other key has few rows or
+    under a ten-thousandth of all. The counts only steer the work, so wrong or missing ones do not change the result.
     """
     spark = rows.sparkSession
     if table_rows is not None and fits_broadcast(spark, table_rows):
         return rows.join(F.broadcast(table), list(on), how)
 
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), SALTS_PER_TASK * task_count(spark)))
-    salts_in_use = salted.select(*on, "salt").distinct()
-    copies = salts_in_use.join(table.hint("merge"), list(on))
+    most_salts = SALTS_PER_TASK * task_count(spark)
+    if key_counts is None:
+        salted = rows.withColumn("salt", F.pmod(F.xxhash64(salt_by), most_salts))
+        salts_in_use = salted.select(*on, "salt").distinct()
+        copies = salts_in_use.join(table.hint("merge"), list(on))
+    else:
+        # Ordering by all columns settles ties, and prunes none, so Spark can reuse the shuffle that made the counts.
+        crowded = F.broadcast(
+            key_counts.where(F.col("count") > ROWS_PER_SALT)
+            .orderBy(F.desc("count"), *key_counts.columns)
+            .limit(SALTED_KEYS)
+            .select(*on, F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(most_salts)).alias("salts"))
+        )
+        salts = F.coalesce("salts", F.lit(1))
+        # A null key matches nothing, so its rows may go anywhere.
+        row_salts = F.coalesce(*(F.when(F.col(key).isNull(), most_salts) for key in on), salts)
+        salt, each_salt = F.pmod(F.xxhash64(salt_by), row_salts), F.explode(F.sequence(F.lit(0), salts - 1))
+        salted = rows.join(crowded, list(on), "left").withColumn("salt", salt).drop("salts")
+        copies = table.join(crowded, list(on), "left").withColumn("salt", each_salt).drop("salts")
     return salted.join(copies.hint("merge"), [*on, "salt"], how).drop("salt")
 
 

@@ -196,7 +196,9 @@ def infrastructure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("domain").isNull()).alias("cluster_addresses"),
     )
     names = nodes.where(F.col("domain").isNotNull())
-    return skew_join(names, clusters, ["component"], salt_by="domain", table_rows=nodes.count()).drop("component")
+    sizes = clusters.withColumn("count", F.col("cluster_names"))
+    named = skew_join(names, clusters, ["component"], salt_by="domain", table_rows=nodes.count(), key_counts=sizes)
+    return named.drop("component")
 
 
 def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
