@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.llm.words import EXACT_WORDS, Words, gram_hashes, ranges, slices
+from zonesift.operators.skew import skew_join
 
 # Longer anchors meet less often by chance, but more of them are needed: about 2 per (window - anchor + 2) words.
 ANCHOR_WORDS = 8
@@ -48,12 +49,15 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
         .agg(F.max("text").alias("text"))
     )
 
+    anchors = (
+        corpus.mapInArrow(partial(_anchors, min_words=min_words), "anchor long, doc_id long")
+        .groupBy("anchor")
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("count"))
+    )
     # Only the first document of an anchor is told about it. Every other one can conclude that its anchor is shared, so
     # a very common anchor is merely counted.
     first_seen = (
-        corpus.mapInArrow(partial(_anchors, min_words=min_words), "anchor long, doc_id long")
-        .groupBy("anchor")
-        .agg(F.min("doc_id").alias("doc_id"), (F.count("*") > 1).alias("shared"))
+        anchors.select("anchor", "doc_id", (F.col("count") > 1).alias("shared"))
         .repartition("doc_id")
         .groupBy("doc_id")
         .agg(
@@ -66,14 +70,14 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
         "anchor long, is_pivot boolean, doc_id long, start int, lead int, context binary",
     )
 
-    # An occurrence meets only the first occurrence of its anchor, the pivot, and never all the others. Both sides
-    # come straight from a shuffle, which lets adaptive execution split a crowded anchor over many tasks.
+    # An occurrence meets only the first occurrence of its anchor, the pivot, and never all the others. Those of a
+    # crowded anchor are salted over many tasks, each of which gets a copy of the pivot.
     pivots = seeds.where(F.col("is_pivot")).select(
         "anchor", *(F.col(name).alias(f"pivot_{name}") for name in ("doc_id", "start", "lead", "context"))
     )
+    later = seeds.where(~F.col("is_pivot"))
     extended = (
-        seeds.where(~F.col("is_pivot"))
-        .join(pivots.hint("merge"), "anchor")
+        skew_join(later, pivots, ["anchor"], salt_by=F.struct("doc_id", "start"), key_counts=anchors)
         .drop("anchor", "is_pivot")
         .mapInArrow(partial(_extend, min_words=min_words), "doc_id long, first int, last int, fingerprint binary")
     )
