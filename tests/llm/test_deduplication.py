@@ -13,6 +13,7 @@ from pyarrow import parquet
 from tests.llm.corpus import ODD_TEXTS, prose, table
 from zonesift.llm import decontamination, near_duplicates, repeats
 from zonesift.llm.words import mix
+from zonesift.operators import skew
 
 
 def sample_rows(samples, name: str, key: str) -> list[tuple]:
@@ -59,6 +60,16 @@ def test_repeats_equal_counting_every_window(spark, size):
     assert {row.doc_id: (row.n_words, row.n_removed, row.text) for row in found} == words_outside_repeats(rows, size)
 
 
+def test_salting_a_common_passage_changes_nothing_and_counts_anchors_once(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    rows = [(seed, edited(prose(1, 120), seed, seed % 3)) for seed in range(200)]
+    cleaned = repeats.remove_repeats(table(spark, rows), 35)
+    found = cleaned.collect()
+    assert {row.doc_id: (row.n_words, row.n_removed, row.text) for row in found} == words_outside_repeats(rows, 35)
+    cleaned.explain()
+    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("partial_min(doc_id#") == 2
+
+
 def test_repeats_are_maximal_and_a_repeated_row_is_one_document(spark):
     rows = [(1, "a b c d x e f g"), (2, "y a b c d e f g z"), (3, "p q r"), (3, "p q r"), (None, "p q r")]
     found = repeats.remove_repeats(table(spark, rows), 3).collect()
@@ -109,6 +120,24 @@ def test_groups_equal_comparing_all_pairs(spark, block_shingles):
     assert sorted(found.collect()) == groups_from_all_pairs(rows, 85)
 
 
+def test_twins_that_share_only_a_template_are_not_compared_across_blocks(spark, monkeypatch, either_join):
+    compared, tiles_across_blocks = set(), near_duplicates._tiles_across_blocks
+
+    def recording(members, block_shingles):
+        compared.update(row.doc_id for row in members.collect())
+        return tiles_across_blocks(members, block_shingles)
+
+    monkeypatch.setattr(near_duplicates, "_tiles_across_blocks", recording)
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    template = prose(1, 150)
+    twins = [" ".join([*template, *prose(seed, 50), ending]) for seed in range(2, 62) for ending in ("yes", "no")]
+    nearly_bare = [" ".join([*template, *prose(seed, 10 + seed % 8)]) for seed in range(100, 120)]
+    rows = list(enumerate([*twins, *nearly_bare]))
+    found = near_duplicates.near_duplicate_groups(table(spark, rows), 0.85, block_shingles=1500)
+    assert sorted(found.collect()) == groups_from_all_pairs(rows, 85)
+    assert compared and min(compared) >= len(twins)
+
+
 def test_near_duplicate_report(spark, samples, either_join):
     found = near_duplicates.near_duplicate_report(spark, str(samples / "sf0.001")).collect()
     assert sorted(found) == groups_from_all_pairs(sample_rows(samples, "documents", "doc_id"), 85)

@@ -66,22 +66,21 @@ def near_duplicate_groups(
     same_set = ["set_hash", "bands_hash"]
     nonempty = signed.where(F.col("n_shingles") > 0).withColumn("bands_hash", F.xxhash64("bands"))
     sets = nonempty.groupBy(*same_set, "n_shingles", "bands").agg(
-        F.min("doc_id").alias("doc_id"), F.count("*").alias("copies")
+        F.min("doc_id").alias("doc_id"), F.count("*").alias("count")
     )
-    copied = sets.where(F.col("copies") > 1).select(*same_set, F.col("doc_id").alias("b")).checkpoint()
-    copies = skew_join(nonempty, copied, same_set, salt_by="doc_id", table_rows=copied.count())
+    copied = sets.where(F.col("count") > 1).select(*same_set, "count", F.col("doc_id").alias("b")).checkpoint()
+    copies = skew_join(nonempty, copied, same_set, salt_by="doc_id", table_rows=copied.count(), key_counts=copied)
     copy_links = copies.select(F.col("doc_id").alias("a"), "b")
 
     entries = sets.select("doc_id", "n_shingles", "set_hash", F.explode("bands").alias("band"))
     buckets = (
         entries.groupBy("band")
-        .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-        .select("band", "pivot")
+        .agg(F.min("doc_id").alias("pivot"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
         .checkpoint()
     )
     members = (
-        skew_join(entries, buckets, ["band"], salt_by="doc_id", table_rows=buckets.count())
+        skew_join(entries, buckets, ["band"], salt_by="doc_id", table_rows=buckets.count(), key_counts=buckets)
         .select("pivot", "doc_id", "set_hash", (F.col("n_shingles") + DOCUMENT_SHINGLES).alias("weight"))
         .distinct()
         .checkpoint()
@@ -105,14 +104,21 @@ def near_duplicate_groups(
     components = connected_components(copy_links.union(links)).checkpoint()
 
     if n_crowds:
-        crowded = _worth_comparing(members.where(F.col("blocks") > 1), texts, shingle_words, threshold)
-        placed = _tiles_across_blocks(crowded, components, block_shingles).checkpoint()
+        labelled = (
+            members.where(F.col("blocks") > 1)
+            .join(components.toDF("doc_id", "component").hint("merge"), "doc_id", "left")
+            .select("pivot", "doc_id", "set_hash", "weight", F.coalesce("component", "doc_id").alias("label"))
+            .checkpoint()
+        )
+        undecided = _worth_comparing(labelled, texts, shingle_words, threshold).checkpoint()
+        placed = _tiles_across_blocks(undecided, block_shingles).checkpoint()
         links = _confirmed_links(texts, placed, placed.count(), shingle_words, threshold).checkpoint()
         if not links.isEmpty():
             components = connected_components(components.toDF("a", "b").union(links)).checkpoint()
 
-    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"))
-    grouped = skew_join(components, smallest, ["component"], salt_by="node", table_rows=components.count())
+    smallest = components.groupBy("component").agg(F.min("node").alias("smallest"), F.count("*").alias("count"))
+    n_linked = components.count()
+    grouped = skew_join(components, smallest, ["component"], salt_by="node", table_rows=n_linked, key_counts=smallest)
     return (
         signed.join(grouped.withColumnRenamed("node", "doc_id").hint("merge"), "doc_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("smallest", "doc_id").alias("component_id"))
@@ -136,38 +142,37 @@ def _confirmed_links(
 
 
 def _worth_comparing(members: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
-    """The members of crowds, less those with too many shingles that no other member has to reach the threshold.
+    """The members of crowds of whose shingles enough occur under another ``label`` to reach the threshold.
 
-    This is exact, and empties the crowds that a common passage draws together from otherwise unrelated documents.
+    Only a link to another component is still of use, so this is exact. It empties the crowds that a common passage or
+    template draws together from otherwise unrelated documents, even if each of those has near copies of its own.
     """
-    ids = members.select("doc_id").distinct()
-    ids = F.broadcast(ids) if fits_broadcast(texts.sparkSession, members.count()) else ids.hint("merge")
-    shingles = texts.join(ids, "doc_id", "left_semi").mapInArrow(
-        partial(_list_shingles, shingle_words=shingle_words), "set_hash long, shingle long"
+    labels = members.select("doc_id", "label").distinct()
+    labels = F.broadcast(labels) if fits_broadcast(texts.sparkSession, members.count()) else labels.hint("merge")
+    shingles = texts.join(labels, "doc_id").mapInArrow(
+        partial(_list_shingles, shingle_words=shingle_words), "label long, set_hash long, shingle long"
     )
-    unshared = (
+    common = (
         shingles.groupBy("shingle")
-        .agg(F.min("set_hash").alias("set_hash"), F.max("set_hash").alias("last_holder"))
-        .where(F.col("set_hash") == F.col("last_holder"))
-        .groupBy("set_hash")
-        .agg(F.count("*").alias("unshared"))
+        .agg(F.count("*").alias("count"), (F.min("label") != F.max("label")).alias("in_several"))
+        .where(F.col("in_several"))
+        .select("shingle", "count")
+        .checkpoint()
+    )
+    held = skew_join(
+        shingles, common.drop("count"), ["shingle"], salt_by="set_hash", table_rows=common.count(), key_counts=common
     )
-    size = F.col("weight") - DOCUMENT_SHINGLES
-    may_link = (size - F.zeroifnull("unshared")) * threshold.denominator >= size * threshold.numerator
-    return members.join(unshared.hint("merge"), "set_hash", "left").where(may_link)
+    shared = held.groupBy("set_hash").agg(F.count("*").alias("shared"))
+    may_link = F.col("shared") * threshold.denominator >= (F.col("weight") - DOCUMENT_SHINGLES) * threshold.numerator
+    return members.join(shared.hint("merge"), "set_hash").where(may_link).select("pivot", "doc_id", "weight", "label")
 
 
-def _tiles_across_blocks(members: DataFrame, components: DataFrame, block_shingles: int) -> DataFrame:
+def _tiles_across_blocks(labelled: DataFrame, block_shingles: int) -> DataFrame:
     """``(doc_id, label, tiles)`` such that any two members of a crowd that are not yet connected share a tile.
 
     The blocks have joined most of a crowd into one component, within which nothing is left to find. The others are
     *stragglers*. Tiles form a grid, with the stragglers dealt into its rows and all members into its columns.
     """
-    labelled = (
-        members.join(components.toDF("doc_id", "component").hint("merge"), "doc_id", "left")
-        .select("pivot", "doc_id", "weight", F.coalesce("component", "doc_id").alias("label"))
-        .checkpoint()
-    )
     grids = (
         labelled.groupBy("pivot", "label")
         .agg(F.sum("weight").alias("weight"))
@@ -273,8 +278,14 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int, band_slots: int
 def _list_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         sets = shingle_sets(batch["text"], shingle_words)
-        holders = np.repeat(_set_hashes(sets), [len(members) for members in sets])
-        yield pa.record_batch({"set_hash": holders, "shingle": np.concatenate(sets).view(np.int64)})
+        holders = np.repeat(np.arange(len(sets)), [len(members) for members in sets])
+        yield pa.record_batch(
+            {
+                "label": batch["label"].take(holders),
+                "set_hash": _set_hashes(sets)[holders],
+                "shingle": np.concatenate(sets).view(np.int64),
+            }
+        )
 
 
 def _link_tiles(batches: Iterator[pa.RecordBatch], shingle_words: int, threshold: Fraction) -> Iterator[pa.RecordBatch]:
