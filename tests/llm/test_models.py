@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_insults
 from zonesift.llm import language_model, toxicity
+from zonesift.operators import skew
 
 LABELS = "doc_id long, toxic int"
 
@@ -86,6 +87,13 @@ def test_unigram_figures_are_exact_whichever_words_are_broadcast(spark, broadcas
     assert all(-math.inf < row.score < 0 for row in found)
 
 
+def test_a_word_that_is_common_only_in_held_out_texts_is_salted_without_loss(spark, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    rows = [(0, "a a a b b seldom"), *((number, "seldom unseen a " * number) for number in range(1, 40))]
+    found = language_model.score_documents(table(spark, rows), F.col("doc_id") > 0, broadcast_words=2).collect()
+    assert sorted(row[:6] for row in found) == unigram_figures(rows, lambda doc_id: doc_id > 0)
+
+
 def test_the_model_beats_unigrams_on_held_out_samples(spark, samples):
     stored = parquet.read_table(samples / "sf0.01" / "documents.parquet").sort_by("doc_id").to_pylist()
     found = sorted(language_model.language_model_scores(spark, str(samples / "sf0.01")).collect())

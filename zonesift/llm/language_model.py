@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from zonesift.llm import ByValue
 from zonesift.llm.words import FOLDED_WORDS, Words, binary_array, binary_values, mix, offsets, slices
+from zonesift.operators.skew import skew_join
 from zonesift.sources.files import work_folder
 
 # The tree has three levels of 16 branches, so that the weights of one feature at one node fill one cache line.
@@ -108,11 +109,11 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_words: int
         scores = [shared_model.value.log10_probabilities(*binary_values(part["symbols"], "<u2")) for part in parts]
         return pa.array(np.concatenate([[], *scores]))
 
-    # The broadcast has taken every word that is common in training, so no key of this join is hot. One that is common
-    # only in held-out texts is split by adaptive execution.
+    # The broadcast has taken every word that is common in training, so only held-out texts can make a key hot here.
+    rare_uses = coded.select("row", "held_out", F.explode("rare_words").alias("word"))
+    held_out_counts = rare_uses.where(F.col("held_out")).groupBy("word").count()
     rare = (
-        coded.select("row", F.explode("rare_words").alias("word"))
-        .join(vocabulary.hint("merge"), "word")
+        skew_join(rare_uses, vocabulary, ["word"], salt_by="row", key_counts=held_out_counts)
         .groupBy("row")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log_counts"))
     )
