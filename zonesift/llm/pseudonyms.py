@@ -23,6 +23,22 @@ FEISTEL_STEPS = 10
 FIRST_DAY = datetime.date(1900, 1, 1)
 DAY_MODULI = 17, 4297
 MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = f"(?:{'|'.join(MONTHS)})"
+_SHORT_MONTH = f"(?:{'|'.join(name[:3] for name in MONTHS)})"
+# The ways to write a date, and what each looks like. The first that fits is taken.
+DATE_FORMATS = {
+    "yyyy-MM-dd": r"\d{4}-\d\d-\d\d",
+    "yyyy/MM/dd": r"\d{4}/\d\d/\d\d",
+    "dd.MM.yyyy": r"\d\d\.\d\d\.\d{4}",
+    "d.M.yyyy": r"\d\d?\.\d\d?\.\d{4}",
+    "MM/dd/yyyy": r"\d\d/\d\d/\d{4}",
+    "M/d/yyyy": r"\d\d?/\d\d?/\d{4}",
+    "d MMMM yyyy": rf"\d\d? {_MONTH} \d{{4}}",
+    "d MMM yyyy": rf"\d\d? {_SHORT_MONTH} \d{{4}}",
+    "dd-MMM-yyyy": rf"\d\d-{_SHORT_MONTH}-\d{{4}}",
+    "MMMM d, yyyy": rf"{_MONTH} \d\d?, \d{{4}}",
+    "MMM d, yyyy": rf"{_SHORT_MONTH} \d\d?, \d{{4}}",
+}
 
 # The length of an international bank account number (ISO 13616), and the countries that use it.
 IBAN_COUNTRIES = {
@@ -58,9 +74,12 @@ def pseudonymise(documents: DataFrame, key: str, reverse: bool = False) -> DataF
 
     Covered are card numbers that pass the Luhn check, IBANs with right check digits, North American and international
     telephone numbers, US social security numbers, IPv4 addresses, calendar dates and the mailbox part of e-mail
-    addresses. A pseudonym is valid by the same rule and keeps the separators, and also the length unless it spells out
-    a month. What only looks like such a value stays. ``replaced`` lists the ``kind`` and ``pseudonym`` of each, in text
-    order. A digest of the key is part of the query plan, so plans and event logs must be guarded like the key.
+    addresses. A pseudonym is valid by the same rule and keeps the separators, and also the length unless its format
+    varies in that. What only looks like such a value stays. ``replaced`` lists the ``kind`` and ``pseudonym`` of each,
+    in text order. A digest of the key is part of the query plan, so plans and event logs must be guarded like the key.
+
+    A date is always restored as the same day. Where its pseudonym fits two formats, as ``10/12/2021`` and
+    ``3 May 2021`` do, it comes back in the longer one, and a day beside a month's name loses a leading zero.
 
     Each row is treated on its own, whatever its ``doc_id`` or length, and other columns are ignored. A null text stays
     null and an empty one empty, with nothing replaced. An empty table gives no rows.
@@ -278,40 +297,27 @@ def _ipv4_address(value: Column, digits: Column) -> Domain:
     )
 
 
-def _any_day(year: Column, month: Column, day: Column, spell: Callable[[Column], Column]) -> Domain:
-    """The domain of calendar days, in which a day gets the same pseudonym however it is written."""
-    number = F.datediff(F.concat_ws("-", year, month, day).try_cast("date"), F.lit(FIRST_DAY))
+def _date(value: Column, digits: Column) -> Domain:
+    """A day gets the same pseudonym however it is written, and the pseudonym is a whole date written the same way."""
+    pattern = F.coalesce(*(F.when(value.rlike(f"^{shape}$"), pattern) for pattern, shape in DATE_FORMATS.items()))
+    fields, order = F.split(value, "[ ,./-]+"), F.regexp_replace(pattern, "([yMd])+[ ,./-]*", "$1")
+    year, month, day = (F.element_at(fields, F.instr(order, letter)) for letter in "yMd")
+    by_name = F.array_position(F.lit([name[:3] for name in MONTHS]), F.substring(month, 1, 3))
+    date = F.concat_ws("-", year, F.coalesce(month.try_cast("long"), by_name), day).try_cast("date")
+    number = F.datediff(date, F.lit(FIRST_DAY))
+
+    def spell(left: Column, right: Column) -> Column:
+        new_date = F.date_add(F.lit(FIRST_DAY), (left * DAY_MODULI[1] + right).cast("int"))
+        return F.call_function("date_format", new_date, pattern)
+
     return Domain(
         valid=number.between(0, DAY_MODULI[0] * DAY_MODULI[1] - 1),
         pair=(F.floor(number / DAY_MODULI[1]), number % DAY_MODULI[1]),
         moduli=DAY_MODULI,
-        digits=lambda left, right: spell(F.date_add(F.lit(FIRST_DAY), (left * DAY_MODULI[1] + right).cast("int"))),
+        digits=spell,
     )
 
 
-def _date(value: Column, digits: Column) -> Domain:
-    """The separator tells the order of the fields."""
-    orders = {"-": "yyyyMMdd", ".": "ddMMyyyy", "/": "MMddyyyy"}
-    order = F.coalesce(*(F.when(value.contains(separator), fields) for separator, fields in orders.items()))
-    year, month, day = (F.substring(digits, F.instr(order, field), len(field)) for field in ("yyyy", "MM", "dd"))
-
-    def spell(new: Column) -> Column:
-        return F.coalesce(*(F.when(order == fields, F.date_format(new, fields)) for fields in orders.values()))
-
-    return _any_day(year, month, day, spell)
-
-
-def _written_date(value: Column, digits: Column) -> Domain:
-    """``3 March 2021`` or ``March 3, 2021``. The pseudonym is a whole date that is written the same way."""
-    month = F.array_position(F.lit(MONTHS), F.regexp_extract(value, "[A-Za-z]+", 0))
-
-    def spell(new: Column) -> Column:
-        month_first, day_first = F.date_format(new, "MMMM d, yyyy"), F.date_format(new, "d MMMM yyyy")
-        return F.when(value.contains(","), month_first).otherwise(day_first)
-
-    return _any_day(F.substring(digits, -4, 4), month, F.left(digits, F.length(digits) - 4), spell)
-
-
 class Kind(NamedTuple):
     """What a kind of value looks like, and how to get its :class:`Domain` from the value and its digits."""
 
@@ -321,7 +327,6 @@ class Kind(NamedTuple):
     only_digits_change: bool = True
 
 
-_MONTH = f"(?:{'|'.join(MONTHS)})"
 _IBAN = "|".join(
     f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
     for length, countries in IBAN_COUNTRIES.items()
@@ -338,6 +343,5 @@ KINDS = [
     Kind("phone", r"\+[2-9](?:[ -]?[0-9]){7,14}", _international_phone),
     Kind("social_security_number", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security_number),
     Kind("ipv4_address", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ipv4_address),
-    Kind("date", r"[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4}", _date),
-    Kind("date", f"(?:[1-9][0-9]? {_MONTH}|{_MONTH} [1-9][0-9]?,) [0-9]{{4}}", _written_date, only_digits_change=False),
+    Kind("date", "|".join(DATE_FORMATS.values()), _date, only_digits_change=False),
 ]
