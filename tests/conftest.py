@@ -21,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.master": "local[*,2]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
+        # Every sort and aggregate allocates at least one page, which by default would dwarf the tables of the tests.
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

@@ -2,12 +2,15 @@
 
 import json
 import math
+import re
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -15,6 +18,7 @@ from pyspark.sql.types import StructType
 from zonesift.plans.detection import RuleTables
 from zonesift.sources import schemas
 from zonesift.sources.characters import default_char_pairs
+from zonesift.sources.files import BatchLog
 
 TABLES = {
     "dns_records": schemas.DNS_RECORDS,
@@ -142,3 +146,38 @@ def names(spark: SparkSession, *domains: str) -> DataFrame:
 def json_lines(folder) -> list[dict]:
     """The documents in a folder of JSON Lines files."""
     return [json.loads(line) for part in sorted(Path(folder).glob("*.json")) for line in part.read_bytes().splitlines()]
+
+
+@contextmanager
+def stopping_before_commit_to(table_name: str):
+    """Let the run die when it has written a batch for a table but not yet committed it."""
+    create_marker = BatchLog._create_marker
+
+    def stop(batch_log: BatchLog, path: str) -> None:
+        if f"/{table_name}/commits/" in path:
+            raise InterruptedError
+        create_marker(batch_log, path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException)):
+        patch.setattr(BatchLog, "_create_marker", stop)
+        yield
+
+
+def final_plan(rows, capsys) -> str:
+    """The physical plan as it ran."""
+    with setting(rows.sparkSession, "spark.sql.maxMetadataStringLength", 10_000):
+        rows.collect()
+        rows.explain()
+    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
+
+
+def shuffled_parts(plan: str) -> str:
+    """The lines of a physical plan that lie beneath a shuffle."""
+    lines, shuffle_depth = [], math.inf
+    for line in plan.splitlines():
+        depth = len(re.match("[ :+-]*", line)[0])
+        if depth > shuffle_depth:
+            lines.append(line)
+        else:
+            shuffle_depth = depth if line[depth:].startswith("Exchange") else math.inf
+    return "\n".join(lines)

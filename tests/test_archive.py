@@ -3,6 +3,7 @@
 import io
 import json
 import random
+from datetime import date
 from functools import partial
 from urllib.error import HTTPError
 
@@ -234,3 +235,21 @@ def test_a_stop_request_ends_running_and_waiting_transfers(spark, tmp_path):
 def test_a_listing_cannot_make_the_downloader_read_local_files():
     with pytest.raises(ValueError, match="Not a web URL"):
         WebAccess()("file:///etc/hostname")
+
+
+def test_a_survey_fetches_every_folder_once_and_finds_the_gaps(spark, tmp_path):
+    days = [f"/a/co.uk/year=2025/month=02/day={day}" for day in ("01", "03", "06", "30")]
+    listed = {
+        "/a": ["/a/co.uk", "/a/co.uk", "/a"],
+        "/a/co.uk": [*days, "/a"],
+        days[0]: ["/f/1.parquet", "/f/2.parquet", "/a/notes.txt"],
+        days[1]: ["/f/2.parquet"],
+    }
+    pages = table(spark, PAGES, [(ROOT + path, 200, listing_html(*links)) for path, links in listed.items()])
+    requested = snapshot_site(spark, f"{ROOT}/a", partial(archive.stored_replies, pages=pages), f"{tmp_path}/pages")
+    snapshot = spark.read.parquet(f"{tmp_path}/pages")
+    expected = sorted(ROOT + path for path in ["/a", "/a/co.uk", *days, "/a/notes.txt"])
+    assert (sorted(row.url for row in snapshot.collect()), requested) == (expected, 7)
+    assert tuples(archive.dataset_coverage(snapshot)) == [
+        (f"{ROOT}/a/co.uk", date(2025, 2, 1), date(2025, 2, 6), 3, 1, 3, 2)
+    ]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import setting, table, tuples
 from zonesift.operators.components import connected_components
 from zonesift.operators.skew import skew_join, with_group_size
+from zonesift.plans import infrastructure
 from zonesift.plans.infrastructure import follow_aliases, phishing_neighbours
 from zonesift.plans.scans import strongest_lookalikes
 
@@ -90,3 +91,14 @@ def test_neighbours_are_counted_once_however_much_they_share(spark, max_listed,
         hosting, table(spark, "domain string, is_phishing boolean", verdicts.items()), max_listed
     )
     assert tuples(found) == sorted(expected, key=repr)
+
+
+def test_neighbours_are_counted_across_bitmaps_and_lanes(spark, monkeypatch):
+    monkeypatch.setattr(infrastructure, "BITMAP_WORDS", 1)
+    monkeypatch.setattr(infrastructure, "ROWS_PER_TASK", 200)
+    draw = random.Random(9)
+    homes = {f"n{number}": set(draw.sample(range(30), 5)) for number in range(2000)}
+    hosting = table(spark, "domain string, ip string", [(name, str(ip)) for name in homes for ip in homes[name]])
+    verdicts = table(spark, "domain string, is_phishing boolean", [(name, True) for name in list(homes)[:50]])
+    expected = {name: sum(bool(homes[name] & other) for other in homes.values()) - 1 for name in list(homes)[:50]}
+    assert dict(tuples(phishing_neighbours(hosting, verdicts), "domain", "related_count")) == expected

@@ -1,17 +1,23 @@
 """Daily jobs and streams: stopping at any write, repeating and restarting must not change their results."""
 
 import random
-from contextlib import contextmanager
 from datetime import date, datetime, timedelta, timezone
 from functools import partial
 from pathlib import Path
 
-import pytest
 from pyarrow import parquet
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import TABLES, assert_same_table, connect, rule_tables, stored, table, tuples
+from tests.support import (
+    TABLES,
+    assert_same_table,
+    connect,
+    rule_tables,
+    stopping_before_commit_to,
+    stored,
+    table,
+    tuples,
+)
 from zonesift.plans import detection_sql
 from zonesift.plans.detection import RuleTables
 from zonesift.plans.history import combined_inventory, merge_into_inventory, publish_feeds, raise_daily_alerts
@@ -19,21 +25,6 @@ from zonesift.sources.files import BatchLog
 from zonesift.streaming import feeds, feeds_sql
 
 
-@contextmanager
-def stopping_before_commit_to(table_name: str):
-    """Let the run die when it has written a batch for a table but not yet committed it."""
-    create_marker = BatchLog._create_marker
-
-    def stop(batch_log: BatchLog, path: str) -> None:
-        if f"/{table_name}/commits/" in path:
-            raise InterruptedError
-        create_marker(batch_log, path)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises((InterruptedError, StreamingQueryException)):
-        patch.setattr(BatchLog, "_create_marker", stop)
-        yield
-
-
 def queries_on(spark, days: dict[int, list[str]]):
     rows = [
         {"file_url": f"h/year=2025/month=01/day=0{day}/f", "row_no": number, "query_name": name, "timestamp_ms": day}
@@ -132,11 +123,11 @@ def in_three_deliveries(spark, data_dir: str, landing: Path, start, inputs: list
 
 def test_each_name_is_fed_once(spark, data_dir, tmp_path):
     settings = [spark.conf.get(key, None) for key in feeds.STATE_ON_DISK]
-    in_three_deliveries(spark, data_dir, tmp_path / "landing", feeds.start_name_feed, ["dns_records"], None)
+    in_three_deliveries(spark, data_dir, tmp_path / "landing", feeds.start_name_feed, ["dns_records"], "names")
     assert [spark.conf.get(key, None) for key in feeds.STATE_ON_DISK] == settings
     assert any(tmp_path.rglob("*.changelog"))
     expected = connect(tmp_path / "landing").sql(detection_sql.FOUND_NAMES).to_arrow_table()
-    assert_same_table(spark.read.parquet(f"{tmp_path}/job/names").toArrow(), expected)
+    assert_same_table(committed(spark, tmp_path / "job/names").toArrow(), expected)
 
 
 def test_each_row_counts_once_in_its_own_hour(spark, data_dir, tmp_path):

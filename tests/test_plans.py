@@ -8,20 +8,13 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import setting, table, tuples
+from tests.support import final_plan, setting, table, tuples
 from zonesift.operators import skew
 from zonesift.operators.text_keys import with_typo_keys
 from zonesift.plans import archive, audits, detection, history, hosting, infrastructure, portfolio, reports
 from zonesift.sources.files import ensure_checkpoint_dir
 
 
-def final_plan(rows, capsys) -> str:
-    with setting(rows.sparkSession, "spark.sql.maxMetadataStringLength", 10_000):
-        rows.collect()
-        rows.explain()
-    return capsys.readouterr().out.partition("== Initial Plan ==")[0]
-
-
 def columns_read(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
@@ -79,7 +72,9 @@ def test_short_labels_meet_under_a_hundredth_of_the_others(spark, length):
     assert keys[0].join(keys[1], "key").count() < 1000 * 1000 / 100
 
 
-def test_a_pool_of_shared_addresses_is_joined_as_one_name(spark, monkeypatch):
+@pytest.fixture
+def joined_rows(monkeypatch) -> list[int]:
+    """The number of rows that each join of the infrastructure jobs gives."""
     joined_rows, skew_join = [], infrastructure.skew_join
 
     def counting(*arguments, **options):
@@ -88,6 +83,22 @@ def test_a_pool_of_shared_addresses_is_joined_as_one_name(spark, monkeypatch):
         return joined
 
     monkeypatch.setattr(infrastructure, "skew_join", counting)
+    return joined_rows
+
+
+def test_names_on_different_parts_of_a_pool_are_not_paired(spark, joined_rows):
+    draw, largest = random.Random(0), []
+    for name_count in (250, 1000):
+        homes = {f"n{number}": set(draw.sample(range(20), 8)) for number in range(name_count)}
+        pool = table(spark, "domain string, ip string", [(name, str(ip)) for name in homes for ip in homes[name]])
+        verdicts = pool.select("domain", F.lit(True).alias("is_phishing")).distinct()
+        expected = {name: sum(bool(own & other) for other in homes.values()) - 1 for name, own in homes.items()}
+        assert dict(tuples(infrastructure.phishing_neighbours(pool, verdicts), "domain", "related_count")) == expected
+        largest.append(max(joined_rows))
+    assert largest[1] <= 5 * largest[0] and largest[1] <= 1000 * 8 * 7 / 2
+
+
+def test_a_pool_of_shared_addresses_is_joined_as_one_name(spark, joined_rows):
     pool = table(spark, "domain string, ip string", [(f"n{n}", f"ip{ip}") for n in range(400) for ip in range(65)])
     verdicts = pool.select("domain", F.lit(True).alias("is_phishing")).distinct()
     found = infrastructure.phishing_neighbours(pool, verdicts)
@@ -103,7 +114,8 @@ def test_key_counts_never_change_the_result_of_a_join(spark, monkeypatch, how):
     rows = table(spark, "number bigint, key string", list(enumerate(keys)))
     listed = ["hot", "hot", "beyond", "uncounted", "overrated", "unused", None]
     values = table(spark, "value bigint, key string", list(enumerate(listed)))
-    counts = table(spark, "key string, count bigint", [("hot", 60), ("unmatched", 40), ("beyond", 20), ("overrated", 99)])
+    claimed = [("hot", 60), ("unmatched", 40), ("beyond", 20), ("overrated", 99)]
+    counts = table(spark, "key string, count bigint", claimed)
     joined = skew.skew_join(rows, values, ["key"], how, salt_by="number", key_counts=counts)
     plain = rows.join(values, "key", how)
     assert joined.columns == plain.columns

@@ -1,6 +1,5 @@
 """Raw measurement files from download to analysis. The broken files are corrupted on purpose for the tests."""
 
-import io
 import json
 from datetime import date
 from pathlib import Path
@@ -12,6 +11,7 @@ from pyspark.errors import AnalysisException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.odd_rows import NOW
+from tests.raw_samples import broken_after_first_row_group, file_bytes, url
 from tests.support import TABLES, arrow_table, assert_same_table, stored, tuples
 from zonesift import cli
 from zonesift.plans import archive, detection, history, hosting, ingest, raw_files, scans
@@ -19,27 +19,11 @@ from zonesift.plans.detection import RuleTables
 from zonesift.plans.ingest import ChunkStore, Layout, convert_to_csv, ingest_contents, ingest_from_disk
 from zonesift.sources import measurements
 from zonesift.sources.files import BatchLog
-from zonesift.sources.measurements import RAW_NAMES, ROW_KEY, conformed, read_measurements, stream_measurements
+from zonesift.sources.measurements import read_measurements, stream_measurements
+from zonesift.sources.raw_parquet import conformed
+from zonesift.sources.schemas import RAW_NAMES, ROW_KEY
 from zonesift.streaming import feeds
 
-
-def file_bytes(rows: pa.Table, **options) -> bytes:
-    content = io.BytesIO()
-    parquet.write_table(rows, content, **options)
-    return content.getvalue()
-
-
-def broken_after_first_row_group() -> bytes:
-    content = bytearray(file_bytes(pa.table({"query_name": list(map(str, range(20_000)))}), row_group_size=10_000))
-    start = parquet.read_metadata(io.BytesIO(content)).row_group(1).column(0).dictionary_page_offset
-    content[start : start + 200] = b"\xff" * 200
-    return bytes(content)
-
-
-def url(day: int, name: str = "zone") -> str:
-    return f"https://h.test/source=a/year=2025/month=01/day={day:02}/{name}.parquet"
-
-
 PLAIN = pa.table({"query_name": ["a.test."] * 8192 + ["b.test."], "timestamp": range(8193)})
 DRIFTED = pa.table(
     {
@@ -112,6 +96,10 @@ def test_unified_rows_have_the_names_and_types_of_a_table(spark, downloads):
         (pa.array([b"a", b"\xff"]), pa.string(), ["a", None]),
         (pa.array(["a", None]).dictionary_encode(), pa.string(), ["a", None]),
         (pa.array([[1]]), pa.string(), [None]),
+        (pa.array([bytes(16), None], pa.uuid()), pa.int32(), [None, None]),
+        (pa.array(["7", "{}"], pa.json_()), pa.int32(), [7, None]),
+        (pa.array([2, 0.5]).cast(pa.float16()), pa.int64(), [2, None]),
+        (pa.array([2**31 - 1], pa.date32()), pa.int64(), [None]),
     ],
 )
 def test_values_that_do_not_fit_become_null(values, target, expected):

@@ -145,7 +145,8 @@ def test_csv_is_added_to_files_that_have_only_parquet(spark, tmp_path):
     store.add(records, Layout(("parquet", "csv")))
     (folder,) = tmp_path.glob("f-*")
     written = {path.name for path, _ in snapshot(tmp_path).items() - before.items()}
-    assert written == {"1.csv", "manifest-csv.json", f"{folder.name}-csv"}
+    (index_part,) = set(tmp_path.glob("_index/*/*/*.parquet")) - before.keys()
+    assert written == {"1.csv", "manifest-csv.json", f"{folder.name}-csv", index_part.name}
 
 
 def test_files_on_disk_keep_their_own_schemas_and_fail_alone(spark, tmp_path):

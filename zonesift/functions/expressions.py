@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from zonesift.sources.schemas import DATE_FOLDERS
+
 MILLIS_PER_HOUR = 3_600_000
 MILLIS_PER_DAY = 24 * MILLIS_PER_HOUR
 MICROS_PER_DAY = 1000 * MILLIS_PER_DAY
@@ -24,6 +26,12 @@ def storage_name(url: Column | str) -> Column:
     return F.concat(readable, F.lit("-"), F.md5(url))
 
 
+def folder_date(url: Column) -> Column:
+    """The date that the ``year=/month=/day=`` folders of a URL name; null if there are none or it is no real date."""
+    folders = F.regexp_extract(url, DATE_FOLDERS, 0)
+    return F.regexp_replace(folders, DATE_FOLDERS, "$1-$2-$3").try_cast("date")
+
+
 def utc_date(epoch_millis: Column) -> Column:
     """The calendar date in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(epoch_millis / MILLIS_PER_DAY).cast("int"))

@@ -6,9 +6,10 @@ file may hold a large share of all rows, so nothing here sorts or numbers a whol
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from zonesift.operators.sizes import Size, size_columns
 from zonesift.operators.skew import skew_join, task_count
 from zonesift.sources.files import ensure_checkpoint_dir
 
@@ -53,21 +54,20 @@ class MeasuredFiles:
 
     def __init__(self, records: DataFrame, files: DataFrame | None = None):
         ensure_checkpoint_dir(records.sparkSession)
-        self.files = (file_figures(records) if files is None else files).checkpoint()
-        self.file_count, self.row_count, self.has_gaps, self.is_flooded, lacks_keys = self.files.agg(
-            F.count("*"),
-            F.zeroifnull(F.sum("total_rows")),
-            F.bool_or("has_gaps"),
-            F.bool_or("is_flooded"),
-            F.bool_or("lacks_keys"),
-        ).first()
-        if lacks_keys:
+        files, figures = file_figures(records) if files is None else files, Observation()
+        flags = (F.bool_or(flag).alias(flag) for flag in ("has_gaps", "is_flooded", "lacks_keys"))
+        row_count = F.zeroifnull(F.sum("total_rows")).alias("row_count")
+        self.files = files.observe(figures, *size_columns(files), row_count, *flags).checkpoint()
+        found = figures.get
+        self.files_size, self.file_count = Size(found["rows"], found["bytes"]), found["rows"]
+        self.row_count, self.has_gaps, self.is_flooded = found["row_count"], found["has_gaps"], found["is_flooded"]
+        if found["lacks_keys"]:
             raise ValueError("Some measurements have no file_url or row_no; raw files need the measurement reader")
 
         self.records = records
         if self.is_flooded:
             flags = self.files.select("file_url", "is_flooded")
-            flagged = skew_join(records, flags, ["file_url"], salt_by="row_no", table_rows=self.file_count)
+            flagged = skew_join(records, flags, ["file_url"], salt_by="row_no", table_size=self.files_size)
             thinned = flagged.where(F.col("is_flooded")).dropDuplicates(["file_url", "row_no"])
             self.records = flagged.where(~F.col("is_flooded")).unionByName(thinned).select(records.columns)
 
@@ -78,7 +78,7 @@ class MeasuredFiles:
         shuffled, to find their rank within their block and add the rows of the earlier blocks.
         """
         facts = self.files.select("file_url", "first_row_no", "has_gaps", *per_file)
-        rows = skew_join(self.records, facts, ["file_url"], salt_by="row_no", table_rows=self.file_count)
+        rows = skew_join(self.records, facts, ["file_url"], salt_by="row_no", table_size=self.files_size)
         placed = rows.where(~F.col("has_gaps")).withColumn("place", F.col("row_no") - F.col("first_row_no"))
         if self.has_gaps:
             gapped = rows.where(F.col("has_gaps")).withColumn("block", F.shiftright("row_no", BLOCK_BITS))

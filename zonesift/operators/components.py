@@ -6,6 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from zonesift.operators.sizes import written
 from zonesift.operators.skew import skew_join
 from zonesift.sources.files import work_folder
 
@@ -23,51 +24,45 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Each step is written as a table. A checkpoint would inherit the size estimate of its plan, and in a loop of
     self-joins that number grows until planning stalls.
     """
-    spark = edges.sparkSession
-    folder = work_folder(spark, "components")
+    folder = work_folder(edges.sparkSession, "components")
     edges = edges.checkpoint()
-    edge_count = edges.count()
 
     contractions = []
     for step in count():
-        node_bound = 2 * edge_count
         priority = F.struct(F.xxhash64("neighbour", F.lit(step)), "neighbour") if step else F.col("neighbour")
-        leaders = (
+        leaders, size = written(
             edges.withColumn("node", F.explode(F.array("a", "b")))
             .withColumn("neighbour", F.explode(F.array("a", "b")))
             .groupBy("node")
-            .agg(F.min_by("neighbour", priority).alias("leader"), (F.count("*") / 2).alias("count"))
+            .agg(F.min_by("neighbour", priority).alias("leader"), (F.count("*") / 2).alias("count")),
+            f"{folder}/leaders-{step}",
         )
-        leaders.write.parquet(f"{folder}/leaders-{step}")
-        leaders = spark.read.schema(leaders.schema).parquet(f"{folder}/leaders-{step}")
-        contractions.append((leaders.drop("count"), node_bound))
+        contractions.append((leaders.drop("count"), size))
 
         # The count of a node is its number of edges, which tells the joins where the hubs are.
         for end, other_end in ("a", "b"), ("b", "a"):
             ends = leaders.toDF(end, f"{end}_leader", "count")
-            edges = skew_join(
-                edges, ends.drop("count"), [end], salt_by=other_end, table_rows=node_bound, key_counts=ends
-            )
-        edges = (
+            edges = skew_join(edges, ends.drop("count"), [end], salt_by=other_end, table_size=size, key_counts=ends)
+        edges, left = written(
             edges.where(F.col("a_leader") != F.col("b_leader"))
             .select(F.least("a_leader", "b_leader").alias("a"), F.greatest("a_leader", "b_leader").alias("b"))
-            .distinct()
+            .distinct(),
+            f"{folder}/edges-{step}",
         )
-        edges.write.parquet(f"{folder}/edges-{step}")
-        edges = spark.read.schema(edges.schema).parquet(f"{folder}/edges-{step}")
-        edge_count = edges.count()
-        log.info("%d edges are left after contraction %d", edge_count, step + 1)
-        if not edge_count:
+        log.info("%d edges are left after contraction %d", left.rows, step + 1)
+        if not left.rows:
             break
 
-    leaders, known_nodes = contractions.pop()
+    leaders, size = contractions.pop()
     components = leaders.toDF("node", "component")
-    for leaders, node_bound in reversed(contractions):
+    while contractions:
+        leaders, _ = contractions.pop()
         of_leaders = components.withColumnRenamed("node", "leader")
         followers = leaders.groupBy("leader").count()
         members = skew_join(
-            leaders, of_leaders, ["leader"], "left", salt_by="node", table_rows=known_nodes, key_counts=followers
+            leaders, of_leaders, ["leader"], "left", salt_by="node", table_size=size, key_counts=followers
         )
         components = members.select("node", F.coalesce("component", "leader").alias("component"))
-        known_nodes = node_bound
+        if contractions:
+            components, size = written(components, f"{folder}/components-{len(contractions)}")
     return components

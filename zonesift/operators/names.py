@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import canonical
+from zonesift.operators.sizes import Size, size_columns
 from zonesift.operators.skew import fits_broadcast
 
 # Queried names, alias targets, mail hosts and name servers.
@@ -13,10 +14,8 @@ NAME_COLUMNS = ("query_name", "cname_name", "mx_address", "ns_address")
 QUERY_NAME_ONLY = ("query_name",)
 
 
-def name_occurrences(
-    records: DataFrame, *keep: Column | str, strip_dots: Collection[str] = QUERY_NAME_ONLY
-) -> DataFrame:
-    """One row per name in each record, as ``domain``, beside the columns ``keep``.
+def found_names(records: DataFrame, strip_dots: Collection[str] = QUERY_NAME_ONLY) -> Column:
+    """The array of the names in a record, with nulls among them.
 
     Names keep their spelling, except that those in the columns ``strip_dots`` lose their trailing dots. Measurement
     files differ in their columns, so a name column that ``records`` lacks is skipped.
@@ -26,7 +25,14 @@ def name_occurrences(
         for column in NAME_COLUMNS
         if column in records.columns
     ]
-    occurrences = records.select(*keep, F.explode(F.array(*names).cast("array<string>")).alias("domain"))
+    return F.array(*names).cast("array<string>")
+
+
+def name_occurrences(
+    records: DataFrame, *keep: Column | str, strip_dots: Collection[str] = QUERY_NAME_ONLY
+) -> DataFrame:
+    """One row for each of the :func:`found_names` of each record, as ``domain``, beside the columns ``keep``."""
+    occurrences = records.select(*keep, F.explode(found_names(records, strip_dots)).alias("domain"))
     return occurrences.where(F.col("domain").isNotNull())
 
 
@@ -41,8 +47,9 @@ def with_suffix_parts(rows: DataFrame, name: Column | str, suffix_rules: DataFra
     """
     rule = F.lower("rule_text")
     rule_tail = F.regexp_replace(rule, r"^(!|\*\.)", "")
-    rule_count, deepest = suffix_rules.coalesce(1).agg(F.count("*"), F.max(F.size(F.split(rule_tail, r"\.")))).first()
-    few_rules = fits_broadcast(rows.sparkSession, rule_count)
+    most_labels = F.max(F.size(F.split(rule_tail, r"\.")))
+    deepest, *size = suffix_rules.coalesce(1).agg(most_labels, *size_columns(suffix_rules)).first()
+    few_rules = fits_broadcast(rows.sparkSession, Size(*size))
     # Rules that fit a broadcast also fit one task, which groups them without a shuffle.
     by_tail = (suffix_rules.coalesce(1) if few_rules else suffix_rules).withColumn("tail", rule_tail).groupBy("tail")
     tails = by_tail.agg(

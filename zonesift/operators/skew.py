@@ -5,8 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from zonesift.operators.sizes import Size, fixed_width, size_of
+
 BROADCAST_ROWS = "spark.zonesift.broadcastRows"
 DEFAULT_BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = "spark.zonesift.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 << 20
+# What a row of a few numbers takes at most.
+NARROW_ROW_BYTES = 128
 # More salts than tasks, so that the pieces of a hot key spread evenly however they hash.
 SALTS_PER_TASK = 4
 # Where keys have been counted, a key gets one salt per so many rows, and the salts of so many keys are broadcast.
@@ -24,9 +30,16 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions", unless_set)))
 
 
-def fits_broadcast(spark: SparkSession, row_count: int) -> bool:
-    """Whether a table with at most ``row_count`` rows may be sent to every executor."""
-    return row_count <= int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+def fits_broadcast(spark: SparkSession, size: Size | int) -> bool:
+    """Whether a table of at most ``size`` may be sent to every executor. For rows of a few numbers, a count will do."""
+    size = size if isinstance(size, Size) else Size(size, size * NARROW_ROW_BYTES)
+    most_rows = int(spark.conf.get(BROADCAST_ROWS, str(DEFAULT_BROADCAST_ROWS)))
+    return size.rows <= most_rows and size.bytes <= int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def hinted(table: DataFrame, size: Size) -> DataFrame:
+    """A table of at most ``size``, marked to be broadcast in a join if it fits, and else to be merged."""
+    return table.hint("broadcast" if fits_broadcast(table.sparkSession, size) else "merge")
 
 
 def skew_join(
@@ -36,22 +49,28 @@ def skew_join(
     how: str = "inner",
     *,
     salt_by: Column | str,
+    table_size: Size | None = None,
     table_rows: int | None = None,
     key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, of which any number may share a key, with ``table``, and never send a whole key to one task.
 
-    ``table_rows`` is a counted upper bound on the size of ``table``; if it is small, the table is broadcast. Otherwise
-    the rows of each key are salted with a hash of ``salt_by``, which a retried task computes alike. Ordinary salting
-    would copy all of ``table`` once per salt. Here a row is copied only for the salts that occur with its key, so a hot
-    key occupies many tasks while a rare key costs no copies.
+    ``table_size`` is a measured upper bound on ``table``; if it is small, the table is broadcast. A bound on just the
+    ``table_rows`` settles that only for rows of a fixed width; a few rows with texts or lists are measured here.
+
+    Otherwise the rows of each key are salted with a hash of ``salt_by``, which a retried task computes alike. Ordinary
+    salting would copy all of ``table`` once per salt. Here a row is copied only for the salts that occur with its key,
+    so a hot key occupies many tasks while a rare key costs no copies.
 
     Finding those salts takes a second pass over ``rows`` and a second join. Both are saved by ``key_counts``, with one
     row per key and its ``count`` in ``rows``: then just the most crowded keys are salted. Any other key has few rows or
     under a ten-thousandth of all. The counts only steer the work, so wrong or missing ones do not change the result.
     """
     spark = rows.sparkSession
-    if table_rows is not None and fits_broadcast(spark, table_rows):
+    if table_rows is not None and fits_broadcast(spark, Size(table_rows, 0)):
+        width = fixed_width(table.schema)
+        table_size = Size(table_rows, table_rows * width) if width else size_of(table)
+    if table_size is not None and fits_broadcast(spark, table_size):
         return rows.join(F.broadcast(table), list(on), how)
 
     most_salts = SALTS_PER_TASK * task_count(spark)

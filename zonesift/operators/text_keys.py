@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import letter_set, letters_missing, swapped
+from zonesift.operators.sizes import size_of
 from zonesift.operators.skew import fits_broadcast
 
 MAX_LENGTH_DIFFERENCE = 2
@@ -120,7 +121,7 @@ def with_typo_verdict(candidates: DataFrame, char_pairs: DataFrame) -> DataFrame
     neighbouring_keys = char_pairs.where(
         (F.col("kind") == "keyboard") & (F.length("original") == 1) & (F.length("substitute") == 1)
     ).select(F.concat("original", "substitute"))
-    if fits_broadcast(char_pairs.sparkSession, char_pairs.coalesce(1).count()):
+    if fits_broadcast(char_pairs.sparkSession, size_of(char_pairs.coalesce(1))):
         neighbouring_keys = F.broadcast(neighbouring_keys)
 
     target, suspect = F.col("target_label"), F.col("suspect_label")

@@ -8,7 +8,7 @@ import time
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from html.parser import HTMLParser
 from http.client import HTTPException
 from itertools import count
@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import storage_name
-from zonesift.operators.skew import fits_broadcast, skew_join, task_count, with_group_size
+from zonesift.operators.sizes import Size, checkpointed, size_of, written
+from zonesift.operators.skew import fits_broadcast, hinted, skew_join, task_count, with_group_size
 from zonesift.sources import schemas
 from zonesift.sources.files import ensure_checkpoint_dir, work_folder
-from zonesift.sources.schemas import FOLDER_LEVELS
+from zonesift.sources.schemas import DATE_FOLDERS, FOLDER_LEVELS
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,9 @@ ZONE_PAGE = "/archive/dns/zones"
 # The id of a page's listing table, and the class of the cells in it that name an entry.
 LISTING_TABLE_ID = "index_table"
 NAME_CELL_CLASS = "ellipsis"
+# How the URL of a measurement file ends, and the parts of the URL of a page that lists one day of a dataset.
+FILE_ENDING = ".parquet"
+DAY_PAGE = rf"(?s)\A(.*){DATE_FOLDERS.removesuffix('/')}\z"
 # Scheme, authority, path and the rest of a URL, each with its punctuation (after RFC 3986, appendix B).
 URL_PARTS = r"(?s)\A([A-Za-z][A-Za-z0-9+.-]*:)?(//[^/?#]*)?([^?#]*)(.*)"
 
@@ -228,11 +232,8 @@ def _links_behind(links: DataFrame, pages: DataFrame, folders: Sequence[str]) ->
 
     Only those pages are parsed. While the URLs are few enough to broadcast, no other page leaves the scan.
     """
-    spark = links.sparkSession
-    ensure_checkpoint_dir(spark)
-    visits = links.select(*folders, F.col("link_url").alias("url")).distinct().checkpoint()
-    strategy = "broadcast" if fits_broadcast(spark, visits.count()) else "merge"
-    return table_links(pages.join(visits.hint(strategy), "url"), *folders)
+    visits, size = checkpointed(links.select(*folders, F.col("link_url").alias("url")).distinct())
+    return table_links(pages.join(hinted(visits, size), "url"), *folders)
 
 
 def day_links(pages: DataFrame, selection: Selection = Selection()) -> DataFrame:
@@ -258,7 +259,7 @@ def catalogue(pages: DataFrame, selection: Selection = Selection()) -> DataFrame
     days = first_days(day_links(pages, selection), selection.max_days)
     return (
         _links_behind(days, pages, FOLDER_LEVELS)
-        .where(F.col("href").endswith(".parquet"))
+        .where(F.col("href").endswith(FILE_ENDING))
         .select(*FOLDER_LEVELS, F.col("link_url").alias("file_url"))
         .distinct()
     )
@@ -268,7 +269,8 @@ def listed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measurement file that the listings offer, with its folders and its name."""
     pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
     file_name = F.substring_index("file_url", "/", -1)
-    return catalogue(pages).withColumns({"file_name": file_name, "base_name": F.replace(file_name, F.lit(".parquet"))})
+    base_name = F.replace(file_name, F.lit(FILE_ENDING))
+    return catalogue(pages).withColumns({"file_name": file_name, "base_name": base_name})
 
 
 def select_listing_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -303,29 +305,29 @@ def page_edges(pages: DataFrame) -> DataFrame:
     return links.groupBy("url", F.col("link_url").alias("child_url")).agg(F.min("position").alias("position"))
 
 
-def explore(starts: DataFrame, edges_from: Callable[[DataFrame], DataFrame], max_depth: int | None) -> DataFrame:
-    """``(start_url, url, depth)`` of all that lies within ``max_depth`` of each ``start_url``, which has depth 1.
+def explore(
+    starts: DataFrame, edges_from: Callable[[DataFrame], DataFrame], max_depth: int | None
+) -> tuple[DataFrame, Size]:
+    """``(start_url, url, depth)`` of all within ``max_depth`` of each ``start_url``, which has depth 1, and their size.
 
     ``edges_from`` is given each level in turn and returns at least the :func:`page_edges` of its URLs. Levels are
-    appended to a table, so the plan stays the same size however long a path is.
+    appended to a table, so the plan stays the same size however long a path is, and are measured as they are written.
     """
     if max_depth is not None and max_depth < 1:
         raise ValueError(f"max_depth must be at least 1, not {max_depth}")
     spark = starts.sparkSession
     table = work_folder(spark, "visited")
-    known_count = 0
+    total = Size(0, 0)
     frontier = starts.select("start_url", F.col("start_url").alias("url"))
     for depth in count(1):
-        frontier.withColumn("depth", F.lit(depth)).write.parquet(table, mode="append")
-        visited = spark.read.schema("start_url string, url string, depth int").parquet(table)
-        new_count = visited.count() - known_count
-        known_count += new_count
-        log.info("%d new URLs at depth %d", new_count, depth)
-        if not new_count or depth == max_depth:
-            return visited
+        visited, level = written(frontier.withColumn("depth", F.lit(depth)), table, "append")
+        total += level
+        log.info("%d new URLs at depth %d", level.rows, depth)
+        if not level.rows or depth == max_depth:
+            return visited, total
 
         parents = visited.where(F.col("depth") == depth)
-        if fits_broadcast(spark, new_count):
+        if fits_broadcast(spark, level):
             parents = F.broadcast(parents)
         frontier = (
             edges_from(parents)
@@ -343,9 +345,9 @@ def reachable(pages: DataFrame, start: str = START_PAGE) -> DataFrame:
     edges = page_edges(pages).drop("position").checkpoint()
     stored = pages.select("url", F.lit(True).alias("is_stored"), "status_code")
     child_counts = edges.groupBy("url").agg(F.count("*").alias("child_count"))
+    visited, _ = explore(starts, lambda _: edges, max_depth=None)
     return (
-        explore(starts, lambda _: edges, max_depth=None)
-        .join(stored.hint("merge"), "url", "left")
+        visited.join(stored.hint("merge"), "url", "left")
         .join(child_counts.hint("merge"), "url", "left")
         .fillna({"is_stored": False, "child_count": 0})
         .select("start_url", "url", "depth", "is_stored", "status_code", "child_count")
@@ -413,15 +415,14 @@ def save_site_trees(pages: DataFrame, folder: str, start: str = START_PAGE, max_
         return page_edges(pages.join(parents, "url", "left_semi"))
 
     starts = pages.where(F.col("url").endswith(start)).select(F.col("url").alias("start_url"))
-    visited = explore(starts, edges_from, max_depth)
-    visited_count = visited.count()
-    parents = F.broadcast(visited) if fits_broadcast(spark, visited_count) else visited
+    visited, size = explore(starts, edges_from, max_depth)
+    parents = F.broadcast(visited) if fits_broadcast(spark, size) else visited
     links = edges_from(parents).join(parents, "url").checkpoint()
 
     children = visited.toDF("start_url", "child_url", "child_depth")
     totals = visited.groupBy("start_url").agg(F.count("*").alias("visited_count"))
-    links = skew_join(links, children, ["start_url", "child_url"], "left", salt_by="url", table_rows=visited_count)
-    links = skew_join(links, totals, ["start_url"], salt_by="url", table_rows=visited_count)
+    links = skew_join(links, children, ["start_url", "child_url"], "left", salt_by="url", table_size=size)
+    links = skew_join(links, totals, ["start_url"], salt_by="url", table_size=size)
     tree = links.select(
         "start_url",
         F.col("url").alias("parent_url"),
@@ -497,36 +498,86 @@ def snapshot_zones(starts: DataFrame, replies: Replies, path: str) -> None:
     pages.select("url", "fetched_at", "status_code", "html", "level").write.parquet(path)
 
 
-def snapshot_site(
-    spark: SparkSession, start_url: str, replies: Replies, path: str, max_depth: int | None = None
-) -> None:
-    """Fetch all listing pages under ``start_url`` for a crawl, and write them as a table.
+def snapshot_archives(
+    starts: DataFrame, replies: Replies, path: str, max_depth: int | None = None, below: str = ""
+) -> int:
+    """Fetch each ``url`` of ``starts`` and every page that entries lead to, write them as a table, and count them.
 
-    An entry is taken for a file, and not fetched, if its name has a dot and is not of the form ``key=value``.
+    Measurement files are not fetched; every other entry is, whatever its name, if its URL begins with ``below``. Each
+    URL is requested once, from however many starts and links it is reached. A page that fails is stored as it failed.
     """
-    ensure_checkpoint_dir(spark)
-    levels = []
+    fetched = work_folder(starts.sparkSession, "fetched")
+    frontier, requested = starts.select("url").distinct().checkpoint(), 0
+    for depth in count(1):
+        level = replies(frontier).select("url", F.current_timestamp().alias("fetched_at"), "status_code", "html")
+        pages, size = written(level.withColumn("depth", F.lit(depth)), fetched, "append")
+        requested += size.rows
+        if depth == max_depth:
+            break
+        entries = entry_links(pages.where(F.col("depth") == depth)).select(F.col("link_url").alias("url"))
+        folders = entries.where(F.col("url").startswith(below) & ~F.col("url").endswith(FILE_ENDING))
+        # Counting the requests of each URL reduces a much-linked one before the shuffle, which an anti-join would not.
+        requests = folders.unionByName(pages.select("url", "depth"), allowMissingColumns=True).groupBy("url")
+        frontier, size = checkpointed(requests.agg(F.count("depth").alias("sent")).where("sent = 0").select("url"))
+        if not size.rows:
+            break
+    pages.drop("depth").write.parquet(path)
+    return requested
 
-    def edges_from(parents: DataFrame) -> DataFrame:
-        level = replies(parents.select("url")).withColumn("fetched_at", F.current_timestamp()).checkpoint()
-        levels.append(level)
-        is_below_start = F.col("child_url").startswith(start_url.rstrip("/") + "/")
-        name = F.substring_index("child_url", "/", -1)
-        return page_edges(level).where(is_below_start & (name.contains("=") | ~name.contains(".")))
 
-    explore(spark.range(1).select(F.lit(start_url).alias("start_url")), edges_from, max_depth and max_depth + 1)
-    reduce(DataFrame.unionByName, levels).select("url", "fetched_at", "status_code", "html").write.parquet(path)
+def snapshot_site(
+    spark: SparkSession, start_url: str, replies: Replies, path: str, max_depth: int | None = None
+) -> int:
+    """:func:`snapshot_archives` of the pages under one ``start_url``."""
+    start = spark.range(1).select(F.lit(start_url).alias("url"))
+    return snapshot_archives(start, replies, path, max_depth, below=start_url.rstrip("/") + "/")
+
+
+def stored_replies(urls: DataFrame, pages: DataFrame) -> DataFrame:
+    """The replies that a table of ``pages`` has recorded. A URL that it lacks got no answer."""
+    asked = pages.select("url", "status_code", "html").join(hinted(urls, size_of(urls)), "url", "left_semi")
+    return urls.repartition(task_count(urls.sparkSession), "url").join(asked.hint("merge"), "url", "left")
 
 
 def snapshot_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots the zone listings, with the stored pages as the replies; each requested page as read back."""
     pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
-
-    def stored_replies(urls: DataFrame) -> DataFrame:
-        wanted = F.broadcast(urls) if fits_broadcast(spark, urls.count()) else urls
-        return urls.join(pages.drop("fetched_at").join(wanted, "url", "left_semi").hint("merge"), "url", "left")
-
     path = work_folder(spark, "snapshot")
-    snapshot_zones(pages.where(F.col("url").endswith(ZONE_PAGE)), stored_replies, path)
+    snapshot_zones(pages.where(F.col("url").endswith(ZONE_PAGE)), partial(stored_replies, pages=pages), path)
     snapshot = spark.read.schema(f"{schemas.INDEX_PAGES}, level int").parquet(path)
     return snapshot.select("url", "level", "status_code", "html")
+
+
+# What an archive offers
+
+
+def dataset_coverage(snapshot: DataFrame) -> DataFrame:
+    """Per ``dataset``, which is what precedes the date folders of a day page: its first and last day, how many days
+    are listed, failed to load or are missing in between, and the distinct measurement files that they link to."""
+    dataset, *date_parts = (F.regexp_extract("url", DAY_PAGE, group) for group in (1, 2, 3, 4))
+    day = F.concat_ws("-", *date_parts).try_cast("date")
+    day_pages = snapshot.where(day.isNotNull())
+    days = day_pages.groupBy(dataset.alias("dataset")).agg(
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        F.count("*").alias("listed_days"),
+        F.count_if(~F.col("status_code").eqNullSafe(200)).alias("failed_days"),
+    )
+    files = (
+        entry_links(day_pages)
+        .where(F.col("link_url").endswith(FILE_ENDING))
+        .groupBy(dataset.alias("dataset"))
+        .agg(F.count_distinct("link_url").alias("file_count"))
+    )
+    missing_days = F.datediff("last_day", "first_day") + 1 - F.col("listed_days")
+    return days.withColumn("missing_days", missing_days).join(files.hint("merge"), "dataset", "left").fillna(0)
+
+
+def archive_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Snapshots every archive whole, with the stored pages as the replies; which dates each of its datasets covers."""
+    pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
+    path = work_folder(spark, "snapshot")
+    starts = pages.where(F.col("url").endswith(START_PAGE))
+    requested = snapshot_archives(starts, partial(stored_replies, pages=pages), path)
+    coverage = dataset_coverage(spark.read.schema(schemas.INDEX_PAGES).parquet(path))
+    return coverage.withColumn("requested_total", F.lit(requested).cast("long"))

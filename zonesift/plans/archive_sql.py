@@ -98,3 +98,20 @@ WITH RECURSIVE requested (url, level) AS (
     WHERE starts_with(link_text, ['source=', 'year=', 'month=', 'day='][level + 1]))
 SELECT url, min(level) AS level, status_code, html FROM requested LEFT JOIN index_pages USING (url) GROUP BY ALL
 """
+
+DATASET_COVERAGE = rf"""
+WITH RECURSIVE links AS ({ENTRY_LINKS}),
+requested (url) AS (
+    SELECT url FROM index_pages WHERE url LIKE '%/archive'
+    UNION SELECT link_url FROM requested JOIN links USING (url) WHERE link_url NOT LIKE '%.parquet'),
+days AS (
+    SELECT url, regexp_extract(url, '/year=\d\d\d\d/month=\d\d/day=\d\d$') AS ending,
+           url[:length(url) - length(ending)] AS dataset, try_strptime(ending, '/year=%Y/month=%m/day=%d')::DATE AS day
+    FROM requested)
+SELECT dataset, min(day) AS first_day, max(day) AS last_day, count(DISTINCT url) AS listed_days,
+       count(DISTINCT url) FILTER (status_code IS DISTINCT FROM 200) AS failed_days,
+       last_day - first_day + 1 - listed_days AS missing_days,
+       count(DISTINCT link_url) FILTER (link_url LIKE '%.parquet') AS file_count,
+       (SELECT count(*) FROM requested) AS requested_total
+FROM days LEFT JOIN index_pages USING (url) LEFT JOIN links USING (url) WHERE day IS NOT NULL GROUP BY dataset
+"""

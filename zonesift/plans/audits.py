@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import canonical, utc_date
-from zonesift.operators.names import with_suffix_parts
+from zonesift.operators.names import NAME_COLUMNS, with_suffix_parts
+from zonesift.operators.sizes import checkpointed, size_of
 from zonesift.operators.skew import skew_join, with_group_size
 from zonesift.plans.reports import (
     ANALYSIS_TIME,
@@ -23,6 +24,7 @@ from zonesift.sources.schemas import NO_ERROR, NO_SUCH_NAME
 # How certificates state a time, such as "Feb  3 01:28:20 2025 GMT".
 MONTHS = ["Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec"]
 CERTIFICATE_TIME = r"\A([A-Za-z]{3}) {1,2}([0-9]{1,2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9]) ([0-9]{4}) GMT\z"
+MAIL_COLUMNS = ("query_name", "query_type", "mx_address", "mx_preference", "txt_text")
 
 
 # Certificates and pages
@@ -125,7 +127,7 @@ def brand_in_page_title(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("domain", "title", F.lower("title").alias("shown"))
         .withColumn("key", F.explode(title_keys))
     )
-    candidates = skew_join(titles, brands, ["key"], salt_by="domain", table_rows=watched.count())
+    candidates = skew_join(titles, brands, ["key"], salt_by="domain", table_size=size_of(brands))
     return (
         with_suffix_parts(candidates.where(F.contains("shown", "brand")), "domain", suffix_rules)
         .where(~F.array_contains("own_domains", F.col("registered_domain")))
@@ -163,7 +165,7 @@ def registrar_abuse_share(spark: SparkSession, data_dir: str, *, now: datetime =
 
 def name_server_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name servers compared by confirmed phishing among their names; one notice to such an operator reaches many."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name", "query_type", "ns_address"])
     verdicts = spark.read.schema(schemas.DOMAIN_VERDICTS).parquet(f"{data_dir}/domain_verdicts.parquet")
 
     delegations = (
@@ -174,7 +176,7 @@ def name_server_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     judged = current_verdicts(verdicts)
     return (
-        skew_join(delegations, judged, ["domain"], "left", salt_by="name_server", table_rows=verdicts.count())
+        skew_join(delegations, judged, ["domain"], "left", salt_by="name_server", table_size=size_of(verdicts))
         .groupBy("name_server")
         .agg(
             F.count("*").alias("domain_count"),
@@ -187,7 +189,8 @@ def name_server_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whois_name_server_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names whose registration lists other name servers than DNS gave on the last day on which it was asked."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    columns = ["query_name", "query_type", "ns_address", "timestamp_ms"]
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", columns)
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
 
     listed_servers = F.sort_array(F.array_distinct(F.array_compact(F.transform("name_servers", canonical))))
@@ -229,16 +232,15 @@ def dangling_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A name counts as dead if it was reported not to exist and never resolved.
     """
-    ensure_checkpoint_dir(spark)
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    columns = [*NAME_COLUMNS, "response_name", "status_code", "timestamp_ms"]
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", columns)
 
-    dead_names = (
+    dead_names, size = checkpointed(
         records.where(F.col("status_code").isin(NO_ERROR, NO_SUCH_NAME))
         .groupBy(canonical("query_name").alias("target"))
         .agg(F.bool_and(F.col("status_code") == NO_SUCH_NAME).alias("is_dead"))
         .where(F.col("is_dead"))
         .select("target")
-        .checkpoint()
     )
     pointers = (
         records.withColumnsRenamed({"cname_name": "cname", "mx_address": "mx", "ns_address": "ns"})
@@ -248,7 +250,7 @@ def dangling_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("owner_name", "role", "target")
         .agg(F.timestamp_millis(F.max("timestamp_ms")).alias("last_seen"))
     )
-    dangling = skew_join(pointers, dead_names, ["target"], salt_by="owner_name", table_rows=dead_names.count())
+    dangling = skew_join(pointers, dead_names, ["target"], salt_by="owner_name", table_size=size)
     return dangling.select("owner_name", "role", "target", "last_seen")
 
 
@@ -291,13 +293,14 @@ def mail_policies(records: DataFrame) -> DataFrame:
 
 def mail_policy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each name's mail hosts and sender policies, which decide how easily mail from it can be forged."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", MAIL_COLUMNS)
     return mail_policies(records)
 
 
 def dnssec_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per suffix: how many registered domains have a key, a secure delegation, both, or an expired signature."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    columns = ["query_name", "response_type", "rrsig_signature_expiration", "timestamp_ms"]
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", columns)
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
     names = records.groupBy(canonical("query_name").alias("domain")).agg(

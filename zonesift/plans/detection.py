@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import beside_keyword, canonical, has_token, letter_set, letters_missing
-from zonesift.operators.names import name_occurrences, with_suffix_parts
+from zonesift.operators.names import NAME_COLUMNS, name_occurrences, with_suffix_parts
+from zonesift.operators.sizes import Size, checkpointed, size_columns, size_of
 from zonesift.operators.skew import fits_broadcast, skew_join, task_count
 from zonesift.operators.text_keys import (
     BUDGET_COLUMNS,
@@ -51,6 +52,8 @@ PUNYCODE_PREFIX = "xn--"
 CODE_POINT_BITS = 21
 # No rule gives a name more keys than it has bytes plus this many, which only typing errors come close to.
 EXTRA_KEYS_PER_NAME = 15
+# The row of a key holds at most so many texts as long as its name, and so many bytes besides.
+TEXTS_PER_KEY, OTHER_BYTES_PER_KEY = 5, 128
 
 
 class RuleTables(NamedTuple):
@@ -86,7 +89,7 @@ class Roles(Enum):
 
 def found_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name that occurs as a query, alias target, mail host or name server."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     return name_occurrences(records).distinct()
 
 
@@ -105,7 +108,7 @@ def label_parts(name: Column) -> tuple[Column, Column, Column]:
 
 def domain_label_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each found name in lower case and split by its last two labels, which is how four of the rules see it."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     subdomain, main_label, base = label_parts(F.lower("domain"))
     names = name_occurrences(records).distinct()
     return names.withColumns({"subdomain": subdomain, "main_label": main_label, "base": base})
@@ -113,7 +116,7 @@ def domain_label_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def domain_suffix_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each found name split by the public-suffix rules."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     return with_suffix_parts(name_occurrences(records).distinct(), "domain", suffix_rules)
 
@@ -121,7 +124,7 @@ def domain_suffix_parts(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_name_flags(names: DataFrame, config_lists: DataFrame, suffix_rules: DataFrame) -> DataFrame:
     """Add the two rules that look at ``domain`` alone, and their points as ``name_score``."""
     risky_suffixes = config_lists.where(F.col("list_name") == "tlds").select("entry").dropna()
-    if fits_broadcast(names.sparkSession, risky_suffixes.coalesce(1).count()):
+    if fits_broadcast(names.sparkSession, size_of(risky_suffixes.coalesce(1))):
         risky_suffixes = F.broadcast(risky_suffixes)
     flagged = with_suffix_parts(names, "domain", suffix_rules).select(
         *names.columns,
@@ -134,7 +137,7 @@ def with_name_flags(names: DataFrame, config_lists: DataFrame, suffix_rules: Dat
 
 def name_risk_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each found name is unusually long or has a risky suffix, and the points for that."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     return with_name_flags(name_occurrences(records).distinct(), config_lists, suffix_rules)
@@ -152,11 +155,13 @@ class Comparison:
         self.roles = roles
         entry_bytes = F.octet_length(F.lower("entry"))
         # A hand-kept table is sized by one task, which saves the job that a shuffle would take.
-        entry_count, self.watched_keys, self.longest_entry = config_lists.coalesce(1).agg(
-            F.count("*"), F.zeroifnull(F.sum(entry_bytes + EXTRA_KEYS_PER_NAME)), F.zeroifnull(F.max(entry_bytes))
-        ).first()
+        keys = entry_bytes.cast("long") + EXTRA_KEYS_PER_NAME
+        bounds = F.max(entry_bytes), F.sum(keys), F.sum(keys * (TEXTS_PER_KEY * entry_bytes + OTHER_BYTES_PER_KEY))
+        figures = config_lists.coalesce(1).agg(*map(F.zeroifnull, bounds), *size_columns(config_lists)).first()
+        self.longest_entry, self.watched_keys = figures[0], Size(*figures[1:3])
+        self.has_short_lists = fits_broadcast(spark, Size(*figures[3:]))
         self.keywords = config_lists.where(F.col("list_name") == "keywords").select("entry").dropna()
-        if fits_broadcast(spark, entry_count):
+        if self.has_short_lists:
             self.keywords = F.broadcast(self.keywords)
 
         watched = config_lists.where(F.col("list_name") == "domains").select(F.col("entry").alias(roles.watched))
@@ -185,8 +190,8 @@ class Comparison:
         If that bounds the watch-list's keys to few enough, they are broadcast and the found names stay where they are.
         """
         watched, found = (target, suspect) if self.roles is Roles.FOUND_AS_SUSPECT else (suspect, target)
-        key_count = self.watched_keys * fan_out
-        return skew_join(found, watched, ["key"], salt_by=salt_by or self.roles.found, table_rows=key_count)
+        size = self.watched_keys * fan_out
+        return skew_join(found, watched, ["key"], salt_by=salt_by or self.roles.found, table_size=size)
 
 
 # Look-alike characters
@@ -262,7 +267,7 @@ def char_substitutions(comparison: Comparison, char_pairs: DataFrame) -> DataFra
 
 def char_substitution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that put a look-alike character in the place of one of a watched name."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     comparison = Comparison(name_occurrences(records).distinct(), config_lists)
@@ -292,7 +297,7 @@ def typosquats(comparison: Comparison, char_pairs: DataFrame) -> DataFrame:
 
 def typosquatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that are a typing error or a change of suffix away from a watched name."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     return typosquats(Comparison(name_occurrences(records).distinct(), config_lists), char_pairs)
@@ -346,7 +351,7 @@ def embedded_labels(comparison: Comparison) -> DataFrame:
 
 def combo_squatting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that add a lure word to a watched label, hide it in a subdomain or reuse it under another suffix."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     pairs = embedded_labels(Comparison(name_occurrences(records).distinct(), config_lists))
     return pairs.where(F.col("combo_squatting")).select("target", "suspect").distinct()
@@ -354,7 +359,7 @@ def combo_squatting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subdomain_impersonation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names that show a watched label in a subdomain, as a separate token or behind a luring subdomain."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     pairs = embedded_labels(Comparison(name_occurrences(records).distinct(), config_lists))
     return pairs.where(F.col("subdomain_impersonation")).select("target", "suspect").distinct()
@@ -430,8 +435,9 @@ def resembling_texts(comparison: Comparison, brands: DataFrame, pieces: DataFram
     watched, found = comparison.roles.watched, comparison.roles.found
     longest = comparison.longest_entry * (200 - percent) // percent
     texts = {"target": brands.select(brand), "suspect": pieces.select(piece)}
-    # One task can make the texts of the watch-list distinct, without a shuffle.
-    texts[watched] = texts[watched].coalesce(1)
+    if comparison.has_short_lists:
+        # One task can make the texts of the watch-list distinct, without a shuffle.
+        texts[watched] = texts[watched].coalesce(1)
     for role, rows in texts.items():
         texts[role] = rows.where(F.length(f"{role}_text").between(1, longest)).distinct()
 
@@ -480,7 +486,7 @@ def brand_imitations(comparison: Comparison, suffix_rules: DataFrame) -> DataFra
     sides, watched, found = {"target": brands, "suspect": pieces}, comparison.roles.watched, comparison.roles.found
     resembling = resembling_texts(comparison, brands, pieces)
     of_watched = skew_join(
-        resembling, sides[watched], [f"{watched}_text"], salt_by=f"{found}_text", table_rows=comparison.watched_keys
+        resembling, sides[watched], [f"{watched}_text"], salt_by=f"{found}_text", table_size=comparison.watched_keys
     )
     # A shuffle of their own lets adaptive execution measure the matches. It then broadcasts them if they are few, and
     # otherwise splits a very common text over many tasks.
@@ -497,7 +503,7 @@ def brand_imitations(comparison: Comparison, suffix_rules: DataFrame) -> DataFra
 
 def brand_impersonation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Found names with a piece that closely resembles a watched brand, and how closely."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     return brand_imitations(Comparison(name_occurrences(records).distinct(), config_lists), suffix_rules)
@@ -554,7 +560,7 @@ def high_risk_pairs(names: DataFrame, tables: RuleTables, roles: Roles = Roles.F
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of a watched and a found name that matches a rule, with the rules that fired and their points."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
@@ -611,7 +617,6 @@ def homographs(names: DataFrame, tables: RuleTables) -> DataFrame:
     At every position the decoded label has the target's character or one that looks like it; ``replaced`` counts the
     latter. So labels are joined character by character, and a pair matches if all its positions come out.
     """
-    ensure_checkpoint_dir(names.sparkSession)
 
     @F.arrow_udf("string")
     def decode_labels(labels: pa.Array) -> pa.Array:
@@ -632,17 +637,16 @@ def homographs(names: DataFrame, tables: RuleTables) -> DataFrame:
         "target", F.length("label").alias("length"), F.posexplode(F.split("label", "")).alias("position", "original")
     )
     disguised = genuine.join(tables.char_pairs.where(F.col("kind") == "confusable"), "original").drop("kind")
-    spellings = (
+    spellings, size = checkpointed(
         genuine.withColumn("substitute", F.col("original"))
         .unionByName(disguised)
         .withColumnRenamed("substitute", "character")
         .distinct()
-        .checkpoint()
     )
 
     keys = ["length", "position", "character"]
     return (
-        skew_join(shown, spellings, keys, salt_by="suspect", table_rows=spellings.count())
+        skew_join(shown, spellings, keys, salt_by="suspect", table_size=size)
         .groupBy("target", "suspect", "decoded_label")
         .agg(
             F.count("*").alias("fitting"),
@@ -655,7 +659,7 @@ def homographs(names: DataFrame, tables: RuleTables) -> DataFrame:
 
 def idn_homographs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Queried internationalised names that read like a watched name once they are decoded."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name"])
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")

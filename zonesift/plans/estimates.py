@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import canonical
-from zonesift.operators.names import name_occurrences
+from zonesift.operators.names import NAME_COLUMNS, name_occurrences
 from zonesift.sources.files import work_folder
 from zonesift.sources.measurements import read_measurements
 from zonesift.sources.schemas import SOURCE_AND_DATE_FOLDERS
@@ -22,7 +22,7 @@ TRACKED_HOSTS = 4000
 
 def approx_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores a HyperLogLog sketch of the found names per source and day; estimates every wider total from those."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["file_url", *NAME_COLUMNS])
 
     # Names are hashed first because the sketch would skip the empty one. Each URL is parsed once, after grouping.
     per_file = (
@@ -49,7 +49,7 @@ def approx_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_rtt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail response times per measuring worker, by which slow workers stand out."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["worker_id", "rtt"])
 
     rtt, quantiles = F.col("rtt"), F.col("quantiles")
     return (
@@ -66,7 +66,7 @@ def approx_rtt_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_heavy_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names, name servers, mail hosts and addresses that hold at least about 0.75% of their column, in one pass."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", HOST_COLUMNS)
 
     # No more than 1 / HEAVY_SHARE hosts can be heavy, so asking for twice as many leaders cuts none of them off.
     leaders = F.call_function("approx_top_k", F.col("host"), F.lit(int(2 / HEAVY_SHARE)), F.lit(TRACKED_HOSTS))

@@ -1,26 +1,28 @@
 """Change over time, and the lasting tables that daily runs keep up to date.
 
 A daily run takes those files of one folder date that its table has not had yet. It can be stopped anywhere and run
-again. Running a date twice changes nothing, unless files have arrived for it since.
+again. Running a date twice changes nothing, unless files have arrived for it since. The tables are bucketed by
+their keys, so a run shuffles only its own date, and never what is stored.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from zonesift.functions.expressions import canonical, utc_date, whole_days
+from zonesift.functions.expressions import canonical, folder_date, utc_date, whole_days
 from zonesift.operators.chunking import WORD_BITS, row_bit
 from zonesift.operators.names import NAME_COLUMNS, name_occurrences
+from zonesift.operators.sizes import checkpointed
 from zonesift.operators.skew import skew_join
 from zonesift.plans.detection import PAIR_SCHEMA, RuleTables, high_risk_pairs
 from zonesift.plans.reports import NEW_DOMAIN_DAYS
 from zonesift.sources import schemas
+from zonesift.sources.bucketed import MAX_PARTS, BucketedLog
 from zonesift.sources.files import BatchLog, ensure_checkpoint_dir, work_folder
-from zonesift.sources.measurements import ROW_KEY, read_measurements
-from zonesift.sources.schemas import DATE_FOLDERS, NO_ERROR, NO_SUCH_NAME
+from zonesift.sources.measurements import read_measurements
+from zonesift.sources.schemas import NO_ERROR, NO_SUCH_NAME, ROW_KEY
 
 DATE_LEVELS = ("year", "month", "day")
 SEEN_SCHEMA = "domain string, first_date date, batch string"
@@ -32,8 +34,11 @@ HISTORY_SCHEMA = (
 )
 FEED_SCHEMA = "feed_date date, domain string, lookup_id bigint, registrar string, age_days int"
 RECORD_KEY = ("owner_name", "response_type", "record_value")
-# A lasting table soon dwarfs a single date, so it is rewritten only once it consists of this many parts.
-MAX_PARTS = 4
+# The measurement columns from which each of the three lasting tables is made.
+ALERT_COLUMNS = (*ROW_KEY, *NAME_COLUMNS)
+INVENTORY_COLUMNS = (*ROW_KEY, "query_name", "timestamp_ms")
+_RECORD_VALUES = ("ip4_address", "ip6_address", "cname_name", "mx_address", "ns_address")
+HISTORY_COLUMNS = (*ROW_KEY, "response_name", "response_type", "timestamp_ms", *_RECORD_VALUES)
 
 
 # Changes from day to day
@@ -41,8 +46,12 @@ MAX_PARTS = 4
 
 def daily_domain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which each name was ``new``, ``dropped`` or ``returned``. Days with only failures say nothing."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name", "status_code", "timestamp_ms"])
+    return presence_changes(records)
 
+
+def presence_changes(records: DataFrame) -> DataFrame:
+    """Each name's ``change`` on each ``day`` on which it began or ceased to resolve, and the ``previous_day`` asked."""
     days = (
         records.where(F.col("timestamp_ms").isNotNull() & F.col("status_code").isin(NO_ERROR, NO_SUCH_NAME))
         .groupBy(canonical("query_name").alias("domain"), utc_date(F.col("timestamp_ms")).alias("day"))
@@ -64,7 +73,8 @@ def daily_domain_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_server_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stretch of days in which a name kept the same name servers, so that moves and takeovers show."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    columns = ["query_name", "query_type", "ns_address", "timestamp_ms"]
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", columns)
 
     days = (
         records.where((F.col("query_type") == "NS") & F.col("ns_address").isNotNull())
@@ -94,12 +104,6 @@ def name_server_history(spark: SparkSession, data_dir: str) -> DataFrame:
 # The records of one date
 
 
-def folder_date(url: Column) -> Column:
-    """The date that the ``year=/month=/day=`` folders of a URL name; null if there are none or it is no real date."""
-    folders = F.regexp_extract(url, DATE_FOLDERS, 0)
-    return F.regexp_replace(folders, DATE_FOLDERS, "$1-$2-$3").try_cast("date")
-
-
 def laid_out_by_date(records: DataFrame, *columns: str) -> tuple[DataFrame, list[date]]:
     """Records that can be read one date at a time, with at least ``columns``, and their dates, oldest first.
 
@@ -109,7 +113,8 @@ def laid_out_by_date(records: DataFrame, *columns: str) -> tuple[DataFrame, list
     if not set(DATE_LEVELS) <= set(records.columns):
         day = F.col("folder_date")
         dated = (
-            records.select(*ROW_KEY, *columns, F.explode(F.array(folder_date(F.col("file_url")))).alias("folder_date"))
+            records.select(*dict.fromkeys([*ROW_KEY, *columns]))
+            .withColumn("folder_date", F.explode(F.array(folder_date(F.col("file_url")))))
             .where(day.isNotNull())
             .withColumns({"year": F.year(day), "month": F.month(day), "day": F.day(day)})
             .drop("folder_date")
@@ -140,25 +145,35 @@ class _Delivery:
     Each batch of the table lists its files in the subfolder ``_files``, so rows and list are committed together.
     """
 
-    def __init__(self, records: DataFrame, day: date, batch_log: BatchLog):
+    def __init__(self, records: DataFrame, day: date, batch_log: BucketedLog):
         self._batch_log = batch_log
         self.batch = f"{day}_{len(batch_log.batches())}"
-        lists = (f"{folder}/_files/*.parquet" for folder in batch_log.folders())
-        self._merged = records.sparkSession.read.schema("file_url string").parquet(*lists)
 
         of_date = records_of_date(records, day)
-        self._files = of_date.select("file_url").distinct().join(self._merged, "file_url", "left_anti").checkpoint()
-        self.file_count = self._files.count()
-        self.records = skew_join(
-            of_date, self._files, ["file_url"], "left_semi", salt_by="row_no", table_rows=self.file_count
-        )
+        merged = records_of_date(_files_in(records.sparkSession, batch_log.folders()), day)
+        self._files, size = checkpointed(of_date.select("file_url").distinct().join(merged, "file_url", "left_anti"))
+        self.file_count = size.rows
+        self.records = skew_join(of_date, self._files, ["file_url"], "left_semi", salt_by="row_no", table_size=size)
+
+    def commit(self, rows: DataFrame) -> None:
+        """Add aligned rows to the table. The files count as merged once those do."""
+        with self._batch_log.commit(self.batch) as path:
+            self._batch_log.write(rows, path)
+            self._files.write.parquet(f"{path}/_files")
+
 
-    @contextmanager
-    def commit(self, replaces_table: bool = False) -> Iterator[str]:
-        """As :meth:`BatchLog.commit`, and the files count as merged once the batch does."""
-        with self._batch_log.commit(self.batch, replaces_table) as path:
-            yield path
-            (self._files.union(self._merged) if replaces_table else self._files).write.parquet(f"{path}/_files")
+def _files_in(spark: SparkSession, parts: Sequence[str]) -> DataFrame:
+    return spark.read.schema("file_url string").parquet(*(f"{part}/_files/*.parquet" for part in parts))
+
+
+def _compact(
+    spark: SparkSession,
+    batch_log: BucketedLog,
+    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    max_parts: int = MAX_PARTS,
+) -> None:
+    """Merge parts of similar size, together with their lists of files."""
+    batch_log.compact(combine, max_parts, lambda parts, path: _files_in(spark, parts).write.parquet(f"{path}/_files"))
 
 
 def _sightings(rows: DataFrame, keys: Sequence[str], count_name: str) -> DataFrame:
@@ -186,17 +201,15 @@ def raise_daily_alerts(records: DataFrame, days: Iterable[date], tables: RuleTab
     """
     spark = records.sparkSession
     ensure_checkpoint_dir(spark)
-    seen_log = BatchLog(spark, f"{folder}/seen")
+    seen_log = BucketedLog(spark, f"{folder}/seen", SEEN_SCHEMA)
     alert_log = BatchLog(spark, f"{folder}/alerts")
 
     for day in sorted(days):
         delivery = _Delivery(records, day, seen_log)
         if not delivery.file_count:
             continue
-        seen = spark.read.schema(SEEN_SCHEMA).parquet(*seen_log.folders())
-        new_names = name_occurrences(delivery.records).distinct().join(seen.hint("merge"), "domain", "left_anti")
-        with delivery.commit() as path:
-            new_names.withColumns({"first_date": F.lit(day), "batch": F.lit(delivery.batch)}).write.parquet(path)
+        new_names = seen_log.unknown(name_occurrences(delivery.records).distinct())
+        delivery.commit(new_names.withColumns({"first_date": F.lit(day), "batch": F.lit(delivery.batch)}))
 
     unscored = sorted(set(seen_log.batches()) - set(alert_log.batches()))
     if unscored:
@@ -206,19 +219,20 @@ def raise_daily_alerts(records: DataFrame, days: Iterable[date], tables: RuleTab
         for batch in unscored:
             with alert_log.commit(batch) as path:
                 alerts.where(F.col("batch") == batch).drop("batch").write.parquet(path)
+    _compact(spark, seen_log)
     return spark.read.schema(ALERT_SCHEMA).parquet(*alert_log.folders())
 
 
 def daily_new_domain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert table after catching up on all folder dates, and a rerun of the newest that adds nothing."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ALERT_COLUMNS)
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
     tables = RuleTables(config_lists, char_pairs, suffix_rules)
     folder = work_folder(spark, "daily-alerts")
-    records, days = laid_out_by_date(records, *NAME_COLUMNS)
+    records, days = laid_out_by_date(records, *ALERT_COLUMNS)
     raise_daily_alerts(records, days, tables, folder)
     return raise_daily_alerts(records, days[-1:], tables, folder)
 
@@ -236,30 +250,26 @@ def combined_inventory(parts: DataFrame) -> DataFrame:
 def merge_into_inventory(records: DataFrame, day: date, table: str, max_parts: int = MAX_PARTS) -> None:
     """Insert the names queried on one folder date into the stored inventory, and update those that it has.
 
-    A date is stored as a part of its own until there are ``max_parts``; the next one merges them all into one.
+    A date is stored as a part of its own. Once more than ``max_parts`` are of similar size, those are merged.
     """
     spark = records.sparkSession
     ensure_checkpoint_dir(spark)
-    batch_log = BatchLog(spark, table)
+    batch_log = BucketedLog(spark, table, INVENTORY_SCHEMA)
     delivery = _Delivery(records, day, batch_log)
     if not delivery.file_count:
         return
 
     queries = delivery.records.withColumn("domain", canonical("query_name")).where(F.col("domain").isNotNull())
     rows = _sightings(queries, ["domain"], "record_count").withColumn("days", F.array(F.lit(day)))
-    parts = batch_log.folders()
-    rewrite = len(parts) >= max_parts
-    if rewrite:
-        rows = combined_inventory(rows.unionByName(spark.read.schema(INVENTORY_SCHEMA).parquet(*parts)))
-    with delivery.commit(replaces_table=rewrite) as path:
-        rows.write.parquet(path)
+    delivery.commit(batch_log.aligned(rows))
+    _compact(spark, batch_log, combined_inventory, max_parts)
 
 
 def domain_inventory_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inventory of names after merging each folder date, and a rerun of the oldest that changes nothing."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", INVENTORY_COLUMNS)
     table = work_folder(spark, "inventory")
-    records, days = laid_out_by_date(records, "query_name", "timestamp_ms")
+    records, days = laid_out_by_date(records, *INVENTORY_COLUMNS)
     for day in days + days[:1]:
         merge_into_inventory(records, day, table)
     inventory = combined_inventory(spark.read.schema(INVENTORY_SCHEMA).parquet(*BatchLog(spark, table).folders()))
@@ -279,11 +289,11 @@ def combined_history(parts: DataFrame) -> DataFrame:
 def merge_into_history(records: DataFrame, day: date, table: str, max_parts: int = MAX_PARTS) -> None:
     """Add which name had which address, alias, mail host or name server on one folder date to the stored history.
 
-    A date is stored as a part of its own until there are ``max_parts``; the next one merges them all into one.
+    A date is stored as a part of its own. Once more than ``max_parts`` are of similar size, those are merged.
     """
     spark = records.sparkSession
     ensure_checkpoint_dir(spark)
-    batch_log = BatchLog(spark, table)
+    batch_log = BucketedLog(spark, table, HISTORY_SCHEMA, RECORD_KEY)
     delivery = _Delivery(records, day, batch_log)
     if not delivery.file_count:
         return
@@ -298,22 +308,15 @@ def merge_into_history(records: DataFrame, day: date, table: str, max_parts: int
     )
     answers = delivery.records.withColumns({"owner_name": canonical("response_name"), "record_value": record_value})
     answers = answers.where((F.col("record_value") != "") & F.col("owner_name").isNotNull())
-    rows = _sightings(answers, RECORD_KEY, "sightings")
-
-    parts = batch_log.folders()
-    rewrite = len(parts) >= max_parts
-    if rewrite:
-        rows = combined_history(rows.unionByName(spark.read.schema(HISTORY_SCHEMA).parquet(*parts)))
-    with delivery.commit(replaces_table=rewrite) as path:
-        rows.write.parquet(path)
+    delivery.commit(batch_log.aligned(_sightings(answers, RECORD_KEY, "sightings")))
+    _compact(spark, batch_log, combined_history, max_parts)
 
 
 def record_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history of record values after merging each folder date."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", HISTORY_COLUMNS)
     table = work_folder(spark, "record-history")
-    values = ("ip4_address", "ip6_address", "cname_name", "mx_address", "ns_address")
-    records, days = laid_out_by_date(records, "response_name", "response_type", "timestamp_ms", *values)
+    records, days = laid_out_by_date(records, *HISTORY_COLUMNS)
     for day in days:
         merge_into_history(records, day, table)
     return combined_history(spark.read.schema(HISTORY_SCHEMA).parquet(*BatchLog(spark, table).folders()))

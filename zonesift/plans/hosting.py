@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import DOTTED_QUAD, canonical, utc_date
-from zonesift.operators.names import name_occurrences
+from zonesift.operators.names import NAME_COLUMNS, name_occurrences
+from zonesift.operators.sizes import checkpointed, size_of
 from zonesift.operators.skew import skew_join, with_group_size
 from zonesift.plans.detection import RuleTables, high_risk_pairs
 from zonesift.sources import schemas
@@ -118,7 +119,7 @@ def with_location(addresses: DataFrame, ranges: DataFrame, columns: Sequence[str
         ["bits", "cell"],
         "left",
         salt_by=F.struct(*addresses.columns),
-        table_rows=ranges.count() * MAX_CELLS_PER_RANGE,
+        table_size=size_of(ranges).wider(2) * MAX_CELLS_PER_RANGE,
     )
     inside = F.col("ip_number").between(F.col("range_start"), F.col("range_end"))
     return (
@@ -163,7 +164,8 @@ def address_report(addresses: DataFrame, ranges: DataFrame, records: DataFrame)
 
 def ip_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every measured address with its validity, location and reverse name."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    columns = ["query_name", "ip4_address", "ip6_address", "ptr_name"]
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", columns)
     ranges = spark.read.schema(schemas.GEO_RANGES).parquet(f"{data_dir}/geo_ranges.parquet")
     addresses = records.select(F.explode(F.array("ip4_address", "ip6_address")).alias("ip"))
     return address_report(addresses, ranges, records)
@@ -172,15 +174,13 @@ def ip_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reverse_dns_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per address and reverse name: whether that name leads back to the address, elsewhere, or was never resolved."""
     ensure_checkpoint_dir(spark)
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name", "ip4_address", "ptr_name"])
 
-    forward = (
+    forward, size = checkpointed(
         records.where(F.col("ip4_address").isNotNull())
         .select(canonical("query_name").alias("hostname"), F.col("ip4_address").alias("ip"))
         .distinct()
-        .checkpoint()
     )
-    forward_count = forward.count()
     addresses = (
         forward.where(F.col("ip").rlike(DOTTED_QUAD))
         .select("ip")
@@ -195,8 +195,8 @@ def reverse_dns_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     resolved = forward.select("hostname").distinct().withColumn("is_resolved", F.lit(True))
 
-    claims = skew_join(pointers, addresses, ["reverse_name"], salt_by="hostname", table_rows=forward_count)
-    claims = skew_join(claims, resolved, ["hostname"], "left", salt_by="ip", table_rows=forward_count)
+    claims = skew_join(pointers, addresses, ["reverse_name"], salt_by="hostname", table_size=size.wider(2))
+    claims = skew_join(claims, resolved, ["hostname"], "left", salt_by="ip", table_size=size)
     claims = claims.join(forward.withColumn("leads_back", F.lit(True)).hint("merge"), ["hostname", "ip"], "left")
     outcome = F.when(F.col("leads_back"), "confirmed").when(F.col("is_resolved"), "mismatch").otherwise("unmeasured")
     return claims.select("ip", "hostname", outcome.alias("outcome"))
@@ -208,7 +208,7 @@ def reverse_dns_confirmation(spark: SparkSession, data_dir: str) -> DataFrame:
 def private_address_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Names that resolve to private, loopback or link-local addresses, and whether they have a public address too."""
     ensure_checkpoint_dir(spark)
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name", "ip4_address"])
 
     hosted = (
         records.select(canonical("query_name").alias("domain"), F.col("ip4_address").alias("ip"))
@@ -226,13 +226,14 @@ def private_address_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("is_exposed"))
         .drop("is_exposed")
     )
-    return skew_join(private, names, ["domain"], salt_by="ip", table_rows=private.count())
+    return skew_join(private, names, ["domain"], salt_by="ip", table_size=size_of(private))
 
 
 def connected_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reverse index: each address with each name that it served, when, and how many names it has."""
     ensure_checkpoint_dir(spark)
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    columns = ["query_name", "ip4_address", "ip6_address", "timestamp_ms"]
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", columns)
 
     served = (
         records.where((F.col("ip4_address") != "") | (F.col("ip6_address") != ""))
@@ -251,7 +252,7 @@ def connected_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hosting_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct addresses and names per network, per country and overall."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name", "ip4_address"])
     ranges = spark.read.schema(schemas.GEO_RANGES).parquet(f"{data_dir}/geo_ranges.parquet")
 
     hosted = (
@@ -276,7 +277,7 @@ def hosting_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 def network_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosting networks compared by the share of their names that are high-risk look-alikes."""
     ensure_checkpoint_dir(spark)
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", [*NAME_COLUMNS, "asn"])
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
@@ -289,7 +290,7 @@ def network_abuse_share(spark: SparkSession, data_dir: str) -> DataFrame:
         .distinct()
     )
     return (
-        skew_join(hosted, risky, ["domain"], "left", salt_by="asn", table_rows=risky.count())
+        skew_join(hosted, risky, ["domain"], "left", salt_by="asn", table_size=size_of(risky))
         .groupBy("asn")
         .agg(F.count("*").alias("domain_count"), F.count("is_risky").alias("high_risk_count"))
         .withColumn("high_risk_share", F.col("high_risk_count") / F.col("domain_count"))
@@ -303,7 +304,8 @@ def address_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     of them was last seen on that very day.
     """
     ensure_checkpoint_dir(spark)
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    columns = ["query_name", "ip4_address", "asn", "country", "response_ttl", "timestamp_ms"]
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", columns)
 
     seen = (
         records.withColumns({"domain": canonical("query_name"), "day": utc_date(F.col("timestamp_ms"))})

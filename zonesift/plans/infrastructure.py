@@ -5,12 +5,14 @@ A crowded address may hold a third of all names, so no job here lists all pairs
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import canonical
+from zonesift.operators.chunking import ROWS_PER_TASK
 from zonesift.operators.components import connected_components
-from zonesift.operators.skew import skew_join, with_group_size
+from zonesift.operators.sizes import SLOT_BYTES, Size, checkpointed, size_columns, size_of
+from zonesift.operators.skew import NARROW_ROW_BYTES, skew_join, with_group_size
 from zonesift.plans.reports import current_verdicts
 from zonesift.sources import schemas
 from zonesift.sources.files import ensure_checkpoint_dir, work_folder
@@ -20,6 +22,9 @@ PROPAGATION_STEPS = 10
 RISK_DAMPING = 0.85
 # A name's addresses are gathered into a list only up to this length. Longer ones are joined address by address.
 MAX_LISTED_ADDRESSES = 64
+HOSTING_COLUMNS = ("query_name", "ip4_address", "ip_prefix")
+# A bitmap has so many 64-bit words, each a column, so that building and merging bitmaps stays in generated code.
+BITMAP_WORDS = 16
 TALLIES = ("names", "phishing", "unreviewed")
 
 
@@ -46,17 +51,17 @@ def _head_counts() -> list[Column]:
     ]
 
 
-def _tallies_among_listed(tenants: DataFrame, tenant_count: int, address_pairs: int) -> DataFrame:
+def _tallies_among_listed(tenants: DataFrame, size: Size, address_pairs: Size) -> DataFrame:
     """Tallies per confirmed name and address, crediting each neighbour to the most crowded address the two share.
 
     At an address, all that matters about a name is which of its other addresses are more crowded (``busier``). Names
     that agree on that form one group. The more crowded an address, the fewer addresses are busier and so the fewer
-    groups it has; and only groups that share a second address are ever paired.
+    groups it has.
     """
     crowds = tenants.groupBy("ip").agg(*_head_counts())
     busiest_first = F.sort_array(F.collect_list(F.struct("names", "ip", "phishing", "unreviewed")), asc=False)
     stays = (
-        skew_join(tenants, crowds, ["ip"], salt_by="domain", table_rows=tenant_count)
+        skew_join(tenants, crowds, ["ip"], salt_by="domain", table_size=size)
         .groupBy("domain", "is_phishing", "address_count", "weight")
         .agg(busiest_first.alias("homes"))
         .select("*", F.posexplode("homes").alias("place", "home"))
@@ -64,28 +69,51 @@ def _tallies_among_listed(tenants: DataFrame, tenant_count: int, address_pairs:
         .select("domain", "is_phishing", "address_count", "weight", "home.*", "busier")
         .checkpoint()
     )
+    credited_elsewhere = _met_at_busier_addresses(stays, address_pairs)
+    confirmed_stays = stays.where(F.col("is_phishing"))
+    credited = skew_join(
+        confirmed_stays, credited_elsewhere, ["ip", "busier"], "left", salt_by="domain", table_size=address_pairs
+    )
+    net_tallies = [(F.col(tally) - F.zeroifnull(f"repeated_{tally}")).alias(tally) for tally in TALLIES]
+    return credited.select("domain", "address_count", *net_tallies)
+
+
+def _met_at_busier_addresses(stays: DataFrame, address_pairs: Size) -> DataFrame:
+    """For each confirmed group of an address, the tallies of the groups there with which it shares a busier one.
+
+    In a pool of addresses nearly all groups share one, so they are not paired. The groups of an address that have equal
+    tallies are numbered, each second address gets bitmaps of its groups, and a group counts the bits in the union of
+    the bitmaps of its own second addresses. One joined row thus stands for up to 1,024 groups.
+    """
+    # The groups of a crowded address are numbered in several lanes, so that no task sorts them all.
+    lane = F.pmod(F.xxhash64("busier"), F.ceil(F.col("names") / ROWS_PER_TASK)).alias("lane")
+    number = F.row_number().over(Window.partitionBy("ip", "lane", *TALLIES).orderBy("busier")) - 1
     groups = (
         stays.where(F.size("busier") > 0)
-        .groupBy("ip", "busier")
+        .groupBy("ip", "busier", lane)
         .agg(*_head_counts())
+        .withColumn("number", number)
         .withColumn("second_ip", F.explode("busier"))
     )
-    confirmed_groups = groups.where(F.col("phishing") > 0).select("ip", "second_ip", F.col("busier").alias("own"))
-    credited_elsewhere = (
-        skew_join(groups, confirmed_groups, ["ip", "second_ip"], salt_by="busier", table_rows=address_pairs)
-        .where(F.col("second_ip") == F.get(F.array_intersect("own", "busier"), 0))
-        .groupBy("ip", F.col("own").alias("busier"))
-        .agg(*(F.sum(tally).alias(f"repeated_{tally}") for tally in TALLIES))
+    words = {
+        f"word_{word}": F.expr(f"bit_or(if(number div 64 % {BITMAP_WORDS} = {word}, shiftleft(1L, number % 64), 0L))")
+        for word in range(BITMAP_WORDS)
+    }
+    block = F.expr(f"number div {64 * BITMAP_WORDS}").alias("block")
+    bitmaps = groups.groupBy("ip", "second_ip", "lane", *TALLIES, block).agg(
+        *(bits.alias(word) for word, bits in words.items())
     )
-    confirmed_stays = stays.where(F.col("is_phishing"))
-    credited = skew_join(
-        confirmed_stays, credited_elsewhere, ["ip", "busier"], "left", salt_by="domain", table_rows=address_pairs
+    confirmed = groups.where(F.col("phishing") > 0).select("ip", "second_ip", "busier")
+    return (
+        skew_join(confirmed, bitmaps, ["ip", "second_ip"], salt_by="busier", table_size=address_pairs)
+        .groupBy("ip", "busier", "lane", *TALLIES, "block")
+        .agg(F.expr(" + ".join(f"bit_count(bit_or({word}))" for word in words)).alias("groups"))
+        .groupBy("ip", "busier")
+        .agg(*(F.sum(F.col("groups") * F.col(tally)).alias(f"repeated_{tally}") for tally in TALLIES))
     )
-    net_tallies = [(F.col(tally) - F.zeroifnull(f"repeated_{tally}")).alias(tally) for tally in TALLIES]
-    return credited.select("domain", "address_count", *net_tallies)
 
 
-def _tallies_with_widespread(tenants: DataFrame, is_widespread: Column, tenant_count: int) -> DataFrame:
+def _tallies_with_widespread(tenants: DataFrame, is_widespread: Column, size: Size) -> DataFrame:
     """Tallies per confirmed name where it or the neighbour is one of the rare names with very many addresses.
 
     Most names on a crowded address have no other, and so cannot be met twice; head counts suffice for them. Only names
@@ -97,18 +125,14 @@ def _tallies_with_widespread(tenants: DataFrame, is_widespread: Column, tenant_c
 
     single_counts = tenants.where(is_single).groupBy("ip").agg(*_head_counts())
     widespread_counts = tenants.where(is_widespread).groupBy("ip").agg(*_head_counts())
-    singles_met = skew_join(confirmed_widespread, single_counts, ["ip"], salt_by="domain", table_rows=tenant_count)
-    met_by_singles = skew_join(
-        confirmed.where(is_single), widespread_counts, ["ip"], salt_by="domain", table_rows=tenant_count
-    )
+    singles_met = skew_join(confirmed_widespread, single_counts, ["ip"], salt_by="domain", table_size=size)
+    met_by_singles = skew_join(confirmed.where(is_single), widespread_counts, ["ip"], salt_by="domain", table_size=size)
 
     neighbours = tenants.withColumnRenamed("domain", "neighbour")
     with_several = neighbours.where(~is_single).drop("address_count")
     widespread = neighbours.where(is_widespread).drop("address_count")
-    of_widespread = skew_join(with_several, confirmed_widespread, ["ip"], salt_by="neighbour", table_rows=tenant_count)
-    to_widespread = skew_join(
-        confirmed.where(~is_single), widespread, ["ip"], salt_by="domain", table_rows=tenant_count
-    )
+    of_widespread = skew_join(with_several, confirmed_widespread, ["ip"], salt_by="neighbour", table_size=size)
+    to_widespread = skew_join(confirmed.where(~is_single), widespread, ["ip"], salt_by="domain", table_size=size)
     pairs = of_widespread.unionByName(to_widespread).drop("ip").distinct()
     return (
         pairs.groupBy("domain", "address_count")
@@ -137,23 +161,23 @@ def phishing_neighbours(hosting: DataFrame, verdicts: DataFrame, max_listed: int
         .join(verdicts.hint("merge"), "domain", "full")
         .checkpoint()
     )
-    classes = (
+    classes, class_size = checkpointed(
         names.where(F.col("addresses").isNotNull())
         .groupBy("addresses", "address_count", "is_phishing")
         .agg(F.min("domain").alias("domain"), F.count("*").alias("weight"))
-        .checkpoint()
     )
-    class_count = classes.count()
-    tenants = skew_join(hosting, classes.drop("addresses"), ["domain"], salt_by="ip", table_rows=class_count)
+    tenants = skew_join(hosting, classes.drop("addresses"), ["domain"], salt_by="ip", table_size=class_size)
     tenants = tenants.checkpoint()
 
     is_widespread = F.col("address_count") > max_listed
-    tenant_count, widespread_count, other_addresses = tenants.agg(
-        F.count("*"), F.count_if(is_widespread), F.zeroifnull(F.sum(F.when(~is_widespread, F.col("address_count") - 1)))
-    ).first()
-    tallies = _tallies_among_listed(tenants.where(~is_widespread), tenant_count, other_addresses // 2)
+    # Each pair of a name's addresses makes a row with some numbers and a list of at most all its addresses.
+    others = F.when(~is_widespread, F.col("address_count") - 1).otherwise(0)
+    pair_bytes = others * (F.col("address_count") * (F.octet_length("ip") + SLOT_BYTES) + NARROW_ROW_BYTES)
+    figures = F.count_if(is_widespread), F.zeroifnull(F.sum(others)), F.zeroifnull(F.sum(pair_bytes))
+    widespread_count, other_addresses, list_bytes, *size = tenants.agg(*figures, *size_columns(tenants)).first()
+    tallies = _tallies_among_listed(tenants.where(~is_widespread), Size(*size), Size(other_addresses // 2, list_bytes))
     if widespread_count:
-        tallies = tallies.unionByName(_tallies_with_widespread(tenants, is_widespread, tenant_count))
+        tallies = tallies.unionByName(_tallies_with_widespread(tenants, is_widespread, Size(*size)))
 
     # The tallies include the name itself, once.
     totals = tallies.groupBy("domain", "address_count").agg(
@@ -163,13 +187,13 @@ def phishing_neighbours(hosting: DataFrame, verdicts: DataFrame, max_listed: int
     )
     per_class = totals.join(classes.select("domain", "addresses").hint("merge"), "domain").drop("domain")
     confirmed = names.where(F.col("is_phishing")).select("domain", "addresses")
-    described = skew_join(confirmed, per_class, ["addresses"], "left", salt_by="domain", table_rows=class_count)
+    described = skew_join(confirmed, per_class, ["addresses"], "left", salt_by="domain", table_size=class_size)
     return described.drop("addresses").fillna(0)
 
 
 def related_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many names share an address with each confirmed phishing name, and what is known about them."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", HOSTING_COLUMNS)
     verdicts = spark.read.schema(schemas.DOMAIN_VERDICTS).parquet(f"{data_dir}/domain_verdicts.parquet")
     return phishing_neighbours(routed_hosting(records), current_verdicts(verdicts))
 
@@ -183,7 +207,7 @@ def infrastructure_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     Names and addresses are both nodes of the graph, so it has one edge per name and address however crowded that is.
     """
     ensure_checkpoint_dir(spark)
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", HOSTING_COLUMNS)
 
     edges = routed_hosting(records).select(
         F.concat(F.lit("a"), "ip").alias("a"), F.concat(F.lit("n"), "domain").alias("b")
@@ -210,20 +234,21 @@ def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     Most names have one address and only echo its value back to it, so they are folded into a count per address. Just
     the names that bridge several addresses take part in the steps, and only once some risk has reached them.
     """
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", HOSTING_COLUMNS)
     verdicts = spark.read.schema(schemas.DOMAIN_VERDICTS).parquet(f"{data_dir}/domain_verdicts.parquet")
     folder = work_folder(spark, "risk")
 
     is_confirmed, homes, value = F.col("is_confirmed"), F.col("homes"), F.col("value")
     confirmed = current_verdicts(verdicts).select("domain", F.col("is_phishing").alias("is_confirmed"))
     hosting = with_group_size(routed_hosting(records), "domain", "homes", salt_by="ip")
+    confirmed = confirmed.where(is_confirmed)
     edges = (
-        skew_join(hosting, confirmed.where(is_confirmed), ["domain"], "left", salt_by="ip", table_rows=verdicts.count())
+        skew_join(hosting, confirmed, ["domain"], "left", salt_by="ip", table_size=size_of(verdicts))
         .fillna(False, ["is_confirmed"])
         .checkpoint()
     )
-    bridges = edges.where((homes > 1) & ~is_confirmed).checkpoint()
-    addresses = (
+    bridges, bridge_size = checkpointed(edges.where((homes > 1) & ~is_confirmed))
+    addresses, address_size = checkpointed(
         edges.groupBy("ip")
         .agg(
             F.count("*").alias("names"),
@@ -231,18 +256,15 @@ def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if((homes == 1) & ~is_confirmed).alias("echoes"),
         )
         .withColumn("value", F.col("confirmed") / F.col("names"))
-        .checkpoint()
     )
-    bridge_count = bridges.count()
-    address_count = addresses.count()
 
     inherited_risk = RISK_DAMPING * F.sum(value / homes)
     total_risk = F.col("confirmed") + RISK_DAMPING * F.col("echoes") * value + F.zeroifnull("carried")
     for step in range(1, PROPAGATION_STEPS):
-        reached = skew_join(bridges, addresses.where(value > 0), ["ip"], salt_by="domain", table_rows=address_count)
+        reached = skew_join(bridges, addresses.where(value > 0), ["ip"], salt_by="domain", table_size=address_size)
         risks = reached.groupBy("domain").agg(inherited_risk.alias("risk"))
         carried = (
-            skew_join(bridges, risks, ["domain"], salt_by="ip", table_rows=bridge_count)
+            skew_join(bridges, risks, ["domain"], salt_by="ip", table_size=bridge_size)
             .groupBy("ip")
             .agg(F.sum("risk").alias("carried"))
         )
@@ -251,7 +273,7 @@ def risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
         addresses = spark.read.schema(addresses.schema).parquet(f"{folder}/step-{step}")
 
     return (
-        skew_join(edges, addresses, ["ip"], salt_by="domain", table_rows=address_count)
+        skew_join(edges, addresses, ["ip"], salt_by="domain", table_size=address_size)
         .groupBy("domain", "is_confirmed")
         .agg(F.when(is_confirmed, 1.0).otherwise(inherited_risk).alias("risk"))
     )
@@ -274,13 +296,13 @@ def follow_aliases(aliases: DataFrame) -> DataFrame:
     for step in count():
         walks.write.parquet(f"{folder}/step-{step}")
         walks = spark.read.schema(walks.schema).parquet(f"{folder}/step-{step}")
-        alias_count, open_count = walks.agg(F.count("*"), F.count_if(~is_closed)).first()
+        open_count, *size = walks.agg(F.count_if(~is_closed), *size_columns(walks)).first()
         if open_count in (0, open_before):
             break
         open_before = open_count
 
         ahead = walks.toDF("target", "next_target", "next_hops", "next_is_closed")
-        joined = skew_join(walks.where(~is_closed), ahead, ["target"], "left", salt_by="alias", table_rows=alias_count)
+        joined = skew_join(walks.where(~is_closed), ahead, ["target"], "left", salt_by="alias", table_size=Size(*size))
         advanced = joined.select(
             "alias",
             F.coalesce("next_target", "target").alias("target"),
@@ -301,7 +323,8 @@ def cname_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
     An alias points where its latest CNAME record does; of equally late ones, the smallest target counts.
     """
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    columns = ["response_name", "cname_name", "ip4_address", "timestamp_ms"]
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", columns)
 
     latest_first = F.struct(F.col("timestamp_ms").isNull(), F.bitwise_not("timestamp_ms"), "target")
     aliases = (
@@ -318,17 +341,14 @@ def cname_chain_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(canonical("response_name").alias("final_name"), "ip4_address")
         .distinct()
     )
-    final_names, alias_count = ends.select("final_name").distinct(), ends.count()
-    address_lists = (
-        skew_join(addresses, final_names, ["final_name"], salt_by="ip4_address", table_rows=alias_count)
+    final_names = ends.select("final_name").distinct()
+    address_lists, size = checkpointed(
+        skew_join(addresses, final_names, ["final_name"], salt_by="ip4_address", table_size=size_of(ends))
         .groupBy("final_name")
         .agg(F.sort_array(F.collect_list("ip4_address")).alias("ip_addresses"))
-        .checkpoint()
     )
-    # A few rows may hold very many addresses, so it is the addresses that must fit a broadcast.
-    address_count = address_lists.agg(F.zeroifnull(F.sum(F.size("ip_addresses")))).first()[0]
     is_loop = F.col("final_name").isNull()
-    return skew_join(ends, address_lists, ["final_name"], "left", salt_by="alias", table_rows=address_count).select(
+    return skew_join(ends, address_lists, ["final_name"], "left", salt_by="alias", table_size=size).select(
         "alias",
         "final_name",
         "hops",

@@ -5,11 +5,15 @@ A chunk store has one folder per measurement file::
     ROOT/zone-1-gz-<hash of the URL>/1.parquet, 2.parquet, ..., manifest.json
                                      1.csv, 2.csv, ..., manifest-csv.json
     ROOT/_begun/zone-1-gz-<hash of the URL>-parquet, ...-csv
+    ROOT/_index/source=com/file_date=2025-01-02/<run>.parquet
 
 A file counts as stored once its manifest exists, and manifests are written last. A run that stops earlier leaves
 chunks without a manifest, which the next run writes anew under the same names. ``_begun`` notes each file's chunk size
 before its first chunk is written. A file is never redone in larger chunks, so none of the old ones is left over.
 
+``_index`` holds the manifests again as a table by source and date, from which readers learn the files without listing
+their folders. Its entries are written before the manifests, so it misses no stored file wherever a run stops.
+
 Spark deals out the work: the rows of a table by chunk, and raw files in stretches of whole chunks. The tasks write
 through Arrow, because Spark's own writers cannot name their files and would change the types of raw columns.
 """
@@ -17,9 +21,11 @@ through Arrow, because Spark's own writers cannot name their files and would cha
 import json
 import logging
 import uuid
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import ExitStack, suppress
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 from itertools import chain, groupby, pairwise
 
@@ -27,15 +33,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import csv, parquet
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from zonesift.functions.expressions import storage_name
 from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, ROWS_PER_TASK, MeasuredFiles, file_figures
-from zonesift.operators.skew import fits_broadcast, skew_join, task_count
+from zonesift.operators.sizes import checkpointed
+from zonesift.operators.skew import hinted, task_count
 from zonesift.plans.archive import Selection, catalogue
 from zonesift.sources import schemas
+from zonesift.sources.data_source import index_partition
 from zonesift.sources.files import (
     LISTING_TASKS,
     arrow_path,
@@ -47,14 +56,15 @@ from zonesift.sources.files import (
     overriding,
     work_folder,
 )
-from zonesift.sources.measurements import BEGUN_FOLDER, footer_facts, row_range
+from zonesift.sources.measurements import footer_facts, read_index, rows_of_stored
 from zonesift.sources.network import Downloader
+from zonesift.sources.raw_parquet import Place, UnreadableFile, manifest_text, opened, row_range
+from zonesift.sources.schemas import BEGUN_FOLDER, INDEX_FOLDER, INDEX_MARKER, MANIFEST_NAMES, ROW_KEY
 
 log = logging.getLogger(__name__)
 
 WHOLE_FILE = 2**63 - 1
 
-MANIFEST_NAMES = {"parquet": "manifest.json", "csv": "manifest-csv.json"}
 CHUNK_KEY = ("file_url", "chunk_no")
 # What a task reports on its part of a file: the chunks and rows that it wrote, or why it could not.
 PART_SCHEMA = (
@@ -73,20 +83,8 @@ _PART = pa.struct(
     }
 )
 
-# RFC 4180 with a header. Texts are always quoted, so an empty text differs from a null; to keep them apart when
-# reading, the marker for nulls is one that no data holds.
-CSV_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "escape": '"',
-    "lineSep": "\n",
-    "encoding": "UTF-8",
-    "nullValue": uuid.uuid4().hex,
-    "nanValue": "nan",
-    "positiveInf": "inf",
-    "negativeInf": "-inf",
-    "mode": "FAILFAST",
-}
+# CSV is decoded in blocks of this size, which no single record may exceed.
+CSV_BLOCK_BYTES = 16 << 20
 
 # Keeping Arrow batches under a limit in bytes means measuring all hundred columns after every row. The largest value
 # turns that off, while the limit in rows stays in force.
@@ -113,14 +111,22 @@ class Layout:
 
 
 class ChunkStore:
-    """The chunk store at ``root``. Only one run may write to it at a time."""
+    """The chunk store at ``root``. Only one run may write to it at a time.
+
+    A store that has manifests but no index gets one when it is first opened, which lists all its folders once.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         file_system, begun = hadoop_path(spark, f"{root}/{BEGUN_FOLDER}")
-        file_system.mkdirs(begun)
         self.spark = spark
         self.root = begun.getParent().toString()
         self._run_token = uuid.uuid4().hex
+        marker = hadoop_path(spark, f"{root}/{INDEX_FOLDER}/{INDEX_MARKER}")[1]
+        if not file_system.exists(marker):
+            if file_system.exists(begun):
+                self._index_all_manifests()
+            file_system.create(marker).close()
+        file_system.mkdirs(begun)
 
     def add(
         self,
@@ -136,14 +142,21 @@ class ChunkStore:
         if parts is not None:
             self.write_manifests(parts, origin, run_id)
 
-    def add_raw(self, files: DataFrame, layout: Layout = Layout(), origin: str = "source_url") -> DataFrame:
+    def add_raw(
+        self, files: DataFrame, layout: Layout = Layout(), origin: str = "source_url", wanted: DataFrame | None = None
+    ) -> DataFrame:
         """Store the Parquet files that have no manifest yet, each with exactly its own rows, columns and types.
 
-        ``files`` has one row per ``file_url``, with either the file's ``content`` or its ``path``. Returns the
-        ``error`` of each file that cannot be read to its end. Such a file gets no manifest and stops no other.
+        ``files`` has one row per ``file_url``, with either the file's ``content`` or its ``path``; with ``wanted``,
+        only its URLs count. While the pending URLs fit a broadcast, content is split where it was scanned.
+
+        Returns the ``error`` of each file that cannot be decoded to its end. Such a file gets no manifest and stops no
+        other. A fault of the storage is no such error, but fails the task.
         """
-        ensure_checkpoint_dir(self.spark)
-        begun = self._begin(files, layout)
+        urls = files.select("file_url")
+        if wanted is not None:
+            urls = urls.join(wanted.select("file_url").hint("merge"), "file_url", "left_semi")
+        begun = files.join(hinted(*checkpointed(self._begin(urls, layout))), "file_url")
         if "content" in files.columns:
             stretches = begun.withColumns({"start": F.lit(0), "length": F.lit(WHOLE_FILE)})
         else:
@@ -154,33 +167,27 @@ class ChunkStore:
                 .repartition(task_count(self.spark), "file_url", "start")
             )
         parts = stretches.mapInArrow(partial(_split_raw_files, self.root, self._run_token), PART_SCHEMA).checkpoint()
-        self.write_manifests(parts, origin)
+        self.write_manifests(parts, origin, is_raw=True)
         return parts.where(F.col("error").isNotNull()).groupBy("file_url").agg(F.min("error").alias("error"))
 
+    def _manifest(self, folder: Column, file_format: Column) -> Column:
+        """The manifest of a folder and format as a struct, or null if there is none. Tasks open no others."""
+        root = self.root
+
+        @F.arrow_udf("string")
+        def read_texts(folders: pa.Array, formats: pa.Array) -> pa.Array:
+            asked = zip(folders.to_pylist(), formats.to_pylist())
+            return pa.array([manifest_text(f"{root}/{name}", one) for name, one in asked], pa.utf8())
+
+        text = read_texts.asNondeterministic()(folder, file_format)
+        return F.from_json(text, schemas.MANIFEST, {"mode": "FAILFAST"})
+
     def with_manifests(self, offered: DataFrame, formats: Sequence[str]) -> DataFrame:
         """Add a column per format with the manifest of each row's ``file_url``, or null if there is none.
 
-        Tasks open just those manifests, so the cost does not depend on how much else the store holds.
+        The cost does not depend on how much else the store holds.
         """
-        root = self.root
-
-        @F.arrow_udf("string")
-        def read_texts(paths: pa.Array) -> pa.Array:
-            file_system, base = arrow_path(root)
-            texts = []
-            for path in paths.to_pylist():
-                try:
-                    with file_system.open_input_stream(f"{base}/{path}") as stream:
-                        texts.append(stream.read().decode())
-                except FileNotFoundError:
-                    texts.append(None)
-            return pa.array(texts, pa.utf8())
-
-        manifests = {}
-        for file_format in formats:
-            path = F.concat_ws("/", storage_name("file_url"), F.lit(MANIFEST_NAMES[file_format]))
-            text = read_texts.asNondeterministic()(path)
-            manifests[file_format] = F.from_json(text, schemas.MANIFEST, {"mode": "FAILFAST"})
+        manifests = {one: self._manifest(storage_name("file_url"), F.lit(one)) for one in formats}
         return offered.repartition(task_count(self.spark), storage_name("file_url")).withColumns(manifests)
 
     def pending(self, offered: DataFrame, formats: Sequence[str]) -> DataFrame:
@@ -216,15 +223,12 @@ class ChunkStore:
         with overriding(self.spark, {ARROW_BATCH_BYTES: 2**31 - 1}):
             return measured.without_copies(placed, CHUNK_KEY).mapInArrow(write_rows, PART_SCHEMA).checkpoint()
 
-    def write_manifests(self, parts: DataFrame, origin: str = "source_url", run_id: str | None = None) -> None:
+    def write_manifests(
+        self, parts: DataFrame, origin: str = "source_url", run_id: str | None = None, is_raw: bool = False
+    ) -> None:
         """Second half of :meth:`add`. ``origin`` names the field for the URL: ``source_url`` or ``original_file``."""
-        chunk_paths = F.transform(
-            F.array_remove(F.sequence(F.lit(0), "chunk_count"), 0),
-            lambda number: F.format_string("%s/%s/%d.%s", F.lit(self.root), "folder", number, "format"),
-        )
-        manifests = (
-            parts.repartition(task_count(self.spark), "file_url")
-            .groupBy("file_url", "formats", "chunksize")
+        entries = (
+            parts.groupBy("file_url", "formats", "chunksize")
             .agg(
                 F.sum("row_count").alias("total_rows"),
                 F.sum("chunk_count").alias("chunk_count"),
@@ -232,44 +236,73 @@ class ChunkStore:
                 F.count("error").alias("errors"),
             )
             .where(F.col("errors") == 0)
-            .withColumns({"folder": storage_name("file_url"), "format": F.explode(F.split("formats", " "))})
             .withColumns(
                 {
-                    origin: F.col("file_url"),
-                    "chunk_paths": chunk_paths,
+                    "folder": storage_name("file_url"),
+                    "format": F.explode(F.split("formats", " ")),
+                    "is_raw": F.lit(is_raw),
                     "created_at": F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss"),
                     "run_id": F.lit(run_id or self._run_token),
                 }
             )
-            .drop("file_url", "formats", "errors")
+            .drop("formats", "errors")
         )
-        written = manifests.mapInArrow(partial(_write_manifest_files, self.root, self._run_token), "folder string")
-        manifest_count = written.count()
-        log.info("%d manifests were written to %s", manifest_count, self.root)
-
-    def manifests(self) -> DataFrame:
-        """All manifests, each with its file's URL or path as ``file_url``. This lists the whole store."""
+        # No task behind this shuffle starts before all of the index is written.
+        indexed = self._indexed(entries).repartition(task_count(self.spark), "folder")
+        done = indexed.mapInArrow(partial(_write_manifest_files, self.root, self._run_token, origin), "folder string")
+        log.info("%d manifests were written to %s", _run_for_effect(done), self.root)
+
+    def _indexed(self, entries: DataFrame) -> DataFrame:
+        """The same rows, which are added to the index on their way. A source's many files of one date are split."""
+        placed = entries.withColumn("place", F.regexp_extract("file_url", schemas.SOURCE_AND_DATE_FOLDERS, 0))
+        gathered = placed.hint("rebalance", "place").drop("place")
+        schema = to_arrow_schema(StructType.fromDDL(schemas.MANIFEST_INDEX))
+        return gathered.mapInArrow(partial(_write_index_parts, self.root, self._run_token, schema), gathered.schema)
+
+    def _index_all_manifests(self) -> None:
         reader = self.spark.read.schema(schemas.MANIFEST).options(multiLine=True, mode="FAILFAST")
         with overriding(self.spark, {LISTING_TASKS: task_count(self.spark)}):
             found = reader.json(glob_escaped(self.root), recursiveFileLookup=True, pathGlobFilter="manifest*.json")
-        return found.withColumn("file_url", F.coalesce("source_url", "original_file"))
+        entries = found.withColumn("file_url", F.coalesce("source_url", "original_file")).drop("chunk_paths")
+        count = _run_for_effect(self._indexed(entries.withColumn("folder", storage_name("file_url"))))
+        log.info("%d manifests of %s were indexed", count, self.root)
+
+    def manifests(self, dates: Collection[date] | None = None, sources: Collection[str] | None = None) -> DataFrame:
+        """The manifests of all stored files, or of some dates and sources, each with ``file_url``, ``folder``,
+        ``source`` and ``file_date``. The index names the files, and tasks confirm each by its manifest."""
+        entries = read_index(self.spark, self.root, dates)
+        if sources is not None:
+            entries = entries.where(F.col("source").isin(*sources))
+        keys = ("source", "file_date", "file_url", "folder")
+        files = entries.select(*keys, "format").repartition(task_count(self.spark), "folder").distinct()
+        confirmed = files.select(*keys, self._manifest(F.col("folder"), F.col("format")).alias("manifest"))
+        return confirmed.where(F.col("manifest").isNotNull()).select(*keys, "manifest.*")
+
+    def measurements(self, files: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+        """The rows of just the stored ``files``, given by ``file_url`` and ``total_rows``, as those of a table."""
+        path = F.concat(F.lit(f"{self.root}/"), storage_name("file_url"))
+        return rows_of_stored(files.withColumn("path", path), columns)
 
     def read(self, schema: StructType | str, *formats: str) -> DataFrame:
-        """The rows of all completely stored files, with ``format``, ``chunk_no`` and their manifest's two counts."""
-        ensure_checkpoint_dir(self.spark)
-        chunk_no = F.substring_index("_metadata.file_name", ".", 1).cast("long")
-        chunks = []
-        for file_format in formats:
-            reader = self.spark.read.schema(schema).options(**(CSV_OPTIONS if file_format == "csv" else {}))
-            reader = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*.{file_format}")
-            with overriding(self.spark, {LISTING_TASKS: task_count(self.spark)}):
-                rows = reader.load(glob_escaped(self.root), file_format)
-            chunks.append(rows.select("*", F.lit(file_format).alias("format"), chunk_no.alias("chunk_no")))
+        """The columns of ``schema`` as the chunks of all stored files have them, with ``format``, ``chunk_no`` and
+        their manifest's two counts. Tasks work out the chunks from the manifests, so no folder of them is listed."""
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        chunks = (
+            self.manifests()
+            .where(F.col("format").isin(*formats) & (F.col("chunk_count") > 0))
+            .withColumn("chunk_no", F.explode(F.sequence(F.lit(1), "chunk_count")))
+            .select("folder", "format", "chunk_no", "total_rows", "chunk_count")
+            .repartition(task_count(self.spark), "folder", "format", "chunk_no")
+        )
+        described = StructType([*schema, *chunks.drop("folder").schema])
+        return chunks.mapInArrow(partial(_read_chunks, self.root, to_arrow_schema(schema)), described)
+
 
-        rows = reduce(DataFrame.unionByName, chunks)
-        manifests = self.manifests().select("file_url", "format", "total_rows", "chunk_count").checkpoint()
-        described = skew_join(rows, manifests, ["file_url", "format"], salt_by="row_no", table_rows=manifests.count())
-        return described.where(F.col("chunk_no") <= F.col("chunk_count"))
+def _run_for_effect(rows: DataFrame) -> int:
+    """Compute rows for what their tasks write, and count them on the way."""
+    observation = Observation()
+    rows.observe(observation, F.count("*").alias("rows")).write.format("noop").mode("append").save()
+    return observation.get["rows"]
 
 
 # The store's code that runs inside tasks
@@ -307,10 +340,17 @@ def _runs(batches: Batches, keys: Sequence[str]) -> Batches:
 
 
 def _records(rows: pa.RecordBatch, file_format: str) -> pa.RecordBatch:
-    """Rows as a format can hold them. CSV has no nested types, so there such values become JSON texts."""
+    """Rows as a format can hold them. In CSV, nested values become JSON, and bytes that are not UTF-8 are escaped."""
+
+    def spelled(value: object) -> str:
+        if isinstance(value, list | dict):
+            return json.dumps(value, default=str)
+        return value.decode(errors="backslashreplace") if isinstance(value, bytes) else str(value)
+
     for place, field in enumerate(rows.schema if file_format == "csv" else ()):
-        if pa.types.is_nested(field.type):
-            texts = [None if value is None else json.dumps(value, default=str) for value in rows[place].to_pylist()]
+        is_binary = field.type in (pa.binary(), pa.large_binary()) or pa.types.is_fixed_size_binary(field.type)
+        if is_binary or pa.types.is_nested(field.type) or isinstance(field.type, pa.BaseExtensionType):
+            texts = [None if value is None else spelled(value) for value in rows[place].to_pylist()]
             rows = rows.set_column(place, field.name, pa.array(texts, pa.utf8()))
     return rows
 
@@ -347,7 +387,6 @@ def _write_sorted_rows(root: str, run_token: str, batches: Batches) -> Batches:
 def _numbered(batches: Batches, position: int, chunk_size: int) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Cut consecutive rows, of which the first has ``position`` in its file, where a chunk ends, and number them."""
     for batch in batches:
-        batch.validate(full=True)
         while len(batch):
             rows = batch[: chunk_size - position % chunk_size]
             yield position // chunk_size + 1, rows
@@ -360,35 +399,76 @@ def _split_raw_files(root: str, run_token: str, batches: Batches) -> Batches:
         start, formats, size = stretch["start"], stretch["formats"], stretch["chunksize"]
         columns, row_counts, failure = None, [], None
         try:
-            if "path" in stretch:
-                file_system, source = arrow_path(stretch["path"])
-            else:
-                file_system, source = None, pa.BufferReader(stretch["content"] or b"")
-            with parquet.ParquetFile(source, filesystem=file_system) as file:
+            with opened(stretch["content"] if "content" in stretch else stretch["path"]) as file:
                 columns, typed = file.schema_arrow.names, b"ARROW:schema" in (file.metadata.metadata or {})
                 numbered = _numbered(row_range(file, start, start + stretch["length"]), start, size)
                 for chunk_no, pieces in groupby(numbered, lambda piece: piece[0]):
                     stem = f"{root}/{stretch['folder']}/{chunk_no}"
                     row_counts.append(_write_chunk(stem, formats, run_token, (rows for _, rows in pieces), typed))
-        except (OSError, ValueError, pa.ArrowException) as error:
-            failure = str(error) or type(error).__name__
+        except UnreadableFile as error:
+            failure = str(error)
         part = stretch["file_url"], formats, size, columns, len(row_counts), sum(row_counts), failure
         yield pa.RecordBatch.from_struct_array(pa.array([part], _PART))
 
 
-def _write_manifest_files(root: str, run_token: str, batches: Batches) -> Batches:
-    """Write each row, less its ``folder``, as the manifest of that folder and its ``format``."""
+def _write_index_parts(root: str, run_token: str, schema: pa.Schema, batches: Batches) -> Batches:
+    """Add each batch of entries to the index, as one new part per source and date, and pass it on."""
     file_system, base = arrow_path(root)
     for batch in batches:
-        for manifest in batch.to_pylist():
-            folder = f"{base}/{manifest.pop('folder')}"
-            name = MANIFEST_NAMES[manifest["format"]]
-            with atomic_output(file_system, f"{folder}/{name}", run_token) as stream:
+        by_place = defaultdict(list)
+        for entry in batch.to_pylist():
+            place = Place.of(entry["file_url"])
+            by_place[place].append(entry | place._asdict())
+        for place, entries in by_place.items():
+            path = f"{base}/{INDEX_FOLDER}/{index_partition(place)}/{run_token}-{uuid.uuid4().hex}.parquet"
+            with atomic_output(file_system, path, run_token) as stream:
+                parquet.write_table(pa.Table.from_pylist(entries, schema), stream)
+        yield batch
+
+
+def _write_manifest_files(root: str, run_token: str, origin: str, batches: Batches) -> Batches:
+    """Write each entry as the manifest of its ``folder`` and ``format``, with its URL in the field ``origin``."""
+    file_system, base = arrow_path(root)
+    for batch in batches:
+        for manifest in batch.rename_columns({"file_url": origin}).to_pylist():
+            folder, file_format = manifest.pop("folder"), manifest["format"]
+            chunks = range(1, manifest["chunk_count"] + 1)
+            manifest["chunk_paths"] = [f"{root}/{folder}/{number}.{file_format}" for number in chunks]
+            with atomic_output(file_system, f"{base}/{folder}/{MANIFEST_NAMES[file_format]}", run_token) as stream:
                 stream.write(json.dumps(manifest, indent=2).encode())
-            discard_drafts(file_system, folder, run_token)
+            discard_drafts(file_system, f"{base}/{folder}", run_token)
         yield batch.select(["folder"])
 
 
+def _read_chunks(root: str, schema: pa.Schema, batches: Batches) -> Batches:
+    """The columns of ``schema`` in each chunk, followed by all that is known about the chunk but its folder."""
+    # Texts are always written in quotes, so only an empty field without them is null.
+    types = csv.ConvertOptions(
+        column_types=schema,
+        include_columns=schema.names,
+        null_values=[""],
+        strings_can_be_null=True,
+        quoted_strings_can_be_null=False,
+    )
+    blocks = csv.ReadOptions(use_threads=False, block_size=CSV_BLOCK_BYTES)
+
+    def rows_of(uri: str) -> Batches:
+        if uri.endswith(".csv"):
+            file_system, path = arrow_path(uri)
+            with file_system.open_input_stream(path) as stream:
+                yield from csv.open_csv(stream, blocks, csv.ParseOptions(newlines_in_values=True), types)
+        else:
+            with opened(uri) as file:
+                yield from row_range(file, 0, WHOLE_FILE, schema.names)
+
+    for batch in batches:
+        facts = batch.drop_columns("folder")
+        for place, chunk in enumerate(batch.to_pylist()):
+            for rows in rows_of(f"{root}/{chunk['folder']}/{chunk['chunk_no']}.{chunk['format']}"):
+                columns = rows.select(schema.names).cast(schema).columns + facts.take(np.full(len(rows), place)).columns
+                yield pa.record_batch(columns, schema.names + facts.column_names)
+
+
 # Ingest from a table of rows, from disk, or from the archive itself
 
 
@@ -426,14 +506,11 @@ def ingest_contents(
 ) -> DataFrame:
     """Store the files of a table of ``file_url`` and ``content``. Returns the outcome per file.
 
-    With ``wanted``, the files are those of its ``file_url``. Only the content of pending files leaves the scan.
+    With ``wanted``, the files are those of its ``file_url``.
     """
-    spark = store.spark
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(store.spark)
     offered = (downloads if wanted is None else wanted).select("file_url").distinct().checkpoint()
-    strategy = "broadcast" if fits_broadcast(spark, offered.count()) else "merge"
-    fetched = downloads.join(store.pending(offered, layout.formats).hint(strategy), "file_url", "left_semi")
-    failures = store.add_raw(fetched.select("file_url", "content"), layout)
+    failures = store.add_raw(downloads.select("file_url", "content"), layout, wanted=offered)
     return _outcomes(offered.join(failures, "file_url", "left"), store, layout)
 
 
@@ -558,7 +635,7 @@ def ingest_day_with_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     layout = Layout(formats=("parquet", "csv"))
     selection = Selection(date="2024-12-29", sources=("source=test", "source=xa"))
     ingest_from_table(pages, records, store, selection, layout)
-    chunks = store.read(records.schema, *layout.formats).groupBy("file_url", "format", "chunk_no")
+    chunks = store.read(records.select(*ROW_KEY).schema, *layout.formats).groupBy("file_url", "format", "chunk_no")
     return chunks.agg(
         F.count("*").alias("row_count"), F.min("row_no").alias("first_row_no"), F.max("row_no").alias("last_row_no")
     )
@@ -580,7 +657,7 @@ def rechunk_stored_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = ChunkStore(spark, work_folder(spark, "chunks"))
     store.add(records, Layout(chunk_size=1000), origin="original_file")
-    chunks = store.read(records.schema, "parquet").groupBy("file_url", "chunk_no")
+    chunks = store.read(records.select(*ROW_KEY, "query_name").schema, "parquet").groupBy("file_url", "chunk_no")
     return chunks.agg(
         F.count("*").alias("row_count"),
         F.min("row_no").alias("first_row_no"),
@@ -597,8 +674,8 @@ def export_csv_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = ChunkStore(spark, work_folder(spark, "chunks"))
     store.add(records, Layout(formats=("csv",)), origin="original_file")
-    chunks = store.read(records.schema, "csv").groupBy("file_url", "chunk_no")
-    return chunks.agg(
+    rows = store.read(records.select("file_url", "txt_text", "soa_serial").schema, "csv")
+    return rows.groupBy("file_url", "chunk_no").agg(
         F.count("*").alias("row_count"),
         F.count_if(F.col("txt_text") != "").alias("txt_rows"),
         F.zeroifnull(F.sum(F.length("txt_text"))).alias("txt_chars"),
@@ -614,4 +691,5 @@ def export_csv_whole(spark: SparkSession, data_dir: str) -> DataFrame:
     for _ in range(2):
         store.add(records, Layout(formats=("csv",), chunk_size=WHOLE_FILE), origin="original_file")
     columns = ("query_name", "timestamp_ms", "status_code", "ip4_address", "txt_text", "soa_serial")
-    return store.read(records.schema, "csv").select("file_url", "row_no", *columns).replace("", None, list(columns))
+    rows = store.read(records.select(*ROW_KEY, *columns).schema, "csv")
+    return rows.select(*ROW_KEY, *columns).replace("", None, list(columns))

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import canonical, utc_date
 from zonesift.operators.components import connected_components
-from zonesift.operators.names import name_occurrences, registered_names
+from zonesift.operators.names import NAME_COLUMNS, name_occurrences, registered_names
+from zonesift.operators.sizes import checkpointed
 from zonesift.operators.skew import skew_join, task_count
 from zonesift.plans.audits import url_host
 from zonesift.plans.detection import NAME_POINTS, PAIR_POINTS, RuleTables, scored_pairs, with_suspect_scores
-from zonesift.plans.infrastructure import routed_hosting
+from zonesift.plans.infrastructure import HOSTING_COLUMNS, routed_hosting
 from zonesift.plans.reports import (
     ANALYSIS_TIME,
     Evidence,
@@ -207,7 +208,8 @@ def train_and_evaluate(
 def phishing_classifier(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """Trains and stores a model on the earlier verdicts; its probability of phishing for each later-decided name."""
     verdicts = spark.read.schema(schemas.DOMAIN_VERDICTS).parquet(f"{data_dir}/domain_verdicts.parquet")
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    columns = ["query_name", "response_ttl", "ip4_address", "asn", "mx_address"]
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", columns)
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
     tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
     http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
@@ -255,7 +257,7 @@ def spelling_surprise(labels: DataFrame, model: DataFrame) -> DataFrame:
 
 def random_name_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learns and stores how registered labels are usually spelled; how surprising each label is by that."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name"])
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     model_path = work_folder(spark, "spelling-model")
 
@@ -288,12 +290,12 @@ def _campaign_links(suspects: DataFrame, suspect_count: int, evidence: Evidence)
         _trait("certificate", F.col("serial_number")),
         _trait("title", F.when((F.col("status_code") == 200) & (title != ""), title)),
     )
-    described = facts.select("domain", own_traits.alias("traits"))
+    described, size = checkpointed(facts.select("domain", own_traits.alias("traits")))
 
     # A profile is a name's own traits with one of its addresses, or with none, so that unresolved names take part too.
     homes = routed_hosting(evidence.dns_records).unionByName(suspects.select("domain"), allowMissingColumns=True)
     profiles = (
-        skew_join(homes, described, ["domain"], salt_by="ip", table_rows=suspect_count)
+        skew_join(homes, described, ["domain"], salt_by="ip", table_size=size)
         .select("domain", F.array_compact(F.array_append("traits", _trait("hosting", F.col("ip")))).alias("traits"))
         .checkpoint()
     )
@@ -332,10 +334,8 @@ def discover_campaigns(suspects: DataFrame, evidence: Evidence) -> DataFrame:
     two traits of different kinds that seldom meet by chance, and a campaign is what such links connect.
     ``linked_by`` says which kinds of traits tie a name to others; a name without links is a campaign of one.
     """
-    ensure_checkpoint_dir(suspects.sparkSession)
-    suspects = suspects.checkpoint()
-    suspect_count = suspects.count()
-    links = _campaign_links(suspects, suspect_count, evidence.about(suspects, suspect_count)).checkpoint()
+    suspects, size = checkpointed(suspects)
+    links = _campaign_links(suspects, size.rows, evidence.about(suspects, size)).checkpoint()
 
     # Names and pairs of traits are both nodes, so a pair that many names share costs only one edge for each.
     name_node = F.concat(F.lit("name "), "domain")
@@ -349,13 +349,13 @@ def discover_campaigns(suspects: DataFrame, evidence: Evidence) -> DataFrame:
         .checkpoint()
     )
     campaigns = members.groupBy("component").agg(F.min("domain").alias("campaign"), F.count("*").alias("campaign_size"))
-    named = skew_join(members, campaigns, ["component"], salt_by="domain", table_rows=suspect_count)
+    named = skew_join(members, campaigns, ["component"], salt_by="domain", table_rows=size.rows)
     return named.select("domain", "campaign", "campaign_size", "best_target", "best_score", "linked_by")
 
 
 def campaign_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """All suspicious names, grouped into campaigns by spelling, registration, hosting, certificate and page title."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", [*NAME_COLUMNS, *HOSTING_COLUMNS])
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
     tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
     http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")

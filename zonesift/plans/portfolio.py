@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import beside_keyword, canonical, has_token, swapped, whole_days
 from zonesift.operators.components import connected_components
+from zonesift.operators.membership import KeyFilter
 from zonesift.operators.names import registered_names
+from zonesift.operators.sizes import Size, checkpointed, size_columns, size_of
 from zonesift.operators.skew import fits_broadcast, skew_join, task_count
 from zonesift.operators.text_keys import (
     BUDGET_COLUMNS,
@@ -21,7 +23,7 @@ from zonesift.operators.text_keys import (
     with_typo_keys,
     with_typo_verdict,
 )
-from zonesift.plans.audits import certificate_time, mail_policies
+from zonesift.plans.audits import MAIL_COLUMNS, certificate_time, mail_policies
 from zonesift.plans.reports import ANALYSIS_TIME, current_certificates, current_registrations
 from zonesift.sources import schemas
 from zonesift.sources.files import ensure_checkpoint_dir
@@ -43,17 +45,16 @@ RENEWAL_DAYS = 30
 
 def _typo_candidates(targets: DataFrame, suspects: DataFrame, crowded_key: int, refinements: int) -> DataFrame:
     """Join the typo keys of both sides, first splitting crowded keys by what the labels hold besides the key."""
-    targets = targets.checkpoint()
-    key_count = targets.count()
+    targets, size = checkpointed(targets)
     crowded = targets.groupBy("key").count().where(F.col("count") > crowded_key).select("key")
     crowded_count = crowded.count() if refinements else 0
     if not crowded_count:
-        return skew_join(suspects.drop(*BUDGET_COLUMNS), targets, ["key"], salt_by="suspect", table_rows=key_count)
+        return skew_join(suspects.drop(*BUDGET_COLUMNS), targets, ["key"], salt_by="suspect", table_size=size)
 
     rare_targets = skew_join(targets, crowded, ["key"], "left_anti", salt_by="target", table_rows=crowded_count)
     crowded_targets = skew_join(targets, crowded, ["key"], "left_semi", salt_by="target", table_rows=crowded_count)
     crowded_suspects = skew_join(suspects, crowded, ["key"], "left_semi", salt_by="suspect", table_rows=crowded_count)
-    direct = skew_join(suspects.drop(*BUDGET_COLUMNS), rare_targets, ["key"], salt_by="suspect", table_rows=key_count)
+    direct = skew_join(suspects.drop(*BUDGET_COLUMNS), rare_targets, ["key"], salt_by="suspect", table_size=size)
     refined = _typo_candidates(
         refine_typo_keys(crowded_targets, "target"),
         refine_typo_keys(crowded_suspects, "suspect"),
@@ -66,7 +67,7 @@ def _typo_candidates(targets: DataFrame, suspects: DataFrame, crowded_key: int,
 def portfolio_typosquats(spark: SparkSession, data_dir: str, *, crowded_key: int = CROWDED_KEY) -> DataFrame:
     """Queried registrations whose label is a typing error away from a protected one, and whether one owner has both."""
     ensure_checkpoint_dir(spark)
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name"])
     portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
@@ -77,7 +78,7 @@ def portfolio_typosquats(spark: SparkSession, data_dir: str, *, crowded_key: int
         .distinct()
         .checkpoint()
     )
-    holding_count, longest = holdings.agg(F.count("*"), F.zeroifnull(F.max(F.length("target_label")))).first()
+    longest, *size = holdings.agg(F.zeroifnull(F.max(F.length("target_label"))), *size_columns(holdings)).first()
     queried = (
         registered_names(records, "query_name", suffix_rules)
         .select(F.col("registered_domain").alias("suspect"), F.col("label").alias("suspect_label"))
@@ -104,7 +105,7 @@ def portfolio_typosquats(spark: SparkSession, data_dir: str, *, crowded_key: int
 
     suspect_owners = holdings.select(F.col("target").alias("suspect"), "owner_id")
     held_together = (
-        skew_join(pairs, suspect_owners, ["suspect"], salt_by="target", table_rows=holding_count)
+        skew_join(pairs, suspect_owners, ["suspect"], salt_by="target", table_size=Size(*size))
         .join(holdings.hint("merge"), ["target", "owner_id"], "left_semi")
         .select("target", "suspect", F.lit(True).alias("same_owner"))
         .distinct()
@@ -118,7 +119,7 @@ def portfolio_typosquats(spark: SparkSession, data_dir: str, *, crowded_key: int
 
 def domain_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-error variants of every protected domain, to register defensively, and which of them already resolve."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name", "status_code"])
     portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
@@ -134,7 +135,7 @@ def domain_typo_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     substitutes = char_pairs.where(F.col("kind").isin("confusable", "keyboard"))
     replacements = (
-        skew_join(positions, substitutes, ["original"], salt_by="protected", table_rows=substitutes.count())
+        skew_join(positions, substitutes, ["original"], salt_by="protected", table_size=size_of(substitutes))
         .withColumn("changed", F.overlay(label, F.lower("substitute"), place, 1))
         .select("protected", "label", "suffix", "kind", "changed")
     )
@@ -170,7 +171,7 @@ def typo_families(spark: SparkSession, data_dir: str) -> DataFrame:
     size, which the alphabet bounds. Labels without a link are left out.
     """
     ensure_checkpoint_dir(spark)
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name"])
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
     labels = (
@@ -228,13 +229,13 @@ def portfolio_combo_squats(spark: SparkSession, data_dir: str) -> DataFrame:
     Names are cut into substrings of just the lengths that protected labels have, and those are joined with the labels.
     """
     ensure_checkpoint_dir(spark)
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name"])
     portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
 
     keywords = config_lists.where(F.col("list_name") == "keywords").select("entry").dropna()
-    if fits_broadcast(spark, keywords.count()):
+    if fits_broadcast(spark, size_of(keywords)):
         keywords = F.broadcast(keywords)
 
     brand, label = F.col("brand"), F.col("label")
@@ -246,12 +247,12 @@ def portfolio_combo_squats(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("key", F.xxhash64(anchor))
         .checkpoint()
     )
-    protected_count, widths = protected.agg(F.count("*"), F.collect_set(F.length(anchor))).first()
+    widths, *size = protected.agg(F.collect_set(F.length(anchor)), *size_columns(protected)).first()
 
     suspects = registered_names(records, "query_name", suffix_rules).repartition(task_count(spark), "label", "domain")
     substrings = with_substring_keys(suspects, F.concat_ws(".", "subdomain", label), widths or [LONGEST_LABEL])
     return (
-        skew_join(substrings, protected, ["key"], salt_by="domain", table_rows=protected_count)
+        skew_join(substrings, protected, ["key"], salt_by="domain", table_size=Size(*size))
         .where(F.col("registered_domain") != F.col("protected"))
         .select(
             "protected",
@@ -279,7 +280,7 @@ def approx_similar_portfolio_names(spark: SparkSession, data_dir: str) -> DataFr
     missed (Wang, Li and Feng, "Can we beat the prefix filtering?", 2012).
     """
     ensure_checkpoint_dir(spark)
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name"])
     portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
@@ -304,7 +305,7 @@ def approx_similar_portfolio_names(spark: SparkSession, data_dir: str) -> DataFr
     front = F.filter(F.slice("rarest_first", 1, may_lack + 2), lambda entry: entry["uses"].isNotNull())
     one_suffices = F.col("size") * shared_part <= whole
     ordered = (
-        skew_join(trigrams, usage, ["trigram"], "left", salt_by="label", table_rows=usage.count())
+        skew_join(trigrams, usage, ["trigram"], "left", salt_by="label", table_size=size_of(usage))
         .groupBy("label", "is_protected")
         .agg(F.sort_array(F.collect_list(F.struct("uses", "trigram"))).alias("rarest_first"))
         .withColumns({"size": F.size("rarest_first"), "front": front["trigram"]})
@@ -323,7 +324,7 @@ def approx_similar_portfolio_names(spark: SparkSession, data_dir: str) -> DataFr
     in_common = F.size(F.array_intersect(_trigrams("protected_label"), _trigrams("suspect_label")))
     shared, both_sizes = F.col("shared"), sizes[0] + sizes[1]
     return (
-        skew_join(suspects, protected, ["key"], salt_by="suspect_label", table_rows=protected.count())
+        skew_join(suspects, protected, ["key"], salt_by="suspect_label", table_size=size_of(protected))
         .where(F.col("protected_label") != F.col("suspect_label"))
         .where(F.least(*sizes) * whole >= F.greatest(*sizes) * shared_part)
         .drop("key")
@@ -346,24 +347,20 @@ def portfolio_weak_spots(spark: SparkSession, data_dir: str, *, now: datetime =
     ensure_checkpoint_dir(spark)
     portfolio = spark.read.schema(schemas.BRAND_PORTFOLIO).parquet(f"{data_dir}/brand_portfolio.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", MAIL_COLUMNS)
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
     tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
 
-    holdings = (
+    holdings, size = checkpointed(
         registered_names(portfolio, "domain_name", suffix_rules, "owner_id")
         .select("owner_id", F.col("registered_domain").alias("domain"))
         .distinct()
-        .checkpoint()
     )
-    holding_count = holdings.count()
-    if fits_broadcast(spark, holding_count):
-        # The logs are far larger than a portfolio. A mail policy is also published under the prefix "_dmarc".
-        spellings = F.explode(F.array("domain", F.concat(F.lit("_dmarc."), "domain")))
-        held = F.broadcast(holdings.select(spellings.alias("held")))
-        records = records.join(held, canonical("query_name") == F.col("held"), "left_semi")
-        lookups = lookups.join(held, canonical("domain_name") == F.col("held"), "left_semi")
-        tls_probes = tls_probes.join(held, canonical("domain_name") == F.col("held"), "left_semi")
+    # The logs are far larger than a portfolio. A mail policy is also published under the prefix "_dmarc".
+    spellings = F.explode(F.array("domain", F.concat(F.lit("_dmarc."), "domain")))
+    held = KeyFilter(holdings.select(spellings), size * 2)
+    records = held.sieve(records, canonical("query_name"))
+    lookups, tls_probes = (held.sieve(log, canonical("domain_name")) for log in (lookups, tls_probes))
 
     warnings = F.array(
         F.when(F.col("registration_days_left") < RENEWAL_DAYS, "registration_expiring"),
@@ -382,4 +379,4 @@ def portfolio_weak_spots(spark: SparkSession, data_dir: str, *, now: datetime =
         .withColumn("warnings", F.array_compact(warnings))
         .select("domain", "registration_days_left", "certificate_days_left", "warnings")
     )
-    return skew_join(holdings, checked, ["domain"], salt_by="owner_id", table_rows=holding_count)
+    return skew_join(holdings, checked, ["domain"], salt_by="owner_id", table_size=size.wider(6))

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from zonesift.functions.expressions import storage_name
 from zonesift.operators.names import NAME_COLUMNS, name_occurrences
+from zonesift.operators.sizes import checkpointed
 from zonesift.operators.skew import skew_join, task_count
 from zonesift.plans.archive import Selection, catalogue
 from zonesift.plans.detection import (
@@ -30,8 +31,8 @@ from zonesift.plans.reports import ANALYSIS_TIME
 from zonesift.sources import schemas
 from zonesift.sources.characters import default_char_pairs
 from zonesift.sources.files import arrow_path, ensure_checkpoint_dir, matching_paths, work_folder
-from zonesift.sources.measurements import RAW_NAMES, ROW_KEY, read_measurements
-from zonesift.sources.schemas import SOURCE_AND_DATE_FOLDERS
+from zonesift.sources.measurements import read_measurements
+from zonesift.sources.schemas import RAW_NAMES, ROW_KEY, SOURCE_AND_DATE_FOLDERS
 
 TIME_UNITS = {"ms": "MILLIS", "us": "MICROS", "ns": "NANOS"}
 
@@ -90,12 +91,12 @@ def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unify_store(store: ChunkStore, table: str) -> DataFrame:
     """Write all stored rows as one new measurement ``table``. Returns the files with their ``absent_columns``."""
-    columns = StructType.fromDDL(schemas.DNS_RECORDS).names
-    read_measurements(store.spark, store.root, columns).write.parquet(table)
+    schema = StructType.fromDDL(schemas.DNS_RECORDS)
+    read_measurements(store.spark, store.root).to(schema).write.parquet(table)
 
     table_names = F.create_map(*(F.lit(name) for pair in RAW_NAMES.items() for name in reversed(pair)))
     present = F.transform("columns", lambda name: F.coalesce(table_names[name], name))
-    absent = F.array_except(F.lit([name for name in columns if name not in ROW_KEY]), present)
+    absent = F.array_except(F.lit([name for name in schema.names if name not in ROW_KEY]), present)
     return (
         store.manifests()
         .where(F.col("format") == "parquet")
@@ -147,21 +148,22 @@ def scan_each_file(
     ensure_checkpoint_dir(spark)
     files = outcomes.select("file_url", "status", "total_rows").checkpoint()
     stored = files.where(F.col("status") == "ingested")
-    sightings = name_occurrences(read_measurements(spark, store.root, ["file_url", *NAME_COLUMNS]), "file_url")
-    sightings = skew_join(sightings, stored, ["file_url"], "left_semi", salt_by="domain", table_rows=files.count())
+    sightings = name_occurrences(store.measurements(stored, ["file_url", *NAME_COLUMNS]), "file_url")
     sightings = sightings.withColumnRenamed("domain", "target").distinct().checkpoint()
 
     watched = tables.config_lists.where(F.col("list_name") == "domains").select(F.col("entry").alias("domain"))
-    entries = with_name_flags(watched.dropna().distinct(), tables.config_lists, tables.suffix_rules).checkpoint()
+    flagged = with_name_flags(watched.dropna().distinct(), tables.config_lists, tables.suffix_rules)
+    entries, entries_size = checkpointed(flagged)
     entries.write.json(f"{report_folder}/watch_list")
     suspicious_anyway = F.col("name_score") >= SUSPICIOUS_SCORE
-    entry_count, own_points, always_suspicious = entries.agg(
-        F.count("*"), F.zeroifnull(F.sum("name_score")), F.count_if(suspicious_anyway)
+    own_points, always_suspicious = entries.agg(
+        F.zeroifnull(F.sum("name_score")), F.count_if(suspicious_anyway)
     ).first()
 
     names = sightings.select(F.col("target").alias("domain")).distinct()
-    pairs = scored_pairs(names, tables, Roles.WATCH_AS_SUSPECT).withColumnRenamed("suspect", "domain").checkpoint()
-    matches = skew_join(sightings, pairs, ["target"], salt_by="file_url", table_rows=pairs.count()).checkpoint()
+    pairs, size = checkpointed(scored_pairs(names, tables, Roles.WATCH_AS_SUSPECT))
+    pairs = pairs.withColumnRenamed("suspect", "domain")
+    matches = skew_join(sightings, pairs, ["target"], salt_by="file_url", table_size=size).checkpoint()
     by_file = matches.withColumn("file", storage_name("file_url")).hint("rebalance", "file")
     by_file.write.partitionBy("file").json(f"{report_folder}/matches")
 
@@ -171,7 +173,7 @@ def scan_each_file(
     score = F.col("name_score") + F.col("pair_points")
     result = F.struct("domain", score.alias("score"), "matched_targets")
     matched = (
-        skew_join(per_entry, entries, ["domain"], salt_by="file_url", table_rows=entry_count)
+        skew_join(per_entry, entries, ["domain"], salt_by="file_url", table_size=entries_size)
         .groupBy("file_url")
         .agg(
             F.sum("pair_points").alias("pair_points"),

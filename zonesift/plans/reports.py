@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import canonical, whole_days
-from zonesift.operators.names import name_occurrences, with_suffix_parts
-from zonesift.operators.skew import fits_broadcast
+from zonesift.operators.membership import KeyFilter
+from zonesift.operators.names import NAME_COLUMNS, name_occurrences, with_suffix_parts
+from zonesift.operators.sizes import Size
 from zonesift.sources import schemas
 from zonesift.sources.files import work_folder
 from zonesift.sources.measurements import read_measurements
@@ -39,6 +40,16 @@ FAILURE_REASONS = {0: "no record", 2: "server failure", 3: "no such name", 5: "r
 # Prefixes of the columns that describe a measurement; any other prefix is the record type that a column belongs to.
 GENERAL_PREFIXES = frozenset("file row query response timestamp worker status ad section ip ip4 ip6 as".split())
 
+# The measurement columns that the flat report reads, and those that record profiles and dossiers do.
+FACT_COLUMNS = ("query_name", "query_type", "response_type", "ip4_address")
+ANSWER_COLUMNS = (*FACT_COLUMNS, "status_code", "ip6_address") + tuple(
+    column
+    for column in (field.split()[0] for field in schemas.DNS_RECORDS.split(", "))
+    if "_" in column and column.partition("_")[0] not in GENERAL_PREFIXES
+)
+# A table of current observations has its canonical names in ``domain``, whose metadata holds its buckets by this key.
+BUCKETS_NOTE = "buckets"
+
 SECURITY_FLAGS = ("is_newly_registered", "has_ssl", "uses_cloudflare", "suspicious_tld")
 REPORT_COLUMNS = (
     "domain",
@@ -58,6 +69,15 @@ REPORT_COLUMNS = (
 )
 
 
+def _buckets(observations: DataFrame) -> int | None:
+    return observations.schema["domain"].metadata.get(BUCKETS_NOTE) if "domain" in observations.columns else None
+
+
+def _subject(observations: DataFrame, name: str = "domain_name") -> Column:
+    """The canonical name that each row is about. If the table is bucketed by it, grouping by it needs no shuffle."""
+    return F.col("domain") if _buckets(observations) else canonical(name)
+
+
 # DNS records
 
 
@@ -79,7 +99,7 @@ def record_profiles(records: DataFrame) -> DataFrame:
         fields = fields.when(lower_type == prefix, F.array(*columns))
 
     answers = records.select(
-        canonical("query_name").alias("domain"),
+        _subject(records, "query_name").alias("domain"),
         asked_type.alias("record_type"),
         "status_code",
         F.when(F.col("response_type") == asked_type, fields).alias("fields"),
@@ -94,7 +114,7 @@ def record_profiles(records: DataFrame) -> DataFrame:
 
 def record_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answers, or the failure, for every name and record type that was asked."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ANSWER_COLUMNS)
     return record_profiles(records)
 
 
@@ -107,7 +127,7 @@ def current_registrations(lookups: DataFrame, now: datetime) -> DataFrame:
     succeeded = F.col("error_text").isNull()
     facts = ("registrar", "created_at", "expiration_date", "updated_date", "name_servers")
     latest = (
-        lookups.withColumns({"domain": canonical("domain_name"), "created_at": F.get("creation_date", 0)})
+        lookups.withColumns({"domain": _subject(lookups), "created_at": F.get("creation_date", 0)})
         .where(F.col("domain").isNotNull())
         .groupBy("domain")
         .agg(
@@ -151,7 +171,7 @@ def current_certificates(probes: DataFrame) -> DataFrame:
     succeeded = F.col("error_text").isNull()
     facts = ("subject", "issuer", "cert_version", "serial_number", "not_before", "not_after", "san")
     latest = (
-        probes.withColumn("domain", canonical("domain_name"))
+        probes.withColumn("domain", _subject(probes))
         .where(F.col("domain").isNotNull())
         .groupBy("domain")
         .agg(
@@ -210,7 +230,7 @@ def current_responses(probes: DataFrame) -> DataFrame:
     omitted = F.zeroifnull("omitted_chars") if "omitted_chars" in probes.columns else F.lit(0)
     names_proxy = F.exists("headers", lambda header: F.lower(header["val"]).contains("cloudflare"))
     observations = probes.select(
-        canonical("domain_name").alias("domain"),
+        _subject(probes).alias("domain"),
         *(
             F.when(F.col("protocol") == protocol, F.struct("observed_at", "probe_id")).alias(f"{protocol}_recency")
             for protocol in PROTOCOLS
@@ -288,21 +308,14 @@ class Evidence(NamedTuple):
     tls_probes: DataFrame
     http_probes: DataFrame
 
-    def about(self, names: DataFrame, name_count: int) -> "Evidence":
-        """Drop the rows of other names before any shuffle, if the at most ``name_count`` names can be broadcast.
+    def about(self, names: DataFrame, size: Size) -> "Evidence":
+        """Drop the rows of all or nearly all other names before any shuffle. The reports on ``names`` are the same.
 
-        With more names, reducing each log first shuffles less than filtering it would. The reports are the same.
+        ``size`` bounds the names. If they are too many to broadcast, a Bloom filter of them is.
         """
-        if not fits_broadcast(names.sparkSession, name_count):
-            return self
-        wanted = F.broadcast(names.select(canonical("domain").alias("wanted")))
-        was_queried, was_observed = (canonical(name) == F.col("wanted") for name in ("query_name", "domain_name"))
-        return Evidence(
-            self.dns_records.join(wanted, was_queried, "left_semi"),
-            self.whois_lookups.join(wanted, was_observed, "left_semi"),
-            self.tls_probes.join(wanted, was_observed, "left_semi"),
-            self.http_probes.join(wanted, was_observed, "left_semi"),
-        )
+        wanted = KeyFilter(names.select(canonical("domain")), size)
+        logs = (wanted.sieve(log, _subject(log)) for log in self[1:])
+        return Evidence(wanted.sieve(self.dns_records, _subject(self.dns_records, "query_name")), *logs)
 
 
 def domain_facts(
@@ -318,10 +331,12 @@ def domain_facts(
     needed, such as :data:`REPORT_COLUMNS`: Spark then neither reads nor joins the rest.
     """
     wanted = names.select(canonical("domain").alias("domain")).where(F.col("domain").isNotNull()).distinct()
+    if buckets := _buckets(evidence.dns_records):
+        wanted = wanted.repartition(buckets, "domain")
     is_answer = F.col("response_type") == F.col("query_type")
     answers = (
         evidence.dns_records.where(is_answer | F.col("ip4_address").isNotNull())
-        .groupBy(canonical("query_name").alias("domain"))
+        .groupBy(_subject(evidence.dns_records, "query_name").alias("domain"))
         .agg(
             F.sort_array(F.collect_set(F.when(is_answer, F.col("response_type")))).alias("record_types"),
             F.sort_array(F.collect_set("ip4_address")).alias("ip_addresses"),
@@ -346,7 +361,7 @@ def domain_facts(
 
 def domain_report(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """One row per measured name with its records, registration, certificate, web response and security flags."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", [*NAME_COLUMNS, *FACT_COLUMNS])
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
     tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
     http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")
@@ -434,7 +449,7 @@ def dossiers(names: DataFrame, evidence: Evidence, suffix_rules: DataFrame, now:
 
 def domain_dossier_documents(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """Writes the nested JSON dossier of every measured name, and returns an index of the written documents."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ANSWER_COLUMNS)
     lookups = spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{data_dir}/whois_lookups.parquet")
     tls_probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
     http_probes = spark.read.schema(schemas.HTTP_PROBES).parquet(f"{data_dir}/http_probes.parquet")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import canonical
 from zonesift.operators.names import NAME_COLUMNS, QUERY_NAME_ONLY, name_occurrences
+from zonesift.operators.sizes import checkpointed, size_of
 from zonesift.operators.skew import SALTS_PER_TASK, skew_join, task_count
 from zonesift.plans.detection import (
     HIGH_RISK_SCORE,
@@ -26,8 +27,10 @@ from zonesift.plans.detection import (
     scored_pairs,
     with_suspect_scores,
 )
+from zonesift.plans.international import with_ascii_rules
 from zonesift.plans.reports import (
     ANALYSIS_TIME,
+    ANSWER_COLUMNS,
     SECURITY_FLAGS,
     Evidence,
     current_registrations,
@@ -60,10 +63,14 @@ def read_json_lists(spark: SparkSession, paths: Mapping[str, str]) -> DataFrame:
 
 
 def read_suffix_list(spark: SparkSession, path: str) -> DataFrame:
-    """A ``suffix_rules`` table from a file in the format of the Public Suffix List, without its private domains."""
+    """A ``suffix_rules`` table from a file in the format of the Public Suffix List, without its private domains.
+
+    The list spells international suffixes in Unicode. Each also gets a rule in Punycode, as DNS spells it.
+    """
     document = spark.read.text(path, wholetext=True)
     public_section = F.substring_index("value", "===BEGIN PRIVATE DOMAINS===", 1)
-    return document.select(F.explode(F.regexp_extract_all(public_section, F.lit(r"(?m)^([^\s/]+)"))).alias("rule_text"))
+    rules = F.explode(F.regexp_extract_all(public_section, F.lit(r"(?m)^([^\s/]+)")))
+    return with_ascii_rules(document.select(rules.alias("rule_text")))
 
 
 # The scan
@@ -95,10 +102,9 @@ def scan_measurements(
     names, so its matches are not nested in it but written to ``matches``, one per line. With the found names as
     suspects, ``results`` has a line per name that nests its matches, of which there are no more than watched names.
     """
-    ensure_checkpoint_dir(spark)
     records = read_measurements(spark, path, NAME_COLUMNS)
-    names = name_occurrences(records, strip_dots=strip_dots).distinct().checkpoint()
-    total_domains = names.count()
+    names, size = checkpointed(name_occurrences(records, strip_dots=strip_dots).distinct())
+    total_domains = size.rows
     watch_list = (
         tables.config_lists.where((F.col("list_name") == "domains") & F.col("entry").isNotNull())
         .select(F.col("entry").alias("domain"))
@@ -175,22 +181,19 @@ def report_high_risk(
 
     Returns the pairs as ``watch_entry`` and ``domain``, with all the columns of the domain report.
     """
-    ensure_checkpoint_dir(pairs.sparkSession)
-    risky = (
+    risky, size = checkpointed(
         pairs.where(F.col("similarity_score") >= HIGH_RISK_SCORE)
         .withColumnsRenamed({roles.watched: "watch_entry", roles.found: "spelled"})
         .withColumn("domain", canonical("spelled"))
-        .checkpoint()
     )
-    risky_count = risky.count()
-    reports = dossiers(risky, evidence.about(risky, risky_count), suffix_rules, now)
+    reports = dossiers(risky, evidence.about(risky, size), suffix_rules, now)
     detailed = (
         risky.join(reports.hint("merge"), "domain", "left")
         .drop("domain")
         .withColumnRenamed("spelled", "domain")
         .checkpoint()
     )
-    if risky_count:
+    if size.rows:
         documents = detailed.select(
             F.lit(f"{now:%Y-%m-%d %H:%M:%S}").alias("analysis_date"),
             "watch_entry",
@@ -206,7 +209,7 @@ def report_high_risk(
 
 def high_risk_report(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """The high-risk pairs of :func:`phishing_scan` with the report on each found name; writes them with dossiers."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ANSWER_COLUMNS)
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
@@ -240,10 +243,10 @@ def rescore(names: DataFrame, tables: RuleTables, store: str) -> DataFrame:
     is_watched = F.col("list_name") == "domains"
     is_pair = F.col("suspect").isNotNull()
     watch_list = tables.config_lists.where(is_watched).select(F.col("entry").alias("target")).dropna().distinct()
-    watch_count = watch_list.count()
+    size = size_of(watch_list)
     added = watch_list.join(before.where(~is_pair), "target", "left_anti")
-    kept = skew_join(before, watch_list, ["target"], "left_semi", salt_by="suspect", table_rows=watch_count)
-    removed = skew_join(before, watch_list, ["target"], "left_anti", salt_by="suspect", table_rows=watch_count)
+    kept = skew_join(before, watch_list, ["target"], "left_semi", salt_by="suspect", table_size=size)
+    removed = skew_join(before, watch_list, ["target"], "left_anti", salt_by="suspect", table_size=size)
 
     only_added = tables.config_lists.where(~is_watched).unionByName(
         added.select(F.lit("domains").alias("list_name"), F.col("target").alias("entry"))
@@ -373,7 +376,7 @@ def score_threshold_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fresh_lookalike_triage(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """The takedown list: high-risk look-alikes registered in the last 30 days, and which services they already run."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", [*NAME_COLUMNS, "ip4_address", "ip6_address"])
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
@@ -409,7 +412,7 @@ def certificate_name_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame
     """High-risk look-alikes among the names that certificates list, which DNS may never have been asked for."""
     ensure_checkpoint_dir(spark)
     probes = spark.read.schema(schemas.TLS_PROBES).parquet(f"{data_dir}/tls_probes.parquet")
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", ["query_name"])
     config_lists = spark.read.schema(schemas.CONFIG_LISTS).parquet(f"{data_dir}/config_lists.parquet")
     char_pairs = spark.read.schema(schemas.CHAR_PAIRS).parquet(f"{data_dir}/char_pairs.parquet")
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")

@@ -9,6 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from zonesift.functions.expressions import DOTTED_QUAD
 from zonesift.operators.chunking import BLOCK_BITS, ROWS_PER_TASK, MeasuredFiles, file_figures
+from zonesift.operators.names import NAME_COLUMNS
 from zonesift.operators.skew import skew_join, task_count, with_group_size
 from zonesift.plans.archive import catalogue
 from zonesift.sources import schemas
@@ -82,7 +83,7 @@ def write_by_date(records: DataFrame, root: str) -> None:
     )
 
     part = F.pmod(F.hash("file_url") + F.shiftright("row_no", BLOCK_BITS), "part_count")
-    placed = skew_join(measured.records, files, ["file_url"], salt_by="row_no", table_rows=measured.file_count)
+    placed = skew_join(measured.records, files, ["file_url"], salt_by="row_no", table_size=measured.files_size.wider(2))
     in_parts = measured.without_copies(placed.withColumn("part", part), [*FOLDER_LEVELS, "part"])
     in_parts.select("record.*", *FOLDER_LEVELS).write.partitionBy(*FOLDER_LEVELS).parquet(root)
 
@@ -124,7 +125,7 @@ def listing_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     ensure_checkpoint_dir(spark)
     pages = spark.read.schema(schemas.INDEX_PAGES).parquet(f"{data_dir}/index_pages.parquet")
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", schemas.ROW_KEY)
 
     listed = catalogue(pages).select("file_url").distinct().withColumn("is_listed", F.lit(True))
     state = F.when(F.col("total_rows").isNull(), "pending").when(F.col("is_listed"), "stored").otherwise("unlisted")
@@ -148,7 +149,7 @@ def listing_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_domain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct names in each 1000 consecutive rows of a file, and in the file up to their end."""
-    records = read_measurements(spark, f"{data_dir}/dns_records.parquet")
+    records = read_measurements(spark, f"{data_dir}/dns_records.parquet", [*schemas.ROW_KEY, *NAME_COLUMNS])
 
     # Null names stay, so that a batch without any name still gets its row.
     names = F.array_distinct(F.array(F.rtrim("query_name", F.lit(".")), "cname_name", "mx_address", "ns_address"))

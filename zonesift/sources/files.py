@@ -6,7 +6,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager, suppress
+from contextlib import AbstractContextManager, contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -85,8 +85,8 @@ class BatchLog:
     count. Nothing is overwritten or deleted, so readers find a whole table wherever a run stops. Only one run may
     write to a table at a time.
 
-    Names have the form ``SEQUENCE_KIND_ATTEMPT_BATCH``. The kind is ``rows`` for a batch that adds to the table, and
-    ``table`` for one that replaces it.
+    Names have the form ``SEQUENCE_KIND_ATTEMPT_BATCH``. The kind is ``rows`` for a batch that adds to the table,
+    ``table`` for one that replaces it, and ``mergeN`` for a part that takes the place of the newest N.
     """
 
     def __init__(self, spark: SparkSession, table: str):
@@ -96,7 +96,7 @@ class BatchLog:
 
     def batches(self) -> list[str]:
         """The batches taken so far, oldest first."""
-        return [name.split("_", 3)[3] for name in self._commits()]
+        return [name.split("_", 3)[3] for name in self._commits() if not name.split("_")[1].startswith("merge")]
 
     def folders(self, batches: Collection[str] | None = None) -> list[str]:
         """The folders to read for the table as it is now, or for just the rows that some of its batches added."""
@@ -109,10 +109,17 @@ class BatchLog:
         written = matching_paths(self._spark, f"{glob_escaped(self._table)}/data/*")
         return [path for path in written if posixpath.basename(path) not in used]
 
-    @contextmanager
-    def commit(self, batch: str, replaces_table: bool = False) -> Iterator[str]:
+    def commit(self, batch: str, replaces_table: bool = False) -> AbstractContextManager[str]:
         """Give a new folder to write ``batch`` to, which becomes part of the table if the block ends without error."""
-        name = f"{len(self._commits()):010}_{'table' if replaces_table else 'rows'}_{uuid.uuid4().hex}_{batch}"
+        return self._committing("table" if replaces_table else "rows", batch)
+
+    def merge(self, part_count: int) -> AbstractContextManager[str]:
+        """Give a new folder that replaces so many of the newest parts if the block ends without error."""
+        return self._committing(f"merge{part_count}", "of-merged-parts")
+
+    @contextmanager
+    def _committing(self, kind: str, batch: str) -> Iterator[str]:
+        name = f"{len(self._commits()):010}_{kind}_{uuid.uuid4().hex}_{batch}"
         yield f"{self._table}/data/{name}"
         self._create_marker(f"{self._table}/commits/{name}")
         log.info("%s took batch %s", self._table, batch)
@@ -131,9 +138,12 @@ class BatchLog:
             self._known += map(posixpath.basename, found)
 
     def _current(self) -> list[str]:
-        commits = self._commits()
-        replacements = [place for place, name in enumerate(commits) if name.split("_")[1] == "table"]
-        return commits[max(replacements, default=0) :]
+        parts = []
+        for name in self._commits():
+            kind = name.split("_")[1]
+            replaced = int(kind.removeprefix("merge")) if kind.startswith("merge") else len(parts) * (kind == "table")
+            parts[len(parts) - replaced :] = [name]
+        return parts
 
 
 def arrow_path(uri: str) -> tuple[fs.FileSystem, str]:

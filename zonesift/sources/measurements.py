@@ -5,240 +5,258 @@ A *table* has ``file_url``, ``row_no`` and the types of ``schemas.DNS_RECORDS``,
 columns and types that drift from file to file. A *chunk store* holds either kind in numbered chunks, which count only
 once a manifest names them.
 
-Spark has one schema per scan and lacks some of the raw types, so tasks read raw files and chunks through Arrow. That
-cannot skip the columns a job does not use. Before many analyses, write such data once as a table.
+Spark has one schema per scan and lacks some of the raw types, so raw files and stores are read by
+:mod:`zonesift.sources.data_source`. Spark cannot tell that which columns a plan uses, so jobs name them.
 """
 
-import math
 import posixpath
-import re
 from collections.abc import Collection, Iterator
+from datetime import date
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
-from pyarrow import parquet
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, ROWS_PER_TASK
+from zonesift.functions.expressions import folder_date
+from zonesift.operators.chunking import ROWS_PER_TASK
 from zonesift.operators.names import NAME_COLUMNS
 from zonesift.operators.skew import task_count
-from zonesift.sources import schemas
-from zonesift.sources.files import LISTING_TASKS, arrow_path, glob_escaped, matching_paths, overriding
-
-ROW_KEY = ("file_url", "row_no")
-# Three columns of raw files are named like SQL keywords. These are their names in a table, and in a raw file.
-RAW_NAMES = {"timestamp_ms": "timestamp", "section_code": "section", "asn": "as"}
-# The folder in which a chunk store notes the files it has begun, and by which it is recognised.
-BEGUN_FOLDER = "_begun"
+from zonesift.sources import data_source, schemas
+from zonesift.sources.data_source import BYTES_PER_ROW
+from zonesift.sources.files import LISTING_TASKS, glob_escaped, hadoop_path, matching_paths, overriding
+from zonesift.sources.raw_parquet import Piece, UnreadableFile, opened, read_piece, row_range, whole_groups
+from zonesift.sources.schemas import BEGUN_FOLDER, INDEX_FOLDER, RAW_NAMES, ROW_KEY, SOURCE_FOLDER, measurement_schema
+
 # A stream takes about this much of a backlog per micro-batch, which bounds the work that a failure undoes.
 BATCH_BYTES = 64 << 30
 # A manifest does not weigh what its chunks do, so the backlog of a chunk store is taken by the number of files.
 BATCH_MANIFESTS = 256
+# In a stream of raw files, a file that cannot be read is one row that has nothing but this column.
+REJECTED, REJECTED_SCHEMA = "rejected", "file_url string, error string"
+CHECKED_SCHEMA = "path string, file_url string, pieces int, total_rows bigint, columns array<string>, error string"
 
 _FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
-_TICKS_PER_MILLISECOND = {"ms": 1, "us": 1_000, "ns": 1_000_000}
+
+Batches = Iterator[pa.RecordBatch]
 
 
-def read_measurements(spark: SparkSession, path: str, columns: Collection[str] | None = None) -> DataFrame:
+def read_measurements(
+    spark: SparkSession,
+    path: str,
+    columns: Collection[str] | None = None,
+    *,
+    dates: Collection[date] | None = None,
+    sources: Collection[str] | None = None,
+) -> DataFrame:
     """The measurements at or under ``path``, with the names and types of a table. Without any: ``FileNotFoundError``.
 
-    Given ``columns``, the result has those, and they are null where a file lacks them. Otherwise it has the name
-    columns and whatever else occurs in the data, so a job that needs a column which no file has fails.
+    ``columns`` may name those of a table and ``file_date``; no others are decoded. A column is null where a file lacks
+    it. One that no file has is left out, so that a job which needs it fails, except for the four name columns.
+
+    ``dates`` and ``sources`` choose files by the folders in their URL. Of raw files and stores, no others are opened.
     """
-    if matching_paths(spark, f"{glob_escaped(path)}/{BEGUN_FOLDER}"):
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="manifest.json")
-        with overriding(spark, {LISTING_TASKS: task_count(spark)}):
-            files = _stored_chunks(reader.load(glob_escaped(path), "binaryFile"))
-    elif table_columns := _table_columns(spark, path):
-        schema = _table_schema(columns or [*table_columns, *NAME_COLUMNS])
-        return spark.read.schema(schema).parquet(glob_escaped(path))
+    wanted = measurement_schema(columns, with_place=columns is not None)
+    choices = {name: values for name, values in (("source", sources), ("file_date", dates)) if values is not None}
+    file_system, location = hadoop_path(spark, path)
+    is_file = file_system.isFile(location)
+    in_store = not is_file and _is_store(spark, glob_escaped(path))
+    names = [field.split()[0] for field in wanted.split(", ")]
+    occurring = {*ROW_KEY, *NAME_COLUMNS, "file_date"}
+
+    if not in_store and (table_columns := _table_columns(spark, path, is_file)):
+        names = [name for name in names if name in occurring.union(table_columns)]
+        if not choices and "file_date" not in names:
+            return spark.read.schema(measurement_schema(names)).parquet(glob_escaped(path))
+        stored = spark.read.schema(measurement_schema({*names, "file_url"} - {"file_date"})).parquet(glob_escaped(path))
+        url = F.col("file_url")
+        records = stored.withColumns({"source": F.regexp_extract(url, SOURCE_FOLDER, 1), "file_date": folder_date(url)})
+        names += [level for level in schemas.FOLDER_LEVELS if level in stored.columns]
     else:
-        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
-        listing = reader.load(glob_escaped(path), "binaryFile")
-        if listing.select("path").isEmpty():
-            raise FileNotFoundError(f"No measurement files at {path}")
-        files = _raw_files(listing)
+        files = read_index(spark, path) if in_store else _raw_files(spark, path)
+        if not occurring.issuperset(names):
+            occurring |= set(files.select(F.explode("columns").alias("name")).agg(F.collect_set("name")).first()[0])
+            names = [name for name in names if name in occurring or RAW_NAMES.get(name) in occurring]
+        data_source.register(spark)
+        reader = spark.read.format(data_source.FORMAT).options(tasks=task_count(spark), rows_per_task=ROWS_PER_TASK)
+        records = reader.load(location.toString(), columns=",".join([*names, *choices]))
 
-    if columns is None:
-        occurring = {row.name for row in files.select(F.explode("columns").alias("name")).distinct().collect()}
-        columns = [*ROW_KEY, *NAME_COLUMNS, *occurring, *(name for name in RAW_NAMES if RAW_NAMES[name] in occurring)]
-    return _rows_of(files, columns)
+    for name, values in choices.items():
+        records = records.where(F.col(name).isin(*values))
+    # As an expression, the date lets no later filter reach the data source, which must be loaded once per filter.
+    return records.select(*(F.date_add(name, 0).alias(name) if name == "file_date" else name for name in names))
 
 
-def stream_measurements(
-    spark: SparkSession, pattern: str, columns: Collection[str] | None = None, batch_bytes: int = BATCH_BYTES
-) -> DataFrame:
-    """The rows that arrive in the folder which ``pattern`` matches, with some or all columns of a table.
+def read_index(spark: SparkSession, root: str, dates: Collection[date] | None = None) -> DataFrame:
+    """The entries of a store's manifest index; with ``dates``, no other partition is even listed.
 
-    Raw files and table files may arrive side by side. In a chunk store, a file arrives when its manifest is written.
+    An entry is written just before its manifest, so a stopped run may leave one without, and a redone file has several.
     """
-    reader = spark.readStream.schema(_FILE_LISTING).format("binaryFile").option("recursiveFileLookup", True)
-    if matching_paths(spark, f"{pattern}/{BEGUN_FOLDER}"):
-        files = _stored_chunks(reader.load(pattern, pathGlobFilter="manifest.json", maxFilesPerTrigger=BATCH_MANIFESTS))
-    else:
-        files = _raw_files(reader.load(pattern, pathGlobFilter="*.parquet", maxBytesPerTrigger=batch_bytes))
-    return _rows_of(files, columns)
+    index = f"{glob_escaped(root)}/{INDEX_FOLDER}"
+    days = "" if dates is None else f"/file_date={{{','.join(map(str, dates))}}}"
+    with overriding(spark, {LISTING_TASKS: task_count(spark)}):
+        folders = map(glob_escaped, matching_paths(spark, f"{index}/source=*{days}"))
+        return spark.read.schema(schemas.MANIFEST_INDEX).parquet(*folders, recursiveFileLookup=True)
 
 
-def replay_measurements(spark: SparkSession, path: str, columns: Collection[str]) -> DataFrame:
-    """What is already at ``path``, in any of the three forms, as a stream. Spark reads a table directly."""
-    # A file stream takes only folders and patterns. A name in braces is a pattern, and also matches a single file.
-    folder, name = posixpath.split(glob_escaped(path.rstrip("/")))
-    pattern = posixpath.join(folder, f"{{{name}}}")
-    if matching_paths(spark, f"{pattern}/{BEGUN_FOLDER}") or not _table_columns(spark, path):
-        return stream_measurements(spark, pattern, columns)
-    return spark.readStream.schema(_table_schema(columns)).load(pattern, "parquet", maxBytesPerTrigger=BATCH_BYTES)
+def _is_store(spark: SparkSession, pattern: str) -> bool:
+    return bool(matching_paths(spark, f"{pattern}/{BEGUN_FOLDER}"))
 
 
-def _table_columns(spark: SparkSession, path: str) -> list[str]:
-    """The columns of the table at ``path``, or none if it holds raw files."""
+def _table_columns(spark: SparkSession, path: str, is_file: bool) -> list[str]:
+    """The columns of the table at ``path``, or none if even one of its files is raw."""
     try:
         columns = spark.read.parquet(glob_escaped(path)).columns
+        if not set(ROW_KEY) <= set(columns):
+            return []
+        if is_file:
+            return columns
+        # Spark has seen one footer. The statistics in the others show, without reading rows, that none lacks keys.
+        keys = spark.read.schema(measurement_schema(ROW_KEY)).parquet(glob_escaped(path), recursiveFileLookup=True)
+        return [] if keys.where("file_url IS NULL OR row_no IS NULL").count() else columns
     except (AnalysisException, SparkRuntimeException) as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise FileNotFoundError(f"No measurement files at {path}") from error
         # The files lie in subfolders or have types that only raw files have.
         return []
-    return columns if set(ROW_KEY) <= set(columns) else []
-
-
-def _stored_chunks(manifest_files: DataFrame) -> DataFrame:
-    """``(path, file_url, first_row_no, total_rows, columns)`` of each Parquet chunk that a manifest names."""
-    manifest = F.from_json(F.col("content").cast("string"), schemas.MANIFEST, {"mode": "FAILFAST"})
-    first_row_no = (F.col("chunk_no") - 1) * F.col("chunksize")
-    return (
-        manifest_files.select("path", F.inline(F.array(manifest)))
-        .where(F.col("chunk_count") > 0)
-        .withColumn("chunk_no", F.explode(F.sequence(F.lit(1), "chunk_count")))
-        .select(
-            # Chunks are sought beside their manifest, so a store may be moved.
-            F.regexp_replace("path", r"manifest\.json$", F.format_string("%d.parquet", "chunk_no")).alias("path"),
-            F.coalesce("source_url", "original_file").alias("file_url"),
-            first_row_no.alias("first_row_no"),
-            F.least("chunksize", F.col("total_rows") - first_row_no).alias("total_rows"),
-            "columns",
-        )
-    )
+    except Py4JJavaError:
+        # Spark cannot open some file. The data source either can, or fails with the reason.
+        return []
+
+
+def _raw_files(spark: SparkSession, path: str) -> DataFrame:
+    """The footers of the files at or under ``path``. They are read only if the result is used."""
+    listing = spark.read.load(glob_escaped(path), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    if listing.select("path").isEmpty():
+        raise FileNotFoundError(f"No measurement files at {path}")
+    return listing.select(F.inline(F.array(footer_facts(F.col("path")))))
 
 
 def footer_facts(path: Column) -> Column:
-    """A struct of the ``total_rows`` and ``columns`` of a Parquet file, or the ``error`` that its footer gives."""
-    fields = {"total_rows": pa.int64(), "columns": pa.list_(pa.utf8()), "error": pa.utf8()}
+    """A struct of the ``total_rows`` and ``columns`` of a Parquet file; none of either if its footer is broken."""
 
-    @F.arrow_udf("struct<total_rows: bigint, columns: array<string>, error: string>")
+    @F.arrow_udf("struct<total_rows: bigint, columns: array<string>>")
     def read_footers(paths: pa.Array) -> pa.Array:
         footers = []
-        for file_system, location in map(arrow_path, paths.to_pylist()):
+        for location in paths.to_pylist():
             try:
-                footer = parquet.read_metadata(location, filesystem=file_system)
-                footers.append((footer.num_rows, footer.schema.to_arrow_schema().names, None))
-            except (OSError, ValueError, pa.ArrowException) as error:
-                footers.append((0, [], str(error)))
-        return pa.array(footers, pa.struct(fields))
+                with opened(location) as file:
+                    footers.append((file.metadata.num_rows, file.schema_arrow.names))
+            except UnreadableFile:
+                footers.append((0, []))
+        return pa.array(footers, pa.struct({"total_rows": pa.int64(), "columns": pa.list_(pa.utf8())}))
 
     return read_footers(path)
 
 
-def row_range(
-    file: parquet.ParquetFile, start: int, stop: int, columns: Collection[str] | None = None
-) -> Iterator[pa.RecordBatch]:
-    """The rows of a Parquet file from ``start`` up to ``stop``. Only the row groups that hold some are opened."""
-    position = 0
-    for group in range(file.num_row_groups):
-        group_end = position + file.metadata.row_group(group).num_rows
-        if position < stop and group_end > start:
-            for batch in file.iter_batches(DEFAULT_CHUNK_SIZE, [group], columns, use_threads=False):
-                if position + len(batch) > start:
-                    yield batch[max(start - position, 0) : stop - position]
-                position += len(batch)
-                if position >= stop:
-                    break
-            if position < min(stop, group_end):
-                raise ValueError("The file has fewer rows than its footer says")
-        position = group_end
-
-
-def _table_schema(columns: Collection[str] | None) -> str:
-    fields = schemas.DNS_RECORDS.split(", ")
-    return ", ".join(field for field in fields if columns is None or field.split()[0] in columns)
-
-
-def _raw_files(listing: DataFrame) -> DataFrame:
-    """Files found on disk, described like :func:`_stored_chunks`. The path stands in for the URL."""
-    described = listing.select("path", footer_facts(F.col("path")).alias("footer"))
-    return described.select("path", F.col("path").alias("file_url"), F.lit(0).alias("first_row_no"), "footer.*")
-
-
-def _rows_of(files: DataFrame, columns: Collection[str] | None) -> DataFrame:
-    """Read files in stretches of rows, so that a large one is shared among tasks. A broken file fails the job."""
-    schema = StructType.fromDDL(_table_schema(columns))
-    starts = F.sequence(F.lit(0), F.greatest(F.col("total_rows") - 1, F.lit(0)), F.lit(ROWS_PER_TASK))
-    return (
-        files.select("path", "file_url", "first_row_no", F.explode(starts).alias("start"))
-        .repartition(task_count(files.sparkSession), "path", "start")
-        .mapInArrow(partial(_read_stretches, schema=to_arrow_schema(schema)), schema)
-    )
-
-
-def _read_stretches(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for stretch in (row for batch in batches for row in batch.to_pylist()):
-        file_system, path = arrow_path(stretch["path"])
-        with parquet.ParquetFile(path, filesystem=file_system) as file:
-            stored = set(file.schema_arrow.names)
-            sources = {name: name if name in stored else RAW_NAMES.get(name) for name in schema.names}
-            position = stretch["first_row_no"] + stretch["start"]
-            wanted = [source for source in sources.values() if source in stored]
-            for rows in row_range(file, stretch["start"], stretch["start"] + ROWS_PER_TASK, wanted):
-                values = {name: rows[source] for name, source in sources.items() if source in stored}
-                if not stored.issuperset(ROW_KEY):
-                    values["file_url"] = pa.repeat(stretch["file_url"], len(rows))
-                    values["row_no"] = pa.array(np.arange(position, position + len(rows)))
-                absent = pa.nulls(len(rows))
-                columns = [conformed(values.get(field.name, absent), field.type) for field in schema]
-                yield pa.record_batch(columns, schema=schema)
-                position += len(rows)
-
-
-def conformed(values: pa.Array, target: pa.DataType) -> pa.Array:
-    """A raw column in the type that a table has for it. A value that does not fit becomes null.
-
-    Times become epoch milliseconds, rounded down; one without a zone is in UTC. A whole number keeps its value whether
-    it is stored as an integer, a float or decimal text.
+# Files that a table names, such as those of one micro-batch
+
+
+def checked_files(files: DataFrame) -> DataFrame:
+    """Decode all of each ``(path, file_url, length)``, and give its ``total_rows`` and ``columns`` or its ``error``.
+
+    A large file is checked by many tasks. Their findings are put together without an aggregate, which in a stream
+    would keep state.
     """
-    if values.null_count == len(values):
-        return pa.nulls(len(values), target)
-    if pa.types.is_timestamp(values.type):
-        ticks = values.cast(pa.int64()).fill_null(0).to_numpy()
-        is_null = values.is_null().to_numpy(zero_copy_only=False)
-        values = pa.array(ticks // _TICKS_PER_MILLISECOND[values.type.unit], mask=is_null)
-    if values.type == target:
-        return values
-    if pa.types.is_nested(values.type):
-        return pa.nulls(len(values), target)
-    coded = values.dictionary_encode()
-    return pa.array([_fitted(value, target) for value in coded.dictionary.to_pylist()], target).take(coded.indices)
-
-
-def _fitted(value: object, target: pa.DataType) -> str | int | float | None:
-    try:
-        if isinstance(value, bytes):
-            value = value.decode()
-        if isinstance(value, str) and pa.types.is_string(target):
-            return value
-        if pa.types.is_floating(target):
-            number = float(value)
-            return None if math.isfinite(number) and abs(number) > float(np.finfo(np.float32).max) else number
-        if isinstance(value, str):
-            value = int(re.fullmatch(r"([+-]?[0-9]+)(?:\.0*)?", value)[1])
-        if isinstance(value, bool) or value != int(value):
-            return None
-    except (TypeError, ValueError, OverflowError):
-        return None
-    if pa.types.is_string(target):
-        return str(int(value))
-    return int(value) if -(2 ** (target.bit_width - 1)) <= value < 2 ** (target.bit_width - 1) else None
+    tasks, schema = task_count(files.sparkSession), to_arrow_schema(StructType.fromDDL(CHECKED_SCHEMA))
+    pieces = F.ceil(F.col("length") / (BYTES_PER_ROW * ROWS_PER_TASK))
+    checked = _dealt_out(files, pieces, in_store=False).mapInArrow(partial(_check_pieces, schema), CHECKED_SCHEMA)
+    return checked.repartition(tasks, "path").mapInArrow(partial(_combine_checks, schema), CHECKED_SCHEMA)
+
+
+def rows_of_checked(files: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """The rows of :func:`checked_files`. One with an error gives a row with :data:`REJECTED`, and no sound part."""
+    schema = StructType.fromDDL(measurement_schema(columns)).add(REJECTED, StructType.fromDDL(REJECTED_SCHEMA))
+    pieces = _dealt_out(files, F.when(F.col("error").isNull(), F.col("pieces")), False, "error")
+    return pieces.mapInArrow(partial(_read_pieces, to_arrow_schema(schema)), schema)
+
+
+def rows_of_stored(files: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """The rows of the files of a chunk store that have the given ``path``, ``file_url`` and ``total_rows``."""
+    schema = StructType.fromDDL(measurement_schema(columns))
+    pieces = _dealt_out(files, F.ceil(F.col("total_rows") / ROWS_PER_TASK), in_store=True)
+    return pieces.mapInArrow(partial(_read_pieces, to_arrow_schema(schema)), schema)
+
+
+def _dealt_out(files: DataFrame, pieces: Column, in_store: bool, *keep: str) -> DataFrame:
+    counted = files.withColumns({"in_store": F.lit(in_store), "pieces": F.greatest(pieces, F.lit(1)).cast("int")})
+    cut = counted.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    return cut.select(*Piece._fields, *keep).repartition(task_count(files.sparkSession), "path", "piece")
+
+
+def _check_pieces(schema: pa.Schema, batches: Batches) -> Batches:
+    def check(piece: dict) -> dict:
+        try:
+            with opened(piece["path"]) as file:
+                rows = row_range(file, *whole_groups(file, Piece(**piece).share(file.metadata.num_rows)))
+                return piece | {"total_rows": sum(map(len, rows)), "columns": file.schema_arrow.names}
+        except UnreadableFile as error:
+            return piece | {"total_rows": 0, "error": str(error)}
+
+    for batch in batches:
+        yield pa.RecordBatch.from_pylist(list(map(check, batch.to_pylist())), schema)
+
+
+def _combine_checks(schema: pa.Schema, batches: Batches) -> Batches:
+    files = {}
+    for piece in (row for batch in batches for row in batch.to_pylist()):
+        if piece["error"] or piece["path"] not in files:
+            files[piece["path"]] = piece
+        elif not files[piece["path"]]["error"]:
+            files[piece["path"]]["total_rows"] += piece["total_rows"]
+    yield pa.RecordBatch.from_pylist(list(files.values()), schema)
+
+
+def _read_pieces(schema: pa.Schema, batches: Batches) -> Batches:
+    for piece in (row for batch in batches for row in batch.to_pylist()):
+        if error := piece.pop("error", None):
+            yield pa.RecordBatch.from_pylist([{REJECTED: (piece["file_url"], error)}], schema)
+        else:
+            yield from read_piece(Piece(**piece), schema)
+
+
+# Streams
+
+
+def arriving_files(spark: SparkSession, pattern: str, **options: str | int) -> DataFrame:
+    """A stream with the ``path``, ``length`` and, if it is selected, ``content`` of each file that appears.
+
+    Files must appear whole, by a rename. Spark would overlook one whose time stamp is a week older than another's.
+    """
+    reader = spark.readStream.schema(_FILE_LISTING).format("binaryFile")
+    return reader.load(pattern, recursiveFileLookup=True, maxFileAge="36500d", **options)
+
+
+def stream_measurements(
+    spark: SparkSession, pattern: str, columns: Collection[str] | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """The rows that arrive in the folder which ``pattern`` matches, with some or all columns of a table.
+
+    Raw files and table files may arrive side by side. Each is first decoded to its end, and a broken one becomes a row
+    with :data:`REJECTED`, which the streaming jobs set aside. Spark passes over files of no bytes. In a chunk store, a
+    file arrives when its manifest is written, and has been checked already.
+    """
+    if _is_store(spark, pattern):
+        manifests = arriving_files(spark, f"{pattern}/*/manifest.json", maxFilesPerTrigger=BATCH_MANIFESTS)
+        manifest = F.from_json(F.col("content").cast("string"), schemas.MANIFEST, {"mode": "FAILFAST"})
+        # Chunks are sought beside their manifest, so a store may be moved.
+        files = manifests.select(F.regexp_replace("path", "/[^/]*$", "").alias("path"), F.inline(F.array(manifest)))
+        return rows_of_stored(files.withColumn("file_url", F.coalesce("source_url", "original_file")), columns)
+    files = arriving_files(spark, pattern, pathGlobFilter="*.parquet", maxBytesPerTrigger=batch_bytes)
+    return rows_of_checked(checked_files(files.withColumn("file_url", F.col("path"))), columns)
+
+
+def replay_measurements(spark: SparkSession, path: str, columns: Collection[str]) -> DataFrame:
+    """What is already at ``path``, in any of the three forms, as a stream. Spark reads a table directly."""
+    # A file stream takes only folders and patterns. A name in braces is a pattern, and also matches a single file.
+    folder, name = posixpath.split(glob_escaped(path.rstrip("/")))
+    pattern = posixpath.join(folder, f"{{{name}}}")
+    file_system, location = hadoop_path(spark, path)
+    if _is_store(spark, pattern) or not _table_columns(spark, path, file_system.isFile(location)):
+        return stream_measurements(spark, pattern, columns)
+    reader = spark.readStream.schema(measurement_schema(columns))
+    return reader.load(pattern, "parquet", maxBytesPerTrigger=BATCH_BYTES)

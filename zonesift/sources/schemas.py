@@ -1,5 +1,7 @@
 """Schemas of the input tables, as DDL, and what some of their values mean."""
 
+from collections.abc import Collection
+
 # DNS status codes of a successful query, and of one for a name that does not exist.
 NO_ERROR = 0
 NO_SUCH_NAME = 3
@@ -7,7 +9,12 @@ NO_SUCH_NAME = 3
 # The folders in the URL of a measurement file, with a group for the value of each.
 FOLDER_LEVELS = ("source", "year", "month", "day")
 DATE_FOLDERS = "/year=([0-9]{4})/month=([0-9]{2})/day=([0-9]{2})/"
-SOURCE_AND_DATE_FOLDERS = "/source=([^/]+)" + DATE_FOLDERS
+SOURCE_FOLDER = "/source=([^/]+)(?=/)"
+SOURCE_AND_DATE_FOLDERS = SOURCE_FOLDER + DATE_FOLDERS
+
+ROW_KEY = ("file_url", "row_no")
+# Three columns of raw files are named like SQL keywords. These are their names in a table, and in a raw file.
+RAW_NAMES = {"timestamp_ms": "timestamp", "section_code": "section", "asn": "as"}
 
 
 def _group(prefix: str, columns: str) -> str:
@@ -51,6 +58,9 @@ DNS_RECORDS = ", ".join(
     ]
 )
 
+# What the folders in a file's URL say about it.
+PLACE = "source string, file_date date"
+
 _OBSERVATION = "domain_name string, observed_at timestamp"
 _PAIRS = "array<struct<attr: string, val: string>>"
 
@@ -89,5 +99,24 @@ GEO_RANGES = f"range_id bigint, range_start bigint, range_end bigint, {LOCATION_
 # The JSON document that a chunk store keeps for each file and format.
 MANIFEST = (
     "source_url string, original_file string, format string, total_rows bigint, chunk_count bigint, "
-    "chunk_paths array<string>, created_at string, chunksize bigint, columns array<string>, run_id string"
+    "chunk_paths array<string>, created_at string, chunksize bigint, columns array<string>, is_raw boolean, "
+    "run_id string"
 )
+MANIFEST_NAMES = {"parquet": "manifest.json", "csv": "manifest-csv.json"}
+# The same facts as a table, which has a folder per source and date.
+MANIFEST_INDEX = (
+    f"{PLACE}, file_url string, folder string, format string, total_rows bigint, chunk_count bigint, "
+    "chunksize bigint, columns array<string>, is_raw boolean, created_at string, run_id string"
+)
+# The folder in which a store notes the files it has begun, and by which it is recognised; the folder of its index; and
+# the file in there which says that no manifest is older than the index.
+BEGUN_FOLDER, INDEX_FOLDER, INDEX_MARKER = "_begun", "_index", "_complete"
+
+
+def measurement_schema(columns: Collection[str] | None = None, with_place: bool = False) -> str:
+    """Some or all columns of :data:`DNS_RECORDS`, and if asked of :data:`PLACE`, in their order there."""
+    known = f"{DNS_RECORDS}, {PLACE}" if with_place else DNS_RECORDS
+    fields = {field.split()[0]: field for field in known.split(", ")}
+    if unknown := set(columns or ()) - set(fields):
+        raise ValueError(f"Measurements have no columns {sorted(unknown)}")
+    return ", ".join(field for name, field in fields.items() if columns is None or name in columns)

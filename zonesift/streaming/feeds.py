@@ -2,7 +2,8 @@
 
 Each ``start_`` function takes streams, a folder for its progress and tables, and a trigger. By default it handles what
 has arrived and ends; with ``{"processingTime": "5 minutes"}``, say, it runs until stopped. It can be stopped anywhere
-and started again, and no row is too late to count. For a stream of raw files, see ``stream_measurements``.
+and started again, and no row is too late to count. In a stream of raw files from ``stream_measurements``, a file
+that cannot be decoded holds nothing up: its batch lists it in the table ``rejected``, and goes on with the others.
 
 The named queries run one job until it has caught up. A file stream takes only folders and patterns, so they put each
 log's name in braces: that is a pattern, and matches the log whether it is one file or a folder.
@@ -11,19 +12,20 @@ log's name in braces: that is a pattern, and matches the log whether it is one f
 from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from zonesift.functions.expressions import MICROS_PER_DAY, MILLIS_PER_HOUR, canonical, whole_days
 from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE, WORD_BITS, MeasuredFiles, row_bit
-from zonesift.operators.names import NAME_COLUMNS, name_occurrences
-from zonesift.operators.skew import fits_broadcast, skew_join
+from zonesift.operators.names import NAME_COLUMNS, found_names
+from zonesift.operators.sizes import checkpointed
+from zonesift.operators.skew import hinted, skew_join
 from zonesift.plans.detection import PAIR_SCHEMA, RuleTables, high_risk_pairs
 from zonesift.plans.reports import NEW_DOMAIN_DAYS
 from zonesift.sources import schemas
 from zonesift.sources.files import BatchLog, ensure_checkpoint_dir, overriding, work_folder
-from zonesift.sources.measurements import BATCH_BYTES, replay_measurements
+from zonesift.sources.measurements import BATCH_BYTES, REJECTED, REJECTED_SCHEMA, replay_measurements
 from zonesift.sources.schemas import NO_ERROR, NO_SUCH_NAME
 
 CATCH_UP = {"availableNow": True}
@@ -65,6 +67,37 @@ def upsert_batch(
         combine(rows).write.parquet(path)
 
 
+def _start(
+    rows: DataFrame, take_batch: Callable[[DataFrame, str], None], folder: str, trigger: Mapping
+) -> StreamingQuery:
+    """Hand each batch and its name to ``take_batch``, once its broken files are listed in ``rejected``.
+
+    A batch is over only when both are committed, and a repeated one skips what it has committed. So a broken file is
+    listed exactly once, and never after the rows that arrived with it.
+    """
+    ensure_checkpoint_dir(rows.sparkSession)
+    rejected_log = BatchLog(rows.sparkSession, f"{folder}/rejected")
+
+    def with_dead_letters(arrived: DataFrame, batch_id: int) -> None:
+        batch = str(batch_id)
+        if REJECTED in arrived.columns:
+            broken = Observation()
+            arrived = arrived.observe(broken, F.count(REJECTED).alias("files")).checkpoint()
+            if broken.get["files"] and batch not in rejected_log.batches():
+                with rejected_log.commit(batch) as path:
+                    arrived.where(F.col(REJECTED).isNotNull()).select(f"{REJECTED}.*").write.parquet(path)
+            arrived = arrived.where(F.col(REJECTED).isNull()).drop(REJECTED)
+        take_batch(arrived, batch)
+
+    stream = rows.writeStream.foreachBatch(with_dead_letters).option("checkpointLocation", f"{folder}/progress")
+    return stream.trigger(**trigger).start()
+
+
+def rejected_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``file_url`` and ``error`` of each raw file that the job in ``folder`` has set aside."""
+    return spark.read.schema(REJECTED_SCHEMA).parquet(*BatchLog(spark, f"{folder}/rejected").folders())
+
+
 # Continuous ingest
 
 
@@ -82,8 +115,7 @@ def start_ingest(
     Remembering every row in stream state would make the state as large as the store. Instead the manifest notes which
     batches hold rows of each file, and a batch is checked against just those; for new files that is none.
     """
-    ensure_checkpoint_dir(records.sparkSession)
-    schema = records.schema
+    schema = records.drop(REJECTED).schema
     row_log = BatchLog(records.sparkSession, f"{folder}/rows")
     manifest_log = BatchLog(records.sparkSession, f"{folder}/manifest")
 
@@ -103,18 +135,16 @@ def start_ingest(
 
         word = F.shiftright("row_no", WORD_BITS).alias("word")
         stored = spark.read.schema(schema).parquet(*row_log.folders(earlier_batches))
-        stored_words = stored.groupBy("file_url", word).agg(F.bit_or(row_bit()).alias("stored_bits")).checkpoint()
-        strategy = "broadcast" if fits_broadcast(spark, stored_words.count()) else "merge"
+        stored_words = stored.groupBy("file_url", word).agg(F.bit_or(row_bit()).alias("stored_bits"))
         unseen = (
             measured.records.select("*", word)
-            .join(stored_words.hint(strategy), ["file_url", "word"], "left")
+            .join(hinted(*checkpointed(stored_words)), ["file_url", "word"], "left")
             .where(F.zeroifnull("stored_bits").bitwiseAND(row_bit()) == 0)
             .drop("word", "stored_bits")
         )
         return measured.without_copies(unseen)
 
-    def store_batch(arrived: DataFrame, batch_id: int) -> None:
-        batch = str(batch_id)
+    def store_batch(arrived: DataFrame, batch: str) -> None:
         if batch not in row_log.batches():
             with row_log.commit(batch) as path:
                 unseen_rows(arrived).write.option("maxRecordsPerFile", chunk_size).parquet(path)
@@ -122,19 +152,14 @@ def start_ingest(
         counts = added.groupBy("file_url").agg(F.count("*").alias("total_rows"), F.lit([batch]).alias("batches"))
         upsert_batch(counts, batch, manifest_log, file_totals)
 
-    return (
-        records.writeStream.foreachBatch(store_batch)
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    return _start(records, store_batch, folder, trigger)
 
 
 # New names and their alerts
 
 
 def first_sightings(records: DataFrame) -> DataFrame:
-    """Each found name of a stream of records, the first time it occurs.
+    """Each found name of a stream of records, the first time it occurs. The rows of rejected files pass through.
 
     There is no watermark, since a name must not count as new however late it recurs.
     """
@@ -142,21 +167,30 @@ def first_sightings(records: DataFrame) -> DataFrame:
     # Streaming deduplication has no step before its shuffle, so a much-queried name would flood one task without this.
     def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_pydict({"domain": batch["domain"].unique()})
+            names = batch["domain"].drop_null().unique()
+            blanks = [pa.nulls(len(names), batch[column].type) for column in rejected]
+            yield pa.record_batch([names, *blanks], batch.schema.names)
+            yield batch.filter(batch["domain"].is_null())
 
-    return name_occurrences(records).mapInArrow(thin_out, "domain string").dropDuplicates(["domain"])
+    rejected = [REJECTED] if REJECTED in records.columns else []
+    found = records.select(F.explode(found_names(records)).alias("domain"), *rejected).dropna(how="all")
+    return found.mapInArrow(thin_out, found.schema).dropDuplicates()
 
 
 def start_name_feed(records: DataFrame, folder: str, trigger: Mapping = CATCH_UP) -> StreamingQuery:
     """Append each name of a stream of records to ``names`` exactly once."""
+    name_log = BatchLog(records.sparkSession, f"{folder}/names")
+
+    def append_batch(names: DataFrame, batch: str) -> None:
+        if batch in name_log.batches():
+            # A replayed batch must still run the deduplication, for its state.
+            names.write.format("noop").mode("append").save()
+        else:
+            with name_log.commit(batch) as path:
+                names.write.parquet(path)
+
     with overriding(records.sparkSession, STATE_ON_DISK):
-        return (
-            first_sightings(records)
-            .writeStream.format("parquet")
-            .option("checkpointLocation", f"{folder}/progress")
-            .trigger(**trigger)
-            .start(f"{folder}/names")
-        )
+        return _start(first_sightings(records), append_batch, folder, trigger)
 
 
 def stream_found_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,31 +198,24 @@ def stream_found_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     records = replay_measurements(spark, f"{data_dir}/dns_records.parquet", NAME_COLUMNS)
     folder = work_folder(spark, "name-feed")
     start_name_feed(records, folder).awaitTermination()
-    return spark.read.schema("domain string").parquet(f"{folder}/names")
+    return spark.read.schema("domain string").parquet(*BatchLog(spark, f"{folder}/names").folders())
 
 
 def start_alert_feed(
     records: DataFrame, tables: RuleTables, folder: str, trigger: Mapping = CATCH_UP
 ) -> StreamingQuery:
     """Append each high-risk pair to ``alerts`` exactly once, when its suspect first appears in a stream of records."""
-    ensure_checkpoint_dir(records.sparkSession)
     alert_log = BatchLog(records.sparkSession, f"{folder}/alerts")
 
-    def score_batch(names: DataFrame, batch_id: int) -> None:
+    def score_batch(names: DataFrame, batch: str) -> None:
         # The checkpoint runs the deduplication exactly once, which a replayed batch needs too for its state.
         names = names.checkpoint()
-        if str(batch_id) not in alert_log.batches():
-            with alert_log.commit(str(batch_id)) as path:
+        if batch not in alert_log.batches():
+            with alert_log.commit(batch) as path:
                 high_risk_pairs(names, tables).write.parquet(path)
 
     with overriding(records.sparkSession, STATE_ON_DISK):
-        return (
-            first_sightings(records)
-            .writeStream.foreachBatch(score_batch)
-            .option("checkpointLocation", f"{folder}/progress")
-            .trigger(**trigger)
-            .start()
-        )
+        return _start(first_sightings(records), score_batch, folder, trigger)
 
 
 def stream_lookalike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,23 +246,18 @@ def start_hourly_activity(records: DataFrame, folder: str, trigger: Mapping = CA
     """
     hour_log = BatchLog(records.sparkSession, f"{folder}/hours")
     millis, status = F.col("timestamp_ms"), F.col("status_code")
-    counts = records.where(millis.isNotNull() & F.col("query_type").isNotNull()).select(
-        F.timestamp_millis(millis - F.pmod(millis, MILLIS_PER_HOUR)).alias("hour_start"),
-        "query_type",
-        F.lit(1).cast("long").alias("record_count"),
-        status.eqNullSafe(NO_SUCH_NAME).cast("long").alias("no_such_name"),
-        (status.isNull() | ~status.isin(NO_ERROR, NO_SUCH_NAME)).cast("long").alias("failed"),
-    )
 
-    def add_batch(rows: DataFrame, batch_id: int) -> None:
-        upsert_batch(rows, str(batch_id), hour_log, hourly_totals)
+    def add_batch(rows: DataFrame, batch: str) -> None:
+        counts = rows.where(millis.isNotNull() & F.col("query_type").isNotNull()).select(
+            F.timestamp_millis(millis - F.pmod(millis, MILLIS_PER_HOUR)).alias("hour_start"),
+            "query_type",
+            F.lit(1).cast("long").alias("record_count"),
+            status.eqNullSafe(NO_SUCH_NAME).cast("long").alias("no_such_name"),
+            (status.isNull() | ~status.isin(NO_ERROR, NO_SUCH_NAME)).cast("long").alias("failed"),
+        )
+        upsert_batch(counts, batch, hour_log, hourly_totals)
 
-    return (
-        counts.writeStream.foreachBatch(add_batch)
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    return _start(records, add_batch, folder, trigger)
 
 
 def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -266,15 +288,10 @@ def start_registration_table(lookups: DataFrame, folder: str, trigger: Mapping =
         .select("domain", "lookup_id", "observed_at", "registrar", "created_at")
     )
 
-    def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        upsert_batch(rows, str(batch_id), name_log, latest_lookups)
+    def apply_batch(rows: DataFrame, batch: str) -> None:
+        upsert_batch(rows, batch, name_log, latest_lookups)
 
-    return (
-        successes.writeStream.foreachBatch(apply_batch)
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    return _start(successes, apply_batch, folder, trigger)
 
 
 def stream_whois_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,7 +326,6 @@ def start_live_new_domains(
     Either side may arrive arbitrarily late, so nothing could ever leave the state of a stream-stream join. The
     qualifying events are kept in Parquet instead, and each batch is joined with just the days around its own.
     """
-    ensure_checkpoint_dir(lookups.sparkSession)
     event_log = BatchLog(lookups.sparkSession, f"{folder}/events")
     match_log = BatchLog(lookups.sparkSession, f"{folder}/matches")
 
@@ -332,12 +348,12 @@ def start_live_new_domains(
         .drop("domain_name")
     )
 
-    def match_batch(arrived: DataFrame, batch_id: int) -> None:
+    def match_batch(arrived: DataFrame, number: str) -> None:
         spark = arrived.sparkSession
         arrived = arrived.distinct().checkpoint()
         first_day, last_day = arrived.agg(F.min("day"), F.max("day")).first()
         # A batch's name holds the days that it spans, so that distant batches need not even be opened.
-        batch = f"{batch_id}_{first_day}_{last_day}"
+        batch = f"{number}_{first_day}_{last_day}"
         if first_day is None or batch in match_log.batches():
             return
 
@@ -354,12 +370,7 @@ def start_live_new_domains(
         with match_log.commit(batch) as path:
             _within_a_day(new, old.unionByName(new)).unionByName(_within_a_day(old, new)).write.parquet(path)
 
-    return (
-        events.writeStream.foreachBatch(match_batch)
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
+    return _start(events, match_batch, folder, trigger)
 
 
 def stream_new_domains_live(spark: SparkSession, data_dir: str) -> DataFrame:
