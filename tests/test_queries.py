@@ -9,6 +9,8 @@ from zonesift.plans import (
     archive_sql,
     audits,
     audits_sql,
+    casework,
+    casework_sql,
     detection,
     detection_sql,
     history,
@@ -21,6 +23,7 @@ from zonesift.plans import (
     ingest_sql,
     learning,
     learning_sql,
+    observations,
     portfolio,
     portfolio_sql,
     reports,
@@ -42,6 +45,7 @@ STATEMENTS = {
     storage.partitioned_store_read: storage_sql.ONE_DAY_RECORD_COUNTS,
     storage.validate_dns_records: storage_sql.QUARANTINED_RECORDS,
     storage.batch_domain_counts: storage_sql.BATCH_NAME_COUNTS,
+    archive.archive_coverage: archive_sql.DATASET_COVERAGE,
     archive.listing_links: archive_sql.TABLE_LINKS,
     archive.crawl_links: archive_sql.ENTRY_LINKS,
     archive.listed_files: archive_sql.CATALOGUE,
@@ -75,6 +79,7 @@ STATEMENTS = {
     portfolio.approx_similar_portfolio_names: portfolio_sql.SIMILAR_LABELS,
     portfolio.typo_families: portfolio_sql.SINGLE_ERROR_FAMILIES,
     reports.domain_report: reports_sql.DOMAIN_REPORTS,
+    observations.incremental_domain_report: reports_sql.DOMAIN_REPORTS,
     reports.security_checks: reports_sql.SECURITY_FLAGS,
     reports.record_profile: reports_sql.RECORD_PROFILES,
     reports.whois_age: reports_sql.CURRENT_REGISTRATIONS,
@@ -106,6 +111,8 @@ STATEMENTS = {
     history.domain_inventory_upsert: history_sql.INVENTORY,
     history.record_history_merge: history_sql.RECORD_HISTORY,
     history.newly_registered_feed: history_sql.NEW_REGISTRATIONS,
+    casework.phishing_lifecycle: casework_sql.CASE_TIMELINES,
+    casework.lookup_refresh_queue: casework_sql.DUE_LOOKUPS,
     feeds.stream_found_domains: detection_sql.FOUND_NAMES,
     feeds.stream_lookalike_alerts: detection_sql.HIGH_RISK_PAIRS,
     feeds.stream_hourly_activity: feeds_sql.HOURLY_ACTIVITY,
