@@ -104,3 +104,22 @@ def test_commands_on_the_folder_of_tables(data_dir, tmp_path, command):
 def test_commands_on_one_table(data_dir, tmp_path, command, source):
     assert run(*command.split(), f"{data_dir}/{source}.parquet", tmp_path / "out") == 0
     assert any(tmp_path.rglob("part-*"))
+
+
+def test_commands_on_arriving_files_and_their_store(data_dir, tmp_path):
+    (day := tmp_path / "landing/source=com/year=2025/month=01/day=02").mkdir(parents=True)
+    parquet.write_table(arrow_table("query_name string", [("a.test.",)]), day / "zone.parquet")
+    assert run("watch", tmp_path / "landing", tmp_path / "watched", "--tables", data_dir) == 0
+    assert run("scan-store", tmp_path / "store", tmp_path / "scans", "--tables", data_dir) == 1
+    assert run("convert", tmp_path / "landing", tmp_path / "store") == 0
+    options = ["--tables", data_dir, "--date", "2025-01-02", "--sources", "com"]
+    assert run("scan-store", tmp_path / "store", tmp_path / "scans", *options) == 0
+    (report,) = tmp_path.glob("scans/data/*/summaries/scan_date=2025-01-02")
+    assert [line["total_domains"] for line in json_lines(report) if "analysis_date" in line] == [1]
+
+
+@pytest.mark.parametrize("command", ["registrations", "due-lookups"])
+def test_commands_on_a_table_of_names(data_dir, tmp_path, command):
+    parquet.write_table(arrow_table("domain string", [("unheard-of.test",)]), tmp_path / "in.parquet")
+    assert run(command, tmp_path / "in.parquet", tmp_path / "out", "--tables", data_dir) == 0
+    assert set(parquet.read_table(tmp_path / "out")["domain"].to_pylist()) == {"unheard-of.test"}

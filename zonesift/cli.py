@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timezone
+from datetime import date, datetime, timedelta, timezone
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 
 from zonesift.operators.chunking import DEFAULT_CHUNK_SIZE
 from zonesift.operators.names import NAME_COLUMNS, QUERY_NAME_ONLY
+from zonesift.operators.sizes import size_of
 from zonesift.plans import (
     archive,
     audits,
+    casework,
+    daily_scan,
     detection,
     estimates,
     history,
     hosting,
     infrastructure,
     ingest,
+    international,
     learning,
     lookups,
+    observations,
     portfolio,
     raw_files,
     reports,
@@ -33,10 +38,10 @@ from zonesift.plans import (
 from zonesift.plans.detection import HIGH_RISK_SCORE, Roles, RuleTables
 from zonesift.sources import schemas
 from zonesift.sources.characters import default_char_pairs
-from zonesift.sources.files import matching_paths
+from zonesift.sources.files import glob_escaped, matching_paths
 from zonesift.sources.measurements import BATCH_BYTES, read_measurements, stream_measurements
 from zonesift.sources.network import Downloader, Network, WebAccess
-from zonesift.streaming import feeds
+from zonesift.streaming import arrivals, feeds
 
 log = logging.getLogger("zonesift")
 
@@ -44,6 +49,8 @@ JSON_LISTS = ("domains", "keywords", "tlds")
 QUERY_MODULES = (
     archive,
     audits,
+    casework,
+    daily_scan,
     detection,
     estimates,
     feeds,
@@ -52,6 +59,7 @@ QUERY_MODULES = (
     infrastructure,
     ingest,
     learning,
+    observations,
     portfolio,
     raw_files,
     reports,
@@ -91,19 +99,30 @@ def _utc_time(text: str) -> datetime:
     return moment.astimezone(timezone.utc) if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
 
 
+def _suffix_rules(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    if options.suffix_list:
+        return scans.read_suffix_list(spark, options.suffix_list)
+    return spark.read.parquet(f"{options.tables}/suffix_rules.parquet")
+
+
 def _rule_tables(spark: SparkSession, options: argparse.Namespace) -> RuleTables:
     """The lists that the options name, else those in the folder of tables, else the built-in character pairs."""
     if documents := {name: path for name in JSON_LISTS if (path := getattr(options, name))}:
         config_lists = scans.read_json_lists(spark, documents)
     else:
         config_lists = spark.read.parquet(f"{options.tables}/config_lists.parquet")
-    if options.suffix_list:
-        suffix_rules = scans.read_suffix_list(spark, options.suffix_list)
-    else:
-        suffix_rules = spark.read.parquet(f"{options.tables}/suffix_rules.parquet")
     own_pairs = matching_paths(spark, f"{options.tables}/char_pairs.parquet")
     char_pairs = spark.read.parquet(*own_pairs) if own_pairs else default_char_pairs(spark)
-    return RuleTables(config_lists, char_pairs, suffix_rules)
+    return RuleTables(config_lists, char_pairs, _suffix_rules(spark, options))
+
+
+def _evidence(spark: SparkSession, options: argparse.Namespace, columns: Sequence[str]) -> reports.Evidence:
+    return reports.Evidence(
+        read_measurements(spark, f"{options.tables}/dns_records.parquet", columns),
+        spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{options.tables}/whois_lookups.parquet"),
+        spark.read.schema(schemas.TLS_PROBES).parquet(f"{options.tables}/tls_probes.parquet"),
+        spark.read.schema(schemas.HTTP_PROBES).parquet(f"{options.tables}/http_probes.parquet"),
+    )
 
 
 def _web_access(options: argparse.Namespace) -> WebAccess:
@@ -136,6 +155,11 @@ def _crawl(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("%d links on the visited pages", tree.count())
 
 
+def _coverage(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Report which datasets stored listing pages offer, for which dates, and where days are missing."""
+    archive.dataset_coverage(spark.read.parquet(options.pages)).write.parquet(options.out)
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Store the measurement files that a listing offers as chunks with manifests."""
     selection = archive.Selection(options.date, options.sources, options.max_days, options.start)
@@ -199,7 +223,7 @@ def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         # Columns that the measurements lack count as null, and logs that the folder lacks as empty.
         usual_columns = spark.createDataFrame([], schemas.DNS_RECORDS)
-        records = read_measurements(spark, options.measurements)
+        records = read_measurements(spark, options.measurements, reports.ANSWER_COLUMNS)
         log_schemas = {
             "whois_lookups": schemas.WHOIS_LOOKUPS,
             "tls_probes": schemas.TLS_PROBES,
@@ -215,6 +239,17 @@ def _scan(spark: SparkSession, options: argparse.Namespace) -> None:
     log.info("%d high-risk pairs", report.count())
 
 
+def _scan_store(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Scan a chunk store date by date: the dates that have gained a file, or else the one given."""
+    if not matching_paths(spark, f"{glob_escaped(options.store)}/{schemas.BEGUN_FOLDER}"):
+        raise FileNotFoundError(f"No chunk store at {options.store}")
+    daily = daily_scan.DailyScans(ingest.ChunkStore(spark, options.store), options.state, options.sources)
+    if options.date:
+        daily.analyse([options.date], _rule_tables(spark, options), options.now)
+    else:
+        log.info("%d dates were analysed", len(daily.catch_up(_rule_tables(spark, options), options.now)))
+
+
 def _rescore(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring stored pair scores up to date with a changed watch-list."""
     changes = scans.rescore(detection.found_domains(spark, options.tables), _rule_tables(spark, options), options.state)
@@ -225,12 +260,11 @@ def _domain_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report on the names in the column 'domain' of any Parquet table."""
     names = spark.read.parquet(options.names)
     suffix_rules = spark.read.parquet(f"{options.tables}/suffix_rules.parquet")
-    evidence = reports.Evidence(
-        read_measurements(spark, f"{options.tables}/dns_records.parquet"),
-        spark.read.schema(schemas.WHOIS_LOOKUPS).parquet(f"{options.tables}/whois_lookups.parquet"),
-        spark.read.schema(schemas.TLS_PROBES).parquet(f"{options.tables}/tls_probes.parquet"),
-        spark.read.schema(schemas.HTTP_PROBES).parquet(f"{options.tables}/http_probes.parquet"),
-    ).about(names, names.count())
+    if options.current:
+        evidence = observations.CurrentObservations(spark, options.current).evidence()
+    else:
+        evidence = _evidence(spark, options, reports.ANSWER_COLUMNS if options.dossiers else reports.FACT_COLUMNS)
+    evidence = evidence.about(names, size_of(names.select("domain")))
     if options.dossiers:
         documents = reports.dossiers(names, evidence, suffix_rules, options.now).select("dossier.*")
         documents.write.json(options.out, ignoreNullFields=False)
@@ -239,10 +273,29 @@ def _domain_report(spark: SparkSession, options: argparse.Namespace) -> None:
         facts.select(*reports.REPORT_COLUMNS).write.parquet(options.out)
 
 
+def _observe(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Add measurements and logs to the tables of current observations, from which reports need no shuffle."""
+    evidence = _evidence(spark, options, reports.ANSWER_COLUMNS)
+    observations.CurrentObservations(spark, options.state).add(evidence, options.batch)
+
+
+def _registrations(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Give the names in the column 'domain' of a table one ASCII spelling, and find their registered domains."""
+    names = spark.read.parquet(options.names)
+    international.ascii_registrations(names, _suffix_rules(spark, options)).write.parquet(options.out)
+
+
+def _due_lookups(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the sources to ask again about the names in the column 'domain' of a table."""
+    evidence = _evidence(spark, options, ["query_name", "timestamp_ms", "status_code"])
+    max_age = timedelta(hours=options.max_age)
+    casework.due_lookups(spark.read.parquet(options.names), evidence, options.now, max_age).write.parquet(options.out)
+
+
 def _ip_report(spark: SparkSession, options: argparse.Namespace) -> None:
     """Report on the addresses in the column 'ip' of any Parquet table."""
     ranges = spark.read.schema(schemas.GEO_RANGES).parquet(f"{options.tables}/geo_ranges.parquet")
-    records = read_measurements(spark, f"{options.tables}/dns_records.parquet")
+    records = read_measurements(spark, f"{options.tables}/dns_records.parquet", ["query_name", "ptr_name"])
     hosting.address_report(spark.read.parquet(options.addresses), ranges, records).write.parquet(options.out)
 
 
@@ -250,14 +303,16 @@ def _look_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Ask the network about the names in the column 'domain' of a table, and append to the observation logs."""
     names = spark.read.parquet(options.names)
     suffix_rules = spark.read.parquet(f"{options.tables}/suffix_rules.parquet")
-    observations = lookups.look_up(names, suffix_rules, Network(options.timeout, options.location_url), options.out)
-    failures = observations.outcomes().groupBy("source").agg(F.count("error_text"))
+    answers = lookups.look_up(names, suffix_rules, Network(options.timeout, options.location_url), options.out)
+    failures = answers.outcomes().groupBy("source").agg(F.count("error_text"))
     log.info("Failures by source: %s", dict(failures.collect()))
 
 
 def _daily(spark: SparkSession, options: argparse.Namespace) -> None:
     """Bring the alert table, the inventory or the record history up to date with one date's files."""
-    records = read_measurements(spark, f"{options.tables}/dns_records.parquet")
+    columns = {"alerts": history.ALERT_COLUMNS, "inventory": history.INVENTORY_COLUMNS}
+    path = f"{options.tables}/dns_records.parquet"
+    records = read_measurements(spark, path, columns.get(options.job, history.HISTORY_COLUMNS), dates=[options.date])
     if options.job == "alerts":
         history.raise_daily_alerts(records, [options.date], _rule_tables(spark, options), options.state)
     elif options.job == "inventory":
@@ -296,6 +351,14 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     start(*inputs, options.state, trigger).awaitTermination()
 
 
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the raw files that arrive in a folder, set broken ones aside, and raise alerts on their new names."""
+    trigger = {"processingTime": options.every} if options.every else feeds.CATCH_UP
+    store, tables = arrivals.ArrivalStore(spark, options.state), _rule_tables(spark, options)
+    store.start(options.landing, tables, trigger=trigger, batch_bytes=options.batch_bytes).awaitTermination()
+    log.info("%d files are stored and %d rejected", store.manifest().count(), store.rejected().count())
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a named query over the folder of tables."""
     query = named_queries()[options.name]
@@ -308,7 +371,7 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables, rules, web, chunks, moment = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    tables, rules, web, chunks, moment, pace = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     tables.add_argument("--tables", default=".", help="folder with the input tables as NAME.parquet")
     for name in JSON_LISTS:
         rules.add_argument(f"--{name}", metavar="JSON", help=f"document with the key '{name}'; replaces config_lists")
@@ -324,6 +387,8 @@ def _parser() -> argparse.ArgumentParser:
         help="store each file in one piece",
     )
     moment.add_argument("--now", type=_utc_time, default=datetime.now(timezone.utc), help="time of the analysis")
+    pace.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
+    pace.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much of a backlog one batch takes")
 
     parser = argparse.ArgumentParser(prog="zonesift", description="Domain-abuse analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -352,6 +417,8 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--start", default=archive.START_PAGE, help="URL of the start page, or its end")
     options.add_argument("--max-depth", type=int, help="the start page has depth 1")
 
+    command("coverage", _coverage, pages=pages, out=out)
+
     options = command("ingest", _ingest, web, chunks, tables, rules, moment, pages=pages, store=store)
     origin = options.add_mutually_exclusive_group()
     origin.add_argument("--landing", help="keep the downloaded files in this folder")
@@ -382,10 +449,22 @@ def _parser() -> argparse.ArgumentParser:
         "--high-risk", choices=("stored", "live"), help="add dossiers, from the stored logs or from new lookups"
     )
 
+    options = command("scan-store", _scan_store, tables, rules, moment, store=store, state=state)
+    options.add_argument("--date", type=date.fromisoformat, help="analyse this date, even if it has no new file")
+    options.add_argument("--sources", nargs="+", help="only these sources, such as com")
+
     command("rescore", _rescore, tables, rules, state=state)
 
     options = command("domain-report", _domain_report, tables, moment, names="table of names", out=out)
     options.add_argument("--dossiers", action="store_true", help="write nested JSON documents instead of a flat table")
+    options.add_argument("--current", metavar="STATE", help="use the tables that 'observe' keeps, and not the logs")
+
+    command("observe", _observe, tables, batch="name under which these observations are taken once", state=state)
+
+    command("registrations", _registrations, tables, rules, names="table of names", out=out)
+
+    options = command("due-lookups", _due_lookups, tables, moment, names="table of names", out=out)
+    options.add_argument("--max-age", type=float, default=72, help="hours after which an answer is stale")
 
     command("ip-report", _ip_report, tables, addresses="table of addresses", out=out)
 
@@ -400,11 +479,11 @@ def _parser() -> argparse.ArgumentParser:
 
     command("feed", _feed, tables, moment, state=state)
 
-    options = command("stream", _stream, tables, rules)
+    options = command("stream", _stream, tables, rules, pace)
     options.add_argument("job", choices=("ingest", "names", "alerts", "hours", "registrations", "live"))
     options.add_argument("state", help=state)
-    options.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every '5 minutes', say")
-    options.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="how much of a backlog one batch takes")
+
+    command("watch", _watch, tables, rules, pace, landing="folder in which raw files arrive", state=state)
 
     options = command("query", _query, tables, moment)
     options.add_argument("name", choices=sorted(named_queries()), metavar="NAME", help="one of %(choices)s")
