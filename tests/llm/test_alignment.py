@@ -125,7 +125,8 @@ def pair() -> alignment.TokenizerPair:
     return alignment.TokenizerPair(*tokenizer_files())
 
 
-FRAGMENTS = st.sampled_from([*" \n\t\r\u00a0\u2003\u0085▁.,'é漢🙂7", "  ", "the", "'s", "Word"]) | st.text(max_size=2)
+SPACES = " \n\t\r\u00a0\u2003\u0085"
+FRAGMENTS = st.sampled_from([*SPACES, *"▁.,'é漢🙂7", "  ", "the", "'s", "Word"]) | st.text(max_size=2)
 
 
 @settings(deadline=None, max_examples=300)

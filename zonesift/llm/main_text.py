@@ -30,6 +30,7 @@ MOST_EXAMPLES = 5000
 EPOCHS, BATCH_PAGES, LEARNING_RATE = 16, 32, 0.02
 # Words are far more numerous than examples, so their vectors shrink by this share at each step and are often left out.
 WORD_DECAY, WORD_DROPOUT = 0.02, 0.5
+NEGLIGIBLE = 1e-12
 
 
 def extracted_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -156,7 +157,7 @@ class Labeller(NamedTuple):
         width = PATH_SIZE + WORD_SIZE + SHAPE_SIZE
         weights = {
             "paths": generator.normal(0, 0.1, (len(names), PATH_SIZE)),
-            "words": np.zeros((WORD_BUCKETS, WORD_SIZE)),
+            "words": np.zeros((WORD_SIZE, WORD_BUCKETS)),
             "input": generator.normal(0, width**-0.5, (2, width, 4 * STATE_SIZE)),
             "recurrent": generator.normal(0, STATE_SIZE**-0.5, (2, STATE_SIZE, 4 * STATE_SIZE)),
             "gate_bias": np.tile(np.repeat([0, 1, 0, 0], STATE_SIZE), (2, 1, 1)),
@@ -172,7 +173,7 @@ class Labeller(NamedTuple):
         changes = np.zeros((len(batch.texts) + 1, PATH_SIZE))
         _add_rows(changes, first, weights["paths"][name])
         _add_rows(changes, end, -weights["paths"][name])
-        word_sums = np.add.reduceat(weights["words"].take(batch.words, axis=0), batch.word_bounds[:-1])
+        word_sums = np.add.reduceat(weights["words"].take(batch.words, axis=1), batch.word_bounds[:-1], axis=1).T
         word_means = word_weight * word_sums / np.diff(batch.word_bounds)[:, None]
         paths = np.tanh(changes[:-1].cumsum(axis=0))
         inputs = np.hstack([paths, word_means, batch.shapes], dtype=weights["input"].dtype)
@@ -197,7 +198,8 @@ class Labeller(NamedTuple):
         """The gradient of the summed cross-entropy by each weight, by backpropagation through time."""
         weights, (name, first, end) = self.weights, batch.marks.T
         inputs, gates, cells, states, summaries, scores = self.forward(batch, word_weight)
-        errors = scores - labels
+        # Across blocks without any error, a gradient would fade into subnormal numbers, which are very slow.
+        errors = np.where(np.abs(scores - labels) < NEGLIGIBLE, NEGLIGIBLE, scores - labels)
         *by_direction, by_inputs = np.split(np.outer(errors, weights["output"]), [STATE_SIZE, 2 * STATE_SIZE], axis=1)
         by_states = np.stack(by_direction)[[[0], [1]], batch.reading]
 
@@ -228,9 +230,10 @@ class Labeller(NamedTuple):
         path_totals = np.pad(by_paths.cumsum(axis=0), [(1, 0), (0, 0)])
         n_words = np.diff(batch.word_bounds)
         per_word = word_weight * by_inputs[:, PATH_SIZE : PATH_SIZE + WORD_SIZE] / n_words[:, None]
+        by_words = [np.bincount(batch.words, one.repeat(n_words), WORD_BUCKETS) for one in per_word.T if word_weight]
         return {
             "paths": _add_rows(np.zeros_like(weights["paths"]), name, path_totals[end] - path_totals[first]),
-            "words": _add_rows(np.zeros_like(weights["words"]), batch.words, per_word.repeat(n_words, axis=0)),
+            "words": np.array(by_words or 0, inputs.dtype),
             "input": inputs[batch.reading].mT @ by_gates,
             "recurrent": states[:, before].mT @ by_gates[:, later],
             "gate_bias": by_gates.sum(axis=1, keepdims=True),
@@ -241,6 +244,8 @@ class Labeller(NamedTuple):
 
 def _fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Train by Adam with a falling rate, on batches of pages of about one length, and yield the saved model."""
+    # Once it has freed a large block, the C allocator reuses the arrays of each step instead of mapping them anew.
+    np.empty(30 << 20, np.uint8)
     examples = pa.Table.from_batches(list(batches))
     pages, labels = _parsed(examples["html"]), examples["labels"].to_pylist()
     if [len(page.texts) for page in pages] != list(map(len, labels)):

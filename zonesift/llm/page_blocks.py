@@ -2,8 +2,8 @@
 
 import math
 import re
-from collections import Counter
-from html.parser import HTMLParser
+from collections import defaultdict
+from html import unescape
 from typing import NamedTuple
 
 # From the HTML standard: elements that break the flow of text, those without content, and those not shown as text.
@@ -25,13 +25,22 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
     **dict.fromkeys((*HEADINGS, "p"), HEADINGS),
 }
-NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
+NAMING_ATTRIBUTES = frozenset(("class", "id", "role", "itemprop"))
 SHAPE_SIZE = 7
 
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# The base parser stalls at a numeric reference without digits, and fails at one with thousands.
-_BROKEN_REFERENCE = re.compile("&#(?:([0-9]{9,})|(?![0-9]|[xX][0-9a-fA-F]))")
+# A comment, an element of raw text, a tag, or a declaration. Each also ends where the page breaks off.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style|textarea|title)(?=[\s/>]).*?(?:</\1[^>]*>?|\Z)
+           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
+           | [!?/][^>]*>?)""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# Python refuses to convert a number of thousands of digits, and eight are already beyond Unicode.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 class Blocks(NamedTuple):
@@ -50,14 +59,18 @@ class Blocks(NamedTuple):
 def page_blocks(html: str) -> Blocks:
     """The visible blocks of a page in order, with references decoded and white space made single. None is empty."""
     parser = _BlockParser()
-    parser.feed(_BROKEN_REFERENCE.sub(_mended_reference, html.removeprefix("\ufeff")))
+    first_text, *pieces = _MARKUP.split(html.removeprefix("\ufeff"))
+    parser.add_text(first_text)
+    for slash, tag, attributes, text in zip(pieces[1::5], pieces[2::5], pieces[3::5], pieces[4::5]):
+        if slash:
+            parser.end_tag(tag.lower())
+        elif tag:
+            parser.start_tag(tag.lower(), attributes)
+        if text:
+            parser.add_text(text)
     return parser.finish()
 
 
-def _mended_reference(match: re.Match) -> str:
-    return f"&#0{match[1].lstrip('0')[:8]}" if match[1] else "&amp;#"
-
-
 class _Element(NamedTuple):
     tag: str
     names: set[str]
@@ -65,21 +78,20 @@ class _Element(NamedTuple):
     is_unseen: bool
 
 
-class _BlockParser(HTMLParser):
+class _BlockParser:
     """Keeps a stack of the open block elements. Inline ones stay off it, so that a stray one cannot bend the path."""
 
     def __init__(self):
-        super().__init__()
         self._blocks = Blocks([], [], [])
         self._stack = [_Element("", set(), 0, False)] * 2
-        self._open_names, self._opened_at = Counter(), {}
-        self._element_parents, self._block_parents, self._prose_under = [0], [], Counter()
+        self._open_names, self._opened_at = defaultdict(int), {}
+        self._element_parents, self._block_parents, self._prose_under = [0], [], defaultdict(int)
         self._pieces, self._linked, self._link_depth = [], 0, 0
         self._previous_depth = self._least_depth = len(self._stack)
 
-    def handle_starttag(self, tag, attrs):
-        attributes = {name: value or "" for name, value in attrs}
-        is_hidden = "hidden" in attributes or bool(_INVISIBLE.search(attributes.get("style", "")))
+    def start_tag(self, tag: str, spelled: str) -> None:
+        attributes = {name.lower(): value for name, value in _ATTRIBUTE.findall(spelled)} if spelled else {}
+        is_hidden = "hidden" in attributes or ("style" in attributes and bool(_INVISIBLE.search(attributes["style"])))
         is_unseen = tag in UNSEEN_TAGS or (is_hidden and tag not in ("html", "body"))
         if tag in BLOCK_TAGS:
             self._end_block()
@@ -88,19 +100,20 @@ class _BlockParser(HTMLParser):
         elif tag == "a":
             self._link_depth = len(self._stack) * ("href" in attributes)
         elif tag == "br":
-            self.handle_data(" ")
+            self.add_text(" ")
 
         is_unseen |= self._stack[-1].is_unseen
         if (is_unseen or tag in BLOCK_TAGS) and tag not in VOID_TAGS and tag != "body":
-            naming = " ".join(attributes[name] for name in NAMING_ATTRIBUTES if name in attributes)
-            names = {f"<{tag}", *(f".{word.lower()}" for word in _NAME_WORD.findall(naming))}
+            names = {f"<{tag}"}
+            for attribute in NAMING_ATTRIBUTES.intersection(attributes):
+                names.update(f".{word.lower()}" for word in _NAME_WORD.findall(attributes[attribute]))
             self._element_parents.append(self._stack[-1].number)
             self._stack.append(_Element(tag, names, len(self._element_parents) - 1, is_unseen))
             for name in names:
                 self._open_names[name] += 1
                 self._opened_at.setdefault(name, len(self._blocks.texts))
 
-    def handle_endtag(self, tag):
+    def end_tag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self._end_block()
         elif tag == "a":
@@ -109,19 +122,13 @@ class _BlockParser(HTMLParser):
             while self._close_element() != tag:
                 pass
 
-    def handle_data(self, data):
+    def add_text(self, text: str) -> None:
         if not self._stack[-1].is_unseen:
-            self._pieces.append(data)
-            self._linked += len(data.strip()) * bool(self._link_depth)
-
-    def parse_marked_section(self, start, report=1):
-        # Browsers take ``<![...]>`` for a comment, where the base class would give up on the page.
-        return self.parse_bogus_comment(start, report)
+            self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
+            if self._link_depth:
+                self._linked += len(self._pieces[-1].strip())
 
     def finish(self) -> Blocks:
-        """End all that is open. A tag or comment in which the page breaks off is not text."""
-        if not self.rawdata.startswith("<"):
-            self.close()
         while self._stack[-1].tag:
             self._close_element()
         self._end_block()

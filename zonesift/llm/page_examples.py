@@ -5,10 +5,12 @@ taken out teaches what an article looks like where nothing says so. Since a corp
 composed at random add the other usual layouts: sidebars, notices, adverts within the article, comment threads.
 """
 
+import operator
 import random
 import re
 import string
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -50,9 +52,9 @@ def labelled_examples(pages: DataFrame, sample_pages: int = SAMPLE_PAGES, compos
     """
     spark = pages.sparkSession
     html = F.col("html").cast("string")
-    usable = pages.select(html.alias("html"), F.xxhash64(html).alias("draw")).where(
-        (F.octet_length("html") <= SAMPLE_PAGE_BYTES) & F.greatest(*map(F.col("html").contains, ARTICLE_MARKS))
-    )
+    names_article = reduce(operator.or_, map(html.contains, ARTICLE_MARKS))
+    small = pages.where((F.octet_length(html) <= SAMPLE_PAGE_BYTES) & names_article)
+    usable = small.select(html.alias("html"), F.xxhash64(html).alias("draw"))
     drawn = usable.select("draw").distinct().orderBy("draw").limit(sample_pages)
     sample = usable.join(F.broadcast(drawn), "draw").groupBy("draw").agg(F.make_valid_utf8(F.min("html")).alias("html"))
     with_seeds = sample.unionByName(spark.range(composed).toDF("draw"), allowMissingColumns=True)
