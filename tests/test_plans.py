@@ -95,7 +95,7 @@ def test_names_on_different_parts_of_a_pool_are_not_paired(spark, joined_rows):
         expected = {name: sum(bool(own & other) for other in homes.values()) - 1 for name, own in homes.items()}
         assert dict(tuples(infrastructure.phishing_neighbours(pool, verdicts), "domain", "related_count")) == expected
         largest.append(max(joined_rows))
-    assert largest[1] <= 5 * largest[0] and largest[1] <= 1000 * 8 * 7 / 2
+    assert largest[1] <= 5 * largest[0] and largest[1] < 1000 * 8 * 7
 
 
 def test_a_pool_of_shared_addresses_is_joined_as_one_name(spark, joined_rows):

@@ -69,7 +69,7 @@ def _tallies_among_listed(tenants: DataFrame, size: Size, address_pairs: Size) -
         .select("domain", "is_phishing", "address_count", "weight", "home.*", "busier")
         .checkpoint()
     )
-    credited_elsewhere = _met_at_busier_addresses(stays, address_pairs)
+    credited_elsewhere = _met_at_busier_addresses(stays)
     confirmed_stays = stays.where(F.col("is_phishing"))
     credited = skew_join(
         confirmed_stays, credited_elsewhere, ["ip", "busier"], "left", salt_by="domain", table_size=address_pairs
@@ -78,21 +78,25 @@ def _tallies_among_listed(tenants: DataFrame, size: Size, address_pairs: Size) -
     return credited.select("domain", "address_count", *net_tallies)
 
 
-def _met_at_busier_addresses(stays: DataFrame, address_pairs: Size) -> DataFrame:
+def _met_at_busier_addresses(stays: DataFrame) -> DataFrame:
     """For each confirmed group of an address, the tallies of the groups there with which it shares a busier one.
 
-    In a pool of addresses nearly all groups share one, so they are not paired. The groups of an address that have equal
-    tallies are numbered, each second address gets bitmaps of its groups, and a group counts the bits in the union of
-    the bitmaps of its own second addresses. One joined row thus stands for up to 1,024 groups.
+    In a pool of addresses nearly all groups share one, so they are not paired. Each group takes bits in bitmaps of its
+    second addresses, and counts the bits in the union of those. One joined row thus stands for up to 1,024 groups. The
+    names of a group are written in base 32, with a bit for each unit of a digit, so even a large group takes few.
     """
     # The groups of a crowded address are numbered in several lanes, so that no task sorts them all.
     lane = F.pmod(F.xxhash64("busier"), F.ceil(F.col("names") / ROWS_PER_TASK)).alias("lane")
-    number = F.row_number().over(Window.partitionBy("ip", "lane", *TALLIES).orderBy("busier")) - 1
+    units = "transform(sequence(0, 55, 5), place -> array_repeat(shiftleft(1L, place), int((weight >> place) & 31)))"
+    kind = ("lane", "is_phishing", "weight")
     groups = (
         stays.where(F.size("busier") > 0)
-        .groupBy("ip", "busier", lane)
-        .agg(*_head_counts())
-        .withColumn("number", number)
+        .groupBy("ip", "busier", lane, "is_phishing")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    bits = (
+        groups.withColumn("weight", F.explode(F.flatten(F.expr(units))))
+        .withColumn("number", F.row_number().over(Window.partitionBy("ip", *kind).orderBy("busier")) - 1)
         .withColumn("second_ip", F.explode("busier"))
     )
     words = {
@@ -100,16 +104,19 @@ def _met_at_busier_addresses(stays: DataFrame, address_pairs: Size) -> DataFrame
         for word in range(BITMAP_WORDS)
     }
     block = F.expr(f"number div {64 * BITMAP_WORDS}").alias("block")
-    bitmaps = groups.groupBy("ip", "second_ip", "lane", *TALLIES, block).agg(
-        *(bits.alias(word) for word, bits in words.items())
+    bitmaps, size = checkpointed(
+        bits.groupBy("ip", "second_ip", *kind, block).agg(*(value.alias(word) for word, value in words.items()))
     )
-    confirmed = groups.where(F.col("phishing") > 0).select("ip", "second_ip", "busier")
+    confirmed = groups.where(F.col("is_phishing")).select("ip", "busier", F.explode("busier").alias("second_ip"))
+    members = F.expr(" + ".join(f"bit_count(bit_or({word}))" for word in words))
     return (
-        skew_join(confirmed, bitmaps, ["ip", "second_ip"], salt_by="busier", table_size=address_pairs)
-        .groupBy("ip", "busier", "lane", *TALLIES, "block")
-        .agg(F.expr(" + ".join(f"bit_count(bit_or({word}))" for word in words)).alias("groups"))
+        skew_join(confirmed, bitmaps, ["ip", "second_ip"], salt_by="busier", table_size=size)
+        .groupBy("ip", "busier", *kind, "block")
+        .agg(members.alias("members"))
+        .withColumn("weight", F.col("weight") * F.col("members"))
         .groupBy("ip", "busier")
-        .agg(*(F.sum(F.col("groups") * F.col(tally)).alias(f"repeated_{tally}") for tally in TALLIES))
+        .agg(*_head_counts())
+        .withColumnsRenamed({tally: f"repeated_{tally}" for tally in TALLIES})
     )
 
 
