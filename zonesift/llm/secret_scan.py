@@ -2,6 +2,9 @@
 
 A text is the first *layer*. Each decoder turns a layer into further layers, which are scanned and decoded in turn until
 nothing new appears. Every byte of a layer knows the stretch of the original text that it came from.
+
+Memory is bounded without ending the search: escapes are decoded only in the stretches around them, and a compressed
+stream is scanned in overlapping pieces, one at a time.
 """
 
 import binascii
@@ -32,10 +35,12 @@ RULES = {
     "access": (rb"(AKIA[A-Z0-9]+)", 18),
     "hex": (rb"([0-9a-f]{16,})", 16),
 }
-# Encoded data that outgrows its document's allowance may be a decompression bomb. It is reported whole, as this kind.
+# A compressed stream within another that is too long for any piece to hold. Only a bomb has one, and is reported whole.
 OPAQUE = "opaque"
 KINDS = [*RULES, OPAQUE]
-ALLOWED_BYTES, ALLOWED_BYTES_PER_BYTE = 4 << 20, 32
+# A piece is two steps long, so all that is no longer than a step lies whole in one. A step grows with the text.
+STEP_BYTES, STEP_BYTES_PER_BYTE = 2 << 20, 4
+DECODED_AT_ONCE = 1 << 17
 PLACEHOLDER = "[SECRET]"
 
 URL_ESCAPE = rb"%([0-9A-Fa-f]{2})"
@@ -53,6 +58,9 @@ COMPRESSED_START = (
     rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9]1AY&SY)"
     rb"|(?P<xz>\xfd7zXZ\x00)|(?P<zstd>\x28\xb5\x2f\xfd)"
 )
+# A plain word and the space between it and another. No escape changes these, and no secret or encoding spans them.
+_BREAK = re.compile(rb" [A-Za-z]+[.,]? (?=[A-Za-z])")
+_UP_TO_LAST_BREAK = re.compile(rb"(?s).*" + _BREAK.pattern)
 # A decoder returns nothing of the step in which it meets damage, so a damaged stream is read again byte by byte.
 _DAMAGE = OSError, MemoryError, zlib.error, lzma.LZMAError, zstandard.ZstdError
 
@@ -83,7 +91,12 @@ def find_secrets(text: Column) -> Column:
     ``encodings`` that hid it, outermost first. Of an assignment, it covers the value. Beneath compression, it covers
     the compressed data. Spans are ordered by start and then kind, and may overlap.
 
-    A null, empty or clean text has no spans and a null ``redacted``. The result depends on nothing but the text.
+    A text of any length is decoded until nothing new appears, however much comes out of it. The one thing that cannot
+    be followed to its end is a compressed stream of over 2 MB plus four times the text that itself came out of one; the
+    compressed data is then a span of the kind ``opaque``.
+
+    A null, empty or clean text has no spans and a null ``redacted``. The result depends on nothing but the text, so
+    repeated rows get equal results, and an empty table gives none.
     """
     patterns = [*(pattern for pattern, _ in RULES.values()), URL_ESCAPE, UNICODE_DISGUISE, BASE64_RUN]
     any_pattern = b"|".join(patterns).decode("ascii")
@@ -109,35 +122,39 @@ class _Layer(NamedTuple):
     starts: np.ndarray
     ends: np.ndarray
     encodings: tuple[str, ...]
+    # If the data breaks off with a piece, how many of its first bytes the next piece does not show again.
+    unrepeated: int = 0
 
 
 def scan_layers(text: str) -> list[tuple[str, int, int, tuple[str, ...]]]:
     """``(kind, start, end, encodings)`` of the secrets in one text. Of several ways to a span, the shortest is told."""
     data = text.encode()
     positions = np.arange(len(data) + 1, dtype=np.int32)
-    worklist = deque([_Layer(data, positions[:-1], positions[1:], ())])
-    allowance = ALLOWED_BYTES + ALLOWED_BYTES_PER_BYTE * len(data)
+    worklist, streams = deque([_Layer(data, positions[:-1], positions[1:], ())]), []
+    step = STEP_BYTES + STEP_BYTES_PER_BYTE * len(data)
     found, seen = {}, set()
-    while worklist:
-        layer = worklist.popleft()
-        for kind, (pattern, least_length) in RULES.items():
-            for match in re.finditer(pattern, layer.data):
-                start, end = match.span(1)
-                if end - start >= least_length:
-                    found.setdefault((kind, layer.starts[start], layer.ends[end - 1]), layer.encodings)
-
-        for inner in _inner_layers(layer, lambda: allowance):
-            source = inner.starts[0], inner.ends[-1]
-            # The same bytes from the same place: a cycle, or the same decoders in another order.
-            identity = xxhash.xxh3_128_digest(inner.data), source
-            if identity in seen:
-                continue
-            seen.add(identity)
-            if len(inner.data) > allowance:
-                found.setdefault((OPAQUE, *source), inner.encodings)
-            else:
-                worklist.append(inner)
-            allowance = max(allowance - len(inner.data), 0)
+    while worklist or streams:
+        # The next piece of a stream is decoded only when all that came out of the last one has been scanned.
+        layer = worklist.popleft() if worklist else next(streams[-1], None)
+        if layer is None:
+            streams.pop()
+            continue
+        # The same bytes from the same place: a cycle, or the same decoders in another order.
+        identity = xxhash.xxh3_128_digest(layer.data), *layer.starts[:1], *layer.ends[-1:], layer.unrepeated
+        if identity in seen:
+            continue
+        seen.add(identity)
+
+        for span in _secrets_in(layer):
+            found[span] = min(found.get(span, layer.encodings), layer.encodings, key=len)
+        worklist += _unescaped(layer, "url", URL_ESCAPE, lambda match: binascii.unhexlify(match[1]))
+        worklist += _unescaped(layer, "unicode", UNICODE_DISGUISE, _plain_character)
+        worklist += _base64_contents(layer)
+        for match in re.finditer(COMPRESSED_START, layer.data) if layer.encodings else ():
+            stream = _Stream.at(layer, match)
+            streams.append(stream.pieces(step))
+            if stream.is_cut_off and match.start() < layer.unrepeated:
+                found.setdefault((OPAQUE, *stream.source), stream.encodings)
 
     if not found:
         return []
@@ -149,31 +166,33 @@ def scan_layers(text: str) -> list[tuple[str, int, int, tuple[str, ...]]]:
     return sorted(spans, key=lambda span: (span[1], KINDS.index(span[0]), span[2]))
 
 
-def _inner_layers(layer: _Layer, allowance: Callable[[], int]) -> Iterator[_Layer]:
-    """What one step of each decoder makes of a layer. None of the results is empty."""
-    yield from _unescaped(layer, "url", URL_ESCAPE, lambda match: binascii.unhexlify(match[1]))
-    yield from _unescaped(layer, "unicode", UNICODE_DISGUISE, _plain_character)
-    yield from _base64_contents(layer)
-    if layer.encodings:
-        yield from _decompressed(layer, allowance)
+def _secrets_in(layer: _Layer) -> Iterator[tuple[str, int, int]]:
+    for kind, (pattern, least_length) in RULES.items():
+        for match in re.finditer(pattern, layer.data):
+            start, end = match.span(1)
+            if end - start >= least_length:
+                yield kind, layer.starts[start], layer.ends[end - 1]
 
 
 def _unescaped(layer: _Layer, encoding: str, pattern: bytes, decode: Callable[[re.Match], bytes]) -> Iterator[_Layer]:
-    """The whole layer with each escape replaced in place, since a secret may be escaped only in part."""
-    matches = list(re.finditer(pattern, layer.data))
-    if not matches:
-        return
-    data, starts, ends = bytearray(layer.data), layer.starts.copy(), layer.ends.copy()
-    kept = np.ones(len(data), bool)
-    for match in matches:
-        start, end = match.span()
-        plain = decode(match)
-        stop = start + len(plain)
-        data[start:stop], starts[start:stop], ends[start:stop] = plain, starts[start], ends[end - 1]
-        kept[stop:end] = False
-    if kept.any():
-        plain = np.frombuffer(data, np.uint8)[kept].tobytes()
-        yield _Layer(plain, starts[kept], ends[kept], (*layer.encodings, encoding))
+    """Each stretch between two breaks with its escapes replaced in place, as a secret may be escaped only in part."""
+    escapes, last = re.compile(pattern), 0
+    while escape := escapes.search(layer.data, last):
+        before = _UP_TO_LAST_BREAK.match(layer.data, last, escape.start())
+        after = _BREAK.search(layer.data, escape.end())
+        first, last = before.end() if before else last, after.end() if after else len(layer.data)
+        data = bytearray(layer.data[first:last])
+        starts, ends, kept = layer.starts[first:last].copy(), layer.ends[first:last].copy(), np.ones(len(data), bool)
+        for match in escapes.finditer(bytes(data)):
+            start, end = match.span()
+            plain = decode(match)
+            stop = start + len(plain)
+            data[start:stop], starts[start:stop], ends[start:stop] = plain, starts[start], ends[end - 1]
+            kept[stop:end] = False
+        if kept.any():
+            plain = np.frombuffer(data, np.uint8)[kept].tobytes()
+            unrepeated = 0 if after else int(kept[: max(layer.unrepeated - first, 0)].sum())
+            yield _Layer(plain, starts[kept], ends[kept], (*layer.encodings, encoding), unrepeated)
 
 
 def _plain_character(match: re.Match) -> bytes:
@@ -198,42 +217,65 @@ def _base64_contents(layer: _Layer) -> Iterator[_Layer]:
     for match in re.finditer(BASE64_RUN, layer.data):
         run = match[0].rstrip(b"=").replace(b"-", b"+").replace(b"_", b"/")
         places = match.start() + np.flatnonzero(np.frombuffer(run, np.uint8) > ord(" "))
-        digits = b"".join(run.split())
+        digits, breaks_off = b"".join(run.split()), match.end() >= len(layer.data) - len(b"\r\n")
         for skipped in range(4):
             size = (len(digits) - skipped) * 3 // 4
             data = binascii.a2b_base64(digits[skipped:] + b"A" * ((skipped - len(digits)) % 4))[:size]
             # A byte takes its bits from two neighbouring characters.
             first = skipped + np.arange(size) * 4 // 3
-            yield _Layer(data, layer.starts[places[first]], layer.ends[places[first + 1]], (*layer.encodings, "base64"))
+            starts, ends = layer.starts[places[first]], layer.ends[places[first + 1]]
+            unrepeated = int(np.searchsorted(places[first], layer.unrepeated)) if breaks_off else 0
+            yield _Layer(data, starts, ends, (*layer.encodings, "base64"), unrepeated)
 
 
-def _decompressed(layer: _Layer, allowance: Callable[[], int]) -> Iterator[_Layer]:
-    """The content of each compressed stream in the layer, to at most one byte more than is still allowed.
+class _Stream(NamedTuple):
+    """Compressed data, the bytes of it to ``feed`` a decoder at a time, and its ``source`` in the original text."""
 
-    A stream that is cut off, damaged or has a wrong checksum still gives away all that precedes the fault.
-    """
-    for match in re.finditer(COMPRESSED_START, layer.data):
-        stream, limit = memoryview(layer.data)[match.start() :], allowance() + 1
-        for step in len(stream), 1:
-            data, used = bytearray(), 0
+    data: memoryview
+    feed: int
+    source: tuple[int, int]
+    encodings: tuple[str, ...]
+    is_cut_off: bool
+
+    @classmethod
+    def at(cls, layer: _Layer, match: re.Match) -> "_Stream":
+        """Decode a stream once, keeping nothing, to learn where it ends and whether it is damaged."""
+        data = memoryview(layer.data)[match.start() :]
+        for feed in DECODED_AT_ONCE, 1:
+            used, is_cut_off = 1, False
             with suppress(*_DAMAGE):
-                for piece, used in _decoded_pieces(stream, match.lastgroup, limit, step):
-                    data += piece
+                for _, used in _decoded(data, match.lastgroup, feed):
+                    pass
+                is_cut_off = used == len(data)
                 break
-        if data:
-            starts = np.broadcast_to(layer.starts[match.start()], len(data))
-            ends = np.broadcast_to(layer.ends[match.start() + used - 1], len(data))
-            yield _Layer(bytes(data), starts, ends, (*layer.encodings, match.lastgroup))
+        source = layer.starts[match.start()], layer.ends[match.start() + used - 1]
+        return cls(data, feed, source, (*layer.encodings, match.lastgroup), is_cut_off)
+
+    def pieces(self, step: int) -> Iterator[_Layer]:
+        """The content. A stream that is cut off, damaged or has a wrong checksum still gives all before the fault."""
+
+        def layer_of(content: bytearray, unrepeated: int) -> _Layer:
+            starts, ends = (np.broadcast_to(place, len(content)) for place in self.source)
+            return _Layer(bytes(content), starts, ends, self.encodings, unrepeated)
+
+        waiting = bytearray()
+        with suppress(*_DAMAGE):
+            for decoded, _ in _decoded(self.data, self.encodings[-1], self.feed):
+                waiting += decoded
+                while len(waiting) > 2 * step:
+                    yield layer_of(waiting[: 2 * step], step)
+                    del waiting[:step]
+        if waiting:
+            yield layer_of(waiting, 0)
 
 
-def _decoded_pieces(stream: memoryview, compression: str, limit: int, step: int) -> Iterator[tuple[bytes, int]]:
-    """At most ``limit`` decoded bytes in pieces, each with how much of the stream has been used so far."""
+def _decoded(stream: memoryview, compression: str, feed: int) -> Iterator[tuple[bytes, int]]:
+    """The decoded bytes, a few at a time, each with how much of the stream has been used so far."""
     if compression == "zstd":
-        # This decoder does not tell where its stream ended.
-        reader = zstandard.ZstdDecompressor().stream_reader(io.BytesIO(stream), read_size=step)
-        while limit and (piece := reader.read1(min(limit, zstandard.BLOCKSIZE_MAX))):
-            limit -= len(piece)
-            yield piece, len(stream)
+        # This decoder tells only how far it has read, which may be beyond the end of its stream.
+        source = io.BytesIO(stream)
+        for piece in zstandard.ZstdDecompressor().read_to_iter(source, feed, DECODED_AT_ONCE):
+            yield piece, source.tell()
         return
 
     if compression == "bzip2":
@@ -242,12 +284,14 @@ def _decoded_pieces(stream: memoryview, compression: str, limit: int, step: int)
         decoder = lzma.LZMADecompressor()
     else:
         decoder = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    for start in range(0, len(stream), step):
-        piece = decoder.decompress(stream[start : start + step], limit)
-        limit -= len(piece)
-        yield piece, start + step - len(decoder.unused_data)
-        if decoder.eof or not limit:
-            return
+    for start in range(0, len(stream), feed):
+        fed, is_full = stream[start : start + feed], True
+        while is_full:
+            piece = decoder.decompress(fed, DECODED_AT_ONCE)
+            yield piece, min(start + feed, len(stream)) - len(decoder.unused_data)
+            if decoder.eof:
+                return
+            fed, is_full = getattr(decoder, "unconsumed_tail", b""), len(piece) == DECODED_AT_ONCE
 
 
 def _redacted(text: str, spans: list[tuple]) -> str:
