@@ -8,15 +8,15 @@ any document and any run with the same key, without a lookup table or a shuffle.
 
 import datetime
 import hashlib
+import os
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark hides settings with "secret" in their name from its logs. Anyone can undo pseudonyms made with the example key.
-KEY_SETTING = "spark.zonesift.pseudonymSecret"
-EXAMPLE_KEY = "an example key that protects nothing"
+# Spark hides settings with "secret" in their name from its logs.
+KEY_SETTING, KEY_VARIABLE = "spark.zonesift.pseudonymSecret", "ZONESIFT_PSEUDONYM_SECRET"
 FEISTEL_STEPS = 10
 
 # Dates are permuted among the days of the years 1900 to 2099, of which there are 17 * 4297.
@@ -60,13 +60,19 @@ IBAN_COUNTRIES = {
     31: "MT",
 }
 
+# The digits of a telephone number with its country code (E.164), and the codes under which nearly all have so many.
+PHONE_COUNTRIES = {10: "45 47 65", 11: "7 27 31 33 34 40 41 48 61", 12: "30 44 52 90 91 351 380 420 421"}
+
 MAILBOX = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}+@(?=[A-Za-z0-9-]{1,63}+\.[A-Za-z0-9])"
 
 
 def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``(doc_id, text, n_replaced, replaced)``: every document with pseudonyms for its personal data."""
+    """``(doc_id, text, n_replaced, replaced)``: every document with pseudonyms for its personal data.
+
+    The key is the session's ``KEY_SETTING``, or else the environment's ``KEY_VARIABLE``. There is no default.
+    """
     documents = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return pseudonymise(documents, key=spark.conf.get(KEY_SETTING, EXAMPLE_KEY))
+    return pseudonymise(documents, key=spark.conf.get(KEY_SETTING, os.environ.get(KEY_VARIABLE)))
 
 
 def pseudonymise(documents: DataFrame, key: str, reverse: bool = False) -> DataFrame:
@@ -79,15 +85,19 @@ def pseudonymise(documents: DataFrame, key: str, reverse: bool = False) -> DataF
     in text order. A digest of the key is part of the query plan, so plans and event logs must be guarded like the key.
 
     A date is always restored as the same day. Where its pseudonym fits two formats, as ``10/12/2021`` and
-    ``3 May 2021`` do, it comes back in the longer one, and a day beside a month's name loses a leading zero.
+    ``3 May 2021`` do, it comes back in the longer one, and a day beside a month's name loses a leading zero. In a
+    longer row of four-digit groups the leftmost valid cards are taken; a pseudonym can make an earlier one valid by
+    chance, and such a row is then not restored.
 
     Each row is treated on its own, whatever its ``doc_id`` or length, and other columns are ignored. A null text stays
     null and an empty one empty, with nothing replaced. An empty table gives no rows.
     """
+    if not key:
+        raise ValueError(f"Pseudonyms need a secret key, for instance in {KEY_SETTING} or {KEY_VARIABLE}")
     secret = F.lit(hashlib.sha256(key.encode()).hexdigest()[:32])
     # The first lookahead lets the search pass over most characters with one test. The others keep longer numbers whole.
-    shapes = "|".join(kind.shape for kind in KINDS)
-    numbers = rf"(?=[0-9A-Z+(])(?<![A-Za-z0-9_])(?<![0-9][./-])(?:{shapes})(?![A-SU-Za-z0-9_]|[./-][0-9])"
+    shapes = "|".join([_GROUP_ROW, *(kind.shape for kind in KINDS)])
+    numbers = rf"(?=[0-9A-Z+(])(?<![A-Za-z0-9_])(?:{shapes})(?:(?![A-Za-z0-9_])|(?=T|(?:x|ext\.? ?)[0-9]))"
     with_mailboxes = f"{MAILBOX}|{numbers}"
     text = F.col("text").cast("string")
     has_mailbox = text.contains("@")
@@ -104,16 +114,39 @@ def pseudonymise(documents: DataFrame, key: str, reverse: bool = False) -> DataF
         .when(has_mailbox, F.split("text", with_mailboxes))
         .otherwise(F.split("text", numbers))
         .alias("gaps"),
-        F.transform("values", lambda value: _substitute(value, secret, reverse)).alias("values"),
+        F.transform(
+            "values", lambda value: F.transform(_parts(value), lambda part: _substitute(part, secret, reverse))
+        ).alias("values"),
     )
     pieces = F.zip_with("gaps", "values", lambda gap, value: F.concat_ws("", gap, value["pseudonym"]))
     return substituted.select(
         "doc_id",
         F.when(F.get("gaps", 0).isNotNull(), F.array_join(pieces, "")).alias("text"),
-        F.filter("values", lambda value: value["kind"].isNotNull()).alias("replaced"),
+        F.filter(F.flatten("values"), lambda value: value["kind"].isNotNull()).alias("replaced"),
     ).select("doc_id", "text", F.size("replaced").cast("long").alias("n_replaced"), "replaced")
 
 
+def _parts(value: Column) -> Column:
+    """A found value as an array. A row of groups, in which cards could overlap, is cut into valid ones and the rest."""
+    card_length = len("0000 0000 0000 0000")
+
+    def starts_card(start: Column) -> Column:
+        digits = F.translate(F.substring(value, start, card_length), " -", "")
+        return digits.rlike(f"^{_CARD_START}") & digits.endswith(_luhn_digit(F.substring(digits, 1, 15)))
+
+    def cut_around(cuts: Column, start: Column) -> Column:
+        is_free = start >= F.element_at(cuts, -1)
+        return F.when(is_free, F.concat(cuts, F.array(start, start + card_length))).otherwise(cuts)
+
+    def between(cuts: Column) -> Column:
+        ends = F.array_append(F.slice(cuts, 2, F.size(cuts)), F.length(value) + 1)
+        return F.zip_with(cuts, ends, lambda start, end: F.substring(value, start, end - start))
+
+    starts = F.filter(F.sequence(F.lit(1), F.length(value) - card_length + 1, F.lit(5)), starts_card)
+    row_parts = F.aggregate(starts, F.array(F.lit(1)), cut_around, between)
+    return F.when(value.rlike(f"^{_GROUP_ROW}$"), row_parts).otherwise(F.array(value))
+
+
 def _substitute(value: Column, secret: Column, reverse: bool) -> Column:
     """``(kind, pseudonym)`` for one found value. If it is valid as no kind, the kind is null and the value stays."""
     result = F.when(
@@ -332,16 +365,41 @@ _IBAN = "|".join(
     for length, countries in IBAN_COUNTRIES.items()
 )
 
+_FIXED_LENGTH_PHONE = "|".join(
+    rf"\+(?={codes.replace(' ', '|')})[0-9](?:[ -]?[0-9]){{{length - 1}}}" for length, codes in PHONE_COUNTRIES.items()
+)
+# Elsewhere a number is taken to end where a group of four or more digits is followed by one of under three.
+_OTHER_PHONE = r"\+[2-9](?:(?:-|(?<![0-9]{4}) | (?=[0-9]{3}))?[0-9]){9,14}|\+[2-9](?:[ -]?[0-9]){7,14}"
+# No card of four groups begins like a year.
+_CARD_START = "(?!20)[2-9][0-9]{3}"
+
+
+def _whole(shape: str, joiners: str) -> str:
+    """A shape that is not part of a longer number, to which one of the ``joiners`` would tie it."""
+    return rf"(?<![0-9][{joiners}])(?:{shape})(?![{joiners}][0-9])"
+
+
+_GROUP_ROW = _whole("[0-9]{4}(?:[ -][0-9]{4}){4,}", ".-")
+
 KINDS = [
-    Kind("card", r"[2-9][0-9]{3}(?:[0-9]{9,15}|(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{4,5})", _card),
+    Kind(
+        "card",
+        _whole(rf"{_CARD_START}(?:[ -][0-9]{{4}}){{3}}|[2-9][0-9]{{3}}(?:[0-9]{{9,15}}|[ -]\d{{6}}[ -]\d{{4,5}})", "."),
+        _card,
+    ),
     Kind("bank_account", f"(?=[A-Z][A-Z][0-9])(?:{_IBAN})", _bank_account),
     Kind(
         "phone",
-        r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+1 ?[0-9]{10}",
+        _whole(r"(?:\+?1[ .-]?)?(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}|\+1 ?[0-9]{10}", ".-"),
         _north_american_phone,
     ),
-    Kind("phone", r"\+[2-9](?:[ -]?[0-9]){7,14}", _international_phone),
-    Kind("social_security_number", r"[0-9]{3}-[0-9]{2}-[0-9]{4}", _social_security_number),
-    Kind("ipv4_address", r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", _ipv4_address),
-    Kind("date", "|".join(DATE_FORMATS.values()), _date, only_digits_change=False),
+    Kind("phone", _whole(rf"(?=\+)(?:{_FIXED_LENGTH_PHONE}|{_OTHER_PHONE})", ".-"), _international_phone),
+    Kind("social_security_number", _whole(r"[0-9]{3}-[0-9]{2}-[0-9]{4}", ".-"), _social_security_number),
+    Kind("ipv4_address", _whole(r"[0-9]{1,3}(?:\.[0-9]{1,3}){3}", "."), _ipv4_address),
+    Kind(
+        "date",
+        "|".join(_whole(shape, "." + "/" * ("/" in way) + "-" * ("-" in way)) for way, shape in DATE_FORMATS.items()),
+        _date,
+        only_digits_change=False,
+    ),
 ]
