@@ -1,5 +1,6 @@
 """Token files and packed sequences must give back exactly the ids of the tokenizer."""
 
+import math
 import os
 import random
 import zlib
@@ -139,6 +140,28 @@ def test_topics_stay_together_and_a_large_one_is_split_over_shards(spark):
     assert max(Counter(piece.sequence_id >> 32 for piece in pieces).values()) < 40
 
 
+@pytest.mark.parametrize("pairs_at_once", [packing.PAIRS_AT_ONCE, 0])
+def test_a_shard_is_packed_as_by_scoring_every_pair(spark, monkeypatch, pairs_at_once):
+    monkeypatch.setattr(packing, "PAIRS_AT_ONCE", pairs_at_once)
+    rows = [(seed, " ".join(prose(seed, 5 + seed % 50))) for seed in range(120)]
+    counts = [Counter(ids_of(text)) for _, text in rows]
+    holders, mean = Counter(term for own in counts for term in own), sum(own.total() for own in counts) / len(rows)
+
+    def weight(term: int, own: Counter) -> int:
+        rarity = math.log1p((len(rows) - holders[term] + 0.5) / (holders[term] + 0.5))
+        return math.ceil(256 * rarity * own[term] * 2.2 / (own[term] + 1.2 * (0.25 + 0.75 * own.total() / mean)))
+
+    order, unused, seed, filled = [0], set(range(1, len(rows))), 0, counts[0].total() % 300
+    while unused:
+        scores = {one: sum(weight(term, counts[one]) for term in counts[seed] & counts[one]) for one in sorted(unused)}
+        order.append(best := max(scores, key=scores.get))
+        unused.remove(best)
+        seed = best if filled == 0 or filled + counts[best].total() > 300 else seed
+        filled = (filled + counts[best].total()) % 300
+    pieces = packing.pack_sequences(tokens.tokenise(table(spark, rows)), window=300).where("start = 0")
+    assert [piece.doc_id for piece in pieces.orderBy("sequence_id", "offset").collect()] == order
+
+
 def test_ties_go_to_the_smaller_id_and_repeated_rows_are_each_packed(spark):
     rows = [(3, "same"), (1, "same"), (2, "same"), (2, "same")]
     pieces = packing.pack_sequences(tokens.tokenise(table(spark, rows))).orderBy("offset").collect()

@@ -21,8 +21,11 @@ from zonesift.operators.skew import task_count
 SHARD_TOKENS = 2_000_000
 # What a document weighs in a shard besides its tokens, so that a shard of tiny documents is bounded too.
 DOCUMENT_TOKENS = 100
-# A seed asks for this many of its terms, those of highest weight in its whole text.
-QUERY_TERMS = 32
+# The postings of a term that this share of a shard has are a dense row. While the pairs of a shard's documents are no
+# more than so many, those rows are added up for all seeds at once, which is faster and gives the same scores.
+DENSE_SHARE, PAIRS_AT_ONCE = 1 / 16, 1 << 24
+# Weights are whole multiples of this, so that their sums are exact in any order and ties are real ones.
+WEIGHT_UNIT = 1 / 256
 # The customary BM25 constants for the saturation of term counts and for the influence of length.
 K1, B = 1.2, 0.75
 
@@ -41,7 +44,8 @@ def pack_sequences(tokens: TokenTable, window: int = 1024, shard_tokens: int = S
 
     A piece holds ``length`` ids from ``start`` of a document of ``doc_tokens``, as little-endian 32-bit integers in
     ``ids``, and lies at ``offset`` of sequence ``sequence_id``. Only the last sequence of a shard can be short.
-    Sequence ids are unique but not consecutive. Term statistics are those of the whole corpus.
+    Sequence ids are unique but not consecutive. Term statistics are those of the whole corpus. A seed asks with all
+    its terms, and gets the exactly best unused documents of its shard; those of other shards it does not see.
 
     A document of any length is cut as often as needed. Equal scores go to the smaller ``doc_id``, as does the place of
     a seed that has no neighbour left. Repeated rows are each packed, and an empty table gives no pieces.
@@ -124,24 +128,31 @@ class _InvertedIndex:
         documents, self._terms, counts = _term_counts(ids, bounds, len(rarity))
         counts = counts.astype(np.float32)
         damping = (K1 * (1 - B + B * np.diff(bounds) / mean_length)).astype(np.float32)
-        weights = rarity.take(self._terms) * counts * (K1 + 1) / (counts + damping.take(documents))
+        saturated = counts * (K1 + 1) / (counts + damping.take(documents))
+        weights = np.ceil(rarity.take(self._terms) * saturated / WEIGHT_UNIT)
+        self._term_bounds = np.searchsorted(documents, np.arange(self._size + 1, dtype=np.int32)).tolist()
+
+        holders = np.bincount(self._terms, minlength=len(rarity))
+        self._is_dense = holders > max(DENSE_SHARE * self._size, 1)
+        self._dense_row = np.cumsum(self._is_dense) - 1
+        self._dense = np.zeros((self._is_dense.sum(), self._size), np.float32)
+        dense = self._is_dense.take(self._terms)
+        self._dense[self._dense_row.take(self._terms[dense]), documents[dense]] = weights[dense]
+        self._dense_scores = np.sign(self._dense).T @ self._dense if self._size**2 <= PAIRS_AT_ONCE else None
 
-        by_term = np.argsort(self._terms, kind="stable")
+        by_term = np.flatnonzero(~dense).take(np.argsort(self._terms[~dense], kind="stable"))
         self._posted_documents, self._posted_weights = documents.take(by_term), weights.take(by_term)
-        self._posting_lengths = np.bincount(self._terms, minlength=len(rarity))
+        self._posting_lengths = holders * ~self._is_dense
         self._posting_starts = offsets(self._posting_lengths)
-        self._term_bounds = np.searchsorted(documents, np.arange(self._size + 1, dtype=np.int32)).tolist()
-        # A term that no other document of the shard has is of no use in a query.
-        self._query_weights = weights * (self._posting_lengths > 1).take(self._terms)
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document of the shard for the most telling terms of one of them."""
-        own = slice(self._term_bounds[seed], self._term_bounds[seed + 1])
-        terms = self._terms[own]
-        if len(terms) > QUERY_TERMS:
-            terms = terms[self._query_weights[own].argpartition(-QUERY_TERMS)[-QUERY_TERMS:]]
+        """The BM25 score of every document of the shard for all terms of one of them."""
+        terms = self._terms[self._term_bounds[seed] : self._term_bounds[seed + 1]]
         postings = ranges(self._posting_starts.take(terms), self._posting_lengths.take(terms))
-        return np.bincount(self._posted_documents.take(postings), self._posted_weights.take(postings), self._size)
+        scores = np.bincount(self._posted_documents.take(postings), self._posted_weights.take(postings), self._size)
+        if self._dense_scores is not None:
+            return scores + self._dense_scores[seed]
+        return scores + self._dense[self._dense_row[terms[self._is_dense[terms]]]].sum(axis=0)
 
 
 def _greedy_order(index: _InvertedIndex, lengths: list[int], window: int) -> list[int]:
