@@ -4,7 +4,7 @@ A text is the average of the embeddings of its words and of their character n-gr
 average. A misspelt insult was never seen as a word, but it shares most of its n-grams with one that was.
 
 There are far more subwords than labelled texts, and most occur in just a few, which a model would learn by heart. So
-only the subwords whose frequency differs clearly between the labels get an embedding. The others count as zero.
+the subwords whose frequency differs clearly between the labels get an embedding, however many, and the others zero.
 """
 
 import string
@@ -26,8 +26,9 @@ SAMPLE_PER_LABEL = 10_000
 
 SHORTEST_GRAM, LONGEST_GRAM = 3, 6
 BUCKET_BITS = 21
-# At most so many buckets get an embedding, each with a G-test statistic that chance gives to one in a thousand.
-MOST_EMBEDDINGS, LEAST_EVIDENCE = 2048, 10.83
+# A bucket's embedding is held at zero unless it is twice as common under one label as under the other, with a G-test
+# statistic that chance gives to one in a thousand.
+LEAST_RATIO, LEAST_EVIDENCE = 2, 10.83
 DIMENSION = 8
 ITERATIONS, LEARNING_RATE, WEIGHT_DECAY = 100, 0.1, 1e-5
 # Telling subwords are a few in a thousand of a text, so embeddings are learned in units of this size.
@@ -83,7 +84,7 @@ def train_classifier(documents: DataFrame, labels: DataFrame, per_label: int = S
     """Fit a classifier to documents ``(doc_id, text)`` and their labels ``(doc_id, toxic)``; other columns are ignored.
 
     It learns from the whole texts of at most ``per_label`` documents of each label, drawn by a hash of the id. Tasks
-    reduce each text to its shares of the embedded buckets, so what is collected is bounded however long the texts are.
+    reduce each text to its shares of the embedded buckets, so the sample and the buckets bound what is collected.
 
     Null ids, texts and labels teach nothing. An id with several labels is toxic if any says so, and of rows that share
     an id the greatest text counts. With examples of only one label or none, every text gets the same score, which is
@@ -112,19 +113,17 @@ def train_classifier(documents: DataFrame, labels: DataFrame, per_label: int = S
     cells = [in_toxic, in_clean, n_toxic - in_toxic, n_clean - in_clean, total]
     margins = [in_toxic + in_clean, total - in_toxic - in_clean, F.lit(n_toxic), F.lit(n_clean)]
     of_cells, of_margins = (sum(n * F.log(F.greatest(n, F.lit(1))) for n in counts) for counts in (cells, margins))
+    rates = in_toxic * n_clean, in_clean * n_toxic
     telling = (
         examples.mapInArrow(_count_texts, "bucket long, in_clean int, in_toxic int")
         .groupBy("bucket")
         .agg(F.sum(in_clean).alias("in_clean"), F.sum(in_toxic).alias("in_toxic"))
-        .select("bucket", (2 * (of_cells - of_margins)).alias("evidence"))
-        .where(F.col("evidence") >= LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "bucket")
-        .limit(MOST_EMBEDDINGS)
+        .where((2 * (of_cells - of_margins) >= LEAST_EVIDENCE) & (F.greatest(*rates) >= LEAST_RATIO * F.least(*rates)))
     )
-    buckets = telling.toArrow()["bucket"].to_numpy()
+    buckets = np.sort(telling.toArrow()["bucket"].to_numpy())
 
     described = examples.withColumn("draw", draw).mapInArrow(
-        partial(_describe_texts, buckets=buckets), "draw long, toxic boolean, columns array<short>, shares array<float>"
+        partial(_describe_texts, buckets=buckets), "draw long, toxic boolean, columns array<int>, shares array<float>"
     )
     # In a fixed order, so that the model does not depend on how the rows were partitioned.
     sample = described.toArrow().sort_by("draw")
@@ -152,7 +151,7 @@ def toxicity(model: Classifier, text: Column) -> Column:
 
 def _column_table(buckets: np.ndarray) -> np.ndarray:
     """For every bucket its place among ``buckets``, or -1."""
-    column_of = np.full(1 << BUCKET_BITS, -1, np.int16)
+    column_of = np.full(1 << BUCKET_BITS, -1, np.int32)
     column_of[buckets] = np.arange(len(buckets))
     return column_of
 
@@ -214,7 +213,7 @@ def _describe_texts(batches: Iterator[pa.RecordBatch], buckets: np.ndarray) -> I
             {
                 "draw": batch["draw"],
                 "toxic": batch["toxic"],
-                "columns": pa.ListArray.from_arrays(bounds, bags.columns.astype(np.int16)),
+                "columns": pa.ListArray.from_arrays(bounds, bags.columns.astype(np.int32)),
                 "shares": pa.ListArray.from_arrays(bounds, bags.shares.astype(np.float32)),
             }
         )
