@@ -4,14 +4,17 @@ import math
 import random
 import zlib
 from collections import Counter
+from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyarrow import parquet
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, prose, table, with_insults
 from zonesift.llm import language_model, toxicity
+from zonesift.llm.words import FOLDED_WORDS, GOLDEN, Words
 from zonesift.operators import skew
 
 LABELS = "doc_id long, toxic int"
@@ -53,6 +56,35 @@ def test_without_toxic_examples_nothing_is_toxic(spark, labels):
     assert scores(spark, model, []) == []
 
 
+def test_hundreds_of_different_insults_are_all_learned(spark):
+    generator = random.Random(0)
+    insults = ["".join(generator.choices("bcdfghjqwxyaeiou", k=10)) for _ in range(300)]
+    texts = [" ".join(prose(seed, 40)) if seed % 2 else with_insults(seed, 40, insults) for seed in range(6400)]
+    labels = spark.createDataFrame([(seed, 1 - seed % 2) for seed in range(6000)], LABELS)
+    model = toxicity.train_classifier(table(spark, list(enumerate(texts))), labels)
+    flagged = np.array(scores(spark, model, texts[6000:])) >= 0.5
+    assert len(model.buckets) > 4000 and flagged[0::2].mean() > 0.9 and not flagged[1::2].any()
+
+
+def test_scores_equal_a_plain_average_and_softmax(spark, classifier):
+    def bucket(gram: str) -> int:
+        return reduce(lambda code, letter: (code + ord(letter)) * int(GOLDEN) % 2**64, gram, 0) >> 43
+
+    text, embedding = with_insults(7, 50), dict(zip(classifier.buckets.tolist(), classifier.embeddings))
+    spaced = [f" {word} " for word in text.split()]
+    grams = [word[end - size : end] for word in spaced for size in range(3, 7) for end in range(size, len(word) + 1)]
+    buckets = [*map(bucket, grams), *(Words(pa.array([text]), FOLDED_WORDS).hashes() >> 43).tolist()]
+    mean = sum(embedding.get(one, 0) for one in buckets) / (len(buckets) + toxicity.PADDING_SUBWORDS)
+    odds = np.exp(toxicity.EMBEDDING_SCALE * mean @ classifier.weights + classifier.bias)
+    assert 1 - scores(spark, classifier, [text])[0] == pytest.approx(odds[0] / odds.sum())
+
+
+def test_the_sample_is_bounded_and_a_disputed_document_is_toxic(spark):
+    documents = table(spark, [(number, "same") for number in range(10)])
+    labels = spark.createDataFrame([(number, 0) for number in range(10)] + [(0, 1)], LABELS)
+    assert np.exp(toxicity.train_classifier(documents, labels, per_label=3).bias) == pytest.approx([3 + 1.5, 1 + 1])
+
+
 def test_held_out_accuracy_on_the_samples(spark, samples):
     labels = {row["doc_id"]: row["toxic"] for row in parquet.read_table(samples / "sf0.1/labels.parquet").to_pylist()}
     found = toxicity.toxicity_scores(spark, str(samples / "sf0.1")).collect()
@@ -117,6 +149,25 @@ def test_skip_features_link_words_across_an_unseen_one(spark):
     assert right.score > wrong.score + 18
 
 
+def test_a_rare_word_is_a_context_of_its_own(spark):
+    rows = [(number, "walking north. talking south. " * 20) for number in range(100)]
+    probes = [(-2, "walking north. talking south."), (-1, "talking north. walking south.")]
+    filler = [(100, "north. south. " * 10)]
+    scored = language_model.score_documents(table(spark, rows + filler + probes), F.col("doc_id") < 0, 2)
+    right, wrong = sorted(scored.collect())[:2]
+    assert right.base_score == pytest.approx(wrong.base_score) and right.score > wrong.score + 0.5
+
+
+def test_many_shards_learn_nearly_as_much_as_one(spark, samples, monkeypatch):
+    def gain() -> tuple[float, int]:
+        scores = language_model.language_model_scores(spark, str(samples / "sf0.01")).where("held_out")
+        return scores.selectExpr("sum(score - base_score) / sum(n_tokens)", "max(train_tokens)").first()
+
+    of_one, n_tokens = gain()
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", n_tokens // language_model.STEPS // 30)
+    assert of_one > 0.1 and gain()[0] > 0.9 * of_one
+
+
 def test_probabilities_of_the_next_symbol_add_up_to_one():
     generator = np.random.default_rng(0)
     model = language_model.Model.untrained(generator.random(language_model.SYMBOLS))

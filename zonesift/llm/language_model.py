@@ -2,8 +2,9 @@
 
 Each token is mapped to a *symbol*. A frequent word has a symbol of its own; any other shares one with the words that
 end like it. The probability of a symbol is factored over a tree of classes, with a small softmax at each node, whose
-logits add up the weights of the previous symbol, the previous two, and the one before the previous. The weights lie in
-hashed tables of fixed size. Within a shared symbol, a word gets its smoothed share of the corpus counts.
+logits add up the weights of the previous word, its symbol, the previous two words, and the one before the previous.
+Every word is a context of its own, however rare, and the weights lie in hashed tables of fixed size. Within a shared
+symbol, a word gets its smoothed share of the corpus counts. A token is coded as its symbol below a hash of its word.
 
 The vocabulary grows with the corpus, so it stays a table. Only its most frequent words are broadcast.
 """
@@ -30,20 +31,22 @@ BRANCH_BITS, LEVELS = 4, 3
 BRANCHES = 1 << BRANCH_BITS
 SYMBOLS = BRANCHES**LEVELS
 ENDINGS = 256
-FEATURES, FEATURE_BITS = 3, 16
+FEATURES, FEATURE_BITS = 4, 16
 
 BROADCAST_WORDS = 500_000
 # A task merges the counts of this many tokens before it hands them on.
 COUNTED_TOKENS = 4_000_000
 
 # Training passes over every training token once. Each step takes a share of the documents, in shards that descend
-# from the same weights side by side, and then averages what they learned.
+# from the same weights side by side, and then adds up what they learned.
 STEPS = 3
 SHARD_TOKENS = 4_000_000
 BATCH_TOKENS = 4096
 LEARNING_RATE = 0.3
 # A weight moves as if it had been visited so often already, which keeps a context seen once from counting for much.
 PRIOR_VISITS = 30
+# How fast the steps of a row of weights close the distance to its best value; see :func:`_progress`.
+CURVATURE = 0.15
 
 # A word is known by a 64-bit key, whose lowest byte depends only on its ending. The end of a text has this key.
 END_KEY = 0
@@ -91,7 +94,7 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_words: int
     )
     lexicon = Lexicon(frequent.toArrow(), endings.toArrow())
 
-    # Symbols take two bytes a token, so training and scoring need not read the texts again.
+    # Codes take four bytes a token, so training and scoring need not read the texts again.
     coded = texts.mapInArrow(
         partial(_code_texts, shared=spark.sparkContext.broadcast(ByValue(lexicon))),
         f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, symbols binary, "
@@ -106,7 +109,7 @@ def score_documents(documents: DataFrame, held_out: Column, broadcast_words: int
     @F.arrow_udf("double")
     def symbols_log10(texts: pa.Array) -> pa.Array:
         parts = slices([pa.record_batch({"symbols": texts})], "symbols")
-        scores = [shared_model.value.log10_probabilities(*binary_values(part["symbols"], "<u2")) for part in parts]
+        scores = [shared_model.value.log10_probabilities(*binary_values(part["symbols"], "<u4")) for part in parts]
         return pa.array(np.concatenate([[], *scores]))
 
     # The broadcast has taken every word that is common in training, so only held-out texts can make a key hot here.
@@ -206,12 +209,12 @@ class Model:
     def _decisions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """For each batch of tokens and each level of the tree: the batch, the row of weights of each feature, the odds
         of the branches, their sum, and where in the flattened odds the branch lies that each token took."""
-        symbols = symbols.astype(np.uint32)
-        previous = np.roll(symbols, 1)
+        previous, symbols = np.roll(symbols.astype(np.uint32), 1), symbols.astype(np.uint32) % SYMBOLS
         previous[bounds[:-1]] = SYMBOLS
         skipped = np.roll(previous, 1)
         skipped[bounds[:-1]] = SYMBOLS
-        contexts = np.stack([previous, previous * (SYMBOLS + 1) + skipped, skipped])
+        both = (previous ^ previous >> 15) * np.uint32(0x85EBCA6B) + skipped
+        contexts = np.stack([previous, previous % SYMBOLS, both, skipped])
         hashes = contexts * np.uint32(0x9E3779B1) >> 32 - FEATURE_BITS
         tables = (np.arange(FEATURES) << FEATURE_BITS)[:, None]
         ones = np.ones(BRANCHES, np.float32)
@@ -234,41 +237,56 @@ class Model:
 
 
 def _train(coded: DataFrame, lexicon: Lexicon) -> Model:
-    """Iterative parameter mixing (McDonald, Hall and Mann, 2010). Only the table of fixed size is ever collected."""
+    """Iterative parameter mixing (McDonald, Hall and Mann, 2010). Only the table of fixed size is ever collected.
+
+    The shards' changes to a row are added up, and scaled to the progress that one task would have made on all their
+    visits. So the changes to a rare context count in full, and those to one that each shard has learned are averaged.
+    """
     context = coded.sparkSession.sparkContext
     model = Model.untrained(lexicon.symbol_masses)
     visits = np.full(len(model.weights), PRIOR_VISITS, np.float32)
     shards = max(1, math.ceil(lexicon.n_tokens / STEPS / SHARD_TOKENS))
     changes = [f"change_{branch}" for branch in range(BRANCHES)]
-    schema = ", ".join(["row long", *(f"{name} float" for name in ["visits", *changes])])
+    figures = ["visits", "progress", *changes]
+    schema = ", ".join(["row long", *(f"{name} float" for name in figures)])
 
     for step in range(STEPS):
         shared = context.broadcast(ByValue((model, visits)))
-        mean = (
+        sums = (
             coded.where(F.pmod(F.hash("doc_id"), STEPS) == step)
             .repartitionById(shards, F.pmod(F.xxhash64("doc_id"), shards).cast("int"))
             .sortWithinPartitions(F.xxhash64("doc_id", "symbols"))
             .mapInArrow(partial(_train_shard, shared=shared, changes=changes), schema)
             .groupBy("row")
-            .agg(*((F.sum(name) / shards).cast("float").alias(name) for name in ["visits", *changes]))
+            .agg(*(F.sum(name).cast("float").alias(name) for name in figures))
             .toArrow()
         )
         shared.unpersist()
-        rows = mean["row"].to_numpy()
-        visits[rows] += mean["visits"].to_numpy()
-        model.weights[rows] += np.column_stack([mean[name].to_numpy() for name in changes])
+        rows, new_visits = sums["row"].to_numpy(), sums["visits"].to_numpy()
+        scale = _progress(visits[rows], new_visits) / sums["progress"].to_numpy()
+        visits[rows] += new_visits
+        for branch, name in enumerate(changes):
+            model.weights[rows, branch] += scale * sums[name].to_numpy()
     return model
 
 
+def _progress(visits: np.ndarray, new_visits: np.ndarray) -> np.ndarray:
+    """The share of the way to its best value that a row of weights is expected to go in so many more visits."""
+    steps = 2 * LEARNING_RATE * new_visits / (np.sqrt(visits + new_visits) + np.sqrt(visits))
+    return -np.expm1(-CURVATURE * steps)
+
+
 def _train_shard(batches: Iterator[pa.RecordBatch], shared: Broadcast, changes: list[str]) -> Iterator[pa.RecordBatch]:
     """Train a copy of the model on one shard, and yield how each visited row of weights has changed."""
     start, start_visits = shared.value
     model, visits = Model(start.priors, start.weights.copy()), start_visits.copy()
     for batch in slices(batches, "symbols"):
-        model.descend(*binary_values(batch["symbols"], "<u2"), visits)
+        model.descend(*binary_values(batch["symbols"], "<u4"), visits)
     rows = np.flatnonzero(visits != start_visits)
     moved = (model.weights[rows] - start.weights[rows]).T
-    yield pa.record_batch({"row": rows, "visits": (visits - start_visits)[rows], **dict(zip(changes, moved))})
+    new_visits = (visits - start_visits)[rows]
+    progress = _progress(start_visits[rows], new_visits)
+    yield pa.record_batch({"row": rows, "visits": new_visits, "progress": progress, **dict(zip(changes, moved))})
 
 
 def _token_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -304,7 +322,7 @@ def _code_texts(batches: Iterator[pa.RecordBatch], shared: Broadcast) -> Iterato
                 "doc_id": batch["doc_id"],
                 "held_out": batch["held_out"],
                 "n_tokens": np.diff(bounds),
-                "symbols": binary_array(lexicon.symbols.take(entries), bounds),
+                "symbols": binary_array((keys >> 32).astype("<u4") * SYMBOLS + lexicon.symbols.take(entries), bounds),
                 "log_counts": np.add.reduceat(lexicon.log_counts.take(entries), bounds[:-1]),
                 "log_shares": np.add.reduceat(lexicon.log_shares.take(entries), bounds[:-1]),
                 "rare_words": pa.ListArray.from_arrays(np.searchsorted(rare, bounds), keys[rare]),
