@@ -24,7 +24,8 @@ from zonesift.sources.files import ensure_checkpoint_dir, work_folder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train on the labelled documents, and keep those that are more likely clean than toxic.
 
-    A fifth of the labels is held out, so that the filter can be measured on them. A null or empty text stays.
+    A fifth of the labels is held out, so that the filter can be measured on them. A null or empty text stays, a
+    score of exactly one half goes, and a long text is scored whole. Rows are judged one by one, whatever their ids.
     """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = train_classifier(docs, labels.where(F.crc32(F.col("doc_id").cast("string")) % 5 != 0))
@@ -36,7 +37,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Keep the smallest id of each group of documents linked by a similarity of 0.8 or more.
 
     Texts without words are duplicates of nothing. Rows without an id go, and of rows that share one, the one with the
-    greatest text stays, so that from here on an id names one document.
+    greatest text stays, so that from here on an id names one document. Texts of any length are compared whole.
     """
     duplicates = near_duplicate_groups(docs, similarity=0.8).where(~F.col("kept")).select("doc_id")
     rows = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
@@ -51,7 +52,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text. Each row is judged by its own text."""
+    """Drop the documents of which a twentieth or more is benchmark text. Each row is judged by its own text.
+
+    A null or empty text stays, a long one is searched whole, and repeated rows or rows without an id are no exception.
+    """
     ensure_checkpoint_dir(spark)
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
     identity = F.struct(docs["doc_id"].alias("id"), F.xxhash64(docs["text"]).alias("text_hash"))
@@ -62,14 +66,21 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put a placeholder in the place of each secret, and correct ``n_chars``. Other rows stay exactly as they are."""
+    """Put a placeholder in the place of each secret, and correct ``n_chars``. Other rows stay exactly as they are.
+
+    So do null and empty texts. A long text is scanned whole, and each row on its own, whatever its id.
+    """
     redacted = find_secrets(F.col("text"))["redacted"]
     changes = {"text": F.coalesce(redacted, "text"), "n_chars": F.coalesce(F.length(redacted), "n_chars")}
     return docs.withColumns({name: value for name, value in changes.items() if name in docs.columns})
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 1,024 tokens, with their ids. A null or empty text is one end token."""
+    """The pieces of sequences of 1,024 tokens, with their ids. A null or empty text is one end token.
+
+    A long text is cut as often as needed, ties go to the smaller id, repeated rows are each packed, and rows without an
+    id are left out.
+    """
     return pack_sequences(tokenise(docs), window=1024)
 
 

@@ -46,6 +46,17 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, folder):
         assert all(row.n_chars == (None if row.text is None else len(row.text)) for row in rows)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[2:])
+def test_later_stages_alone_take_odd_and_repeated_rows(spark, folder, name, stage):
+    deeply_escaped = "Some harmless prose. " * 60_000 + "\\" * 64 + " %2525252541"
+    rows = [*enumerate([*ODD_TEXTS, deeply_escaped]), (3, "one"), (3, "another"), (None, "no id")]
+    found = stage(spark, table(spark, rows), folder).collect()
+    if name == "packing":
+        assert sorted(piece.doc_id for piece in found if piece.start == 0) == sorted(key for key, _ in rows[:-1])
+    else:
+        assert sorted((row[:2] for row in found), key=repr) == sorted(rows, key=repr)
+
+
 def test_the_packed_sequences_spell_the_cleaned_corpus(spark, folder, without_broadcast):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     ids = {}

@@ -52,7 +52,7 @@ def benchmark_overlap(
 
     A null or empty text has no words, and neither hits nor is hit. An item without an id hits words but is not listed.
     There is one row per distinct ``(doc_id, text)``, null ids included. Other columns are ignored. With an empty
-    benchmark every document is clean.
+    benchmark every document is clean. Texts and items of any length are taken whole.
     """
     context = documents.sparkSession.sparkContext
     items = benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string")).distinct()

@@ -43,7 +43,8 @@ def near_duplicate_groups(
 
     Two documents are linked if their sets of shingles have a Jaccard similarity of at least ``similarity``, a tie
     included. Words are separated by ASCII white space, and ASCII case does not matter. The smallest id of a group is
-    ``kept``. Every link is confirmed on the full sets, and no bucket is capped.
+    ``kept``. Equal sets are recognised by two 64-bit hashes; every other link is confirmed on the full sets, however
+    long the texts. No bucket is capped.
 
     A text of fewer words than a shingle is one shingle. A null or empty text has none and is linked with nothing. Rows
     without a ``doc_id`` are left out. Rows that share one each get a row, and are in one group. Other columns are

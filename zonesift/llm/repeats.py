@@ -38,7 +38,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     and compared as they are.
 
     A null text has no words. Rows without a ``doc_id`` are left out, and rows that share one are a single document,
-    with the greatest of their texts. Other columns are ignored, and an empty table gives no rows.
+    with the greatest of their texts. A text of any length is searched whole. Other columns are ignored, and an empty
+    table gives no rows.
     """
     # Every step below reads this one shuffle of the texts.
     corpus = (
