@@ -196,15 +196,16 @@ class Model:
     def descend(self, symbols: np.ndarray, bounds: np.ndarray, visits: np.ndarray) -> None:
         """Follow the gradient of the log-likelihood batch by batch. A row's steps shrink with its ``visits``."""
         # Two neighbouring weights are added as one complex number, which halves the scattered additions.
-        pairs, lanes = self.weights.view(np.complex64).ravel(), np.tile(np.arange(BRANCHES // 2), BATCH_TOKENS)
+        pairs, lanes = self.weights.view(np.complex64).ravel(), np.arange(BRANCHES // 2)[:, None]
         for _, feature_rows, odds, totals, taken in self._decisions(symbols, bounds):
             gradient = odds * (-1 / totals)[:, None]
             gradient.ravel()[taken] += 1
-            for rows in feature_rows:
-                np.add.at(visits, rows, np.float32(1))
-                steps = gradient * (LEARNING_RATE / np.sqrt(visits.take(rows)))[:, None]
-                cells = (rows * (BRANCHES // 2)).repeat(BRANCHES // 2)
-                np.add.at(pairs, cells + lanes[: len(cells)], steps.view(np.complex64).ravel())
+            # Lane by lane, NumPy's inner loops run over the whole batch and not over one short row.
+            by_lane = gradient.view(np.complex64).T.copy().view(np.float32)
+            np.add.at(visits, feature_rows.ravel(), np.float32(1))
+            rates = (LEARNING_RATE / np.sqrt(visits.take(feature_rows))).repeat(2, axis=1)
+            for cells, rate in zip(feature_rows * len(lanes), rates):
+                np.add.at(pairs, (cells + lanes).ravel(), (by_lane * rate).view(np.complex64).ravel())
 
     def _decisions(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
         """For each batch of tokens and each level of the tree: the batch, the row of weights of each feature, the odds
