@@ -60,14 +60,42 @@ def test_repeats_equal_counting_every_window(spark, size):
     assert {row.doc_id: (row.n_words, row.n_removed, row.text) for row in found} == words_outside_repeats(rows, size)
 
 
-def test_salting_a_common_passage_changes_nothing_and_counts_anchors_once(spark, monkeypatch, capsys):
+def test_salting_a_common_passage_changes_nothing_and_finds_anchors_and_seeds_once(spark, monkeypatch):
+    def counting(step):
+        texts = spark.sparkContext.accumulator(0)
+
+        def counted(batches, min_words):
+            for batch in batches:
+                texts.add(len(batch))
+                yield from step([batch], min_words)
+
+        monkeypatch.setattr(repeats, step.__name__, counted)
+        return texts
+
     monkeypatch.setattr(skew, "ROWS_PER_SALT", 10)
+    winnowed, seeded = counting(repeats._anchors), counting(repeats._seeds)
     rows = [(seed, edited(prose(1, 120), seed, seed % 3)) for seed in range(200)]
-    cleaned = repeats.remove_repeats(table(spark, rows), 35)
-    found = cleaned.collect()
+    found = repeats.remove_repeats(table(spark, rows), 35).collect()
+    assert {row.doc_id: (row.n_words, row.n_removed, row.text) for row in found} == words_outside_repeats(rows, 35)
+    assert winnowed.value == seeded.value == len(rows)
+
+
+@pytest.mark.parametrize(("module", "limit", "value"), [(skew, "ROWS_PER_SALT", 20), (repeats, "GROUP_BYTES", 2000)])
+def test_a_split_group_that_differs_from_its_pivot_gets_new_ones(spark, monkeypatch, module, limit, value):
+    monkeypatch.setattr(module, limit, value)
+    passage = prose(1, 60)
+    variants = [edited(passage, 0, 3), *(edited(passage, 1 + seed % 40, seed % 2) for seed in range(70))]
+    rows = list(enumerate(variants))
+    found = repeats.remove_repeats(table(spark, rows), 35).collect()
     assert {row.doc_id: (row.n_words, row.n_removed, row.text) for row in found} == words_outside_repeats(rows, 35)
-    cleaned.explain()
-    assert capsys.readouterr().out.partition("== Initial Plan ==")[0].count("partial_min(doc_id#") == 2
+
+
+def test_no_window_is_removed_on_a_hash_alone(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "gram_hashes", lambda hashes, size: hashes[size - 1 :] % 2)
+    monkeypatch.setattr(repeats, "mix", lambda values: values % 2)
+    rows = [(seed, edited(prose(seed % 9, 40), seed, 2)) for seed in range(14)]
+    found = repeats.remove_repeats(table(spark, rows), 12).collect()
+    assert {row.doc_id: (row.n_words, row.n_removed, row.text) for row in found} == words_outside_repeats(rows, 12)
 
 
 def test_repeats_are_maximal_and_a_repeated_row_is_one_document(spark):

@@ -3,23 +3,32 @@
 A *window* is a stretch of as many words as the shortest repeat of interest, named by the position of its first word.
 Winnowing (Schleimer, Wilkerson and Aiken, 2003) makes the short word sequence of lowest hash in each window its
 *anchor*. Equal windows choose equal anchors, so occurrences of an anchor are the only places where a repeat can be.
+
+The occurrences of an anchor are extended against one of them, the *pivot*, and never against all the others. Equal
+windows that differ from the pivot's leave it at the same word. So that word lengthens their anchor, and they are
+extended again, against a pivot of their own. Hashes only bring windows together; every match compares the words.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from zonesift.llm.words import EXACT_WORDS, Words, gram_hashes, ranges, slices
-from zonesift.operators.skew import skew_join
+from zonesift.llm.words import EXACT_WORDS, GOLDEN, Words, gram_hashes, mix, ranges, slices
+from zonesift.operators import skew
+from zonesift.sources.files import overriding, work_folder
 
 # Longer anchors meet less often by chance, but more of them are needed: about 2 per (window - anchor + 2) words.
 ANCHOR_WORDS = 8
+# A task holds about this many bytes of one anchor's occurrences at most. A larger group is taken in pieces.
+GROUP_BYTES = 8 << 20
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +50,8 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
     with the greatest of their texts. A text of any length is searched whole. Other columns are ignored, and an empty
     table gives no rows.
     """
-    # Every step below reads this one shuffle of the texts.
+    spark = documents.sparkSession
+    folder = work_folder(spark, "repeats")
     corpus = (
         documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
         .where(F.col("doc_id").isNotNull())
@@ -71,39 +81,62 @@ def remove_repeats(documents: DataFrame, min_words: int = 50) -> DataFrame:
         "anchor long, is_pivot boolean, doc_id long, start int, lead int, context binary",
     )
 
-    # An occurrence meets only the first occurrence of its anchor, the pivot, and never all the others. Those of a
-    # crowded anchor are salted over many tasks, each of which gets a copy of the pivot.
-    pivots = seeds.where(F.col("is_pivot")).select(
-        "anchor", *(F.col(name).alias(f"pivot_{name}") for name in ("doc_id", "start", "lead", "context"))
-    )
-    later = seeds.where(~F.col("is_pivot"))
-    extended = (
-        skew_join(later, pivots, ["anchor"], salt_by=F.struct("doc_id", "start"), key_counts=anchors)
-        .drop("anchor", "is_pivot")
-        .mapInArrow(partial(_extend, min_words=min_words), "doc_id long, first int, last int, fingerprint binary")
-    )
-
-    # A window that differs from the pivot's can still equal that of a third occurrence, which then differs from the
-    # pivot's as well. So it is enough to count these windows among themselves, and to except those that stand alone.
-    is_match = F.col("fingerprint").isNull()
-    findings = (
-        extended.groupBy("fingerprint", F.when(is_match, F.struct("doc_id", "first", "last")).alias("match"))
-        .agg(F.count("*").alias("occurrences"), F.min("doc_id").alias("doc_id"), F.min("first").alias("first"))
-        .where(is_match | (F.col("occurrences") == 1))
-        .select("doc_id", "first", "match.last")
-        .repartition("doc_id")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_list(F.when(F.col("last").isNotNull(), F.struct("first", "last"))).alias("matches"),
-            F.collect_list(F.when(F.col("last").isNull(), F.col("first"))).alias("exceptions"),
+    # One pass settles every anchor whose occurrences fit a task. Only what is left of crowded ones needs another.
+    passes = []
+    for number in count():
+        extended = _side_by_side(seeds, anchors).mapInArrow(
+            partial(_extend, min_words=min_words, group_bytes=GROUP_BYTES),
+            "doc_id long, start int, last int, anchor long, lead int, context binary",
         )
+        passes.append(f"{folder}/{number}")
+        left = Observation()
+        with overriding(spark, {_FREE_SHUFFLES: "true"}):
+            extended.observe(left, F.count("context").alias("seeds")).write.parquet(passes[-1], compression="zstd")
+        if not left.get["seeds"]:
+            break
+        seeds, anchors = _with_new_pivots(spark.read.schema(extended.schema).parquet(passes[-1]).dropna())
+
+    matches = (
+        spark.read.schema(extended.schema)
+        .parquet(*passes)
+        .where(F.col("anchor").isNull())
+        .groupBy("doc_id")
+        .agg(F.collect_set(F.struct("start", "last")).alias("matches"))
     )
-    return corpus.join(findings.hint("merge"), "doc_id", "left").mapInArrow(
+    return corpus.join(matches.hint("merge"), "doc_id", "left").mapInArrow(
         partial(_cut, min_words=min_words),
         "doc_id long, n_words long, n_removed long, repeats array<struct<start: int, end: int>>, text string",
     )
 
 
+def _crowded(anchors: DataFrame) -> DataFrame:
+    """The most frequent anchors, few enough to broadcast. Ordering by all columns lets Spark reuse their shuffle."""
+    frequent = anchors.where(F.col("count") > skew.ROWS_PER_SALT)
+    return F.broadcast(frequent.orderBy(F.desc("count"), *anchors.columns).limit(skew.SALTED_KEYS))
+
+
+def _side_by_side(seeds: DataFrame, anchors: DataFrame) -> DataFrame:
+    """The seeds by anchor, pivot first. A crowded anchor is split by salts, and each piece gets a copy of its pivot."""
+    most_salts = skew.SALTS_PER_TASK * skew.task_count(seeds.sparkSession)
+    salts = F.least(F.ceil(F.coalesce("count", F.lit(1)) / skew.ROWS_PER_SALT), F.lit(most_salts)).cast("int")
+    own_salt = F.array(F.pmod(F.hash("doc_id", "start"), salts))
+    return (
+        seeds.join(_crowded(anchors).select("anchor", "count"), "anchor", "left")
+        .withColumn("salt", F.explode(F.when(F.col("is_pivot"), F.sequence(F.lit(0), salts - 1)).otherwise(own_salt)))
+        .select("anchor", "salt", "is_pivot", (salts > 1).alias("is_split"), "doc_id", "start", "lead", "context")
+        .repartition("anchor", "salt")
+        .sortWithinPartitions("anchor", "salt", F.desc("is_pivot"))
+    )
+
+
+def _with_new_pivots(seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Unsettled seeds with the first of each crowded anchor marked as its pivot, and the counts of their anchors."""
+    place = F.struct("doc_id", "start")
+    anchors = seeds.groupBy("anchor").agg(F.min(place).alias("pivot"), F.count("*").alias("count"))
+    marked = seeds.join(_crowded(anchors), "anchor", "left").withColumn("is_pivot", place.eqNullSafe(F.col("pivot")))
+    return marked.drop("pivot", "count"), anchors
+
+
 class _Anchors(NamedTuple):
     """Anchors in the words of a slice: hash, text, position, and the first and last window that chose each."""
 
@@ -170,48 +203,133 @@ def _seeds(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.Rec
         )
 
 
-def _extend(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
-    """Extend each occurrence to the left and right for as long as its words equal the pivot's.
-
-    Rows without a fingerprint are ranges of windows to remove: for the pivot those within the extension, and for the
-    occurrence all of its own. Each of its windows beyond the extension also gets a row with a 96-bit fingerprint.
-    """
-    schema = pa.struct({"doc_id": pa.int64(), "first": pa.int32(), "last": pa.int32(), "fingerprint": pa.binary()})
-    for batch in slices(batches, "context"):
-        rows = []
-        pairs = zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
-        for doc_id, start, lead, context, pivot_id, pivot_start, pivot_lead, pivot_context in pairs:
-            length = context.count(b" ") + 1
-            rows.append((doc_id, start, start + length - min_words, None))
-            shift = pivot_lead - lead
-            if context == pivot_context and not shift:
-                begin, end = 0, length
-            else:
-                own, other = context.split(b" "), pivot_context.split(b" ")
-                begin = end = lead
-                lowest, highest = max(0, -shift), min(length, len(other) - shift)
-                while begin > lowest and own[begin - 1] == other[begin - 1 + shift]:
-                    begin -= 1
-                while end < highest and own[end] == other[end + shift]:
-                    end += 1
-                for window in range(length - min_words + 1):
-                    if window < begin or window + min_words > end:
-                        fingerprint = xxhash.xxh3_128_digest(b" ".join(own[window : window + min_words]))[:12]
-                        rows.append((doc_id, start + window, None, fingerprint))
-            if end - begin >= min_words:
-                rows.append((pivot_id, pivot_start + begin + shift, pivot_start + end + shift - min_words, None))
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, schema))
+def _group_starts(*keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys begins."""
+    is_first = np.ones(len(keys[0]), bool)
+    is_first[1:] = np.logical_or.reduce([key[1:] != key[:-1] for key in keys])
+    return np.flatnonzero(is_first)
+
+
+def _in_groups(batches: Iterator[pa.RecordBatch], group_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Sorted seeds in batches of whole groups. One that is too large is split, and its pivot heads every piece."""
+    carried = []
+    for part in slices(batches, "context"):
+        seeds = pa.concat_batches([*carried, part])
+        last = _group_starts(seeds["anchor"].to_numpy(), seeds["salt"].to_numpy())[-1]
+        if last:
+            yield seeds.slice(0, last)
+        seeds = seeds.slice(last)
+        if seeds.nbytes > group_bytes:
+            seeds = seeds.set_column(seeds.column_names.index("is_split"), seeds.field("is_split"), [True] * len(seeds))
+            yield seeds
+            seeds = seeds.slice(0, 1)
+        carried = [seeds]
+    yield from carried
+
+
+def _extend(batches: Iterator[pa.RecordBatch], min_words: int, group_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Ranges of windows from ``start`` to ``last``: those that repeat, and with an anchor those yet to be settled."""
+    for seeds in _in_groups(batches, group_bytes):
+        contexts = _Contexts(seeds, min_words)
+        starts = _group_starts(seeds["anchor"].to_numpy(), seeds["salt"].to_numpy())
+        is_split = seeds["is_split"].to_numpy(zero_copy_only=False)[starts].repeat(np.diff(starts, append=len(seeds)))
+        matched, rest = contexts.extend(contexts.windows, starts)
+        yield contexts.rows(rest.take(is_split[rest.seed]), as_seeds=True)
+
+        found, rest = [matched], rest.take(~is_split[rest.seed])
+        while len(rest.seed):
+            rest = rest.take(np.argsort(rest.anchor))
+            matched, rest = contexts.extend(rest, _group_starts(rest.anchor))
+            found.append(matched)
+        yield contexts.rows(_Windows.joined(*found), as_seeds=False)
+
+
+class _Windows(NamedTuple):
+    """Ranges of windows: the number of their seed, the anchor, and the first and last start, counted from the seed."""
+
+    seed: np.ndarray
+    anchor: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+
+    @classmethod
+    def joined(cls, *parts: "_Windows") -> "_Windows":
+        return cls(*map(np.concatenate, zip(*parts)))
+
+    def take(self, chosen: np.ndarray) -> "_Windows":
+        return _Windows(*(values[chosen] for values in self))
+
+
+class _Contexts:
+    """The words around some seeds, as numbers that are equal only for equal words. Equal contexts are read once."""
+
+    def __init__(self, seeds: pa.RecordBatch, min_words: int):
+        contexts = seeds["context"].dictionary_encode()
+        words, numbers = Words(contexts.dictionary, EXACT_WORDS), contexts.indices.to_numpy()
+        leads = seeds["lead"].to_numpy().astype(np.int64)
+        self._min_words, self._doc_ids = min_words, seeds["doc_id"]
+        self._in_document, self._in_words = seeds["start"].to_numpy() + leads, words.bounds[numbers] + leads
+        self._words, self._hashes, self._ids = words, words.hashes(), words.distinct()[1]
+        lasts = words.counts[numbers] - leads - min_words
+        self.windows = _Windows(np.arange(len(seeds)), seeds["anchor"].to_numpy(), -leads, lasts)
+
+    def extend(self, windows: _Windows, starts: np.ndarray) -> tuple[_Windows, _Windows]:
+        """Extend each range both ways against the first of its group, which begins at one of ``starts``.
+
+        Returns the windows that match, on either side, and the others under their longer anchors.
+        """
+        pivots = starts.repeat(np.diff(starts, append=len(windows.seed)) - 1)
+        own, pivot = windows.take(np.delete(np.arange(len(windows.seed)), starts)), windows.take(pivots)
+        here, there = self._in_words[own.seed], self._in_words[pivot.seed]
+        first = -self._equal_words(here - 1, there - 1, -1, -np.maximum(own.first, pivot.first))
+        end = self._equal_words(here, there, 1, np.minimum(own.last, pivot.last) + self._min_words)
+        last = end - self._min_words
+
+        hits = np.flatnonzero(first <= last)
+        # However many occurrences match the same windows of a pivot, those are reported once.
+        once = hits[np.unique(((pivots * self._min_words - first) * self._min_words - last)[hits], True)[1]]
+        matched = (side._replace(first=first, last=last).take(chosen) for side, chosen in ((own, hits), (pivot, once)))
+        before = self._lengthened(own._replace(last=np.minimum(own.last, first - 1)), first - 1)
+        after = self._lengthened(own._replace(first=np.maximum(first, last + 1)), end)
+        return _Windows.joined(*matched), _Windows.joined(before, after)
+
+    def rows(self, windows: _Windows, as_seeds: bool) -> pa.RecordBatch:
+        """Ranges by their place in the documents. ``as_seeds``, they keep their anchor and their words."""
+        seed, anchor, first, last = windows
+        seeding = pa.nulls(len(seed), pa.int64()), pa.nulls(len(seed), pa.int32()), pa.nulls(len(seed), pa.binary())
+        if as_seeds:
+            words, final = self._words, self._in_words[seed] + last + self._min_words - 1
+            stretches = zip(words.starts[self._in_words[seed] + first], words.starts[final] + words.lengths[final])
+            contexts = pa.array([words.data[begin:end].tobytes() for begin, end in stretches], pa.binary())
+            seeding = anchor, (-first).astype(np.int32), contexts
+        places = ((self._in_document[seed] + offset).astype(np.int32) for offset in (first, last))
+        names = ["doc_id", "start", "last", "anchor", "lead", "context"]
+        return pa.record_batch([self._doc_ids.take(seed), *places, *seeding], names)
+
+    def _equal_words(self, here: np.ndarray, there: np.ndarray, step: int, most: np.ndarray) -> np.ndarray:
+        """For pairs of places, how many words are equal from there on in one direction, up to ``most``."""
+        lengths, apart = most.copy(), np.flatnonzero(here != there)
+        reach = step * np.arange(self._min_words)
+        own, other = (self._ids.take(places[apart, None] + reach, mode="clip") for places in (here, there))
+        lengths[apart] = np.minimum(most[apart], np.logical_and.accumulate(own == other, axis=1).sum(axis=1))
+        return lengths
+
+    def _lengthened(self, windows: _Windows, offsets: np.ndarray) -> _Windows:
+        """The ranges that are not empty, under a hash of their anchor, an offset from it, and the word there."""
+        filled = windows.first <= windows.last
+        windows, offsets = windows.take(filled), offsets[filled]
+        stem = mix(windows.anchor.view(np.uint64) + offsets.view(np.uint64) * GOLDEN)
+        return windows._replace(anchor=mix(stem ^ self._hashes[self._in_words[windows.seed] + offsets]).view(np.int64))
 
 
 def _cut(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
     """Merge the repeated windows of each document into maximal stretches, and drop their words."""
     for batch in slices(batches):
         words = Words(batch["text"], EXACT_WORDS)
-        matches, exceptions = batch["matches"], batch["exceptions"]
-        firsts, lasts = (matches.flatten().field(name).to_numpy() for name in ("first", "last"))
+        matches = batch["matches"]
+        firsts, lasts = (matches.flatten().field(name).to_numpy() for name in ("start", "last"))
         repeated = np.zeros(words.bounds[-1], bool)
         repeated[ranges(firsts + words.bounds[matches.value_parent_indices()], lasts - firsts + 1)] = True
-        repeated[exceptions.flatten().to_numpy() + words.bounds[exceptions.value_parent_indices()]] = False
 
         windows = np.flatnonzero(repeated)
         owners = np.searchsorted(words.bounds, windows, "right") - 1
