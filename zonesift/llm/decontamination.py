@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from zonesift.llm import ByValue
 from zonesift.llm.words import GOLDEN, ROW_BYTES, Words, alphabet, offsets, ranges, slices
+from zonesift.operators.sizes import written
+from zonesift.sources.files import work_folder
 
 # The search tables of this much benchmark text are broadcast at a time. A larger benchmark takes more passes.
 SHARD_BYTES = 8 << 20
@@ -66,7 +68,12 @@ def benchmark_overlap(
     for shard in range(shards):
         in_shard = F.col("text").isNotNull() & (F.pmod(F.xxhash64("item_id", "text"), shards) == shard)
         index = context.broadcast(ByValue(_Benchmark(items.where(in_shard).toArrow(), window_words)))
-        passes.append(texts.mapInArrow(partial(_search, index=index), schema))
+        found = texts.mapInArrow(partial(_search, index=index), schema)
+        if shard < shards - 1:
+            # Once a pass is stored its tables can go, so no machine ever holds those of two shards.
+            found, _ = written(found, work_folder(documents.sparkSession, "overlap"))
+            index.destroy()
+        passes.append(found)
 
     hits = F.size("hit_words").cast("long")
     return (
