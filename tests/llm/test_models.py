@@ -178,6 +178,30 @@ def test_probabilities_of_the_next_symbol_add_up_to_one():
     assert (10 ** (continued - prefix)).sum() == pytest.approx(1, abs=1e-4)
 
 
+def test_scores_equal_a_plain_softmax_at_every_node():
+    generator, bits, n_symbols = np.random.default_rng(1), language_model.FEATURE_BITS, language_model.SYMBOLS
+    masses = 1 / np.arange(1, n_symbols + 1)
+    model = language_model.Model.untrained(masses)
+    model.weights += generator.normal(size=model.weights.shape)
+    texts = [generator.integers(0, 1 << 32, length).tolist() for length in (1, 2, 3, 5000)]
+
+    def log10_probability(text: list[int]) -> float:
+        total = 0
+        for skipped, previous, code in zip([n_symbols, n_symbols, *text], [n_symbols, *text], text):
+            contexts = previous, previous % n_symbols, (previous ^ previous >> 15) * 0x85EBCA6B + skipped, skipped
+            hashes = [context * 0x9E3779B1 % 2**32 >> 32 - bits for context in contexts]
+            node, below = 0, masses
+            for level, branch in enumerate(int(digit, 16) for digit in f"{code % n_symbols:03x}"):
+                rows = [(feature << bits) + (one + 16**level + node) % 2**bits for feature, one in enumerate(hashes)]
+                odds = below.reshape(16, -1).sum(axis=1) * np.exp(model.weights[rows].sum(axis=0, dtype=float))
+                total += math.log10(odds[branch] / odds.sum())
+                node, below = 16 * node + branch, below.reshape(16, -1)[branch]
+        return total
+
+    scores = model.log10_probabilities(np.concatenate(texts), np.cumsum([0, *map(len, texts)]))
+    assert scores == pytest.approx(list(map(log10_probability, texts)), rel=1e-5)
+
+
 def test_language_model_without_rows_to_learn_from(spark):
     assert language_model.score_documents(table(spark, []), F.lit(False)).collect() == []
     (row,) = language_model.score_documents(table(spark, [(1, "a b")]), F.lit(True)).collect()
