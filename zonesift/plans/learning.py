@@ -174,10 +174,9 @@ def train_and_evaluate(
     Their area under the ROC curve is written to ``quality``. Unless the earlier names hold both classes there is
     nothing to learn: no model is stored and every probability is their smoothed share of phishing.
     """
-    ensure_checkpoint_dir(verdicts.sparkSession)
     is_early = F.col("decided_at") < F.lit(cutoff)
     is_phishing = F.col("is_phishing")
-    names = verdicts.checkpoint()
+    names, size = checkpointed(verdicts)
     quality = names.agg(
         F.count_if(is_early).alias("training_names"),
         F.count_if(is_early & is_phishing).alias("training_phishing"),
@@ -186,7 +185,7 @@ def train_and_evaluate(
     )
     sizes = quality.first()
 
-    evidence = evidence.about(names, sizes.training_names + sizes.held_out_names)
+    evidence = evidence.about(names, size)
     examples = name_features(names, evidence, tables, now).withColumn("label", is_phishing.cast("double")).checkpoint()
     training = examples.where(is_early)
     held_out = examples.where(~is_early)
