@@ -6,6 +6,8 @@ import pytest
 from pyarrow import parquet
 
 from tests.support import TABLES, arrow_table, assert_same_table, connect, names, rule_tables, stored, tuples
+from zonesift.operators.skew import skew_join
+from zonesift.operators.text_keys import with_typo_keys
 from zonesift.plans import detection, detection_sql, portfolio, portfolio_sql
 from zonesift.plans.detection import HIGH_RISK_SCORE, PAIR_POINTS, Roles, RuleTables, decode_label, homographs
 from zonesift.plans.shared_sql import NAMED_RECORDS, suffix_parts
@@ -102,6 +104,22 @@ def test_portfolio_typos_are_complete_however_keys_are_refined(spark, crowded_na
     assert_same_table(found.toArrow(), connect(crowded_names).sql(portfolio_sql.PORTFOLIO_TYPOSQUATS).to_arrow_table())
 
 
+def test_typo_keys_that_no_protected_name_has_are_not_shuffled(spark, monkeypatch, without_broadcast):
+    def keys(role: str, *labels: str):
+        named = names(spark, *labels).selectExpr(f"domain AS {role}", f"domain AS {role}_label")
+        return with_typo_keys(named, role, exact_if_short=True)
+
+    def counting_join(rows, *arguments, **options):
+        shuffled.append(rows.count())
+        return skew_join(rows, *arguments, **options)
+
+    shuffled, strangers = [], [f"{number:012}" for number in range(300)]
+    monkeypatch.setattr(portfolio, "skew_join", counting_join)
+    candidates = portfolio._typo_candidates(keys("target", "portal"), keys("suspect", "protal", *strangers), 1000, 2)
+    assert set(tuples(candidates, "target", "suspect")) == {("portal", "protal")}
+    assert 0 < sum(shuffled) < len(strangers)
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [

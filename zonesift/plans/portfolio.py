@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from zonesift.functions.expressions import beside_keyword, canonical, has_token, swapped, whole_days
 from zonesift.operators.components import connected_components
-from zonesift.operators.membership import KeyFilter
+from zonesift.operators.membership import BloomFilter, KeyFilter
 from zonesift.operators.names import registered_names
-from zonesift.operators.sizes import Size, checkpointed, size_columns, size_of
+from zonesift.operators.sizes import Size, checkpointed, size_columns, size_of, written
 from zonesift.operators.skew import fits_broadcast, skew_join, task_count
 from zonesift.operators.text_keys import (
     BUDGET_COLUMNS,
@@ -26,7 +26,7 @@ from zonesift.operators.text_keys import (
 from zonesift.plans.audits import MAIL_COLUMNS, certificate_time, mail_policies
 from zonesift.plans.reports import ANALYSIS_TIME, current_certificates, current_registrations
 from zonesift.sources import schemas
-from zonesift.sources.files import ensure_checkpoint_dir
+from zonesift.sources.files import ensure_checkpoint_dir, work_folder
 from zonesift.sources.measurements import read_measurements
 from zonesift.sources.schemas import NO_ERROR
 
@@ -43,25 +43,40 @@ RENEWAL_DAYS = 30
 # Typing errors
 
 
+def _sharing_a_key(targets: DataFrame, size: Size, suspects: DataFrame) -> DataFrame:
+    """Join the typo keys of the suspects with those of the ``targets``, which are of at most ``size``.
+
+    A suspect has dozens of keys, and few of them are a target's. So even where the targets are too many to broadcast,
+    a filter of their keys is, and only the keys that pass it are shuffled.
+    """
+    spark = targets.sparkSession
+    targets, suspects = targets.drop("rest"), suspects.drop(*BUDGET_COLUMNS)
+    if fits_broadcast(spark, size):
+        return suspects.join(F.broadcast(targets), "key")
+    wanted = BloomFilter(targets.select("key"), size.rows)
+    hits, _ = written(wanted.sieve(suspects, F.col("key")), work_folder(spark, "shared-typo-keys"))
+    return skew_join(hits, targets, ["key"], salt_by="suspect", key_counts=hits.groupBy("key").count())
+
+
 def _typo_candidates(targets: DataFrame, suspects: DataFrame, crowded_key: int, refinements: int) -> DataFrame:
     """Join the typo keys of both sides, first splitting crowded keys by what the labels hold besides the key."""
-    targets, size = checkpointed(targets)
-    crowded = targets.groupBy("key").count().where(F.col("count") > crowded_key).select("key")
-    crowded_count = crowded.count() if refinements else 0
-    if not crowded_count:
-        return skew_join(suspects.drop(*BUDGET_COLUMNS), targets, ["key"], salt_by="suspect", table_size=size)
-
-    rare_targets = skew_join(targets, crowded, ["key"], "left_anti", salt_by="target", table_rows=crowded_count)
-    crowded_targets = skew_join(targets, crowded, ["key"], "left_semi", salt_by="target", table_rows=crowded_count)
-    crowded_suspects = skew_join(suspects, crowded, ["key"], "left_semi", salt_by="suspect", table_rows=crowded_count)
-    direct = skew_join(suspects.drop(*BUDGET_COLUMNS), rare_targets, ["key"], salt_by="suspect", table_size=size)
+    targets, size = written(targets, work_folder(targets.sparkSession, "typo-keys"))
+    if not refinements:
+        return _sharing_a_key(targets, size, suspects)
+    crowded, crowd = checkpointed(targets.groupBy("key").count().where(F.col("count") > crowded_key).select("key"))
+    if not crowd.rows:
+        return _sharing_a_key(targets, size, suspects)
+
+    rare_targets = skew_join(targets, crowded, ["key"], "left_anti", salt_by="target", table_size=crowd)
+    crowded_targets = skew_join(targets, crowded, ["key"], "left_semi", salt_by="target", table_size=crowd)
+    crowded_suspects = skew_join(suspects, crowded, ["key"], "left_semi", salt_by="suspect", table_size=crowd)
     refined = _typo_candidates(
         refine_typo_keys(crowded_targets, "target"),
         refine_typo_keys(crowded_suspects, "suspect"),
         crowded_key,
         refinements - 1,
     )
-    return direct.unionByName(refined)
+    return _sharing_a_key(rare_targets, size, suspects).unionByName(refined)
 
 
 def portfolio_typosquats(spark: SparkSession, data_dir: str, *, crowded_key: int = CROWDED_KEY) -> DataFrame:
@@ -85,7 +100,7 @@ def portfolio_typosquats(spark: SparkSession, data_dir: str, *, crowded_key: int
         .distinct()
         .checkpoint()
     )
-    targets = holdings.drop("owner_id").distinct()
+    targets = holdings.drop("owner_id").distinct().repartition(task_count(spark), F.xxhash64("target"))
     suspects = queried.where(F.length("suspect_label") <= longest + MAX_LENGTH_DIFFERENCE)
     # Dealt by a hash and not by the name itself, so that the final distinct has a shuffle of its own. Spark 4.1 would
     # leave it out, expecting the nested unions below to keep their partitioning, and then let repeated pairs through.
