@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import NOW
-from tests.support import final_plan, names, setting, shuffled_parts, stopping_before_commit_to, stored, tuples
+from tests.support import final_plan, names, setting, shuffled_parts, stopping_before_commit_to, stored, table, tuples
 from zonesift.plans.observations import CurrentObservations
 from zonesift.plans.reports import Evidence, dossiers
 from zonesift.sources.bucketed import BUCKETS, BucketedLog
@@ -65,3 +65,20 @@ def test_dossiers_from_current_observations_are_the_same_and_shuffle_none(spark,
     plan = final_plan(found, capsys)
     assert plan.count("Bucketed: true") == 5 and "Bucketed" not in shuffled_parts(plan)
     assert sorted(found.collect()) == sorted(expected.collect())
+
+
+def test_answers_are_shuffled_narrow_and_stored_whole(spark, tmp_path, monkeypatch):
+    def measuring(log: BucketedLog, rows):
+        widths.append(len(rows.columns))
+        return aligned(log, rows)
+
+    widths, aligned = [], BucketedLog.aligned
+    monkeypatch.setattr(BucketedLog, "aligned", measuring)
+    answers = [{}, {"soa_serial": 7}, {"soa_serial": 7, "soa_mname": ""}, {"ds_key_tag": 1, "mx_preference": 0}]
+    records = table(spark, "dns_records", [{"query_name": "A.test."} | answer for answer in answers * 2])
+    current = CurrentObservations(spark, str(tmp_path))
+    current.add(Evidence(records, *(table(spark, log, []) for log in Evidence._fields[1:])), "first")
+
+    kept = current.evidence().dns_records
+    assert tuples(kept.drop("domain")) == tuples(records.select(kept.columns[1:]).distinct())
+    assert 0 < max(widths) < len(kept.columns) / 3

@@ -5,7 +5,8 @@ Here that is done once, as the observations come in. The tables keep the columns
 so every report of :mod:`zonesift.plans.reports` takes them in place of the logs, and gives the same rows.
 """
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 from functools import partial
 
@@ -19,6 +20,7 @@ from zonesift.plans.reports import (
     ANALYSIS_TIME,
     ANSWER_COLUMNS,
     BUCKETS_NOTE,
+    GENERAL_PREFIXES,
     REPORT_COLUMNS,
     Evidence,
     domain_facts,
@@ -32,6 +34,9 @@ from zonesift.sources.measurements import read_measurements
 # The named query adds what was observed before this moment, and then the rest.
 FIRST_BATCH_TIME = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
+# What is done with reduced rows while they are still in their narrowest form.
+Arrangement = Callable[[DataFrame], DataFrame]
+
 
 def incremental_domain_report(spark: SparkSession, data_dir: str, *, now: datetime = ANALYSIS_TIME) -> DataFrame:
     """The domain report from tables of current observations, which took the logs in two batches."""
@@ -42,20 +47,41 @@ def incremental_domain_report(spark: SparkSession, data_dir: str, *, now: dateti
     suffix_rules = spark.read.schema(schemas.SUFFIX_RULES).parquet(f"{data_dir}/suffix_rules.parquet")
 
     current = CurrentObservations(spark, work_folder(spark, "observations"))
-    measured_early = F.coalesce(F.col("timestamp_ms") < 1000 * FIRST_BATCH_TIME.timestamp(), F.lit(False))
+    measured_early = F.col("timestamp_ms") < int(1000 * FIRST_BATCH_TIME.timestamp())
     observed_early = F.col("observed_at") < FIRST_BATCH_TIME
     for batch, is_early in (("early", True), ("late", False)):
         logs = (log.where(observed_early == is_early) for log in (lookups, tls_probes, http_probes))
-        current.add(Evidence(records.where(measured_early == is_early), *logs), batch)
+        in_batch = measured_early if is_early else ~measured_early | F.col("timestamp_ms").isNull()
+        current.add(Evidence(records.where(in_batch), *logs), batch)
 
     names = name_occurrences(records, strip_dots=())
     return domain_facts(names, current.evidence(), suffix_rules, now).select(*REPORT_COLUMNS)
 
 
-def _latest(rows: DataFrame, id_column: str, keys: Sequence[str] = ("domain",)) -> DataFrame:
+def _distinct_answers(answers: DataFrame, arrange: Arrangement = lambda rows: rows) -> DataFrame:
+    """The distinct rows. An answer fills the columns of one record type, yet every null takes as much room as a number.
+
+    So the columns of each type are hashed, shuffled and sorted as one struct, which is null unless they hold anything.
+    """
+    of_prefix = defaultdict(list)
+    for column in answers.columns:
+        of_prefix[column.partition("_")[0]].append(column)
+    of_type = {prefix: group for prefix, group in of_prefix.items() if prefix not in GENERAL_PREFIXES and group[1:]}
+    structs = {
+        prefix: F.when(F.greatest(*(F.col(column).isNotNull() for column in group)), F.struct(*group))
+        for prefix, group in of_type.items()
+    }
+    paths = {column: f"{prefix}.{column}" for prefix, group in of_type.items() for column in group}
+    packed = answers.withColumns(structs).drop(*paths)
+    return arrange(packed.distinct()).select(*(paths.get(column, column) for column in answers.columns))
+
+
+def _latest(
+    rows: DataFrame, arrange: Arrangement = lambda rows: rows, *, id_column: str, keys: Sequence[str] = ("domain",)
+) -> DataFrame:
     others = [column for column in rows.columns if column not in keys]
     latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct("observed_at", id_column)).alias("latest"))
-    return latest.select(*keys, "latest.*").select(rows.columns)
+    return arrange(latest).select(*keys, "latest.*").select(rows.columns)
 
 
 def _without_bodies(probes: DataFrame) -> DataFrame:
@@ -68,7 +94,7 @@ def _without_bodies(probes: DataFrame) -> DataFrame:
 
 # For each table of the evidence: its columns, and how any of its rows reduce to those that a report needs.
 _TABLES = Evidence(
-    (schemas.measurement_schema(set(ANSWER_COLUMNS) - {"query_name"}), lambda answers: answers.distinct()),
+    (schemas.measurement_schema(set(ANSWER_COLUMNS) - {"query_name"}), _distinct_answers),
     (schemas.WHOIS_LOOKUPS, partial(_latest, id_column="lookup_id")),
     (schemas.TLS_PROBES, partial(_latest, id_column="probe_id")),
     (schemas.HTTP_PROBES, partial(_latest, id_column="probe_id", keys=("domain", "protocol"))),
@@ -96,7 +122,7 @@ class CurrentObservations:
                 named = rows.withColumn("domain", name).to(StructType.fromDDL(f"domain string, {schema}"))
                 with log.commit(batch) as path:
                     # Reducing comes first, so that a much-observed name does not flood the task of its bucket.
-                    log.write(log.aligned(reduce(named.where(F.col("domain").isNotNull()))), path)
+                    log.write(reduce(named.where(F.col("domain").isNotNull()), log.ordered), path)
             log.compact(reduce)
 
     def evidence(self) -> Evidence:

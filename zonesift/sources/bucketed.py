@@ -52,6 +52,12 @@ class BucketedLog(BatchLog):
         """Other rows partitioned as the table is. Left alone, Spark might shuffle the table to suit them instead."""
         return rows.repartition(self.buckets, *self._keys) if self.buckets else rows
 
+    def ordered(self, rows: DataFrame) -> DataFrame:
+        """Rows :meth:`aligned` and in the order of the stored ones, so that :meth:`write` need not sort them."""
+        if not self.buckets:
+            return rows
+        return self.aligned(rows).sortWithinPartitions(F.pmod(F.hash(*self._keys), self.buckets), *self._keys)
+
     def unknown(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` whose keys the table does not have, :meth:`aligned`."""
         # Spark would push an anti-join below the aggregate that made the rows, where a hot key is still many rows.
