@@ -1,6 +1,7 @@
 """Raw measurement files from download to analysis. The broken files are corrupted on purpose for the tests."""
 
 import json
+import random
 from datetime import date
 from pathlib import Path
 
@@ -232,3 +233,19 @@ def test_one_csv_at_a_chosen_path_or_beside_its_file(spark, tmp_path):
     assert Path(chosen).read_text() == '"as","tags"\n"x","[1]"\n,"[]"\n'
     (tmp_path / "zone.csv").write_text("kept")
     assert Path(convert_to_csv(spark, f"{tmp_path}/zone.parquet")).read_text() == "kept"
+
+
+def test_downloads_that_one_task_scans_are_split_by_many(spark, tmp_path, monkeypatch):
+    def counting_writers(store: ChunkStore, parts, *arguments, **options) -> None:
+        writers.extend(parts.select(F.spark_partition_id()).distinct().collect())
+        write_manifests(store, parts, *arguments, **options)
+
+    writers, write_manifests = [], ChunkStore.write_manifests
+    monkeypatch.setattr(ChunkStore, "write_manifests", counting_writers)
+    content = file_bytes(pa.table({"noise": [random.Random(0).randbytes(1 << 20)]}))
+    downloads = pa.table({"file_url": list(map(url, range(12))), "content": [content] * 12})
+    parquet.write_table(downloads, tmp_path / "downloads.parquet")
+
+    outcomes = ingest_contents(spark.read.parquet(f"{tmp_path}/downloads.parquet"), ChunkStore(spark, f"{tmp_path}/s"))
+    assert tuples(outcomes, "status", "total_rows") == [("ingested", 1)] * 12
+    assert len(writers) > 1 or spark.sparkContext.defaultParallelism == 1

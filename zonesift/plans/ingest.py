@@ -83,6 +83,9 @@ _PART = pa.struct(
     }
 )
 
+# Downloads are shuffled only if one task of their scan has more bytes than this, and so many times a core's share.
+LOPSIDED_BYTES, LOPSIDED_SHARES = 8 << 20, 1.5
+
 # CSV is decoded in blocks of this size, which no single record may exceed.
 CSV_BLOCK_BYTES = 16 << 20
 
@@ -148,7 +151,8 @@ class ChunkStore:
         """Store the Parquet files that have no manifest yet, each with exactly its own rows, columns and types.
 
         ``files`` has one row per ``file_url``, with either the file's ``content`` or its ``path``; with ``wanted``,
-        only its URLs count. While the pending URLs fit a broadcast, content is split where it was scanned.
+        only its URLs count. While the pending URLs fit a broadcast, content is split where it was scanned, unless
+        that would leave most of it to a few tasks, as the huge row groups of some tables do.
 
         Returns the ``error`` of each file that cannot be decoded to its end. Such a file gets no manifest and stops no
         other. A fault of the storage is no such error, but fails the task.
@@ -159,6 +163,8 @@ class ChunkStore:
         begun = files.join(hinted(*checkpointed(self._begin(urls, layout))), "file_url")
         if "content" in files.columns:
             stretches = begun.withColumns({"start": F.lit(0), "length": F.lit(WHOLE_FILE)})
+            if _is_lopsided(files):
+                stretches = stretches.repartition(task_count(self.spark), "file_url")
         else:
             last_row = F.greatest(footer_facts(F.col("path"))["total_rows"] - 1, F.lit(0))
             stretches = (
@@ -298,6 +304,13 @@ class ChunkStore:
         return chunks.mapInArrow(partial(_read_chunks, self.root, to_arrow_schema(schema)), described)
 
 
+def _is_lopsided(downloads: DataFrame) -> bool:
+    """Whether one task scans so much of the ``content`` that the other cores would wait for it."""
+    per_task = downloads.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("content")).alias("bytes"))
+    most, total = per_task.agg(F.zeroifnull(F.max("bytes")), F.zeroifnull(F.sum("bytes"))).first()
+    return most > max(LOPSIDED_BYTES, LOPSIDED_SHARES * total / downloads.sparkSession.sparkContext.defaultParallelism)
+
+
 def _run_for_effect(rows: DataFrame) -> int:
     """Compute rows for what their tasks write, and count them on the way."""
     observation = Observation()

@@ -30,7 +30,7 @@ from zonesift.plans.ingest import ChunkStore, Layout, ingest_contents
 from zonesift.plans.reports import ANALYSIS_TIME
 from zonesift.sources import schemas
 from zonesift.sources.characters import default_char_pairs
-from zonesift.sources.files import arrow_path, ensure_checkpoint_dir, matching_paths, work_folder
+from zonesift.sources.files import arrow_path, matching_paths, work_folder
 from zonesift.sources.measurements import read_measurements
 from zonesift.sources.schemas import RAW_NAMES, ROW_KEY, SOURCE_AND_DATE_FOLDERS
 
@@ -145,8 +145,8 @@ def scan_each_file(
     matched. What an entry scores by its own spelling is the same for all files, and stands once in ``watch_list``.
     """
     spark = store.spark
-    ensure_checkpoint_dir(spark)
-    files = outcomes.select("file_url", "status", "total_rows").checkpoint()
+    file = storage_name("file_url").alias("file")
+    files, files_size = checkpointed(outcomes.select("file_url", "status", "total_rows", file))
     stored = files.where(F.col("status") == "ingested")
     sightings = name_occurrences(store.measurements(stored, ["file_url", *NAME_COLUMNS]), "file_url")
     sightings = sightings.withColumnRenamed("domain", "target").distinct().checkpoint()
@@ -160,11 +160,15 @@ def scan_each_file(
         F.zeroifnull(F.sum("name_score")), F.count_if(suspicious_anyway)
     ).first()
 
-    names = sightings.select(F.col("target").alias("domain")).distinct()
+    spread = sightings.groupBy("target").count().checkpoint()
+    names = spread.select(F.col("target").alias("domain"))
     pairs, size = checkpointed(scored_pairs(names, tables, Roles.WATCH_AS_SUSPECT))
     pairs = pairs.withColumnRenamed("suspect", "domain")
-    matches = skew_join(sightings, pairs, ["target"], salt_by="file_url", table_size=size).checkpoint()
-    by_file = matches.withColumn("file", storage_name("file_url")).hint("rebalance", "file")
+    matches = skew_join(sightings, pairs, ["target"], salt_by="file_url", table_size=size, key_counts=spread)
+    matches = matches.checkpoint()
+    # A storage name takes longer to derive than a match to write, so it is looked up.
+    named = skew_join(matches, files.select("file_url", "file"), ["file_url"], salt_by="target", table_size=files_size)
+    by_file = named.select(*matches.columns, "file").hint("rebalance", "file")
     by_file.write.partitionBy("file").json(f"{report_folder}/matches")
 
     per_entry = matches.groupBy("file_url", "domain").agg(
@@ -207,7 +211,8 @@ def scan_each_file(
         .checkpoint()
     )
     dated = summaries.withColumn("analysis_date", F.lit(f"{now:%Y-%m-%d %H:%M:%S}"))
-    dated.withColumn("file", storage_name("file_url")).write.partitionBy("file").json(f"{report_folder}/summaries")
+    dealt_out = dated.select("*", file).repartition(task_count(spark), "file")
+    dealt_out.write.partitionBy("file").json(f"{report_folder}/summaries")
 
     unscanned = files.where(F.col("status") != "ingested").select("file_url", "status")
     return summaries.drop("matched_entries").unionByName(unscanned, allowMissingColumns=True)
