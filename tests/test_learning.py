@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_rows import NOW
-from tests.support import json_lines, rule_tables, stored, table, tuples
+from tests.support import final_plan, json_lines, rule_tables, stored, table, tuples
 from zonesift.plans import detection_sql, learning, learning_sql
 from zonesift.plans.detection import RuleTables
 from zonesift.plans.learning import PENALTY, RULES, discover_campaigns, fit_rule_weights, train_and_evaluate
@@ -116,6 +116,19 @@ def test_planted_campaigns_are_found_and_a_shared_host_alone_links_nothing(spark
     assert found == sorted(expected, key=repr)
 
 
+def test_pairs_of_traits_are_not_made_anew_for_each_use(spark, capsys, without_broadcast):
+    domains = [f"name{number}.test" for number in range(60)]
+    crew = domains[:3]
+    scored = [(name, "lure.test" if name in crew else "brand.test") for name in domains]
+    suspects = table(spark, "domain string, best_target string", scored)
+    homes = [{"query_name": name, "ip4_address": f"192.0.2.{end}", "ip_prefix": "p"} for name in crew for end in (1, 2)]
+    logs = (table(spark, log, []) for log in Evidence._fields[1:])
+    evidence = Evidence(table(spark, "dns_records", homes * 2), *logs)
+    links = learning._campaign_links(suspects, len(domains), evidence)
+    assert final_plan(links, capsys).count("Generate explode(traits") <= 2
+    assert tuples(links, "domain", "kinds") == sorted([(name, "hosting+spelling") for name in crew] * 2)
+
+
 def test_campaigns_partition_the_suspicious_names(spark, data_dir, duck):
     names = f"SELECT DISTINCT {canonical('domain')} AS domain FROM ({detection_sql.FOUND_NAMES})"
     pairs = detection_sql.scored_pairs(detection_sql.WATCHED_NAMES, names)

@@ -289,45 +289,41 @@ def _campaign_links(suspects: DataFrame, suspect_count: int, evidence: Evidence)
         _trait("certificate", F.col("serial_number")),
         _trait("title", F.when((F.col("status_code") == 200) & (title != ""), title)),
     )
-    described, size = checkpointed(facts.select("domain", own_traits.alias("traits")))
+    described, size = checkpointed(facts.select("domain", F.array_compact(own_traits).alias("traits")))
 
     # A profile is a name's own traits with one of its addresses, or with none, so that unresolved names take part too.
-    homes = routed_hosting(evidence.dns_records).unionByName(suspects.select("domain"), allowMissingColumns=True)
-    profiles = (
-        skew_join(homes, described, ["domain"], salt_by="ip", table_size=size)
-        .select("domain", F.array_compact(F.array_append("traits", _trait("hosting", F.col("ip")))).alias("traits"))
-        .checkpoint()
-    )
-    bound = profiles.agg(F.zeroifnull(F.sum(F.size("traits")))).first()[0]
-
-    usage = (
-        profiles.select("domain", F.explode("traits.id").alias("trait"))
-        .groupBy("trait")
-        .agg(F.count_distinct("domain").alias("names"))
-    )
+    homes = routed_hosting(evidence.dns_records).checkpoint()
+    address_counts = homes.groupBy("domain").count()
+    hosted = skew_join(homes, described, ["domain"], salt_by="ip", table_size=size, key_counts=address_counts)
+    hosted = hosted.select("domain", F.array_append("traits", _trait("hosting", F.col("ip"))).alias("traits"))
+    profiles = described.withColumn("is_hosted", F.lit(False)).union(hosted.select("*", F.lit(True)).checkpoint())
+
+    # A profile with an address counts only for what involves that address. So no name has a trait or a pair twice.
+    with_one = profiles.withColumn("one", F.explode("traits"))
+    one_counts = ~F.col("is_hosted") | (F.col("one.kind") == "hosting")
+    usage, usage_size = checkpointed(with_one.where(one_counts).groupBy("one.id").count().where(F.col("count") > 1))
     held = (
-        profiles.withColumn("one", F.explode("traits"))
-        .withColumn("other", F.explode("traits"))
-        .where(F.col("one.kind") < F.col("other.kind"))
+        with_one.withColumn("other", F.explode("traits"))
+        .where((F.col("one.kind") < F.col("other.kind")) & (one_counts | (F.col("other.kind") == "hosting")))
         .select(
             "domain",
             F.col("one.id").alias("one"),
             F.col("other.id").alias("other"),
             F.concat_ws("+", "one.kind", "other.kind").alias("kinds"),
         )
-        .distinct()
     )
-    shared = held.groupBy("one", "other").agg(F.count("*").alias("together")).where(F.col("together") > 1)
-    shared = skew_join(shared, usage.toDF("one", "with_one"), ["one"], salt_by="other", table_rows=bound)
-    shared = skew_join(shared, usage.toDF("other", "with_other"), ["other"], salt_by="one", table_rows=bound)
+    shared = held.groupBy("one", "other").count().where(F.col("count") > 1).checkpoint()
+    shared = skew_join(shared, usage.toDF("one", "with_one"), ["one"], salt_by="other", table_size=usage_size)
+    shared = skew_join(shared, usage.toDF("other", "with_other"), ["other"], salt_by="one", table_size=usage_size)
     by_chance = F.col("with_one") / max(suspect_count, 1) * F.col("with_other")
     needed = F.greatest(MIN_LIFT * by_chance, by_chance + MIN_DEVIATIONS * F.sqrt(by_chance))
-    telling = shared.where(F.col("together") >= needed)
-    return skew_join(held, telling, ["one", "other"], "left_semi", salt_by="domain", table_rows=bound)
+    pair = ["one", "other"]
+    telling, size = checkpointed(shared.where(F.col("count") >= needed).select(*pair, "count"))
+    return skew_join(held, telling[pair], pair, "left_semi", salt_by="domain", table_size=size, key_counts=telling)
 
 
 def discover_campaigns(suspects: DataFrame, evidence: Evidence) -> DataFrame:
-    """Each of the distinct ``(domain, best_target, best_score)`` with its ``campaign``, named after its smallest name.
+    """Each distinct ``domain``, with ``best_target`` and ``best_score``, in a ``campaign`` named by its smallest name.
 
     One shared trait proves little, since many names share a brand or a cheap host. Names are linked when they share
     two traits of different kinds that seldom meet by chance, and a campaign is what such links connect.
@@ -347,9 +343,16 @@ def discover_campaigns(suspects: DataFrame, evidence: Evidence) -> DataFrame:
         .withColumns({"component": F.coalesce("component", "node"), "linked_by": F.coalesce("linked_by", F.array())})
         .checkpoint()
     )
-    campaigns = members.groupBy("component").agg(F.min("domain").alias("campaign"), F.count("*").alias("campaign_size"))
-    named = skew_join(members, campaigns, ["component"], salt_by="domain", table_rows=size.rows)
-    return named.select("domain", "campaign", "campaign_size", "best_target", "best_score", "linked_by")
+    is_linked = F.size("linked_by") > 0
+    linked = members.where(is_linked)
+    campaigns, size = checkpointed(
+        linked.groupBy("component").agg(F.min("domain").alias("campaign"), F.count("*").alias("campaign_size"))
+    )
+    counts = campaigns.select("component", F.col("campaign_size").alias("count"))
+    named = skew_join(linked, campaigns, ["component"], salt_by="domain", table_size=size, key_counts=counts)
+    alone = members.where(~is_linked).withColumns({"campaign": F.col("domain"), "campaign_size": F.lit(1).cast("long")})
+    everyone = named.unionByName(alone)
+    return everyone.select("domain", "campaign", "campaign_size", "best_target", "best_score", "linked_by")
 
 
 def campaign_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
