@@ -15,8 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tests.odd_rows import TEXTS
-from tests.support import assert_same_table, table, tuples
-from zonesift.operators.chunking import MeasuredFiles
+from tests.support import assert_same_table, final_plan, table, tuples
+from zonesift.operators import chunking
+from zonesift.operators.chunking import MeasuredFiles, file_figures
 from zonesift.plans import ingest
 from zonesift.plans.ingest import WHOLE_FILE, ChunkStore, Layout, ingest_from_disk
 from zonesift.plans.storage import quarantine, read_by_date, write_by_date
@@ -69,6 +70,18 @@ def test_a_flood_of_copies_is_thinned_before_the_shuffle(spark):
     assert tuples(measured.with_chunk_no(2), "row_no", "chunk_no") == [(0, 1), (1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("are_few", [True, False])
+def test_rows_of_files_without_interest_are_dropped_first(spark, tmp_path, capsys, monkeypatch, are_few):
+    if not are_few:
+        monkeypatch.setattr(chunking, "NAMED_FILES", 0)
+    table(spark, SCHEMA, rows_of("done", [0, 1]) + rows_of("pending", [0, 1])).write.parquet(f"{tmp_path}/records")
+    records = spark.read.parquet(f"{tmp_path}/records")
+    measured = MeasuredFiles(records, file_figures(records).where("file_url = 'pending'"))
+    assert tuples(measured.records, "file_url", "row_no") == [("pending", 0), ("pending", 1)]
+    plan = final_plan(measured.records.select("*"), capsys)
+    assert ("LeftSemi" not in plan and "EqualTo(file_url,pending)" in plan) if are_few else "LeftSemi" in plan
+
+
 def test_every_column_and_type_survives(spark, data_dir, duck, tmp_path):
     records = spark.read.parquet(f"{data_dir}/dns_records.parquet")
     store = ChunkStore(spark, str(tmp_path / "odd [name] 100%"))

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from zonesift.operators.membership import KeyFilter
 from zonesift.operators.sizes import Size, size_columns
 from zonesift.operators.skew import skew_join, task_count
 from zonesift.sources.files import ensure_checkpoint_dir
@@ -20,6 +21,8 @@ WORD_BITS = 6
 BLOCK_BITS = 14
 # With more rows than this in one word, copies are dropped before the rows are shuffled and not after.
 FLOOD_OF_COPIES = 1024
+# Up to so many files of interest are named in a filter, by which Parquet skips the row groups of all others.
+NAMED_FILES = 10_000
 
 
 def row_bit() -> Column:
@@ -54,7 +57,8 @@ class MeasuredFiles:
 
     def __init__(self, records: DataFrame, files: DataFrame | None = None):
         ensure_checkpoint_dir(records.sparkSession)
-        files, figures = file_figures(records) if files is None else files, Observation()
+        takes_all = files is None
+        files, figures = file_figures(records) if takes_all else files, Observation()
         flags = (F.bool_or(flag).alias(flag) for flag in ("has_gaps", "is_flooded", "lacks_keys"))
         row_count = F.zeroifnull(F.sum("total_rows")).alias("row_count")
         self.files = files.observe(figures, *size_columns(files), row_count, *flags).checkpoint()
@@ -64,13 +68,20 @@ class MeasuredFiles:
         if found["lacks_keys"]:
             raise ValueError("Some measurements have no file_url or row_no; raw files need the measurement reader")
 
-        self.records = records
+        self.records = records = records if takes_all else self._of_interest(records)
         if self.is_flooded:
             flags = self.files.select("file_url", "is_flooded")
             flagged = skew_join(records, flags, ["file_url"], salt_by="row_no", table_size=self.files_size)
             thinned = flagged.where(F.col("is_flooded")).dropDuplicates(["file_url", "row_no"])
             self.records = flagged.where(~F.col("is_flooded")).unionByName(thinned).select(records.columns)
 
+    def _of_interest(self, records: DataFrame) -> DataFrame:
+        """Drop the rows of all or nearly all other files, if possible before their hundred columns are decoded."""
+        urls = self.files.select("file_url")
+        if self.file_count > NAMED_FILES:
+            return KeyFilter(urls, self.files_size).sieve(records, F.col("file_url"))
+        return records.where(F.col("file_url").isin([row.file_url for row in urls.collect()]))
+
     def with_chunk_no(self, chunk_size: Column | int, *per_file: Column | str) -> DataFrame:
         """The records, some copies still among them, with ``chunk_no`` and the columns ``per_file`` of their file.
 
