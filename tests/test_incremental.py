@@ -18,6 +18,7 @@ from tests.support import (
     table,
     tuples,
 )
+from zonesift.operators.chunking import MeasuredFiles
 from zonesift.plans import detection_sql
 from zonesift.plans.detection import RuleTables
 from zonesift.plans.history import combined_inventory, merge_into_inventory, publish_feeds, raise_daily_alerts
@@ -165,3 +166,18 @@ def test_each_streamed_row_is_stored_once(spark, data_dir, duck, tmp_path):
     sizes = duck.sql("SELECT file_url, count(DISTINCT row_no) AS total_rows FROM dns_records GROUP BY 1")
     assert_same_table(feeds.file_totals(manifest).drop("batches").toArrow(), sizes.to_arrow_table())
     assert max(parquet.read_metadata(part).num_rows for part in (tmp_path / "job" / "rows").rglob("*.parquet")) == 300
+
+
+def test_streamed_rows_pass_the_shuffle_as_one_struct(spark, tmp_path, monkeypatch):
+    def measuring(measured: MeasuredFiles, rows):
+        widths.append(len(rows.columns))
+        return without_copies(measured, rows)
+
+    widths, without_copies = [], MeasuredFiles.without_copies
+    monkeypatch.setattr(MeasuredFiles, "without_copies", measuring)
+    records = table(spark, "dns_records", [{"file_url": "f", "row_no": 0, "soa_serial": 7}] * 2)
+    records.write.parquet(f"{tmp_path}/landing")
+    arriving = spark.readStream.schema(records.schema).parquet(f"{tmp_path}/landing")
+    feeds.start_ingest(arriving, f"{tmp_path}/job").awaitTermination()
+    assert tuples(committed(spark, tmp_path / "job/rows")) == tuples(records.distinct())
+    assert widths == [3]

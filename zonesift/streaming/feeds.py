@@ -121,7 +121,8 @@ def start_ingest(
 
     def unseen_rows(arrived: DataFrame) -> DataFrame:
         spark = arrived.sparkSession
-        measured = MeasuredFiles(arrived)
+        # As one struct, a record passes the join, shuffle and window by a plain copy and not column by column.
+        measured = MeasuredFiles(arrived.select("file_url", "row_no", F.struct("*").alias("record")))
         earlier_batches = (
             spark.read.schema(MANIFEST_SCHEMA)
             .parquet(*manifest_log.folders())
@@ -131,7 +132,7 @@ def start_ingest(
             .first()[0]
         )
         if not earlier_batches:
-            return measured.without_copies(measured.records)
+            return measured.without_copies(measured.records).select("record.*")
 
         word = F.shiftright("row_no", WORD_BITS).alias("word")
         stored = spark.read.schema(schema).parquet(*row_log.folders(earlier_batches))
@@ -142,7 +143,7 @@ def start_ingest(
             .where(F.zeroifnull("stored_bits").bitwiseAND(row_bit()) == 0)
             .drop("word", "stored_bits")
         )
-        return measured.without_copies(unseen)
+        return measured.without_copies(unseen).select("record.*")
 
     def store_batch(arrived: DataFrame, batch: str) -> None:
         if batch not in row_log.batches():
